@@ -9,7 +9,7 @@ from tillhouse.functions.times import day_text
 from tillhouse.operators.keyed import latest
 from tillhouse.plans import logs, orders, payments, revenue, sales, traffic
 from tillhouse.sinks.snapshots import DayTable, replace_table, replace_tables
-from tillhouse.sources.changes import judge_changes, read_changes, stage_changes
+from tillhouse.sources.changes import judge_changes, read_writes
 from tillhouse.sources.logs import WHOLE_RECORD, log_lines
 from tillhouse.sources.tables import TableFolder
 from tillhouse.sources.topics import read_topic
@@ -26,7 +26,7 @@ def change_validation_job(spark: SparkSession, changes: str, output: str, strict
     is_ok = F.col("verdict") == "ok"
     judged = judge_changes(read_topic(spark, changes), strict).withColumn("payload", F.when(~is_ok, F.col("payload")))
     with Scratch(spark) as scratch:
-        judged = scratch.stage(judged.drop("image"))
+        judged = scratch.stage(judged)
         clean = judged.where(is_ok).select("seq", "source_table", "op", "ts_ms", "before", "after", "source")
         return replace_tables({"clean": clean, "quarantine": judged.where(~is_ok).select("seq", "arrived_at", "verdict", "payload")}, output)
 
@@ -35,13 +35,14 @@ def trade_layer_job(spark: SparkSession, changes: str, dimensions: str, output:
     """Build the five trade facts from raw changes, and from them the table `trade_daily_summary`, which is returned."""
     dictionary = TableFolder(spark, dimensions).table("dim_base_dic")
     with Scratch(spark) as scratch:
-        trade = stage_changes(read_changes(read_topic(spark, changes), TRADE_TABLES), scratch.stage)
+        trade = scratch.stage(read_writes(read_topic(spark, changes), TRADE_TABLES))
         versions = scratch.stage(orders.line_versions(trade))
-        lines, paid = latest(versions, ["id"]).drop("seq"), payments.successful_payments(trade)
+        lines = latest(versions, ["id"]).drop("seq")
+        paid = payments.paid_versions(versions, payments.successful_payments(trade), dictionary, stage=scratch.stage)
         facts = {
             "order_detail_fact": lines,
             "order_cancel_fact": orders.order_cancel_fact(lines, orders.cancellations(trade)),
-            "payment_success_fact": payments.payment_success_fact(versions, paid, dictionary, stage=scratch.stage),
+            "payment_success_fact": payments.payment_success_fact(paid),
             "order_refund_fact": payments.order_refund_fact(trade, dictionary),
             "refund_payment_fact": payments.refund_payment_fact(trade, dictionary),
         }
@@ -79,8 +80,9 @@ def summary_backfill_job(spark: SparkSession, changes: str, dimensions: str, tab
         raise ValueError(f"the first day {first} is after the last day {last}")
     summary, provinces = province_summary_table(spark, table), TableFolder(spark, dimensions).table("dim_base_province")
     with Scratch(spark) as scratch:
-        trade = stage_changes(read_changes(read_topic(spark, changes), ["order_detail", "order_info"]), scratch.stage)
-        lines = orders.order_detail_fact(trade).where(day_text("ts_ms").between(str(first), str(last)))
+        trade = scratch.stage(read_writes(read_topic(spark, changes), orders.LINE_TABLES))
+        lines = orders.current_lines(trade, "province_id", "split_total_amount")
+        lines = lines.where(day_text("ts_ms").between(str(first), str(last)))
         days = (str(first + timedelta(days=offset)) for offset in range((last - first).days + 1))
         summary.replace_days(revenue.province_order_window(lines, provinces), summary.next_commit_id(), days)
     return summary

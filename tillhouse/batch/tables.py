@@ -57,7 +57,7 @@ def user_blacklist_job(spark: SparkSession, changes: str, dimensions: str, lexic
     dictionary, words = TableFolder(spark, dimensions).table("dim_base_dic"), read_replaced_table(spark, lexicon, LEXICON)
     with Scratch(spark) as scratch:
         seen = scratch.stage(read_changes(read_topic(spark, changes), comments.WIDE_TABLES).drop("payload", "before", "after"))
-        moderated = comments.comment_moderation(comments.comment_order_wide(seen, dictionary), words)
+        moderated = comments.comment_moderation(comments.widen_distinct_comments(seen, dictionary), words)
         return replace_table(comments.user_blacklist(moderated), output)
 
 

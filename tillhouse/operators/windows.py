@@ -18,22 +18,16 @@ def with_event_time(rows: DataFrame, millis: Column | str, delay: str | None = N
     return timed if delay is None else timed.withWatermark("event_time", delay)
 
 
-def tumble(
-    rows: DataFrame,
-    millis: Column | str,
-    size: str,
-    keys: Sequence[str] = (),
-    *,
-    slide: str | None = None,
-    delay: str | None = None,
-    **measures: Column,
-) -> DataFrame:
-    """Aggregate `measures` by `keys` over windows aligned to the epoch, which overlap if given a `slide`.
-
-    A window includes its start `stt` but not its end `edt`, and `cur_date` is the day on which it
-    starts. Empty windows give no row.
-    """
-    grouped = with_event_time(rows, millis, delay).groupBy(F.window("event_time", size, slide), *keys)
+def label_windows(windowed: DataFrame) -> DataFrame:
+    """Replace Spark's `window` by text: its start `stt`, its exclusive end `edt`, and the start's day `cur_date`."""
     start = F.col("window.start")
     labels = named(stt=clock_text(start), edt=clock_text("window.end"), cur_date=start.cast("date").cast("string"))
-    return grouped.agg(*named(**measures)).select(*labels, *keys, *measures)
+    return windowed.select(*labels, *windowed.drop("window").columns)
+
+
+def tumble(
+    rows: DataFrame, millis: str, size: str, keys: Sequence[str] = (), *, slide: str | None = None, **measures: Column
+) -> DataFrame:
+    """Aggregate `measures` by `keys` over labelled windows aligned to the epoch, which overlap if given a `slide`."""
+    grouped = with_event_time(rows, millis).groupBy(F.window("event_time", size, slide), *keys)
+    return label_windows(grouped.agg(*named(**measures)))

@@ -102,8 +102,10 @@ def widen_comments(comments: DataFrame, orders: DataFrame, dictionary: DataFrame
     return pairs.withColumn("ds", partition_day("ts_ms")).drop("order_key")
 
 
-def comment_order_wide(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
-    return widen_comments(comment_events(changes), order_events(changes), dictionary)
+def widen_distinct_comments(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """All that `dedup_events` would keep of the widened comments, found without pairing copies with copies."""
+    sides = (earliest(events(changes), ["order_key", "ts_ms"]) for events in (comment_events, order_events))
+    return widen_comments(*sides, dictionary)
 
 
 def dedup_events(wide: DataFrame) -> DataFrame:

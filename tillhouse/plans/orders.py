@@ -13,7 +13,9 @@ from tillhouse.plans import codes
 from tillhouse.plans.changelog import current_rows
 from tillhouse.sources.changes import ANY_OP, INSERTS, UPDATES, WRITES, cdc_select, field, status_transition
 
-ORDER_TABLES = ("order_detail", "order_info", "order_detail_activity", "order_detail_coupon")
+LINE_TABLES = ("order_detail", "order_info")
+PROMOTION_TABLES = ("order_detail_activity", "order_detail_coupon")
+ORDER_TABLES = (*LINE_TABLES, *PROMOTION_TABLES)
 
 LINE_IDS = ("order_id", "user_id", "sku_id", "sku_name", "province_id", "activity_id", "activity_rule_id", "coupon_id")
 AMOUNTS = ("split_original_amount", "split_activity_amount", "split_coupon_amount", "split_total_amount")
@@ -27,13 +29,13 @@ MILESTONES = {
 }
 
 
-def order_lines(changes: DataFrame, ops: tuple[str, ...] = WRITES) -> DataFrame:
+def order_lines(changes: DataFrame) -> DataFrame:
     """Every written version of every order line."""
     quantity, created = whole_number(field("sku_num"), "int"), epoch_millis(field("create_time"))
     lines = cdc_select(
         changes,
         "order_detail",
-        ops,
+        WRITES,
         "id",
         "order_id",
         "sku_id",
@@ -58,7 +60,7 @@ def line_promotions(changes: DataFrame) -> DataFrame:
     def applied(table: str, *names: str) -> Column:
         return F.when(F.col("source_table") == table, F.struct(*EVENT_ORDER, *(field(name).alias(name) for name in names)))
 
-    inserts = changes.where(F.col("source_table").isin(*ORDER_TABLES[2:]) & (F.col("op") == "c"))
+    inserts = changes.where(F.col("source_table").isin(*PROMOTION_TABLES) & (F.col("op") == "c"))
     return inserts.select(
         *named(
             id=field("order_detail_id"),
@@ -87,6 +89,16 @@ def line_versions(changes: DataFrame) -> DataFrame:
     return join_line_versions(order_lines(changes), order_headers(changes), line_promotions(changes))
 
 
+def placed_line_versions(changes: DataFrame, *columns: str) -> DataFrame:
+    """`line_versions` for a plan that needs no promotions: the ids, the order in time, and just `columns`."""
+    return _with_header(order_lines(changes), order_headers(changes)).select("id", "order_id", *EVENT_ORDER, *columns)
+
+
+def current_lines(changes: DataFrame, *columns: str) -> DataFrame:
+    """The rows of `order_detail_fact`, as narrow as `placed_line_versions`."""
+    return latest(placed_line_versions(changes, *columns), ["id"])
+
+
 def order_detail_fact(changes: DataFrame) -> DataFrame:
     """The latest version of each order line. Partners match however far apart they arrive."""
     current = latest(_with_header(order_lines(changes), order_headers(changes)), ["id"])
@@ -95,9 +107,8 @@ def order_detail_fact(changes: DataFrame) -> DataFrame:
 
 def order_line_retractions(changes: DataFrame) -> DataFrame:
     """Line versions as a signed changelog: summing any amount over it gives the total net of revisions."""
-    kept = ("id", "order_id", "sku_id", "province_id", "ts_ms", *AMOUNTS)
-    versions = _with_header(order_lines(changes), order_headers(changes)).select("seq", *kept)
-    return retract_revisions(versions, ["id"], AMOUNTS).select("seq", "sign", *kept)
+    signed = retract_revisions(placed_line_versions(changes, "sku_id", "province_id", *AMOUNTS), ["id"], AMOUNTS)
+    return signed.select("seq", "sign", "id", "order_id", "sku_id", "province_id", "ts_ms", *AMOUNTS)
 
 
 def cancellations(changes: DataFrame) -> DataFrame:
@@ -165,7 +176,7 @@ def unpaid_order_alerts(settlements: DataFrame, now_ms: int | None, patience_ms:
 def order_amount_reconciliation(changes: DataFrame) -> DataFrame:
     """Orders whose current header and current lines disagree on the amount, or that lack one of the two."""
     is_header = F.col("source_table") == "order_info"
-    rows = current_rows(changes.where(F.col("source_table").isin("order_info", "order_detail"))).select(
+    rows = current_rows(changes.where(F.col("source_table").isin(*LINE_TABLES))).select(
         *named(
             is_header=is_header,
             order_id=F.when(is_header, field("id")).otherwise(field("order_id")),

@@ -35,7 +35,7 @@ def successful_payments(changes: DataFrame) -> DataFrame:
     )
 
 
-def payment_success_fact(
+def paid_versions(
     versions: DataFrame,
     payments: DataFrame,
     dictionary: DataFrame,
@@ -43,7 +43,7 @@ def payment_success_fact(
     clock_skew_ms: int = 5 * SECOND_MS,
     stage: Stage = storage.stage,
 ) -> DataFrame:
-    """The order lines paid up to `pay_within_ms` after they were written, or `clock_skew_ms` before.
+    """Each line paid up to `pay_within_ms` after it was written, or `clock_skew_ms` before, with that `payment`.
 
     Of all a line's versions and its order's payments, the latest payment in range wins, then the latest
     version. The best payment for a version is the last one before its range ends, so an as-of join
@@ -53,8 +53,12 @@ def payment_success_fact(
     known = with_code_name(coded, dictionary, "payment_type_code", "payment_type_name")
     range_end, range_ms = F.col("ts_ms") + pay_within_ms, pay_within_ms + clock_skew_ms
     paid = as_of_join(versions, known, ["order_id"], range_end, EVENT_ORDER, "payment", range_ms, stage)
-    best = latest(paid.where(F.col("payment").isNotNull()), ["id"], ["payment", *EVENT_ORDER])
-    return best.select(
+    return latest(paid.where(F.col("payment").isNotNull()), ["id"], ["payment", *EVENT_ORDER])
+
+
+def payment_success_fact(paid: DataFrame) -> DataFrame:
+    """Whole `paid_versions` as rows of the payment fact, timed by their payment."""
+    return paid.select(
         F.col("id").alias("order_detail_id"),
         *LINE_IDS,
         "payment.payment_type_code",

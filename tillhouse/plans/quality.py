@@ -83,7 +83,7 @@ def status_transitions(changes: DataFrame) -> DataFrame:
 
     moves = changes.where(F.col("op") == "u").select(
         "source_table",
-        *named(cur_date=day_text("ts_ms"), from_status=status("before"), to_status=status("after"), id=field("id")),
+        *named(cur_date=day_text("ts_ms"), from_status=status("before"), to_status=status("image"), id=field("id")),
     )
     known = moves.dropna(subset=["from_status", "to_status"])
     return known.groupBy("cur_date", "source_table", "from_status", "to_status").agg(

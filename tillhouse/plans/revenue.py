@@ -38,6 +38,7 @@ def province_order_window(lines: DataFrame, provinces: DataFrame, size: str = "1
 
 
 def sku_totals(lines: DataFrame, size: str = "1 second") -> DataFrame:
+    """Amounts and reductions per window and SKU."""
     return tumble(
         lines,
         "ts_ms",
@@ -52,14 +53,10 @@ def sku_totals(lines: DataFrame, size: str = "1 second") -> DataFrame:
 
 
 def with_hierarchy(totals: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Describe `sku_totals`. The hierarchy is joined after aggregating, when rows are fewest."""
     return lookup(totals.drop("line_ct"), hierarchy, ["sku_id"])
 
 
-def sku_order_window(lines: DataFrame, hierarchy: DataFrame, size: str = "1 second") -> DataFrame:
-    """Amounts and reductions per window and SKU. The hierarchy is joined last, when rows are fewest."""
-    return with_hierarchy(sku_totals(lines, size), hierarchy)
-
-
 def daily_increments(order_totals: DataFrame) -> DataFrame:
     """What each window adds to its province's day: its amount, and the orders not seen earlier that day."""
     first_window = F.min("stt").over(Window.partitionBy("cur_date", "province_id", "order_id"))

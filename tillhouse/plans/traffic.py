@@ -7,7 +7,7 @@ from tillhouse.functions.measures import named, ratio, total
 from tillhouse.functions.times import day_of, day_text
 from tillhouse.operators.joins import stack
 from tillhouse.operators.keyed import daily_first
-from tillhouse.operators.windows import tumble
+from tillhouse.operators.windows import label_windows, tumble, with_event_time
 from tillhouse.plans.logs import PRODUCT_PAGE, page_events, starts_session
 from tillhouse.sources.logs import is_page_view
 
@@ -40,6 +40,15 @@ def traffic_counts(views: DataFrame, first_views: DataFrame, size: str = "10 sec
     )
 
 
+def page_window_counts(views: DataFrame, size: str = "10 seconds", delay: str | None = None) -> DataFrame:
+    """Views and distinct devices per window and page. On a stream, a window closes `delay` after its end.
+
+    A stream cannot count distinct values in one step, so devices are reduced first and then counted.
+    """
+    devices = with_event_time(views, "ts", delay).groupBy(F.window("event_time", size), "page_id", "mid").count()
+    return label_windows(devices.groupBy("window", "page_id").agg(*named(pv_ct=F.sum("count"), device_ct=F.count("*"))))
+
+
 def first_daily_landings(views: DataFrame) -> DataFrame:
     """Each device's first view of the home page, and of a product page, on each day."""
     return daily_first(page_events(views, "landing").select("mid", "page_id", "seq", "ts"), ["mid", "page_id"])

@@ -18,7 +18,7 @@ def _wide_comments(work: Workspace) -> str:
 
 
 def _comments(work: Workspace) -> DataFrame:
-    return comments.comment_fact(work.changes(comments.COMMENT_TABLE), work.table("dim_base_dic"))
+    return comments.comment_fact(work.writes(comments.COMMENT_TABLE), work.table("dim_base_dic"))
 
 
 def comment_fact(spark: SparkSession, folder: str) -> DataFrame:

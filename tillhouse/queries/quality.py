@@ -19,14 +19,15 @@ def source_field_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's status transitions of orders, payments, refund requests and refund payments."""
-    return quality.status_transitions(Workspace(spark, folder).changes(*quality.STATUS_FIELDS))
+    return quality.status_transitions(Workspace(spark, folder).writes(*quality.STATUS_FIELDS))
 
 
 def dimension_miss_report(spark: SparkSession, folder: str) -> DataFrame:
     """The ids and codes in the change stream that the stored dimensions lack."""
     work = Workspace(spark, folder)
     tables, _, dimensions = zip(*quality.LOOKED_UP_FIELDS)
-    return quality.dimension_miss_report(work.changes(*dict.fromkeys(tables)), {name: work.table(name) for name in dimensions})
+    writes = work.writes(*dict.fromkeys(tables))
+    return quality.dimension_miss_report(writes, {name: work.table(name) for name in dimensions})
 
 
 def event_time_assignment(spark: SparkSession, folder: str) -> DataFrame:

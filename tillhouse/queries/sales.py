@@ -4,64 +4,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models import order_cancel
-from tillhouse.operators.keyed import latest
 from tillhouse.plans import carts, catalogue, orders, payments, sales
 from tillhouse.queries.workspace import TRAINING_CUTOFF_MS, Workspace
 
 
-def _order_lines(work: Workspace) -> DataFrame:
-    return orders.order_detail_fact(work.staged_changes(*orders.ORDER_TABLES))
+def _sales(work: Workspace, *columns: str) -> DataFrame:
+    return orders.current_lines(work.staged_writes(*orders.LINE_TABLES), "sku_id", *columns)
 
 
 def category_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Daily orders, buyers and revenue at each of the three category levels and in total."""
     work = Workspace(spark, folder)
-    return sales.category_revenue_rollup(_order_lines(work), work.table("dim_sku_info"), work.table("dim_base_category"))
+    lines = _sales(work, "user_id", "date_id", "split_total_amount")
+    return sales.category_revenue_rollup(lines, work.table("dim_sku_info"), work.table("dim_base_category"))
 
 
 def top_skus_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-selling SKUs of each day and top-level category."""
     work = Workspace(spark, folder)
-    return sales.top_skus_by_category(_order_lines(work), work.table("dim_sku_info"), work.table("dim_base_category"))
+    lines = _sales(work, "sku_num", "date_id", "split_total_amount")
+    return sales.top_skus_by_category(lines, work.table("dim_sku_info"), work.table("dim_base_category"))
 
 
 def promotion_cost(spark: SparkSession, folder: str) -> DataFrame:
     """The orders, reductions and subsidy rate of every activity and coupon."""
-    return sales.promotion_cost(_order_lines(Workspace(spark, folder)))
+    return sales.promotion_cost(orders.order_detail_fact(Workspace(spark, folder).staged_writes(*orders.ORDER_TABLES)))
 
 
 def brand_refund_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Each brand's refund requests against its orders."""
     work = Workspace(spark, folder)
-    changes = work.staged_changes(*orders.ORDER_TABLES, "order_refund_info")
-    facts = orders.order_detail_fact(changes), payments.order_refund_fact(changes, work.table("dim_base_dic"))
-    return sales.brand_refund_rates(*facts, work.table("dim_sku_info"), work.table("dim_base_trademark"))
+    writes = work.staged_writes(*orders.LINE_TABLES, "order_refund_info")
+    lines = orders.current_lines(writes, "sku_id", "split_total_amount")
+    refunds = payments.order_refund_fact(writes, work.table("dim_base_dic"))
+    return sales.brand_refund_rates(lines, refunds, work.table("dim_sku_info"), work.table("dim_base_trademark"))
 
 
 def order_line_retractions(spark: SparkSession, folder: str) -> DataFrame:
     """Order line versions as a signed changelog whose plain sums are net of revisions."""
-    return orders.order_line_retractions(Workspace(spark, folder).staged_changes("order_detail", "order_info"))
+    return orders.order_line_retractions(Workspace(spark, folder).staged_writes(*orders.LINE_TABLES))
 
 
 def order_amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The orders whose header and lines disagree, or that lack one of the two."""
-    return orders.order_amount_reconciliation(Workspace(spark, folder).changes("order_detail", "order_info"))
+    return orders.order_amount_reconciliation(Workspace(spark, folder).changes(*orders.LINE_TABLES))
 
 
 def order_price_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each order line against the catalogue price that held at its event time."""
     work = Workspace(spark, folder)
-    changes = work.staged_changes(*orders.ORDER_TABLES, "sku_info")
-    return catalogue.order_price_as_of(orders.order_detail_fact(changes), catalogue.sku_states(work.table("dim_sku_info"), changes))
+    states = catalogue.sku_states(work.table("dim_sku_info"), work.changes("sku_info"))
+    return catalogue.order_price_as_of(_sales(work, "sku_num", "split_original_amount"), states)
 
 
 def missed_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The paid orders that never reached the payment fact, and why."""
     work = Workspace(spark, folder)
-    changes, dictionary = work.staged_changes(*orders.ORDER_TABLES, payments.PAYMENT_TABLE), work.table("dim_base_dic")
-    versions, paid = orders.line_versions(changes), payments.successful_payments(changes)
-    paid_lines = payments.payment_success_fact(versions, paid, dictionary)
-    return payments.missed_payments(paid, latest(versions.select("id", "order_id", "ts_ms", "seq"), ["id"]), paid_lines, dictionary)
+    writes, dictionary = work.staged_writes(*orders.LINE_TABLES, payments.PAYMENT_TABLE), work.table("dim_base_dic")
+    paid = payments.successful_payments(writes)
+    paid_lines = payments.paid_versions(orders.placed_line_versions(writes), paid, dictionary)
+    return payments.missed_payments(paid, orders.current_lines(writes), paid_lines, dictionary)
 
 
 def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,4 +75,4 @@ def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_cancel_model(spark: SparkSession, folder: str, cutoff_ms: int = TRAINING_CUTOFF_MS) -> DataFrame:
     """The risk of cancellation, and the real outcome, of each order placed from `cutoff_ms` on."""
-    return order_cancel.order_cancel_model(Workspace(spark, folder).staged_changes(*orders.ORDER_TABLES), cutoff_ms)
+    return order_cancel.order_cancel_model(Workspace(spark, folder).staged_writes(*orders.ORDER_TABLES), cutoff_ms)

@@ -61,4 +61,5 @@ def banned_search_flags(spark: SparkSession, folder: str) -> DataFrame:
 def search_order_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each search phrase with the orders and revenue for which it was the buyer's last search."""
     work = Workspace(spark, folder)
-    return search.search_order_attribution(stage(_searches(work)), orders.order_detail_fact(work.staged_changes(*orders.ORDER_TABLES)))
+    lines = orders.current_lines(work.staged_writes(*orders.LINE_TABLES), "user_id", "split_total_amount")
+    return search.search_order_attribution(stage(_searches(work)), lines)

@@ -49,6 +49,12 @@ def traffic_window(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.traffic_window_job(work.new_run(), work.page_topic(), work.new_output()).read()
 
 
+def closed_page_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Views and devices per page for every 10-second window that a 3-second watermark has closed."""
+    work = Workspace(spark, folder)
+    return summaries.closed_page_windows_job(work.new_run(), work.path("app_log"), work.new_output()).read()
+
+
 def home_detail_uv_window(spark: SparkSession, folder: str) -> DataFrame:
     """Per 3 seconds, the devices on their first visit of the day to the home page and to a product page."""
     work = Workspace(spark, folder)
@@ -111,9 +117,11 @@ def display_click_through(spark: SparkSession, folder: str) -> DataFrame:
 def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """The daily funnel of users who viewed a product, added to a cart, ordered and paid."""
     work = Workspace(spark, folder)
-    changes = work.staged_changes(*orders.ORDER_TABLES, payments.PAYMENT_TABLE, carts.CART_TABLE)
-    paid = payments.payment_success_fact(orders.line_versions(changes), payments.successful_payments(changes), work.table("dim_base_dic"))
-    return journeys.conversion_funnel(work.views(PRODUCT_PAGE), carts.cart_add_fact(changes), orders.order_detail_fact(changes), paid)
+    writes = work.staged_writes(*orders.LINE_TABLES, payments.PAYMENT_TABLE, carts.CART_TABLE)
+    versions = orders.placed_line_versions(writes, "user_id")
+    paid = payments.paid_versions(versions, payments.successful_payments(writes), work.table("dim_base_dic"))
+    facts = carts.cart_add_fact(writes), orders.current_lines(writes, "user_id"), paid.select("user_id", "payment.ts_ms")
+    return journeys.conversion_funnel(work.views(mentioning=PRODUCT_PAGE), *facts)
 
 
 def device_user_identity(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,4 +136,4 @@ def sku_browse_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def sku_recommendations(spark: SparkSession, folder: str, cutoff_ms: int = TRAINING_CUTOFF_MS) -> DataFrame:
     """Ten unseen SKUs for each user, learnt from the product views before `cutoff_ms`."""
-    return recommendations.sku_recommendations(Workspace(spark, folder).views(PRODUCT_PAGE), cutoff_ms)
+    return recommendations.sku_recommendations(Workspace(spark, folder).views(mentioning=PRODUCT_PAGE), cutoff_ms)

@@ -9,11 +9,11 @@ from tillhouse.batch.tables import lexicon_load_job
 from tillhouse.session import tune
 from tillhouse.sinks.catalog import Database
 from tillhouse.sinks.topics import routed_topic
-from tillhouse.sources.changes import read_changes, stage_changes
+from tillhouse.sources.changes import read_changes, read_writes
 from tillhouse.sources.logs import KNOWN_FIELDS, log_records, page_views
 from tillhouse.sources.messages import may_mention
 from tillhouse.sources.tables import TableFolder
-from tillhouse.storage import Scratch
+from tillhouse.storage import Scratch, stage
 from tillhouse.streaming.logs import log_split_job
 from tillhouse.streaming.run import StreamRun
 
@@ -44,9 +44,12 @@ class Workspace(TableFolder):
         """The changes of the given source tables, or of all."""
         return read_changes(self.table("db_changes"), tables or None)
 
-    def staged_changes(self, *tables: str) -> DataFrame:
-        """`changes`, parsed once, for a plan that joins the tables to each other."""
-        return stage_changes(self.changes(*tables))
+    def writes(self, *tables: str) -> DataFrame:
+        return read_writes(self.table("db_changes"), tables)
+
+    def staged_writes(self, *tables: str) -> DataFrame:
+        """`writes`, parsed once, for a plan that joins the tables to each other."""
+        return stage(self.writes(*tables))
 
     def records(self) -> DataFrame:
         return log_records(self.table("app_log"))

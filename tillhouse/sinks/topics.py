@@ -4,9 +4,12 @@ Folders receive each commit exactly once. Kafka receives it at least once: a mic
 repeated after a failure is sent again.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import named
 from tillhouse.sinks.commits import commit, commit_each
 from tillhouse.sources.topics import kafka_address
 from tillhouse.storage import Location
@@ -46,6 +49,16 @@ def topic_sink(messages: DataFrame, location: str, commit_id: int) -> None:
         commit(_stamped(messages).write.format("parquet"), Location(messages.sparkSession, location), commit_id)
 
 
+def upsert_sink(entries: DataFrame, key: Sequence[str], location: str, commit_id: int) -> None:
+    """Append rows, one per key, to a keyed JSON changelog. A row with `is_tombstone` gets a null payload.
+
+    A message's `seq` is its commit's number, which is all the order that a reader needs within a key.
+    """
+    row = F.when(~F.col("is_tombstone"), json_payload(*entries.drop("is_tombstone").columns))
+    messages = entries.select(*named(seq=F.lit(commit_id), key=F.to_json(F.struct(*key)), payload=row))
+    topic_sink(messages, location, commit_id)
+
+
 def routed_sink(messages: DataFrame, location: str, commit_id: int) -> None:
     """Append each message to the topic under `location` that its `topic` column names, in one pass."""
     if address := kafka_address(location):

@@ -7,7 +7,8 @@ changelog that the next job can follow as a stream.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tillhouse.sinks.commits import CommitLog, conform
 from tillhouse.storage import Location
 
 _BOOKKEEPING = "commit_id bigint, is_tombstone boolean"
+_LAYOUT_FILE = "_layout.json"
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,13 @@ class UpsertTable:
         self.schema = StructType.fromDDL(layout.columns)
         self.log = CommitLog(Location(spark, path), StructType.fromDDL(layout.changelog_columns), layout.key, self._thin)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> UpsertTable:
+        """A table that has been written to, by the layout stored with it."""
+        stored = json.loads((Location(spark, path) / _LAYOUT_FILE).read_text())
+        fields = {name: tuple(value) if isinstance(value, list) else value for name, value in stored.items()}
+        return cls(spark, path, Layout(**fields))
+
     @property
     def path(self) -> str:
         return self.log.folder.path
@@ -67,6 +76,8 @@ class UpsertTable:
 
         Unless the layout has a version, each key may occur only once.
         """
+        if not (self.log.folder / _LAYOUT_FILE).exists():
+            (self.log.folder / _LAYOUT_FILE).write_text(json.dumps(asdict(self.layout)))
         rows = conform(rows, self.schema)
         if self.layout.version and not self.layout.keeps_versions:
             rows = latest(rows, self.layout.key, self.layout.version)
@@ -75,9 +86,9 @@ class UpsertTable:
             entries = stack(entries, deleted.select(*self.layout.key, F.lit(True).alias("is_tombstone")))
         self.log.append(entries.withColumn("commit_id", F.lit(commit_id).cast("bigint")), commit_id)
 
-    def read(self) -> DataFrame:
-        """The current rows, as the table serves them."""
-        return self.rows().where(self.layout.served).drop(*self.layout.helpers)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows as the table serves them: all, or those that match `keys`."""
+        return self.rows(keys).where(self.layout.served).drop(*self.layout.helpers)
 
     def rows(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The stored rows, helpers included.

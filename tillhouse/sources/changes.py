@@ -1,21 +1,18 @@
 """Row changes of the shop's database, read from change-data-capture envelopes.
 
-A change has `seq`, `payload`, `op` (r snapshot, c insert, u update, d delete), `source_table`, the
-event time `ts_ms`, and the field maps `before`, `after` and `source`. Its image is `before` for a
-delete and `after` otherwise. Images stay maps so that fields nobody declared survive.
+A change has `seq`, `op` (r snapshot, c insert, u update, d delete), `source_table`, the event time
+`ts_ms`, and the row `before` and `after` it. Its `image` is `before` for a delete and `after` otherwise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse import storage
 from tillhouse.functions.measures import named
 from tillhouse.functions.payloads import FIELDS
 from tillhouse.functions.values import epoch_millis
 from tillhouse.sources.messages import json_table, may_mention
-from tillhouse.storage import Stage
 
 ENVELOPE = f"op string, before {FIELDS}, after {FIELDS}, source {FIELDS}, ts_ms string"
 
@@ -24,6 +21,22 @@ WRITES = ("r", "c", "u")
 INSERTS = ("c",)
 UPDATES = ("u",)
 
+# The fields of each source table that facts are built from, and those whose earlier value matters too.
+FACT_FIELDS = {
+    "cart_info": "id user_id sku_id sku_name sku_num is_ordered create_time operate_time",
+    "order_info": "id user_id province_id total_amount order_status operate_time",
+    "order_detail": """id order_id sku_id sku_name order_price sku_num create_time
+        split_total_amount split_activity_amount split_coupon_amount""",
+    "order_detail_activity": "id order_id order_detail_id activity_id activity_rule_id",
+    "order_detail_coupon": "id order_id order_detail_id coupon_id",
+    "payment_info": "id order_id user_id payment_type total_amount payment_status callback_time",
+    "order_refund_info": """id user_id order_id sku_id refund_type refund_num refund_amount
+        refund_reason_type refund_reason_txt refund_status create_time""",
+    "refund_payment": "id order_id sku_id payment_type total_amount refund_status callback_time",
+    "comment_info": "id user_id sku_id appraise comment_txt",
+}
+WATCHED_FIELDS = ("order_status", "payment_status", "refund_status", "sku_num")
+
 
 def cdc_row_image() -> Column:
     """The row that a change is about."""
@@ -40,43 +53,57 @@ def row_key() -> Column:
     return F.coalesce(field("id"), field("dic_code"))
 
 
-def judge_changes(messages: DataFrame, strict: bool = False) -> DataFrame:
+def judge_changes(messages: DataFrame, strict: bool = False, envelope: str = ENVELOPE) -> DataFrame:
     """Every message with its envelope's columns, and a `verdict`: 'ok', or the first reason it is no change."""
-    body = F.col("body")
-    typed = json_table(messages, ENVELOPE, strict).withColumns(
+    body, op = F.col("body"), F.col("op")
+    typed = json_table(messages, envelope, strict).withColumns(
         {
-            "op": body["op"],
+            **{name: body[name] for name in ("op", "before", "after", "source")},
             "source_table": body["source"]["table"],
             "ts_ms": epoch_millis(body["ts_ms"]),
-            "before": body["before"],
-            "after": body["after"],
-            "source": body["source"],
         }
     )
     verdict = (
         F.when(F.col("payload").isNull(), "tombstone")
         .when(body.isNull(), "not_object")
-        .when(F.col("op").isNull() | ~F.col("op").isin(*ANY_OP), "bad_op")
+        .when(op.isNull() | ~op.isin(*ANY_OP), "bad_op")
         .when(F.col("source_table").isNull(), "no_table")
         .when(F.col("ts_ms").isNull(), "bad_time")
-        .when(cdc_row_image().isNull(), "no_image")
+        .when(F.when(op == "d", F.col("before").isNull()).otherwise(F.col("after").isNull()), "no_image")
         .otherwise("ok")
     )
-    return typed.withColumns({"image": cdc_row_image(), "verdict": verdict}).drop("body")
+    return typed.withColumn("verdict", verdict).drop("body")
 
 
-def read_changes(messages: DataFrame, tables: Sequence[str] | None = None, strict: bool = False) -> DataFrame:
-    """The changes among `messages`, of all tables or only of `tables`. Other messages are skipped."""
+def _valid(messages: DataFrame, tables: Sequence[str] | None, strict: bool, envelope: str) -> DataFrame:
     messages = messages.select("seq", "payload")
     if tables is not None and not strict:
         messages = may_mention(messages, tables)
-    changes = judge_changes(messages, strict).where(F.col("verdict") == "ok").drop("verdict")
+    changes = judge_changes(messages, strict, envelope).where(F.col("verdict") == "ok").drop("verdict")
     return changes if tables is None else changes.where(F.col("source_table").isin(*tables))
 
 
-def stage_changes(changes: DataFrame, stage: Stage = storage.stage) -> DataFrame:
-    """Parse once for a plan that reads several tables out of the same changes. Keeps what the facts need."""
-    return stage(changes.select("source_table", "op", "ts_ms", "seq", "before", "image"))
+def read_changes(messages: DataFrame, tables: Sequence[str] | None = None, strict: bool = False) -> DataFrame:
+    """The changes among `messages`, of all tables or only of `tables`, each still with its `payload`.
+
+    The images and `source` are maps of text, so that fields nobody declared survive.
+    """
+    return _valid(messages, tables, strict, ENVELOPE).withColumn("image", cdc_row_image())
+
+
+def read_writes(messages: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """What facts are built from: the changes of `tables` that are no deletes, with only their `FACT_FIELDS`.
+
+    The images are structs, which cost less than maps to parse and to store, and which Spark prunes.
+    """
+
+    def texts(names: Iterable[str]) -> str:
+        return "struct<" + ", ".join(f"{name} string" for name in dict.fromkeys(names)) + ">"
+
+    after = texts(name for table in tables for name in FACT_FIELDS[table].split())
+    envelope = f"op string, before {texts(WATCHED_FIELDS)}, after {after}, source {texts(['table'])}, ts_ms string"
+    writes = _valid(messages, tables, False, envelope).where(F.col("op") != "d")
+    return writes.select("seq", "op", "source_table", "ts_ms", "before", F.col("after").alias("image"))
 
 
 def cdc_select(changes: DataFrame, table: str, ops: Sequence[str], *fields: str, **columns: Column) -> DataFrame:

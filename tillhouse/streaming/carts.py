@@ -7,7 +7,7 @@ from tillhouse.plans import carts
 from tillhouse.sinks.catalog import Database
 from tillhouse.sinks.snapshots import DayTable
 from tillhouse.sinks.upserts import Layout, UpsertTable
-from tillhouse.sources.changes import read_changes
+from tillhouse.sources.changes import read_writes
 from tillhouse.streaming.run import MicroBatch, StreamRun
 from tillhouse.streaming.state import State, accumulate, keep_earliest
 
@@ -40,7 +40,7 @@ CART_SNAPSHOT = ", ".join([*map(" ".join, _SNAPSHOT_FIELDS.items()), f"stamps st
 def cart_add_fact_job(run: StreamRun, changes: str, output: str) -> UpsertTable:
     """Record every addition to a cart. The table's changelog has every add, and its rows each line's latest."""
     table = UpsertTable(run.spark, output, CART_ADDS)
-    adds = carts.cart_add_fact(read_changes(run.messages(changes), [carts.CART_TABLE]))
+    adds = carts.cart_add_fact(read_writes(run.messages(changes), [carts.CART_TABLE]))
     run.consume(adds, output, lambda batch: table.upsert(batch.rows, batch.id))
     return table
 
@@ -67,7 +67,7 @@ def cart_daily_snapshot_job(run: StreamRun, changes: str, output: str, database:
     catalog.point_partitions(SNAPSHOT_TABLE, "ds", table.locations())
 
     def merge_days(batch: MicroBatch) -> None:
-        updates = batch.stage(carts.cart_daily_snapshot(read_changes(batch.rows, [carts.CART_TABLE])))
+        updates = batch.stage(carts.cart_daily_snapshot(read_writes(batch.rows, [carts.CART_TABLE])))
         days = [row.ds for row in updates.select("ds").distinct().collect()]
         merged = partial_update(stack(table.read(days, before=batch.id), updates), carts.SNAPSHOT_KEY)
         table.replace_days(merged, batch.id)

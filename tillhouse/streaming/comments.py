@@ -16,7 +16,7 @@ from tillhouse.sinks.commits import CommitLog
 from tillhouse.sinks.snapshots import read_replaced_table
 from tillhouse.sinks.topics import json_payload, topic_sink
 from tillhouse.sinks.upserts import Layout, UpsertTable
-from tillhouse.sources.changes import read_changes
+from tillhouse.sources.changes import read_changes, read_writes
 from tillhouse.sources.messages import typed_payloads
 from tillhouse.sources.tables import TableFolder
 from tillhouse.storage import Location
@@ -53,7 +53,7 @@ def comment_fact_job(run: StreamRun, changes: str, dimensions: str, output: str)
     table, stored = UpsertTable(run.spark, output, COMMENTS), TableFolder(run.spark, dimensions)
 
     def write(batch: MicroBatch) -> None:
-        seen = read_changes(batch.rows, [comments.COMMENT_TABLE])
+        seen = read_writes(batch.rows, [comments.COMMENT_TABLE])
         table.upsert(comments.comment_versions(seen, stored.table("dim_base_dic")), batch.id)
 
     run.consume(run.messages(changes), output, write)

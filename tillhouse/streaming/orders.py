@@ -10,7 +10,7 @@ from tillhouse.operators.joins import stack
 from tillhouse.operators.keyed import EVENT_ORDER, latest
 from tillhouse.plans import orders, payments
 from tillhouse.sinks.upserts import Layout, UpsertTable
-from tillhouse.sources.changes import read_changes
+from tillhouse.sources.changes import read_changes, read_writes
 from tillhouse.sources.tables import TableFolder
 from tillhouse.streaming.history import Side, affected, remember
 from tillhouse.streaming.run import MicroBatch, StreamRun, one_side, side_by_side
@@ -57,7 +57,7 @@ UNPAID_ALERTS = Layout("order_id string, user_id string, created_ms bigint, dead
 
 def write_line_versions(batch: MicroBatch, table: UpsertTable) -> None:
     """Add a batch of raw changes to the order-line fact, rewriting the lines whose partners came later."""
-    changes = batch.cache(read_changes(batch.rows, orders.ORDER_TABLES).select("source_table", "op", *EVENT_ORDER, "image"))
+    changes = batch.cache(read_writes(batch.rows, orders.ORDER_TABLES))
     lines, headers, promotions = remember(
         batch,
         ["order_id", "id"],
@@ -101,7 +101,7 @@ def order_cancel_fact_job(run: StreamRun, changes: str, order_lines: str, output
         # A revision can move a line to another order, so a row can also have to go.
         replace(batch, table, entries.select("id"), orders.order_cancel_fact(latest(entries, ["id"], ENTRY_ORDER), cancelled))
 
-    _follow_lines(run, order_lines, orders.cancellations(read_changes(run.messages(changes), ["order_info"])), output, write)
+    _follow_lines(run, order_lines, orders.cancellations(read_writes(run.messages(changes), ["order_info"])), output, write)
     return table
 
 
@@ -119,9 +119,10 @@ def payment_success_fact_job(
 
     def write(batch: MicroBatch, entries: DataFrame, paid: DataFrame) -> None:
         versions, dictionary = latest(entries, ["id", *EVENT_ORDER], ["revision"]), stored.table("dim_base_dic")
-        table.upsert(payments.payment_success_fact(versions, paid, dictionary, pay_within_ms, clock_skew_ms, batch.stage), batch.id)
+        in_time = payments.paid_versions(versions, paid, dictionary, pay_within_ms, clock_skew_ms, batch.stage)
+        table.upsert(payments.payment_success_fact(in_time), batch.id)
 
-    succeeded = payments.successful_payments(read_changes(run.messages(changes), [payments.PAYMENT_TABLE]))
+    succeeded = payments.successful_payments(read_writes(run.messages(changes), [payments.PAYMENT_TABLE]))
     _follow_lines(run, order_lines, succeeded, output, write)
     return table
 

@@ -2,7 +2,7 @@
 
 from tillhouse.plans import codes, payments
 from tillhouse.sinks.upserts import Layout, UpsertTable
-from tillhouse.sources.changes import read_changes
+from tillhouse.sources.changes import read_writes
 from tillhouse.sources.tables import TableFolder
 from tillhouse.streaming.history import affected, remember
 from tillhouse.streaming.run import MicroBatch, StreamRun
@@ -28,7 +28,7 @@ def order_refund_fact_job(run: StreamRun, changes: str, dimensions: str, output:
     table, stored = UpsertTable(run.spark, output, REFUND_REQUESTS), TableFolder(run.spark, dimensions)
 
     def rejoin(batch: MicroBatch) -> None:
-        seen = batch.cache(read_changes(batch.rows, payments.REFUND_TABLES).drop("payload", "source", "after"))
+        seen = batch.cache(read_writes(batch.rows, payments.REFUND_TABLES))
         requests, orders = remember(
             batch,
             ["order_id"],
@@ -47,7 +47,7 @@ def refund_payment_fact_job(run: StreamRun, changes: str, dimensions: str, outpu
     table, stored = UpsertTable(run.spark, output, REFUND_PAYMENTS), TableFolder(run.spark, dimensions)
 
     def rejoin(batch: MicroBatch) -> None:
-        seen = batch.cache(read_changes(batch.rows, payments.REFUND_PAYMENT_TABLES).drop("payload", "source", "after"))
+        seen = batch.cache(read_writes(batch.rows, payments.REFUND_PAYMENT_TABLES))
         payouts, requests, orders = remember(
             batch,
             ["order_id"],

@@ -73,7 +73,7 @@ class StreamRun:
     def consume(self, stream: DataFrame, output: str, handle: Callable[[MicroBatch], None]) -> None:
         """Pass each micro-batch of `stream` to `handle`, which writes to `output`."""
         checkpoint = Location(self.spark, self.checkpoint)
-        if not kafka_address(output):
+        if not kafka_address(output) and not output.startswith("jdbc:"):
             _pair(checkpoint, Location(self.spark, output))
 
         def run_batch(rows: DataFrame, batch_number: int) -> None:

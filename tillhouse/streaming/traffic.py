@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.windows import WINDOW, WINDOW_COLUMNS
 from tillhouse.plans import payments, traffic
 from tillhouse.plans.logs import page_events
+from tillhouse.sinks.commits import CommitLog
 from tillhouse.sinks.upserts import Layout, UpsertTable
-from tillhouse.sources.changes import read_changes
+from tillhouse.sources.changes import read_writes
 from tillhouse.sources.logs import page_views
+from tillhouse.storage import Location
 from tillhouse.streaming.run import MicroBatch, StreamRun
 from tillhouse.streaming.state import Revision, State, accumulate, keep_earliest, merge
 
@@ -17,6 +20,8 @@ TRAFFIC_WINDOW = Layout(
     key=(*WINDOW, *traffic.AUDIENCE),
 )
 
+CLOSED_PAGE_WINDOW = f"{WINDOW_COLUMNS}, page_id string, pv_ct bigint, device_ct bigint"
+
 HOME_DETAIL_WINDOW = Layout(f"{WINDOW_COLUMNS}, home_uv_ct bigint, good_detail_uv_ct bigint", WINDOW)
 
 LOGIN_WINDOW = Layout(f"{WINDOW_COLUMNS}, back_ct bigint, uu_ct bigint", WINDOW)
@@ -40,6 +45,21 @@ def traffic_window_job(run: StreamRun, pages: str, output: str, size: str = "10
     return table
 
 
+def closed_page_windows_job(
+    run: StreamRun, pages: str, output: str, size: str = "10 seconds", delay: str = "3 seconds"
+) -> CommitLog:
+    """Append the views and devices of each window and page once, when the watermark closes the window.
+
+    Unlike the other summaries, this never revises a row and holds state only for open windows. The price
+    is that a view for a closed window is dropped. The raw log serves as input too.
+    """
+    windows = CommitLog(Location(run.spark, output), StructType.fromDDL(CLOSED_PAGE_WINDOW), sort_by=("stt",))
+    counts = traffic.page_window_counts(page_views(run.messages(pages)), size, delay)
+    # Spark's state advances only as the batch is computed, so stage it even when its commit is already there.
+    run.consume(counts, output, lambda batch: windows.append(batch.stage(batch.rows), batch.id))
+    return windows
+
+
 def home_detail_uv_window_job(run: StreamRun, pages: str, output: str, size: str = "3 seconds") -> UpsertTable:
     """Count, per window, the devices on their first visit of the day to the home page and to a product page."""
     table = UpsertTable(run.spark, output, HOME_DETAIL_WINDOW)
@@ -85,7 +105,7 @@ def payment_user_window_job(run: StreamRun, changes: str, output: str, size: str
     table = UpsertTable(run.spark, output, PAYMENT_USER_WINDOW)
 
     def count(batch: MicroBatch) -> None:
-        paid = payments.first_daily_payments(payments.successful_payments(read_changes(batch.rows, [payments.PAYMENT_TABLE])))
+        paid = payments.first_daily_payments(payments.successful_payments(read_writes(batch.rows, [payments.PAYMENT_TABLE])))
         firsts = merge(batch, State("first_payments", ("user_id", "day")), paid, payments.first_daily_payments, by=["user_id"])
         accumulate(batch, table, firsts.map(lambda rows: payments.paying_user_counts(rows, size)))
 
