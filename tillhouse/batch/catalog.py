@@ -3,11 +3,10 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.measures import named
 from tillhouse.operators.joins import stack
 from tillhouse.plans.rules import dim_table_lifecycle
 from tillhouse.sinks.catalog import Database, catalog_name
@@ -33,21 +32,25 @@ def register_tables_job(spark: SparkSession, database: str, tables: Mapping[str,
 
 def column_inventory(database: Database) -> DataFrame:
     """Every column of every table that a database lists, with its position, type and number of non-null values."""
+    return stack(*(_columns_of(database.table(name), name) for name in database.tables()))
 
-    def columns_of(table_name: str) -> DataFrame:
-        table = database.table(table_name)
-        columns = (
-            F.struct(
-                *named(column_name=F.lit(name), position=F.lit(position), data_type=F.lit(data_type), filled_ct=F.count(table[name]))
-            )
-            for position, (name, data_type) in enumerate(table.dtypes, start=1)
+
+def _columns_of(table: DataFrame, table_name: str) -> DataFrame:
+    def describe(position: int, name: str, data_type: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(data_type).alias("data_type"),
+            F.count(table[name]).alias("filled_ct"),
         )
-        return table.agg(F.array(*columns).alias("columns")).select(F.lit(table_name).alias("table_name"), F.inline("columns"))
 
-    return stack(*map(columns_of, database.tables()))
+    columns = F.array(*(describe(position, *column) for position, column in enumerate(table.dtypes, start=1)))
+    return table.agg(columns.alias("columns")).select(F.lit(table_name).alias("table_name"), F.inline("columns"))
 
 
-def dim_table_lifecycle_job(spark: SparkSession, routing_rules: str, rule_changes: str, database: str, output: str) -> DataFrame:
+def dim_table_lifecycle_job(
+    spark: SparkSession, routing_rules: str, rule_changes: str, database: str, output: str
+) -> DataFrame:
     """Create, drop and recreate a database's dimension tables as the rule changes say, and report on each.
 
     Every creation has a folder of its own under `output`. A recreated table therefore starts empty,

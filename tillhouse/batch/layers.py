@@ -1,6 +1,7 @@
 """Whole layers of the warehouse, rebuilt from the raw topics."""
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tillhouse.functions.times import day_text
 from tillhouse.operators.keyed import latest
 from tillhouse.plans import logs, orders, payments, revenue, sales, traffic
 from tillhouse.sinks.snapshots import DayTable, replace_table, replace_tables
-from tillhouse.sources.changes import judge_changes, read_writes
+from tillhouse.sources.changes import read_writes, validate_changes
 from tillhouse.sources.logs import WHOLE_RECORD, log_lines
 from tillhouse.sources.tables import TableFolder
 from tillhouse.sources.topics import read_topic
@@ -18,17 +19,29 @@ from tillhouse.storage import Scratch
 TRADE_TABLES = tuple(dict.fromkeys((*orders.ORDER_TABLES, payments.PAYMENT_TABLE, *payments.REFUND_PAYMENT_TABLES)))
 
 
-def change_validation_job(spark: SparkSession, changes: str, output: str, strict: bool = False) -> dict[str, DataFrame]:
-    """Sort raw messages into the tables `clean`, as typed envelopes, and `quarantine`, unchanged with a verdict.
+class ValidatedChanges(NamedTuple):
+    """The two stored halves of a change topic."""
 
-    When `strict`, a message that is no JSON object fails the job.
+    clean: DataFrame
+    quarantine: DataFrame
+
+
+def change_validation_job(spark: SparkSession, changes: str, output: str, strict: bool = False) -> ValidatedChanges:
+    """Sort raw messages into a clean table of typed envelopes, and a quarantine of unchanged ones with a verdict.
+
+    The two are the partitions `table=clean` and `table=quarantine` of `output`, so one pass writes both and
+    they switch over together. When `strict`, a message that is no JSON object fails the job.
     """
     is_ok = F.col("verdict") == "ok"
-    judged = judge_changes(read_topic(spark, changes), strict).withColumn("payload", F.when(~is_ok, F.col("payload")))
-    with Scratch(spark) as scratch:
-        judged = scratch.stage(judged)
-        clean = judged.where(is_ok).select("seq", "source_table", "op", "ts_ms", "before", "after", "source")
-        return replace_tables({"clean": clean, "quarantine": judged.where(~is_ok).select("seq", "arrived_at", "verdict", "payload")}, output)
+    validated = validate_changes(read_topic(spark, changes).select("seq", "arrived_at", "payload"), strict=strict)
+    placed = validated.withColumns(
+        {"table": F.when(is_ok, "clean").otherwise("quarantine"), "payload": F.when(~is_ok, F.col("payload"))}
+    )
+    stored = replace_table(placed, output, partition_by=["table"])
+    return ValidatedChanges(
+        clean=stored.where(F.col("table") == "clean").drop("table", "payload", "verdict"),
+        quarantine=stored.where(F.col("table") == "quarantine").select("seq", "arrived_at", "verdict", "payload"),
+    )
 
 
 def trade_layer_job(spark: SparkSession, changes: str, dimensions: str, output: str) -> DataFrame:
@@ -46,23 +59,22 @@ def trade_layer_job(spark: SparkSession, changes: str, dimensions: str, output:
             "order_refund_fact": payments.order_refund_fact(trade, dictionary),
             "refund_payment_fact": payments.refund_payment_fact(trade, dictionary),
         }
-        stored = replace_tables(facts, output)
+        stored = replace_tables(spark, facts, output)
     return replace_table(sales.trade_daily_summary(stored), f"{output}/trade_daily_summary")
 
 
 def log_layer_job(spark: SparkSession, log: str, output: str) -> DataFrame:
     """Quarantine, repair and split the raw log into tables, and build `traffic_daily_summary`, which is returned."""
-    lines = log_lines(read_topic(spark, log), WHOLE_RECORD).withColumn("payload", F.when(~F.col("is_record"), F.col("payload")))
     with Scratch(spark) as scratch:
-        lines = scratch.stage(lines)
+        lines = scratch.stage(logs.drop_parsed_payloads(log_lines(read_topic(spark, log), WHOLE_RECORD)))
         records = lines.where("is_record")
-        records = logs.repair_is_new(records, scratch.stage(logs.device_first_days(records)))
+        repaired = logs.repair_is_new(records, scratch.stage(logs.device_first_days(records)))
         tables = {
-            "dirty": lines.where(~F.col("is_record")).select("seq", "payload"),
-            **logs.split_log(records),
-            "traffic_daily_summary": traffic.traffic_daily_summary(records),
+            logs.QUARANTINE: logs.dirty_lines(lines),
+            **logs.split_log(repaired),
+            "traffic_daily_summary": traffic.traffic_daily_summary(repaired),
         }
-        return replace_tables(tables, output)["traffic_daily_summary"]
+        return replace_tables(spark, tables, output)["traffic_daily_summary"]
 
 
 def province_summary_table(spark: SparkSession, path: str) -> DayTable:
@@ -70,7 +82,9 @@ def province_summary_table(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, revenue.PROVINCE_SUMMARY, "cur_date")
 
 
-def summary_backfill_job(spark: SparkSession, changes: str, dimensions: str, table: str, first_day: str, last_day: str) -> DayTable:
+def summary_backfill_job(
+    spark: SparkSession, changes: str, dimensions: str, table: str, first_day: str, last_day: str
+) -> DayTable:
     """Recompute an inclusive range of days (yyyy-MM-dd) of the stored province summary, and replace only those.
 
     All changes are read, because a revision on any later day takes a line out of these.
@@ -78,11 +92,12 @@ def summary_backfill_job(spark: SparkSession, changes: str, dimensions: str, tab
     first, last = date.fromisoformat(first_day), date.fromisoformat(last_day)
     if first > last:
         raise ValueError(f"the first day {first} is after the last day {last}")
-    summary, provinces = province_summary_table(spark, table), TableFolder(spark, dimensions).table("dim_base_province")
+    days = [str(first + timedelta(days=offset)) for offset in range((last - first).days + 1)]
+    summary = province_summary_table(spark, table)
+    provinces = TableFolder(spark, dimensions).table("dim_base_province")
     with Scratch(spark) as scratch:
         trade = scratch.stage(read_writes(read_topic(spark, changes), orders.LINE_TABLES))
         lines = orders.current_lines(trade, "province_id", "split_total_amount")
-        lines = lines.where(day_text("ts_ms").between(str(first), str(last)))
-        days = (str(first + timedelta(days=offset)) for offset in range((last - first).days + 1))
-        summary.replace_days(revenue.province_order_window(lines, provinces), summary.next_commit_id(), days)
+        windows = revenue.province_order_window(lines.where(day_text("ts_ms").between(days[0], days[-1])), provinces)
+        summary.replace_days(windows, summary.next_commit_id(), days)
     return summary

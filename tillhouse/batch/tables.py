@@ -22,6 +22,8 @@ logger = logging.getLogger(__name__)
 
 
 class LexiconLoad(NamedTuple):
+    """The stored words after a load, and how many files and words went into it."""
+
     words: DataFrame
     file_ct: int
     word_ct: int
@@ -43,26 +45,34 @@ def listing_extract_job(spark: SparkSession, pages: str, output: str) -> DataFra
         blocks = scratch.stage(extract_html_records(read_table(spark, pages, "listing_pages")))
         is_complete = F.size("missing") == 0
         tables = {"records": blocks.where(is_complete).drop("missing"), "rejected": blocks.where(~is_complete)}
-        return replace_tables(tables, output)["records"]
+        return replace_tables(spark, tables, output)["records"]
 
 
 def sku_history_job(spark: SparkSession, changes: str, dimensions: str, output: str) -> DataFrame:
     """Rebuild the versioned history of the SKU dimension."""
     sku_changes = read_changes(read_topic(spark, changes), ["sku_info"])
-    return replace_table(catalogue.sku_history(TableFolder(spark, dimensions).table("dim_sku_info"), sku_changes), output)
+    sku_info = TableFolder(spark, dimensions).table("dim_sku_info")
+    return replace_table(catalogue.sku_history(sku_info, sku_changes), output)
 
 
 def user_blacklist_job(spark: SparkSession, changes: str, dimensions: str, lexicon: str, output: str) -> DataFrame:
-    """Replace the list of users with banned or suspect comments, judging all comments by today's word lists."""
-    dictionary, words = TableFolder(spark, dimensions).table("dim_base_dic"), read_replaced_table(spark, lexicon, LEXICON)
+    """Replace the list of users with banned or suspect comments, grading all comments by today's word lists."""
+    dictionary = TableFolder(spark, dimensions).table("dim_base_dic")
+    words = read_replaced_table(spark, lexicon, LEXICON)
+    both_tables = read_changes(read_topic(spark, changes), comments.WIDE_TABLES)
     with Scratch(spark) as scratch:
-        seen = scratch.stage(read_changes(read_topic(spark, changes), comments.WIDE_TABLES).drop("payload", "before", "after"))
+        seen = scratch.stage(both_tables.drop("payload", "before", "after"))
         moderated = comments.comment_moderation(comments.widen_distinct_comments(seen, dictionary), words)
         return replace_table(comments.user_blacklist(moderated), output)
 
 
 def bucket_layout_job(
-    spark: SparkSession, table: str, output: str, key: str = "device_key", buckets: int = 128, hot_keys: Sequence[str] = ()
+    spark: SparkSession,
+    table: str,
+    output: str,
+    key: str = "device_key",
+    buckets: int = 128,
+    hot_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Rewrite a Parquet table in hash buckets of a key, giving the lower-case `hot_keys` buckets of their own."""
     return bucket_layout(spark.read.parquet(table), output, key, buckets, hot_keys)

@@ -16,6 +16,7 @@ from tillhouse.queries.directory import QUERIES
 from tillhouse.session import build_session
 from tillhouse.sinks.snapshots import replace_table
 from tillhouse.streaming.run import StreamRun
+from tillhouse.warehouse import warehouse_job
 
 
 def query_job(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
@@ -28,14 +29,15 @@ def query_job(spark: SparkSession, name: str, tables: str, output: str | None =
 
 
 def find_jobs() -> dict[str, Callable]:
-    """The `*_job` functions of the streaming and batch packages, by command name."""
+    """The whole warehouse, the queries, and every `*_job` of the streaming and batch packages, by command name."""
     modules = (
         importlib.import_module(f"{package.__name__}.{module.name}")
         for package in (streaming, batch)
         for module in pkgutil.iter_modules(package.__path__)
     )
-    jobs = {name: job for module in modules for name, job in vars(module).items() if name.endswith("_job")}
-    return {name.removesuffix("_job").replace("_", "-"): jobs[name] for name in sorted(jobs)} | {"query": query_job}
+    found = {name: job for module in modules for name, job in vars(module).items() if name.endswith("_job")}
+    jobs = [warehouse_job, query_job, *(found[name] for name in sorted(found))]
+    return {job.__name__.removesuffix("_job").replace("_", "-"): job for job in jobs}
 
 
 class _Pairs(argparse.Action):
@@ -66,10 +68,11 @@ def _is_streaming(job: Callable) -> bool:
 
 
 def _job_parameters(job: Callable) -> list[inspect.Parameter]:
-    return list(inspect.signature(job).parameters.values())[1:]
+    return list(inspect.signature(job, eval_str=True).parameters.values())[1:]
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, with the job's docstring as its help."""
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run a job of the retail warehouse.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, job in find_jobs().items():
@@ -90,6 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     parser = build_parser()
     given = parser.parse_args(arguments)
     if given.job is query_job and given.name not in QUERIES:
@@ -98,4 +102,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = build_session(f"tillhouse {given.command}", time_zone=given.time_zone)
     context = StreamRun(spark, given.checkpoint, given.interval, given.max_bytes) if _is_streaming(given.job) else spark
-    given.job(context, **{parameter.name: getattr(given, parameter.name) for parameter in _job_parameters(given.job)})
+    options = {parameter.name: getattr(given, parameter.name) for parameter in _job_parameters(given.job)}
+    given.job(context, **options)

@@ -22,9 +22,10 @@ def _numbers_as_written(text: Column) -> Column:
 def framed_json(text: Column, schema: str) -> Column:
     """Parse `text` inside a frame from which `sole_object` can tell whether it was exactly one object.
 
-    On its own, `from_json` ignores whatever follows the first value.
+    On its own, `from_json` ignores whatever follows the first value. In the frame, the text must fill
+    just the first of two places in an array, and the parser must get past that array.
     """
-    framed = F.concat(F.lit('{"items":['), _numbers_as_written(text), F.lit('],"closed":true}'))
+    framed = F.concat(F.lit('{"items":['), _numbers_as_written(text), F.lit(',null],"closed":true}'))
     return F.from_json(framed, f"items array<struct<{schema}>>, closed boolean, flawed string", _STRICT_JSON)
 
 
@@ -34,8 +35,10 @@ def sole_object(frame: Column, text: Column) -> Column:
     Spark reports broken syntax and a section of the wrong kind alike. Only the former disqualifies
     the text, so the few flawed ones are read a second time.
     """
+    items = frame["items"]
+    fits_frame = frame["closed"] & (F.size(items) == 2) & F.get(items, 1).isNull()
     well_formed = frame["flawed"].isNull() | F.json_object_keys(text).isNotNull()
-    return F.when(frame["closed"] & (F.size(frame["items"]) == 1) & well_formed, F.get(frame["items"], 0))
+    return F.when(fits_frame & well_formed, F.get(items, 0))
 
 
 def filled(fields: Column) -> Column:

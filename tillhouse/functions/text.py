@@ -19,7 +19,13 @@ def strip(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
 
 
+def single_line(text: Column | str) -> Column:
+    """The text with a space in place of every carriage return and line feed."""
+    return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+
+
 def all_matches(text: Column | str, pattern: str, group: int = 0) -> Column:
+    """Every match of a Java regular expression from left to right, or one `group` of each."""
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 

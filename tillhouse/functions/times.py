@@ -25,4 +25,5 @@ def partition_day(millis: Column | str) -> Column:
 
 
 def clock_text(timestamp: Column | str) -> Column:
+    """A timestamp as yyyy-MM-dd HH:mm:ss."""
     return F.date_format(timestamp, "yyyy-MM-dd HH:mm:ss")

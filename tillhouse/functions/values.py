@@ -4,6 +4,8 @@ Producers are not trusted: text of the wrong shape, or too large for its type, r
 instead of failing a job or being guessed at.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,9 +42,16 @@ def is_blank(text: Column | str) -> Column:
 
 
 def blank_to_null(text: Column | str) -> Column:
+    """Null for empty text."""
     return F.nullif(text, F.lit(""))
 
 
+def translated(text: Column, translations: Mapping[str, str]) -> Column:
+    """What a few `translations` give for `text`; null if they lack it."""
+    pairs = F.create_map(*(F.lit(side) for pair in translations.items() for side in pair))
+    return pairs.cast("map<string,string>")[text]
+
+
 def digest(text: Column | str) -> Column:
     """32 bytes that stand in for a long text in shuffles and state: its SHA-256."""
     return F.unhex(F.sha2(text, 256))

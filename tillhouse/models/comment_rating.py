@@ -33,4 +33,5 @@ def comment_rating_model(comments: DataFrame, cutoff_ms: int) -> DataFrame:
         prediction = F.lit(ratings[0] if ratings else None).cast("string")
 
     predicted = scored.select("id", "appraise", prediction.alias("predicted_appraise"))
-    return predicted.withColumn("disagrees", F.coalesce(F.col("predicted_appraise") != F.col("appraise"), F.lit(False)))
+    disagrees = F.coalesce(F.col("predicted_appraise") != F.col("appraise"), F.lit(False))
+    return predicted.withColumn("disagrees", disagrees)

@@ -2,67 +2,64 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named
 from tillhouse.functions.times import HOUR_MS
-from tillhouse.functions.values import money
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import EVENT_ORDER, earliest
-from tillhouse.plans.orders import ORDER_TABLES, cancellations
-from tillhouse.sources.changes import field
+from tillhouse.plans.orders import ORDER_TABLES, cancellations, is_header, order_parts
 from tillhouse.storage import stage
 
 
 def placed_orders(changes: DataFrame) -> DataFrame:
     """What is known of each order from the inserts of its header, lines, activities and coupons alone."""
-    is_header, is_line = F.col("source_table") == "order_info", F.col("source_table") == "order_detail"
-    inserts = changes.where((F.col("op") == "c") & F.col("source_table").isin(*ORDER_TABLES)).select(
-        "source_table",
-        *EVENT_ORDER,
-        *named(
-            order_id=F.when(is_header, field("id")).otherwise(field("order_id")),
-            id=field("id"),
-            amount=money(F.when(is_header, field("total_amount")).otherwise(field("split_total_amount"))),
-        ),
-    )
-    parts = earliest(inserts.dropna(subset=["order_id"]), ["order_id", "source_table", "id"], EVENT_ORDER)
+    inserts = order_parts(changes.where((F.col("op") == "c") & F.col("source_table").isin(*ORDER_TABLES)))
+    parts = earliest(inserts, ["order_id", "source_table", "id"], EVENT_ORDER)
+    is_line, amount = F.col("source_table") == "order_detail", F.col("amount")
     orders = parts.groupBy("order_id").agg(
-        *named(
-            created_ms=F.min(F.when(is_header, F.col("ts_ms"))),
-            complete_ms=F.max("ts_ms"),
-            amount=F.coalesce(F.max(F.when(is_header, F.col("amount"))), F.sum(F.when(is_line, F.col("amount")))),
-            line_ct=F.count_if(is_line),
-            has_activity=F.bool_or(F.col("source_table") == "order_detail_activity"),
-            has_coupon=F.bool_or(F.col("source_table") == "order_detail_coupon"),
-        )
+        F.min(F.when(is_header(), F.col("ts_ms"))).alias("created_ms"),
+        F.coalesce(F.max(F.when(is_header(), amount)), F.sum(F.when(is_line, amount))).alias("amount"),
+        F.count_if(is_line).alias("line_ct"),
+        F.bool_or(F.col("source_table") == "order_detail_activity").alias("has_activity"),
+        F.bool_or(F.col("source_table") == "order_detail_coupon").alias("has_coupon"),
     )
     return orders.dropna(subset=["created_ms"])
 
 
-def _features() -> Column:
-    amount = F.col("amount").cast("double")
-    values = (F.log1p(F.greatest(amount, F.lit(0.0))), amount.isNull(), F.log1p("line_ct"), F.col("has_activity"), F.col("has_coupon"))
-    return array_to_vector(F.array(*(value.cast("double") for value in values)))
-
-
 def order_cancel_model(changes: DataFrame, cutoff_ms: int, settles_within_ms: int = HOUR_MS) -> DataFrame:
     """Fit a logistic regression to the changes before `cutoff_ms`, and score every order placed from then on.
 
     Orders placed less than `settles_within_ms` before the cut-off are not learnt from: they would
-    pass for kept only because their cancellation had yet to come.
+    pass for kept only because their cancellation had yet to come. Unless there are both kept and
+    cancelled orders to learn from, every order gets the smoothed share of cancellations.
     """
-    cancelled = cancellations(changes).groupBy("order_id").agg(F.min("ts_ms").alias("cancelled_ms"))
-    orders = stage(lookup(placed_orders(changes), cancelled, ["order_id"])).withColumn("features", _features())
-    settled = orders.where((F.col("created_ms") < cutoff_ms - settles_within_ms) & (F.col("complete_ms") < cutoff_ms))
-    training = settled.withColumn("label", F.when(F.col("cancelled_ms") < cutoff_ms, 1).otherwise(0))
-    scored = orders.where(F.col("created_ms") >= cutoff_ms)
+    past = _with_outcome(changes.where(F.col("ts_ms") < cutoff_ms))
+    training = stage(past.where(F.col("created_ms") < cutoff_ms - settles_within_ms))
+    new_orders = _with_outcome(changes).where(F.col("created_ms") >= cutoff_ms)
 
-    order_ct, cancel_ct = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    order_ct, cancel_ct = training.agg(F.count("*"), F.count_if("was_cancelled")).first()
     if 0 < cancel_ct < order_ct:
-        scored = LogisticRegression(regParam=0.001, tol=1e-4).fit(training).transform(scored)
-        score = vector_to_array(F.col("probability"))[1]
+        labelled = _with_features(training).withColumn("label", F.col("was_cancelled").cast("int"))
+        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(labelled)
+        new_orders, score = model.transform(_with_features(new_orders)), vector_to_array(F.col("probability"))[1]
     else:
         score = F.lit((cancel_ct + 1) / (order_ct + 2))
-    return scored.select("order_id", "created_ms", *named(was_cancelled=F.col("cancelled_ms").isNotNull(), cancel_score=score))
+    return new_orders.select("order_id", "created_ms", "was_cancelled", score.alias("cancel_score"))
+
+
+def _with_outcome(changes: DataFrame) -> DataFrame:
+    cancelled = cancellations(changes).select("order_id", F.lit(True).alias("was_cancelled")).distinct()
+    return lookup(placed_orders(changes), cancelled, ["order_id"], default={"was_cancelled": False})
+
+
+def _with_features(orders: DataFrame) -> DataFrame:
+    amount = F.col("amount").cast("double")
+    features = (
+        F.log1p(F.greatest(amount, F.lit(0.0))),
+        amount.isNull(),
+        F.log1p("line_ct"),
+        F.col("has_activity"),
+        F.col("has_coupon"),
+    )
+    return orders.withColumn("features", array_to_vector(F.array(*(value.cast("double") for value in features))))

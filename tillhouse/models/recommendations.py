@@ -15,15 +15,18 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.ranking import top_per_group, with_rank
 from tillhouse.plans.logs import page_events
 from tillhouse.storage import stage
 
 MAX_TASTE_GROUPS = 2000
+MIN_USERS_PER_GROUP = 10
+
+# In a group's ranking, the whole shop counts for as much as this many of the group's own users.
 PRIOR_USERS = 30
 
+_WHOLE_SHOP = -1
 _VIEWS_PER_BLOCK = 2_000_000
 _VIEWERS_PER_FACTOR = 100_000
 
@@ -33,24 +36,27 @@ def sku_recommendations(views: DataFrame, cutoff_ms: int, count: int = 10, seed:
     products = page_events(views, "product_view").where(F.col("ts") < cutoff_ms)
     seen = stage(products.select("uid", F.col("item").alias("sku_id")).dropna().distinct())
     skus = stage(seen.groupBy("sku_id").agg(F.count("*").alias("viewer_ct")))
-    users = stage(with_rank(seen.groupBy("uid").agg(F.count("*").alias("seen_ct")), [], ["uid"]))
-    return recommend(seen, _with_taste(users.withColumnRenamed("rank", "user"), skus, seen, seed), skus, count)
+    # The factorisation wants users numbered densely.
+    users = with_rank(seen.groupBy("uid").agg(F.count("*").alias("seen_ct")), [], ["uid"])
+    users = stage(users.withColumnRenamed("rank", "user"))
+    return recommend(seen, _with_taste(users, skus, seen, seed), skus, count)
 
 
 def _with_taste(users: DataFrame, skus: DataFrame, seen: DataFrame, seed: int) -> DataFrame:
     sku_ct, view_ct = skus.agg(F.count("*"), F.sum("viewer_ct")).first()
-    group_ct = min(4 * math.isqrt(sku_ct), users.count() // 10, MAX_TASTE_GROUPS)
+    group_ct = min(4 * math.isqrt(sku_ct), users.count() // MIN_USERS_PER_GROUP, MAX_TASTE_GROUPS)
     if group_ct < 2:
         return users.withColumn("taste", F.lit(0))
 
     # One task solves for each factor, so a SKU that everybody views is shared out among several.
-    share = F.col("user") % F.ceil(F.col("viewer_ct") / _VIEWERS_PER_FACTOR)
+    salt = F.col("user") % F.ceil(F.col("viewer_ct") / _VIEWERS_PER_FACTOR)
     ratings = lookup(lookup(seen, users, ["uid"]), skus, ["sku_id"])
-    ratings = ratings.select("user", *named(item=F.hash("sku_id", share), rating=F.lit(1.0)))
-    blocks = max(4, view_ct // _VIEWS_PER_BLOCK)
-    factorisation = ALS(rank=32, maxIter=6, regParam=0.5, alpha=20.0, implicitPrefs=True, seed=seed).setNumBlocks(blocks)
-    factors = stage(factorisation.fit(ratings).userFactors).select(*named(user=F.col("id"), factors=array_to_vector("features")))
-    directions = Normalizer(inputCol="factors", outputCol="features").transform(factors)
+    ratings = ratings.select("user", F.hash("sku_id", salt).alias("item"), F.lit(1.0).alias("rating"))
+    factorisation = ALS(rank=32, maxIter=6, regParam=0.5, alpha=20.0, implicitPrefs=True, seed=seed)
+    factors = stage(factorisation.setNumBlocks(max(4, view_ct // _VIEWS_PER_BLOCK)).fit(ratings).userFactors)
+
+    vectors = factors.select(F.col("id").alias("user"), array_to_vector("features").alias("factors"))
+    directions = Normalizer(inputCol="factors", outputCol="features").transform(vectors)
     groups = KMeans(k=group_ct, maxIter=8, initMode="random", predictionCol="taste", seed=seed).fit(directions)
     return stage(users.join(groups.transform(directions).select("user", "taste"), "user"))
 
@@ -63,14 +69,18 @@ def recommend(seen: DataFrame, users: DataFrame, skus: DataFrame, count: int) ->
     viewed, the shop's.
     """
     priors = skus.select("sku_id", (PRIOR_USERS * F.col("viewer_ct") / max(users.count(), 1)).alias("score"))
-    by_group = lookup(seen, users, ["uid"]).groupBy("taste", "sku_id").count()
-    by_group = lookup(by_group, priors, ["sku_id"]).select("taste", "sku_id", (F.col("count") + F.col("score")).alias("score"))
-    whole_shop = F.lit(-1)
+    group_views = lookup(seen, users, ["uid"]).groupBy("taste", "sku_id").count()
+    group_scores = lookup(group_views, priors, ["sku_id"]).withColumn("score", F.col("count") + F.col("score"))
+    scores = stack(group_scores.drop("count"), priors.withColumn("taste", F.lit(_WHOLE_SHOP)))
     best_first = [F.desc("score"), F.asc("sku_id")]
-    rankings = with_rank(stack(by_group, priors.withColumn("taste", whole_shop)), ["taste"], best_first)
+    rankings = with_rank(scores, ["taste"], best_first)
 
     places = users.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("seen_ct") + count)))
-    places = places.select("uid", "rank", F.explode(F.array("taste", whole_shop)).alias("taste"))
-    candidates = lookup(places, rankings, ["taste", "rank"], "inner").groupBy("uid", "sku_id").agg(F.max("score").alias("score"))
-    unseen = candidates.join(seen, ["uid", "sku_id"], "left_anti")
+    places = places.select("uid", "rank", F.explode(F.array("taste", F.lit(_WHOLE_SHOP))).alias("taste"))
+    unseen = (
+        lookup(places, rankings, ["taste", "rank"], "inner")
+        .groupBy("uid", "sku_id")
+        .agg(F.max("score").alias("score"))
+        .join(seen, ["uid", "sku_id"], "left_anti")
+    )
     return top_per_group(unseen, ["uid"], best_first, count).select("uid", "position", "sku_id")

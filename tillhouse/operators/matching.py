@@ -18,7 +18,8 @@ MAX_PATTERN_TERM_LENGTH = 64
 def lexicon_membership(rows: DataFrame, term: Column, words: DataFrame, name: str) -> DataFrame:
     """Add the flag `name`: whether `term` is exactly one of the distinct values of `words.word`."""
     listed = words.select(F.col("word").alias("listed_term"), F.lit(True).alias(name))
-    return lookup(rows.withColumn("listed_term", term), listed, ["listed_term"], default={name: False}).drop("listed_term")
+    flagged = lookup(rows.withColumn("listed_term", term), listed, ["listed_term"], default={name: False})
+    return flagged.drop("listed_term")
 
 
 def with_matches(
@@ -67,9 +68,17 @@ def word_occurrences(texts: DataFrame, words: DataFrame) -> DataFrame:
     """
     lengths = words.agg(F.collect_set(F.length("word"))).scalar()
     starts = texts.withColumn("lengths", lengths).select("*", F.posexplode("units").alias("start", "word"))
-    stretches = starts.withColumn("length", F.explode("lengths")).where(F.col("start") + F.col("length") <= F.size("units"))
-    spelled = stretches.withColumn("word", F.array_join(F.slice("units", F.col("start") + 1, F.col("length")), ""))
-    return spelled.drop("units", "lengths").join(words.select("word"), "word", "left_semi")
+    return stretches(starts, F.col("lengths")).drop("lengths").join(words.select("word"), "word", "left_semi")
+
+
+def stretches(starts: DataFrame, lengths: Column) -> DataFrame:
+    """For each of the array `lengths`, the `word` that so many `units` spell from `start` on, if they are there."""
+    return (
+        starts.withColumn("length", F.explode(lengths))
+        .where(F.col("start") + F.col("length") <= F.size("units"))
+        .withColumn("word", F.array_join(F.slice("units", F.col("start") + 1, F.col("length")), ""))
+        .drop("units")
+    )
 
 
 def scan(candidates: Column) -> Column:

@@ -19,4 +19,5 @@ def retract_revisions(
     newest = versions.groupBy(*keys).agg(F.max(F.struct(*order)).alias("newest"))
     signs = F.when(F.struct(*order) < F.col("newest"), F.lit([1, -1])).otherwise(F.lit([1]))
     signed = lookup(versions, newest, keys).withColumn("sign", F.explode(signs)).drop("newest")
-    return signed.withColumns({name: F.when(F.col("sign") < 0, -F.col(name)).otherwise(F.col(name)) for name in measures})
+    is_retraction = F.col("sign") < 0
+    return signed.withColumns({name: F.when(is_retraction, -F.col(name)).otherwise(F.col(name)) for name in measures})

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named, total
+from tillhouse.functions.measures import total
 from tillhouse.functions.times import DAY_MS, partition_day
 from tillhouse.functions.values import epoch_millis, whole_number
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.keyed import daily_first, partial_update, stamp_fields
+from tillhouse.operators.keyed import daily_first, stamp_fields
 from tillhouse.operators.windows import tumble
 from tillhouse.plans.catalogue import skus
 from tillhouse.plans.changelog import current_rows
@@ -15,6 +15,10 @@ from tillhouse.sources.changes import cdc_select, field
 
 CART_TABLE = "cart_info"
 SNAPSHOT_KEY = ("id", "ds")
+SNAPSHOT_FIELDS = ("ts_ms", "is_ordered", "sku_num", "create_time", "user_id", "sku_id", "sku_name", "operate_time")
+
+# What `abandoned_carts` reads of a cart line.
+LINE_FIELDS = ("user_id", "sku_id", "sku_num", "is_ordered")
 
 
 def cart_add_fact(changes: DataFrame) -> DataFrame:
@@ -35,6 +39,7 @@ def cart_add_fact(changes: DataFrame) -> DataFrame:
 
 
 def first_daily_adds(adds: DataFrame) -> DataFrame:
+    """Each known user's first cart add of each day."""
     return daily_first(adds.select("user_id", "seq", "ts").dropna(subset=["user_id"]), ["user_id"])
 
 
@@ -52,7 +57,7 @@ def cart_snapshot_rows(changes: DataFrame) -> DataFrame:
     def number(name: str, data_type: str) -> Column:
         return F.coalesce(whole_number(field(name), data_type), F.lit(0))
 
-    rows = cdc_select(
+    return cdc_select(
         changes,
         CART_TABLE,
         ("c", "u"),
@@ -66,12 +71,11 @@ def cart_snapshot_rows(changes: DataFrame) -> DataFrame:
         operate_time=epoch_millis(field("operate_time")),
         ds=partition_day("ts_ms"),
     )
-    return stamp_fields(rows, [name for name in rows.columns if name not in (*SNAPSHOT_KEY, "seq")]).drop("seq")
 
 
-def cart_daily_snapshot(changes: DataFrame) -> DataFrame:
-    """One row per cart line and day, with each field's latest value of that day."""
-    return partial_update(cart_snapshot_rows(changes), SNAPSHOT_KEY)
+def stamp_snapshot_rows(rows: DataFrame) -> DataFrame:
+    """`cart_snapshot_rows` in the shape of stored ones, so that `partial_update` can merge the two."""
+    return stamp_fields(rows, SNAPSHOT_FIELDS).drop("seq")
 
 
 def abandoned_carts(changes: DataFrame, sku_info: DataFrame, now_ms: Column, idle_ms: int = DAY_MS) -> DataFrame:
@@ -79,7 +83,9 @@ def abandoned_carts(changes: DataFrame, sku_info: DataFrame, now_ms: Column, idl
     lines = current_rows(changes.where(F.col("source_table") == CART_TABLE))
     idle = lines.where((field("is_ordered") == "0") & (F.col("ts_ms") <= now_ms - idle_ms))
     totals = idle.groupBy(field("sku_id").alias("sku_id")).agg(
-        *named(line_ct=F.count("*"), user_ct=F.count_distinct(field("user_id")), sku_num=total(whole_number(field("sku_num"))))
+        F.count("*").alias("line_ct"),
+        F.count_distinct(field("user_id")).alias("user_ct"),
+        total(whole_number(field("sku_num"))).alias("sku_num"),
     )
     priced = lookup(totals, skus(sku_info).select("sku_id", "price"), ["sku_id"])
     return priced.withColumn("cart_value", (F.col("sku_num") * F.col("price")).try_cast("decimal(26,2)")).drop("price")

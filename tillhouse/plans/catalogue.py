@@ -1,9 +1,10 @@
 """Dimensions as the facts see them: code names, the product hierarchy and its history."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named
 from tillhouse.functions.values import money
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.keyed import latest
@@ -26,14 +27,17 @@ def with_code_name(rows: DataFrame, dictionary: DataFrame, code: str, name: str,
 
 def skus(sku_info: DataFrame) -> DataFrame:
     """The SKU dimension under the column names that facts use."""
-    return sku_info.withColumnsRenamed({"id": "sku_id", "tm_id": "trademark_id"}).withColumn("price", money(F.col("price")))
+    renamed = sku_info.withColumnsRenamed({"id": "sku_id", "tm_id": "trademark_id"})
+    return renamed.withColumn("price", money(F.col("price")))
 
 
 def with_product_name(rows: DataFrame, spu_info: DataFrame) -> DataFrame:
+    """Add the `spu_name` of `spu_id`, the product of which a SKU is one variant."""
     return lookup(rows, spu_info.select(F.col("id").alias("spu_id"), "spu_name"), ["spu_id"])
 
 
 def with_brand_name(rows: DataFrame, trademarks: DataFrame) -> DataFrame:
+    """Add the `trademark_name` of `trademark_id`."""
     return lookup(rows, trademarks.select("id", "tm_name").toDF("trademark_id", "trademark_name"), ["trademark_id"])
 
 
@@ -60,12 +64,13 @@ def sku_states(sku_info: DataFrame, changes: DataFrame) -> DataFrame:
     The stored dimension is the state at time 0.
     """
 
-    def state(value):
+    def state(value: Callable[[str], Column]) -> Column:
         texts = (value(name).alias(name) for name in ("sku_name", "tm_id", "category3_id"))
         return F.struct(*texts, money(value("price")).alias("price"))
 
-    stored = sku_info.select(*named(sku_id=F.col("id"), ts_ms=F.lit(0).cast("bigint"), state=state(F.col)))
-    changed = cdc_select(changes, "sku_info", ANY_OP, sku_id=field("id"), state=F.when(F.col("op") != "d", state(field)))
+    stored = sku_info.select(F.col("id").alias("sku_id"), F.lit(0).alias("ts_ms"), state(F.col).alias("state"))
+    new_state = F.when(F.col("op") != "d", state(field))
+    changed = cdc_select(changes, "sku_info", ANY_OP, sku_id=field("id"), state=new_state)
     states = stack(stored, changed.dropna(subset=["sku_id"])).withColumnRenamed("ts_ms", "valid_from_ms")
     states = latest(states, ["sku_id", "valid_from_ms"], ["seq"]).drop("seq")
     compared = with_previous(states, ["sku_id"], ["valid_from_ms"], ["state"])
@@ -73,7 +78,7 @@ def sku_states(sku_info: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def sku_history(sku_info: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each state of each SKU, valid from `valid_from_ms` until just before `valid_to_ms`, or for ever if that is null."""
+    """Each state of each SKU, from `valid_from_ms` until just before `valid_to_ms`; null means for ever."""
     closed = with_next(sku_states(sku_info, changes), ["sku_id"], ["valid_from_ms"], ["valid_from_ms"])
     valid_to = F.col("next.valid_from_ms").alias("valid_to_ms")
     return closed.where(F.col("state").isNotNull()).select("sku_id", "valid_from_ms", valid_to, "state.*")
@@ -90,9 +95,7 @@ def order_price_as_of(lines: DataFrame, states: DataFrame) -> DataFrame:
         "sku_id",
         "ts_ms",
         "split_original_amount",
-        *named(
-            list_price=F.col("listing.price"),
-            valid_from_ms=F.when(F.col("listing.is_listed"), F.col("listing.valid_from_ms")),
-            price_gap=gap.cast("decimal(38,4)"),
-        ),
+        F.col("listing.price").alias("list_price"),
+        F.when(F.col("listing.is_listed"), F.col("listing.valid_from_ms")).alias("valid_from_ms"),
+        gap.cast("decimal(38,4)").alias("price_gap"),
     )

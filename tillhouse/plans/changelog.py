@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import named
+from tillhouse.functions.values import translated
 from tillhouse.operators.keyed import latest
 from tillhouse.sources.changes import row_key
 
@@ -18,7 +19,11 @@ def snapshot_messages(table: DataFrame, source_table: str, taken_ms: int) -> Dat
         source=F.struct(*named(table=F.lit(source_table), snapshot=F.lit("true"))),
         ts_ms=F.lit(taken_ms),
     )
-    return table.select(*named(seq=F.lit(None).cast("bigint"), payload=F.to_json(F.struct(*envelope))))
+    return table.select(
+        F.lit(None).cast("bigint").alias("seq"),
+        F.lit(source_table).alias("subject"),
+        F.to_json(F.struct(*envelope)).alias("payload"),
+    )
 
 
 def keyed_changes(changes: DataFrame) -> DataFrame:
@@ -39,16 +44,13 @@ def current_rows(changes: DataFrame) -> DataFrame:
 
 def cdc_audit_log(changes: DataFrame) -> DataFrame:
     """Each change as a flat audit row with both images as JSON. Its `id` is the row's key and the event time."""
-    operation = F.create_map(*(F.lit(text) for pair in OPERATION_NAMES.items() for text in pair))
     return keyed_changes(changes).select(
-        *named(
-            id=F.concat_ws("_", "row_key", "ts_ms"),
-            op=operation[F.col("op")],
-            db_name=F.col("source")["db"],
-            log_before=F.to_json("before"),
-            log_after=F.to_json("after"),
-            t_name=F.col("source_table"),
-            ts=F.col("ts_ms").cast("string"),
-        ),
+        F.concat_ws("_", "row_key", "ts_ms").alias("id"),
+        translated(F.col("op"), OPERATION_NAMES).alias("op"),
+        F.col("source.db").alias("db_name"),
+        F.to_json("before").alias("log_before"),
+        F.to_json("after").alias("log_after"),
+        F.col("source_table").alias("t_name"),
+        F.col("ts_ms").cast("string").alias("ts"),
         "seq",
     )

@@ -18,12 +18,14 @@ from tillhouse.sources.changes import ANY_OP, WRITES, cdc_select, field
 COMMENT_TABLE = "comment_info"
 WIDE_TABLES = (COMMENT_TABLE, "order_info")
 
+# What identifies a comment event, and which of its pairs with order changes comes first.
 EVENT = ("ts_ms", "order_id")
 PAIR_ORDER = ("seq", "info_seq")
 
 BANNED_GRADE = "P0"
 SUSPECT_GRADE = "P1"
 
+# The order's fields that get a typed column in the wide row, and how each is read.
 _ORDER_FIELDS = {
     "id": whole_number,
     "user_id": whole_number,
@@ -43,6 +45,7 @@ def comment_versions(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def comment_fact(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The latest of each comment's `comment_versions`."""
     return latest(comment_versions(changes, dictionary), ["id"]).drop("seq")
 
 
@@ -56,7 +59,8 @@ def product_rating_summary(comments: DataFrame, sku_info: DataFrame, spu_info: D
         "neutral_ct": F.count_if(rating == codes.RATING_NEUTRAL),
         "bad_ct": F.count_if(rating == codes.RATING_BAD),
     }
-    products = lookup(comments, skus(sku_info).select("sku_id", "spu_id"), ["sku_id"]).groupBy("spu_id").agg(*named(**measures))
+    by_product = lookup(comments, skus(sku_info).select("sku_id", "spu_id"), ["sku_id"])
+    products = by_product.groupBy("spu_id").agg(*named(**measures))
     good_rate = ratio("good_ct", "comment_ct").alias("good_rate")
     return with_product_name(products, spu_info).select("spu_id", "spu_name", *measures, good_rate)
 
@@ -86,16 +90,21 @@ def order_events(changes: DataFrame) -> DataFrame:
     return orders.dropna(subset=["order_key"])
 
 
-def widen_comments(comments: DataFrame, orders: DataFrame, dictionary: DataFrame, within_ms: int = MINUTE_MS) -> DataFrame:
+def widen_comments(
+    comments: DataFrame, orders: DataFrame, dictionary: DataFrame, within_ms: int = MINUTE_MS
+) -> DataFrame:
     """Each comment paired with every change of its order within `within_ms`, and with its rating's name.
 
     The order's fields are prefixed `info_`. Any that have no column are in the map `other_order_fields`.
     """
+    taken = (*_ORDER_FIELDS, "seq", "op", "tm_ms")
     prefixed = orders.select(
         "order_key",
-        *named(info_seq=F.col("seq"), info_op=F.col("op"), info_tm_ms=F.col("ts_ms")),
+        F.col("seq").alias("info_seq"),
+        F.col("op").alias("info_op"),
+        F.col("ts_ms").alias("info_tm_ms"),
         *(read(field(name)).alias(f"info_{name}") for name, read in _ORDER_FIELDS.items()),
-        F.map_filter("image", lambda name, _: ~name.isin(*_ORDER_FIELDS, "seq", "op", "tm_ms")).alias("other_order_fields"),
+        F.map_filter("image", lambda name, _: ~name.isin(*taken)).alias("other_order_fields"),
     )
     rated = with_code_name(comments, dictionary, "appraise", "dic_name", "left").fillna({"dic_name": "N/A"})
     pairs = interval_join(rated, prefixed, ["order_key"], "ts_ms", "info_tm_ms", within_ms)
@@ -133,9 +142,10 @@ def flag_contained(graded: DataFrame, suspect: DataFrame) -> DataFrame:
     unflagged_text = F.when(F.col("is_violation") == 0, F.lower("msg"))
     scanned = with_matches(graded, unflagged_text, suspect.select(F.lower("word").alias("word")), "hits")
     has_hits = F.size("hits") > 0
+    hits = F.array_join(F.array_distinct("hits"), ", ")
     grading = {
         "violation_grade": F.when(has_hits, SUSPECT_GRADE).otherwise(F.col("violation_grade")),
-        "violation_msg": F.when(has_hits, F.array_join(F.array_distinct("hits"), ", ")).otherwise(F.col("violation_msg")),
+        "violation_msg": F.when(has_hits, hits).otherwise(F.col("violation_msg")),
     }
     return scanned.withColumns(grading).drop("hits")
 
@@ -151,14 +161,11 @@ def user_blacklist(moderated: DataFrame) -> DataFrame:
     """The users with banned or suspect comments. Only a banned one blacklists."""
     grade = F.col("violation_grade")
     flagged_at = F.when(grade != "", F.col("ts_ms"))
-    users = moderated.dropna(subset=["user_id"]).groupBy("user_id")
-    users = users.agg(
-        *named(
-            comment_ct=F.count("*"),
-            p0_ct=F.count_if(grade == BANNED_GRADE),
-            p1_ct=F.count_if(grade == SUSPECT_GRADE),
-            first_flag_ms=F.min(flagged_at),
-            last_flag_ms=F.max(flagged_at),
-        )
+    users = moderated.groupBy("user_id").agg(
+        F.count("*").alias("comment_ct"),
+        F.count_if(grade == BANNED_GRADE).alias("p0_ct"),
+        F.count_if(grade == SUSPECT_GRADE).alias("p1_ct"),
+        F.min(flagged_at).alias("first_flag_ms"),
+        F.max(flagged_at).alias("last_flag_ms"),
     )
-    return users.where(F.col("first_flag_ms").isNotNull()).withColumn("is_blacklisted", F.col("p0_ct") > 0)
+    return users.dropna(subset=["user_id", "first_flag_ms"]).withColumn("is_blacklisted", F.col("p0_ct") > 0)

@@ -1,9 +1,9 @@
 """How visitors move through the shop: sessions, page flow, click-through, the funnel, and who is who."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named, ratio, total
+from tillhouse.functions.measures import ratio, total
 from tillhouse.functions.times import day_of, day_text
 from tillhouse.operators.graphs import connected_components, page_rank
 from tillhouse.operators.joins import lookup, stack
@@ -15,21 +15,32 @@ from tillhouse.storage import stage
 VIEW_ORDER = ("ts", "seq")
 
 
+def _distinct_views(views: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each view once, with its device, its place in time and `columns`. A redelivery would pass for a step."""
+    return first_deliveries(views.select("payload", "mid", *VIEW_ORDER, *columns))
+
+
 def page_sessions(views: DataFrame) -> DataFrame:
     """Each device's views cut into sessions wherever a view has no previous page. Redeliveries count once."""
-    once = first_deliveries(views.select("payload", "mid", *VIEW_ORDER, "page_id", "during_time", starts_session().alias("opens")))
+    once = _distinct_views(views, "page_id", "during_time", starts_session().alias("opens"))
     opening = F.when(F.col("opens"), F.struct(*VIEW_ORDER))
     marked = with_running_max(once, ["mid"], VIEW_ORDER, opening, "opened")
     # Views from before a device's first marked start share the null marker, and so form its first session.
+    session = F.coalesce(opening, "opened")["seq"]
     view = F.struct(*VIEW_ORDER, "page_id")
-    sessions = marked.groupBy("mid", F.coalesce(opening, "opened")["seq"]).agg(
-        *named(first=F.min(view), last=F.max(view), pv_ct=F.count("*"), dur_sum=total("during_time"))
+    sessions = marked.groupBy("mid", session).agg(
+        F.min(view).alias("first"),
+        F.max(view).alias("last"),
+        F.count("*").alias("pv_ct"),
+        total("during_time").alias("dur_sum"),
     )
     return sessions.select(
         F.col("first.seq").alias("first_seq"),
         "mid",
-        *named(start_ms=F.col("first.ts"), end_ms=F.col("last.ts")),
-        *named(entry_page=F.col("first.page_id"), exit_page=F.col("last.page_id")),
+        F.col("first.ts").alias("start_ms"),
+        F.col("last.ts").alias("end_ms"),
+        F.col("first.page_id").alias("entry_page"),
+        F.col("last.page_id").alias("exit_page"),
         "pv_ct",
         "dur_sum",
     )
@@ -37,31 +48,46 @@ def page_sessions(views: DataFrame) -> DataFrame:
 
 def page_flow(views: DataFrame) -> DataFrame:
     """Each day's moves between pages, and each destination's share of the moves from a page. Sessions start at ''."""
-    move = named(cur_date=day_text("ts"), from_page=F.coalesce("last_page_id", F.lit("")), to_page=F.col("page_id"))
-    moves = views.groupBy(*move).agg(*named(view_ct=F.count("*"), device_ct=F.count_distinct("mid")))
-    return moves.withColumn("share", F.col("view_ct") / F.sum("view_ct").over(Window.partitionBy("cur_date", "from_page")))
+    moves = views.groupBy(
+        day_text("ts").alias("cur_date"),
+        F.coalesce("last_page_id", F.lit("")).alias("from_page"),
+        F.col("page_id").alias("to_page"),
+    ).agg(F.count("*").alias("view_ct"), F.count_distinct("mid").alias("device_ct"))
+    departures = F.sum("view_ct").over(Window.partitionBy("cur_date", "from_page"))
+    return moves.withColumn("share", F.col("view_ct") / departures)
 
 
 def display_click_through(views: DataFrame) -> DataFrame:
     """Per SKU, the views that displayed it, and those whose device went straight on to its product page."""
     displays = F.transform("displays", lambda element: F.from_json(element, "item string, item_type string"))
-    shown = F.array_distinct(F.array_compact(F.filter(displays, lambda display: display["item_type"] == "sku_id")["item"]))
-    opened = F.when((F.col("page_id") == PRODUCT_PAGE) & ~starts_session(), F.col("item"))
-    once = first_deliveries(views.select("payload", "mid", *VIEW_ORDER, *named(shown=shown, opened=opened)))
-    impressions = with_next(once, ["mid"], VIEW_ORDER, ["opened"]).select(F.explode("shown").alias("sku_id"), "next.opened")
-    counts = impressions.groupBy("sku_id").agg(
-        *named(impression_ct=F.count("*"), click_ct=F.count_if(F.col("opened") == F.col("sku_id")))
+    sku_displays = F.filter(displays, lambda display: display["item_type"] == "sku_id")
+    once = _distinct_views(
+        views,
+        F.array_distinct(F.array_compact(sku_displays["item"])).alias("shown"),
+        F.when((F.col("page_id") == PRODUCT_PAGE) & ~starts_session(), F.col("item")).alias("opened"),
+    )
+    return (
+        with_next(once, ["mid"], VIEW_ORDER, ["opened"])
+        .select(F.explode("shown").alias("sku_id"), "next.opened")
+        .groupBy("sku_id")
+        .agg(F.count("*").alias("impression_ct"), F.count_if(F.col("opened") == F.col("sku_id")).alias("click_ct"))
+        .withColumn("click_rate", ratio("click_ct", "impression_ct"))
     )
-    return counts.withColumn("click_rate", ratio("click_ct", "impression_ct"))
 
 
 def browse_edges(views: DataFrame) -> DataFrame:
     """How often devices went directly from one product's page to another's."""
-    product = F.when(F.col("page_id") == PRODUCT_PAGE, F.col("item"))
-    columns = named(product=product, is_from_product=F.col("last_page_id") == PRODUCT_PAGE)
-    steps = with_previous(first_deliveries(views.select("payload", "mid", *VIEW_ORDER, *columns)), ["mid"], VIEW_ORDER, ["product"])
-    hops = steps.where(F.col("is_from_product") & (F.col("product") != F.col("previous.product")))
-    return hops.groupBy(*named(source=F.col("previous.product"), target=F.col("product"))).agg(F.count("*").alias("weight"))
+    once = _distinct_views(
+        views,
+        F.when(F.col("page_id") == PRODUCT_PAGE, F.col("item")).alias("product"),
+        (F.col("last_page_id") == PRODUCT_PAGE).alias("is_from_product"),
+    )
+    return (
+        with_previous(once, ["mid"], VIEW_ORDER, ["product"])
+        .where(F.col("is_from_product") & (F.col("product") != F.col("previous.product")))
+        .groupBy(F.col("previous.product").alias("source"), F.col("product").alias("target"))
+        .agg(F.count("*").alias("weight"))
+    )
 
 
 def sku_browse_rank(views: DataFrame) -> DataFrame:
@@ -72,17 +98,24 @@ def sku_browse_rank(views: DataFrame) -> DataFrame:
 def conversion_funnel(views: DataFrame, cart_adds: DataFrame, lines: DataFrame, paid_lines: DataFrame) -> DataFrame:
     """Per day, the users who viewed a product, and how many of them also added to a cart, ordered and paid."""
     steps = {
-        "view_user_ct": page_events(views, "product_view").select("uid", "ts"),
-        "cart_user_ct": cart_adds.select("user_id", "ts"),
-        "order_user_ct": lines.select("user_id", "ts_ms"),
-        "pay_user_ct": paid_lines.select("user_id", "ts_ms"),
+        "viewed": page_events(views, "product_view").select("uid", "ts"),
+        "added": cart_adds.select("user_id", "ts"),
+        "ordered": lines.select("user_id", "ts_ms"),
+        "paid": paid_lines.select("user_id", "ts_ms"),
     }
-    # Each step is one bit, so a user has come as far as step n when the lowest n bits are all set.
-    events = stack(*(rows.toDF("user_id", "ts").withColumn("step", F.lit(1 << n)) for n, rows in enumerate(steps.values())))
-    users = events.dropna(subset=["user_id"]).groupBy(day_of("ts").alias("day"), "user_id").agg(F.bit_or("step").alias("steps"))
-    masks = {name: (2 << n) - 1 for n, name in enumerate(steps)}
-    counts = (F.count_if(F.col("steps").bitwiseAND(mask) == mask).alias(name) for name, mask in masks.items())
-    return users.groupBy(F.col("day").cast("string").alias("cur_date")).agg(*counts).where(F.col("view_user_ct") > 0)
+    events = stack(*(rows.toDF("user_id", "ts").withColumn(step, F.lit(True)) for step, rows in steps.items()))
+    users = (
+        events.dropna(subset=["user_id"])
+        .groupBy(day_of("ts").alias("day"), "user_id")
+        .agg(*(F.bool_or(step).alias(step) for step in steps))
+        .where("viewed")
+    )
+    return users.groupBy(F.col("day").cast("string").alias("cur_date")).agg(
+        F.count("*").alias("view_user_ct"),
+        F.count_if(F.col("added")).alias("cart_user_ct"),
+        F.count_if(F.col("added") & F.col("ordered")).alias("order_user_ct"),
+        F.count_if(F.col("added") & F.col("ordered") & F.col("paid")).alias("pay_user_ct"),
+    )
 
 
 def device_user_identity(records: DataFrame) -> DataFrame:
@@ -93,11 +126,14 @@ def device_user_identity(records: DataFrame) -> DataFrame:
     sign_ins = stage(records.select("mid", "uid").distinct())
     homes = sign_ins.dropna().groupBy("uid").agg(F.min("mid").alias("device"))
     links = lookup(sign_ins, homes, ["uid"], "inner").select("mid", "device").toDF("a", "b")
-    nodes = stack(
-        sign_ins.select(*named(kind=F.lit("device"), node_id=F.col("mid"), device=F.col("mid"))).distinct(),
-        homes.select(*named(kind=F.lit("user"), node_id=F.col("uid")), "device"),
-    )
-    rooted = lookup(nodes, connected_components(links).withColumnRenamed("node", "device"), ["device"])
+    roots = connected_components(links).withColumnRenamed("node", "device")
+
+    devices = sign_ins.select(F.lit("device"), "mid", "mid").toDF("kind", "node_id", "device").distinct()
+    users = homes.select(F.lit("user"), "uid", "device").toDF("kind", "node_id", "device")
+    rooted = lookup(stack(devices, users), roots, ["device"])
     members = stage(rooted.select("kind", "node_id", F.coalesce("root", "device").alias("visitor_id")))
-    sizes = members.groupBy("visitor_id").agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_ct") for kind in ("device", "user")))
+    sizes = members.groupBy("visitor_id").agg(
+        F.count_if(F.col("kind") == "device").alias("device_ct"),
+        F.count_if(F.col("kind") == "user").alias("user_ct"),
+    )
     return lookup(members, sizes, ["visitor_id"]).select("kind", "node_id", "visitor_id", "device_ct", "user_ct")

@@ -16,9 +16,15 @@ def word_list_files(files: DataFrame) -> DataFrame:
 def build_lexicon(files: DataFrame) -> DataFrame:
     """The distinct words of each list. A file's top folder names its list, and line ends or commas part its words."""
     list_name = F.regexp_extract("file_path", r"\A([^/]*)/", 1)
-    pieces = word_list_files(files).select(list_name.alias("list_name"), F.explode(F.split("content", "[\n,]")).alias("word"))
-    return pieces.withColumn("word", strip(F.col("word"))).where(F.col("word") != "").distinct()
+    return (
+        word_list_files(files)
+        .select(list_name.alias("list_name"), F.explode(F.split("content", "[\n,]")).alias("word"))
+        .withColumn("word", strip(F.col("word")))
+        .where(F.col("word") != "")
+        .distinct()
+    )
 
 
 def word_list(lexicon: DataFrame, name: str) -> DataFrame:
+    """The words of one list: 'banned', 'suspect' or 'search'."""
     return lexicon.where(F.col("list_name") == name).select("word")

@@ -19,14 +19,15 @@ def item_blocks(pages: DataFrame, css_class: str = "item") -> DataFrame:
     pieces = pages.select("page_id", cut_at_tags(F.col("html"), "div").alias("pieces"))
     pieces = pieces.withColumn("steps", depth_steps(F.col("pieces")))
     blocks = nested_blocks(F.col("pieces"), F.col("steps"), "div", css_class)
-    return pieces.select("page_id", F.posexplode(blocks).alias("item_no", "block")).withColumn("item_no", F.col("item_no") + 1)
+    numbered = pieces.select("page_id", F.posexplode(blocks).alias("item_no", "block"))
+    return numbered.withColumn("item_no", F.col("item_no") + 1)
 
 
 def extract_html_records(pages: DataFrame) -> DataFrame:
     """One cleaned record per item block, with the `REQUIRED` fields that it lacks listed in `missing`.
 
-    An absent optional field is a single space. Repeated pages are removed after extraction, so that
-    the short records are shuffled and not the pages.
+    An absent optional field is a single space. Removing repeated pages first also spreads the matching,
+    which costs far more than the shuffle, evenly over the cluster.
     """
     block = F.col("block")
 
@@ -45,5 +46,6 @@ def extract_html_records(pages: DataFrame) -> DataFrame:
         tagline=F.replace(first(contents(block, "span", "inq")), F.lit("。")),
         details=strip(F.replace(paragraph, F.lit("/"))),
     )
-    records = item_blocks(pages).select("page_id", "item_no", *fields).distinct().fillna(" ", list(OPTIONAL))
-    return records.withColumn("missing", F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in REQUIRED))))
+    records = item_blocks(pages.dropDuplicates(["page_id"])).select("page_id", "item_no", *fields)
+    missing = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in REQUIRED)))
+    return records.fillna(" ", list(OPTIONAL)).withColumn("missing", missing)

@@ -1,22 +1,30 @@
-"""Cleaning the behaviour log: the new-visitor flag, and the split into one stream per kind of event."""
+"""Cleaning the behaviour log: the new-visitor flag, the split into one stream per kind of event, and the archive."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.payloads import FIELDS
-from tillhouse.functions.times import day_of
-from tillhouse.functions.values import is_blank
+from tillhouse.functions.text import single_line
+from tillhouse.functions.times import SECOND_MS, day_of, partition_day
+from tillhouse.functions.values import is_blank, whole_number
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import earliest
 from tillhouse.sources.logs import is_page_view
+from tillhouse.sources.messages import json_table
 
-SECTIONS = ("common", "page", "start", "err", "displays", "actions", "ts")
-STREAMS = ("err", "start", "page", "display", "action")
-
+HOME_PAGE = "home"
 PRODUCT_PAGE = "good_detail"
 
+QUARANTINE = "dirty"
+ERROR_DAY = "error_bucket"
+
+# The archive takes a time below the first limit for seconds, and one below the second for milliseconds.
+_SECONDS_LIMIT = 10**10
+_MILLIS_LIMIT = 10**13
+
 
 def starts_session() -> Column:
+    """Whether a page view has no previous page."""
     return is_blank("last_page_id")
 
 
@@ -25,7 +33,7 @@ def page_events(views: DataFrame, kind: str) -> DataFrame:
     came_from = F.col("last_page_id")
     conditions = {
         "search": (came_from == "search") & (F.col("item_type") == "keyword") & F.col("item").isNotNull(),
-        "landing": F.col("page_id").isin("home", PRODUCT_PAGE),
+        "landing": F.col("page_id").isin(HOME_PAGE, PRODUCT_PAGE),
         "login": F.col("uid").isNotNull() & (starts_session() | (came_from == "login")),
         "session_start": starts_session(),
         "product_view": F.col("page_id") == PRODUCT_PAGE,
@@ -33,6 +41,16 @@ def page_events(views: DataFrame, kind: str) -> DataFrame:
     return views.where(conditions[kind])
 
 
+def drop_parsed_payloads(lines: DataFrame) -> DataFrame:
+    """Keep the raw text only of lines that are no record, since only the quarantine needs it."""
+    return lines.withColumn("payload", F.when(~F.col("is_record"), F.col("payload")))
+
+
+def dirty_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are no record, unchanged."""
+    return lines.where(~F.col("is_record")).select("seq", "payload")
+
+
 def device_first_days(records: DataFrame) -> DataFrame:
     """The day on which each device was new, going by its first record.
 
@@ -48,39 +66,75 @@ def repair_is_new(records: DataFrame, first_days: DataFrame) -> DataFrame:
     Apps claim it again whenever their storage is cleared, which would inflate new-visitor counts.
     """
     dated = lookup(records, first_days.select("mid", "first_day"), ["mid"])
-    is_false_claim = (F.col("is_new") == "1") & (day_of("ts") != F.col("first_day"))
-    return dated.withColumns({"claimed": F.col("is_new"), "is_new": F.when(is_false_claim, "0").otherwise(F.col("is_new"))})
+    claimed = F.col("is_new")
+    is_false_claim = (claimed == "1") & (day_of("ts") != F.col("first_day"))
+    return dated.withColumns({"claimed": claimed, "is_new": F.when(is_false_claim, "0").otherwise(claimed)})
 
 
-def _explode_list(views: DataFrame, section: str, name: str, *carried: str) -> DataFrame:
-    elements = views.select("seq", *carried, F.posexplode(section).alias("pos", name))
-    return elements.withColumns({"pos": F.col("pos") + 1, name: F.from_json(name, FIELDS)})
+def error_records(records: DataFrame) -> DataFrame:
+    """The records that report an error, whole. They go on to the other streams too, without it."""
+    failed = records.where(F.col("err").isNotNull())
+    return failed.select("seq", _repaired_common(), "page", "start", "err", *_typed_lists(), "ts")
+
+
+def start_records(records: DataFrame) -> DataFrame:
+    """The app starts, which feed no further stream."""
+    return records.where(~is_page_view()).select("seq", _repaired_common(), "page", "start", *_typed_lists(), "ts")
+
+
+def page_records(records: DataFrame) -> DataFrame:
+    """The page views without their lists."""
+    return records.where(is_page_view()).select("seq", _repaired_common(), "page", "ts")
+
 
+def explode_displays(records: DataFrame) -> DataFrame:
+    """One row per impression on a page view, with the page's context and time."""
+    return _explode_list(records, "displays", "display", "ts")
 
-def explode_displays(views: DataFrame) -> DataFrame:
-    """One row per impression, with its page's context and time."""
-    return _explode_list(views, "displays", "display", "common", "page", "ts")
 
+def explode_actions(records: DataFrame) -> DataFrame:
+    """One row per action on a page view, with the page's context. An action brings its own time."""
+    return _explode_list(records, "actions", "action")
 
-def explode_actions(views: DataFrame) -> DataFrame:
-    """One row per action, with its page's context. An action brings its own time."""
-    return _explode_list(views, "actions", "action", "common", "page")
+
+STREAMS = {
+    "err": error_records,
+    "start": start_records,
+    "page": page_records,
+    "display": explode_displays,
+    "action": explode_actions,
+}
 
 
 def split_log(records: DataFrame) -> dict[str, DataFrame]:
-    """Whole, repaired records as the five `STREAMS`.
+    """Whole, repaired records as all five `STREAMS`."""
+    return {name: stream(records) for name, stream in STREAMS.items()}
 
-    A record with an error goes to 'err' whole, and goes on without the error. An app start goes to
-    'start' only. A page view goes to 'page' without its lists, whose elements go to the last two.
-    """
-    repaired = F.transform_values("common", lambda name, value: F.when(name == "is_new", F.col("is_new")).otherwise(value))
-    records = records.withColumn("common", repaired)
-    lists = [F.transform(name, lambda element: F.from_json(element, FIELDS)).alias(name) for name in ("displays", "actions")]
-    views = records.where(is_page_view())
-    return {
-        "err": records.where(F.col("err").isNotNull()).select("seq", "common", "page", "start", "err", *lists, "ts"),
-        "start": records.where(~is_page_view()).select("seq", "common", "page", "start", *lists, "ts"),
-        "page": views.select("seq", "common", "page", "ts"),
-        "display": explode_displays(views),
-        "action": explode_actions(views),
-    }
+
+def _repaired_common() -> Column:
+    def repaired(name: Column, value: Column) -> Column:
+        return F.when(name == "is_new", F.col("is_new")).otherwise(value)
+
+    return F.transform_values("common", repaired).alias("common")
+
+
+def _typed_lists() -> list[Column]:
+    return [F.transform(name, lambda text: F.from_json(text, FIELDS)).alias(name) for name in ("displays", "actions")]
+
+
+def _explode_list(records: DataFrame, section: str, name: str, *carried: str) -> DataFrame:
+    views = records.where(is_page_view() & (F.size(section) > 0))
+    context = views.select("seq", _repaired_common(), "page", *carried, section)
+    elements = context.select("*", F.posexplode(section).alias("pos", name)).drop(section)
+    return elements.withColumns({"pos": F.col("pos") + 1, name: F.from_json(name, FIELDS)})
+
+
+def archive_lines(messages: DataFrame) -> DataFrame:
+    """Each payload as one line of text, with the `day` of its own time or else `ERROR_DAY`."""
+    time = whole_number(F.col("body.ts"))
+    millis = F.when(time < 0, None).when(time < _SECONDS_LIMIT, time * SECOND_MS).when(time < _MILLIS_LIMIT, time)
+    return json_table(messages.where(F.col("payload").isNotNull()), "ts string").select(
+        "seq",
+        F.coalesce(partition_day(millis), F.lit(ERROR_DAY)).alias("day"),
+        single_line("payload").alias("payload"),
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named, total
+from tillhouse.functions.measures import total
 from tillhouse.functions.times import MINUTE_MS, day_text
 from tillhouse.functions.values import epoch_millis, money, whole_number
 from tillhouse.operators.joins import lookup, stack
@@ -20,6 +20,14 @@ ORDER_TABLES = (*LINE_TABLES, *PROMOTION_TABLES)
 LINE_IDS = ("order_id", "user_id", "sku_id", "sku_name", "province_id", "activity_id", "activity_rule_id", "coupon_id")
 AMOUNTS = ("split_original_amount", "split_activity_amount", "split_coupon_amount", "split_total_amount")
 
+# How long a buyer has to pay for an order.
+PAY_WITHIN_MS = 30 * MINUTE_MS
+
+# The fields of a change that `order_steps`, `order_settlements` and `order_parts` read.
+STATE_FIELDS = ("user_id", "province_id", "order_status")
+SETTLEMENT_FIELDS = ("order_id", "user_id", "order_status", "payment_status")
+PART_FIELDS = ("order_id", "total_amount", "split_total_amount")
+
 MILESTONES = {
     "paid_ms": codes.ORDER_PAID,
     "cancelled_ms": codes.ORDER_CANCELLED,
@@ -58,15 +66,14 @@ def line_promotions(changes: DataFrame) -> DataFrame:
     """The activities and coupons applied to order lines, each as a struct that sorts by recency."""
 
     def applied(table: str, *names: str) -> Column:
-        return F.when(F.col("source_table") == table, F.struct(*EVENT_ORDER, *(field(name).alias(name) for name in names)))
+        promotion = F.struct(*EVENT_ORDER, *(field(name).alias(name) for name in names))
+        return F.when(F.col("source_table") == table, promotion)
 
     inserts = changes.where(F.col("source_table").isin(*PROMOTION_TABLES) & (F.col("op") == "c"))
     return inserts.select(
-        *named(
-            id=field("order_detail_id"),
-            activity=applied("order_detail_activity", "activity_id", "activity_rule_id"),
-            coupon=applied("order_detail_coupon", "coupon_id"),
-        )
+        field("order_detail_id").alias("id"),
+        applied("order_detail_activity", "activity_id", "activity_rule_id").alias("activity"),
+        applied("order_detail_coupon", "coupon_id").alias("coupon"),
     )
 
 
@@ -75,9 +82,10 @@ def _with_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _with_promotions(lines: DataFrame, promotions: DataFrame) -> DataFrame:
-    newest = promotions.groupBy("id").agg(*named(activity=F.max("activity"), coupon=F.max("coupon")))
+    newest = promotions.groupBy("id").agg(F.max("activity").alias("activity"), F.max("coupon").alias("coupon"))
     applied = newest.select("id", "activity.activity_id", "activity.activity_rule_id", "coupon.coupon_id")
-    return lookup(lines, applied, ["id"]).select("id", *LINE_IDS, "date_id", "create_time", "sku_num", *AMOUNTS, *EVENT_ORDER)
+    promoted = lookup(lines, applied, ["id"])
+    return promoted.select("id", *LINE_IDS, "date_id", "create_time", "sku_num", *AMOUNTS, *EVENT_ORDER)
 
 
 def join_line_versions(lines: DataFrame, headers: DataFrame, promotions: DataFrame) -> DataFrame:
@@ -86,6 +94,7 @@ def join_line_versions(lines: DataFrame, headers: DataFrame, promotions: DataFra
 
 
 def line_versions(changes: DataFrame) -> DataFrame:
+    """`join_line_versions` for all changes of the `ORDER_TABLES`."""
     return join_line_versions(order_lines(changes), order_headers(changes), line_promotions(changes))
 
 
@@ -114,7 +123,8 @@ def order_line_retractions(changes: DataFrame) -> DataFrame:
 def cancellations(changes: DataFrame) -> DataFrame:
     """The updates that cancel an order while it is still open."""
     cancelled = status_transition(changes, "order_status", codes.ORDER_CANCELLED, start=codes.ORDER_OPEN)
-    return cdc_select(cancelled, "order_info", UPDATES, order_id=field("id"), cancel_time=epoch_millis(field("operate_time")))
+    cancel_time = epoch_millis(field("operate_time"))
+    return cdc_select(cancelled, "order_info", UPDATES, order_id=field("id"), cancel_time=cancel_time)
 
 
 def order_cancel_fact(lines: DataFrame, cancelled: DataFrame) -> DataFrame:
@@ -123,29 +133,31 @@ def order_cancel_fact(lines: DataFrame, cancelled: DataFrame) -> DataFrame:
     return joined.select("id", *LINE_IDS, "date_id", "cancel_time", "sku_num", *AMOUNTS, "ts_ms")
 
 
-def order_milestones(changes: DataFrame) -> DataFrame:
-    """One row per order: its current state, and when it first reached each status."""
-    at = F.col("ts_ms")
+def order_steps(changes: DataFrame) -> DataFrame:
+    """Each change of an order, with the state that it leaves and its time under the milestone that it reaches."""
+
+    def reached(status: str) -> Column:
+        return F.when((F.col("op") == "u") & (field("order_status") == status), F.col("ts_ms"))
+
     steps = cdc_select(
         changes,
         "order_info",
         ANY_OP,
-        "user_id",
-        "province_id",
-        "order_status",
+        *STATE_FIELDS,
         order_id=field("id"),
         is_deleted=F.col("op") == "d",
-        created_ms=F.when(F.col("op") == "c", at),
-        **{name: F.when((F.col("op") == "u") & (field("order_status") == code), at) for name, code in MILESTONES.items()},
+        created_ms=F.when(F.col("op") == "c", F.col("ts_ms")),
+        **{name: reached(status) for name, status in MILESTONES.items()},
     )
-    return merge_milestones(steps.dropna(subset=["order_id"]))
+    return steps.dropna(subset=["order_id"])
 
 
-def merge_milestones(steps: DataFrame) -> DataFrame:
-    times = ("created_ms", *MILESTONES)
-    current = F.max(F.struct(*EVENT_ORDER, "user_id", "province_id", "order_status", "is_deleted"))
-    merged = steps.groupBy("order_id").agg(current.alias("current"), *(F.min(name).alias(name) for name in times))
-    return merged.select("order_id", "current.*", *times)
+def order_milestones(steps: DataFrame) -> DataFrame:
+    """One row per order: its current state, and when it first reached each status. The rows are steps again."""
+    current = F.max(F.struct(*EVENT_ORDER, *STATE_FIELDS, "is_deleted"))
+    first_times = (F.min(name).alias(name) for name in ("created_ms", *MILESTONES))
+    merged = steps.groupBy("order_id").agg(current.alias("current"), *first_times)
+    return merged.select("order_id", "current.*", "created_ms", *MILESTONES)
 
 
 def order_settlements(changes: DataFrame) -> DataFrame:
@@ -161,38 +173,47 @@ def order_settlements(changes: DataFrame) -> DataFrame:
     return merge_settlements(events.dropna(subset=["order_id"]))
 
 
-def merge_settlements(events: DataFrame) -> DataFrame:
-    return events.groupBy("order_id").agg(*named(placed=F.min("placed"), settled_ms=F.min("settled_ms")))
+def merge_settlements(settlements: DataFrame) -> DataFrame:
+    """One row per order from several partial `order_settlements`."""
+    return settlements.groupBy("order_id").agg(F.min("placed").alias("placed"), F.min("settled_ms").alias("settled_ms"))
 
 
-def unpaid_order_alerts(settlements: DataFrame, now_ms: int | None, patience_ms: int = 30 * MINUTE_MS) -> DataFrame:
+def unpaid_order_alerts(settlements: DataFrame, now_ms: int | None, patience_ms: int = PAY_WITHIN_MS) -> DataFrame:
     """The orders whose deadline passed before `now_ms` with neither a payment nor a cancellation."""
-    deadline = F.col("placed.ts_ms") + patience_ms
+    created = F.col("placed.ts_ms")
+    deadline = created + patience_ms
     in_time = F.coalesce(F.col("settled_ms") <= deadline, F.lit(False))
     overdue = settlements.where(~in_time & (deadline < F.lit(now_ms)))
-    return overdue.select("order_id", "placed.user_id", *named(created_ms=F.col("placed.ts_ms"), deadline_ms=deadline))
+    return overdue.select("order_id", "placed.user_id", created.alias("created_ms"), deadline.alias("deadline_ms"))
+
+
+def is_header() -> Column:
+    """Whether a change is of the order itself, and not of one of its lines or promotions."""
+    return F.col("source_table") == "order_info"
+
+
+def order_parts(changes: DataFrame) -> DataFrame:
+    """Changes of headers and of what belongs to them, in one shape: with their `order_id` and their `amount`."""
+    parts = changes.select(
+        "source_table",
+        *EVENT_ORDER,
+        field("id").alias("id"),
+        F.when(is_header(), field("id")).otherwise(field("order_id")).alias("order_id"),
+        money(F.when(is_header(), field("total_amount")).otherwise(field("split_total_amount"))).alias("amount"),
+    )
+    return parts.dropna(subset=["order_id"])
 
 
 def order_amount_reconciliation(changes: DataFrame) -> DataFrame:
     """Orders whose current header and current lines disagree on the amount, or that lack one of the two."""
-    is_header = F.col("source_table") == "order_info"
-    rows = current_rows(changes.where(F.col("source_table").isin(*LINE_TABLES))).select(
-        *named(
-            is_header=is_header,
-            order_id=F.when(is_header, field("id")).otherwise(field("order_id")),
-            amount=money(F.when(is_header, field("total_amount")).otherwise(field("split_total_amount"))),
-        )
-    )
-    is_header, amount = F.col("is_header"), F.col("amount")
-    orders = rows.dropna(subset=["order_id"]).groupBy("order_id")
-    orders = orders.agg(
-        *named(
-            has_header=F.bool_or(is_header),
-            has_unreadable=F.bool_or(amount.isNull()),
-            header_amount=F.max(F.when(is_header, amount)),
-            line_amount=total(F.when(~is_header, amount)),
-            line_ct=F.count_if(~is_header),
-        )
+    parts = order_parts(current_rows(changes.where(F.col("source_table").isin(*LINE_TABLES))))
+    amount = F.col("amount")
+    orders = parts.groupBy("order_id").agg(
+        F.bool_or(is_header()).alias("has_header"),
+        F.bool_or(amount.isNull()).alias("has_unreadable"),
+        F.max(F.when(is_header(), amount)).alias("header_amount"),
+        total(F.when(~is_header(), amount)).alias("line_amount"),
+        F.count_if(~is_header()).alias("line_ct"),
     )
     problem = (
         F.when(~F.col("has_header"), "no_header")
@@ -200,5 +221,5 @@ def order_amount_reconciliation(changes: DataFrame) -> DataFrame:
         .when(F.col("has_unreadable"), "unreadable")
         .when(F.col("header_amount") != F.col("line_amount"), "mismatch")
     )
-    judged = orders.select("order_id", problem.alias("problem"), "header_amount", "line_amount", "line_ct")
-    return judged.where(F.col("problem").isNotNull())
+    faulty = orders.where(problem.isNotNull())
+    return faulty.select("order_id", problem.alias("problem"), "header_amount", "line_amount", "line_ct")

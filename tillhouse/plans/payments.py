@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse import storage
-from tillhouse.functions.times import MINUTE_MS, SECOND_MS, day_text
+from tillhouse.functions.times import SECOND_MS, day_text
 from tillhouse.functions.values import epoch_millis, money, whole_number
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import EVENT_ORDER, daily_first, latest
@@ -12,7 +12,7 @@ from tillhouse.operators.temporal import as_of_join
 from tillhouse.operators.windows import tumble
 from tillhouse.plans import codes
 from tillhouse.plans.catalogue import with_code_name
-from tillhouse.plans.orders import AMOUNTS, LINE_IDS
+from tillhouse.plans.orders import LINE_IDS, PAY_WITHIN_MS
 from tillhouse.sources.changes import INSERTS, UPDATES, cdc_select, field, status_transition
 from tillhouse.storage import Stage
 
@@ -20,8 +20,12 @@ PAYMENT_TABLE = "payment_info"
 REFUND_TABLES = ("order_refund_info", "order_info")
 REFUND_PAYMENT_TABLES = ("refund_payment", *REFUND_TABLES)
 
+# Changes of different tables are stamped independently, so a payment can seem slightly older than its order.
+CLOCK_SKEW_MS = 5 * SECOND_MS
+
 
 def successful_payments(changes: DataFrame) -> DataFrame:
+    """The updates that leave a payment as succeeded."""
     return cdc_select(
         status_transition(changes, "payment_status", codes.PAYMENT_SUCCEEDED),
         PAYMENT_TABLE,
@@ -39,8 +43,8 @@ def paid_versions(
     versions: DataFrame,
     payments: DataFrame,
     dictionary: DataFrame,
-    pay_within_ms: int = 30 * MINUTE_MS,
-    clock_skew_ms: int = 5 * SECOND_MS,
+    pay_within_ms: int = PAY_WITHIN_MS,
+    clock_skew_ms: int = CLOCK_SKEW_MS,
     stage: Stage = storage.stage,
 ) -> DataFrame:
     """Each line paid up to `pay_within_ms` after it was written, or `clock_skew_ms` before, with that `payment`.
@@ -65,7 +69,9 @@ def payment_success_fact(paid: DataFrame) -> DataFrame:
         "payment.payment_type_name",
         "payment.callback_time",
         "sku_num",
-        *AMOUNTS[:3],
+        "split_original_amount",
+        "split_activity_amount",
+        "split_coupon_amount",
         F.col("split_total_amount").alias("split_payment_amount"),
         "payment.ts_ms",
     )
@@ -93,6 +99,7 @@ def first_daily_payments(payments: DataFrame) -> DataFrame:
 
 
 def paying_user_counts(first_payments: DataFrame, size: str = "10 seconds") -> DataFrame:
+    """Per window, the `first_daily_payments` and the first ever among them."""
     return tumble(
         first_payments,
         "ts_ms",
@@ -102,11 +109,21 @@ def paying_user_counts(first_payments: DataFrame, size: str = "10 seconds") -> D
     )
 
 
-def orders_reaching(changes: DataFrame, status: str) -> DataFrame:
+def _orders_reaching(changes: DataFrame, status: str) -> DataFrame:
     updates = status_transition(changes, "order_status", status)
     return cdc_select(updates, "order_info", UPDATES, "user_id", "province_id", order_id=field("id"))
 
 
+def orders_awaiting_refund(changes: DataFrame) -> DataFrame:
+    """The updates that mark an order as having a refund requested."""
+    return _orders_reaching(changes, codes.ORDER_REFUND_ASKED)
+
+
+def refunded_orders(changes: DataFrame) -> DataFrame:
+    """The updates that mark an order as refunded."""
+    return _orders_reaching(changes, codes.ORDER_REFUNDED)
+
+
 def refund_requests(changes: DataFrame) -> DataFrame:
     """Refund requests as they were made; what happens to them later is not part of this fact."""
     requests = cdc_select(
@@ -138,10 +155,11 @@ def join_refund_requests(requests: DataFrame, orders: DataFrame, dictionary: Dat
 
 def order_refund_fact(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Refund requests whose order was marked as awaiting a refund."""
-    return join_refund_requests(refund_requests(changes), orders_reaching(changes, codes.ORDER_REFUND_ASKED), dictionary)
+    return join_refund_requests(refund_requests(changes), orders_awaiting_refund(changes), dictionary)
 
 
 def refund_payouts(changes: DataFrame) -> DataFrame:
+    """The updates that leave a refund payment as succeeded."""
     payouts = cdc_select(
         status_transition(changes, "refund_status", codes.PAYMENT_SUCCEEDED),
         "refund_payment",
@@ -157,6 +175,7 @@ def refund_payouts(changes: DataFrame) -> DataFrame:
 
 
 def completed_requests(changes: DataFrame) -> DataFrame:
+    """The updates that leave a refund request as done."""
     done = status_transition(changes, "refund_status", codes.REFUND_DONE)
     quantity = whole_number(field("refund_num"), "int")
     return cdc_select(done, "order_refund_info", UPDATES, "order_id", "sku_id", refund_num=quantity)
@@ -173,5 +192,5 @@ def join_refund_payouts(payouts: DataFrame, requests: DataFrame, orders: DataFra
 
 def refund_payment_fact(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Refunds that were paid out, with their request completed and their order marked as refunded."""
-    orders = orders_reaching(changes, codes.ORDER_REFUNDED)
-    return join_refund_payouts(refund_payouts(changes), completed_requests(changes), orders, dictionary)
+    payouts, requests, orders = refund_payouts(changes), completed_requests(changes), refunded_orders(changes)
+    return join_refund_payouts(payouts, requests, orders, dictionary)

@@ -2,10 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named
 from tillhouse.functions.payloads import filled, sorted_fields
 from tillhouse.functions.times import SECOND_MS, day_text
 from tillhouse.functions.values import digest, epoch_millis, epoch_seconds
@@ -35,6 +34,9 @@ LOOKED_UP_FIELDS = (
     ("comment_info", "appraise", "dim_base_dic"),
 )
 
+# The sketches of this many tasks are merged in one place, before all those are merged in turn.
+_TASKS_PER_SKETCH = 1000
+
 
 def change_gap_audit(changes: DataFrame) -> DataFrame:
     """Changes that do not follow from the previous change of their row, which is how a lost one shows.
@@ -42,7 +44,7 @@ def change_gap_audit(changes: DataFrame) -> DataFrame:
     'insert_on_live': an insert of a row that exists. 'after_delete': an update or delete of one that
     does not. 'stale_before': a `before` image that is not what the previous change left.
     """
-    images = named(**{side: digest(F.to_json(sorted_fields(F.col(side)))) for side in ("before", "after")})
+    images = (digest(F.to_json(sorted_fields(F.col(side)))).alias(side) for side in ("before", "after"))
     narrow = keyed_changes(changes).select("payload", "source_table", "row_key", "ts_ms", "seq", "op", *images)
     paired = with_previous(first_deliveries(narrow), ["source_table", "row_key"], EVENT_ORDER, ["op", "after"])
     was_live, needs_row = F.col("previous.op") != "d", F.col("op").isin("u", "d")
@@ -51,61 +53,71 @@ def change_gap_audit(changes: DataFrame) -> DataFrame:
         .when(needs_row & ~was_live, "after_delete")
         .when(needs_row & (F.col("before") != F.col("previous.after")), "stale_before")
     )
-    faults = paired.select("seq", F.col("previous.seq").alias("previous_seq"), "source_table", "row_key", problem.alias("problem"))
-    return faults.where(F.col("problem").isNotNull())
+    return paired.where(problem.isNotNull()).select(
+        "seq", F.col("previous.seq").alias("previous_seq"), "source_table", "row_key", problem.alias("problem")
+    )
 
 
 def source_field_profile(changes: DataFrame) -> DataFrame:
     """Which fields each source table sends, how full and how long they are, and when they were first and last seen."""
-    fields = filled(F.col("after"))
     # One nameless entry per change lets the same aggregation count the table's changes.
-    entries = F.array_append(F.map_entries(fields), F.lit(None))
+    entries = F.array_append(F.map_entries(filled(F.col("after"))), F.lit(None))
     exploded = changes.where(F.col("op") != "d").select("source_table", "ts_ms", F.inline(entries))
     profile = exploded.groupBy("source_table", F.col("key").alias("field_name")).agg(
-        *named(
-            filled_ct=F.count("*"),
-            empty_ct=F.count_if(F.col("value") == ""),
-            first_ms=F.min("ts_ms"),
-            last_ms=F.max("ts_ms"),
-            max_length=F.max(F.length("value")),
-        )
+        F.count("*").alias("filled_ct"),
+        F.count_if(F.col("value") == "").alias("empty_ct"),
+        F.min("ts_ms").alias("first_ms"),
+        F.max("ts_ms").alias("last_ms"),
+        F.max(F.length("value")).alias("max_length"),
+    )
+    is_nameless = F.col("field_name").isNull()
+    change_ct = F.max(F.when(is_nameless, F.col("filled_ct"))).over(Window.partitionBy("source_table"))
+    return (
+        profile.withColumn("change_ct", change_ct)
+        .where(~is_nameless)
+        .select("source_table", "field_name", "change_ct", "filled_ct", "empty_ct", "first_ms", "last_ms", "max_length")
     )
-    change_ct = F.max(F.when(F.col("field_name").isNull(), F.col("filled_ct"))).over(Window.partitionBy("source_table"))
-    counted = profile.select("source_table", "field_name", change_ct.alias("change_ct"), *profile.columns[2:])
-    return counted.where(F.col("field_name").isNotNull())
 
 
 def status_transitions(changes: DataFrame) -> DataFrame:
     """Each day's moves from status to status, for the tables in `STATUS_FIELDS`."""
 
-    def status(side: str):
-        return F.coalesce(*(F.when(F.col("source_table") == table, F.col(side)[name]) for table, name in STATUS_FIELDS.items()))
+    def status(side: Column) -> Column:
+        per_table = (F.when(F.col("source_table") == table, side[name]) for table, name in STATUS_FIELDS.items())
+        return F.coalesce(*per_table)
 
     moves = changes.where(F.col("op") == "u").select(
+        day_text("ts_ms").alias("cur_date"),
         "source_table",
-        *named(cur_date=day_text("ts_ms"), from_status=status("before"), to_status=status("image"), id=field("id")),
+        status(F.col("before")).alias("from_status"),
+        status(F.col("image")).alias("to_status"),
+        field("id").alias("id"),
     )
-    known = moves.dropna(subset=["from_status", "to_status"])
-    return known.groupBy("cur_date", "source_table", "from_status", "to_status").agg(
-        *named(update_ct=F.count("*"), row_ct=F.count_distinct("id"))
+    return (
+        moves.dropna(subset=["from_status", "to_status"])
+        .groupBy("cur_date", "source_table", "from_status", "to_status")
+        .agg(F.count("*").alias("update_ct"), F.count_distinct("id").alias("row_ct"))
     )
 
 
 def dimension_miss_report(changes: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Values of `LOOKED_UP_FIELDS` that are null or not in the first column of their dimension."""
-    checks = (
-        F.when(
-            F.col("source_table") == table,
-            F.struct(*named(field_name=F.lit(name), dimension=F.lit(dimension), missing_value=field(name))),
-        )
-        for table, name, dimension in LOOKED_UP_FIELDS
+
+    def check(table: str, name: str, dimension: str) -> Column:
+        looked_up = F.struct(F.lit(name), F.lit(dimension), field(name).alias("value"))
+        return F.when(F.col("source_table") == table, looked_up)
+
+    checks = F.array_compact(F.array(*(check(*looked_up) for looked_up in LOOKED_UP_FIELDS)))
+    values = (
+        changes.where(F.col("op") != "d")
+        .select("source_table", "ts_ms", F.inline(checks).alias("field_name", "dimension", "value"))
+        .groupBy("source_table", "field_name", "dimension", "value")
+        .agg(F.count("*").alias("change_ct"), F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"))
     )
-    values = changes.where(F.col("op") != "d").select("source_table", "ts_ms", F.inline(F.array_compact(F.array(*checks))))
-    counted = values.groupBy("source_table", "field_name", "missing_value", "dimension").agg(
-        *named(change_ct=F.count("*"), first_ms=F.min("ts_ms"), last_ms=F.max("ts_ms"))
+    keys = stack(*(rows.select(F.lit(name), rows[0]).toDF("dimension", "value") for name, rows in dimensions.items()))
+    return values.join(keys, ["dimension", "value"], "left_anti").select(
+        "source_table", "field_name", F.col("value").alias("missing_value"), "change_ct", "first_ms", "last_ms"
     )
-    known = stack(*(rows.select(*named(dimension=F.lit(name), missing_value=rows[0])) for name, rows in dimensions.items()))
-    return counted.join(known, ["dimension", "missing_value"], "left_anti").select(counted.columns).drop("dimension")
 
 
 def event_time_assignment(messages: DataFrame) -> DataFrame:
@@ -121,20 +133,28 @@ def event_time_assignment(messages: DataFrame) -> DataFrame:
     }
     source = F.coalesce(*(F.when(time.isNotNull(), name) for name, time in candidates.items()), F.lit("none"))
     event_ms = F.coalesce(*candidates.values())
-    return lines.select("seq", *named(time_source=source, event_ms=event_ms, lag_ms=F.unix_millis("arrived_at") - event_ms))
+    return lines.select(
+        "seq",
+        source.alias("time_source"),
+        event_ms.alias("event_ms"),
+        (F.unix_millis("arrived_at") - event_ms).alias("lag_ms"),
+    )
 
 
-def late_row_windows(views: DataFrame, delays_ms: Sequence[int] = (0, 3000), size_ms: int = 10 * SECOND_MS) -> DataFrame:
+def late_row_windows(
+    views: DataFrame, delays_ms: Sequence[int] = (0, 3000), size_ms: int = 10 * SECOND_MS
+) -> DataFrame:
     """For each watermark delay, the page views per window that would be kept and those dropped as late.
 
     A view is late when the newest event time that arrived before it is already `delay_ms` past the
     end of its window.
     """
     seen = with_running_max(views.select("seq", "ts"), [], ["seq"], F.col("ts"), "newest_ms")
-    judged = seen.withColumn("delay_ms", F.explode(F.lit(list(delays_ms)).cast("array<bigint>")))
+    per_delay = seen.withColumn("delay_ms", F.explode(F.lit(list(delays_ms)).cast("array<bigint>")))
     window_end = F.col("ts") - F.col("ts") % size_ms + size_ms
     late_ct = F.count_if(window_end <= F.col("newest_ms") - F.col("delay_ms"))
-    counts = tumble(judged, "ts", f"{size_ms} milliseconds", ["delay_ms"], pv_ct=F.count("*") - late_ct, late_ct=late_ct)
+    size = f"{size_ms} milliseconds"
+    counts = tumble(per_delay, "ts", size, ["delay_ms"], pv_ct=F.count("*") - late_ct, late_ct=late_ct)
     return counts.select("delay_ms", *WINDOW, "pv_ct", "late_ct")
 
 
@@ -142,9 +162,10 @@ def shuffle_keys(records: DataFrame, changes: DataFrame) -> DataFrame:
     """Every occurrence of a device, an ordered SKU or an ordering user, as `kind` and `key`."""
     is_line = F.col("source_table") == "order_detail"
     trade = changes.where(F.col("source_table").isin("order_detail", "order_info")).select(
-        *named(kind=F.when(is_line, "sku").otherwise("user"), key=F.when(is_line, field("sku_id")).otherwise(field("user_id")))
+        F.when(is_line, "sku").otherwise("user").alias("kind"),
+        F.when(is_line, field("sku_id")).otherwise(field("user_id")).alias("key"),
     )
-    return stack(records.select(*named(kind=F.lit("device"), key=F.col("mid"))), trade).dropna()
+    return stack(records.select(F.lit("device").alias("kind"), F.col("mid").alias("key")), trade).dropna()
 
 
 def approx_hot_keys(occurrences: DataFrame, share: float = 0.01) -> DataFrame:
@@ -153,7 +174,13 @@ def approx_hot_keys(occurrences: DataFrame, share: float = 0.01) -> DataFrame:
     A frequent-items sketch of fixed size replaces a shuffle of all distinct keys. It is sized to err
     by under a tenth of `share`, and the cut lies midway between the two limits.
     """
-    sketch = F.expr(f"approx_top_k(key, {int(2 / share)}, {int(50 / share)})")
-    kinds = occurrences.groupBy("kind").agg(*named(heaviest=sketch, total_ct=F.count("*")))
-    keys = kinds.select("kind", F.inline("heaviest").alias("hot_key", "key_ct"), "total_ct")
-    return keys.where(F.col("key_ct") >= 0.75 * share * F.col("total_ct"))
+    reported, tracked = int(2 / share), int(50 / share)
+    sketches = (
+        occurrences.withColumn("task_group", F.floor(F.spark_partition_id() / _TASKS_PER_SKETCH))
+        .groupBy("kind", "task_group")
+        .agg(F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"), F.count("*").alias("total_ct"))
+        .groupBy("kind")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total_ct").alias("total_ct"))
+    )
+    heaviest = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")).alias("hot_key", "key_ct")
+    return sketches.select("kind", heaviest, "total_ct").where(F.col("key_ct") >= 0.75 * share * F.col("total_ct"))

@@ -7,21 +7,25 @@ sum, which spreads a hot province or brand evenly and lets a stream add and retr
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named, total
+from tillhouse.functions.measures import total
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.windows import WINDOW, WINDOW_COLUMNS, tumble
 
-PROVINCE_SUMMARY = f"{WINDOW_COLUMNS}, province_id string, province_name string, order_count bigint, order_amount decimal(26,2)"
+PROVINCE_SUMMARY = f"""
+    {WINDOW_COLUMNS}, province_id string, province_name string, order_count bigint, order_amount decimal(26,2)"""
 
 
 def order_window_totals(lines: DataFrame, size: str = "10 seconds") -> DataFrame:
     """The lines and amount of each order in each window."""
-    return tumble(lines, "ts_ms", size, ["province_id", "order_id"], line_ct=F.count("*"), order_amount=total("split_total_amount"))
+    keys = ["province_id", "order_id"]
+    return tumble(lines, "ts_ms", size, keys, line_ct=F.count("*"), order_amount=total("split_total_amount"))
 
 
 def province_totals(order_totals: DataFrame) -> DataFrame:
+    """`order_window_totals` added up by province."""
     return order_totals.groupBy(*WINDOW, "province_id").agg(
-        *named(order_count=F.count("*"), order_amount=F.sum("order_amount").cast("decimal(26,2)"))
+        F.count("*").alias("order_count"),
+        F.sum("order_amount").cast("decimal(26,2)").alias("order_amount"),
     )
 
 
@@ -62,7 +66,9 @@ def daily_increments(order_totals: DataFrame) -> DataFrame:
     first_window = F.min("stt").over(Window.partitionBy("cur_date", "province_id", "order_id"))
     flagged = order_totals.withColumn("is_new_order", F.col("stt") == first_window)
     return flagged.groupBy(*WINDOW, "province_id").agg(
-        *named(line_ct=F.sum("line_ct"), new_order_ct=F.count_if("is_new_order"), order_amount=F.sum("order_amount"))
+        F.sum("line_ct").alias("line_ct"),
+        F.count_if("is_new_order").alias("new_order_ct"),
+        F.sum("order_amount").alias("order_amount"),
     )
 
 
@@ -78,10 +84,16 @@ def running_totals(increments: DataFrame) -> DataFrame:
 
 
 def brand_order_totals(branded_lines: DataFrame) -> DataFrame:
+    """The lines and amount of each order, per day and brand."""
     return branded_lines.groupBy("date_id", "trademark_id", "order_id").agg(
-        *named(line_ct=F.count("*"), order_amount=total("split_total_amount"))
+        F.count("*").alias("line_ct"),
+        total("split_total_amount").alias("order_amount"),
     )
 
 
 def brand_totals(order_totals: DataFrame) -> DataFrame:
-    return order_totals.groupBy("date_id", "trademark_id").agg(*named(order_ct=F.count("*"), order_amount=F.sum("order_amount")))
+    """`brand_order_totals` added up by day and brand."""
+    return order_totals.groupBy("date_id", "trademark_id").agg(
+        F.count("*").alias("order_ct"),
+        F.sum("order_amount").alias("order_amount"),
+    )

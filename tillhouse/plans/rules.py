@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import named
 from tillhouse.functions.payloads import fields_text, filled, only_named
-from tillhouse.functions.values import blank_to_null, digest, is_blank
+from tillhouse.functions.values import blank_to_null, digest, is_blank, translated
 from tillhouse.operators.joins import stack
 from tillhouse.operators.keyed import latest
 from tillhouse.operators.windows import WINDOW, tumble
@@ -33,7 +33,7 @@ def preloaded_versions(rules: DataFrame) -> DataFrame:
 
 def rule_versions(changes: DataFrame) -> DataFrame:
     """The changes of the rule tables, each as the whole rule that it writes or deletes."""
-    kind = F.coalesce(*(F.when(F.col("source_table") == table, kind) for table, kind in RULE_TABLES.items()))
+    kind = translated(F.col("source_table"), RULE_TABLES)
     settings = (field(name).alias(name) for name in (*RULE_KEY[1:], *RULE_SETTINGS))
     versions = changes.select(kind.alias("rule_kind"), *settings, "op", "ts_ms", "seq")
     return versions.dropna(subset=["rule_kind", "source_table"])
@@ -79,7 +79,10 @@ def stored_cells(table: DataFrame, sink_table: str) -> DataFrame:
     """The non-empty values of a stored dimension, keyed by its first column, as cells that any change supersedes."""
     values = F.array(*(F.struct(F.lit(name), F.col(name).cast("string")) for name in table.columns))
     rows = table.select(
-        *named(sink_table=F.lit(sink_table), key=table[0].cast("string"), values=values), *_stored_from_the_start()
+        F.lit(sink_table).alias("sink_table"),
+        table[0].cast("string").alias("key"),
+        values.alias("values"),
+        *_stored_from_the_start(),
     )
     return _cells(rows, F.col("key"), F.col("values")).where(~is_blank("cell_value"))
 
@@ -89,8 +92,8 @@ def _key_field() -> Column:
 
 
 def _cells(rows: DataFrame, key: Column, entries: Column) -> DataFrame:
-    cells = rows.select("sink_table", key.alias("row_key"), F.inline(entries).alias("column_name", "cell_value"), "ts_ms", "seq")
-    return cells.where(F.col("row_key").isNotNull())
+    cell = F.inline(entries).alias("column_name", "cell_value")
+    return rows.select("sink_table", key.alias("row_key"), cell, "ts_ms", "seq").dropna(subset=["row_key"])
 
 
 def dim_table_lifecycle(preloaded: DataFrame, changes: DataFrame) -> DataFrame:
@@ -113,11 +116,9 @@ def dim_table_lifecycle(preloaded: DataFrame, changes: DataFrame) -> DataFrame:
     existed = F.lag("exists", 1, False).over(Window.partitionBy("sink_table").orderBy(*order))
     history = stack(at_start, steps).dropna(subset=["sink_table"]).withColumn("existed", existed)
     return history.groupBy("sink_table").agg(
-        *named(
-            is_present=F.max_by("exists", F.struct(*order)),
-            create_ct=F.count_if(F.col("exists") & ~F.col("existed") & (F.col("ts_ms") != BEFORE_ANY_CHANGE)),
-            drop_ct=F.count_if(F.col("existed") & ~F.col("exists")),
-        )
+        F.max_by("exists", F.struct(*order)).alias("is_present"),
+        F.count_if(F.col("exists") & ~F.col("existed") & (F.col("ts_ms") != BEFORE_ANY_CHANGE)).alias("create_ct"),
+        F.count_if(F.col("existed") & ~F.col("exists")).alias("drop_ct"),
     )
 
 
@@ -129,4 +130,7 @@ def fact_deliveries(facts: DataFrame, size: str = "10 seconds") -> DataFrame:
 
 def routed_fact_counts(deliveries: DataFrame) -> DataFrame:
     """Messages and distinct facts per window and sink, from `fact_deliveries`."""
-    return deliveries.groupBy(*WINDOW, "sink_table").agg(*named(message_ct=F.sum("message_ct"), fact_ct=F.count("*")))
+    return deliveries.groupBy(*WINDOW, "sink_table").agg(
+        F.sum("message_ct").alias("message_ct"),
+        F.count("*").alias("fact_ct"),
+    )

@@ -13,15 +13,6 @@ from tillhouse.plans.catalogue import skus, with_brand_name, with_categories
 
 CATEGORY_IDS = ("category1_id", "category2_id", "category3_id")
 
-# For each trade fact: the prefix of its measures in the daily summary, its event time and its amount.
-DAILY_MEASURES = {
-    "order_detail_fact": ("order", "ts_ms", "split_total_amount"),
-    "order_cancel_fact": ("cancel", "ts_ms", "split_total_amount"),
-    "payment_success_fact": ("pay", "ts_ms", "split_payment_amount"),
-    "order_refund_fact": ("refund", "ts_ms", "refund_amount"),
-    "refund_payment_fact": ("refund_pay", "ts", "refund_amount"),
-}
-
 
 def _of_kind(kind: str, measure: str) -> Column:
     """Turn one kind's row of a group into a column; 0 when the group has no such row."""
@@ -29,84 +20,102 @@ def _of_kind(kind: str, measure: str) -> Column:
 
 
 def trade_daily_summary(facts: Mapping[str, DataFrame]) -> DataFrame:
-    """Per day of event time, the distinct orders and the amount in each of the facts in `DAILY_MEASURES`."""
-    events = stack(
-        *(
-            facts[name].select(
-                "order_id",
-                (F.col("user_id") if kind == "order" else F.lit(None)).alias("user_id"),
-                *named(cur_date=day_text(time), kind=F.lit(kind), amount=F.col(amount)),
-            )
-            for name, (kind, time, amount) in DAILY_MEASURES.items()
-        )
+    """Per day of event time, the distinct orders and the amount in each of the five trade facts, given by name."""
+
+    def events(kind: str, fact: str, time: str, amount: str, *kept: str) -> DataFrame:
+        labels = named(cur_date=day_text(time), kind=F.lit(kind), amount=F.col(amount))
+        return facts[fact].select(*labels, "order_id", *kept)
+
+    all_events = stack(
+        events("order", "order_detail_fact", "ts_ms", "split_total_amount", "user_id"),
+        events("cancel", "order_cancel_fact", "ts_ms", "split_total_amount"),
+        events("pay", "payment_success_fact", "ts_ms", "split_payment_amount"),
+        events("refund", "order_refund_fact", "ts_ms", "refund_amount"),
+        events("refund_pay", "refund_payment_fact", "ts", "refund_amount"),
     )
-    by_kind = events.groupBy("cur_date", "kind").agg(
-        *named(ct=F.count_distinct("order_id"), user_ct=F.count_distinct("user_id"), amount=total("amount"))
+    by_kind = all_events.groupBy("cur_date", "kind").agg(
+        F.count_distinct("order_id").alias("ct"),
+        F.count_distinct("user_id").alias("user_ct"),
+        total("amount").alias("amount"),
     )
-    measures = (
-        _of_kind(kind, measure).alias(f"{kind}_{measure}")
-        for kind, _, _ in DAILY_MEASURES.values()
-        for measure in (("ct", "user_ct", "amount") if kind == "order" else ("ct", "amount"))
-    )
-    return by_kind.groupBy("cur_date").agg(*measures)
+    reported = [("order", "ct"), ("order", "user_ct"), ("order", "amount")]
+    reported += [(kind, measure) for kind in ("cancel", "pay", "refund", "refund_pay") for measure in ("ct", "amount")]
+    columns = (_of_kind(kind, measure).alias(f"{kind}_{measure}") for kind, measure in reported)
+    return by_kind.groupBy("cur_date").agg(*columns)
 
 
 def category_revenue_rollup(lines: DataFrame, sku_info: DataFrame, categories: DataFrame) -> DataFrame:
     """Daily orders, buyers and revenue by the first `depth` category levels, from 3 down to the day's total at 0."""
     tree = with_categories(skus(sku_info), categories).select("sku_id", *CATEGORY_IDS)
-    depths = [["date_id", *CATEGORY_IDS[:depth]] for depth in range(4)]
-    grouped = lookup(lines, tree, ["sku_id"]).groupingSets(depths, "date_id", *CATEGORY_IDS)
-    totals = grouped.agg(
-        *named(
-            depth=(3 - F.bit_count(F.grouping_id())).cast("int"),
-            order_ct=F.count_distinct("order_id"),
-            user_ct=F.count_distinct("user_id"),
-            order_amount=total("split_total_amount"),
+    depths = [["date_id", *CATEGORY_IDS[:depth]] for depth in range(len(CATEGORY_IDS) + 1)]
+    return (
+        lookup(lines, tree, ["sku_id"])
+        .groupingSets(depths, "date_id", *CATEGORY_IDS)
+        .agg(
+            (len(CATEGORY_IDS) - F.bit_count(F.grouping_id())).cast("int").alias("depth"),
+            F.count_distinct("order_id").alias("order_ct"),
+            F.count_distinct("user_id").alias("user_ct"),
+            total("split_total_amount").alias("order_amount"),
         )
+        .select("date_id", "depth", *CATEGORY_IDS, "order_ct", "user_ct", "order_amount")
     )
-    return totals.select("date_id", "depth", *CATEGORY_IDS, "order_ct", "user_ct", "order_amount")
 
 
 def top_skus_by_category(lines: DataFrame, sku_info: DataFrame, categories: DataFrame, count: int = 10) -> DataFrame:
-    """The best-selling SKUs by revenue for each day and top-level category."""
-    sales = lines.dropna(subset=["sku_id"]).groupBy("date_id", "sku_id")
-    sales = sales.agg(*named(sku_num=total("sku_num"), order_amount=total("split_total_amount")))
+    """The best-selling SKUs by revenue for each day and top-level category; ties go to the smaller id."""
+    sales = (
+        lines.dropna(subset=["sku_id"])
+        .groupBy("date_id", "sku_id")
+        .agg(total("sku_num").alias("sku_num"), total("split_total_amount").alias("order_amount"))
+    )
     tree = with_categories(skus(sku_info), categories).select("sku_id", "sku_name", "category1_id")
-    top = top_per_group(lookup(sales, tree, ["sku_id"]), ["date_id", "category1_id"], [F.desc("order_amount"), "sku_id"], count)
+    best_first = [F.desc("order_amount"), F.asc("sku_id")]
+    top = top_per_group(lookup(sales, tree, ["sku_id"]), ["date_id", "category1_id"], best_first, count)
     return top.select("date_id", "category1_id", "position", "sku_id", "sku_name", "sku_num", "order_amount")
 
 
 def brand_refund_rates(lines: DataFrame, refunds: DataFrame, sku_info: DataFrame, trademarks: DataFrame) -> DataFrame:
     """Per brand, its orders against the orders in which a refund of one of its SKUs was requested."""
     events = stack(
-        lines.select("sku_id", "order_id", *named(kind=F.lit("order"), amount=F.col("split_total_amount"))),
-        refunds.select("sku_id", "order_id", *named(kind=F.lit("refund"), amount=F.col("refund_amount"))),
+        lines.select("sku_id", "order_id", F.lit("order").alias("kind"), F.col("split_total_amount").alias("amount")),
+        refunds.select("sku_id", "order_id", F.lit("refund").alias("kind"), F.col("refund_amount").alias("amount")),
     )
-    branded = lookup(events, skus(sku_info).select("sku_id", "trademark_id"), ["sku_id"])
-    by_kind = branded.groupBy("trademark_id", "kind").agg(*named(ct=F.count_distinct("order_id"), amount=total("amount")))
     measures = {
         "order_ct": _of_kind("order", "ct"),
         "order_amount": _of_kind("order", "amount"),
         "refund_order_ct": _of_kind("refund", "ct"),
         "refund_amount": _of_kind("refund", "amount"),
     }
-    brands = with_brand_name(by_kind.groupBy("trademark_id").agg(*named(**measures)), trademarks)
-    return brands.select("trademark_id", "trademark_name", *measures, ratio("refund_order_ct", "order_ct").alias("refund_rate"))
+    brands = (
+        lookup(events, skus(sku_info).select("sku_id", "trademark_id"), ["sku_id"])
+        .groupBy("trademark_id", "kind")
+        .agg(F.count_distinct("order_id").alias("ct"), total("amount").alias("amount"))
+        .groupBy("trademark_id")
+        .agg(*named(**measures))
+    )
+    refund_rate = ratio("refund_order_ct", "order_ct").alias("refund_rate")
+    return with_brand_name(brands, trademarks).select("trademark_id", "trademark_name", *measures, refund_rate)
 
 
 def promotion_cost(lines: DataFrame) -> DataFrame:
     """What each activity and coupon took off the lines it applied to, and what share of their price that is."""
-    uses = (
-        F.struct(*named(kind=F.lit(kind), promotion_id=F.col(f"{kind}_id"), reduction=F.col(f"split_{kind}_amount")))
-        for kind in ("activity", "coupon")
-    )
-    promoted = lines.select("order_id", "split_original_amount", F.inline(F.array(*uses))).dropna(subset=["promotion_id"])
-    costs = promoted.groupBy("kind", "promotion_id").agg(
-        *named(
-            line_ct=F.count("*"),
-            order_ct=F.count_distinct("order_id"),
-            original_amount=total("split_original_amount"),
-            reduce_amount=total("reduction"),
+
+    def use(kind: str) -> Column:
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            F.col(f"{kind}_id").alias("promotion_id"),
+            F.col(f"split_{kind}_amount").alias("reduction"),
+        )
+
+    return (
+        lines.select("order_id", "split_original_amount", F.inline(F.array(use("activity"), use("coupon"))))
+        .dropna(subset=["promotion_id"])
+        .groupBy("kind", "promotion_id")
+        .agg(
+            F.count("*").alias("line_ct"),
+            F.count_distinct("order_id").alias("order_ct"),
+            total("split_original_amount").alias("original_amount"),
+            total("reduction").alias("reduce_amount"),
         )
+        .withColumn("subsidy_rate", ratio("reduce_amount", "original_amount"))
     )
-    return costs.withColumn("subsidy_rate", ratio("reduce_amount", "original_amount"))

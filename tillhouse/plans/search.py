@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named, total
+from tillhouse.functions.measures import total
 from tillhouse.functions.text import HAN, OTHER_LETTER_OR_DIGIT
 from tillhouse.functions.times import MINUTE_MS
 from tillhouse.operators.joins import stack
-from tillhouse.operators.matching import with_matches
+from tillhouse.operators.matching import lexicon_membership, with_matches
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.temporal import as_of_join
 from tillhouse.operators.windows import tumble
@@ -37,10 +37,12 @@ def explode_keywords(phrases: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def keyword_counts(tokens: DataFrame, size: str = "2 seconds") -> DataFrame:
+    """The occurrences of each keyword per window."""
     return tumble(tokens, "ts", size, ["keyword"], keyword_count=F.count("*")).drop("edt")
 
 
 def sliding_keyword_counts(tokens: DataFrame, size: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+    """The occurrences of each keyword in overlapping windows."""
     return tumble(tokens, "ts", size, ["keyword"], slide=slide, keyword_count=F.count("*")).drop("cur_date")
 
 
@@ -49,6 +51,12 @@ def top_keywords(counts: DataFrame, count: int = 10) -> DataFrame:
     return top_per_group(counts, ["stt"], [F.desc("keyword_count"), "keyword"], count)
 
 
+def banned_search_flags(views: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Every view of a keyword phrase, and whether the whole phrase `is_banned`, exactly as typed."""
+    phrases = views.where(F.col("item_type") == "keyword").select("seq", "mid", F.col("item").alias("phrase"))
+    return lexicon_membership(phrases, F.col("phrase"), word_list(lexicon, "banned"), "is_banned")
+
+
 def search_order_attribution(phrases: DataFrame, lines: DataFrame, look_back_ms: int = 30 * MINUTE_MS) -> DataFrame:
     """Per phrase: its searches, and the orders and revenue of lines for which it was the buyer's last search."""
     bought = lines.select(F.col("user_id").alias("uid"), "order_id", "ts_ms", "split_total_amount")
@@ -58,5 +66,7 @@ def search_order_attribution(phrases: DataFrame, lines: DataFrame, look_back_ms:
         credited.select("search.phrase", "order_id", "split_total_amount").dropna(subset=["phrase"]),
     )
     return events.groupBy("phrase").agg(
-        *named(search_ct=F.count("is_search"), order_ct=F.count_distinct("order_id"), order_amount=total("split_total_amount"))
+        F.count("is_search").alias("search_ct"),
+        F.count_distinct("order_id").alias("order_ct"),
+        total("split_total_amount").alias("order_amount"),
     )

@@ -9,11 +9,10 @@ such as 3.5米 or 500毫升, count as one word.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named
 from tillhouse.functions.text import HAN, OTHER_LETTER_OR_DIGIT, all_matches, longest_term_pattern
 from tillhouse.functions.values import digest
 from tillhouse.operators.joins import lookup, stack
-from tillhouse.operators.matching import scan, single_units, word_occurrences
+from tillhouse.operators.matching import scan, single_units, stretches, word_occurrences
 from tillhouse.storage import stage
 
 # Measure words that follow a number in product searches: size, weight, volume, power, time, money, count.
@@ -22,7 +21,7 @@ MEASURE_WORDS = """
     款 代 个 件 只 双 套 台 支 条 张 片 包 袋 盒 瓶 箱 层 人
 """.split()
 
-_LONGEST_MEASURE_WORD = max(map(len, MEASURE_WORDS))
+_QUANTITY_LENGTHS = sorted({1 + len(word) for word in MEASURE_WORDS})
 _NUMBER = r"[0-9]+(?:\.[0-9]+)?"
 _QUANTITY = rf"\A{_NUMBER}{longest_term_pattern(MEASURE_WORDS)}\z"
 
@@ -41,8 +40,9 @@ def _half_width(text: Column) -> Column:
 def segment_keywords(phrases: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row per `keyword` of each lower-cased `phrase`. Each distinct phrase is segmented only once."""
     searches = stage(phrases.withColumn("phrase", _half_width(F.col("phrase"))))
-    texts = searches.groupBy("phrase").agg(F.count("*").alias("search_ct"))
-    texts = texts.select("search_ct", *named(text_id=digest("phrase"), units=all_matches("phrase", f"(?s){_UNIT}|.")))
+    counted = searches.groupBy("phrase").agg(F.count("*").alias("search_ct"))
+    units = all_matches("phrase", f"(?s){_UNIT}|.")
+    texts = counted.select(digest("phrase").alias("text_id"), units.alias("units"), "search_ct")
     readings = _best_readings(_with_costs(stage(_possible_words(texts, dictionary))))
     segmented = lookup(searches.withColumn("text_id", digest("phrase")), readings, ["text_id"], "inner")
     tokens = segmented.select(*phrases.columns, F.posexplode("keywords").alias("pos", "keyword"))
@@ -51,11 +51,10 @@ def segment_keywords(phrases: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def _possible_words(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Every stretch of a phrase that could be a word: one unit, a dictionary word or a quantity."""
-    numbers = texts.select("*", F.posexplode("units").alias("start", "word")).where(F.col("word").rlike(rf"\A{_NUMBER}\z"))
-    measured = numbers.withColumn("length", F.explode(F.sequence(F.lit(2), F.lit(1 + _LONGEST_MEASURE_WORD))))
-    measured = measured.where(F.col("start") + F.col("length") <= F.size("units"))
-    quantities = measured.withColumn("word", F.array_join(F.slice("units", F.col("start") + 1, F.col("length")), ""))
-    known = stack(word_occurrences(texts, dictionary), quantities.where(F.col("word").rlike(_QUANTITY)).drop("units"))
+    starts = texts.select("*", F.posexplode("units").alias("start", "word"))
+    numbers = starts.where(F.col("word").rlike(rf"\A{_NUMBER}\z"))
+    quantities = stretches(numbers, F.lit(_QUANTITY_LENGTHS)).where(F.col("word").rlike(_QUANTITY))
+    known = stack(word_occurrences(texts, dictionary), quantities)
     units = single_units(texts).withColumn("is_stray", F.col("word").rlike(HAN))
     return stack(known.withColumn("is_stray", F.lit(False)), units)
 

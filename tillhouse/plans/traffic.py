@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named, ratio, total
+from tillhouse.functions.measures import ratio, total
 from tillhouse.functions.times import day_of, day_text
 from tillhouse.operators.joins import stack
 from tillhouse.operators.keyed import daily_first
 from tillhouse.operators.windows import label_windows, tumble, with_event_time
-from tillhouse.plans.logs import PRODUCT_PAGE, page_events, starts_session
+from tillhouse.plans.logs import HOME_PAGE, PRODUCT_PAGE, page_events, starts_session
 from tillhouse.sources.logs import is_page_view
 
+# App version, channel, area and new-visitor flag.
 AUDIENCE = ("vc", "ch", "ar", "is_new")
 
+RETURN_AFTER_DAYS = 8
+
 
 def first_daily_views(views: DataFrame) -> DataFrame:
     """Each device's first page view of each day: the one that makes it a visitor."""
@@ -25,7 +28,7 @@ def traffic_counts(views: DataFrame, first_views: DataFrame, size: str = "10 sec
     The two are stacked rather than joined, so page views never have to be shuffled by device.
     """
     events = stack(
-        views.select("ts", *AUDIENCE, "during_time", *named(is_view=F.lit(True), is_session=starts_session())),
+        views.select("ts", *AUDIENCE, "during_time", F.lit(True).alias("is_view"), starts_session().alias("is_start")),
         first_views.select("ts", *AUDIENCE, F.lit(True).alias("is_visitor")),
     )
     return tumble(
@@ -34,7 +37,7 @@ def traffic_counts(views: DataFrame, first_views: DataFrame, size: str = "10 sec
         size,
         AUDIENCE,
         uv_ct=F.count_if("is_visitor"),
-        sv_ct=F.count_if("is_session"),
+        sv_ct=F.count_if("is_start"),
         pv_ct=F.count_if("is_view"),
         dur_sum=total("during_time"),
     )
@@ -46,7 +49,8 @@ def page_window_counts(views: DataFrame, size: str = "10 seconds", delay: str |
     A stream cannot count distinct values in one step, so devices are reduced first and then counted.
     """
     devices = with_event_time(views, "ts", delay).groupBy(F.window("event_time", size), "page_id", "mid").count()
-    return label_windows(devices.groupBy("window", "page_id").agg(*named(pv_ct=F.sum("count"), device_ct=F.count("*"))))
+    pages = devices.groupBy("window", "page_id").agg(F.sum("count").alias("pv_ct"), F.count("*").alias("device_ct"))
+    return label_windows(pages)
 
 
 def first_daily_landings(views: DataFrame) -> DataFrame:
@@ -55,23 +59,41 @@ def first_daily_landings(views: DataFrame) -> DataFrame:
 
 
 def landing_counts(first_landings: DataFrame, size: str = "3 seconds") -> DataFrame:
-    page = F.col("page_id")
-    return tumble(first_landings, "ts", size, home_uv_ct=F.count_if(page == "home"), good_detail_uv_ct=F.count_if(page == PRODUCT_PAGE))
+    """Per window, the `first_daily_landings` on each of the two pages."""
+    return tumble(
+        first_landings,
+        "ts",
+        size,
+        home_uv_ct=F.count_if(F.col("page_id") == HOME_PAGE),
+        good_detail_uv_ct=F.count_if(F.col("page_id") == PRODUCT_PAGE),
+    )
+
 
+def logins(views: DataFrame) -> DataFrame:
+    """The views at which a user has just logged in, or opens the app still signed in."""
+    return page_events(views, "login").select("uid", "seq", "ts")
 
-def returning_users(logins: DataFrame, return_after_days: int = 8) -> DataFrame:
-    """Each user's first login of each `day`, with the days since the latest day known when it arrived.
+
+def returning_users(all_logins: DataFrame, return_after_days: int = RETURN_AFTER_DAYS) -> DataFrame:
+    """Each user's first login of each `login_date`, with the days since the latest one known when it arrived.
 
     `gap_days` is null for a very first login, and negative for a day that arrives late.
     """
-    firsts = daily_first(logins.select("uid", "seq", "ts"), ["uid"])
+    firsts = daily_first(all_logins.select("uid", "seq", "ts"), ["uid"])
     # By now a user has one row per day, however often they logged in.
     known_before = Window.partitionBy("uid").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    gaps = firsts.withColumn("gap_days", F.datediff("day", F.max("day").over(known_before)))
+    gaps = firsts.select(
+        "uid",
+        F.col("day").cast("string").alias("login_date"),
+        "seq",
+        "ts",
+        F.datediff("day", F.max("day").over(known_before)).alias("gap_days"),
+    )
     return gaps.withColumn("is_return", F.when(F.col("gap_days") >= return_after_days, 1).otherwise(0))
 
 
 def login_counts(first_logins: DataFrame, size: str = "10 seconds") -> DataFrame:
+    """Per window, the rows of `returning_users` and the returns among them."""
     return tumble(first_logins, "ts", size, back_ct=F.sum("is_return"), uu_ct=F.count("*"))
 
 
@@ -79,47 +101,56 @@ def traffic_daily_summary(records: DataFrame) -> DataFrame:
     """Per day, channel and new-visitor flag: devices, sessions, dwell time and the size of each split stream."""
     is_view = is_page_view()
     return records.groupBy(day_text("ts").alias("cur_date"), "ch", "is_new").agg(
-        *named(
-            device_ct=F.count_distinct(F.when(is_view, F.col("mid"))),
-            sv_ct=F.count_if(is_view & starts_session()),
-            pv_ct=F.count_if(is_view),
-            dur_sum=total(F.when(is_view, F.col("during_time"))),
-            start_ct=F.count_if(~is_view),
-            err_ct=F.count_if(F.col("err").isNotNull()),
-            display_ct=total(F.when(is_view, F.array_size("displays"))),
-            action_ct=total(F.when(is_view, F.array_size("actions"))),
-        )
+        F.count_distinct(F.when(is_view, F.col("mid"))).alias("device_ct"),
+        F.count_if(is_view & starts_session()).alias("sv_ct"),
+        F.count_if(is_view).alias("pv_ct"),
+        total(F.when(is_view, F.col("during_time"))).alias("dur_sum"),
+        F.count_if(~is_view).alias("start_ct"),
+        F.count_if(F.col("err").isNotNull()).alias("err_ct"),
+        total(F.when(is_view, F.array_size("displays"))).alias("display_ct"),
+        total(F.when(is_view, F.array_size("actions"))).alias("action_ct"),
     )
 
 
 def app_error_rates(records: DataFrame) -> DataFrame:
     """Per day and app version: the share of records with an error, the devices hit, and the commonest code."""
     events = records.select(
-        "vc", *named(cur_date=day_text("ts"), code=F.col("err.error_code"), hit_device=F.when(F.col("err").isNotNull(), F.col("mid")))
+        day_text("ts").alias("cur_date"),
+        "vc",
+        F.col("err.error_code").alias("code"),
+        F.when(F.col("err").isNotNull(), F.col("mid")).alias("hit_device"),
     )
     # One scan counts both ways: by error code, and by device with an error.
     ways = [["cur_date", "vc", "code"], ["cur_date", "vc", "hit_device"]]
-    counts = events.groupingSets(ways, "cur_date", "vc", "code", "hit_device")
-    counts = counts.agg(*named(is_by_device=F.grouping("code") == 1, ct=F.count("*")))
+    counts = events.groupingSets(ways, *events.columns).agg(
+        (F.grouping("code") == 1).alias("is_by_device"),
+        F.count("*").alias("ct"),
+    )
+    commonest_first = F.when(F.col("code").isNotNull(), F.struct(-F.col("ct"), "code"))
     versions = counts.groupBy("cur_date", "vc").agg(
-        *named(
-            record_ct=total(F.when(F.col("is_by_device"), F.col("ct"))),
-            err_ct=total(F.when(F.col("hit_device").isNotNull(), F.col("ct"))),
-            err_device_ct=F.count("hit_device"),
-            top_error_code=F.min_by("code", F.when(F.col("code").isNotNull(), F.struct(-F.col("ct"), "code"))),
-        )
+        total(F.when(F.col("is_by_device"), F.col("ct"))).alias("record_ct"),
+        total(F.when(F.col("hit_device").isNotNull(), F.col("ct"))).alias("err_ct"),
+        F.count("hit_device").alias("err_device_ct"),
+        F.min_by("code", commonest_first).alias("top_error_code"),
     )
-    return versions.select(*versions.columns[:-1], ratio("err_ct", "record_ct").alias("err_rate"), "top_error_code")
+    err_rate = ratio("err_ct", "record_ct").alias("err_rate")
+    return versions.select("cur_date", "vc", "record_ct", "err_ct", "err_device_ct", err_rate, "top_error_code")
 
 
 def new_device_retention(records: DataFrame) -> DataFrame:
     """For each day's new devices, how many are active 0, 1, 2 ... days later."""
     active = daily_first(records.select("mid", "seq", "ts", (F.col("is_new") == "1").alias("claims_new")), ["mid"])
-    # By now a device has one row per day, and a cohort one row per offset.
+    # By now a device has one row per day, and further down a cohort has one row per offset.
     first = F.min(F.struct("seq", "claims_new", "day")).over(Window.partitionBy("mid"))
-    followed = active.withColumn("first", first).where(F.col("first.claims_new") & (F.col("day") >= F.col("first.day")))
-    retained = followed.groupBy(*named(cohort_date=F.col("first.day").cast("string"), day_offset=F.datediff("day", "first.day")))
-    retained = retained.agg(F.count("*").alias("retained_ct"))
+    retained = (
+        active.withColumn("first", first)
+        .where(F.col("first.claims_new") & (F.col("day") >= F.col("first.day")))
+        .groupBy(
+            F.col("first.day").cast("string").alias("cohort_date"),
+            F.datediff("day", "first.day").alias("day_offset"),
+        )
+        .agg(F.count("*").alias("retained_ct"))
+    )
     cohort_ct = F.first("retained_ct").over(Window.partitionBy("cohort_date").orderBy("day_offset"))
     cohorts = retained.select("cohort_date", "day_offset", cohort_ct.alias("cohort_ct"), "retained_ct")
     return cohorts.withColumn("retention", ratio("retained_ct", "cohort_ct"))
@@ -131,15 +162,18 @@ def approx_active_devices(views: DataFrame, span_days: int = 7, precision: int =
     Views are sketched once, by day, and spans are unions of those HyperLogLog sketches. The standard
     error is about 1.04 / sqrt(2 ** precision), so 0.6% by default.
     """
-    sketches = named(devices=F.hll_sketch_agg("mid", precision), users=F.hll_sketch_agg("uid", precision))
-    daily = views.groupBy(day_of("ts").alias("day"), "ch").agg(*sketches)
-    spans = daily.withColumn("span_days", F.explode(F.lit(sorted({1, span_days}))))
-    spread = spans.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("span_days") - 1)))
-    estimates = spread.groupBy(F.date_add("day", "age").cast("string").alias("cur_date"), "ch", "span_days").agg(
-        *named(
-            device_ct=F.hll_sketch_estimate(F.hll_union_agg("devices", True)),
-            user_ct=F.hll_sketch_estimate(F.hll_union_agg("users", True)),
-            has_views=F.min("age") == 0,
+    daily = views.groupBy(day_of("ts").alias("day"), "ch").agg(
+        F.hll_sketch_agg("mid", precision).alias("devices"),
+        F.hll_sketch_agg("uid", precision).alias("users"),
+    )
+    estimates = (
+        daily.withColumn("span_days", F.explode(F.lit(sorted({1, span_days}))))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("span_days") - 1)))
+        .groupBy(F.date_add("day", "age").cast("string").alias("cur_date"), "ch", "span_days")
+        .agg(
+            F.hll_sketch_estimate(F.hll_union_agg("devices", True)).alias("device_ct"),
+            F.hll_sketch_estimate(F.hll_union_agg("users", True)).alias("user_ct"),
+            (F.min("age") == 0).alias("has_views"),
         )
     )
     return estimates.where("has_views").drop("has_views")
@@ -147,8 +181,10 @@ def approx_active_devices(views: DataFrame, span_days: int = 7, precision: int =
 
 def approx_dwell_quantiles(views: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per day and page, the estimated median, 90th and 99th percentile of time on page."""
-    timed = views.where(F.col("during_time") >= 0).groupBy(day_text("ts").alias("cur_date"), "page_id")
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx("during_time", [percent / 100 for percent in percents], int(1 / rank_error))
-    pages = timed.agg(*named(view_ct=F.count("*"), quantiles=quantiles))
-    return pages.withColumns({f"p{percent}_ms": F.col("quantiles")[n] for n, percent in enumerate(percents)}).drop("quantiles")
+    shares = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
+    timed = views.where(F.col("during_time") >= 0)
+    pages = timed.groupBy(day_text("ts").alias("cur_date"), "page_id").agg(
+        F.count("*").alias("view_ct"),
+        F.percentile_approx("during_time", list(shares.values()), int(1 / rank_error)).alias("quantiles"),
+    )
+    return pages.withColumns({name: F.col("quantiles")[n] for n, name in enumerate(shares)}).drop("quantiles")

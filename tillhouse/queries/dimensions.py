@@ -16,12 +16,13 @@ from tillhouse.sources.topics import read_topic
 from tillhouse.streaming import routing
 from tillhouse.streaming.dimensions import dim_sync_hashed_job, dim_sync_job
 
-# The stored category table holds three levels whose ids overlap, so it cannot start a keyed sink.
-SEEDED_SINKS = tuple(name for name in tables.DIMENSIONS if name != "dim_base_category")
+
+def _rule_inputs(work: Workspace) -> list[str]:
+    return [work.path("routing_rules"), work.path("rule_changes")]
 
 
 def _routing_inputs(work: Workspace) -> list[str]:
-    return [work.path(name) for name in ("db_changes", "routing_rules", "rule_changes")]
+    return [work.path("db_changes"), *_rule_inputs(work)]
 
 
 def _routed_facts(work: Workspace) -> str:
@@ -33,26 +34,27 @@ def _routed_facts(work: Workspace) -> str:
 def current_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The routing rules in force after all rule changes."""
     work = Workspace(spark, folder)
-    return routing.current_rules_job(work.new_run(), work.path("routing_rules"), work.path("rule_changes"), work.new_output()).read()
+    return routing.current_rules_job(work.new_run(), *_rule_inputs(work), work.new_output()).read()
 
 
 def dim_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the dimension tables, once the changes have been merged into the stored ones."""
     work = Workspace(spark, folder)
-    seeds = {name: work.path(name) for name in SEEDED_SINKS}
+    seeds = {name: work.path(name) for name in tables.KEYED_DIMENSIONS}
     return dim_sync_job(work.new_run(), *_routing_inputs(work), work.new_output(), seeds).cells()
 
 
 def dim_sync_hashed(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the dimension mirrors that have hashed row keys and never delete."""
     work = Workspace(spark, folder)
-    return dim_sync_hashed_job(work.new_run(), *_routing_inputs(work), work.new_output(), copy=work.new_output()).cells()
+    store = dim_sync_hashed_job(work.new_run(), *_routing_inputs(work), work.new_output(), copy=work.new_output())
+    return store.cells()
 
 
 def dim_table_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Which dimension tables exist after the rule changes, and how often each was created and dropped."""
     work = Workspace(spark, folder)
-    return dim_table_lifecycle_job(spark, *_routing_inputs(work)[1:], work.new_database().name, work.new_output())
+    return dim_table_lifecycle_job(spark, *_rule_inputs(work), work.new_database().name, work.new_output())
 
 
 def fact_routing(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +72,8 @@ def routed_fact_window(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_registration(spark: SparkSession, folder: str) -> DataFrame:
     """The columns that a new database lists once the dimensions are registered and one is dropped and restored."""
     work = Workspace(spark, folder)
-    database = register_tables_job(spark, work.new_database().name, {name: work.path(name) for name in tables.DIMENSIONS})
+    paths = {name: work.path(name) for name in tables.DIMENSIONS}
+    database = register_tables_job(spark, work.new_database().name, paths)
     database.drop_table("dim_base_dic")
     return column_inventory(register_tables_job(spark, database.name, {"dim_base_dic": work.path("dim_base_dic")}))
 
@@ -84,7 +87,8 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def dim_key_fetch(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension rows of every SKU that was ever in a cart."""
     work = Workspace(spark, folder)
-    return tables.dim_scan(work.table("dim_sku_info"), work.changes(CART_TABLE).select(field("sku_id").alias("id")))
+    keys = work.changes(CART_TABLE, fields=["sku_id"]).select(field("sku_id").alias("id"))
+    return tables.dim_scan(work.table("dim_sku_info"), keys)
 
 
 def dim_first_rows(spark: SparkSession, folder: str, count: int = 100) -> DataFrame:

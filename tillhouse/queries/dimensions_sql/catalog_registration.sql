@@ -13,6 +13,7 @@ WITH filled AS (
 SELECT table_name, column_name, position::INTEGER AS position,
     if(column_name = 'category_level', 'int', 'string') AS data_type, filled_ct
 FROM (
-    SELECT table_name, unnest(names) AS column_name, generate_subscripts(names, 1) AS position, unnest(counts) AS filled_ct
+    SELECT table_name, unnest(names) AS column_name, generate_subscripts(names, 1) AS position,
+        unnest(counts) AS filled_ct
     FROM filled
 )

@@ -9,6 +9,7 @@ WITH rule_edits AS (
 SELECT sink_table, last(present ORDER BY ts_ms, seq, present) AS is_present,
     count(*) FILTER (present AND NOT was_present AND ts_ms >= 0) AS create_ct,
     count(*) FILTER (was_present AND NOT present) AS drop_ct
-FROM (SELECT *, lag(present, 1, false) OVER (PARTITION BY sink_table ORDER BY ts_ms, seq, present) AS was_present FROM steps)
+FROM (SELECT *, lag(present, 1, false) OVER (PARTITION BY sink_table ORDER BY ts_ms, seq, present) AS was_present
+    FROM steps)
 WHERE sink_table IS NOT NULL
 GROUP BY sink_table

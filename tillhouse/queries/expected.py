@@ -15,10 +15,12 @@ def _files() -> dict[str, Path]:
 
 
 def has_sql(name: str) -> bool:
+    """Whether SQL states the query's result. It cannot for estimates, models and graph algorithms."""
     return name in _files()
 
 
 def expected_sql(name: str) -> str:
+    """The complete statement for a query."""
     return with_definitions(_files()[name].read_text(encoding="utf-8"))
 
 

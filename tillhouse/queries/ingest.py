@@ -9,7 +9,7 @@ from tillhouse.functions.payloads import FIELDS, fields_text
 from tillhouse.operators.joins import stack
 from tillhouse.queries.workspace import Workspace
 from tillhouse.sinks.files import read_day_archive
-from tillhouse.sources.changes import cdc_row_image, read_changes, row_key
+from tillhouse.sources.changes import cdc_row_image, read_changes, read_envelopes, row_key
 from tillhouse.sources.topics import position_at, read_topic
 from tillhouse.streaming import changelog, ingest
 
@@ -26,7 +26,8 @@ def cdc_ingest(spark: SparkSession, folder: str) -> DataFrame:
     landed, tables = work.new_output(), {name: work.path(f"dim_{name}") for name in ("sku_info", "spu_info")}
     ingest.cdc_ingest_job(work.new_run(), work.path("db_changes"), landed, tables, SNAPSHOT_MS)
     sides = (fields_text(F.col(side)).alias(f"{side}_fields") for side in ("before", "after"))
-    return read_changes(read_topic(spark, landed)).select("source_table", row_key().alias("row_key"), "seq", "op", "ts_ms", *sides)
+    changes = read_changes(read_topic(spark, landed))
+    return changes.select("source_table", row_key().alias("row_key"), "seq", "op", "ts_ms", *sides)
 
 
 def topic_replay(spark: SparkSession, folder: str, since: str = "2025-03-03 00:00:00") -> DataFrame:
@@ -45,16 +46,18 @@ def redelivery_dedup(spark: SparkSession, folder: str) -> DataFrame:
     work = Workspace(spark, folder)
     kept = work.new_output()
     ingest.redelivery_dedup_job(work.new_run(), work.path("db_changes"), kept)
-    return read_changes(read_topic(spark, kept)).select("seq", "source_table", "op", row_key().alias("row_key"), "ts_ms")
+    changes = read_envelopes(read_topic(spark, kept))
+    return changes.select("seq", "source_table", "op", row_key().alias("row_key"), "ts_ms")
 
 
 def change_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every change message, read back from the clean table and the quarantine."""
     work = Workspace(spark, folder)
-    stored = change_validation_job(spark, work.path("db_changes"), work.new_output())
-    clean = stored["clean"].withColumn("image", cdc_row_image())
-    accepted = clean.select("seq", F.lit("ok").alias("verdict"), "source_table", "op", "ts_ms", row_key().alias("row_key"))
-    return stack(accepted, stored["quarantine"].select("seq", "verdict"))
+    clean, quarantine = change_validation_job(spark, work.path("db_changes"), work.new_output())
+    accepted = clean.withColumn("image", cdc_row_image()).select(
+        "seq", F.lit("ok").alias("verdict"), "source_table", "op", "ts_ms", row_key().alias("row_key")
+    )
+    return stack(accepted, quarantine.select("seq", "verdict"))
 
 
 def change_audit_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +69,8 @@ def change_audit_log(spark: SparkSession, folder: str) -> DataFrame:
 def changelog_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of every source table."""
     work = Workspace(spark, folder)
-    rows = changelog.changelog_compaction_job(work.new_run(), work.path("db_changes"), work.new_output(), work.new_output()).read()
+    output, topic = work.new_output(), work.new_output()
+    rows = changelog.changelog_compaction_job(work.new_run(), work.path("db_changes"), output, topic).read()
     return rows.withColumn("fields", fields_text(F.from_json("image", FIELDS))).drop("image")
 
 

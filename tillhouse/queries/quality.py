@@ -43,4 +43,5 @@ def late_row_windows(spark: SparkSession, folder: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The devices, SKUs and users heavy enough to skew jobs."""
     work = Workspace(spark, folder)
-    return quality.approx_hot_keys(quality.shuffle_keys(work.records(), work.changes("order_detail", "order_info")))
+    orders = work.changes("order_detail", "order_info", fields=["sku_id", "user_id"])
+    return quality.approx_hot_keys(quality.shuffle_keys(work.records(), orders))

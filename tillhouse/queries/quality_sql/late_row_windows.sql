@@ -1,6 +1,7 @@
 -- uses: page_views
 WITH arrivals AS (
-    SELECT ts - ts % 10000 AS start_ms, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+    SELECT ts - ts % 10000 AS start_ms,
+        max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
     FROM page_views
 )
 SELECT delay_ms, epoch_ms(start_ms)::VARCHAR AS stt, epoch_ms(start_ms + 10000)::VARCHAR AS edt,

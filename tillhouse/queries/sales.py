@@ -47,7 +47,8 @@ def order_line_retractions(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The orders whose header and lines disagree, or that lack one of the two."""
-    return orders.order_amount_reconciliation(Workspace(spark, folder).changes(*orders.LINE_TABLES))
+    work = Workspace(spark, folder)
+    return orders.order_amount_reconciliation(work.changes(*orders.LINE_TABLES, fields=orders.PART_FIELDS))
 
 
 def order_price_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +70,9 @@ def missed_payments(spark: SparkSession, folder: str) -> DataFrame:
 def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
     """Per SKU, the cart lines left unordered and untouched for a day or more before the newest change."""
     work = Workspace(spark, folder)
-    now_ms = work.changes().agg(F.max("ts_ms")).scalar()
-    return carts.abandoned_carts(work.changes(carts.CART_TABLE), work.table("dim_sku_info"), now_ms)
+    now_ms = work.changes(fields=()).agg(F.max("ts_ms")).scalar()
+    cart_changes = work.changes(carts.CART_TABLE, fields=carts.LINE_FIELDS)
+    return carts.abandoned_carts(cart_changes, work.table("dim_sku_info"), now_ms)
 
 
 def order_cancel_model(spark: SparkSession, folder: str, cutoff_ms: int = TRAINING_CUTOFF_MS) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: current_rows
 WITH headers AS (
-    SELECT image['id'] AS order_id, money['total_amount'] AS header_amount FROM current_rows WHERE source_table = 'order_info'
+    SELECT image['id'] AS order_id, money['total_amount'] AS header_amount FROM current_rows
+        WHERE source_table = 'order_info'
 ), lines AS (
     SELECT image['order_id'] AS order_id, sum(money['split_total_amount']) AS amount, count(*) AS all_ct,
         count(money['split_total_amount']) AS readable_ct

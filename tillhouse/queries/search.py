@@ -1,12 +1,10 @@
 """Word lists and search keywords."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.batch.tables import lexicon_load_job
-from tillhouse.operators.matching import lexicon_membership
 from tillhouse.plans import orders, search
-from tillhouse.plans.lexicon import build_lexicon, word_list
+from tillhouse.plans.lexicon import build_lexicon
 from tillhouse.plans.segmentation import segment_keywords
 from tillhouse.queries.workspace import Workspace
 from tillhouse.storage import stage
@@ -54,8 +52,7 @@ def trending_keywords(spark: SparkSession, folder: str) -> DataFrame:
 def banned_search_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every keyword phrase, and whether it is as a whole in the banned list."""
     work = Workspace(spark, folder)
-    phrases = work.views(mentioning="keyword").where(F.col("item_type") == "keyword").select("seq", "mid", F.col("item").alias("phrase"))
-    return lexicon_membership(phrases, F.col("phrase"), word_list(build_lexicon(work.table("word_files")), "banned"), "is_banned")
+    return search.banned_search_flags(work.views(mentioning="keyword"), build_lexicon(work.table("word_files")))
 
 
 def search_order_attribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ WITH RECURSIVE rests AS (
 ), cut AS (
     SELECT DISTINCT phrase, phrase AS rest, 0 AS pos, '' AS keyword FROM searches
     UNION ALL
-    SELECT phrase, rest[greatest(length(head), 1) + 1:], pos + if(head = '', 0, 1), head FROM cut JOIN heads USING (rest)
+    SELECT phrase, rest[greatest(length(head), 1) + 1:], pos + if(head = '', 0, 1), head FROM cut
+        JOIN heads USING (rest)
 )
 SELECT seq, pos, keyword, ts FROM searches JOIN cut USING (phrase) WHERE keyword != ''

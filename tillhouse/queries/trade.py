@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.batch.layers import trade_layer_job
 from tillhouse.queries.workspace import Workspace
 from tillhouse.sources.tables import partition_scan
-from tillhouse.streaming import carts, orders, refunds, revenue
-from tillhouse.streaming.traffic import payment_user_window_job
+from tillhouse.streaming import brands, carts, orders, refunds, revenue, users
 
 
 def _order_lines(work: Workspace) -> str:
@@ -16,7 +15,8 @@ def _order_lines(work: Workspace) -> str:
 def cart_add_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Every addition to a cart, with the quantity added."""
     work = Workspace(spark, folder)
-    return carts.cart_add_fact_job(work.new_run(), work.path("db_changes"), work.new_output()).changelog().drop("revision")
+    adds = carts.cart_add_fact_job(work.new_run(), work.path("db_changes"), work.new_output())
+    return adds.changelog().drop("revision")
 
 
 def cart_add_uu_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +34,9 @@ def cart_daily_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return database.table(carts.SNAPSHOT_TABLE).drop("stamps")
 
 
-def cart_partition_scan(spark: SparkSession, folder: str, first_day: str = "20250227", last_day: str = "20250302") -> DataFrame:
+def cart_partition_scan(
+    spark: SparkSession, folder: str, first_day: str = "20250227", last_day: str = "20250302"
+) -> DataFrame:
     """An inclusive range of day partitions of the cart lake table."""
     return partition_scan(cart_daily_snapshot(spark, folder), first_day, last_day)
 
@@ -48,7 +50,8 @@ def order_detail_fact(spark: SparkSession, folder: str) -> DataFrame:
 def order_cancel_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The order lines whose open order was cancelled."""
     work = Workspace(spark, folder)
-    return orders.order_cancel_fact_job(work.new_run(), work.path("db_changes"), _order_lines(work), work.new_output()).read()
+    inputs = work.path("db_changes"), _order_lines(work)
+    return orders.order_cancel_fact_job(work.new_run(), *inputs, work.new_output()).read()
 
 
 def payment_success_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +88,7 @@ def unpaid_order_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def payment_user_window(spark: SparkSession, folder: str) -> DataFrame:
     """Per 10 seconds, the users paying for the first time that day and for the first time ever."""
     work = Workspace(spark, folder)
-    return payment_user_window_job(work.new_run(), work.path("db_changes"), work.new_output()).read()
+    return users.payment_user_window_job(work.new_run(), work.path("db_changes"), work.new_output()).read()
 
 
 def province_order_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +113,7 @@ def brand_revenue_live_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue per brand, by the dimensions as the same change stream leaves them."""
     work = Workspace(spark, folder)
     inputs = map(work.path, ("db_changes", "routing_rules", "rule_changes"))
-    return revenue.brand_revenue_job(work.new_run(), *inputs, folder, work.new_output()).read()
+    return brands.brand_revenue_job(work.new_run(), *inputs, folder, work.new_output()).read()
 
 
 def trade_daily_summary(spark: SparkSession, folder: str) -> DataFrame:

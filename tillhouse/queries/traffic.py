@@ -7,13 +7,15 @@ from tillhouse.batch.layers import log_layer_job
 from tillhouse.models import recommendations
 from tillhouse.operators.joins import stack
 from tillhouse.plans import carts, journeys, orders, payments, traffic
-from tillhouse.plans.logs import PRODUCT_PAGE
+from tillhouse.plans.logs import PRODUCT_PAGE, QUARANTINE
 from tillhouse.queries.workspace import TRAINING_CUTOFF_MS, Workspace
 from tillhouse.sinks.topics import routed_topic
 from tillhouse.sources.logs import KNOWN_FIELDS
+from tillhouse.sources.messages import typed_payloads
 from tillhouse.sources.topics import read_topic
 from tillhouse.streaming import traffic as summaries
-from tillhouse.streaming.logs import QUARANTINE, log_split_job, new_visitor_repair_job
+from tillhouse.streaming.logs import log_split_job, new_visitor_repair_job
+from tillhouse.streaming.users import login_window_job, returning_users_job
 
 # For each split stream, the field of its own section that says most about a message.
 _DETAILS = {"err": "error_code", "start": "entry", "page": "item", "display": "item", "action": "action_id"}
@@ -31,9 +33,10 @@ def log_split(spark: SparkSession, folder: str) -> DataFrame:
     def messages(stream: str) -> DataFrame:
         return read_topic(spark, routed_topic(output, stream)).select("seq", F.lit(stream).alias("stream"), "payload")
 
-    typed = stack(*map(messages, _DETAILS)).select("seq", "stream", F.inline(F.array(F.from_json("payload", _SPLIT_MESSAGE))))
     detail = F.coalesce(*(F.when(F.col("stream") == stream, F.col(stream)[name]) for stream, name in _DETAILS.items()))
-    split = typed.select("seq", "stream", "pos", "common.mid", "common.is_new", "page.page_id", "ts", detail.alias("detail"))
+    split = typed_payloads(stack(*map(messages, _DETAILS)), _SPLIT_MESSAGE, "seq", "stream").select(
+        "seq", "stream", "pos", "common.mid", "common.is_new", "page.page_id", "ts", detail.alias("detail")
+    )
     return stack(split, messages(QUARANTINE).drop("payload")).fillna({"pos": 0})
 
 
@@ -64,13 +67,13 @@ def home_detail_uv_window(spark: SparkSession, folder: str) -> DataFrame:
 def login_window(spark: SparkSession, folder: str) -> DataFrame:
     """Per 10 seconds, the users on their first login of the day, and those back after eight days or more."""
     work = Workspace(spark, folder)
-    return summaries.login_window_job(work.new_run(), work.page_topic(), work.new_output()).read()
+    return login_window_job(work.new_run(), work.page_topic(), work.new_output()).read()
 
 
 def returning_users(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's first login of every day, with the gap since the last login day."""
     work = Workspace(spark, folder)
-    return summaries.returning_users_job(work.new_run(), work.path("app_log"), work.new_output()).read()
+    return returning_users_job(work.new_run(), work.path("app_log"), work.new_output()).read()
 
 
 def traffic_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +114,8 @@ def page_flow(spark: SparkSession, folder: str) -> DataFrame:
 
 def display_click_through(spark: SparkSession, folder: str) -> DataFrame:
     """Per SKU, how often an impression is followed directly by a view of that product."""
-    return journeys.display_click_through(Workspace(spark, folder).views(schema=f"{KNOWN_FIELDS}, displays array<string>"))
+    views = Workspace(spark, folder).views(schema=f"{KNOWN_FIELDS}, displays array<string>")
+    return journeys.display_click_through(views)
 
 
 def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,8 +124,12 @@ def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
     writes = work.staged_writes(*orders.LINE_TABLES, payments.PAYMENT_TABLE, carts.CART_TABLE)
     versions = orders.placed_line_versions(writes, "user_id")
     paid = payments.paid_versions(versions, payments.successful_payments(writes), work.table("dim_base_dic"))
-    facts = carts.cart_add_fact(writes), orders.current_lines(writes, "user_id"), paid.select("user_id", "payment.ts_ms")
-    return journeys.conversion_funnel(work.views(mentioning=PRODUCT_PAGE), *facts)
+    return journeys.conversion_funnel(
+        views=work.views(mentioning=PRODUCT_PAGE),
+        cart_adds=carts.cart_add_fact(writes),
+        lines=orders.current_lines(writes, "user_id"),
+        paid_lines=paid.select("user_id", "payment.ts_ms"),
+    )
 
 
 def device_user_identity(spark: SparkSession, folder: str) -> DataFrame:

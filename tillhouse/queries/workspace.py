@@ -1,6 +1,7 @@
 """What the query functions share."""
 
 import uuid
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +41,12 @@ class Workspace(TableFolder):
     def new_database(self) -> Database:
         return Database(self.spark, f"warehouse_{uuid.uuid4().hex[:12]}", self._scratch.new_path("database"))
 
-    def changes(self, *tables: str) -> DataFrame:
-        """The changes of the given source tables, or of all."""
-        return read_changes(self.table("db_changes"), tables or None)
+    def changes(self, *tables: str, fields: Sequence[str] | None = None) -> DataFrame:
+        """The changes of the given source tables, or of all; with all their fields, or only the given ones."""
+        return read_changes(self.table("db_changes"), tables or None, fields)
 
     def writes(self, *tables: str) -> DataFrame:
+        """The changes that the given source tables' facts are built from."""
         return read_writes(self.table("db_changes"), tables)
 
     def staged_writes(self, *tables: str) -> DataFrame:
@@ -52,6 +54,7 @@ class Workspace(TableFolder):
         return stage(self.writes(*tables))
 
     def records(self) -> DataFrame:
+        """The log records."""
         return log_records(self.table("app_log"))
 
     def views(self, mentioning: str | None = None, schema: str = KNOWN_FIELDS) -> DataFrame:

@@ -1,9 +1,14 @@
-"""Spark settings that the jobs count on."""
+"""Spark sessions with the settings that the jobs count on."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 TUNING = {
     # A default device id or a promoted SKU can hold a third of a join's rows. Let adaptive
     # execution split such a partition early, even when that costs the next step a shuffle.
@@ -30,6 +35,16 @@ def tune(spark: SparkSession, time_zone: str = "UTC") -> SparkSession:
 def build_session(name: str, settings: Mapping[str, str] | None = None, time_zone: str = "UTC") -> SparkSession:
     """Start or join a tuned session. The master and its resources are left to `spark-submit` or `settings`."""
     builder = SparkSession.builder.appName(name)
-    # Recording the Python call site of every column triples the time it takes to plan a micro-batch.
+    # Recording the Python call site of every column slows down the planning of each micro-batch.
     builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     return tune(builder.config(map=dict(settings or {})).getOrCreate(), time_zone)
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at the same time, so that one's last tasks do not leave the cluster idle.
+
+    Returns their results in order. If any fails, its error is raised once the others have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in started]

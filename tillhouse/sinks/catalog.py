@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tillhouse.storage import Location
 
 _PLAIN_NAME = re.compile("[a-z][a-z0-9_]{0,99}")
+_AT_ANY_DEPTH = "OPTIONS (recursiveFileLookup true)"
 
 
 def catalog_name(name: str) -> str:
@@ -44,9 +45,11 @@ class Database:
         return _literal(Location(self.spark, path).qualified())
 
     def full_name(self, table: str) -> str:
+        """The table's name as SQL spells it."""
         return f"{_identifier(self.name)}.{_identifier(catalog_name(table))}"
 
     def tables(self) -> list[str]:
+        """The names of the database's tables and views."""
         listed = self.spark.sql(f"SHOW TABLES IN {_identifier(self.name)}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
@@ -59,16 +62,23 @@ class Database:
 
     def create_table(self, table: str, schema: StructType, path: str, partition_by: str | None = None) -> None:
         """Register the Parquet files under `path` with a declared schema, unless the table exists."""
-        shape = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else "OPTIONS (recursiveFileLookup true)"
+        shape = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else _AT_ANY_DEPTH
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({schema.toDDL()}) "
             f"USING parquet {shape} LOCATION {self._location(path)}"
         )
 
     def drop_table(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
+        """Withdraw a registration, if there is one. A managed table is refused, as its files would go with it."""
+        name = self.full_name(table)
+        if not self.spark.catalog.tableExists(name):
+            return
+        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table, so dropping it would lose data")
+        self.spark.sql(f"DROP TABLE {name}")
 
     def replace_table(self, table: str, schema: StructType, path: str) -> None:
+        """Register a table, in place of any earlier registration of that name."""
         self.drop_table(table)
         self.create_table(table, schema, path)
 

@@ -5,58 +5,61 @@ and a job that repeats a commit after a failure finds it there and moves on. Lik
 checkpoints, this needs one writer per folder and a file system that renames atomically.
 """
 
-from __future__ import annotations
-
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.storage import Location, Scratch
 
+# What a job writes before its first micro-batch, which is commit 1.
 INITIAL_LOAD = 0
-ROLL_UP_AT = 8
+
+# How many folders of about one size are compacted into one.
+COMPACT_AT = 8
 
 _PREFIX = "commit="
 
 
 def commit_folder(folder: Location, commit_id: int) -> Location:
+    """Where a commit lies once it is published."""
     return folder / f"{_PREFIX}{commit_id}"
 
 
 def commit_ids(folder: Location) -> list[int]:
+    """The numbers of the commits in a folder, oldest first."""
     return sorted(int(name.removeprefix(_PREFIX)) for name in folder.names() if name.startswith(_PREFIX))
 
 
-def _publish(writer: DataFrameWriter, folder: Location, target: Location) -> None:
-    with Scratch(folder.spark, folder) as scratch:
-        draft = scratch.folder / "draft"
-        writer.save(draft.path)
-        draft.publish_as(target)
-
-
-def commit(writer: DataFrameWriter, folder: Location, commit_id: int) -> None:
+def commit(writer: DataFrameWriter, folder: Location, commit_id: int) -> Location:
     """Publish what `writer` writes as one commit of `folder`, unless that commit is already there."""
-    if not commit_folder(folder, commit_id).exists():
-        _publish(writer, folder, commit_folder(folder, commit_id))
+    target = commit_folder(folder, commit_id)
+    if not target.exists():
+        _publish(writer, folder, target)
+    return target
 
 
-def commit_each(writer: DataFrameWriter, column: str, folder: Location, commit_id: int) -> list[str]:
+def commit_each(writer: DataFrameWriter, column: str, folder: Location, commit_id: int) -> None:
     """Publish one commit in the subfolder `column=VALUE` for each value, from a single Spark job.
 
-    Returns the subfolders' names. Repeating it after a failure publishes just the missing commits.
+    Repeating it after a failure publishes just the missing commits.
     """
-    with Scratch(folder.spark, folder) as scratch:
-        draft = scratch.folder / "draft"
+    with Scratch(folder.spark, folder.path) as scratch:
+        draft = scratch / "draft"
         writer.partitionBy(column).save(draft.path)
-        parts = draft.names()
-        for part in parts:
+        for part in draft.names():
             target = commit_folder(folder / part, commit_id)
             if not target.exists():
                 (draft / part).publish_as(target)
-        return parts
+
+
+def _publish(writer: DataFrameWriter, folder: Location, target: Location) -> None:
+    with Scratch(folder.spark, folder.path) as scratch:
+        draft = scratch / "draft"
+        writer.save(draft.path)
+        draft.publish_as(target)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -64,19 +67,26 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
 
-class Segment(NamedTuple):
-    """The files that stand for the commits `first` to `last`, after being rolled up `tier` times."""
+def read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """The Parquet files in some folders; no rows if there are no folders."""
+    if not paths:
+        return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
+    return spark.read.schema(schema).parquet(*paths)
+
+
+class Part(NamedTuple):
+    """A folder that stands for the commits `first` to `last`, after `level` compactions."""
 
     first: int
     last: int
-    tier: int
+    level: int
     path: str
 
 
-class CommitLog:
-    """A Parquet table that grows by one commit per micro-batch.
+class AppendTable:
+    """A Parquet table that grows by one commit per micro-batch, and compacts its small files as it goes.
 
-    Whenever `ROLL_UP_AT` segments of one size have gathered, they are passed through `reduce`, sorted by
+    Whenever `COMPACT_AT` parts of one level have gathered, they are passed through `reduce`, sorted by
     `sort_by` and written as one. Readers therefore open few folders however long the job has run, and a
     row is rewritten only a logarithmic number of times. The commits stay, as the table's changelog.
     """
@@ -85,53 +95,51 @@ class CommitLog:
         self,
         folder: Location,
         schema: StructType,
-        sort_by: tuple[str, ...],
+        sort_by: Sequence[str],
         reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.folder = folder
         self.schema = schema
         self._sort_by = sort_by
         self._reduce = reduce
-        self._roll_ups = folder / "_rollups"
+        self._compacted = folder / "_compacted"
 
     def append(self, rows: DataFrame, commit_id: int) -> None:
+        """Add `rows` as one commit. Repeating a commit changes nothing."""
         commit(rows.select(*self.schema.names).write.format("parquet"), self.folder, commit_id)
-        self.roll_up(before=commit_id)
-
-    def segments(self, before: int | None = None) -> list[Segment]:
-        """The fewest segments that hold all commits, or all those numbered below `before`."""
-        found = [Segment(n, n, 0, commit_folder(self.folder, n).path) for n in commit_ids(self.folder)]
-        found += [Segment(*map(int, name.split("-")), (self._roll_ups / name).path) for name in self._roll_ups.names()]
-        chosen: list[Segment] = []
-        for segment in sorted(found, key=lambda segment: (segment.first, -segment.last)):
-            if (before is None or segment.last < before) and (not chosen or segment.first > chosen[-1].last):
-                chosen.append(segment)
+        self.compact(before=commit_id)
+
+    def parts(self, before: int | None = None) -> list[Part]:
+        """The fewest folders that hold all commits, or all those numbered below `before`."""
+        found = [Part(n, n, 0, commit_folder(self.folder, n).path) for n in commit_ids(self.folder)]
+        found += [Part(*map(int, name.split("-")), (self._compacted / name).path) for name in self._compacted.names()]
+        chosen: list[Part] = []
+        for part in sorted(found, key=lambda part: (part.first, -part.last)):
+            if (before is None or part.last < before) and (not chosen or part.first > chosen[-1].last):
+                chosen.append(part)
         return chosen
 
-    def read(self, segments: list[Segment] | None = None) -> DataFrame:
-        """The rows of the given segments; by default, of the whole log."""
-        segments = self.segments() if segments is None else segments
-        return read_folders(self.folder, self.schema, [segment.path for segment in segments])
+    def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
+        """The rows of the given parts; by default, of the whole table."""
+        parts = self.parts() if parts is None else parts
+        return read_folders(self.folder.spark, self.schema, [part.path for part in parts])
 
     def read_before(self, commit_id: int) -> DataFrame | None:
         """The rows of earlier commits; None if there are no such commits."""
-        segments = self.segments(before=commit_id)
-        return self.read(segments) if segments else None
+        parts = self.parts(before=commit_id)
+        return self.read(parts) if parts else None
 
     def read_commit(self, commit_id: int) -> DataFrame:
-        folder = commit_folder(self.folder, commit_id)
-        return read_folders(self.folder, self.schema, [folder.path] if folder.exists() else [])
-
-    def roll_up(self, before: int) -> None:
-        """Roll up commits below `before`. The newest stays apart, since its micro-batch may yet be repeated."""
-        while len(tail := self.segments(before)[-ROLL_UP_AT:]) == ROLL_UP_AT and tail[0].tier <= tail[-1].tier:
-            rows = self._reduce(self.read(tail)).repartitionByRange(*self._sort_by).sortWithinPartitions(*self._sort_by)
-            name = f"{tail[0].first}-{tail[-1].last}-{tail[-1].tier + 1}"
-            _publish(rows.write.format("parquet"), self.folder, self._roll_ups / name)
-
-
-def read_folders(table: Location, schema: StructType, paths: list[str]) -> DataFrame:
-    """The Parquet files in some folders of a table; no rows if there are no folders."""
-    if not paths:
-        return table.spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
-    return table.spark.read.schema(schema).parquet(*paths)
+        """The rows that one commit added."""
+        return read_folders(self.folder.spark, self.schema, [commit_folder(self.folder, commit_id).path])
+
+    def compact(self, before: int) -> None:
+        """Compact commits below `before`. The newest stays apart, since its micro-batch may yet be repeated."""
+        while True:
+            newest = self.parts(before)[-COMPACT_AT:]
+            if len(newest) < COMPACT_AT or newest[0].level > newest[-1].level:
+                return
+            rows = self._reduce(self.read(newest))
+            rows = rows.repartitionByRange(*self._sort_by).sortWithinPartitions(*self._sort_by)
+            name = f"{newest[0].first}-{newest[-1].last}-{newest[-1].level + 1}"
+            _publish(rows.write.format("parquet"), self.folder, self._compacted / name)

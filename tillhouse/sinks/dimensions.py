@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.values import translated
 from tillhouse.operators.keyed import latest
 from tillhouse.sinks.catalog import Database, catalog_name
-from tillhouse.sinks.commits import CommitLog, commit_each, read_folders
+from tillhouse.sinks.commits import AppendTable, commit_each, read_folders
 from tillhouse.storage import Location
 
 CELL = "sink_table string, row_key string, column_name string, cell_value string, ts_ms bigint, seq bigint"
 CELL_KEY = ("sink_table", "row_key", "column_name")
 
 # A cell without a name marks a delete, and hides every older cell of its row. This is SQL so that
-# catalog views and `dim_upsert` share one definition.
+# catalog views and `dim_upsert` share one definition. The window sees one row per column of a row.
 _CURRENT_CELLS = """
     SELECT sink_table, row_key, column_name, cell.cell_value
     FROM (
@@ -35,6 +36,12 @@ _CURRENT_CELLS = """
     WHERE column_name IS NOT NULL AND (deletion IS NULL OR cell > deletion)
 """
 
+_CURRENT_ROWS = f"""
+    SELECT row_key, map_from_entries(collect_list(struct(column_name, cell_value))) AS cells
+    FROM ({_CURRENT_CELLS})
+    GROUP BY row_key
+"""
+
 
 def dim_upsert(cells: DataFrame) -> DataFrame:
     """The cells in force after all the written `cells`, in whatever order they came."""
@@ -72,32 +79,26 @@ class DimensionStore:
             name: old[name] if name in old and old[name].rules == rules else Sink(rules, commit_id)
             for name, rules in rules_by_sink.items()
         }
-        if new == old or (self._records / str(commit_id)).exists():
+        record = self._records / str(commit_id)
+        if new == old or record.exists():
             return old
-        (self._records / str(commit_id)).write_text(json.dumps(new))
+        record.write_text(json.dumps(new))
         return new
 
-    @staticmethod
-    def _folder_name(name: str, sink: Sink) -> str:
-        return f"{catalog_name(name)}-{sink.built_at}"
-
-    def _log(self, name: str, sink: Sink) -> CommitLog:
-        folder = self.folder / f"table={self._folder_name(name, sink)}"
-        return CommitLog(folder, self.schema, CELL_KEY, lambda cells: latest(cells, CELL_KEY))
-
     def write(self, cells: DataFrame, commit_id: int) -> None:
         """Add cells to the tables that their `sink_table` names, all in one Spark job."""
         sinks = self.sinks(before=commit_id + 1)
-        folders = F.create_map(*(F.lit(text) for name, sink in sinks.items() for text in (name, self._folder_name(name, sink))))
-        placed = latest(cells, CELL_KEY).withColumn("table", folders.cast("map<string,string>")[F.col("sink_table")])
+        folders = {name: _folder_name(name, sink) for name, sink in sinks.items()}
+        placed = latest(cells, CELL_KEY).withColumn("table", translated(F.col("sink_table"), folders))
         commit_each(placed.dropna(subset=["table"]).write.format("parquet"), "table", self.folder, commit_id)
         for name, sink in sinks.items():
-            self._log(name, sink).roll_up(before=commit_id)
+            self._table(name, sink).compact(before=commit_id)
 
     def written_cells(self, only: str | None = None, before: int | None = None) -> DataFrame:
         """The stamped cells of all tables or of one, now or before a commit."""
-        logs = (self._log(name, sink) for name, sink in self.sinks(before).items() if only in (None, name))
-        return read_folders(self.folder, self.schema, [segment.path for log in logs for segment in log.segments(before)])
+        tables = (self._table(name, sink) for name, sink in self.sinks(before).items() if only in (None, name))
+        paths = [part.path for table in tables for part in table.parts(before)]
+        return read_folders(self.folder.spark, self.schema, paths)
 
     def cells(self, only: str | None = None) -> DataFrame:
         """The cells in force in all tables, or in one."""
@@ -111,9 +112,15 @@ class DimensionStore:
             database.drop_table(f"{name}_cells")
         for name, sink in sinks.items():
             if sink.built_at == commit_id or catalog_name(name) not in listed:
-                database.replace_table(f"{name}_cells", self.schema, self._log(name, sink).folder.create().path)
-                current = _CURRENT_CELLS.format(cells=database.full_name(f"{name}_cells"))
-                cells = "map_from_entries(collect_list(struct(column_name, cell_value)))"
-                database.replace_view(name, f"SELECT row_key, {cells} AS cells FROM ({current}) GROUP BY row_key")
+                database.replace_table(f"{name}_cells", self.schema, self._table(name, sink).folder.create().path)
+                database.replace_view(name, _CURRENT_ROWS.format(cells=database.full_name(f"{name}_cells")))
             else:
                 database.refresh(f"{name}_cells")
+
+    def _table(self, name: str, sink: Sink) -> AppendTable:
+        folder = self.folder / f"table={_folder_name(name, sink)}"
+        return AppendTable(folder, self.schema, CELL_KEY, lambda cells: latest(cells, CELL_KEY))
+
+
+def _folder_name(name: str, sink: Sink) -> str:
+    return f"{catalog_name(name)}-{sink.built_at}"

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.buckets import bucket_name
-from tillhouse.sinks.commits import commit_each
+from tillhouse.sinks.commits import commit_each, read_folders
 from tillhouse.sinks.snapshots import replace_table
 from tillhouse.storage import Location
 
@@ -14,7 +15,7 @@ ARCHIVE_FILE_BYTES = 128 * 1024 * 1024
 
 
 def day_partitioned_sink(lines: DataFrame, path: str, commit_id: int, file_bytes: int = ARCHIVE_FILE_BYTES) -> None:
-    """Append `lines` (`seq`, `day`, `payload`) as UTF-8 text under `day=VALUE`, in files of about `file_bytes` at most.
+    """Append `lines` (`seq`, `day`, `payload`) as UTF-8 text under `day=VALUE`, about `file_bytes` to a file.
 
     Spark limits files by lines, not by bytes. So each day's lines are mixed, which makes any long
     stretch of them about as wide as the day's average, and the limit is set for the widest day.
@@ -29,7 +30,7 @@ def day_partitioned_sink(lines: DataFrame, path: str, commit_id: int, file_bytes
 def read_day_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived lines as `day` and `payload`."""
     if not Location(spark, path).names():
-        return spark.createDataFrame([], "day string, payload string")
+        return read_folders(spark, StructType.fromDDL("day string, payload string"), [])
     return spark.read.schema("payload string, day string, commit bigint").text(path).select("day", "payload")
 
 

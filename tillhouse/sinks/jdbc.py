@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillhouse.sources.jdbc import is_derby, quoted
+from tillhouse.sources.jdbc import dialect, is_derby, quoted
 
 KEY_TEXT = "VARCHAR(255)"
 
@@ -42,11 +42,14 @@ def jdbc_upsert(
         return f"({stored} = {loaded(name)} OR {stored} IS NULL AND {loaded(name)} IS NULL)"
 
     key_types = ", ".join(f"{name} {KEY_TEXT}" for name in key if is_text[name])
-    rows.limit(0).write.jdbc(url, table, "append", properties | ({"createTableColumnTypes": key_types} if key_types else {}))
+    declaration = {"createTableColumnTypes": key_types} if key_types else {}
+    rows.limit(0).write.jdbc(url, table, "append", properties | declaration)
+
     flagged = entries.withColumn("is_tombstone", F.col("is_tombstone").cast("int"))
     flagged.repartition(connections).write.jdbc(url, side_table, "error", properties)
     with _transaction(spark, url, table, properties) as statement:
-        statement.executeUpdate(f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {side_table} WHERE {' AND '.join(map(same, key))})")
+        same_key = " AND ".join(map(same, key))
+        statement.executeUpdate(f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {side_table} WHERE {same_key})")
         # DISTINCT undoes a task that was retried after it had already loaded its rows.
         statement.executeUpdate(
             f"INSERT INTO {table} ({', '.join(quoted(spark, url, name) for name in rows.columns)}) "
@@ -62,7 +65,7 @@ def _transaction(spark: SparkSession, url: str, table: str, properties: Mapping[
     jvm = spark._jvm
     settings = jvm.PythonUtils.toScalaMap({**properties, "url": url, "dbtable": table})
     options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")(settings)
-    connection = getattr(jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url).createConnectionFactory(options).apply(-1)
+    connection = dialect(spark, url).createConnectionFactory(options).apply(-1)
     try:
         connection.setAutoCommit(False)
         yield connection.createStatement()

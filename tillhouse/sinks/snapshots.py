@@ -1,12 +1,12 @@
 """Tables that are replaced whole, or one day at a time. The newest commit is the table."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.session import run_together
 from tillhouse.sinks.commits import commit, commit_each, commit_folder, commit_ids, conform, read_folders
 from tillhouse.storage import Location
 
@@ -18,24 +18,24 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     """
     folder = Location(rows.sparkSession, path)
     commit_id = max(commit_ids(folder), default=0) + 1
-    commit(rows.write.format("parquet").partitionBy(*partition_by), folder, commit_id)
-    return read_folders(folder, rows.schema, [commit_folder(folder, commit_id).path]).select(*rows.columns)
+    written = commit(rows.write.format("parquet").partitionBy(*partition_by), folder, commit_id)
+    return read_folders(folder.spark, rows.schema, [written.path]).select(*rows.columns)
 
 
-def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def replace_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """`replace_table` for each named table, in the subfolder of that name. The writes share the cluster."""
-    spark = next(iter(tables.values())).sparkSession
-    write = inheritable_thread_target(spark)(lambda name: replace_table(tables[name], f"{folder}/{name}"))
-    with ThreadPoolExecutor(len(tables)) as pool:
-        return dict(zip(tables, pool.map(write, tables)))
+    writes = [partial(replace_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return dict(zip(tables, run_together(spark, writes)))
 
 
 def read_replaced_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """What `replace_table` last stored at `path`."""
     folder = Location(spark, path)
-    if not (commits := commit_ids(folder)):
+    commits = commit_ids(folder)
+    if not commits:
         raise FileNotFoundError(f"no table has been stored at {path}")
-    return (spark.read.schema(schema) if schema else spark.read).parquet(commit_folder(folder, commits[-1]).path)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(commit_folder(folder, commits[-1]).path)
 
 
 class DayTable:
@@ -53,20 +53,23 @@ class DayTable:
         return [name.partition("=")[2] for name in self.folder.names()]
 
     def next_commit_id(self) -> int:
+        """The number under which a batch job writes next."""
         return max((n for day in self._days() for n in commit_ids(self._day_folder(day))), default=0) + 1
 
     def locations(self, days: Iterable[str] | None = None, before: int | None = None) -> dict[str, str]:
         """Where each stored day's rows lie now, or lay before a commit."""
         found = {}
         for day in self._days() if days is None else days:
-            if commits := [n for n in commit_ids(self._day_folder(day)) if before is None or n < before]:
+            commits = [n for n in commit_ids(self._day_folder(day)) if before is None or n < before]
+            if commits:
                 found[day] = commit_folder(self._day_folder(day), commits[-1]).path
         return found
 
     def read(self, days: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all days or of the given ones, now or before a commit."""
         paths = self.locations(days, before).values()
         if not paths:
-            return read_folders(self.folder, self.schema, [])
+            return read_folders(self.folder.spark, self.schema, [])
         reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*self.schema.names)
 

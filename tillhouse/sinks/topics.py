@@ -9,9 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named
 from tillhouse.sinks.commits import commit, commit_each
-from tillhouse.sources.topics import kafka_address
+from tillhouse.sources.topics import SEQ_HEADER, KafkaTopic, kafka_topic
 from tillhouse.storage import Location
 
 
@@ -20,33 +19,35 @@ def json_payload(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns)).alias("payload")
 
 
-def _stamped(messages: DataFrame, *extra: str) -> DataFrame:
-    key = F.col("key") if "key" in messages.columns else F.lit(None)
-    arrival = F.current_timestamp().alias("arrived_at")
-    return messages.select(F.col("seq").cast("bigint"), arrival, key.cast("string").alias("key"), "payload", *extra)
-
-
-def to_kafka(messages: DataFrame, topic: Column) -> DataFrame:
-    """Messages as the records that Spark's Kafka sink takes."""
-    return _stamped(messages.withColumn("topic", topic), "topic").select("topic", "key", F.col("payload").alias("value"))
-
-
-def _send(records: DataFrame, servers: str) -> None:
-    records.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
-
-
 def create_topic(spark: SparkSession, location: str) -> None:
     """Let readers subscribe to a folder topic before its first message. Kafka's topics are left to the broker."""
-    if not kafka_address(location):
+    if not kafka_topic(location):
         Location(spark, location).create()
 
 
 def topic_sink(messages: DataFrame, location: str, commit_id: int) -> None:
-    """Append messages (`seq`, `payload` and perhaps `key`) to one topic."""
-    if address := kafka_address(location):
-        _send(to_kafka(messages, F.lit(address[1])), address[0])
+    """Append messages (`seq`, `payload`, and perhaps `key` and `subject`) to one topic."""
+    if kafka := kafka_topic(location):
+        _send(messages.withColumn("topic", F.lit(kafka.name)), kafka)
     else:
-        commit(_stamped(messages).write.format("parquet"), Location(messages.sparkSession, location), commit_id)
+        commit(_completed(messages).write.format("parquet"), Location(messages.sparkSession, location), commit_id)
+
+
+def routed_sink(messages: DataFrame, location: str, commit_id: int) -> None:
+    """Append each message to the topic under `location` that its `topic` column names, in one pass."""
+    if kafka := kafka_topic(location):
+        _send(messages.withColumn("topic", F.concat(F.lit(kafka.name), "topic")), kafka)
+    else:
+        writer = _completed(messages, "topic").write.format("parquet")
+        commit_each(writer, "topic", Location(messages.sparkSession, location), commit_id)
+
+
+def routed_topic(location: str, name: str) -> str:
+    """Where `routed_sink` puts the topic `name`. The topic part of a Kafka location is a prefix."""
+    if not kafka_topic(location):
+        return f"{location}/topic={name}"
+    address, question_mark, options = location.partition("?")
+    return f"{address}{name}{question_mark}{options}"
 
 
 def upsert_sink(entries: DataFrame, key: Sequence[str], location: str, commit_id: int) -> None:
@@ -54,20 +55,30 @@ def upsert_sink(entries: DataFrame, key: Sequence[str], location: str, commit_id
 
     A message's `seq` is its commit's number, which is all the order that a reader needs within a key.
     """
-    row = F.when(~F.col("is_tombstone"), json_payload(*entries.drop("is_tombstone").columns))
-    messages = entries.select(*named(seq=F.lit(commit_id), key=F.to_json(F.struct(*key)), payload=row))
+    messages = entries.select(
+        F.lit(commit_id).alias("seq"),
+        F.to_json(F.struct(*key)).alias("key"),
+        F.when(~F.col("is_tombstone"), json_payload(*entries.drop("is_tombstone").columns)).alias("payload"),
+    )
     topic_sink(messages, location, commit_id)
 
 
-def routed_sink(messages: DataFrame, location: str, commit_id: int) -> None:
-    """Append each message to the topic under `location` that its `topic` column names, in one pass."""
-    if address := kafka_address(location):
-        _send(to_kafka(messages, F.concat(F.lit(address[1]), "topic")), address[0])
-    else:
-        writer = _stamped(messages, "topic").write.format("parquet")
-        commit_each(writer, "topic", Location(messages.sparkSession, location), commit_id)
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """Messages with a `topic` as the records that Spark's Kafka sink takes."""
+    seq = F.struct(F.lit(SEQ_HEADER).alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
+    records = _completed(messages, "topic")
+    return records.select("topic", "key", F.col("payload").alias("value"), F.array(seq).alias("headers"))
 
 
-def routed_topic(location: str, name: str) -> str:
-    """Where `routed_sink` puts the topic `name`. The topic part of a Kafka location is a prefix."""
-    return f"{location}{name}" if kafka_address(location) else f"{location}/topic={name}"
+def _send(messages: DataFrame, kafka: KafkaTopic) -> None:
+    to_kafka(messages).write.format("kafka").options(**kafka.options).save()
+
+
+def _completed(messages: DataFrame, *kept: str) -> DataFrame:
+    """The columns of a stored message, with null for the optional ones that `messages` lacks."""
+    optional = (
+        (F.col(name) if name in messages.columns else F.lit(None)).cast("string").alias(name)
+        for name in ("key", "subject")
+    )
+    arrival = F.current_timestamp().alias("arrived_at")
+    return messages.select(F.col("seq").cast("bigint"), arrival, *optional, "payload", *kept)

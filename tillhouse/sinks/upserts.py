@@ -1,4 +1,4 @@
-"""Keyed tables on plain Parquet.
+"""Keyed tables on plain Parquet, which has no MERGE.
 
 A micro-batch appends only the rows that it changed, and readers keep the newest row of each key.
 The cost of a write thus depends on the batch and not on the table, and the table doubles as a
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import fetch, stack
 from tillhouse.operators.keyed import latest
-from tillhouse.sinks.commits import CommitLog, conform
+from tillhouse.sinks.commits import AppendTable, conform
 from tillhouse.storage import Location
 
 _BOOKKEEPING = "commit_id bigint, is_tombstone boolean"
@@ -49,42 +49,52 @@ class Layout:
 
 def written_rows(entries: DataFrame) -> DataFrame:
     """Changelog entries without the tombstones. A row that was written later has a greater `revision`."""
-    return entries.where(~F.col("is_tombstone")).withColumn("revision", F.col("commit_id")).drop("commit_id", "is_tombstone")
+    rows = entries.where(~F.col("is_tombstone"))
+    return rows.withColumn("revision", F.col("commit_id")).drop("commit_id", "is_tombstone")
 
 
 class UpsertTable:
     """The keyed table in the folder `path`."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
+        self.path = path
         self.layout = layout
         self.schema = StructType.fromDDL(layout.columns)
-        self.log = CommitLog(Location(spark, path), StructType.fromDDL(layout.changelog_columns), layout.key, self._thin)
+        entry_schema = StructType.fromDDL(layout.changelog_columns)
+        self._entries = AppendTable(Location(spark, path), entry_schema, layout.key, self._drop_superseded)
+        self._layout_file = Location(spark, path) / _LAYOUT_FILE
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> UpsertTable:
         """A table that has been written to, by the layout stored with it."""
-        stored = json.loads((Location(spark, path) / _LAYOUT_FILE).read_text())
+        layout_file = Location(spark, path) / _LAYOUT_FILE
+        if not layout_file.exists():
+            raise FileNotFoundError(f"no keyed table has been written at {path}")
+        stored = json.loads(layout_file.read_text())
         fields = {name: tuple(value) if isinstance(value, list) else value for name, value in stored.items()}
         return cls(spark, path, Layout(**fields))
 
-    @property
-    def path(self) -> str:
-        return self.log.folder.path
-
     def upsert(self, rows: DataFrame, commit_id: int, deleted: DataFrame | None = None) -> None:
         """Insert or replace `rows`, and delete the keys of `deleted`. Repeating a commit changes nothing.
 
-        Unless the layout has a version, each key may occur only once.
+        Without a version in the layout, each key may occur only once. With one, nothing can be deleted,
+        as a tombstone has no version: such a table marks its dead rows and hides them with `served`.
         """
-        if not (self.log.folder / _LAYOUT_FILE).exists():
-            (self.log.folder / _LAYOUT_FILE).write_text(json.dumps(asdict(self.layout)))
+        if deleted is not None and self.layout.version:
+            raise ValueError(f"{self.path} is versioned, so its rows cannot be deleted")
+        if not self._layout_file.exists():
+            self._layout_file.write_text(json.dumps(asdict(self.layout)))
         rows = conform(rows, self.schema)
         if self.layout.version and not self.layout.keeps_versions:
             rows = latest(rows, self.layout.key, self.layout.version)
         entries = rows.withColumn("is_tombstone", F.lit(False))
         if deleted is not None:
             entries = stack(entries, deleted.select(*self.layout.key, F.lit(True).alias("is_tombstone")))
-        self.log.append(entries.withColumn("commit_id", F.lit(commit_id).cast("bigint")), commit_id)
+        self._entries.append(entries.withColumn("commit_id", F.lit(commit_id).cast("bigint")), commit_id)
+
+    def has_commits(self, before: int) -> bool:
+        """Whether anything was committed before the given commit."""
+        return bool(self._entries.parts(before))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows as the table serves them: all, or those that match `keys`."""
@@ -96,24 +106,23 @@ class UpsertTable:
         With `keys`, which holds some of the key columns, only the matching ones. With `before`, as
         they stood before that commit.
         """
-        segments = self.log.segments(before)
-        entries = self.log.read(segments)
+        parts = self._entries.parts(before)
+        entries = self._entries.read(parts)
         if keys is not None:
             entries = fetch(entries, keys)
-        if len(segments) > 1 or self.layout.keeps_versions:
+        if len(parts) > 1 or self.layout.keeps_versions:
             entries = latest(entries, self.layout.key, (*self.layout.version, "commit_id"))
         return entries.where(~F.col("is_tombstone")).select(*self.schema.names)
 
     def changelog(self, before: int | None = None) -> DataFrame:
         """The written rows that readers choose from, superseded ones included. See `written_rows`."""
-        return written_rows(self.log.read(self.log.segments(before)))
+        return written_rows(self._entries.read(self._entries.parts(before)))
 
     def committed(self, commit_id: int) -> DataFrame:
         """The rows that one commit wrote. See `written_rows`."""
-        return written_rows(self.log.read_commit(commit_id))
+        return written_rows(self._entries.read_commit(commit_id))
 
-    def _thin(self, entries: DataFrame) -> DataFrame:
-        """Drop the entries that no reader would choose any more."""
+    def _drop_superseded(self, entries: DataFrame) -> DataFrame:
         if self.layout.keeps_versions:
             return latest(entries, (*self.layout.key, *self.layout.version), ["commit_id"])
         return latest(entries, self.layout.key, (*self.layout.version, "commit_id"))

@@ -2,6 +2,7 @@
 
 A change has `seq`, `op` (r snapshot, c insert, u update, d delete), `source_table`, the event time
 `ts_ms`, and the row `before` and `after` it. Its `image` is `before` for a delete and `after` otherwise.
+The readers work on streams and on tables alike.
 """
 
 from collections.abc import Iterable, Sequence
@@ -12,15 +13,16 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import named
 from tillhouse.functions.payloads import FIELDS
 from tillhouse.functions.values import epoch_millis
-from tillhouse.sources.messages import json_table, may_mention
-
-ENVELOPE = f"op string, before {FIELDS}, after {FIELDS}, source {FIELDS}, ts_ms string"
+from tillhouse.sources.messages import json_table, may_be_about
 
 ANY_OP = ("r", "c", "u", "d")
 WRITES = ("r", "c", "u")
 INSERTS = ("c",)
 UPDATES = ("u",)
 
+# A row is identified within its table by the first of these that it has.
+KEY_FIELDS = ("id", "dic_code")
+
 # The fields of each source table that facts are built from, and those whose earlier value matters too.
 FACT_FIELDS = {
     "cart_info": "id user_id sku_id sku_name sku_num is_ordered create_time operate_time",
@@ -37,6 +39,19 @@ FACT_FIELDS = {
 }
 WATCHED_FIELDS = ("order_status", "payment_status", "refund_status", "sku_num")
 
+_SOURCE = "struct<db string, table string, server_id string>"
+
+
+def _envelope(before: str, after: str, source: str = _SOURCE) -> str:
+    return f"op string, before {before}, after {after}, source {source}, ts_ms string"
+
+
+def _text_struct(names: Iterable[str]) -> str:
+    return "struct<" + ", ".join(f"{name} string" for name in dict.fromkeys(names)) + ">"
+
+
+WHOLE_ENVELOPE = _envelope(before=FIELDS, after=FIELDS, source=FIELDS)
+
 
 def cdc_row_image() -> Column:
     """The row that a change is about."""
@@ -50,59 +65,68 @@ def field(name: str) -> Column:
 
 def row_key() -> Column:
     """What identifies the row within its table: `id`, or `dic_code` in the code dictionary."""
-    return F.coalesce(field("id"), field("dic_code"))
+    return F.coalesce(*map(field, KEY_FIELDS))
 
 
-def judge_changes(messages: DataFrame, strict: bool = False, envelope: str = ENVELOPE) -> DataFrame:
+def validate_changes(messages: DataFrame, envelope: str = WHOLE_ENVELOPE, strict: bool = False) -> DataFrame:
     """Every message with its envelope's columns, and a `verdict`: 'ok', or the first reason it is no change."""
     body, op = F.col("body"), F.col("op")
-    typed = json_table(messages, envelope, strict).withColumns(
-        {
-            **{name: body[name] for name in ("op", "before", "after", "source")},
-            "source_table": body["source"]["table"],
-            "ts_ms": epoch_millis(body["ts_ms"]),
-        }
+    typed = json_table(messages, envelope, strict).select(
+        "*",
+        "body.op",
+        "body.before",
+        "body.after",
+        "body.source",
+        body["source"]["table"].alias("source_table"),
+        epoch_millis(body["ts_ms"]).alias("ts_ms"),
     )
+    lacks_image = F.when(op == "d", F.col("before").isNull()).otherwise(F.col("after").isNull())
     verdict = (
         F.when(F.col("payload").isNull(), "tombstone")
         .when(body.isNull(), "not_object")
         .when(op.isNull() | ~op.isin(*ANY_OP), "bad_op")
         .when(F.col("source_table").isNull(), "no_table")
         .when(F.col("ts_ms").isNull(), "bad_time")
-        .when(F.when(op == "d", F.col("before").isNull()).otherwise(F.col("after").isNull()), "no_image")
+        .when(lacks_image, "no_image")
         .otherwise("ok")
     )
     return typed.withColumn("verdict", verdict).drop("body")
 
 
-def _valid(messages: DataFrame, tables: Sequence[str] | None, strict: bool, envelope: str) -> DataFrame:
-    messages = messages.select("seq", "payload")
+def _valid_changes(messages: DataFrame, tables: Sequence[str] | None, envelope: str, strict: bool) -> DataFrame:
     if tables is not None and not strict:
-        messages = may_mention(messages, tables)
-    changes = judge_changes(messages, strict, envelope).where(F.col("verdict") == "ok").drop("verdict")
+        messages = may_be_about(messages, tables)
+    validated = validate_changes(messages.select("seq", "payload"), envelope, strict)
+    changes = validated.where(F.col("verdict") == "ok").drop("verdict")
     return changes if tables is None else changes.where(F.col("source_table").isin(*tables))
 
 
-def read_changes(messages: DataFrame, tables: Sequence[str] | None = None, strict: bool = False) -> DataFrame:
+def read_changes(
+    messages: DataFrame, tables: Sequence[str] | None = None, fields: Sequence[str] | None = None, strict: bool = False
+) -> DataFrame:
     """The changes among `messages`, of all tables or only of `tables`, each still with its `payload`.
 
-    The images and `source` are maps of text, so that fields nobody declared survive.
+    The images are maps of text, so that fields nobody declared survive. Given `fields`, they are structs of
+    just those and the `KEY_FIELDS`, which cost much less to parse. When `strict`, a message that is no
+    JSON object fails the job instead of being skipped.
     """
-    return _valid(messages, tables, strict, ENVELOPE).withColumn("image", cdc_row_image())
+    image = FIELDS if fields is None else _text_struct([*KEY_FIELDS, *fields])
+    return _valid_changes(messages, tables, _envelope(image, image), strict).withColumn("image", cdc_row_image())
 
 
-def read_writes(messages: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """What facts are built from: the changes of `tables` that are no deletes, with only their `FACT_FIELDS`.
+def read_envelopes(messages: DataFrame) -> DataFrame:
+    """The changes with only the keys of their images, for jobs that pass payloads on without looking inside."""
+    return read_changes(messages, fields=())
 
-    The images are structs, which cost less than maps to parse and to store, and which Spark prunes.
-    """
 
-    def texts(names: Iterable[str]) -> str:
-        return "struct<" + ", ".join(f"{name} string" for name in dict.fromkeys(names)) + ">"
+def read_writes(messages: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """What facts are built from: the changes of `tables` that are no deletes.
 
-    after = texts(name for table in tables for name in FACT_FIELDS[table].split())
-    envelope = f"op string, before {texts(WATCHED_FIELDS)}, after {after}, source {texts(['table'])}, ts_ms string"
-    writes = _valid(messages, tables, False, envelope).where(F.col("op") != "d")
+    The `image` has the tables' `FACT_FIELDS`, and `before` has the `WATCHED_FIELDS`.
+    """
+    after = _text_struct(name for table in tables for name in FACT_FIELDS[table].split())
+    changes = _valid_changes(messages, tables, _envelope(_text_struct(WATCHED_FIELDS), after), strict=False)
+    writes = changes.where(F.col("op") != "d")
     return writes.select("seq", "op", "source_table", "ts_ms", "before", F.col("after").alias("image"))
 
 

@@ -19,7 +19,9 @@ def log_file_ingest(spark: SparkSession, folder: str, max_bytes: int | None = No
     # Spark reports the name as it stands in a URI, where a plus is not a space.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return reader.text(folder).select(
-        file_name.alias("file_name"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("payload")
+        file_name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("payload"),
     )
 
 

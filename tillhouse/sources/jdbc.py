@@ -4,6 +4,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Filters on the result stay in Spark, because a database may compare text without regard to case or padding.
+_SCAN_PROPERTIES = {"fetchsize": "10000", "pushDownPredicate": "false"}
+
 
 def jdbc_scan(
     spark: SparkSession,
@@ -18,7 +21,7 @@ def jdbc_scan(
     Without `split_by` one task reads it all, which suits rule tables. With it, up to `splits` tasks
     each read a range of that text or numeric result column.
     """
-    table, properties = f"({query}) scanned", {"fetchsize": "10000", **(properties or {})}
+    table, properties = f"({query}) scanned", {**_SCAN_PROPERTIES, **(properties or {})}
     if split_by is None:
         return spark.read.jdbc(url, table, properties=properties)
     column = quoted(spark, url, split_by)
@@ -27,12 +30,18 @@ def jdbc_scan(
 
 
 def is_derby(url: str) -> bool:
+    """Whether `url` is that of the embedded database that ships with Spark, whose SQL has gaps."""
     return url.startswith("jdbc:derby:")
 
 
+def dialect(spark: SparkSession, url: str):
+    """Spark's `JdbcDialect` for the database at `url`."""
+    return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
+
+
 def quoted(spark: SparkSession, url: str, name: str) -> str:
     """A column name as the database at `url` quotes it."""
-    return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url).quoteIdentifier(name)
+    return dialect(spark, url).quoteIdentifier(name)
 
 
 def _range_bounds(

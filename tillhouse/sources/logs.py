@@ -1,7 +1,8 @@
 """Records of the apps' behaviour log.
 
 A log record is a message whose payload is one JSON object with a device id and an event time. It
-reports either an app start or, without a `start` section, a page view.
+reports either an app start or, without a `start` section, a page view. The readers work on streams
+and on tables alike.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,28 +10,24 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.payloads import FIELDS
 from tillhouse.functions.values import blank_to_null, epoch_millis, is_blank, whole_number
-from tillhouse.sources.messages import json_table
+from tillhouse.sources.messages import json_table, typed_payloads
 
 # The fields that the warehouse computes with; the parser skips everything else.
-KNOWN_FIELDS = """
+PAGE_VIEW = """
     common struct<mid string, uid string, is_new string, vc string, ch string, ar string>,
     page struct<page_id string, last_page_id string, item string, item_type string, during_time string>,
-    start struct<entry string>, err struct<error_code string>, ts string"""
+    ts string"""
+KNOWN_FIELDS = f"{PAGE_VIEW}, start struct<entry string>, err struct<error_code string>"
 
 # Every section with every field. List elements stay JSON text, so that an odd one spoils no other.
-WHOLE_RECORD = f"""
-    common {FIELDS}, page {FIELDS}, start {FIELDS}, err {FIELDS},
-    displays array<string>, actions array<string>, ts string"""
+WITHOUT_LISTS = f"common {FIELDS}, page {FIELDS}, start {FIELDS}, err {FIELDS}, ts string"
+WHOLE_RECORD = f"{WITHOUT_LISTS}, displays array<string>, actions array<string>"
 
 
-def log_lines(messages: DataFrame, schema: str = KNOWN_FIELDS) -> DataFrame:
-    """Every message with its sections, their known fields as typed columns, and the flag `is_record`.
-
-    An empty `uid` becomes null: either way, nobody is signed in.
-    """
-    sections = json_table(messages.select("seq", "payload"), schema).select("seq", "payload", "body.*")
+def _with_typed_fields(sections: DataFrame) -> DataFrame:
+    """Add the known fields as columns. An empty `uid` becomes null: either way, nobody is signed in."""
     common, page = F.col("common"), F.col("page")
-    typed = sections.withColumns(
+    return sections.withColumns(
         {
             "ts": epoch_millis(F.col("ts")),
             "uid": blank_to_null(common["uid"]),
@@ -39,16 +36,29 @@ def log_lines(messages: DataFrame, schema: str = KNOWN_FIELDS) -> DataFrame:
             **{name: page[name] for name in ("page_id", "last_page_id", "item", "item_type")},
         }
     )
-    return typed.withColumn("is_record", ~is_blank("mid") & F.col("ts").isNotNull())
+
+
+def log_lines(messages: DataFrame, schema: str = KNOWN_FIELDS) -> DataFrame:
+    """Every raw message with its sections, their known fields as typed columns, and the flag `is_record`."""
+    sections = json_table(messages.select("seq", "payload"), schema).select("seq", "payload", "body.*")
+    return _with_typed_fields(sections).withColumn("is_record", ~is_blank("mid") & F.col("ts").isNotNull())
 
 
 def log_records(messages: DataFrame, schema: str = KNOWN_FIELDS) -> DataFrame:
+    """The `log_lines` that are records."""
     return log_lines(messages, schema).where("is_record").drop("is_record")
 
 
 def is_page_view() -> Column:
+    """Whether a log record is a page view, and not an app start."""
     return F.col("start").isNull()
 
 
 def page_views(messages: DataFrame, schema: str = KNOWN_FIELDS) -> DataFrame:
+    """The `log_records` that are page views."""
     return log_records(messages, schema).where(is_page_view())
+
+
+def read_page_topic(messages: DataFrame) -> DataFrame:
+    """The page views in the page topic of the log split, which has checked them and repaired `is_new`."""
+    return _with_typed_fields(typed_payloads(messages, PAGE_VIEW, "seq")).drop("common", "page")

@@ -9,16 +9,31 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.payloads import framed_json, sole_object
 
+# Searching a payload for more texts than this takes about as long as parsing it.
+_MAX_SEARCHED_TEXTS = 16
+
 
 def may_mention(messages: DataFrame, texts: Sequence[str]) -> DataFrame:
-    """The messages that can hold one of `texts` as a JSON string; a cheap test that spares the others the parser.
+    """Leave out messages that cannot hold one of `texts` as a JSON string, which spares them the parser.
 
-    Such a message spells the text in quotes, unless it uses an escape sequence.
+    A message that does hold one spells it in quotes, unless it uses an escape sequence.
     """
+    if len(texts) > _MAX_SEARCHED_TEXTS:
+        return messages
     marks = [*(f'"{text}"' for text in texts), "\\"]
     return messages.where(reduce(or_, (F.col("payload").contains(mark) for mark in marks)))
 
 
+def may_be_about(messages: DataFrame, subjects: Sequence[str]) -> DataFrame:
+    """Leave out messages that are known to be about none of `subjects`.
+
+    The test of the `subject` column reaches the Parquet scan, which then skips the files of other subjects.
+    """
+    if "subject" in messages.columns:
+        messages = messages.where(F.col("subject").isNull() | F.col("subject").isin(*subjects))
+    return may_mention(messages, subjects)
+
+
 def json_table(messages: DataFrame, schema: str, strict: bool = False) -> DataFrame:
     """Add `body`: the payload read with `schema`, or null unless it is exactly one JSON object.
 
@@ -42,7 +57,10 @@ def parse_or_quarantine(messages: DataFrame, schema: str, strict: bool = False)
     return parsed.where(F.col("body").isNotNull()), parsed.where(F.col("body").isNull()).drop("body")
 
 
-def typed_payloads(messages: DataFrame, schema: str) -> DataFrame:
-    """The payloads of a topic that one of the warehouse's own jobs wrote, as typed columns."""
+def typed_payloads(messages: DataFrame, schema: str, *kept: str) -> DataFrame:
+    """The payloads of a topic that one of the warehouse's own jobs wrote, as typed columns after those `kept`.
+
+    These need none of the precautions of `json_table`. One that does not fit its schema fails the job.
+    """
     payloads = messages.where(F.col("payload").isNotNull())
-    return payloads.select(F.inline(F.array(F.from_json("payload", schema, {"mode": "FAILFAST"}))))
+    return payloads.select(*kept, F.inline(F.array(F.from_json("payload", schema, {"mode": "FAILFAST"}))))

@@ -26,6 +26,9 @@ SCHEMAS = {
 
 DIMENSIONS = tuple(name for name in SCHEMAS if name.startswith("dim_"))
 
+# The category table holds three levels whose ids overlap. In the others, the first column is the key.
+KEYED_DIMENSIONS = tuple(name for name in DIMENSIONS if name != "dim_base_category")
+
 
 def read_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """The Parquet table at `path`, with the schema declared for its kind if there is one."""
@@ -74,5 +77,7 @@ def partition_scan(table: DataFrame, first_day: str, last_day: str, column: str
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The exact number of rows of each table, empty ones included."""
-    counts = (rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_ct")) for name, rows in tables.items())
+    counts = (
+        rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_ct")) for name, rows in tables.items()
+    )
     return reduce(DataFrame.unionByName, counts)

@@ -1,43 +1,66 @@
 """Topics: append-only logs of text messages.
 
-A topic is a Parquet file, a folder of Parquet files, or `kafka://servers/topic`. Either way its rows
-have the columns of `MESSAGE`. `seq` is a message's unique position in arrival order, and a null
-`payload` is a tombstone.
+A topic is a Parquet file, a folder of Parquet files, or `kafka://servers/topic?option=value`. Either way
+its rows have the columns of `MESSAGE`:
+
+seq: the message's position in arrival order.
+key: optional; what a keyed topic is compacted and partitioned by.
+subject: optional; the source table that the message is about, so that readers can skip it unparsed.
+payload: the text; null for a tombstone.
 """
 
+from typing import NamedTuple
+from urllib.parse import parse_qsl, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.storage import Location
 
-MESSAGE = "seq bigint, arrived_at timestamp, key string, payload string"
+MESSAGE = "seq bigint, arrived_at timestamp, key string, subject string, payload string"
+
+SEQ_HEADER = "tillhouse.seq"
 
-_KAFKA = "kafka://"
 _KAFKA_PARTITION_BITS = 16
+_KAFKA_READ_OPTIONS = {"startingOffsets": "earliest", "includeHeaders": "true"}
+
+
+class KafkaTopic(NamedTuple):
+    """A topic's name, and the options with which Spark's Kafka connector reaches it."""
+
+    name: str
+    options: dict[str, str]
 
+    @property
+    def read_options(self) -> dict[str, str]:
+        return {**_KAFKA_READ_OPTIONS, "subscribe": self.name, **self.options}
 
-def kafka_address(location: str) -> tuple[str, str] | None:
-    """The servers and topic of a Kafka location; None for a path."""
-    if not location.startswith(_KAFKA):
+
+def kafka_topic(location: str) -> KafkaTopic | None:
+    """The Kafka topic that a location names; None for a path."""
+    if not location.startswith("kafka://"):
         return None
-    servers, _, topic = location.removeprefix(_KAFKA).partition("/")
-    return servers, topic
+    url = urlsplit(location)
+    return KafkaTopic(url.path.lstrip("/"), {"kafka.bootstrap.servers": url.netloc, **dict(parse_qsl(url.query))})
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. `seq` keeps the order within a partition, and so within a key."""
+    """Kafka records as messages.
+
+    A message that a warehouse job passed on keeps its `seq`, which travels in a header. Any other gets
+    one from its offset, which keeps the order within a partition, and so within a key.
+    """
+    header = F.get(F.filter("headers", lambda entry: entry["key"] == SEQ_HEADER), 0)
+    position = F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")
     return records.select(
-        (F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")).alias("seq"),
+        F.coalesce(header["value"].cast("string").try_cast("bigint"), position).alias("seq"),
         F.col("timestamp").alias("arrived_at"),
         F.col("key").cast("string"),
+        F.lit(None).cast("string").alias("subject"),
         F.col("value").cast("string").alias("payload"),
     )
 
 
-def _kafka_options(servers: str, topic: str) -> dict[str, str]:
-    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-
-
 def parquet_stream(spark: SparkSession, path: str, schema: str, max_bytes: int | None = None) -> DataFrame:
     """Follow a Parquet file, or a folder at any depth, taking about `max_bytes` per micro-batch."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
@@ -51,19 +74,25 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, max_bytes: int |
 
 
 def topic_source(spark: SparkSession, location: str, max_bytes: int | None = None) -> DataFrame:
-    """A topic as a stream, from its earliest message. `max_bytes` paces topics that are files."""
-    if address := kafka_address(location):
-        return from_kafka(spark.readStream.format("kafka").options(**_kafka_options(*address)).load())
+    """A topic as a stream, from its earliest message.
+
+    `max_bytes` paces a topic of files. A Kafka location sets its own pace and start, with options such
+    as `maxOffsetsPerTrigger` and `startingOffsets`.
+    """
+    if kafka := kafka_topic(location):
+        return from_kafka(spark.readStream.format("kafka").options(**kafka.read_options).load())
     return parquet_stream(spark, location, MESSAGE, max_bytes)
 
 
 def read_topic(spark: SparkSession, location: str) -> DataFrame:
     """Everything that a topic holds now."""
-    if address := kafka_address(location):
-        return from_kafka(spark.read.format("kafka").options(**_kafka_options(*address)).load())
+    if kafka := kafka_topic(location):
+        options = kafka.read_options | {"startingOffsets": "earliest"}
+        return from_kafka(spark.read.format("kafka").options(**options).load())
     return spark.read.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(location)
 
 
 def position_at(messages: DataFrame, instant: str) -> int | None:
     """The position of the first message that arrived at or after `instant`; None if none has."""
-    return messages.where(F.col("arrived_at") >= F.lit(instant).cast("timestamp")).agg(F.min("seq")).first()[0]
+    arrived = messages.where(F.col("arrived_at") >= F.lit(instant).cast("timestamp"))
+    return arrived.agg(F.min("seq")).first()[0]

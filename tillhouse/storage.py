@@ -13,7 +13,7 @@ Stage = Callable[[DataFrame], DataFrame]
 
 
 class Location:
-    """A file or folder on any file system that Spark can reach."""
+    """A file or folder on any file system that Spark can reach, by way of Hadoop's `FileSystem`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -44,18 +44,19 @@ class Location:
         return self._files.isFile(self._path)
 
     def create(self) -> Location:
+        """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
         return self
 
     def names(self) -> list[str]:
         """The folder's entries, without those that Spark hides; none if the folder is missing."""
-        if not self.exists() or not len(entries := self._files.listStatus(self._path)):
+        if not self.exists():
             return []
-        # Fetch the whole listing as the text {parent/a,parent/b}: a call into the JVM per entry is slow for long logs.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # The listing is fetched as one text, because a call into the JVM per entry is slow for a long log.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.split("\n"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def publish_as(self, target: Location) -> None:
         """Give finished work its final name, in one step where the file system renames atomically."""
@@ -65,6 +66,7 @@ class Location:
             raise OSError(f"cannot publish {self.path} as {target.path}")
 
     def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -82,27 +84,28 @@ class Location:
         draft.publish_as(self)
 
 
-class Scratch:
+class Scratch(Location):
     """A new, uniquely named folder for intermediate files.
 
     It lies under `parent`, by default the session's `spark.checkpoint.dir`. It is removed when its
-    `with` block ends, or else when the application does.
+    `with` block ends, or else when the application does. Nothing else in the library removes files.
     """
 
-    def __init__(self, spark: SparkSession, parent: Location | None = None):
-        parent = parent or Location(spark, _shared_folder(spark))
-        self.folder = (parent / f"_scratch-{uuid.uuid4().hex}").create()
-        self.folder._files.deleteOnExit(self.folder._path)
+    def __init__(self, spark: SparkSession, parent: str | None = None):
+        super().__init__(spark, f"{parent or _shared_folder(spark)}/_scratch-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._path)
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        self.folder._files.delete(self.folder._path, True)
-        self.folder._files.cancelDeleteOnExit(self.folder._path)
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
     def new_path(self, label: str = "table") -> str:
-        return (self.folder / f"{label}-{uuid.uuid4().hex[:12]}").path
+        """A path in this folder that nothing uses yet."""
+        return (self / f"{label}-{uuid.uuid4().hex[:12]}").path
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write `rows` as a table and read them back.
@@ -123,7 +126,7 @@ def stage(rows: DataFrame) -> DataFrame:
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return tempfile.gettempdir()

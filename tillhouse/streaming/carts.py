@@ -18,23 +18,20 @@ CART_ADDS = Layout(
     keeps_versions=True,
 )
 
-CART_ADD_UU_WINDOW = Layout(f"{WINDOW_COLUMNS}, cart_add_uu_ct bigint", WINDOW)
+CART_ADD_UU_WINDOW = Layout(f"{WINDOW_COLUMNS}, cart_add_uu_ct bigint", key=WINDOW)
 
 SNAPSHOT_TABLE = "cart_daily_snapshot"
 
-_SNAPSHOT_FIELDS = {
-    "ts_ms": "bigint",
-    "is_ordered": "int",
-    "sku_num": "int",
-    "create_time": "bigint",
-    "user_id": "string",
-    "sku_id": "bigint",
-    "sku_name": "string",
-    "id": "bigint",
-    "operate_time": "bigint",
-}
-_STAMPS = ", ".join(f"{name} struct<ts_ms bigint, seq bigint>" for name in _SNAPSHOT_FIELDS if name != "id")
-CART_SNAPSHOT = ", ".join([*map(" ".join, _SNAPSHOT_FIELDS.items()), f"stamps struct<{_STAMPS}>", "ds string"])
+# `stamps` says when each field was written, so that a late change can be merged in.
+_STAMP = "struct<ts_ms bigint, seq bigint>"
+CART_SNAPSHOT = f"""
+    ts_ms bigint, is_ordered int, sku_num int, create_time bigint, user_id string, sku_id bigint, sku_name string,
+    id bigint, operate_time bigint,
+    stamps struct<
+        ts_ms {_STAMP}, is_ordered {_STAMP}, sku_num {_STAMP}, create_time {_STAMP},
+        user_id {_STAMP}, sku_id {_STAMP}, sku_name {_STAMP}, operate_time {_STAMP}
+    >,
+    ds string"""
 
 
 def cart_add_fact_job(run: StreamRun, changes: str, output: str) -> UpsertTable:
@@ -60,18 +57,20 @@ def cart_add_uu_window_job(run: StreamRun, cart_adds: str, output: str, size: st
 def cart_daily_snapshot_job(run: StreamRun, changes: str, output: str, database: str) -> DayTable:
     """Keep the day-partitioned table `cart_daily_snapshot`, with one partially updated row per cart line and day.
 
-    A micro-batch rewrites only the days that it has changes for.
+    A micro-batch rewrites each day that it has changes for, so readers get plain partitions with nothing
+    to merge. That suits an interval of many minutes better than one of seconds.
     """
-    table, catalog = DayTable(run.spark, output, CART_SNAPSHOT, "ds"), Database(run.spark, database)
+    table = DayTable(run.spark, output, CART_SNAPSHOT, "ds")
+    catalog = Database(run.spark, database)
     catalog.create_table(SNAPSHOT_TABLE, table.schema, table.folder.create().path, partition_by="ds")
     catalog.point_partitions(SNAPSHOT_TABLE, "ds", table.locations())
 
     def merge_days(batch: MicroBatch) -> None:
-        updates = batch.stage(carts.cart_daily_snapshot(read_writes(batch.rows, [carts.CART_TABLE])))
+        updates = batch.stage(batch.rows)
         days = [row.ds for row in updates.select("ds").distinct().collect()]
-        merged = partial_update(stack(table.read(days, before=batch.id), updates), carts.SNAPSHOT_KEY)
-        table.replace_days(merged, batch.id)
+        versions = stack(table.read(days, before=batch.id), carts.stamp_snapshot_rows(updates))
+        table.replace_days(partial_update(versions, carts.SNAPSHOT_KEY), batch.id)
         catalog.point_partitions(SNAPSHOT_TABLE, "ds", table.locations(days))
 
-    run.consume(run.messages(changes), output, merge_days)
+    run.consume(carts.cart_snapshot_rows(read_writes(run.messages(changes), [carts.CART_TABLE])), output, merge_days)
     return table

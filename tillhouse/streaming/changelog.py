@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named
 from tillhouse.operators.keyed import latest
 from tillhouse.plans.changelog import cdc_audit_log, last_changes
 from tillhouse.sinks.topics import topic_sink
@@ -29,7 +28,8 @@ CURRENT_ROWS = Layout(
 def change_audit_log_job(run: StreamRun, changes: str, output: str) -> UpsertTable:
     """Upsert one audit row, with both row images, for every change."""
     table = UpsertTable(run.spark, output, AUDIT_LOG)
-    run.consume(run.messages(changes), output, lambda batch: table.upsert(cdc_audit_log(read_changes(batch.rows)), batch.id))
+    audit_rows = cdc_audit_log(read_changes(run.messages(changes)))
+    run.consume(audit_rows, output, lambda batch: table.upsert(batch.rows, batch.id))
     return table
 
 
@@ -40,12 +40,18 @@ def changelog_compaction_job(run: StreamRun, changes: str, output: str, changelo
     Changes that arrive after a newer one are held back from it, so for its readers the last value wins.
     """
     table = UpsertTable(run.spark, output, CURRENT_ROWS)
+    run.claim(changelog)
 
     def compact(batch: MicroBatch) -> None:
         rows = last_changes(read_changes(batch.rows)).withColumn("image", F.to_json("image"))
         merge(batch, table, rows, lambda rows: latest(rows, CURRENT_ROWS.key))
-        message = named(key=F.to_json(F.struct("source_table", "row_key")), payload=F.when(F.col("op") != "d", F.col("image")))
-        topic_sink(table.log.read_commit(batch.id).select("seq", *message), changelog, batch.id)
+        messages = table.committed(batch.id).select(
+            "seq",
+            F.to_json(F.struct("source_table", "row_key")).alias("key"),
+            F.col("source_table").alias("subject"),
+            F.when(F.col("op") != "d", F.col("image")).alias("payload"),
+        )
+        topic_sink(messages, changelog, batch.id)
 
     run.consume(run.messages(changes), output, compact)
     return table

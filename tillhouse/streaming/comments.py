@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +11,7 @@ from tillhouse.operators.joins import stack
 from tillhouse.operators.keyed import EVENT_ORDER
 from tillhouse.plans import comments
 from tillhouse.plans.lexicon import LEXICON
-from tillhouse.sinks.commits import CommitLog
+from tillhouse.sinks.commits import AppendTable
 from tillhouse.sinks.snapshots import read_replaced_table
 from tillhouse.sinks.topics import json_payload, topic_sink
 from tillhouse.sinks.upserts import Layout, UpsertTable
@@ -25,7 +24,8 @@ from tillhouse.streaming.run import MicroBatch, StreamRun
 from tillhouse.streaming.state import merge
 
 COMMENTS = Layout(
-    "id string, user_id string, sku_id string, appraise string, appraise_name string, comment_txt string, ts_ms bigint, seq bigint",
+    """id string, user_id string, sku_id string, appraise string, appraise_name string, comment_txt string,
+    ts_ms bigint, seq bigint""",
     key=("id",),
     version=EVENT_ORDER,
     helpers=("seq",),
@@ -50,35 +50,38 @@ COMMENT_EVENT = "order_id bigint, ts_ms bigint, seq bigint, info_seq bigint, id
 
 def comment_fact_job(run: StreamRun, changes: str, dimensions: str, output: str) -> UpsertTable:
     """Keep each comment's latest version that has a known rating, with the rating's name."""
-    table, stored = UpsertTable(run.spark, output, COMMENTS), TableFolder(run.spark, dimensions)
+    table = UpsertTable(run.spark, output, COMMENTS)
 
     def write(batch: MicroBatch) -> None:
-        seen = read_writes(batch.rows, [comments.COMMENT_TABLE])
-        table.upsert(comments.comment_versions(seen, stored.table("dim_base_dic")), batch.id)
+        dictionary = TableFolder(run.spark, dimensions).table("dim_base_dic")
+        table.upsert(comments.comment_versions(batch.rows, dictionary), batch.id)
 
-    run.consume(run.messages(changes), output, write)
+    run.consume(read_writes(run.messages(changes), [comments.COMMENT_TABLE]), output, write)
     return table
 
 
-def comment_order_wide_job(run: StreamRun, changes: str, dimensions: str, output: str, within_ms: int = MINUTE_MS) -> None:
+def comment_order_wide_job(
+    run: StreamRun, changes: str, dimensions: str, output: str, within_ms: int = MINUTE_MS
+) -> None:
     """Append each pair of a comment and a nearby change of its order to a topic, as soon as both have arrived."""
-    stored = TableFolder(run.spark, dimensions)
-
-    def pair(written: DataFrame, ordered: DataFrame) -> DataFrame:
-        return comments.widen_comments(written, ordered, stored.table("dim_base_dic"), within_ms)
 
     def widen(batch: MicroBatch) -> None:
-        seen = batch.cache(read_changes(batch.rows, comments.WIDE_TABLES).drop("payload", "before", "after"))
-        written, ordered = remember(batch, ["ts_ms"], comment=comments.comment_events(seen), order=comments.order_events(seen))
-        wide = pair(written.new, ordered.new)
+        history = remember(batch, batch.rows, ["ts_ms"])
+        written, ordered = history.map(comments.comment_events), history.map(comments.order_events)
+        # Every pair with at least one new half, and none twice.
+        sides = [(written.new, ordered.new)]
         if not batch.is_first:
-            old_orders, old_comments = ordered.past_around(written.new, within_ms), written.past_around(ordered.new, within_ms)
-            wide = stack(wide, pair(written.new, old_orders), pair(old_comments, ordered.new))
+            sides.append((written.new, ordered.past_around(written.new, within_ms)))
+            sides.append((written.past_around(ordered.new, within_ms), ordered.new))
+
+        dictionary = TableFolder(run.spark, dimensions).table("dim_base_dic")
+        wide = stack(*(comments.widen_comments(*pair, dictionary, within_ms) for pair in sides))
         declared = json_payload(*wide.drop("other_order_fields").columns)
         payload = with_prefixed_fields(declared, F.col("other_order_fields"), "info_")
         topic_sink(wide.select("seq", payload.alias("payload")), output, batch.id)
 
-    run.consume(run.messages(changes), output, widen)
+    both_tables = read_changes(run.messages(changes), comments.WIDE_TABLES)
+    run.consume(both_tables.drop("payload", "before", "after"), output, widen)
 
 
 def comment_moderation_job(run: StreamRun, wide_comments: str, lexicon: str, output: str) -> UpsertTable:
@@ -87,15 +90,15 @@ def comment_moderation_job(run: StreamRun, wide_comments: str, lexicon: str, out
 
     def grade(batch: MicroBatch) -> None:
         words = read_replaced_table(run.spark, lexicon, LEXICON)
-        merge(batch, table, comments.comment_moderation(typed_payloads(batch.rows, WIDE_COMMENT), words), comments.dedup_events)
+        merge(batch, table, comments.comment_moderation(batch.rows, words), comments.dedup_events)
 
-    run.consume(run.messages(wide_comments), output, grade)
+    run.consume(typed_payloads(run.messages(wide_comments), WIDE_COMMENT), output, grade)
     return table
 
 
 def approx_event_dedup_job(
     run: StreamRun, wide_comments: str, output: str, expected_events: int = 1_000_000, error_rate: float = 0.01
-) -> CommitLog:
+) -> AppendTable:
     """Pass on the first row of each comment event, remembering only a short fingerprint of it.
 
     A new event is wrongly dropped when an earlier batch had its fingerprint in the same hour of event
@@ -103,13 +106,16 @@ def approx_event_dedup_job(
     """
     if expected_events < 1 or not 0 < error_rate < 1:
         raise ValueError("the expected event count must be positive, and the error rate between 0 and 1")
-    events = CommitLog(Location(run.spark, output), StructType.fromDDL(COMMENT_EVENT), sort_by=("ts_ms",))
-    fingerprint = F.pmod(F.xxhash64(*comments.EVENT), F.lit(min(math.ceil(expected_events / error_rate), 2**62)))
-    key = {"hour": F.floor(F.col("ts_ms") / HOUR_MS), "fingerprint": fingerprint}
+    table = AppendTable(Location(run.spark, output), StructType.fromDDL(COMMENT_EVENT), sort_by=["ts_ms"])
+    fingerprint_ct = min(math.ceil(expected_events / error_rate), 2**62)
+    key = {
+        "hour": F.floor(F.col("ts_ms") / HOUR_MS),
+        "fingerprint": F.pmod(F.xxhash64(*comments.EVENT), F.lit(fingerprint_ct)),
+    }
 
     def pass_on(batch: MicroBatch) -> None:
-        firsts = comments.dedup_events(typed_payloads(batch.rows, COMMENT_EVENT))
-        events.append(never_seen(batch, firsts.withColumns(key), list(key)), batch.id)
+        firsts = comments.dedup_events(batch.rows).withColumns(key)
+        table.append(never_seen(batch, firsts, list(key)), batch.id)
 
-    run.consume(run.messages(wide_comments), output, pass_on)
-    return events
+    run.consume(typed_payloads(run.messages(wide_comments), COMMENT_EVENT), output, pass_on)
+    return table

@@ -11,7 +11,7 @@ from tillhouse.plans.rules import route_dims, route_hashed_dims, stored_cells
 from tillhouse.sinks.catalog import Database
 from tillhouse.sinks.dimensions import DimensionStore
 from tillhouse.sinks.topics import topic_sink
-from tillhouse.sources.changes import read_changes
+from tillhouse.sources.changes import read_changes, read_envelopes
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.topics import read_topic
 from tillhouse.streaming.routing import RuleFeed
@@ -22,8 +22,10 @@ from tillhouse.streaming.run import MicroBatch, StreamRun
 class DimensionSync:
     """Applies micro-batches of the topic `changes` to a store of dimension tables.
 
+    route: turns changes and rules into cells.
     seeds: for each sink that does not start empty, the path of the stored table that it starts as.
     only: the sinks to maintain; all that the rules name if empty.
+    database: where to offer the tables as views, if anywhere.
     """
 
     feed: RuleFeed
@@ -43,23 +45,24 @@ class DimensionSync:
         spark = self.feed.run.spark
         routes = self.feed.in_force(batch, "dim")
         if self.only:
-            routes = routes.where(F.col("sink_table").isin(*self.only))
-        rule = F.to_json(F.struct("source_table", "sink_columns", "sink_row_key"))
-        # One row per table to be created, so no more than a catalog holds.
-        wanted = routes.groupBy("sink_table").agg(F.collect_set(rule), F.collect_set("source_table")).collect()
-        sinks = self.store.sync_dim_tables({sink: sorted(rules) for sink, rules, _ in wanted}, batch.id)
-        sources = sorted({table for _, _, tables in wanted for table in tables})
-
+            routes = routes.to_sinks(self.only)
+        sinks = self.store.sync_dim_tables(routes.by_sink(), batch.id)
         fresh = [name for name, sink in sinks.items() if sink.built_at == batch.id]
-        cells = [self.route(read_changes(batch.rows, sources), routes)]
-        cells += [stored_cells(read_table(spark, self.seeds[name], name), name) for name in fresh if name in self.seeds]
+
+        cells = [self.route(read_changes(batch.rows, routes.source_tables()), routes.table)]
+        cells += [self.seed_cells(name) for name in fresh if name in self.seeds]
         if fresh and not batch.is_first:
-            history = read_changes(read_topic(spark, self.changes), sources)
-            cells.append(self.route(history, routes.where(F.col("sink_table").isin(*fresh))))
+            rebuilt = routes.to_sinks(fresh)
+            history = read_changes(read_topic(spark, self.changes), rebuilt.source_tables())
+            cells.append(self.route(history, rebuilt.table))
         self.store.write(stack(*cells), batch.id)
         if self.database:
             self.store.register(Database(spark, self.database), batch.id)
 
+    def seed_cells(self, sink: str) -> DataFrame:
+        """The cells that a sink starts with."""
+        return stored_cells(read_table(self.feed.run.spark, self.seeds[sink], sink), sink)
+
 
 def dim_sync_job(
     run: StreamRun,
@@ -75,22 +78,29 @@ def dim_sync_job(
     `seeds` maps sinks to the stored tables that they start as. With a `database`, every table is also
     offered there as a view.
     """
-    feed, store = RuleFeed(run, routing_rules, rule_changes), DimensionStore(run.spark, output)
-    sync = DimensionSync(feed, changes, store, seeds=seeds or {}, database=database)
+    feed = RuleFeed(run, routing_rules, rule_changes)
+    sync = DimensionSync(feed, changes, DimensionStore(run.spark, output), seeds=seeds or {}, database=database)
     run.consume(feed.waking(run.messages(changes)), output, sync.apply)
-    return store
+    return sync.store
 
 
 def dim_sync_hashed_job(
-    run: StreamRun, changes: str, routing_rules: str, rule_changes: str, output: str, copy: str, database: str | None = None
+    run: StreamRun,
+    changes: str,
+    routing_rules: str,
+    rule_changes: str,
+    output: str,
+    copy: str,
+    database: str | None = None,
 ) -> DimensionStore:
     """Mirror dimensions under hashed row keys, ignoring deletes, and pass every change on to the topic `copy`."""
-    feed, store = RuleFeed(run, routing_rules, rule_changes), DimensionStore(run.spark, output)
-    sync = DimensionSync(feed, changes, store, route=route_hashed_dims, database=database)
+    feed = RuleFeed(run, routing_rules, rule_changes)
+    sync = DimensionSync(feed, changes, DimensionStore(run.spark, output), route_hashed_dims, database=database)
+    run.claim(copy)
 
     def mirror(batch: MicroBatch) -> None:
-        topic_sink(read_changes(batch.rows), copy, batch.id)
+        topic_sink(read_envelopes(batch.rows).withColumn("subject", F.col("source_table")), copy, batch.id)
         sync.apply(batch)
 
     run.consume(feed.waking(run.messages(changes)), output, mirror)
-    return store
+    return sync.store

@@ -1,9 +1,11 @@
 """Joins between streams whose partners may arrive any time apart, in either order.
 
-Spark's stream-stream joins can neither correct a row that they have emitted nor split a hot key. So each
-side's typed rows are appended to a table, and a micro-batch joins again just what its new rows affect.
+Spark's stream-stream joins can neither correct a row that they have emitted nor split a hot key. So a
+job appends its parsed rows to a table, and each micro-batch joins again just what its new rows affect.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -11,16 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import fetch, stack, with_keys, without_keys
-from tillhouse.sinks.commits import CommitLog
+from tillhouse.sinks.commits import AppendTable
 from tillhouse.streaming.run import MicroBatch
+from tillhouse.streaming.state import Plan
+
+# Sorts the changes of trade tables so that each table's rows of one order lie together.
+BY_ORDER = ("source_table", "image.order_id", "image.id")
 
 
-class Side(NamedTuple):
-    """One side of a join: the rows of this micro-batch, and those of earlier ones if there were any."""
+class History(NamedTuple):
+    """The rows of this micro-batch, and those of earlier ones if there were any."""
 
     new: DataFrame
     past: DataFrame | None
 
+    def map(self, plan: Plan) -> History:
+        """What a plan that works row by row makes of them, such as one side of a join."""
+        return History(plan(self.new), None if self.past is None else plan(self.past))
+
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows so far that have one of the non-null `keys`."""
         keys = keys.dropna()
@@ -33,33 +43,28 @@ class Side(NamedTuple):
         return self.past.where(F.col("ts_ms").between(low, high))
 
 
-def remember(batch: MicroBatch, sort_by: Sequence[str], **sides: DataFrame) -> list[Side]:
-    """Append the batch's rows of every side to the job's history, in one write. `sort_by` orders it for lookups."""
-    tagged = stack(*(rows.withColumn("side", F.lit(name)) for name, rows in sides.items()))
-    log = CommitLog(batch.state_folder / "history", tagged.schema, ("side", *sort_by))
-    log.append(tagged, batch.id)
-    new, past = log.read_commit(batch.id), log.read_before(batch.id)
-
-    def side(stored: DataFrame | None, name: str) -> DataFrame | None:
-        return None if stored is None else stored.where(F.col("side") == name).select(*sides[name].columns)
-
-    return [Side(side(new, name), side(past, name)) for name in sides]
+def remember(batch: MicroBatch, rows: DataFrame, sort_by: Sequence[str]) -> History:
+    """Append `rows` to the job's history. It is kept in the order `sort_by`, so that lookups can skip files."""
+    table = AppendTable(batch.state_folder / "history", rows.schema, sort_by)
+    table.append(rows, batch.id)
+    return History(table.read_commit(batch.id), table.read_before(batch.id))
 
 
-def affected(batch: MicroBatch, main: Side, *partners: tuple[Side, Sequence[str]]) -> list[DataFrame]:
+def affected(batch: MicroBatch, main: History, *partners: tuple[History, Sequence[str]]) -> list[DataFrame]:
     """What has to be joined again: every version of each `id` that has a new version or a new partner.
 
     Each partner comes with its join columns. Returns those main rows, then their partners from each side.
     """
     if batch.is_first:
-        return [main.new, *(side.new for side, _ in partners)]
-    touched = stack(main.new.select("id"), *(main.matching(side.new.select(*on)).select("id") for side, on in partners))
-    rows = batch.stage(main.matching(batch.stage(touched.distinct())))
-    return [rows, *(side.matching(rows.select(*on)) for side, on in partners)]
+        return [main.new, *(partner.new for partner, _ in partners)]
+    newly_matched = (main.matching(partner.new.select(*on)) for partner, on in partners)
+    ids = batch.stage(stack(main.new, *newly_matched).select("id").distinct())
+    rows = batch.stage(main.matching(ids))
+    return [rows, *(partner.matching(rows.select(*on)) for partner, on in partners)]
 
 
 def never_seen(batch: MicroBatch, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The `rows`, one per key, whose key no earlier batch had. Only the keys are remembered."""
     rows = batch.stage(rows)
-    [seen] = remember(batch, key, seen=rows.select(*key))
+    seen = remember(batch, rows.select(*key), key)
     return rows if seen.past is None else without_keys(rows, fetch(seen.past, seen.new))

@@ -2,26 +2,25 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import SECOND_MS, partition_day
-from tillhouse.functions.values import digest, whole_number
+from tillhouse.functions.values import digest
 from tillhouse.operators.joins import stack
 from tillhouse.operators.keyed import earliest
 from tillhouse.plans.changelog import snapshot_messages
+from tillhouse.plans.logs import archive_lines
 from tillhouse.sinks.commits import INITIAL_LOAD
 from tillhouse.sinks.files import ARCHIVE_FILE_BYTES, day_partitioned_sink
 from tillhouse.sinks.topics import topic_sink
-from tillhouse.sources.changes import read_changes
+from tillhouse.sources.changes import read_envelopes
 from tillhouse.sources.files import log_file_ingest, number_lines
-from tillhouse.sources.messages import json_table, parse_or_quarantine
+from tillhouse.sources.messages import parse_or_quarantine
 from tillhouse.storage import Location
 from tillhouse.streaming.history import never_seen
 from tillhouse.streaming.run import MicroBatch, StreamRun
 from tillhouse.streaming.state import HighWaterMark
 
-ERROR_DAY = "error_bucket"
+START_MODES = ("initial", "latest")
 
 
 def cdc_ingest_job(
@@ -30,17 +29,21 @@ def cdc_ingest_job(
     """Land a snapshot of source tables, then every live change, in one change log.
 
     `tables` maps each source table's name to its Parquet export, taken at `snapshot_ms`. Start mode
-    'initial' lands their rows first, once; 'latest' lands only the live changes.
+    'initial' lands their rows first, once; 'latest' lands only the live changes. Changes of one table
+    are stored together, so a job that follows the log reads only the files of the tables that it needs.
     """
-    if start_mode not in ("initial", "latest"):
-        raise ValueError(f"the start mode is 'initial' or 'latest', not {start_mode!r}")
+    if start_mode not in START_MODES:
+        raise ValueError(f"the start mode is one of {START_MODES}, not {start_mode!r}")
+    run.claim(output)
     started = Location(run.spark, run.checkpoint) / "_started"
     if not started.exists():
         if start_mode == "initial" and tables:
             rows = (snapshot_messages(run.spark.read.parquet(path), name, snapshot_ms) for name, path in tables.items())
             topic_sink(stack(*rows), output, INITIAL_LOAD)
         started.write_text(start_mode)
-    run.consume(run.messages(changes), output, lambda batch: topic_sink(read_changes(batch.rows), output, batch.id))
+
+    live = read_envelopes(run.messages(changes)).select("seq", F.col("source_table").alias("subject"), "payload")
+    run.consume(live, output, lambda batch: topic_sink(batch.rows.hint("rebalance", "subject"), output, batch.id))
 
 
 def log_file_shipping_job(run: StreamRun, folder: str, output: str) -> None:
@@ -50,14 +53,15 @@ def log_file_shipping_job(run: StreamRun, folder: str, output: str) -> None:
     """
 
     def ship(batch: MicroBatch) -> None:
-        lines, _ = parse_or_quarantine(batch.rows, "ts string")
-        lines = batch.stage(lines.drop("body").withColumn("line_id", F.monotonically_increasing_id()))
+        lines = batch.stage(batch.rows.withColumn("line_id", F.monotonically_increasing_id()))
         last_seq = HighWaterMark(batch, "last_seq")
-        messages = number_lines(lines, first=(last_seq.before or 0) + 1)
-        topic_sink(messages.withColumnRenamed("file_name", "key"), output, batch.id)
-        last_seq.raise_to((last_seq.before or 0) + lines.count())
+        shipped_ct = last_seq.before or 0
+        messages = number_lines(lines, first=shipped_ct + 1).withColumnRenamed("file_name", "key")
+        topic_sink(messages, output, batch.id)
+        last_seq.raise_to(shipped_ct + lines.count())
 
-    run.consume(log_file_ingest(run.spark, folder, run.max_bytes), output, ship)
+    objects, _ = parse_or_quarantine(log_file_ingest(run.spark, folder, run.max_bytes), "ts string")
+    run.consume(objects.drop("body"), output, ship)
 
 
 def topic_replay_job(run: StreamRun, source: str, output: str, start_seq: int | None = None) -> None:
@@ -70,31 +74,22 @@ def topic_replay_job(run: StreamRun, source: str, output: str, start_seq: int |
 
 def redelivery_dedup_job(run: StreamRun, changes: str, output: str) -> None:
     """Copy each distinct change once, however much later it is delivered again."""
+    # Copies share their event time, so leading with it confines the lookup to the batch's own stretch of time.
+    key = ["ts_ms", "content"]
 
     def copy_new(batch: MicroBatch) -> None:
-        # Copies share their event time, so leading with it confines the lookup to the batch's own stretch of time.
-        key = ["ts_ms", "content"]
-        messages = read_changes(batch.rows).select("seq", "payload", "ts_ms", digest("payload").alias("content"))
-        topic_sink(never_seen(batch, earliest(messages, key), key), output, batch.id)
+        topic_sink(never_seen(batch, earliest(batch.rows, key), key), output, batch.id)
 
-    run.consume(run.messages(changes), output, copy_new)
+    messages = read_envelopes(run.messages(changes)).select(
+        "seq", "payload", "ts_ms", F.col("source_table").alias("subject"), digest("payload").alias("content")
+    )
+    run.consume(messages, output, copy_new)
 
 
 def log_day_archive_job(run: StreamRun, log: str, output: str, file_bytes: int = ARCHIVE_FILE_BYTES) -> None:
     """Archive raw log lines as text in one folder per event day, with an error folder for those without a time."""
 
     def archive(batch: MicroBatch) -> None:
-        day_partitioned_sink(batch.stage(_archive_lines(batch.rows)), output, batch.id, file_bytes)
-
-    run.consume(run.messages(log).where(F.col("payload").isNotNull()), output, archive)
-
-
-def single_line(text: Column | str) -> Column:
-    return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
-
+        day_partitioned_sink(batch.stage(batch.rows), output, batch.id, file_bytes)
 
-def _archive_lines(messages: DataFrame) -> DataFrame:
-    time = whole_number(F.col("body.ts"))
-    millis = F.when(time.between(0, 10**10 - 1), time * SECOND_MS).when(time.between(10**10, 10**13 - 1), time)
-    day = F.coalesce(partition_day(millis), F.lit(ERROR_DAY))
-    return json_table(messages, "ts string").select("seq", day.alias("day"), single_line("payload").alias("payload"))
+    run.consume(archive_lines(run.messages(log)), output, archive)

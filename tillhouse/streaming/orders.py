@@ -5,14 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import MINUTE_MS, SECOND_MS
 from tillhouse.operators.joins import stack
 from tillhouse.operators.keyed import EVENT_ORDER, latest
 from tillhouse.plans import orders, payments
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.changes import read_changes, read_writes
 from tillhouse.sources.tables import TableFolder
-from tillhouse.streaming.history import Side, affected, remember
+from tillhouse.streaming.history import BY_ORDER, History, affected, remember
 from tillhouse.streaming.run import MicroBatch, StreamRun, one_side, side_by_side
 from tillhouse.streaming.state import HighWaterMark, State, merge, replace
 
@@ -33,7 +32,8 @@ ORDER_LINES = Layout(
 ENTRY_ORDER = (*EVENT_ORDER, "revision")
 
 CANCELLED_LINES = Layout(
-    f"id string, {_LINE_IDS}, date_id string, cancel_time bigint, {_PRICING}, split_total_amount decimal(16,2), ts_ms bigint",
+    f"""id string, {_LINE_IDS}, date_id string, cancel_time bigint, {_PRICING},
+    split_total_amount decimal(16,2), ts_ms bigint""",
     key=("id",),
 )
 
@@ -52,45 +52,31 @@ ORDER_LIFECYCLE = Layout(
     helpers=EVENT_ORDER,
 )
 
-UNPAID_ALERTS = Layout("order_id string, user_id string, created_ms bigint, deadline_ms bigint", ("order_id",))
-
-
-def write_line_versions(batch: MicroBatch, table: UpsertTable) -> None:
-    """Add a batch of raw changes to the order-line fact, rewriting the lines whose partners came later."""
-    changes = batch.cache(read_writes(batch.rows, orders.ORDER_TABLES))
-    lines, headers, promotions = remember(
-        batch,
-        ["order_id", "id"],
-        line=orders.order_lines(changes),
-        header=orders.order_headers(changes),
-        promotion=orders.line_promotions(changes),
-    )
-    table.upsert(orders.join_line_versions(*affected(batch, lines, (headers, ["order_id"]), (promotions, ["id"]))), batch.id)
+UNPAID_ALERTS = Layout("order_id string, user_id string, created_ms bigint, deadline_ms bigint", key=("order_id",))
 
 
 def order_detail_fact_job(run: StreamRun, changes: str, output: str) -> UpsertTable:
-    """Keep the order-line fact: each line with its buyer, province, activity and coupon."""
-    table = UpsertTable(run.spark, output, ORDER_LINES)
-    run.consume(run.messages(changes), output, lambda batch: write_line_versions(batch, table))
-    return table
-
-
-def _follow_lines(
-    run: StreamRun, order_lines: str, events: DataFrame, output: str, handle: Callable[[MicroBatch, DataFrame, DataFrame], None]
-) -> None:
-    """Follow the order-line fact beside a stream of order events, and pass on the lines and events to join again.
+    """Keep the order-line fact: each line with its buyer, province, activity and coupon.
 
-    Earlier lines are looked up in the fact itself, so only the events need a history here.
+    A line is written once its order's header has arrived, and again when a revision or a promotion follows.
     """
-    fact = UpsertTable(run.spark, order_lines, ORDER_LINES)
+    table = UpsertTable(run.spark, output, ORDER_LINES)
+    writes = read_writes(run.messages(changes), orders.ORDER_TABLES)
+    run.consume(writes, output, lambda batch: write_line_versions(batch, batch.rows, table))
+    return table
 
-    def rejoin(batch: MicroBatch) -> None:
-        both = batch.cache(batch.rows)
-        lines = Side(one_side(both, "line"), fact.changelog())
-        [partners] = remember(batch, ["order_id"], event=one_side(both, "event"))
-        handle(batch, *affected(batch, lines, (partners, ["order_id"])))
 
-    run.consume(side_by_side(line=run.changelog(fact), event=events), output, rejoin)
+def write_line_versions(batch: MicroBatch, writes: DataFrame, table: UpsertTable) -> None:
+    """Add a batch's changes to the order-line fact, rewriting the lines whose partners came later."""
+    is_needed = (F.col("source_table") == "order_detail") | (F.col("op") == "c")
+    history = remember(batch, writes.where(is_needed), BY_ORDER)
+    lines, headers, promotions = affected(
+        batch,
+        history.map(orders.order_lines),
+        (history.map(orders.order_headers), ["order_id"]),
+        (history.map(orders.line_promotions), ["id"]),
+    )
+    table.upsert(orders.join_line_versions(lines, headers, promotions), batch.id)
 
 
 def order_cancel_fact_job(run: StreamRun, changes: str, order_lines: str, output: str) -> UpsertTable:
@@ -98,10 +84,12 @@ def order_cancel_fact_job(run: StreamRun, changes: str, order_lines: str, output
     table = UpsertTable(run.spark, output, CANCELLED_LINES)
 
     def write(batch: MicroBatch, entries: DataFrame, cancelled: DataFrame) -> None:
+        lines = orders.order_cancel_fact(latest(entries, ["id"], ENTRY_ORDER), cancelled)
         # A revision can move a line to another order, so a row can also have to go.
-        replace(batch, table, entries.select("id"), orders.order_cancel_fact(latest(entries, ["id"], ENTRY_ORDER), cancelled))
+        replace(batch, table, entries.select("id"), lines)
 
-    _follow_lines(run, order_lines, orders.cancellations(read_writes(run.messages(changes), ["order_info"])), output, write)
+    cancellations = orders.cancellations(read_writes(run.messages(changes), ["order_info"]))
+    _follow_lines(run, order_lines, cancellations, output, write)
     return table
 
 
@@ -111,14 +99,15 @@ def payment_success_fact_job(
     order_lines: str,
     dimensions: str,
     output: str,
-    pay_within_ms: int = 30 * MINUTE_MS,
-    clock_skew_ms: int = 5 * SECOND_MS,
+    pay_within_ms: int = orders.PAY_WITHIN_MS,
+    clock_skew_ms: int = payments.CLOCK_SKEW_MS,
 ) -> UpsertTable:
     """Keep the fact of order lines that were paid in time, with the payment type's name."""
-    table, stored = UpsertTable(run.spark, output, PAID_LINES), TableFolder(run.spark, dimensions)
+    table = UpsertTable(run.spark, output, PAID_LINES)
 
     def write(batch: MicroBatch, entries: DataFrame, paid: DataFrame) -> None:
-        versions, dictionary = latest(entries, ["id", *EVENT_ORDER], ["revision"]), stored.table("dim_base_dic")
+        versions = latest(entries, ["id", *EVENT_ORDER], ["revision"])
+        dictionary = TableFolder(run.spark, dimensions).table("dim_base_dic")
         in_time = payments.paid_versions(versions, paid, dictionary, pay_within_ms, clock_skew_ms, batch.stage)
         table.upsert(payments.payment_success_fact(in_time), batch.id)
 
@@ -127,18 +116,43 @@ def payment_success_fact_job(
     return table
 
 
+def _follow_lines(
+    run: StreamRun,
+    order_lines: str,
+    events: DataFrame,
+    output: str,
+    write: Callable[[MicroBatch, DataFrame, DataFrame], None],
+) -> None:
+    """Follow the order-line fact beside a stream of order events, and `write` the lines and events to join again.
+
+    Earlier lines are looked up in the fact itself, so only the events need a history here.
+    """
+    fact = UpsertTable(run.spark, order_lines, ORDER_LINES)
+
+    def rejoin(batch: MicroBatch) -> None:
+        both = batch.cache(batch.rows)
+        all_events = remember(batch, one_side(both, "event"), ["order_id"])
+        all_lines = History(one_side(both, "line"), fact.changelog())
+        write(batch, *affected(batch, all_lines, (all_events, ["order_id"])))
+
+    run.consume(side_by_side(line=run.changelog(fact), event=events), output, rejoin)
+
+
 def order_lifecycle_job(run: StreamRun, changes: str, output: str) -> UpsertTable:
     """Keep one accumulating row per order, with its current status and the time of each milestone."""
     table = UpsertTable(run.spark, output, ORDER_LIFECYCLE)
 
     def advance(batch: MicroBatch) -> None:
-        merge(batch, table, orders.order_milestones(read_changes(batch.rows, ["order_info"])), orders.merge_milestones)
+        merge(batch, table, orders.order_milestones(batch.rows), orders.order_milestones)
 
-    run.consume(run.messages(changes), output, advance)
+    order_changes = read_changes(run.messages(changes), ["order_info"], orders.STATE_FIELDS)
+    run.consume(orders.order_steps(order_changes), output, advance)
     return table
 
 
-def unpaid_order_alerts_job(run: StreamRun, changes: str, output: str, patience_ms: int = 30 * MINUTE_MS) -> UpsertTable:
+def unpaid_order_alerts_job(
+    run: StreamRun, changes: str, output: str, patience_ms: int = orders.PAY_WITHIN_MS
+) -> UpsertTable:
     """Keep an alert for each order that was neither paid nor cancelled in time.
 
     The clock is the newest event time of any change. An alert is withdrawn if a timely payment turns up late.
@@ -146,8 +160,7 @@ def unpaid_order_alerts_job(run: StreamRun, changes: str, output: str, patience_
     table = UpsertTable(run.spark, output, UNPAID_ALERTS)
 
     def watch(batch: MicroBatch) -> None:
-        image = F.when(F.col("source_table").isin("order_info", payments.PAYMENT_TABLE), F.col("image")).alias("image")
-        seen = batch.cache(read_changes(batch.rows).select("source_table", "op", *EVENT_ORDER, image))
+        seen = batch.cache(batch.rows)
         clock = HighWaterMark(batch, "clock")
         now_ms = clock.raise_to(seen.agg(F.max("ts_ms")).first()[0])
 
@@ -157,8 +170,9 @@ def unpaid_order_alerts_job(run: StreamRun, changes: str, output: str, patience_
             # Orders without news need a look too, if their deadline has passed since the last batch.
             came_due = F.col("placed.ts_ms").between(clock.before - patience_ms, now_ms - patience_ms)
             news = orders.merge_settlements(stack(news, state.changelog(before=batch.id).where(came_due)))
-        reviewed = merge(batch, state, news, orders.merge_settlements).after
-        replace(batch, table, reviewed.select("order_id"), orders.unpaid_order_alerts(reviewed, now_ms, patience_ms))
+        checked = merge(batch, state, news, orders.merge_settlements).after
+        replace(batch, table, checked.select("order_id"), orders.unpaid_order_alerts(checked, now_ms, patience_ms))
 
-    run.consume(run.messages(changes), output, watch)
+    all_changes = read_changes(run.messages(changes), fields=orders.SETTLEMENT_FIELDS)
+    run.consume(all_changes.select("source_table", "op", *EVENT_ORDER, "image"), output, watch)
     return table

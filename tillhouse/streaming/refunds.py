@@ -1,10 +1,15 @@
 """The facts of refunds requested and refunds paid out."""
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tillhouse.plans import codes, payments
 from tillhouse.sinks.upserts import Layout, UpsertTable
-from tillhouse.sources.changes import read_writes
+from tillhouse.sources.changes import field, read_writes
 from tillhouse.sources.tables import TableFolder
-from tillhouse.streaming.history import affected, remember
+from tillhouse.streaming.history import BY_ORDER, affected, remember
 from tillhouse.streaming.run import MicroBatch, StreamRun
 
 REFUND_REQUESTS = Layout(
@@ -25,38 +30,42 @@ REFUND_PAYMENTS = Layout(
 
 def order_refund_fact_job(run: StreamRun, changes: str, dimensions: str, output: str) -> UpsertTable:
     """Keep the fact of refund requests, with province, refund type and reason."""
-    table, stored = UpsertTable(run.spark, output, REFUND_REQUESTS), TableFolder(run.spark, dimensions)
+    table = UpsertTable(run.spark, output, REFUND_REQUESTS)
 
     def rejoin(batch: MicroBatch) -> None:
-        seen = batch.cache(read_writes(batch.rows, payments.REFUND_TABLES))
-        requests, orders = remember(
+        history = remember(batch, batch.rows, BY_ORDER)
+        requests, orders = affected(
             batch,
-            ["order_id"],
-            request=payments.refund_requests(seen),
-            order=payments.orders_reaching(seen, codes.ORDER_REFUND_ASKED),
+            history.map(payments.refund_requests),
+            (history.map(payments.orders_awaiting_refund), ["order_id"]),
         )
-        sides = affected(batch, requests, (orders, ["order_id"]))
-        table.upsert(payments.join_refund_requests(*sides, stored.table("dim_base_dic")), batch.id)
+        dictionary = TableFolder(run.spark, dimensions).table("dim_base_dic")
+        table.upsert(payments.join_refund_requests(requests, orders, dictionary), batch.id)
 
-    run.consume(run.messages(changes), output, rejoin)
+    run.consume(_refund_writes(run, changes, payments.REFUND_TABLES, codes.ORDER_REFUND_ASKED), output, rejoin)
     return table
 
 
 def refund_payment_fact_job(run: StreamRun, changes: str, dimensions: str, output: str) -> UpsertTable:
     """Keep the fact of refunds paid out, matched with the completed request and the refunded order."""
-    table, stored = UpsertTable(run.spark, output, REFUND_PAYMENTS), TableFolder(run.spark, dimensions)
+    table = UpsertTable(run.spark, output, REFUND_PAYMENTS)
 
     def rejoin(batch: MicroBatch) -> None:
-        seen = batch.cache(read_writes(batch.rows, payments.REFUND_PAYMENT_TABLES))
-        payouts, requests, orders = remember(
+        history = remember(batch, batch.rows, BY_ORDER)
+        payouts, requests, orders = affected(
             batch,
-            ["order_id"],
-            payout=payments.refund_payouts(seen),
-            request=payments.completed_requests(seen),
-            order=payments.orders_reaching(seen, codes.ORDER_REFUNDED),
+            history.map(payments.refund_payouts),
+            (history.map(payments.completed_requests), ["order_id", "sku_id"]),
+            (history.map(payments.refunded_orders), ["order_id"]),
         )
-        sides = affected(batch, payouts, (requests, ["order_id", "sku_id"]), (orders, ["order_id"]))
-        table.upsert(payments.join_refund_payouts(*sides, stored.table("dim_base_dic")), batch.id)
+        dictionary = TableFolder(run.spark, dimensions).table("dim_base_dic")
+        table.upsert(payments.join_refund_payouts(payouts, requests, orders, dictionary), batch.id)
 
-    run.consume(run.messages(changes), output, rejoin)
+    run.consume(_refund_writes(run, changes, payments.REFUND_PAYMENT_TABLES, codes.ORDER_REFUNDED), output, rejoin)
     return table
+
+
+def _refund_writes(run: StreamRun, changes: str, tables: Sequence[str], order_status: str) -> DataFrame:
+    """The stream of changes worth remembering: few orders ever reach the status that a refund needs."""
+    writes = read_writes(run.messages(changes), tables)
+    return writes.where((F.col("source_table") != "order_info") | (field("order_status") == order_status))

@@ -3,25 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fetch, lookup, stack
 from tillhouse.operators.keyed import latest
 from tillhouse.operators.windows import WINDOW, WINDOW_COLUMNS
 from tillhouse.plans import revenue
 from tillhouse.plans.catalogue import HIERARCHY_TABLES, sku_hierarchy
 from tillhouse.plans.orders import AMOUNTS
-from tillhouse.plans.rules import stored_cells
-from tillhouse.sinks.dimensions import DimensionStore, dim_upsert
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.tables import TableFolder
-from tillhouse.streaming.dimensions import DimensionSync
-from tillhouse.streaming.orders import ENTRY_ORDER, ORDER_LINES, write_line_versions
-from tillhouse.streaming.routing import RuleFeed
+from tillhouse.streaming.orders import ENTRY_ORDER, ORDER_LINES
 from tillhouse.streaming.run import MicroBatch, StreamRun
 from tillhouse.streaming.state import Revision, State, accumulate, merge, publish
 
-PROVINCE_ORDER_WINDOW = Layout(revenue.PROVINCE_SUMMARY, (*WINDOW, "province_id"))
+PROVINCE_ORDER_WINDOW = Layout(revenue.PROVINCE_SUMMARY, key=(*WINDOW, "province_id"))
 
 SKU_ORDER_WINDOW = Layout(
     f"""{WINDOW_COLUMNS}, sku_id string, sku_name string, spu_id string, spu_name string, trademark_id string,
@@ -32,58 +26,41 @@ SKU_ORDER_WINDOW = Layout(
 )
 
 RUNNING_REVENUE = Layout(
-    f"{WINDOW_COLUMNS}, province_id string, day_order_ct bigint, day_amount decimal(26,2)", ("stt", "province_id")
+    f"{WINDOW_COLUMNS}, province_id string, day_order_ct bigint, day_amount decimal(26,2)",
+    key=("stt", "province_id"),
 )
 
-BRAND_REVENUE = Layout(
-    "date_id string, trademark_id string, trademark_name string, order_ct bigint, order_amount decimal(26,2)",
-    key=("date_id", "trademark_id"),
-)
-
-_LINES = State("lines", ("id",))
+_COUNTED_LINES = State("lines", ("id",))
 _ORDER_WINDOWS = State("order_windows", (*WINDOW, "province_id", "order_id"))
-
-
-def _current(entries: DataFrame) -> DataFrame:
-    return latest(entries, _LINES.key, ENTRY_ORDER)
-
-
-def _revise_lines(batch: MicroBatch, columns: Sequence[str]) -> Revision:
-    """The lines that the batch has entries for, as they counted until now and as they count from now on."""
-    return merge(batch, _LINES, _current(batch.rows.select("id", *ENTRY_ORDER, *columns)), _current)
-
-
-def _order_windows(batch: MicroBatch, size: str, by: Sequence[str] | None = None) -> Revision:
-    lines = _revise_lines(batch, ["order_id", "province_id", "split_total_amount"])
-    return accumulate(batch, _ORDER_WINDOWS, lines.map(lambda rows: revenue.order_window_totals(rows, size)), by)
-
-
-def _line_entries(run: StreamRun, order_lines: str) -> DataFrame:
-    return run.changelog(UpsertTable(run.spark, order_lines, ORDER_LINES))
+_SKU_WINDOWS = State("sku_windows", SKU_ORDER_WINDOW.key)
+_INCREMENTS = State("increments", (*WINDOW, "province_id"))
 
 
 def province_order_window_job(
     run: StreamRun, order_lines: str, dimensions: str, output: str, size: str = "10 seconds"
 ) -> UpsertTable:
     """Keep distinct orders and revenue per window and province."""
-    table, stored = UpsertTable(run.spark, output, PROVINCE_ORDER_WINDOW), TableFolder(run.spark, dimensions)
+    table = UpsertTable(run.spark, output, PROVINCE_ORDER_WINDOW)
 
     def summarise(batch: MicroBatch) -> None:
-        provinces, totals = stored.table("dim_base_province"), _order_windows(batch, size).map(revenue.province_totals)
+        totals = _revise_order_windows(batch, size).map(revenue.province_totals)
+        provinces = TableFolder(run.spark, dimensions).table("dim_base_province")
         accumulate(batch, table, totals, describe=lambda rows: revenue.with_province_name(rows, provinces))
 
     run.consume(_line_entries(run, order_lines), output, summarise)
     return table
 
 
-def sku_order_window_job(run: StreamRun, order_lines: str, dimensions: str, output: str, size: str = "1 second") -> UpsertTable:
+def sku_order_window_job(
+    run: StreamRun, order_lines: str, dimensions: str, output: str, size: str = "1 second"
+) -> UpsertTable:
     """Keep amounts and reductions per window and SKU, with product, brand and categories."""
-    table, stored = UpsertTable(run.spark, output, SKU_ORDER_WINDOW), TableFolder(run.spark, dimensions)
+    table = UpsertTable(run.spark, output, SKU_ORDER_WINDOW)
 
     def summarise(batch: MicroBatch) -> None:
         lines = _revise_lines(batch, ["sku_id", *AMOUNTS])
-        totals = accumulate(batch, State("sku_windows", table.layout.key), lines.map(lambda rows: revenue.sku_totals(rows, size)))
-        hierarchy = sku_hierarchy(*map(stored.table, HIERARCHY_TABLES))
+        totals = accumulate(batch, _SKU_WINDOWS, lines.map(lambda rows: revenue.sku_totals(rows, size)))
+        hierarchy = sku_hierarchy(*map(TableFolder(run.spark, dimensions).table, HIERARCHY_TABLES))
         publish(batch, table, totals.map(lambda rows: revenue.with_hierarchy(rows, hierarchy)))
 
     run.consume(_line_entries(run, order_lines), output, summarise)
@@ -91,61 +68,35 @@ def sku_order_window_job(run: StreamRun, order_lines: str, dimensions: str, outp
 
 
 def running_daily_revenue_job(run: StreamRun, order_lines: str, output: str, size: str = "10 seconds") -> UpsertTable:
-    """Keep each province's orders and revenue so far that day. A late line corrects all the later windows of its day."""
+    """Keep each province's orders and revenue so far that day.
+
+    A late or revised line corrects all the later windows of its day.
+    """
     table = UpsertTable(run.spark, output, RUNNING_REVENUE)
 
     def summarise(batch: MicroBatch) -> None:
-        added = _order_windows(batch, size, by=["cur_date", "order_id"]).map(revenue.daily_increments)
-        days = accumulate(batch, State("increments", (*WINDOW, "province_id")), added, by=["cur_date", "province_id"])
+        added = _revise_order_windows(batch, size, by=["cur_date", "order_id"]).map(revenue.daily_increments)
+        days = accumulate(batch, _INCREMENTS, added, by=["cur_date", "province_id"])
         publish(batch, table, days.map(revenue.running_totals))
 
     run.consume(_line_entries(run, order_lines), output, summarise)
     return table
 
 
-def brand_revenue_job(
-    run: StreamRun, changes: str, routing_rules: str, rule_changes: str, dimensions: str, output: str
-) -> UpsertTable:
-    """Keep daily revenue per brand in step with the SKU and brand tables that the same stream updates.
+def _line_entries(run: StreamRun, order_lines: str) -> DataFrame:
+    return run.changelog(UpsertTable(run.spark, order_lines, ORDER_LINES))
 
-    The dimensions, the order lines and the summary advance together, in the folders `dimensions`,
-    `order_lines` and `revenue` of `output`. A SKU that changes brand takes its earlier revenue along.
-    """
-    stored, feed = TableFolder(run.spark, dimensions), RuleFeed(run, routing_rules, rule_changes)
-    seeds = {name: stored.path(name) for name in ("dim_sku_info", "dim_base_trademark")}
-    sync = DimensionSync(feed, changes, DimensionStore(run.spark, f"{output}/dimensions"), seeds=seeds, only=list(seeds))
-    fact = UpsertTable(run.spark, f"{output}/order_lines", ORDER_LINES)
-    table = UpsertTable(run.spark, f"{output}/revenue", BRAND_REVENUE)
-
-    def column(sink: str, name: str, before: int) -> DataFrame:
-        """Row keys and one column of a dimension as it stood before a commit; as stored while it has no rule."""
-        is_synced = sink in sync.store.sinks(before)
-        cells = sync.store.written_cells(sink, before) if is_synced else stored_cells(stored.table(sink), sink)
-        return dim_upsert(cells.where(F.col("column_name").isNull() | (F.col("column_name") == name))).select("row_key", "cell_value")
 
-    def summarise(batch: MicroBatch) -> None:
-        sync.apply(batch)
-        write_line_versions(batch, fact)
-        old_brands, brands = (column("dim_sku_info", "tm_id", n).toDF("sku_id", "trademark_id") for n in (batch.id, batch.id + 1))
-        names = column("dim_base_trademark", "tm_name", batch.id + 1).toDF("trademark_id", "trademark_name")
-        lines = _rebrand_lines(batch, fact.committed(batch.id), old_brands, brands)
-        orders = accumulate(batch, State("orders", ("order_id", *BRAND_REVENUE.key)), lines.map(revenue.brand_order_totals))
-        # A row per day and brand is few enough to name afresh each time.
-        accumulate(batch, table, orders.map(revenue.brand_totals), by=(), describe=lambda rows: lookup(rows, names, ["trademark_id"]))
-
-    run.consume(feed.waking(run.messages(changes)), output, summarise)
-    return table
+def _revise_lines(batch: MicroBatch, columns: Sequence[str]) -> Revision:
+    """The lines that the batch has entries for, as they counted until now and as they count from now on."""
 
+    def current(entries: DataFrame) -> DataFrame:
+        return latest(entries, _COUNTED_LINES.key, ENTRY_ORDER)
 
-def _rebrand_lines(batch: MicroBatch, entries: DataFrame, old_brands: DataFrame, brands: DataFrame) -> Revision:
-    """Give a brand to the batch's lines, and a new one to the stored lines of every SKU whose brand changed."""
+    return merge(batch, _COUNTED_LINES, current(batch.rows.select("id", *ENTRY_ORDER, *columns)), current)
 
-    def branded(lines: DataFrame) -> DataFrame:
-        narrow = lines.select("id", *ENTRY_ORDER, "sku_id", "order_id", "date_id", "split_total_amount")
-        return lookup(_current(narrow), brands, ["sku_id"])
 
-    state = _LINES.table(batch, branded(entries))
-    if not batch.is_first:
-        moved = stack(brands.subtract(old_brands), old_brands.subtract(brands)).select("sku_id")
-        entries = stack(entries, fetch(state.changelog(before=batch.id), batch.stage(moved)))
-    return merge(batch, state, branded(entries), branded)
+def _revise_order_windows(batch: MicroBatch, size: str, by: Sequence[str] | None = None) -> Revision:
+    """The totals of each order in each window that the batch's lines leave or join."""
+    lines = _revise_lines(batch, ["order_id", "province_id", "split_total_amount"])
+    return accumulate(batch, _ORDER_WINDOWS, lines.map(lambda rows: revenue.order_window_totals(rows, size)), by)

@@ -1,15 +1,21 @@
 """Jobs driven by routing rules. Rules take effect between micro-batches, without a restart."""
 
+from __future__ import annotations
+
+import json
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.payloads import FIELDS
 from tillhouse.operators.keyed import EVENT_ORDER
 from tillhouse.operators.windows import WINDOW, WINDOW_COLUMNS
 from tillhouse.plans import rules
-from tillhouse.sinks.commits import INITIAL_LOAD
+from tillhouse.sinks.commits import INITIAL_LOAD, commit, read_folders
 from tillhouse.sinks.topics import json_payload, routed_sink
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.changes import read_changes
@@ -19,6 +25,9 @@ from tillhouse.sources.topics import read_topic
 from tillhouse.streaming.run import MicroBatch, StreamRun, woken_by
 from tillhouse.streaming.state import Revision, State, accumulate
 
+# Every rule stands for a table or a topic, so more than this many means that the rule tables are corrupt.
+MAX_RULES = 100_000
+
 ROUTED_FACT = f"seq bigint, source_type string, sink_table string, ts_ms bigint, data {FIELDS}"
 
 CURRENT_RULES = Layout(
@@ -30,7 +39,32 @@ CURRENT_RULES = Layout(
     helpers=("op", *EVENT_ORDER),
 )
 
-ROUTED_FACT_WINDOW = Layout(f"{WINDOW_COLUMNS}, sink_table string, message_ct bigint, fact_ct bigint", (*WINDOW, "sink_table"))
+ROUTED_FACT_WINDOW = Layout(
+    f"{WINDOW_COLUMNS}, sink_table string, message_ct bigint, fact_ct bigint",
+    key=(*WINDOW, "sink_table"),
+)
+
+
+class Routes(NamedTuple):
+    """The same rules twice: as a `table` to join changes with, and as `rows` from which to plan the batch."""
+
+    table: DataFrame
+    rows: list[Row]
+
+    def to_sinks(self, sinks: Sequence[str]) -> Routes:
+        """Only the rules that feed one of `sinks`."""
+        rows = [rule for rule in self.rows if rule.sink_table in sinks]
+        return Routes(self.table.where(F.col("sink_table").isin(*sinks)), rows)
+
+    def source_tables(self) -> list[str]:
+        return sorted({rule.source_table for rule in self.rows})
+
+    def by_sink(self) -> dict[str, list[str]]:
+        """For each sink, the parts of its rules that decide what it holds, as text that can be compared."""
+        found = defaultdict(set)
+        for rule in self.rows:
+            found[rule.sink_table].add(json.dumps([rule.source_table, rule.sink_columns, rule.sink_row_key]))
+        return {sink: sorted(texts) for sink, texts in found.items()}
 
 
 @dataclass(frozen=True)
@@ -41,13 +75,23 @@ class RuleFeed:
     preloaded: str
     changes: str
 
-    def in_force(self, batch: MicroBatch, kind: str) -> DataFrame:
-        """The routes of one kind after every rule change so far. Rules are few, so each batch reads them afresh."""
+    def in_force(self, batch: MicroBatch, kind: str) -> Routes:
+        """The routes of one kind after every rule change so far.
+
+        Rules are few, so each batch reads them afresh. It saves them, to route alike should it be repeated.
+        """
         spark = self.run.spark
         current = rules.current_rules(read_rules(spark, self.preloaded), read_changes(read_topic(spark, self.changes)))
-        return batch.stage(rules.routes(current, kind))
+        routes = rules.routes(current, kind)
+        saved = commit(routes.write.format("parquet"), batch.state_folder / "routes", batch.id)
+        table = read_folders(spark, routes.schema, [saved.path])
+        rows = table.take(MAX_RULES + 1)
+        if len(rows) > MAX_RULES:
+            raise ValueError(f"more than {MAX_RULES} {kind} rules are in force")
+        return Routes(table, rows)
 
     def waking(self, stream: DataFrame) -> DataFrame:
+        """`stream`, with a micro-batch for every rule change too."""
         return woken_by(stream, self.run.messages(self.changes))
 
 
@@ -70,20 +114,21 @@ def fact_routing_job(
     feed = RuleFeed(run, routing_rules, rule_changes)
 
     def route(batch: MicroBatch) -> None:
-        facts = rules.route_facts(read_changes(batch.rows, strict=strict), feed.in_force(batch, "dwd"))
+        routes = feed.in_force(batch, "dwd")
+        facts = rules.route_facts(read_changes(batch.rows, routes.source_tables(), strict=strict), routes.table)
         routed_sink(facts.select("seq", F.col("sink_table").alias("topic"), json_payload("*")), output, batch.id)
 
     run.consume(run.messages(changes), output, route)
 
 
 def routed_fact_window_job(run: StreamRun, facts: str, output: str, size: str = "10 seconds") -> UpsertTable:
-    """Count the messages and the distinct facts of each sink of `fact_routing_job` per window."""
+    """Count the messages and the distinct facts of each sink of the fact routing per window."""
     table = UpsertTable(run.spark, output, ROUTED_FACT_WINDOW)
 
     def count(batch: MicroBatch) -> None:
-        delivered = Revision(None, rules.fact_deliveries(typed_payloads(batch.rows, ROUTED_FACT), size))
+        delivered = Revision.adding(rules.fact_deliveries(batch.rows, size))
         deliveries = accumulate(batch, State("deliveries", (*ROUTED_FACT_WINDOW.key, "fact")), delivered)
         accumulate(batch, table, deliveries.map(rules.routed_fact_counts))
 
-    run.consume(run.messages(facts), output, count)
+    run.consume(typed_payloads(run.messages(facts), ROUTED_FACT), output, count)
     return table

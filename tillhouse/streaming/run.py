@@ -1,7 +1,7 @@
 """Running a job as a Structured Streaming query."""
 
-from __future__ import annotations
-
+import logging
+import time
 import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import stack
 from tillhouse.sinks.commits import INITIAL_LOAD
 from tillhouse.sinks.upserts import UpsertTable, written_rows
-from tillhouse.sources.topics import kafka_address, parquet_stream, topic_source
+from tillhouse.sources.topics import kafka_topic, parquet_stream, topic_source
 from tillhouse.storage import Location, Scratch
 
+logger = logging.getLogger(__name__)
+
+FIRST_COMMIT = INITIAL_LOAD + 1
+
 
 class MicroBatch:
     """The `rows` of one micro-batch, the commit number `id` under which it writes, and room to work in.
@@ -33,7 +37,7 @@ class MicroBatch:
 
     @property
     def is_first(self) -> bool:
-        return self.id == INITIAL_LOAD + 1
+        return self.id == FIRST_COMMIT
 
     @cached_property
     def _scratch(self) -> Scratch:
@@ -44,7 +48,7 @@ class MicroBatch:
         return self._scratch.stage(rows)
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep `rows` on the executors until the batch ends."""
+        """Keep `rows` on the executors until the batch ends. Spark recomputes what a lost executor held."""
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
@@ -63,37 +67,55 @@ class StreamRun:
     max_bytes: int | None = None
 
     def messages(self, location: str) -> DataFrame:
-        """A topic as a stream of `seq` and `payload`."""
-        return topic_source(self.spark, location, self.max_bytes).select("seq", "payload")
+        """A topic as a stream of `seq`, `subject` and `payload`."""
+        return topic_source(self.spark, location, self.max_bytes).select("seq", "subject", "payload")
+
+    def entries(self, table: UpsertTable) -> DataFrame:
+        """Everything written to another job's table, tombstones included, as a stream with its declared schema."""
+        return parquet_stream(self.spark, table.path, table.layout.changelog_columns, self.max_bytes)
 
     def changelog(self, table: UpsertTable) -> DataFrame:
-        """The rows written to another job's table, as a stream with the table's declared schema."""
-        return written_rows(parquet_stream(self.spark, table.path, table.layout.changelog_columns, self.max_bytes))
+        """The `entries` that are rows, each with its `revision`."""
+        return written_rows(self.entries(table))
 
-    def consume(self, stream: DataFrame, output: str, handle: Callable[[MicroBatch], None]) -> None:
+    def consume(self, stream: DataFrame, output: str, handle: Callable[[MicroBatch], object]) -> None:
         """Pass each micro-batch of `stream` to `handle`, which writes to `output`."""
         checkpoint = Location(self.spark, self.checkpoint)
-        if not kafka_address(output) and not output.startswith("jdbc:"):
-            _pair(checkpoint, Location(self.spark, output))
+        self.claim(output)
 
         def run_batch(rows: DataFrame, batch_number: int) -> None:
+            started, commit_id = time.monotonic(), FIRST_COMMIT + batch_number
             with ExitStack() as cleanup:
-                handle(MicroBatch(rows, INITIAL_LOAD + 1 + batch_number, checkpoint / "state", cleanup))
+                handle(MicroBatch(rows, commit_id, checkpoint / "state", cleanup))
+            logger.info("%s: commit %d took %.1f s", checkpoint.path, commit_id, time.monotonic() - started)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", (checkpoint / "stream").path)
-        writer.trigger(**trigger).start().awaitTermination()
-
-
-def _pair(checkpoint: Location, output: Location) -> None:
-    """Tie an output to one checkpoint. Another would number its batches afresh and take them for already written."""
-    own, claimed = checkpoint / "_job", output / "_job"
-    if not own.exists():
-        own.write_text(uuid.uuid4().hex)
-    if not claimed.exists():
-        claimed.write_text(own.read_text())
-    elif claimed.read_text() != own.read_text():
-        raise ValueError(f"{output.path} was written from another checkpoint than {checkpoint.path}")
+        query = (
+            stream.writeStream.queryName(checkpoint.path)
+            .option("checkpointLocation", (checkpoint / "stream").path)
+            .trigger(**trigger)
+            .foreachBatch(run_batch)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def claim(self, output: str) -> None:
+        """Tie an output folder to this checkpoint, or fail if it belongs to another.
+
+        A new checkpoint numbers its batches afresh, and would take them for already written.
+        """
+        if kafka_topic(output) or output.startswith("jdbc:"):
+            return
+        own, claimed = Location(self.spark, self.checkpoint) / "_job", Location(self.spark, output) / "_job"
+        if not own.exists():
+            own.write_text(uuid.uuid4().hex)
+        if not claimed.exists():
+            claimed.write_text(own.read_text())
+        elif claimed.read_text() != own.read_text():
+            raise ValueError(f"{output} was written from another checkpoint than {self.checkpoint}")
 
 
 def side_by_side(**streams: DataFrame) -> DataFrame:
@@ -102,6 +124,7 @@ def side_by_side(**streams: DataFrame) -> DataFrame:
 
 
 def one_side(rows: DataFrame, name: str) -> DataFrame:
+    """The rows that `side_by_side` put under `name`."""
     return rows.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 

@@ -1,52 +1,70 @@
 """Keyword counts. Each micro-batch cuts its phrases by the dictionary as it is stored at that time."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.plans import search
 from tillhouse.plans.lexicon import LEXICON
 from tillhouse.sinks.snapshots import read_replaced_table
 from tillhouse.sinks.upserts import Layout, UpsertTable
-from tillhouse.sources.logs import page_views
+from tillhouse.sources.logs import page_views, read_page_topic
 from tillhouse.sources.messages import may_mention
 from tillhouse.streaming.run import MicroBatch, StreamRun
 from tillhouse.streaming.state import Revision, State, accumulate, merge
 
-KEYWORD_WINDOW = Layout("stt string, cur_date string, keyword string, keyword_count bigint", ("stt", "cur_date", "keyword"))
+KEYWORD_WINDOW = Layout(
+    "stt string, cur_date string, keyword string, keyword_count bigint",
+    key=("stt", "cur_date", "keyword"),
+)
 
-TRENDING_KEYWORDS = Layout("stt string, edt string, position int, keyword string, keyword_count bigint", ("stt", "position"))
+TRENDING_KEYWORDS = Layout(
+    "stt string, edt string, position int, keyword string, keyword_count bigint",
+    key=("stt", "position"),
+)
 
-
-def _tokens(run: StreamRun, batch: MicroBatch, lexicon: str) -> DataFrame:
-    dictionary = search.han_dictionary(read_replaced_table(run.spark, lexicon, LEXICON))
-    return search.explode_keywords(search.searches(page_views(may_mention(batch.rows, ["keyword"]))), dictionary)
+_SLIDING_COUNTS = State("counts", ("stt", "edt", "keyword"))
 
 
 def keyword_window_job(run: StreamRun, pages: str, lexicon: str, output: str, size: str = "2 seconds") -> UpsertTable:
-    """Count search keywords per window."""
+    """Count the search keywords in the page topic per window."""
     table = UpsertTable(run.spark, output, KEYWORD_WINDOW)
 
     def count(batch: MicroBatch) -> None:
-        accumulate(batch, table, Revision(None, search.keyword_counts(_tokens(run, batch, lexicon), size)))
+        counts = search.keyword_counts(_keywords(run, batch, lexicon), size)
+        accumulate(batch, table, Revision.adding(counts))
 
-    run.consume(run.messages(pages), output, count)
+    views = read_page_topic(may_mention(run.messages(pages), ["keyword"]))
+    run.consume(search.searches(views), output, count)
     return table
 
 
 def trending_keywords_job(
-    run: StreamRun, pages: str, lexicon: str, output: str, size: str = "1 hour", slide: str = "15 minutes", count: int = 10
+    run: StreamRun,
+    log: str,
+    lexicon: str,
+    output: str,
+    size: str = "1 hour",
+    slide: str = "15 minutes",
+    count: int = 10,
 ) -> UpsertTable:
-    """Keep the most searched keywords of each sliding window. The raw log serves as input too."""
-    table, counts = UpsertTable(run.spark, output, TRENDING_KEYWORDS), State("counts", ("stt", "edt", "keyword"))
+    """Keep the most searched keywords of each sliding window, from the raw log or the page topic."""
+    table = UpsertTable(run.spark, output, TRENDING_KEYWORDS)
 
     def rerank(contenders: DataFrame) -> DataFrame:
-        newest = contenders.groupBy(*counts.key).max("keyword_count").toDF(*counts.key, "keyword_count")
+        newest = contenders.groupBy(*_SLIDING_COUNTS.key).agg(F.max("keyword_count").alias("keyword_count"))
         return search.top_keywords(newest, count)
 
     def rank(batch: MicroBatch) -> None:
-        added = search.sliding_keyword_counts(_tokens(run, batch, lexicon), size, slide)
-        risen = accumulate(batch, counts, Revision(None, added)).after
+        added = search.sliding_keyword_counts(_keywords(run, batch, lexicon), size, slide)
+        risen = accumulate(batch, _SLIDING_COUNTS, Revision.adding(added)).after
         # Counts only rise, so a window's new leaders are among its old ones and the keywords that just rose.
         merge(batch, table, search.top_keywords(risen, count), rerank, by=["stt"])
 
-    run.consume(run.messages(pages), output, rank)
+    views = page_views(may_mention(run.messages(log), ["keyword"]))
+    run.consume(search.searches(views), output, rank)
     return table
+
+
+def _keywords(run: StreamRun, batch: MicroBatch, lexicon: str) -> DataFrame:
+    dictionary = search.han_dictionary(read_replaced_table(run.spark, lexicon, LEXICON))
+    return search.explode_keywords(batch.rows, dictionary)

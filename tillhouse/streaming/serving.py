@@ -9,26 +9,9 @@ from tillhouse.operators.joins import stack, without_keys
 from tillhouse.sinks.jdbc import jdbc_upsert
 from tillhouse.sinks.topics import upsert_sink
 from tillhouse.sinks.upserts import UpsertTable
-from tillhouse.sources.topics import parquet_stream
 from tillhouse.streaming.run import MicroBatch, StreamRun
 
 
-def _changed_keys(run: StreamRun, table: UpsertTable) -> DataFrame:
-    entries = parquet_stream(run.spark, table.path, table.layout.changelog_columns, run.max_bytes)
-    return entries.select(*table.layout.key)
-
-
-def _as_served(batch: MicroBatch, table: UpsertTable) -> DataFrame:
-    """The batch's keys with what the table serves for them now, or as tombstones where it serves nothing.
-
-    Looking the rows up, instead of forwarding the entries, means a late older version is never sent on.
-    """
-    keys = batch.stage(batch.rows.distinct())
-    served = batch.stage(table.read(keys))
-    gone = without_keys(keys, served.select(*keys.columns))
-    return stack(served.withColumn("is_tombstone", F.lit(False)), gone.withColumn("is_tombstone", F.lit(True)))
-
-
 def serve_to_database_job(
     run: StreamRun, table: str, url: str, target: str, connections: int = 8, properties: Mapping[str, str] | None = None
 ) -> None:
@@ -38,7 +21,7 @@ def serve_to_database_job(
     def send(batch: MicroBatch) -> None:
         jdbc_upsert(_as_served(batch, source), url, target, source.layout.key, connections, properties)
 
-    run.consume(_changed_keys(run, source), url, send)
+    run.consume(run.entries(source).select(*source.layout.key), url, send)
 
 
 def serve_to_topic_job(run: StreamRun, table: str, output: str) -> None:
@@ -48,4 +31,15 @@ def serve_to_topic_job(run: StreamRun, table: str, output: str) -> None:
     def send(batch: MicroBatch) -> None:
         upsert_sink(_as_served(batch, source), source.layout.key, output, batch.id)
 
-    run.consume(_changed_keys(run, source), output, send)
+    run.consume(run.entries(source).select(*source.layout.key), output, send)
+
+
+def _as_served(batch: MicroBatch, table: UpsertTable) -> DataFrame:
+    """The batch's keys with what the table serves for them now, or as tombstones where it serves nothing.
+
+    Looking the rows up, instead of forwarding the entries, means a late older version is never sent on.
+    """
+    keys = batch.stage(batch.rows.distinct())
+    served = batch.stage(table.read(keys))
+    gone = without_keys(keys, served.select(*keys.columns))
+    return stack(served.withColumn("is_tombstone", F.lit(False)), gone.withColumn("is_tombstone", F.lit(True)))

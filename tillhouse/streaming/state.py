@@ -3,6 +3,11 @@
 Each step looks up only the rows that the batch touches, writes only those that changed, and returns
 them as they were before and after. The next step adds what the rows now contribute and takes back
 what they contributed before, so a chain of steps ends at the result of the same plans run in batch.
+
+For example, when a device's view arrives that was sent before the one counted as its first of the day:
+
+    firsts = keep_earliest(batch, state, first_daily_views(views))  # before: the old first, after: the new
+    accumulate(batch, table, firsts.map(count_by_window))           # -1 in the old window, +1 in the new
 """
 
 from __future__ import annotations
@@ -38,8 +43,9 @@ class HighWaterMark:
 
     def __init__(self, batch: MicroBatch, name: str):
         folder = batch.state_folder / name
-        self._mark, previous = folder / str(batch.id), folder / str(batch.id - 1)
+        previous = folder / str(batch.id - 1)
         self.before = int(previous.read_text()) if previous.exists() else None
+        self._mark = folder / str(batch.id)
 
     def raise_to(self, value: int | None) -> int | None:
         """Record this batch's value, and return the highest so far."""
@@ -55,7 +61,13 @@ class Revision(NamedTuple):
     before: DataFrame | None
     after: DataFrame
 
+    @classmethod
+    def adding(cls, rows: DataFrame) -> Revision:
+        """Rows that replace nothing."""
+        return cls(None, rows)
+
     def map(self, plan: Plan) -> Revision:
+        """What `plan` makes of the rows before and after."""
         return Revision(None if self.before is None else plan(self.before), plan(self.after))
 
 
@@ -63,14 +75,16 @@ def publish(batch: MicroBatch, table: UpsertTable, revision: Revision) -> None:
     """Upsert the rows that changed, and delete those that are gone."""
     if revision.before is None:
         table.upsert(revision.after, batch.id)
-    else:
-        before, after = revision.map(lambda rows: conform(rows, table.schema))
-        table.upsert(without_keys(after, before), batch.id, deleted=without_keys(before, after.select(*table.layout.key)))
+        return
+    before, after = revision.map(lambda rows: conform(rows, table.schema))
+    changed = without_keys(after, before)
+    gone = without_keys(before, after.select(*table.layout.key))
+    table.upsert(changed, batch.id, deleted=gone)
 
 
 def replace(batch: MicroBatch, table: UpsertTable, keys: DataFrame, rows: DataFrame) -> None:
     """Make `rows` all that the table holds for `keys`."""
-    before = batch.stage(table.rows(keys, before=batch.id)) if table.log.segments(before=batch.id) else None
+    before = batch.stage(table.rows(keys, before=batch.id)) if table.has_commits(before=batch.id) else None
     publish(batch, table, Revision(before, rows))
 
 
@@ -82,13 +96,17 @@ def merge(
     `combine` sees them together with the stored rows that agree with one of them on the key columns
     `by`: the whole key by default, and none for a small table that is recomputed whole.
     """
-    table = table.table(batch, rows) if isinstance(table, State) else table
-    if not table.log.segments(before=batch.id):
+    if isinstance(table, State):
+        table = table.table(batch, rows)
+    if not table.has_commits(before=batch.id):
         table.upsert(rows, batch.id)
-        return Revision(None, table.rows(before=batch.id + 1))
-    rows, by = batch.stage(rows), table.layout.key if by is None else by
+        return Revision.adding(table.rows(before=batch.id + 1))
+
+    by = table.layout.key if by is None else by
+    rows = batch.stage(rows)
     stored = batch.stage(table.rows(rows.select(*by) if by else None, before=batch.id))
-    revision = Revision(stored, batch.stage(conform(combine(stack(stored, rows)), table.schema)))
+    combined = batch.stage(conform(combine(stack(stored, rows)), table.schema))
+    revision = Revision(stored, combined)
     publish(batch, table, revision)
     return revision
 
@@ -111,13 +129,14 @@ def accumulate(
     `describe` adds the table's other columns, such as names from a dimension.
     """
     key = table.key if isinstance(table, State) else table.layout.key
-    measures = [name for name in totals.after.columns if name not in key]
+    measures = {column.name: column.dataType for column in totals.after.schema if column.name not in key}
 
     def add_up(rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy(*key).agg(*(F.sum(name).cast(totals.after.schema[name].dataType).alias(name) for name in measures))
-        return sums.where(" OR ".join(f"{name} != 0" for name in measures))
+        sums = (F.sum(name).cast(data_type).alias(name) for name, data_type in measures.items())
+        return rows.groupBy(*key).agg(*sums).where(" OR ".join(f"{name} != 0" for name in measures))
 
     net = totals.after
     if totals.before is not None:
-        net = add_up(stack(net, totals.before.withColumns({name: -F.col(name) for name in measures})))
+        retracted = totals.before.withColumns({name: -F.col(name) for name in measures})
+        net = add_up(stack(net, retracted))
     return merge(batch, table, describe(net), lambda rows: describe(add_up(rows)), by)

@@ -1,34 +1,25 @@
-"""Visitor, login and paying-user summaries. `pages` is the page topic of `log_split_job`."""
+"""Visitor summaries. `pages` is the page topic of the log split."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.windows import WINDOW, WINDOW_COLUMNS
-from tillhouse.plans import payments, traffic
-from tillhouse.plans.logs import page_events
-from tillhouse.sinks.commits import CommitLog
+from tillhouse.plans import traffic
+from tillhouse.sinks.commits import AppendTable
 from tillhouse.sinks.upserts import Layout, UpsertTable
-from tillhouse.sources.changes import read_writes
-from tillhouse.sources.logs import page_views
+from tillhouse.sources.logs import page_views, read_page_topic
 from tillhouse.storage import Location
 from tillhouse.streaming.run import MicroBatch, StreamRun
-from tillhouse.streaming.state import Revision, State, accumulate, keep_earliest, merge
+from tillhouse.streaming.state import Revision, State, accumulate, keep_earliest
 
 TRAFFIC_WINDOW = Layout(
-    f"{WINDOW_COLUMNS}, vc string, ch string, ar string, is_new string, uv_ct bigint, sv_ct bigint, pv_ct bigint, dur_sum bigint",
+    f"""{WINDOW_COLUMNS}, vc string, ch string, ar string, is_new string,
+    uv_ct bigint, sv_ct bigint, pv_ct bigint, dur_sum bigint""",
     key=(*WINDOW, *traffic.AUDIENCE),
 )
 
-CLOSED_PAGE_WINDOW = f"{WINDOW_COLUMNS}, page_id string, pv_ct bigint, device_ct bigint"
-
-HOME_DETAIL_WINDOW = Layout(f"{WINDOW_COLUMNS}, home_uv_ct bigint, good_detail_uv_ct bigint", WINDOW)
-
-LOGIN_WINDOW = Layout(f"{WINDOW_COLUMNS}, back_ct bigint, uu_ct bigint", WINDOW)
-
-DAILY_LOGINS = Layout("uid string, login_date string, seq bigint, ts bigint, gap_days int, is_return int", ("uid", "login_date"))
+HOME_DETAIL_WINDOW = Layout(f"{WINDOW_COLUMNS}, home_uv_ct bigint, good_detail_uv_ct bigint", key=WINDOW)
 
-PAYMENT_USER_WINDOW = Layout(f"{WINDOW_COLUMNS}, payment_suc_unique_user_count bigint, payment_suc_new_user_count bigint", WINDOW)
+CLOSED_PAGE_WINDOW = f"{WINDOW_COLUMNS}, page_id string, pv_ct bigint, device_ct bigint"
 
 
 def traffic_window_job(run: StreamRun, pages: str, output: str, size: str = "10 seconds") -> UpsertTable:
@@ -36,78 +27,40 @@ def traffic_window_job(run: StreamRun, pages: str, output: str, size: str = "10
     table = UpsertTable(run.spark, output, TRAFFIC_WINDOW)
 
     def summarise(batch: MicroBatch) -> None:
-        views = batch.cache(page_views(batch.rows).select("seq", "mid", "ts", "last_page_id", "during_time", *traffic.AUDIENCE))
+        views = batch.cache(batch.rows)
         firsts = keep_earliest(batch, State("first_views", ("day", "mid")), traffic.first_daily_views(views))
-        counted = None if firsts.before is None else traffic.traffic_counts(views.limit(0), firsts.before, size)
-        accumulate(batch, table, Revision(counted, traffic.traffic_counts(views, firsts.after, size)))
+        # Views are only ever added, but a visitor moves when an earlier view of the same day turns up.
+        visitors_before = firsts.map(lambda rows: traffic.traffic_counts(views.limit(0), rows, size)).before
+        accumulate(batch, table, Revision(visitors_before, traffic.traffic_counts(views, firsts.after, size)))
 
-    run.consume(run.messages(pages), output, summarise)
+    columns = "seq", "mid", "ts", "last_page_id", "during_time", *traffic.AUDIENCE
+    run.consume(read_page_topic(run.messages(pages)).select(*columns), output, summarise)
     return table
 
 
-def closed_page_windows_job(
-    run: StreamRun, pages: str, output: str, size: str = "10 seconds", delay: str = "3 seconds"
-) -> CommitLog:
-    """Append the views and devices of each window and page once, when the watermark closes the window.
-
-    Unlike the other summaries, this never revises a row and holds state only for open windows. The price
-    is that a view for a closed window is dropped. The raw log serves as input too.
-    """
-    windows = CommitLog(Location(run.spark, output), StructType.fromDDL(CLOSED_PAGE_WINDOW), sort_by=("stt",))
-    counts = traffic.page_window_counts(page_views(run.messages(pages)), size, delay)
-    # Spark's state advances only as the batch is computed, so stage it even when its commit is already there.
-    run.consume(counts, output, lambda batch: windows.append(batch.stage(batch.rows), batch.id))
-    return windows
-
-
 def home_detail_uv_window_job(run: StreamRun, pages: str, output: str, size: str = "3 seconds") -> UpsertTable:
     """Count, per window, the devices on their first visit of the day to the home page and to a product page."""
     table = UpsertTable(run.spark, output, HOME_DETAIL_WINDOW)
+    state = State("first_landings", ("day", "mid", "page_id"))
 
     def count(batch: MicroBatch) -> None:
-        landings = traffic.first_daily_landings(page_views(batch.rows))
-        firsts = keep_earliest(batch, State("first_landings", ("day", "mid", "page_id")), landings)
+        firsts = keep_earliest(batch, state, traffic.first_daily_landings(batch.rows))
         accumulate(batch, table, firsts.map(lambda rows: traffic.landing_counts(rows, size)))
 
-    run.consume(run.messages(pages), output, count)
-    return table
-
-
-def _merge_logins(batch: MicroBatch, table: UpsertTable | State, return_after_days: int) -> Revision:
-    def daily_logins(logins: DataFrame) -> DataFrame:
-        firsts = traffic.returning_users(logins, return_after_days)
-        return firsts.withColumn("login_date", F.col("day").cast("string")).drop("day")
-
-    return merge(batch, table, daily_logins(page_events(page_views(batch.rows), "login")), daily_logins, by=["uid"])
-
-
-def returning_users_job(run: StreamRun, pages: str, output: str, return_after_days: int = 8) -> UpsertTable:
-    """Keep each user's first login of every day, with the gap since the last login day. The raw log serves as input too."""
-    table = UpsertTable(run.spark, output, DAILY_LOGINS)
-    run.consume(run.messages(pages), output, lambda batch: _merge_logins(batch, table, return_after_days))
-    return table
-
-
-def login_window_job(run: StreamRun, pages: str, output: str, size: str = "10 seconds", return_after_days: int = 8) -> UpsertTable:
-    """Count, per window, the users logging in for the first time that day, and those back after a long absence."""
-    table = UpsertTable(run.spark, output, LOGIN_WINDOW)
-
-    def count(batch: MicroBatch) -> None:
-        logins = _merge_logins(batch, State("logins", DAILY_LOGINS.key), return_after_days)
-        accumulate(batch, table, logins.map(lambda rows: traffic.login_counts(rows, size)))
-
-    run.consume(run.messages(pages), output, count)
+    run.consume(read_page_topic(run.messages(pages)).select("seq", "mid", "ts", "page_id"), output, count)
     return table
 
 
-def payment_user_window_job(run: StreamRun, changes: str, output: str, size: str = "10 seconds") -> UpsertTable:
-    """Count, per window, the users paying for the first time that day, and those paying for the first time ever."""
-    table = UpsertTable(run.spark, output, PAYMENT_USER_WINDOW)
-
-    def count(batch: MicroBatch) -> None:
-        paid = payments.first_daily_payments(payments.successful_payments(read_writes(batch.rows, [payments.PAYMENT_TABLE])))
-        firsts = merge(batch, State("first_payments", ("user_id", "day")), paid, payments.first_daily_payments, by=["user_id"])
-        accumulate(batch, table, firsts.map(lambda rows: payments.paying_user_counts(rows, size)))
+def closed_page_windows_job(
+    run: StreamRun, log: str, output: str, size: str = "10 seconds", delay: str = "3 seconds"
+) -> AppendTable:
+    """Append the views and devices of each window and page once, when the watermark closes the window.
 
-    run.consume(run.messages(changes), output, count)
+    Unlike the other summaries, this never revises a row and holds state only for open windows. The price
+    is that a view for a closed window is dropped. It reads the raw log or the page topic.
+    """
+    table = AppendTable(Location(run.spark, output), StructType.fromDDL(CLOSED_PAGE_WINDOW), sort_by=["stt"])
+    counts = traffic.page_window_counts(page_views(run.messages(log)), size, delay)
+    # Spark's state advances only as the batch is computed, so stage it even when its commit is already there.
+    run.consume(counts, output, lambda batch: table.append(batch.stage(batch.rows), batch.id))
     return table
