@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -40,6 +41,12 @@ def hostile_folder(tmp_path_factory) -> Path:
     return write_hostile_tables(tmp_path_factory.mktemp("hostile"))
 
 
+@pytest.fixture
+def embedded_database() -> str:
+    """The JDBC URL of a new database in this process's memory. It needs no server and no port."""
+    return f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

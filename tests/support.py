@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.queries.expected import with_definitions
 from tillhouse.sources.changes import read_changes
 from tillhouse.sources.logs import WHOLE_RECORD, log_records
 from tillhouse.sources.tables import SCHEMAS
@@ -78,8 +79,8 @@ class Topic:
         self._seq = 0
 
     def deliver(self, *payloads) -> None:
-        numbered = enumerate(payloads, start=self._seq + 1)
-        add_file(Path(self.path), "db_changes", [(n, FIRST_ARRIVAL + timedelta(seconds=n), text) for n, text in numbered])
+        rows = [(n, FIRST_ARRIVAL + timedelta(seconds=n), text) for n, text in enumerate(payloads, start=self._seq + 1)]
+        add_file(Path(self.path), "db_changes", rows)
         self._seq += len(payloads)
 
 
@@ -97,6 +98,12 @@ def run_sql(folder: Path, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def select_rows(folder: Path, select: str) -> list[tuple]:
+    """The rows of a SELECT that may build on the stated results by a `-- uses:` line."""
+    table = run_sql(folder, with_definitions(select.strip()))
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def _comparable(name: str, value):
     if isinstance(value, float):
         return round(value, 9)

@@ -28,7 +28,10 @@ def folders(data_root, hostile_folder, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    with started_together(request, lambda name, tables: QUERIES[name](spark, str(folders[tables])).toArrow()) as started:
+    def run(name, tables):
+        return QUERIES[name](spark, str(folders[tables])).toArrow()
+
+    with started_together(request, run) as started:
         yield started
 
 
