@@ -50,7 +50,7 @@ def test_the_whole_warehouse_matches_sql(spark, hostile_folder, tmp_path, delive
     raw, output, database = tmp_path / "raw", tmp_path / "warehouse", f"db_{uuid.uuid4().hex}"
     for held_back in (["0002.parquet"], [])[-delivery_ct:]:
         shutil.copytree(hostile_folder, raw, ignore=shutil.ignore_patterns(*held_back), dirs_exist_ok=True)
-        main(["warehouse", "--tables", str(raw), "--output", str(output), "--database", database])
+        main(["warehouse", f"--tables={raw}", f"--output={output}", "--database", database, "--stored-dimensions"])
 
     results = {"cart_daily_snapshot": spark.table(f"{database}.cart_daily_snapshot").drop("stamps")}
     for layout_file in output.glob("dw?/*/_layout.json"):

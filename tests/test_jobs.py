@@ -72,9 +72,10 @@ def line(amount, ts_ms=MARCH_1, op="c", line_id=1):
 
 @pytest.mark.parametrize(("start_mode", "snapshot_ct"), [("initial", 3), ("latest", 0)])
 def test_a_snapshot_lands_once_and_only_in_the_initial_mode(
-    spark, run, topic, output, dimensions, start_mode, snapshot_ct
+    spark, run, topic, output, embedded_database, start_mode, snapshot_ct
 ):
-    tables = {"base_province": f"{dimensions}/dim_base_province.parquet"}
+    spark.range(3, numPartitions=1).write.jdbc(embedded_database, "base_province")
+    tables = {"base_province": embedded_database}
     for op in "cu":
         topic.deliver(change("cart_info", op, id=1), None, "not json")
         ingest.cdc_ingest_job(run, topic.path, output, tables, MARCH_1, start_mode)
@@ -209,6 +210,18 @@ def test_dimension_tables_follow_their_rules_without_a_restart(spark, run, topic
     assert change_rule("d", 2, "a, b") is None
 
 
+def test_a_lookup_sees_the_synced_dimension_once_there_is_one(run, next_run, topic, rule_topic, output, dimensions):
+    def rating_names(comment_id):
+        topic.deliver(change("comment_info", "c", id=comment_id, appraise="1201"))
+        fact = comments.comment_fact_job(run, topic.path, [f"{output}/synced", dimensions], f"{output}/fact")
+        return rows_of(fact.read(), "id", "appraise_name")
+
+    assert rating_names(1) == [("1", "good")]
+    topic.deliver(change("base_dic", "u", dic_code="1201", dic_name="great"))
+    dim_sync_job(next_run, topic.path, f"{dimensions}/routing_rules.parquet", rule_topic.path, f"{output}/synced")
+    assert rating_names(2) == [("1", "good"), ("2", "great")]
+
+
 def test_facts_are_routed_by_rules_from_a_database(spark, run, topic, rule_topic, output, embedded_database):
     rules = frame(spark, SCHEMAS["routing_rules"], [("favor_info", "dwd", "c", "favours", "id", None, None)])
     rules.write.jdbc(embedded_database, "routing_rules")

@@ -19,7 +19,7 @@ IN_ARRIVAL_ORDER = "log_split new_visitor_repair traffic_window redelivery_dedup
 IN_ANY_ORDER = """
     brand_revenue_live_dimension running_daily_revenue sku_order_window province_order_window payment_success_fact
     order_cancel_fact order_detail_fact order_refund_fact refund_payment_fact order_lifecycle unpaid_order_alerts
-    payment_user_window cart_add_fact cart_add_uu_window cart_daily_snapshot cart_partition_scan
+    payment_user_window cart_add_fact cart_add_uu_window cart_daily_snapshot cart_partition_scan order_line_topic
     home_detail_uv_window login_window returning_users keyword_window trending_keywords
     comment_fact comment_order_wide comment_moderation dim_sync dim_sync_hashed fact_routing routed_fact_window
     current_rules cdc_ingest topic_replay change_audit_log changelog_compaction log_day_archive

@@ -11,8 +11,8 @@ from tillhouse.operators.keyed import latest
 from tillhouse.plans import logs, orders, payments, revenue, sales, traffic
 from tillhouse.sinks.snapshots import DayTable, replace_table, replace_tables
 from tillhouse.sources.changes import read_writes, validate_changes
+from tillhouse.sources.dimensions import Dimensions, read_dimension
 from tillhouse.sources.logs import WHOLE_RECORD, log_lines
-from tillhouse.sources.tables import TableFolder
 from tillhouse.sources.topics import read_topic
 from tillhouse.storage import Scratch
 
@@ -44,9 +44,9 @@ def change_validation_job(spark: SparkSession, changes: str, output: str, strict
     )
 
 
-def trade_layer_job(spark: SparkSession, changes: str, dimensions: str, output: str) -> DataFrame:
+def trade_layer_job(spark: SparkSession, changes: str, dimensions: Dimensions, output: str) -> DataFrame:
     """Build the five trade facts from raw changes, and from them the table `trade_daily_summary`, which is returned."""
-    dictionary = TableFolder(spark, dimensions).table("dim_base_dic")
+    dictionary = read_dimension(spark, dimensions, "dim_base_dic")
     with Scratch(spark) as scratch:
         trade = scratch.stage(read_writes(read_topic(spark, changes), TRADE_TABLES))
         versions = scratch.stage(orders.line_versions(trade))
@@ -83,7 +83,7 @@ def province_summary_table(spark: SparkSession, path: str) -> DayTable:
 
 
 def summary_backfill_job(
-    spark: SparkSession, changes: str, dimensions: str, table: str, first_day: str, last_day: str
+    spark: SparkSession, changes: str, dimensions: Dimensions, table: str, first_day: str, last_day: str
 ) -> DayTable:
     """Recompute an inclusive range of days (yyyy-MM-dd) of the stored province summary, and replace only those.
 
@@ -94,7 +94,7 @@ def summary_backfill_job(
         raise ValueError(f"the first day {first} is after the last day {last}")
     days = [str(first + timedelta(days=offset)) for offset in range((last - first).days + 1)]
     summary = province_summary_table(spark, table)
-    provinces = TableFolder(spark, dimensions).table("dim_base_province")
+    provinces = read_dimension(spark, dimensions, "dim_base_province")
     with Scratch(spark) as scratch:
         trade = scratch.stage(read_writes(read_topic(spark, changes), orders.LINE_TABLES))
         lines = orders.current_lines(trade, "province_id", "split_total_amount")

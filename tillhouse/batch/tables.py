@@ -1,7 +1,7 @@
 """Jobs that rebuild one stored table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,10 @@ from tillhouse.plans.listings import extract_html_records
 from tillhouse.sinks.files import bucket_layout
 from tillhouse.sinks.snapshots import read_replaced_table, replace_table, replace_tables
 from tillhouse.sources.changes import read_changes
+from tillhouse.sources.dimensions import Dimensions, read_dimension
 from tillhouse.sources.files import read_word_files
-from tillhouse.sources.tables import TableFolder, read_table
+from tillhouse.sources.jdbc import jdbc_scan
+from tillhouse.sources.tables import read_table
 from tillhouse.sources.topics import read_topic
 from tillhouse.storage import Scratch
 
@@ -48,16 +50,17 @@ def listing_extract_job(spark: SparkSession, pages: str, output: str) -> DataFra
         return replace_tables(spark, tables, output)["records"]
 
 
-def sku_history_job(spark: SparkSession, changes: str, dimensions: str, output: str) -> DataFrame:
-    """Rebuild the versioned history of the SKU dimension."""
+def sku_history_job(spark: SparkSession, changes: str, sku_info: str, output: str) -> DataFrame:
+    """Rebuild the versioned history of the SKU dimension. `sku_info` is its table from before the first change."""
     sku_changes = read_changes(read_topic(spark, changes), ["sku_info"])
-    sku_info = TableFolder(spark, dimensions).table("dim_sku_info")
-    return replace_table(catalogue.sku_history(sku_info, sku_changes), output)
+    return replace_table(catalogue.sku_history(read_table(spark, sku_info, "dim_sku_info"), sku_changes), output)
 
 
-def user_blacklist_job(spark: SparkSession, changes: str, dimensions: str, lexicon: str, output: str) -> DataFrame:
+def user_blacklist_job(
+    spark: SparkSession, changes: str, dimensions: Dimensions, lexicon: str, output: str
+) -> DataFrame:
     """Replace the list of users with banned or suspect comments, grading all comments by today's word lists."""
-    dictionary = TableFolder(spark, dimensions).table("dim_base_dic")
+    dictionary = read_dimension(spark, dimensions, "dim_base_dic")
     words = read_replaced_table(spark, lexicon, LEXICON)
     both_tables = read_changes(read_topic(spark, changes), comments.WIDE_TABLES)
     with Scratch(spark) as scratch:
@@ -66,6 +69,19 @@ def user_blacklist_job(spark: SparkSession, changes: str, dimensions: str, lexic
         return replace_table(comments.user_blacklist(moderated), output)
 
 
+def database_scan_job(
+    spark: SparkSession,
+    url: str,
+    query: str,
+    output: str,
+    split_by: str | None = None,
+    splits: int = 8,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Store the result of a query on a relational database. With `split_by`, several tasks each read a range of it."""
+    return replace_table(jdbc_scan(spark, url, query, split_by, splits, properties), output)
+
+
 def bucket_layout_job(
     spark: SparkSession,
     table: str,

@@ -104,4 +104,4 @@ def sku_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
 def sku_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each state that a SKU has been in, with the interval in which it held."""
     work = Workspace(spark, folder)
-    return sku_history_job(spark, work.path("db_changes"), folder, work.new_output())
+    return sku_history_job(spark, work.path("db_changes"), work.path("dim_sku_info"), work.new_output())

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.batch.layers import trade_layer_job
 from tillhouse.queries.workspace import Workspace
+from tillhouse.sources.messages import latest_values
 from tillhouse.sources.tables import partition_scan
-from tillhouse.streaming import brands, carts, orders, refunds, revenue, users
+from tillhouse.sources.topics import read_topic
+from tillhouse.streaming import brands, carts, orders, refunds, revenue, serving, users
 
 
 def _order_lines(work: Workspace) -> str:
@@ -47,6 +49,14 @@ def order_detail_fact(spark: SparkSession, folder: str) -> DataFrame:
     return orders.order_detail_fact_job(work.new_run(), work.path("db_changes"), work.new_output()).read()
 
 
+def order_line_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The order-line fact as another system gets it: published as a keyed JSON changelog, and read back from that."""
+    work = Workspace(spark, folder)
+    topic = work.new_output()
+    serving.serve_to_topic_job(work.new_run(), _order_lines(work), topic)
+    return latest_values(read_topic(spark, topic), orders.ORDER_LINES.columns).drop(*orders.ORDER_LINES.helpers)
+
+
 def order_cancel_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The order lines whose open order was cancelled."""
     work = Workspace(spark, folder)

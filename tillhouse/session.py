@@ -23,9 +23,16 @@ TUNING = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def tune(spark: SparkSession, time_zone: str = "UTC") -> SparkSession:
     """Apply `TUNING` wherever the session has no value of its own, and set the zone that days are cut in."""
-    for setting, value in TUNING.items():
+    # Spark's default of 200 shuffle partitions suits neither one machine nor a large cluster, which sets its own.
+    on_one_machine = {"spark.sql.shuffle.partitions": str(2 * spark.sparkContext.defaultParallelism)}
+    for setting, value in (TUNING | on_one_machine if is_local(spark) else TUNING).items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     spark.conf.set("spark.sql.session.timeZone", time_zone)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.values import translated
 from tillhouse.operators.keyed import latest
 from tillhouse.sinks.catalog import Database, catalog_name
-from tillhouse.sinks.commits import AppendTable, commit_each, read_folders
+from tillhouse.sinks.commits import AppendTable, commit_each, conform, read_folders
 from tillhouse.storage import Location
 
 CELL = "sink_table string, row_key string, column_name string, cell_value string, ts_ms bigint, seq bigint"
@@ -92,11 +92,11 @@ class DimensionStore:
         placed = latest(cells, CELL_KEY).withColumn("table", translated(F.col("sink_table"), folders))
         commit_each(placed.dropna(subset=["table"]).write.format("parquet"), "table", self.folder, commit_id)
         for name, sink in sinks.items():
-            self._table(name, sink).compact(before=commit_id)
+            self._stored(name, sink).compact(before=commit_id)
 
     def written_cells(self, only: str | None = None, before: int | None = None) -> DataFrame:
         """The stamped cells of all tables or of one, now or before a commit."""
-        tables = (self._table(name, sink) for name, sink in self.sinks(before).items() if only in (None, name))
+        tables = (self._stored(name, sink) for name, sink in self.sinks(before).items() if only in (None, name))
         paths = [part.path for table in tables for part in table.parts(before)]
         return read_folders(self.folder.spark, self.schema, paths)
 
@@ -104,6 +104,12 @@ class DimensionStore:
         """The cells in force in all tables, or in one."""
         return dim_upsert(self.written_cells(only))
 
+    def table(self, name: str, schema: StructType) -> DataFrame:
+        """One table as plain rows. The first column of `schema` is the row key, and a missing cell is null."""
+        key, *others = schema.names
+        cells = (F.max(F.when(F.col("column_name") == other, F.col("cell_value"))).alias(other) for other in others)
+        return conform(self.cells(name).groupBy(F.col("row_key").alias(key)).agg(*cells), schema)
+
     def register(self, database: Database, commit_id: int) -> None:
         """Offer each table as a view of `row_key` and the map `cells`, and withdraw those that the commit dropped."""
         sinks, listed = self.sinks(before=commit_id + 1), database.tables()
@@ -112,12 +118,12 @@ class DimensionStore:
             database.drop_table(f"{name}_cells")
         for name, sink in sinks.items():
             if sink.built_at == commit_id or catalog_name(name) not in listed:
-                database.replace_table(f"{name}_cells", self.schema, self._table(name, sink).folder.create().path)
+                database.replace_table(f"{name}_cells", self.schema, self._stored(name, sink).folder.create().path)
                 database.replace_view(name, _CURRENT_ROWS.format(cells=database.full_name(f"{name}_cells")))
             else:
                 database.refresh(f"{name}_cells")
 
-    def _table(self, name: str, sink: Sink) -> AppendTable:
+    def _stored(self, name: str, sink: Sink) -> AppendTable:
         folder = self.folder / f"table={_folder_name(name, sink)}"
         return AppendTable(folder, self.schema, CELL_KEY, lambda cells: latest(cells, CELL_KEY))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.payloads import framed_json, sole_object
+from tillhouse.operators.keyed import latest
 
 # Searching a payload for more texts than this takes about as long as parsing it.
 _MAX_SEARCHED_TEXTS = 16
@@ -64,3 +65,8 @@ def typed_payloads(messages: DataFrame, schema: str, *kept: str) -> DataFrame:
     """
     payloads = messages.where(F.col("payload").isNotNull())
     return payloads.select(*kept, F.inline(F.array(F.from_json("payload", schema, {"mode": "FAILFAST"}))))
+
+
+def latest_values(messages: DataFrame, schema: str) -> DataFrame:
+    """The table that a keyed JSON changelog stands for: each key's last value, unless that is a tombstone."""
+    return typed_payloads(latest(messages.select("key", "seq", "payload"), ["key"], ["seq"]), schema)

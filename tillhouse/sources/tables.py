@@ -35,12 +35,21 @@ def read_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return (spark.read.schema(SCHEMAS[kind]) if kind in SCHEMAS else spark.read).parquet(path)
 
 
-def read_rules(spark: SparkSession, location: str) -> DataFrame:
-    """The stored routing rules, from a Parquet table or from the table `routing_rules` at a JDBC URL."""
+def read_source_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A table of the shop's database, from a Parquet export or straight from the database at a JDBC URL.
+
+    From the database, a table that has an `id` is read by several tasks.
+    """
     if not location.startswith("jdbc:"):
-        return read_table(spark, location, "routing_rules")
-    rules = jdbc_scan(spark, location, "SELECT * FROM routing_rules")
-    return rules.toDF(*(name.lower() for name in rules.columns))
+        return read_table(spark, location, name)
+    query = f"SELECT * FROM {name}"
+    columns = {column.lower(): column for column in jdbc_scan(spark, location, query).columns}
+    return jdbc_scan(spark, location, query, split_by=columns.get("id")).toDF(*columns)
+
+
+def read_rules(spark: SparkSession, location: str) -> DataFrame:
+    """The routing rules as they were before the first rule change. See `read_source_table`."""
+    return read_source_table(spark, location, "routing_rules")
 
 
 class TableFolder:
@@ -54,7 +63,6 @@ class TableFolder:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """The table as it is stored now; a long-running job calls this again to see later changes."""
         return read_table(self.spark, self.path(name), name)
 
 

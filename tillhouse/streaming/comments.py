@@ -16,8 +16,8 @@ from tillhouse.sinks.snapshots import read_replaced_table
 from tillhouse.sinks.topics import json_payload, topic_sink
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.changes import read_changes, read_writes
+from tillhouse.sources.dimensions import Dimensions, read_dimension
 from tillhouse.sources.messages import typed_payloads
-from tillhouse.sources.tables import TableFolder
 from tillhouse.storage import Location
 from tillhouse.streaming.history import never_seen, remember
 from tillhouse.streaming.run import MicroBatch, StreamRun
@@ -48,12 +48,12 @@ MODERATED_COMMENTS = Layout(
 COMMENT_EVENT = "order_id bigint, ts_ms bigint, seq bigint, info_seq bigint, id bigint"
 
 
-def comment_fact_job(run: StreamRun, changes: str, dimensions: str, output: str) -> UpsertTable:
+def comment_fact_job(run: StreamRun, changes: str, dimensions: Dimensions, output: str) -> UpsertTable:
     """Keep each comment's latest version that has a known rating, with the rating's name."""
     table = UpsertTable(run.spark, output, COMMENTS)
 
     def write(batch: MicroBatch) -> None:
-        dictionary = TableFolder(run.spark, dimensions).table("dim_base_dic")
+        dictionary = read_dimension(run.spark, dimensions, "dim_base_dic")
         table.upsert(comments.comment_versions(batch.rows, dictionary), batch.id)
 
     run.consume(read_writes(run.messages(changes), [comments.COMMENT_TABLE]), output, write)
@@ -61,7 +61,7 @@ def comment_fact_job(run: StreamRun, changes: str, dimensions: str, output: str)
 
 
 def comment_order_wide_job(
-    run: StreamRun, changes: str, dimensions: str, output: str, within_ms: int = MINUTE_MS
+    run: StreamRun, changes: str, dimensions: Dimensions, output: str, within_ms: int = MINUTE_MS
 ) -> None:
     """Append each pair of a comment and a nearby change of its order to a topic, as soon as both have arrived."""
 
@@ -74,7 +74,7 @@ def comment_order_wide_job(
             sides.append((written.new, ordered.past_around(written.new, within_ms)))
             sides.append((written.past_around(ordered.new, within_ms), ordered.new))
 
-        dictionary = TableFolder(run.spark, dimensions).table("dim_base_dic")
+        dictionary = read_dimension(run.spark, dimensions, "dim_base_dic")
         wide = stack(*(comments.widen_comments(*pair, dictionary, within_ms) for pair in sides))
         declared = json_payload(*wide.drop("other_order_fields").columns)
         payload = with_prefixed_fields(declared, F.col("other_order_fields"), "info_")

@@ -46,7 +46,7 @@ class History(NamedTuple):
 def remember(batch: MicroBatch, rows: DataFrame, sort_by: Sequence[str]) -> History:
     """Append `rows` to the job's history. It is kept in the order `sort_by`, so that lookups can skip files."""
     table = AppendTable(batch.state_folder / "history", rows.schema, sort_by)
-    table.append(rows, batch.id)
+    table.append(rows.sortWithinPartitions(*sort_by), batch.id)
     return History(table.read_commit(batch.id), table.read_before(batch.id))
 
 

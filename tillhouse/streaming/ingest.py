@@ -15,6 +15,7 @@ from tillhouse.sinks.topics import topic_sink
 from tillhouse.sources.changes import read_envelopes
 from tillhouse.sources.files import log_file_ingest, number_lines
 from tillhouse.sources.messages import parse_or_quarantine
+from tillhouse.sources.tables import read_source_table
 from tillhouse.storage import Location
 from tillhouse.streaming.history import never_seen
 from tillhouse.streaming.run import MicroBatch, StreamRun
@@ -28,9 +29,9 @@ def cdc_ingest_job(
 ) -> None:
     """Land a snapshot of source tables, then every live change, in one change log.
 
-    `tables` maps each source table's name to its Parquet export, taken at `snapshot_ms`. Start mode
-    'initial' lands their rows first, once; 'latest' lands only the live changes. Changes of one table
-    are stored together, so a job that follows the log reads only the files of the tables that it needs.
+    `tables` maps each source table's name to its Parquet export or to its database's JDBC URL. Start mode
+    'initial' lands their rows first, once, stamped `snapshot_ms`; 'latest' lands only the live changes.
+    Changes of one table are stored together, so a job that follows the log reads only the files that it needs.
     """
     if start_mode not in START_MODES:
         raise ValueError(f"the start mode is one of {START_MODES}, not {start_mode!r}")
@@ -38,8 +39,11 @@ def cdc_ingest_job(
     started = Location(run.spark, run.checkpoint) / "_started"
     if not started.exists():
         if start_mode == "initial" and tables:
-            rows = (snapshot_messages(run.spark.read.parquet(path), name, snapshot_ms) for name, path in tables.items())
-            topic_sink(stack(*rows), output, INITIAL_LOAD)
+            snapshots = (
+                snapshot_messages(read_source_table(run.spark, location, name), name, snapshot_ms)
+                for name, location in tables.items()
+            )
+            topic_sink(stack(*snapshots), output, INITIAL_LOAD)
         started.write_text(start_mode)
 
     live = read_envelopes(run.messages(changes)).select("seq", F.col("source_table").alias("subject"), "payload")

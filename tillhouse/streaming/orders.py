@@ -10,7 +10,7 @@ from tillhouse.operators.keyed import EVENT_ORDER, latest
 from tillhouse.plans import orders, payments
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.changes import read_changes, read_writes
-from tillhouse.sources.tables import TableFolder
+from tillhouse.sources.dimensions import Dimensions, read_dimension
 from tillhouse.streaming.history import BY_ORDER, History, affected, remember
 from tillhouse.streaming.run import MicroBatch, StreamRun, one_side, side_by_side
 from tillhouse.streaming.state import HighWaterMark, State, merge, replace
@@ -97,7 +97,7 @@ def payment_success_fact_job(
     run: StreamRun,
     changes: str,
     order_lines: str,
-    dimensions: str,
+    dimensions: Dimensions,
     output: str,
     pay_within_ms: int = orders.PAY_WITHIN_MS,
     clock_skew_ms: int = payments.CLOCK_SKEW_MS,
@@ -107,7 +107,7 @@ def payment_success_fact_job(
 
     def write(batch: MicroBatch, entries: DataFrame, paid: DataFrame) -> None:
         versions = latest(entries, ["id", *EVENT_ORDER], ["revision"])
-        dictionary = TableFolder(run.spark, dimensions).table("dim_base_dic")
+        dictionary = read_dimension(run.spark, dimensions, "dim_base_dic")
         in_time = payments.paid_versions(versions, paid, dictionary, pay_within_ms, clock_skew_ms, batch.stage)
         table.upsert(payments.payment_success_fact(in_time), batch.id)
 

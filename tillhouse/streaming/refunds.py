@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.plans import codes, payments
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.changes import field, read_writes
-from tillhouse.sources.tables import TableFolder
+from tillhouse.sources.dimensions import Dimensions, read_dimension
 from tillhouse.streaming.history import BY_ORDER, affected, remember
 from tillhouse.streaming.run import MicroBatch, StreamRun
 
@@ -28,7 +28,7 @@ REFUND_PAYMENTS = Layout(
 )
 
 
-def order_refund_fact_job(run: StreamRun, changes: str, dimensions: str, output: str) -> UpsertTable:
+def order_refund_fact_job(run: StreamRun, changes: str, dimensions: Dimensions, output: str) -> UpsertTable:
     """Keep the fact of refund requests, with province, refund type and reason."""
     table = UpsertTable(run.spark, output, REFUND_REQUESTS)
 
@@ -39,14 +39,14 @@ def order_refund_fact_job(run: StreamRun, changes: str, dimensions: str, output:
             history.map(payments.refund_requests),
             (history.map(payments.orders_awaiting_refund), ["order_id"]),
         )
-        dictionary = TableFolder(run.spark, dimensions).table("dim_base_dic")
+        dictionary = read_dimension(run.spark, dimensions, "dim_base_dic")
         table.upsert(payments.join_refund_requests(requests, orders, dictionary), batch.id)
 
     run.consume(_refund_writes(run, changes, payments.REFUND_TABLES, codes.ORDER_REFUND_ASKED), output, rejoin)
     return table
 
 
-def refund_payment_fact_job(run: StreamRun, changes: str, dimensions: str, output: str) -> UpsertTable:
+def refund_payment_fact_job(run: StreamRun, changes: str, dimensions: Dimensions, output: str) -> UpsertTable:
     """Keep the fact of refunds paid out, matched with the completed request and the refunded order."""
     table = UpsertTable(run.spark, output, REFUND_PAYMENTS)
 
@@ -58,7 +58,7 @@ def refund_payment_fact_job(run: StreamRun, changes: str, dimensions: str, outpu
             (history.map(payments.completed_requests), ["order_id", "sku_id"]),
             (history.map(payments.refunded_orders), ["order_id"]),
         )
-        dictionary = TableFolder(run.spark, dimensions).table("dim_base_dic")
+        dictionary = read_dimension(run.spark, dimensions, "dim_base_dic")
         table.upsert(payments.join_refund_payouts(payouts, requests, orders, dictionary), batch.id)
 
     run.consume(_refund_writes(run, changes, payments.REFUND_PAYMENT_TABLES, codes.ORDER_REFUNDED), output, rejoin)

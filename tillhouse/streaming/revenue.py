@@ -10,7 +10,7 @@ from tillhouse.plans import revenue
 from tillhouse.plans.catalogue import HIERARCHY_TABLES, sku_hierarchy
 from tillhouse.plans.orders import AMOUNTS
 from tillhouse.sinks.upserts import Layout, UpsertTable
-from tillhouse.sources.tables import TableFolder
+from tillhouse.sources.dimensions import Dimensions, read_dimension
 from tillhouse.streaming.orders import ENTRY_ORDER, ORDER_LINES
 from tillhouse.streaming.run import MicroBatch, StreamRun
 from tillhouse.streaming.state import Revision, State, accumulate, merge, publish
@@ -37,14 +37,14 @@ _INCREMENTS = State("increments", (*WINDOW, "province_id"))
 
 
 def province_order_window_job(
-    run: StreamRun, order_lines: str, dimensions: str, output: str, size: str = "10 seconds"
+    run: StreamRun, order_lines: str, dimensions: Dimensions, output: str, size: str = "10 seconds"
 ) -> UpsertTable:
     """Keep distinct orders and revenue per window and province."""
     table = UpsertTable(run.spark, output, PROVINCE_ORDER_WINDOW)
 
     def summarise(batch: MicroBatch) -> None:
         totals = _revise_order_windows(batch, size).map(revenue.province_totals)
-        provinces = TableFolder(run.spark, dimensions).table("dim_base_province")
+        provinces = read_dimension(run.spark, dimensions, "dim_base_province")
         accumulate(batch, table, totals, describe=lambda rows: revenue.with_province_name(rows, provinces))
 
     run.consume(_line_entries(run, order_lines), output, summarise)
@@ -52,7 +52,7 @@ def province_order_window_job(
 
 
 def sku_order_window_job(
-    run: StreamRun, order_lines: str, dimensions: str, output: str, size: str = "1 second"
+    run: StreamRun, order_lines: str, dimensions: Dimensions, output: str, size: str = "1 second"
 ) -> UpsertTable:
     """Keep amounts and reductions per window and SKU, with product, brand and categories."""
     table = UpsertTable(run.spark, output, SKU_ORDER_WINDOW)
@@ -60,7 +60,7 @@ def sku_order_window_job(
     def summarise(batch: MicroBatch) -> None:
         lines = _revise_lines(batch, ["sku_id", *AMOUNTS])
         totals = accumulate(batch, _SKU_WINDOWS, lines.map(lambda rows: revenue.sku_totals(rows, size)))
-        hierarchy = sku_hierarchy(*map(TableFolder(run.spark, dimensions).table, HIERARCHY_TABLES))
+        hierarchy = sku_hierarchy(*(read_dimension(run.spark, dimensions, name) for name in HIERARCHY_TABLES))
         publish(batch, table, totals.map(lambda rows: revenue.with_hierarchy(rows, hierarchy)))
 
     run.consume(_line_entries(run, order_lines), output, summarise)

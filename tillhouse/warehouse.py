@@ -22,53 +22,62 @@ from tillhouse.streaming.search import keyword_window_job
 
 
 def warehouse_job(
-    spark: SparkSession, tables: str, output: str, database: str = "warehouse", max_bytes: int | None = None
+    spark: SparkSession,
+    tables: str,
+    output: str,
+    database: str = "warehouse",
+    max_bytes: int | None = None,
+    stored_dimensions: bool = False,
 ) -> None:
     """Bring every dimension, fact and summary up to date with a folder of raw tables.
 
     Each job takes only what has arrived since its last run, so this can be run on a schedule, and again
-    after a failure. Jobs that do not read each other's output run at the same time.
+    after a failure. Jobs that do not read each other's output run at the same time. Names come from
+    the synced dimensions, or with `stored_dimensions` from the tables as stored, which makes a rebuild repeatable.
     """
     raw = TableFolder(spark, tables)
     changes, log = raw.path("db_changes"), raw.path("app_log")
     rules = raw.path("routing_rules"), raw.path("rule_changes")
     seeds = {name: raw.path(name) for name in KEYED_DIMENSIONS}
+    dimensions = [tables] if stored_dimensions else [f"{output}/dim/dim_sync", tables]
     lexicon = f"{output}/dim/lexicon"
     order_lines = f"{output}/dwd/order_detail_fact"
     pages = routed_topic(f"{output}/dwd/log_split", "page")
 
-    def step(layer: str, job: Callable, *inputs: str, **options: object) -> Callable[[], object]:
+    def step(layer: str, job: Callable, *inputs: object, **options: object) -> Callable[[], object]:
         name = job.__name__.removesuffix("_job")
         run = StreamRun(spark, f"{output}/checkpoints/{name}", max_bytes=max_bytes)
         return partial(job, run, *inputs, output=f"{output}/{layer}/{name}", **options)
 
-    from_raw_tables = [
+    lookups = [
         partial(lexicon_load_job, spark, raw.path("word_files"), lexicon),
         step("dim", dim_sync_job, changes, *rules, seeds=seeds, database=database),
+    ]
+    from_raw_tables = [
         step("dwd", logs.log_split_job, log),
         step("dwd", routing.fact_routing_job, changes, *rules),
         step("dwd", changelog.change_audit_log_job, changes),
         step("dwd", carts.cart_add_fact_job, changes),
         step("dwd", carts.cart_daily_snapshot_job, changes, database=database),
         step("dwd", orders.order_detail_fact_job, changes),
-        step("dwd", refunds.order_refund_fact_job, changes, tables),
-        step("dwd", refunds.refund_payment_fact_job, changes, tables),
-        step("dwd", comments.comment_fact_job, changes, tables),
-        step("dwd", comments.comment_order_wide_job, changes, tables),
+        step("dwd", refunds.order_refund_fact_job, changes, dimensions),
+        step("dwd", refunds.refund_payment_fact_job, changes, dimensions),
+        step("dwd", comments.comment_fact_job, changes, dimensions),
+        step("dwd", comments.comment_order_wide_job, changes, dimensions),
         step("dws", users.payment_user_window_job, changes),
     ]
     from_facts = [
         step("dwd", orders.order_cancel_fact_job, changes, order_lines),
-        step("dwd", orders.payment_success_fact_job, changes, order_lines, tables),
+        step("dwd", orders.payment_success_fact_job, changes, order_lines, dimensions),
         step("dwd", comments.comment_moderation_job, f"{output}/dwd/comment_order_wide", lexicon),
         step("dws", traffic.traffic_window_job, pages),
         step("dws", traffic.home_detail_uv_window_job, pages),
         step("dws", users.login_window_job, pages),
         step("dws", keyword_window_job, pages, lexicon),
         step("dws", carts.cart_add_uu_window_job, f"{output}/dwd/cart_add_fact"),
-        step("dws", revenue.province_order_window_job, order_lines, tables),
-        step("dws", revenue.sku_order_window_job, order_lines, tables),
+        step("dws", revenue.province_order_window_job, order_lines, dimensions),
+        step("dws", revenue.sku_order_window_job, order_lines, dimensions),
         step("dws", routing.routed_fact_window_job, f"{output}/dwd/fact_routing"),
     ]
-    run_together(spark, from_raw_tables)
-    run_together(spark, from_facts)
+    for jobs in (lookups, from_raw_tables, from_facts):
+        run_together(spark, jobs)
