@@ -23,6 +23,7 @@ from tillhouse.streaming.dimensions import dim_sync_job
 from tillhouse.streaming.logs import TOPICS, log_split_job
 from tillhouse.streaming.routing import fact_routing_job
 from tillhouse.streaming.run import StreamRun
+from tillhouse.streaming.search import keyword_window_job
 from tillhouse.streaming.traffic import closed_page_windows_job
 
 
@@ -278,6 +279,15 @@ def test_a_lexicon_load_leaves_no_word_of_the_one_before(spark, tmp_path, output
     assert (load.file_ct, load.word_ct) == (1, 2)
 
 
+@pytest.mark.parametrize(("smart", "keywords"), [(False, "2 件 命 研究生"), (True, "2件 生命 研究")])
+def test_streamed_searches_can_be_cut_either_way(spark, run, topic, tmp_path, output, smart, keywords):
+    words = write_table(tmp_path / "words.parquet", "word_files", [("search/a.txt", "研究,研究生,生命")])
+    lexicon_load_job(spark, words, f"{output}/lexicon")
+    topic.deliver(log_line("m", page={"last_page_id": "search", "item_type": "keyword", "item": "研究生命2件"}))
+    counts = keyword_window_job(run, topic.path, f"{output}/lexicon", f"{output}/counts", smart=smart)
+    assert [keyword for (keyword,) in rows_of(counts.read(), "keyword")] == keywords.split()
+
+
 def test_a_recreated_dimension_table_starts_empty(spark, rule_topic, tmp_path, output):
     stored_rule = ("t", "dim", None, "dim_t", None, None, "id")
     rules = write_table(tmp_path / "rules.parquet", "routing_rules", [stored_rule])

@@ -69,7 +69,7 @@ def test_the_last_write_wins_and_deletes_outlast_compaction(spark, tmp_path, mon
     monkeypatch.setattr(commits, "COMPACT_AT", 2)
     table = UpsertTable(spark, str(tmp_path), Layout(PAIR, key=("key",)))
     table.upsert(frame(spark, PAIR, [("a", 1), ("b", 1), (None, 1)]), 1)
-    table.upsert(frame(spark, PAIR, [(None, 2)]), 2, deleted=frame(spark, "key string", [("a",)]))
+    table.upsert(frame(spark, f"{PAIR}, is_tombstone boolean", [(None, 2, False), ("a", None, True)]), 2)
     table.upsert(frame(spark, PAIR, [("c", 3)]), 3)
     assert rows_of(UpsertTable.open(spark, str(tmp_path)).read()) == [(None, 2), ("b", 1), ("c", 3)]
     assert rows_of(table.rows(before=2)) == [(None, 1), ("a", 1), ("b", 1)]
@@ -82,7 +82,7 @@ def test_an_older_version_that_is_written_later_does_not_win(spark, tmp_path):
     table.upsert(frame(spark, layout.columns, [("a", 4, 1), ("b", 4, 1)]), 2)
     assert rows_of(table.read()) == [("a", 5)]
     with pytest.raises(ValueError, match="versioned"):
-        table.upsert(table.rows(), 3, deleted=table.rows())
+        table.upsert(table.rows().withColumn("is_tombstone", F.lit(True)), 3)
 
 
 def test_replacing_days_leaves_the_others_and_can_empty_one(spark, tmp_path):

@@ -124,7 +124,7 @@ def dedup_events(wide: DataFrame) -> DataFrame:
 
 def flag_exact(messages: DataFrame, banned: DataFrame) -> DataFrame:
     """Grade a `msg` as a violation when its last comma-separated piece is exactly a banned word."""
-    last_piece = F.substring_index(F.rtrim("msg", F.lit(",")), ",", -1)
+    last_piece = F.substring_index(F.expr("trim(TRAILING ',' FROM msg)"), ",", -1)
     is_banned = F.col("is_banned")
     grading = {
         "is_violation": is_banned.cast("int"),

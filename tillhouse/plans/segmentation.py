@@ -9,11 +9,12 @@ such as 3.5米 or 500毫升, count as one word.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse import storage
 from tillhouse.functions.text import HAN, OTHER_LETTER_OR_DIGIT, all_matches, longest_term_pattern
 from tillhouse.functions.values import digest
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.matching import scan, single_units, stretches, word_occurrences
-from tillhouse.storage import stage
+from tillhouse.storage import Stage
 
 # Measure words that follow a number in product searches: size, weight, volume, power, time, money, count.
 MEASURE_WORDS = """
@@ -37,7 +38,7 @@ def _half_width(text: Column) -> Column:
     return F.translate(text, "".join(chr(ord(character) + _FULL_WIDTH_SHIFT) for character in _ASCII), _ASCII)
 
 
-def segment_keywords(phrases: DataFrame, dictionary: DataFrame) -> DataFrame:
+def segment_keywords(phrases: DataFrame, dictionary: DataFrame, stage: Stage = storage.stage) -> DataFrame:
     """One row per `keyword` of each lower-cased `phrase`. Each distinct phrase is segmented only once."""
     searches = stage(phrases.withColumn("phrase", _half_width(F.col("phrase"))))
     counted = searches.groupBy("phrase").agg(F.count("*").alias("search_ct"))

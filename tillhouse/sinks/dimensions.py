@@ -110,14 +110,17 @@ class DimensionStore:
         cells = (F.max(F.when(F.col("column_name") == other, F.col("cell_value"))).alias(other) for other in others)
         return conform(self.cells(name).groupBy(F.col("row_key").alias(key)).agg(*cells), schema)
 
-    def register(self, database: Database, commit_id: int) -> None:
-        """Offer each table as a view of `row_key` and the map `cells`, and withdraw those that the commit dropped."""
-        sinks, listed = self.sinks(before=commit_id + 1), database.tables()
-        for name in self.sinks(before=commit_id).keys() - sinks.keys():
+    def register(self, database: Database, since: int | None = None) -> None:
+        """Offer each table as a view of `row_key` and the map `cells`, unless the database lists it already.
+
+        The views of tables that were dropped or rebuilt from the commit `since` on are withdrawn or replaced.
+        """
+        sinks, earlier, listed = self.sinks(), self.sinks(before=since), database.tables()
+        for name in earlier.keys() - sinks.keys():
             database.drop_view(name)
             database.drop_table(f"{name}_cells")
         for name, sink in sinks.items():
-            if sink.built_at == commit_id or catalog_name(name) not in listed:
+            if sink != earlier.get(name) or catalog_name(name) not in listed:
                 database.replace_table(f"{name}_cells", self.schema, self._stored(name, sink).folder.create().path)
                 database.replace_view(name, _CURRENT_ROWS.format(cells=database.full_name(f"{name}_cells")))
             else:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import fetch, stack
+from tillhouse.operators.joins import fetch
 from tillhouse.operators.keyed import latest
 from tillhouse.sinks.commits import AppendTable, conform
 from tillhouse.storage import Location
@@ -74,23 +74,22 @@ class UpsertTable:
         fields = {name: tuple(value) if isinstance(value, list) else value for name, value in stored.items()}
         return cls(spark, path, Layout(**fields))
 
-    def upsert(self, rows: DataFrame, commit_id: int, deleted: DataFrame | None = None) -> None:
-        """Insert or replace `rows`, and delete the keys of `deleted`. Repeating a commit changes nothing.
+    def upsert(self, rows: DataFrame, commit_id: int) -> None:
+        """Insert or replace `rows`, but delete any that are flagged `is_tombstone`. A repeated commit does nothing.
 
         Without a version in the layout, each key may occur only once. With one, nothing can be deleted,
         as a tombstone has no version: such a table marks its dead rows and hides them with `served`.
         """
-        if deleted is not None and self.layout.version:
+        if "is_tombstone" not in rows.columns:
+            rows = rows.withColumn("is_tombstone", F.lit(False))
+        elif self.layout.version:
             raise ValueError(f"{self.path} is versioned, so its rows cannot be deleted")
         if not self._layout_file.exists():
             self._layout_file.write_text(json.dumps(asdict(self.layout)))
-        rows = conform(rows, self.schema)
+        entries = conform(rows.withColumn("commit_id", F.lit(commit_id)), self._entries.schema)
         if self.layout.version and not self.layout.keeps_versions:
-            rows = latest(rows, self.layout.key, self.layout.version)
-        entries = rows.withColumn("is_tombstone", F.lit(False))
-        if deleted is not None:
-            entries = stack(entries, deleted.select(*self.layout.key, F.lit(True).alias("is_tombstone")))
-        self._entries.append(entries.withColumn("commit_id", F.lit(commit_id).cast("bigint")), commit_id)
+            entries = latest(entries, self.layout.key, self.layout.version)
+        self._entries.append(entries, commit_id)
 
     def has_commits(self, before: int) -> bool:
         """Whether anything was committed before the given commit."""

@@ -28,7 +28,7 @@ def may_mention(messages: DataFrame, texts: Sequence[str]) -> DataFrame:
 def may_be_about(messages: DataFrame, subjects: Sequence[str]) -> DataFrame:
     """Leave out messages that are known to be about none of `subjects`.
 
-    The test of the `subject` column reaches the Parquet scan, which then skips the files of other subjects.
+    The test of the `subject` column reaches the Parquet scan, which then skips the pages of other subjects.
     """
     if "subject" in messages.columns:
         messages = messages.where(F.col("subject").isNull() | F.col("subject").isin(*subjects))

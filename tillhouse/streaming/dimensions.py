@@ -56,8 +56,12 @@ class DimensionSync:
             history = read_changes(read_topic(spark, self.changes), rebuilt.source_tables())
             cells.append(self.route(history, rebuilt.table))
         self.store.write(stack(*cells), batch.id)
+        self.register(since=batch.id)
+
+    def register(self, since: int | None = None) -> None:
+        """Bring the database's views up to date, if there is a database."""
         if self.database:
-            self.store.register(Database(spark, self.database), batch.id)
+            self.store.register(Database(self.feed.run.spark, self.database), since)
 
     def seed_cells(self, sink: str) -> DataFrame:
         """The cells that a sink starts with."""
@@ -80,6 +84,7 @@ def dim_sync_job(
     """
     feed = RuleFeed(run, routing_rules, rule_changes)
     sync = DimensionSync(feed, changes, DimensionStore(run.spark, output), seeds=seeds or {}, database=database)
+    sync.register()
     run.consume(feed.waking(run.messages(changes)), output, sync.apply)
     return sync.store
 
@@ -96,6 +101,7 @@ def dim_sync_hashed_job(
     """Mirror dimensions under hashed row keys, ignoring deletes, and pass every change on to the topic `copy`."""
     feed = RuleFeed(run, routing_rules, rule_changes)
     sync = DimensionSync(feed, changes, DimensionStore(run.spark, output), route_hashed_dims, database=database)
+    sync.register()
     run.claim(copy)
 
     def mirror(batch: MicroBatch) -> None:

@@ -31,7 +31,7 @@ def cdc_ingest_job(
 
     `tables` maps each source table's name to its Parquet export or to its database's JDBC URL. Start mode
     'initial' lands their rows first, once, stamped `snapshot_ms`; 'latest' lands only the live changes.
-    Changes of one table are stored together, so a job that follows the log reads only the files that it needs.
+    Each file is sorted by table, so a job that follows the log skips the tables that it does not need.
     """
     if start_mode not in START_MODES:
         raise ValueError(f"the start mode is one of {START_MODES}, not {start_mode!r}")
@@ -47,7 +47,7 @@ def cdc_ingest_job(
         started.write_text(start_mode)
 
     live = read_envelopes(run.messages(changes)).select("seq", F.col("source_table").alias("subject"), "payload")
-    run.consume(live, output, lambda batch: topic_sink(batch.rows.hint("rebalance", "subject"), output, batch.id))
+    run.consume(live, output, lambda batch: topic_sink(batch.rows.sortWithinPartitions("subject"), output, batch.id))
 
 
 def log_file_shipping_job(run: StreamRun, folder: str, output: str) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans import search
 from tillhouse.plans.lexicon import LEXICON
+from tillhouse.plans.segmentation import segment_keywords
 from tillhouse.sinks.snapshots import read_replaced_table
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.logs import page_views, read_page_topic
@@ -25,13 +26,22 @@ TRENDING_KEYWORDS = Layout(
 _SLIDING_COUNTS = State("counts", ("stt", "edt", "keyword"))
 
 
-def keyword_window_job(run: StreamRun, pages: str, lexicon: str, output: str, size: str = "2 seconds") -> UpsertTable:
-    """Count the search keywords in the page topic per window."""
+def keyword_window_job(
+    run: StreamRun, pages: str, lexicon: str, output: str, size: str = "2 seconds", smart: bool = False
+) -> UpsertTable:
+    """Count the search keywords in the page topic per window.
+
+    Phrases are cut at the longest dictionary word, or when `smart` by full word segmentation. That settles
+    a tie between readings by what else the same micro-batch searches for.
+    """
     table = UpsertTable(run.spark, output, KEYWORD_WINDOW)
 
     def count(batch: MicroBatch) -> None:
-        counts = search.keyword_counts(_keywords(run, batch, lexicon), size)
-        accumulate(batch, table, Revision.adding(counts))
+        if smart:
+            keywords = segment_keywords(batch.rows, _dictionary(run, lexicon), batch.stage)
+        else:
+            keywords = search.explode_keywords(batch.rows, _dictionary(run, lexicon))
+        accumulate(batch, table, Revision.adding(search.keyword_counts(keywords, size)))
 
     views = read_page_topic(may_mention(run.messages(pages), ["keyword"]))
     run.consume(search.searches(views), output, count)
@@ -55,7 +65,8 @@ def trending_keywords_job(
         return search.top_keywords(newest, count)
 
     def rank(batch: MicroBatch) -> None:
-        added = search.sliding_keyword_counts(_keywords(run, batch, lexicon), size, slide)
+        keywords = search.explode_keywords(batch.rows, _dictionary(run, lexicon))
+        added = search.sliding_keyword_counts(keywords, size, slide)
         risen = accumulate(batch, _SLIDING_COUNTS, Revision.adding(added)).after
         # Counts only rise, so a window's new leaders are among its old ones and the keywords that just rose.
         merge(batch, table, search.top_keywords(risen, count), rerank, by=["stt"])
@@ -65,6 +76,5 @@ def trending_keywords_job(
     return table
 
 
-def _keywords(run: StreamRun, batch: MicroBatch, lexicon: str) -> DataFrame:
-    dictionary = search.han_dictionary(read_replaced_table(run.spark, lexicon, LEXICON))
-    return search.explode_keywords(batch.rows, dictionary)
+def _dictionary(run: StreamRun, lexicon: str) -> DataFrame:
+    return search.han_dictionary(read_replaced_table(run.spark, lexicon, LEXICON))

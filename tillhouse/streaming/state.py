@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import stack, without_keys
+from tillhouse.operators.joins import stack
 from tillhouse.operators.keyed import earliest
 from tillhouse.sinks.commits import conform
 from tillhouse.sinks.upserts import Layout, UpsertTable
@@ -76,10 +76,16 @@ def publish(batch: MicroBatch, table: UpsertTable, revision: Revision) -> None:
     if revision.before is None:
         table.upsert(revision.after, batch.id)
         return
+    key, row = table.layout.key, F.struct(*table.schema.names)
     before, after = revision.map(lambda rows: conform(rows, table.schema))
-    changed = without_keys(after, before)
-    gone = without_keys(before, after.select(*table.layout.key))
-    table.upsert(changed, batch.id, deleted=gone)
+    entries = (
+        stack(before.select(*key, row.alias("old")), after.select(*key, row.alias("new")))
+        .groupBy(*key)
+        .agg(F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
+        .where(~F.col("new").eqNullSafe(F.col("old")))
+        .select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("is_tombstone"))
+    )
+    table.upsert(entries.select("row.*", "is_tombstone"), batch.id)
 
 
 def replace(batch: MicroBatch, table: UpsertTable, keys: DataFrame, rows: DataFrame) -> None:
