@@ -64,10 +64,11 @@ def write_table(path: Path, kind: str, rows) -> str:
 
 
 def add_file(folder: Path, kind: str, rows) -> None:
-    """Add a file to a streamed folder, stamped as newer than those before it."""
+    """Add a whole file to a streamed folder, stamped as newer than those before it."""
     number = len(list(folder.glob("*.parquet")))
-    path = write_table(folder / f"{number:04}.parquet", kind, rows)
-    os.utime(path, (FIRST_ARRIVAL.timestamp() + number,) * 2)
+    draft = write_table(folder / "_draft", kind, rows)
+    os.utime(draft, (FIRST_ARRIVAL.timestamp() + number,) * 2)
+    os.rename(draft, folder / f"{number:04}.parquet")
 
 
 class Topic:

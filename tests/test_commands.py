@@ -1,16 +1,21 @@
 """The command line, and the whole warehouse run through it."""
 
 import shutil
+import time
 import uuid
 
 import pytest
 
-from tests.support import Topic, assert_same_table, rows_of, run_sql
+from tests.support import MARCH_1, Topic, assert_same_table, frame, rows_of, run_sql
+from tillhouse.batch.reconciliation import reconcile_job
 from tillhouse.cli import build_parser, find_jobs, main
 from tillhouse.queries.expected import expected_sql
 from tillhouse.sinks.snapshots import read_replaced_table
 from tillhouse.sinks.upserts import UpsertTable
 from tillhouse.sources.topics import read_topic
+from tillhouse.streaming.carts import CART_ADD_UU_WINDOW, CART_ADDS
+from tillhouse.streaming.ingest import topic_replay_job
+from tillhouse.warehouse import Step, run_steps
 
 
 def test_every_command_has_help(capsys):
@@ -60,3 +65,42 @@ def test_the_whole_warehouse_matches_sql(spark, hostile_folder, tmp_path, delive
     for name, rows in results.items():
         assert_same_table(rows.toArrow(), run_sql(raw, expected_sql(name)))
     assert not spark.table(f"{database}.dim_sku_info").isEmpty()
+
+    followers = {
+        ("order_lines", "order_detail_fact"): ["province_order_window", "sku_order_window"],
+        ("cart_adds", "cart_add_fact"): ["cart_add_uu_window"],
+        ("pages", "log_split/topic=page"): ["traffic_window", "home_detail_uv_window", "login_window"],
+    }
+    for (kind, fact), names in followers.items():
+        summaries = {name: f"{output}/dws/{name}" for name in names}
+        report = reconcile_job(spark, kind, f"{output}/dwd/{fact}", summaries, str(tmp_path / kind), strict=True)
+        assert {row.summary for row in report.collect()} == set(names)
+
+
+def test_a_summary_that_has_drifted_from_its_fact_is_reported(spark, tmp_path):
+    adds = UpsertTable(spark, str(tmp_path / "adds"), CART_ADDS)
+    adds.upsert(frame(spark, CART_ADDS.columns, [(1, "1", "7", "1", 1, MARCH_1)]), 1)
+    summary = UpsertTable(spark, str(tmp_path / "summary"), CART_ADD_UU_WINDOW)
+    summary.upsert(frame(spark, CART_ADD_UU_WINDOW.columns, [("start", "end", "2025-03-02", 1)]), 1)
+    with pytest.raises(ValueError, match="2 daily totals differ"):
+        reconcile_job(spark, "cart_adds", adds.path, {"users": summary.path}, str(tmp_path / "report"), strict=True)
+    report = read_replaced_table(spark, str(tmp_path / "report"))
+    assert rows_of(report, "cur_date", "in_summary", "in_fact") == [("2025-03-01", 0, 1), ("2025-03-02", 1, 0)]
+
+
+def test_running_steps_follow_their_input_and_all_end_when_one_fails(spark, tmp_path):
+    topic, copy = Topic(tmp_path / "topic"), tmp_path / "ods" / "topic_replay"
+
+    def producer_job(run, output):
+        for commit_id in (1, 2):
+            topic.deliver(f"message {commit_id}")
+            deadline = time.monotonic() + 120
+            while not (copy / f"commit={commit_id}").exists() and time.monotonic() < deadline:
+                time.sleep(0.1)
+        raise ConnectionError("the producer is gone")
+
+    steps = [Step("ods", topic_replay_job, topic.path), Step("ods", producer_job)]
+    with pytest.raises(ConnectionError):
+        run_steps(spark, steps, str(tmp_path), interval="200 milliseconds")
+    assert rows_of(read_topic(spark, str(copy)), "payload") == [("message 1",), ("message 2",)]
+    assert not [query for query in spark.streams.active if query.name.startswith(str(tmp_path))]

@@ -9,22 +9,25 @@ from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
 from tests.support import MARCH_1, Topic, change, frame, log_line, rows_of, write_table
 from tillhouse.batch.catalog import dim_table_lifecycle_job
-from tillhouse.batch.layers import change_validation_job, summary_backfill_job
+from tillhouse.batch.layers import change_validation_job, log_layer_job, summary_backfill_job
 from tillhouse.batch.tables import lexicon_load_job
 from tillhouse.functions.times import DAY_MS, MINUTE_MS
+from tillhouse.plans.log_streams import STREAMS, as_messages
 from tillhouse.sinks.catalog import Database
+from tillhouse.sinks.snapshots import read_replaced_table
 from tillhouse.sinks.topics import routed_topic
 from tillhouse.sources.changes import read_changes
+from tillhouse.sources.dimensions import read_dimension
 from tillhouse.sources.jdbc import jdbc_scan
 from tillhouse.sources.tables import SCHEMAS
 from tillhouse.sources.topics import read_topic
 from tillhouse.streaming import brands, carts, changelog, comments, ingest, orders, revenue, serving
 from tillhouse.streaming.dimensions import dim_sync_job
-from tillhouse.streaming.logs import TOPICS, log_split_job
+from tillhouse.streaming.logs import log_split_job
 from tillhouse.streaming.routing import fact_routing_job
 from tillhouse.streaming.run import StreamRun
 from tillhouse.streaming.search import keyword_window_job
-from tillhouse.streaming.traffic import closed_page_windows_job
+from tillhouse.streaming.watermarked import closed_page_windows_job, prompt_comment_orders_job
 
 
 @pytest.fixture
@@ -118,7 +121,7 @@ def test_each_split_topic_carries_its_own_sections(spark, run, topic, output):
 
     started = {"common": {"mid": "m", "is_new": "1"}, "start": start, "ts": MARCH_1}
     context = {"common": {"mid": "m", "is_new": "0"}, "page": page}
-    assert {name: json_messages(spark, routed_topic(output, name)) for name in TOPICS[1:]} == {
+    assert {name: json_messages(spark, routed_topic(output, name)) for name in STREAMS[1:]} == {
         "err": [started | {"err": err}, context | lists | {"err": err, "ts": next_day}],
         "start": [started],
         "page": [context | {"ts": next_day}],
@@ -128,6 +131,15 @@ def test_each_split_topic_carries_its_own_sections(spark, run, topic, output):
     assert rows_of(read_topic(spark, routed_topic(output, "dirty")), "payload") == [('{"cut":',)]
 
 
+def test_the_log_layer_stores_what_the_stream_job_sends(spark, run, hostile_folder, output):
+    log = str(hostile_folder / "app_log.parquet")
+    log_split_job(run, log, f"{output}/topics")
+    for _ in range(2):
+        log_layer_job(spark, log, f"{output}/layer")
+    stored = as_messages(read_replaced_table(spark, f"{output}/layer/streams"))
+    assert rows_of(stored, "seq", "payload") == rows_of(read_topic(spark, f"{output}/topics"), "seq", "payload")
+
+
 def test_a_watermark_closes_windows_and_drops_what_comes_after(run, topic, output):
     def views(*offsets):
         return [log_line(f"m{offset % 2}", MARCH_1 + offset, page={"page_id": "home"}) for offset in offsets]
@@ -139,6 +151,25 @@ def test_a_watermark_closes_windows_and_drops_what_comes_after(run, topic, outpu
     assert rows_of(windows.read(), "stt", "pv_ct", "device_ct") == expected
 
 
+def test_a_watermarked_join_pairs_across_runs_and_forgets_what_has_passed(spark, run, topic, output, dimensions):
+    def comment(order_id, ts_ms):
+        return change("comment_info", "c", ts_ms, id=order_id, order_id=order_id)
+
+    later = MARCH_1 + DAY_MS
+    for delivery in ([header(1), header(2, later), comment(9, later)], [comment(1, MARCH_1), comment(2, later)]):
+        topic.deliver(*delivery)
+        prompt_comment_orders_job(run, topic.path, dimensions, output)
+    assert [(row["order_id"], row["dic_name"]) for row in json_messages(spark, output)] == [(2, "N/A")]
+
+
+@pytest.mark.parametrize(("horizon_days", "line_ct"), [(2, 1), (1, 0)])
+def test_a_horizon_limits_how_far_back_a_header_is_found(run, topic, output, horizon_days, line_ct):
+    for payload in (header(), line("10", MARCH_1 + 2 * DAY_MS)):
+        topic.deliver(payload)
+        fact = orders.order_detail_fact_job(run, topic.path, output, horizon_days)
+    assert fact.read().count() == line_ct
+
+
 def test_a_line_waits_for_its_header_and_leaves_its_window_when_revised(run, next_run, topic, output, dimensions):
     def deliver(*payloads):
         topic.deliver(*payloads)
@@ -223,6 +254,17 @@ def test_a_lookup_sees_the_synced_dimension_once_there_is_one(run, next_run, top
     assert rating_names(2) == [("1", "good"), ("2", "great")]
 
 
+def test_a_renamed_category_keeps_its_stored_parent_and_its_level(spark, run, topic, rule_topic, tmp_path, output):
+    stored, categories = tmp_path / "stored", [("1", 3, "pans", "1"), ("1", 2, "ware", "4")]
+    write_table(stored / "dim_base_category.parquet", "dim_base_category", categories)
+    rule = ("base_category3", "dim", None, "dim_base_category3", None, None, "id")
+    rules = write_table(tmp_path / "rules.parquet", "routing_rules", [rule])
+    topic.deliver(change("base_category3", "u", id=1, name="woks"), change("base_category3", "c", id=2, category2_id=1))
+    dim_sync_job(run, topic.path, rules, rule_topic.path, output)
+    tree = read_dimension(spark, [output, str(stored)], "dim_base_category")
+    assert rows_of(tree) == [("1", 2, "ware", "4"), ("1", 3, "woks", "1"), ("2", 3, None, "1")]
+
+
 def test_facts_are_routed_by_rules_from_a_database(spark, run, topic, rule_topic, output, embedded_database):
     rules = frame(spark, SCHEMAS["routing_rules"], [("favor_info", "dwd", "c", "favours", "id", None, None)])
     rules.write.jdbc(embedded_database, "routing_rules")

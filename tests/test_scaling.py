@@ -5,13 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fetch, lookup
+from tests.support import frame, rows_of
+from tillhouse.operators.joins import MAX_PUSHED_RANGES, fetch, lookup
 from tillhouse.operators.keyed import latest
 from tillhouse.operators.ordered import with_previous
 from tillhouse.operators.ranking import top_per_group
+from tillhouse.plans.log_streams import split_log
+from tillhouse.plans.logs import device_first_days, repair_is_new
 from tillhouse.queries.trade import cart_partition_scan
 from tillhouse.queries.traffic import app_error_rates
 from tillhouse.sources.changes import read_changes
+from tillhouse.sources.logs import WHOLE_RECORD, log_lines
 from tillhouse.sources.topics import read_topic
 from tillhouse.storage import stage
 from tillhouse.streaming.run import StreamRun
@@ -53,6 +57,25 @@ def test_a_lookup_in_stored_state_pushes_its_key_range_into_the_scan(spark, plan
     assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,49)" in plan
 
 
+def test_a_straggler_does_not_widen_a_lookup_to_everything_between(spark, plan_of):
+    plan = plan_of(fetch(stage(spark.range(100)), spark.range(7, 8).union(spark.range(9_000_000, 9_000_005))))
+    assert "LessThanOrEqual(id,7)" in plan
+    assert "GreaterThanOrEqual(id,9000000)" in plan
+
+
+def test_a_lookup_of_scattered_keys_finds_them_all(spark):
+    ids = [None, "", *(str(7**power) for power in range(3 * MAX_PUSHED_RANGES))]
+    stored, wanted = (frame(spark, "id string", [(key,) for key in keys]) for keys in (ids, ids[::2]))
+    assert rows_of(fetch(stored, wanted)) == rows_of(wanted)
+
+
+def test_the_log_is_joined_once_for_all_streams_and_only_where_it_claims_to_be_new(spark, plan_of, hostile_folder):
+    lines = stage(log_lines(read_topic(spark, str(hostile_folder / "app_log.parquet")), WHOLE_RECORD))
+    plan = plan_of(split_log(repair_is_new(lines, stage(device_first_days(lines)))))
+    assert len(re.findall(r"Join \[", plan)) == 1
+    assert re.search(r"PushedFilters: \[EqualNullSafe\(is_new,1\)", plan)
+
+
 def test_a_day_range_opens_only_its_partitions(spark, plan_of, hostile_folder):
     plan = plan_of(cart_partition_scan(spark, str(hostile_folder), "20250228", "20250301"))
     assert sorted(re.findall(r"/ds=(\d+)", plan)) == ["20250228", "20250301"]

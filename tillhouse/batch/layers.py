@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import day_text
 from tillhouse.operators.keyed import latest
 from tillhouse.plans import logs, orders, payments, revenue, sales, traffic
+from tillhouse.plans.log_streams import split_log
 from tillhouse.sinks.snapshots import DayTable, replace_table, replace_tables
 from tillhouse.sources.changes import read_writes, validate_changes
 from tillhouse.sources.dimensions import Dimensions, read_dimension
@@ -64,17 +65,17 @@ def trade_layer_job(spark: SparkSession, changes: str, dimensions: Dimensions, o
 
 
 def log_layer_job(spark: SparkSession, log: str, output: str) -> DataFrame:
-    """Quarantine, repair and split the raw log into tables, and build `traffic_daily_summary`, which is returned."""
+    """Quarantine, repair and split the raw log into tables, and build `traffic_daily_summary`, which is returned.
+
+    The quarantine and the five split tables are the partitions `stream=NAME` of `streams`, so one pass writes
+    them all and they switch over together.
+    """
     with Scratch(spark) as scratch:
         lines = scratch.stage(logs.drop_parsed_payloads(log_lines(read_topic(spark, log), WHOLE_RECORD)))
-        records = lines.where("is_record")
-        repaired = logs.repair_is_new(records, scratch.stage(logs.device_first_days(records)))
-        tables = {
-            logs.QUARANTINE: logs.dirty_lines(lines),
-            **logs.split_log(repaired),
-            "traffic_daily_summary": traffic.traffic_daily_summary(repaired),
-        }
-        return replace_tables(spark, tables, output)["traffic_daily_summary"]
+        repaired = logs.repair_is_new(lines, scratch.stage(logs.device_first_days(lines.where("is_record"))))
+        replace_table(split_log(repaired), f"{output}/streams", partition_by=["stream"])
+        summary = traffic.traffic_daily_summary(repaired.where("is_record"))
+        return replace_table(summary, f"{output}/traffic_daily_summary")
 
 
 def province_summary_table(spark: SparkSession, path: str) -> DayTable:

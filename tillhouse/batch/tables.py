@@ -13,10 +13,9 @@ from tillhouse.plans.listings import extract_html_records
 from tillhouse.sinks.files import bucket_layout
 from tillhouse.sinks.snapshots import read_replaced_table, replace_table, replace_tables
 from tillhouse.sources.changes import read_changes
-from tillhouse.sources.dimensions import Dimensions, read_dimension
 from tillhouse.sources.files import read_word_files
 from tillhouse.sources.jdbc import jdbc_scan
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import read_table, table_row_counts
 from tillhouse.sources.topics import read_topic
 from tillhouse.storage import Scratch
 
@@ -36,7 +35,8 @@ def lexicon_load_job(spark: SparkSession, word_files: str, lexicon: str) -> Lexi
     is_table = word_files.rstrip("/").endswith(".parquet")
     files = read_table(spark, word_files, "word_files") if is_table else read_word_files(spark, word_files)
     words = replace_table(build_lexicon(files), lexicon)
-    load = LexiconLoad(words, word_list_files(files).count(), words.count())
+    counts = table_row_counts({"file_ct": word_list_files(files), "word_ct": words})
+    load = LexiconLoad(words, **dict(counts.collect()))
     logger.info("loaded %d words from %d files into %s", load.word_ct, load.file_ct, lexicon)
     return load
 
@@ -56,16 +56,13 @@ def sku_history_job(spark: SparkSession, changes: str, sku_info: str, output: st
     return replace_table(catalogue.sku_history(read_table(spark, sku_info, "dim_sku_info"), sku_changes), output)
 
 
-def user_blacklist_job(
-    spark: SparkSession, changes: str, dimensions: Dimensions, lexicon: str, output: str
-) -> DataFrame:
+def user_blacklist_job(spark: SparkSession, changes: str, lexicon: str, output: str) -> DataFrame:
     """Replace the list of users with banned or suspect comments, grading all comments by today's word lists."""
-    dictionary = read_dimension(spark, dimensions, "dim_base_dic")
     words = read_replaced_table(spark, lexicon, LEXICON)
     both_tables = read_changes(read_topic(spark, changes), comments.WIDE_TABLES)
     with Scratch(spark) as scratch:
         seen = scratch.stage(both_tables.drop("payload", "before", "after"))
-        moderated = comments.comment_moderation(comments.widen_distinct_comments(seen, dictionary), words)
+        moderated = comments.comment_moderation(comments.widen_distinct_comments(seen), words)
         return replace_table(comments.user_blacklist(moderated), output)
 
 

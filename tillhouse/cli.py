@@ -81,6 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job, time_zone="UTC")
         for parameter in _job_parameters(job):
             _add_option(command, parameter)
+        command.add_argument("--conf", nargs="*", action=_Pairs, metavar="NAME=VALUE", help="Spark settings")
         if job is query_job:
             command.epilog = f"Queries: {', '.join(sorted(QUERIES))}"
         else:
@@ -100,7 +101,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"no query is called {given.name}; 'tillhouse query --help' lists them")
     logging.basicConfig()
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    spark = build_session(f"tillhouse {given.command}", time_zone=given.time_zone)
+    spark = build_session(f"tillhouse {given.command}", given.conf, given.time_zone)
     context = StreamRun(spark, given.checkpoint, given.interval, given.max_bytes) if _is_streaming(given.job) else spark
     options = {parameter.name: getattr(given, parameter.name) for parameter in _job_parameters(given.job)}
     given.job(context, **options)

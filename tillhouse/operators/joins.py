@@ -2,10 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
+
+MAX_PUSHED_RANGES = 32
+
+# Values that differ only in this many last characters lie close together: within an hour, or a million ids.
+_CLOSE_WITHIN = 6
 
 
 def lookup(
@@ -48,13 +54,23 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def fetch(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """`with_keys` for a few keys in a large stored table.
 
-    The range of the first key column is pushed into the scan. Ids and times grow as a shop trades,
-    so Parquet's statistics then skip the files that hold only older rows.
+    The ranges in which the first key column's values cluster are pushed into the scan. Ids and times grow
+    as a shop trades, so Parquet's statistics then skip the older files, except where a straggler lies.
     """
-    leading = F.col(keys.columns[0])
-    low, high, has_null = keys.agg(F.min(leading), F.max(leading), F.bool_or(leading.isNull())).first()
-    in_range = leading.between(low, high)
-    return with_keys(stored.where(in_range | leading.isNull() if has_null else in_range), keys)
+    return with_keys(stored.where(_in_ranges_of(keys)), keys)
+
+
+def _in_ranges_of(keys: DataFrame) -> Column:
+    """A condition of at most `MAX_PUSHED_RANGES` ranges that every value in the first column meets."""
+    first = keys.schema[0]
+    leading, text = F.col(first.name), F.col(first.name).cast("string")
+    cluster = leading if isinstance(first.dataType, DateType) else F.left(text, F.length(text) - _CLOSE_WITHIN)
+    clusters = keys.groupBy(cluster).agg(F.min(leading).alias("low"), F.max(leading).alias("high"))
+    lowest = clusters.orderBy("low").take(MAX_PUSHED_RANGES)
+    ranges = [leading.isNull() if row.low is None else leading.between(row.low, row.high) for row in lowest]
+    if len(lowest) == MAX_PUSHED_RANGES:
+        ranges[-1] = leading >= lowest[-1].low
+    return reduce(or_, ranges, F.lit(False))
 
 
 def stack(*parts: DataFrame) -> DataFrame:

@@ -8,25 +8,38 @@ from pyspark.sql import functions as F
 from tillhouse import storage
 from tillhouse.operators.joins import stack
 from tillhouse.operators.ordered import with_running_max
+from tillhouse.operators.windows import with_event_time
 from tillhouse.storage import Stage
 
 
 def interval_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str, within_ms: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_time: str,
+    right_time: str,
+    within_ms: int,
+    delay: str | None = None,
 ) -> DataFrame:
     """Pairs with equal keys whose times differ by at most `within_ms`. Other column names must differ.
 
     Time is cut into slots that are part of the join key, so a busy key spreads over many tasks and
-    a row meets only its neighbours in time.
+    a row meets only its neighbours in time. Two streams need a `delay`: how long to wait for late rows.
     """
 
     def slot(millis: Column) -> Column:
         return F.floor(millis / (2 * within_ms + 1))
 
-    at = F.col(left_time)
-    reaching = left.withColumn("time_slot", F.explode(F.sequence(slot(at - within_ms), slot(at + within_ms))))
-    pairs = reaching.join(right.withColumn("time_slot", slot(F.col(right_time))), [*keys, "time_slot"])
-    return pairs.where(F.abs(at - F.col(right_time)) <= within_ms).drop("time_slot")
+    at, matched = F.col(left_time), [*keys, "time_slot"]
+    slots_in_reach = F.explode(F.sequence(slot(at - within_ms), slot(at + within_ms)))
+    reaching = with_event_time(left, left_time, delay).withColumn("time_slot", slots_in_reach)
+    reached = with_event_time(right, right_time, delay).withColumn("time_slot", slot(F.col(right_time)))
+    others = {name: f"other_{name}" for name in (*matched, "event_time")}
+    reach = f"INTERVAL {within_ms} MILLISECONDS"
+    is_near = F.expr(f"other_event_time >= event_time - {reach} AND other_event_time <= event_time + {reach}")
+    conditions = [*(F.col(name) == F.col(others[name]) for name in matched), is_near]
+    pairs = reaching.join(reached.withColumnsRenamed(others), conditions)
+    return pairs.drop("time_slot", "event_time", *others.values())
 
 
 def as_of_join(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import named, ratio
+from tillhouse.functions.payloads import with_prefixed_fields
 from tillhouse.functions.times import MINUTE_MS, partition_day
 from tillhouse.functions.values import epoch_millis, money, whole_number
 from tillhouse.operators.joins import lookup
@@ -91,9 +92,9 @@ def order_events(changes: DataFrame) -> DataFrame:
 
 
 def widen_comments(
-    comments: DataFrame, orders: DataFrame, dictionary: DataFrame, within_ms: int = MINUTE_MS
+    comments: DataFrame, orders: DataFrame, within_ms: int = MINUTE_MS, delay: str | None = None
 ) -> DataFrame:
-    """Each comment paired with every change of its order within `within_ms`, and with its rating's name.
+    """Each comment paired with every change of its order within `within_ms`. For `delay`, see `interval_join`.
 
     The order's fields are prefixed `info_`. Any that have no column are in the map `other_order_fields`.
     """
@@ -106,15 +107,21 @@ def widen_comments(
         *(read(field(name)).alias(f"info_{name}") for name, read in _ORDER_FIELDS.items()),
         F.map_filter("image", lambda name, _: ~name.isin(*taken)).alias("other_order_fields"),
     )
-    rated = with_code_name(comments, dictionary, "appraise", "dic_name", "left").fillna({"dic_name": "N/A"})
-    pairs = interval_join(rated, prefixed, ["order_key"], "ts_ms", "info_tm_ms", within_ms)
+    pairs = interval_join(comments, prefixed, ["order_key"], "ts_ms", "info_tm_ms", within_ms, delay)
     return pairs.withColumn("ds", partition_day("ts_ms")).drop("order_key")
 
 
-def widen_distinct_comments(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
+def wide_messages(wide: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Widened comments as JSON messages, with the rating's name and with every field of the order."""
+    rated = with_code_name(wide, dictionary, "appraise", "dic_name", "left").fillna({"dic_name": "N/A"})
+    declared = F.to_json(F.struct(*rated.drop("other_order_fields").columns))
+    return rated.select("seq", with_prefixed_fields(declared, F.col("other_order_fields"), "info_").alias("payload"))
+
+
+def widen_distinct_comments(changes: DataFrame) -> DataFrame:
     """All that `dedup_events` would keep of the widened comments, found without pairing copies with copies."""
     sides = (earliest(events(changes), ["order_key", "ts_ms"]) for events in (comment_events, order_events))
-    return widen_comments(*sides, dictionary)
+    return widen_comments(*sides)
 
 
 def dedup_events(wide: DataFrame) -> DataFrame:

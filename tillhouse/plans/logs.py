@@ -1,21 +1,18 @@
-"""Cleaning the behaviour log: the new-visitor flag, the split into one stream per kind of event, and the archive."""
+"""The behaviour log: kinds of page view, the new-visitor flag, and the archive."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.payloads import FIELDS
 from tillhouse.functions.text import single_line
 from tillhouse.functions.times import SECOND_MS, day_of, partition_day
 from tillhouse.functions.values import is_blank, whole_number
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.keyed import earliest
-from tillhouse.sources.logs import is_page_view
 from tillhouse.sources.messages import json_table
 
 HOME_PAGE = "home"
 PRODUCT_PAGE = "good_detail"
 
-QUARANTINE = "dirty"
 ERROR_DAY = "error_bucket"
 
 # The archive takes a time below the first limit for seconds, and one below the second for milliseconds.
@@ -28,8 +25,8 @@ def starts_session() -> Column:
     return is_blank("last_page_id")
 
 
-def page_events(views: DataFrame, kind: str) -> DataFrame:
-    """The page views that are a 'search', a 'landing', a 'login', a 'session_start' or a 'product_view'."""
+def is_event(kind: str) -> Column:
+    """Whether a page view is a 'search', a 'landing', a 'login', a 'session_start' or a 'product_view'."""
     came_from = F.col("last_page_id")
     conditions = {
         "search": (came_from == "search") & (F.col("item_type") == "keyword") & F.col("item").isNotNull(),
@@ -38,7 +35,12 @@ def page_events(views: DataFrame, kind: str) -> DataFrame:
         "session_start": starts_session(),
         "product_view": F.col("page_id") == PRODUCT_PAGE,
     }
-    return views.where(conditions[kind])
+    return conditions[kind]
+
+
+def page_events(views: DataFrame, kind: str) -> DataFrame:
+    """The page views of one kind. See `is_event`."""
+    return views.where(is_event(kind))
 
 
 def drop_parsed_payloads(lines: DataFrame) -> DataFrame:
@@ -46,11 +48,6 @@ def drop_parsed_payloads(lines: DataFrame) -> DataFrame:
     return lines.withColumn("payload", F.when(~F.col("is_record"), F.col("payload")))
 
 
-def dirty_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are no record, unchanged."""
-    return lines.where(~F.col("is_record")).select("seq", "payload")
-
-
 def device_first_days(records: DataFrame) -> DataFrame:
     """The day on which each device was new, going by its first record.
 
@@ -60,8 +57,8 @@ def device_first_days(records: DataFrame) -> DataFrame:
     return earliest(records.select("mid", "seq", first_day.alias("first_day")), ["mid"])
 
 
-def repair_is_new(records: DataFrame, first_days: DataFrame) -> DataFrame:
-    """Overrule a claim to be new on any day but the device's first. The claim is kept as `claimed`.
+def check_new_claims(records: DataFrame, first_days: DataFrame) -> DataFrame:
+    """Add the device's `first_day`, and overrule a claim to be new on any other. The claim is kept as `claimed`.
 
     Apps claim it again whenever their storage is cleared, which would inflate new-visitor counts.
     """
@@ -71,62 +68,11 @@ def repair_is_new(records: DataFrame, first_days: DataFrame) -> DataFrame:
     return dated.withColumns({"claimed": claimed, "is_new": F.when(is_false_claim, "0").otherwise(claimed)})
 
 
-def error_records(records: DataFrame) -> DataFrame:
-    """The records that report an error, whole. They go on to the other streams too, without it."""
-    failed = records.where(F.col("err").isNotNull())
-    return failed.select("seq", _repaired_common(), "page", "start", "err", *_typed_lists(), "ts")
-
-
-def start_records(records: DataFrame) -> DataFrame:
-    """The app starts, which feed no further stream."""
-    return records.where(~is_page_view()).select("seq", _repaired_common(), "page", "start", *_typed_lists(), "ts")
-
-
-def page_records(records: DataFrame) -> DataFrame:
-    """The page views without their lists."""
-    return records.where(is_page_view()).select("seq", _repaired_common(), "page", "ts")
-
-
-def explode_displays(records: DataFrame) -> DataFrame:
-    """One row per impression on a page view, with the page's context and time."""
-    return _explode_list(records, "displays", "display", "ts")
-
-
-def explode_actions(records: DataFrame) -> DataFrame:
-    """One row per action on a page view, with the page's context. An action brings its own time."""
-    return _explode_list(records, "actions", "action")
-
-
-STREAMS = {
-    "err": error_records,
-    "start": start_records,
-    "page": page_records,
-    "display": explode_displays,
-    "action": explode_actions,
-}
-
-
-def split_log(records: DataFrame) -> dict[str, DataFrame]:
-    """Whole, repaired records as all five `STREAMS`."""
-    return {name: stream(records) for name, stream in STREAMS.items()}
-
-
-def _repaired_common() -> Column:
-    def repaired(name: Column, value: Column) -> Column:
-        return F.when(name == "is_new", F.col("is_new")).otherwise(value)
-
-    return F.transform_values("common", repaired).alias("common")
-
-
-def _typed_lists() -> list[Column]:
-    return [F.transform(name, lambda text: F.from_json(text, FIELDS)).alias(name) for name in ("displays", "actions")]
-
-
-def _explode_list(records: DataFrame, section: str, name: str, *carried: str) -> DataFrame:
-    views = records.where(is_page_view() & (F.size(section) > 0))
-    context = views.select("seq", _repaired_common(), "page", *carried, section)
-    elements = context.select("*", F.posexplode(section).alias("pos", name)).drop(section)
-    return elements.withColumns({"pos": F.col("pos") + 1, name: F.from_json(name, FIELDS)})
+def repair_is_new(lines: DataFrame, first_days: DataFrame) -> DataFrame:
+    """The same lines with `is_new` corrected. Only those that claim to be new are joined; the rest stay in place."""
+    claims_new = F.col("is_new").eqNullSafe("1")
+    checked = check_new_claims(lines.where(claims_new), first_days).select(*lines.columns)
+    return stack(checked, lines.where(~claims_new))
 
 
 def archive_lines(messages: DataFrame) -> DataFrame:

@@ -56,11 +56,6 @@ def sku_totals(lines: DataFrame, size: str = "1 second") -> DataFrame:
     )
 
 
-def with_hierarchy(totals: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """Describe `sku_totals`. The hierarchy is joined after aggregating, when rows are fewest."""
-    return lookup(totals.drop("line_ct"), hierarchy, ["sku_id"])
-
-
 def daily_increments(order_totals: DataFrame) -> DataFrame:
     """What each window adds to its province's day: its amount, and the orders not seen earlier that day."""
     first_window = F.min("stt").over(Window.partitionBy("cur_date", "province_id", "order_id"))

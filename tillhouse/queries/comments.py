@@ -6,9 +6,11 @@ from tillhouse.batch.tables import user_blacklist_job
 from tillhouse.models import comment_rating
 from tillhouse.plans import comments
 from tillhouse.queries.workspace import TRAINING_CUTOFF_MS, Workspace
+from tillhouse.session import run_together
 from tillhouse.sources.messages import typed_payloads
 from tillhouse.sources.topics import read_topic
 from tillhouse.streaming import comments as jobs
+from tillhouse.streaming.watermarked import prompt_comment_orders_job
 
 
 def _wide_comments(work: Workspace) -> str:
@@ -32,10 +34,19 @@ def comment_order_wide(spark: SparkSession, folder: str) -> DataFrame:
     return typed_payloads(read_topic(spark, _wide_comments(Workspace(spark, folder))), jobs.WIDE_COMMENT)
 
 
+def prompt_comment_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The same pairs from a watermarked join of the two streams, which holds only recent changes as state."""
+    work = Workspace(spark, folder)
+    topic = work.new_output()
+    prompt_comment_orders_job(work.new_run(), work.path("db_changes"), folder, topic)
+    return typed_payloads(read_topic(spark, topic), jobs.WIDE_COMMENT)
+
+
 def comment_moderation(spark: SparkSession, folder: str) -> DataFrame:
     """Each widened comment once, graded as banned, suspect or clean."""
     work = Workspace(spark, folder)
-    return jobs.comment_moderation_job(work.new_run(), _wide_comments(work), work.lexicon(), work.new_output()).read()
+    wide, lexicon = run_together(spark, [lambda: _wide_comments(work), work.lexicon])
+    return jobs.comment_moderation_job(work.new_run(), wide, lexicon, work.new_output()).read()
 
 
 def approx_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +58,7 @@ def approx_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def user_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     """The users with banned or suspect comments."""
     work = Workspace(spark, folder)
-    return user_blacklist_job(spark, work.path("db_changes"), folder, work.lexicon(), work.new_output())
+    return user_blacklist_job(spark, work.path("db_changes"), work.lexicon(), work.new_output())
 
 
 def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,20 +14,16 @@ from tillhouse.sources.changes import field
 from tillhouse.sources.messages import typed_payloads
 from tillhouse.sources.topics import read_topic
 from tillhouse.streaming import routing
-from tillhouse.streaming.dimensions import dim_sync_hashed_job, dim_sync_job
+from tillhouse.streaming.dimensions import dim_sync_hashed_job
 
 
 def _rule_inputs(work: Workspace) -> list[str]:
     return [work.path("routing_rules"), work.path("rule_changes")]
 
 
-def _routing_inputs(work: Workspace) -> list[str]:
-    return [work.path("db_changes"), *_rule_inputs(work)]
-
-
 def _routed_facts(work: Workspace) -> str:
     topics = work.new_output()
-    routing.fact_routing_job(work.new_run(), *_routing_inputs(work), topics)
+    routing.fact_routing_job(work.new_run(), *work.routing_inputs(), topics)
     return topics
 
 
@@ -39,15 +35,13 @@ def current_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the dimension tables, once the changes have been merged into the stored ones."""
-    work = Workspace(spark, folder)
-    seeds = {name: work.path(name) for name in tables.KEYED_DIMENSIONS}
-    return dim_sync_job(work.new_run(), *_routing_inputs(work), work.new_output(), seeds).cells()
+    return Workspace(spark, folder).synced_dimensions().cells()
 
 
 def dim_sync_hashed(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the dimension mirrors that have hashed row keys and never delete."""
     work = Workspace(spark, folder)
-    store = dim_sync_hashed_job(work.new_run(), *_routing_inputs(work), work.new_output(), copy=work.new_output())
+    store = dim_sync_hashed_job(work.new_run(), *work.routing_inputs(), work.new_output(), copy=work.new_output())
     return store.cells()
 
 

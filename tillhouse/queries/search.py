@@ -7,6 +7,7 @@ from tillhouse.plans import orders, search
 from tillhouse.plans.lexicon import build_lexicon
 from tillhouse.plans.segmentation import segment_keywords
 from tillhouse.queries.workspace import Workspace
+from tillhouse.session import run_together
 from tillhouse.storage import stage
 from tillhouse.streaming.search import keyword_window_job, trending_keywords_job
 
@@ -34,7 +35,8 @@ def search_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_window(spark: SparkSession, folder: str) -> DataFrame:
     """Search keywords counted per 2 seconds."""
     work = Workspace(spark, folder)
-    return keyword_window_job(work.new_run(), work.page_topic(), work.lexicon(), work.new_output()).read()
+    pages, lexicon = run_together(spark, [work.page_topic, work.lexicon])
+    return keyword_window_job(work.new_run(), pages, lexicon, work.new_output()).read()
 
 
 def smart_keyword_segmentation(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """Carts, orders, payments and refunds: the facts, and the summaries that follow them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.batch.layers import trade_layer_job
+from tillhouse.batch.reconciliation import reconcile_job
 from tillhouse.queries.workspace import Workspace
+from tillhouse.session import run_together
 from tillhouse.sources.messages import latest_values
 from tillhouse.sources.tables import partition_scan
 from tillhouse.sources.topics import read_topic
@@ -113,6 +117,23 @@ def sku_order_window(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.sku_order_window_job(work.new_run(), _order_lines(work), folder, work.new_output()).read()
 
 
+def sku_order_window_live_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The SKU summary with product, brand and categories as the dimension sync leaves them."""
+    work = Workspace(spark, folder)
+    lines, synced = run_together(spark, [lambda: _order_lines(work), work.synced_dimensions])
+    return revenue.sku_order_window_job(work.new_run(), lines, [synced.folder.path, folder], work.new_output()).read()
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's amounts in the province and SKU summaries, against those of the order-line fact."""
+    work = Workspace(spark, folder)
+    lines = _order_lines(work)
+    jobs = {"provinces": revenue.province_order_window_job, "skus": revenue.sku_order_window_job}
+    summaries = {name: work.new_output() for name in jobs}
+    run_together(spark, [partial(job, work.new_run(), lines, folder, summaries[name]) for name, job in jobs.items()])
+    return reconcile_job(spark, "order_lines", lines, summaries, work.new_output())
+
+
 def running_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Each province's orders and revenue so far that day, every 10 seconds."""
     work = Workspace(spark, folder)
@@ -122,8 +143,7 @@ def running_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def brand_revenue_live_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue per brand, by the dimensions as the same change stream leaves them."""
     work = Workspace(spark, folder)
-    inputs = map(work.path, ("db_changes", "routing_rules", "rule_changes"))
-    return brands.brand_revenue_job(work.new_run(), *inputs, folder, work.new_output()).read()
+    return brands.brand_revenue_job(work.new_run(), *work.routing_inputs(), folder, work.new_output()).read()
 
 
 def trade_daily_summary(spark: SparkSession, folder: str) -> DataFrame:

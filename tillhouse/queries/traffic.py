@@ -7,7 +7,8 @@ from tillhouse.batch.layers import log_layer_job
 from tillhouse.models import recommendations
 from tillhouse.operators.joins import stack
 from tillhouse.plans import carts, journeys, orders, payments, traffic
-from tillhouse.plans.logs import PRODUCT_PAGE, QUARANTINE
+from tillhouse.plans.log_streams import QUARANTINE
+from tillhouse.plans.logs import PRODUCT_PAGE
 from tillhouse.queries.workspace import TRAINING_CUTOFF_MS, Workspace
 from tillhouse.sinks.topics import routed_topic
 from tillhouse.sources.logs import KNOWN_FIELDS
@@ -16,6 +17,7 @@ from tillhouse.sources.topics import read_topic
 from tillhouse.streaming import traffic as summaries
 from tillhouse.streaming.logs import log_split_job, new_visitor_repair_job
 from tillhouse.streaming.users import login_window_job, returning_users_job
+from tillhouse.streaming.watermarked import closed_page_windows_job
 
 # For each split stream, the field of its own section that says most about a message.
 _DETAILS = {"err": "error_code", "start": "entry", "page": "item", "display": "item", "action": "action_id"}
@@ -55,7 +57,7 @@ def traffic_window(spark: SparkSession, folder: str) -> DataFrame:
 def closed_page_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Views and devices per page for every 10-second window that a 3-second watermark has closed."""
     work = Workspace(spark, folder)
-    return summaries.closed_page_windows_job(work.new_run(), work.path("app_log"), work.new_output()).read()
+    return closed_page_windows_job(work.new_run(), work.path("app_log"), work.new_output()).read()
 
 
 def home_detail_uv_window(spark: SparkSession, folder: str) -> DataFrame:

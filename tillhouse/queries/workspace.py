@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.batch.tables import lexicon_load_job
 from tillhouse.session import tune
 from tillhouse.sinks.catalog import Database
+from tillhouse.sinks.dimensions import DimensionStore
 from tillhouse.sinks.topics import routed_topic
 from tillhouse.sources.changes import read_changes, read_writes
 from tillhouse.sources.logs import KNOWN_FIELDS, log_records, page_views
 from tillhouse.sources.messages import may_mention
-from tillhouse.sources.tables import TableFolder
+from tillhouse.sources.tables import KEYED_DIMENSIONS, TableFolder
 from tillhouse.storage import Scratch, stage
+from tillhouse.streaming.dimensions import dim_sync_job
 from tillhouse.streaming.logs import log_split_job
 from tillhouse.streaming.run import StreamRun
 
@@ -73,3 +75,12 @@ class Workspace(TableFolder):
         output = self.new_output()
         lexicon_load_job(self.spark, self.path("word_files"), output)
         return output
+
+    def routing_inputs(self) -> list[str]:
+        """Where the rule-driven jobs find the changes, the stored rules and the rule changes."""
+        return [self.path(name) for name in ("db_changes", "routing_rules", "rule_changes")]
+
+    def synced_dimensions(self) -> DimensionStore:
+        """Merge all changes into the stored dimensions."""
+        seeds = {name: self.path(name) for name in KEYED_DIMENSIONS}
+        return dim_sync_job(self.new_run(), *self.routing_inputs(), self.new_output(), seeds)

@@ -1,7 +1,7 @@
 """Spark sessions with the settings that the jobs count on."""
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +20,24 @@ TUNING = {
     # Compressed JSON costs far more CPU per byte than Spark assumes, so spread even a small
     # micro-batch over all cores.
     "spark.sql.files.openCostInBytes": "512k",
+    # Topics are JSON text, which this stores in about half the space of Spark's default.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A watermarked job that catches up holds a whole backlog as state, which must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# Settings that only a new session can take.
+AT_START = {
+    # Spark's web page opens a port without a password, so it has to be asked for.
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column slows down the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every micro-batch runs the same plans, and the jobs together have far more than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -41,17 +59,24 @@ def tune(spark: SparkSession, time_zone: str = "UTC") -> SparkSession:
 
 def build_session(name: str, settings: Mapping[str, str] | None = None, time_zone: str = "UTC") -> SparkSession:
     """Start or join a tuned session. The master and its resources are left to `spark-submit` or `settings`."""
-    builder = SparkSession.builder.appName(name)
-    # Recording the Python call site of every column slows down the planning of each micro-batch.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return tune(builder.config(map=dict(settings or {})).getOrCreate(), time_zone)
+    builder = SparkSession.builder.appName(name).config(map=AT_START | dict(settings or {}))
+    return tune(builder.getOrCreate(), time_zone)
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+def run_together(
+    spark: SparkSession, actions: Sequence[Callable[[], Result]], on_failure: Callable[[], object] = lambda: None
+) -> list[Result]:
     """Run independent Spark actions at the same time, so that one's last tasks do not leave the cluster idle.
 
-    Returns their results in order. If any fails, its error is raised once the others have ended.
+    Returns their results in order. The first error, or an interrupt, calls `on_failure` at once, and is
+    raised when the other actions have ended.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in started]
+        try:
+            for ended in as_completed(started):
+                ended.result()
+        except BaseException:
+            on_failure()
+            raise
+    return [action.result() for action in started]

@@ -9,8 +9,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.storage import Location, Scratch
 
@@ -64,13 +63,17 @@ def _publish(writer: DataFrameWriter, folder: Location, target: Location) -> Non
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of `schema`, in its order and with its types."""
-    return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+    return rows.selectExpr(*(_cast(f"`{column.name}`", column) for column in schema))
+
+
+def _cast(value: str, column: StructField) -> str:
+    return f"CAST({value} AS {column.dataType.simpleString()}) AS `{column.name}`"
 
 
 def read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
     """The Parquet files in some folders; no rows if there are no folders."""
     if not paths:
-        return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
+        return spark.range(0).selectExpr(*(_cast("NULL", column) for column in schema))
     return spark.read.schema(schema).parquet(*paths)
 
 

@@ -52,15 +52,26 @@ def _text_struct(names: Iterable[str]) -> str:
 
 WHOLE_ENVELOPE = _envelope(before=FIELDS, after=FIELDS, source=FIELDS)
 
+_VERDICT = """
+    CASE
+        WHEN payload IS NULL THEN 'tombstone'
+        WHEN body IS NULL THEN 'not_object'
+        WHEN op IS NULL OR op NOT IN ('r', 'c', 'u', 'd') THEN 'bad_op'
+        WHEN source_table IS NULL THEN 'no_table'
+        WHEN ts_ms IS NULL THEN 'bad_time'
+        WHEN IF(op = 'd', before IS NULL, after IS NULL) THEN 'no_image'
+        ELSE 'ok'
+    END"""
+
 
 def cdc_row_image() -> Column:
     """The row that a change is about."""
-    return F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
+    return F.expr("IF(op = 'd', before, after)")
 
 
 def field(name: str) -> Column:
     """A field of the image, as text."""
-    return F.col("image")[name]
+    return F.expr(f"image.`{name}`")
 
 
 def row_key() -> Column:
@@ -70,34 +81,19 @@ def row_key() -> Column:
 
 def validate_changes(messages: DataFrame, envelope: str = WHOLE_ENVELOPE, strict: bool = False) -> DataFrame:
     """Every message with its envelope's columns, and a `verdict`: 'ok', or the first reason it is no change."""
-    body, op = F.col("body"), F.col("op")
-    typed = json_table(messages, envelope, strict).select(
-        "*",
-        "body.op",
-        "body.before",
-        "body.after",
-        "body.source",
-        body["source"]["table"].alias("source_table"),
-        epoch_millis(body["ts_ms"]).alias("ts_ms"),
-    )
-    lacks_image = F.when(op == "d", F.col("before").isNull()).otherwise(F.col("after").isNull())
-    verdict = (
-        F.when(F.col("payload").isNull(), "tombstone")
-        .when(body.isNull(), "not_object")
-        .when(op.isNull() | ~op.isin(*ANY_OP), "bad_op")
-        .when(F.col("source_table").isNull(), "no_table")
-        .when(F.col("ts_ms").isNull(), "bad_time")
-        .when(lacks_image, "no_image")
-        .otherwise("ok")
+    typed = (
+        json_table(messages, envelope, strict)
+        .selectExpr("*", "body.op", "body.before", "body.after", "body.source", "body.source.table AS source_table")
+        .withColumn("ts_ms", epoch_millis(F.col("body.ts_ms")))
     )
-    return typed.withColumn("verdict", verdict).drop("body")
+    return typed.withColumn("verdict", F.expr(_VERDICT)).drop("body")
 
 
 def _valid_changes(messages: DataFrame, tables: Sequence[str] | None, envelope: str, strict: bool) -> DataFrame:
     if tables is not None and not strict:
         messages = may_be_about(messages, tables)
     validated = validate_changes(messages.select("seq", "payload"), envelope, strict)
-    changes = validated.where(F.col("verdict") == "ok").drop("verdict")
+    changes = validated.where("verdict = 'ok'").drop("verdict")
     return changes if tables is None else changes.where(F.col("source_table").isin(*tables))
 
 
@@ -126,8 +122,7 @@ def read_writes(messages: DataFrame, tables: Sequence[str]) -> DataFrame:
     """
     after = _text_struct(name for table in tables for name in FACT_FIELDS[table].split())
     changes = _valid_changes(messages, tables, _envelope(_text_struct(WATCHED_FIELDS), after), strict=False)
-    writes = changes.where(F.col("op") != "d")
-    return writes.select("seq", "op", "source_table", "ts_ms", "before", F.col("after").alias("image"))
+    return changes.where("op != 'd'").selectExpr("seq", "op", "source_table", "ts_ms", "before", "after AS image")
 
 
 def cdc_select(changes: DataFrame, table: str, ops: Sequence[str], *fields: str, **columns: Column) -> DataFrame:

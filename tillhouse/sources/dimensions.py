@@ -3,8 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.joins import stack
+from tillhouse.operators.keyed import partial_update, stamp_fields
 from tillhouse.sinks.dimensions import DimensionStore
 from tillhouse.sources.tables import SCHEMAS, TableFolder
 from tillhouse.storage import Location
@@ -12,6 +15,9 @@ from tillhouse.storage import Location
 # One folder, or several to try in turn. Each holds stored tables, or is the output of the dimension sync.
 Dimensions = Sequence[str] | str
 
+_CATEGORIES = "dim_base_category"
+_CATEGORY_LEVELS = (1, 2, 3)
+
 
 def read_dimension(spark: SparkSession, dimensions: Dimensions, name: str) -> DataFrame:
     """A dimension as it is now, from the first folder that has it.
@@ -19,10 +25,34 @@ def read_dimension(spark: SparkSession, dimensions: Dimensions, name: str) -> Da
     Streaming jobs call this in every micro-batch, so they see later changes without a restart.
     """
     folders = [dimensions] if isinstance(dimensions, str) else dimensions
+    synced_levels = []
     for folder in folders:
         stored, synced = TableFolder(spark, folder), DimensionStore(spark, folder)
         if Location(spark, stored.path(name)).exists():
-            return stored.table(name)
+            return _merge_categories([*synced_levels, stored.table(name)]) if synced_levels else stored.table(name)
         if name in synced.sinks():
             return synced.table(name, StructType.fromDDL(SCHEMAS[name]))
+        if name == _CATEGORIES:
+            synced_levels += _category_levels(synced)
+    if synced_levels:
+        return _merge_categories(synced_levels)
     raise FileNotFoundError(f"no dimension {name} in {', '.join(folders)}")
+
+
+def _category_levels(synced: DimensionStore) -> list[DataFrame]:
+    """The shop keeps a table per category level, and so does the sync. These are their rows as rows of one tree."""
+
+    def level(number: int) -> DataFrame:
+        columns = StructType.fromDDL(f"id string, name string, category{number - 1}_id string")
+        rows = synced.table(f"{_CATEGORIES}{number}", columns).toDF("id", "name", "parent_id")
+        return rows.withColumn("category_level", F.lit(number))
+
+    sinks = synced.sinks()
+    return [level(number) for number in _CATEGORY_LEVELS if f"{_CATEGORIES}{number}" in sinks]
+
+
+def _merge_categories(trees: Sequence[DataFrame]) -> DataFrame:
+    """Each category with its name and parent from the first tree that has one."""
+    ranked = stack(*(tree.withColumn("precedence", F.lit(-place)) for place, tree in enumerate(trees)))
+    stamped = stamp_fields(ranked, ["name", "parent_id"], order=["precedence"])
+    return partial_update(stamped, ["id", "category_level"]).drop("stamps")

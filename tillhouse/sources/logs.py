@@ -19,21 +19,22 @@ PAGE_VIEW = """
     ts string"""
 KNOWN_FIELDS = f"{PAGE_VIEW}, start struct<entry string>, err struct<error_code string>"
 
-# Every section with every field. List elements stay JSON text, so that an odd one spoils no other.
-WITHOUT_LISTS = f"common {FIELDS}, page {FIELDS}, start {FIELDS}, err {FIELDS}, ts string"
-WHOLE_RECORD = f"{WITHOUT_LISTS}, displays array<string>, actions array<string>"
+# Every field of a page view's own sections.
+WHOLE_VIEW = f"common {FIELDS}, page {FIELDS}, start {FIELDS}, ts string"
+
+# Every field of every section. List elements stay JSON text, so that an odd one spoils no other.
+WHOLE_RECORD = f"{WHOLE_VIEW}, err {FIELDS}, displays array<string>, actions array<string>"
 
 
 def _with_typed_fields(sections: DataFrame) -> DataFrame:
     """Add the known fields as columns. An empty `uid` becomes null: either way, nobody is signed in."""
-    common, page = F.col("common"), F.col("page")
     return sections.withColumns(
         {
             "ts": epoch_millis(F.col("ts")),
-            "uid": blank_to_null(common["uid"]),
-            "during_time": whole_number(page["during_time"]),
-            **{name: common[name] for name in ("mid", "is_new", "vc", "ch", "ar")},
-            **{name: page[name] for name in ("page_id", "last_page_id", "item", "item_type")},
+            "uid": blank_to_null("common.uid"),
+            "during_time": whole_number(F.col("page.during_time")),
+            **{name: F.expr(f"common.{name}") for name in ("mid", "is_new", "vc", "ch", "ar")},
+            **{name: F.expr(f"page.{name}") for name in ("page_id", "last_page_id", "item", "item_type")},
         }
     )
 

@@ -1,5 +1,6 @@
 """The jobs that follow streams. Each `*_job` function takes a `StreamRun` and the locations it works on.
 
 Late messages count however late they are, so the jobs keep their state in keyed tables on shared
-storage rather than behind a watermark, and correct the rows that they have already written.
+storage rather than behind a watermark, and correct the rows that they have already written. The jobs in
+`watermarked` make the opposite choice.
 """

@@ -5,7 +5,6 @@ import math
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.payloads import with_prefixed_fields
 from tillhouse.functions.times import HOUR_MS, MINUTE_MS
 from tillhouse.operators.joins import stack
 from tillhouse.operators.keyed import EVENT_ORDER
@@ -13,7 +12,7 @@ from tillhouse.plans import comments
 from tillhouse.plans.lexicon import LEXICON
 from tillhouse.sinks.commits import AppendTable
 from tillhouse.sinks.snapshots import read_replaced_table
-from tillhouse.sinks.topics import json_payload, topic_sink
+from tillhouse.sinks.topics import topic_sink
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.changes import read_changes, read_writes
 from tillhouse.sources.dimensions import Dimensions, read_dimension
@@ -74,11 +73,9 @@ def comment_order_wide_job(
             sides.append((written.new, ordered.past_around(written.new, within_ms)))
             sides.append((written.past_around(ordered.new, within_ms), ordered.new))
 
+        wide = stack(*(comments.widen_comments(*pair, within_ms) for pair in sides))
         dictionary = read_dimension(run.spark, dimensions, "dim_base_dic")
-        wide = stack(*(comments.widen_comments(*pair, dictionary, within_ms) for pair in sides))
-        declared = json_payload(*wide.drop("other_order_fields").columns)
-        payload = with_prefixed_fields(declared, F.col("other_order_fields"), "info_")
-        topic_sink(wide.select("seq", payload.alias("payload")), output, batch.id)
+        topic_sink(comments.wide_messages(wide, dictionary), output, batch.id)
 
     both_tables = read_changes(run.messages(changes), comments.WIDE_TABLES)
     run.consume(both_tables.drop("payload", "before", "after"), output, widen)

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import DAY_MS
 from tillhouse.operators.joins import fetch, stack, with_keys, without_keys
 from tillhouse.sinks.commits import AppendTable
 from tillhouse.streaming.run import MicroBatch
@@ -50,6 +51,18 @@ def remember(batch: MicroBatch, rows: DataFrame, sort_by: Sequence[str]) -> Hist
     return History(table.read_commit(batch.id), table.read_before(batch.id))
 
 
+def within_horizon(days: int | None, *histories: History) -> list[History]:
+    """The histories without what lies more than `days` before the oldest of their new rows. None keeps it all.
+
+    A horizon bounds what a micro-batch reads however long the job has run. Partners further apart can be missed.
+    """
+    if days is None:
+        return list(histories)
+    oldest = stack(*(history.new.select("ts_ms") for history in histories)).agg(F.min("ts_ms")).first()[0]
+    is_recent = F.col("ts_ms") >= F.lit(oldest) - days * DAY_MS
+    return [History(new, None if past is None else past.where(is_recent)) for new, past in histories]
+
+
 def affected(batch: MicroBatch, main: History, *partners: tuple[History, Sequence[str]]) -> list[DataFrame]:
     """What has to be joined again: every version of each `id` that has a new version or a new partner.
 

@@ -1,9 +1,11 @@
 """Getting raw changes and log lines into topics, and keeping those topics clean and archived."""
 
+import time
 from collections.abc import Mapping
 
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import SECOND_MS
 from tillhouse.functions.values import digest
 from tillhouse.operators.joins import stack
 from tillhouse.operators.keyed import earliest
@@ -25,12 +27,17 @@ START_MODES = ("initial", "latest")
 
 
 def cdc_ingest_job(
-    run: StreamRun, changes: str, output: str, tables: Mapping[str, str], snapshot_ms: int, start_mode: str = "initial"
+    run: StreamRun,
+    changes: str,
+    output: str,
+    tables: Mapping[str, str] | None = None,
+    snapshot_ms: int | None = None,
+    start_mode: str = "initial",
 ) -> None:
     """Land a snapshot of source tables, then every live change, in one change log.
 
     `tables` maps each source table's name to its Parquet export or to its database's JDBC URL. Start mode
-    'initial' lands their rows first, once, stamped `snapshot_ms`; 'latest' lands only the live changes.
+    'initial' lands their rows first, once, stamped `snapshot_ms` or else now; 'latest' lands only the live changes.
     Each file is sorted by table, so a job that follows the log skips the tables that it does not need.
     """
     if start_mode not in START_MODES:
@@ -39,8 +46,9 @@ def cdc_ingest_job(
     started = Location(run.spark, run.checkpoint) / "_started"
     if not started.exists():
         if start_mode == "initial" and tables:
+            taken_ms = int(time.time() * SECOND_MS) if snapshot_ms is None else snapshot_ms
             snapshots = (
-                snapshot_messages(read_source_table(run.spark, location, name), name, snapshot_ms)
+                snapshot_messages(read_source_table(run.spark, location, name), name, taken_ms)
                 for name, location in tables.items()
             )
             topic_sink(stack(*snapshots), output, INITIAL_LOAD)

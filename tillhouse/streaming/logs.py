@@ -7,65 +7,54 @@ micro-batches in arrival order, which is how a topic delivers them.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import stack
 from tillhouse.plans import logs
+from tillhouse.plans.log_streams import QUARANTINE, STREAMS, as_messages, split_log
 from tillhouse.sinks.commits import AppendTable, conform
-from tillhouse.sinks.topics import create_topic, json_payload, routed_sink, routed_topic
-from tillhouse.sources.logs import WHOLE_RECORD, WITHOUT_LISTS, log_lines, log_records
+from tillhouse.sinks.topics import create_topic, routed_sink, routed_topic
+from tillhouse.sources.logs import WHOLE_RECORD, WHOLE_VIEW, log_lines, log_records
 from tillhouse.storage import Location
 from tillhouse.streaming.run import MicroBatch, StreamRun
 from tillhouse.streaming.state import State, keep_earliest
 
-TOPICS = (logs.QUARANTINE, *logs.STREAMS)
-
 REPAIRS = "seq bigint, mid string, ts bigint, claimed string, first_day string, is_new string"
 
 
-def log_split_job(run: StreamRun, log: str, output: str, topics: Sequence[str] = TOPICS) -> None:
+def log_split_job(run: StreamRun, log: str, output: str, topics: Sequence[str] = STREAMS) -> None:
     """Split the raw log into the JSON topics err, start, page, display and action, with repaired new-visitor flags.
 
     Lines that are no log record go unchanged to the topic dirty. `topics` chooses which of the six to write.
     """
-    if not topics or not set(topics) <= set(TOPICS):
-        raise ValueError(f"choose one or more of the topics {', '.join(TOPICS)}")
-    for name in topics:
+    if not topics or not set(topics) <= set(STREAMS):
+        raise ValueError(f"choose one or more of the topics {', '.join(STREAMS)}")
+    streams = [name for name in STREAMS if name in topics]
+    for name in streams:
         create_topic(run.spark, routed_topic(output, name))
 
     def split(batch: MicroBatch) -> None:
         lines = batch.cache(batch.rows)
-        records = _repair(batch, lines.where("is_record"))
-        routed_sink(stack(*(_messages_for(topic, lines, records) for topic in topics)), output, batch.id)
+        repaired = logs.repair_is_new(lines, _first_days(batch, lines.where("is_record")))
+        routed_sink(as_messages(split_log(repaired, streams)), output, batch.id)
 
-    schema = WITHOUT_LISTS if set(topics) <= {logs.QUARANTINE, "page"} else WHOLE_RECORD
+    schema = WHOLE_VIEW if set(topics) <= {QUARANTINE, "page"} else WHOLE_RECORD
     parsed = logs.drop_parsed_payloads(log_lines(run.messages(log), schema))
     sections = StructType.fromDDL(schema).names
     run.consume(parsed.select("seq", "payload", "is_record", "mid", "is_new", *sections), output, split)
 
 
-def _messages_for(topic: str, lines: DataFrame, records: DataFrame) -> DataFrame:
-    if topic == logs.QUARANTINE:
-        messages = logs.dirty_lines(lines)
-    else:
-        rows = logs.STREAMS[topic](records)
-        messages = rows.select("seq", json_payload(*rows.drop("seq").columns))
-    return messages.withColumn("topic", F.lit(topic))
-
-
 def new_visitor_repair_job(run: StreamRun, log: str, output: str) -> AppendTable:
     """Record, for every log record, the new-visitor flag that it claimed and the one that it should have."""
     table = AppendTable(Location(run.spark, output), StructType.fromDDL(REPAIRS), sort_by=["seq"])
 
     def repair(batch: MicroBatch) -> None:
-        table.append(conform(_repair(batch, batch.cache(batch.rows)), table.schema), batch.id)
+        records = batch.cache(batch.rows)
+        table.append(conform(logs.check_new_claims(records, _first_days(batch, records)), table.schema), batch.id)
 
     run.consume(log_records(run.messages(log)).select("seq", "mid", "ts", "is_new"), output, repair)
     return table
 
 
-def _repair(batch: MicroBatch, records: DataFrame) -> DataFrame:
-    """Repair the batch's new-visitor flags by each device's first day, which is never forgotten."""
-    devices = keep_earliest(batch, State("devices", ("mid",)), logs.device_first_days(records))
-    return logs.repair_is_new(records, devices.after)
+def _first_days(batch: MicroBatch, records: DataFrame) -> DataFrame:
+    """The first day of each of the batch's devices. A device is never forgotten."""
+    return keep_earliest(batch, State("devices", ("mid",)), logs.device_first_days(records)).after

@@ -11,7 +11,7 @@ from tillhouse.plans import orders, payments
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.changes import read_changes, read_writes
 from tillhouse.sources.dimensions import Dimensions, read_dimension
-from tillhouse.streaming.history import BY_ORDER, History, affected, remember
+from tillhouse.streaming.history import BY_ORDER, History, affected, remember, within_horizon
 from tillhouse.streaming.run import MicroBatch, StreamRun, one_side, side_by_side
 from tillhouse.streaming.state import HighWaterMark, State, merge, replace
 
@@ -55,21 +55,24 @@ ORDER_LIFECYCLE = Layout(
 UNPAID_ALERTS = Layout("order_id string, user_id string, created_ms bigint, deadline_ms bigint", key=("order_id",))
 
 
-def order_detail_fact_job(run: StreamRun, changes: str, output: str) -> UpsertTable:
+def order_detail_fact_job(run: StreamRun, changes: str, output: str, horizon_days: int | None = None) -> UpsertTable:
     """Keep the order-line fact: each line with its buyer, province, activity and coupon.
 
     A line is written once its order's header has arrived, and again when a revision or a promotion follows.
+    Partners match however far apart they are, unless `horizon_days` limits how far back they are looked for.
     """
     table = UpsertTable(run.spark, output, ORDER_LINES)
     writes = read_writes(run.messages(changes), orders.ORDER_TABLES)
-    run.consume(writes, output, lambda batch: write_line_versions(batch, batch.rows, table))
+    run.consume(writes, output, lambda batch: write_line_versions(batch, batch.rows, table, horizon_days))
     return table
 
 
-def write_line_versions(batch: MicroBatch, writes: DataFrame, table: UpsertTable) -> None:
+def write_line_versions(
+    batch: MicroBatch, writes: DataFrame, table: UpsertTable, horizon_days: int | None = None
+) -> None:
     """Add a batch's changes to the order-line fact, rewriting the lines whose partners came later."""
     is_needed = (F.col("source_table") == "order_detail") | (F.col("op") == "c")
-    history = remember(batch, writes.where(is_needed), BY_ORDER)
+    [history] = within_horizon(horizon_days, remember(batch, writes.where(is_needed), BY_ORDER))
     lines, headers, promotions = affected(
         batch,
         history.map(orders.order_lines),
@@ -79,8 +82,10 @@ def write_line_versions(batch: MicroBatch, writes: DataFrame, table: UpsertTable
     table.upsert(orders.join_line_versions(lines, headers, promotions), batch.id)
 
 
-def order_cancel_fact_job(run: StreamRun, changes: str, order_lines: str, output: str) -> UpsertTable:
-    """Keep the fact of order lines whose open order was cancelled."""
+def order_cancel_fact_job(
+    run: StreamRun, changes: str, order_lines: str, output: str, horizon_days: int | None = None
+) -> UpsertTable:
+    """Keep the fact of order lines whose open order was cancelled, at any time or within `horizon_days`."""
     table = UpsertTable(run.spark, output, CANCELLED_LINES)
 
     def write(batch: MicroBatch, entries: DataFrame, cancelled: DataFrame) -> None:
@@ -89,7 +94,7 @@ def order_cancel_fact_job(run: StreamRun, changes: str, order_lines: str, output
         replace(batch, table, entries.select("id"), lines)
 
     cancellations = orders.cancellations(read_writes(run.messages(changes), ["order_info"]))
-    _follow_lines(run, order_lines, cancellations, output, write)
+    _follow_lines(run, order_lines, cancellations, output, write, horizon_days)
     return table
 
 
@@ -101,8 +106,12 @@ def payment_success_fact_job(
     output: str,
     pay_within_ms: int = orders.PAY_WITHIN_MS,
     clock_skew_ms: int = payments.CLOCK_SKEW_MS,
+    horizon_days: int | None = None,
 ) -> UpsertTable:
-    """Keep the fact of order lines that were paid in time, with the payment type's name."""
+    """Keep the fact of order lines that were paid in time, with the payment type's name.
+
+    `horizon_days` limits how far back earlier lines and payments are looked for.
+    """
     table = UpsertTable(run.spark, output, PAID_LINES)
 
     def write(batch: MicroBatch, entries: DataFrame, paid: DataFrame) -> None:
@@ -112,7 +121,7 @@ def payment_success_fact_job(
         table.upsert(payments.payment_success_fact(in_time), batch.id)
 
     succeeded = payments.successful_payments(read_writes(run.messages(changes), [payments.PAYMENT_TABLE]))
-    _follow_lines(run, order_lines, succeeded, output, write)
+    _follow_lines(run, order_lines, succeeded, output, write, horizon_days)
     return table
 
 
@@ -122,6 +131,7 @@ def _follow_lines(
     events: DataFrame,
     output: str,
     write: Callable[[MicroBatch, DataFrame, DataFrame], None],
+    horizon_days: int | None,
 ) -> None:
     """Follow the order-line fact beside a stream of order events, and `write` the lines and events to join again.
 
@@ -131,8 +141,11 @@ def _follow_lines(
 
     def rejoin(batch: MicroBatch) -> None:
         both = batch.cache(batch.rows)
-        all_events = remember(batch, one_side(both, "event"), ["order_id"])
-        all_lines = History(one_side(both, "line"), fact.changelog())
+        all_lines, all_events = within_horizon(
+            horizon_days,
+            History(one_side(both, "line"), fact.changelog()),
+            remember(batch, one_side(both, "event"), ["order_id"]),
+        )
         write(batch, *affected(batch, all_lines, (all_events, ["order_id"])))
 
     run.consume(side_by_side(line=run.changelog(fact), event=events), output, rejoin)

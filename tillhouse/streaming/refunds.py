@@ -1,4 +1,7 @@
-"""The facts of refunds requested and refunds paid out."""
+"""The facts of refunds requested and refunds paid out.
+
+Partners match however far apart they are, unless `horizon_days` limits how far back they are looked for.
+"""
 
 from collections.abc import Sequence
 
@@ -9,7 +12,7 @@ from tillhouse.plans import codes, payments
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.changes import field, read_writes
 from tillhouse.sources.dimensions import Dimensions, read_dimension
-from tillhouse.streaming.history import BY_ORDER, affected, remember
+from tillhouse.streaming.history import BY_ORDER, affected, remember, within_horizon
 from tillhouse.streaming.run import MicroBatch, StreamRun
 
 REFUND_REQUESTS = Layout(
@@ -28,12 +31,14 @@ REFUND_PAYMENTS = Layout(
 )
 
 
-def order_refund_fact_job(run: StreamRun, changes: str, dimensions: Dimensions, output: str) -> UpsertTable:
+def order_refund_fact_job(
+    run: StreamRun, changes: str, dimensions: Dimensions, output: str, horizon_days: int | None = None
+) -> UpsertTable:
     """Keep the fact of refund requests, with province, refund type and reason."""
     table = UpsertTable(run.spark, output, REFUND_REQUESTS)
 
     def rejoin(batch: MicroBatch) -> None:
-        history = remember(batch, batch.rows, BY_ORDER)
+        [history] = within_horizon(horizon_days, remember(batch, batch.rows, BY_ORDER))
         requests, orders = affected(
             batch,
             history.map(payments.refund_requests),
@@ -46,12 +51,14 @@ def order_refund_fact_job(run: StreamRun, changes: str, dimensions: Dimensions,
     return table
 
 
-def refund_payment_fact_job(run: StreamRun, changes: str, dimensions: Dimensions, output: str) -> UpsertTable:
+def refund_payment_fact_job(
+    run: StreamRun, changes: str, dimensions: Dimensions, output: str, horizon_days: int | None = None
+) -> UpsertTable:
     """Keep the fact of refunds paid out, matched with the completed request and the refunded order."""
     table = UpsertTable(run.spark, output, REFUND_PAYMENTS)
 
     def rejoin(batch: MicroBatch) -> None:
-        history = remember(batch, batch.rows, BY_ORDER)
+        [history] = within_horizon(horizon_days, remember(batch, batch.rows, BY_ORDER))
         payouts, requests, orders = affected(
             batch,
             history.map(payments.refund_payouts),

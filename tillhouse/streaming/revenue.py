@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import latest
 from tillhouse.operators.windows import WINDOW, WINDOW_COLUMNS
 from tillhouse.plans import revenue
@@ -11,6 +13,7 @@ from tillhouse.plans.catalogue import HIERARCHY_TABLES, sku_hierarchy
 from tillhouse.plans.orders import AMOUNTS
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.dimensions import Dimensions, read_dimension
+from tillhouse.sources.tables import dim_scan
 from tillhouse.streaming.orders import ENTRY_ORDER, ORDER_LINES
 from tillhouse.streaming.run import MicroBatch, StreamRun
 from tillhouse.streaming.state import Revision, State, accumulate, merge, publish
@@ -21,8 +24,9 @@ SKU_ORDER_WINDOW = Layout(
     f"""{WINDOW_COLUMNS}, sku_id string, sku_name string, spu_id string, spu_name string, trademark_id string,
     trademark_name string, category1_id string, category1_name string, category2_id string, category2_name string,
     category3_id string, category3_name string, original_amount decimal(38,4), activity_reduce_amount decimal(26,2),
-    coupon_reduce_amount decimal(26,2), order_amount decimal(26,2)""",
+    coupon_reduce_amount decimal(26,2), order_amount decimal(26,2), line_ct bigint""",
     key=(*WINDOW, "sku_id"),
+    helpers=("line_ct",),
 )
 
 RUNNING_REVENUE = Layout(
@@ -32,7 +36,6 @@ RUNNING_REVENUE = Layout(
 
 _COUNTED_LINES = State("lines", ("id",))
 _ORDER_WINDOWS = State("order_windows", (*WINDOW, "province_id", "order_id"))
-_SKU_WINDOWS = State("sku_windows", SKU_ORDER_WINDOW.key)
 _INCREMENTS = State("increments", (*WINDOW, "province_id"))
 
 
@@ -59,9 +62,9 @@ def sku_order_window_job(
 
     def summarise(batch: MicroBatch) -> None:
         lines = _revise_lines(batch, ["sku_id", *AMOUNTS])
-        totals = accumulate(batch, _SKU_WINDOWS, lines.map(lambda rows: revenue.sku_totals(rows, size)))
-        hierarchy = sku_hierarchy(*(read_dimension(run.spark, dimensions, name) for name in HIERARCHY_TABLES))
-        publish(batch, table, totals.map(lambda rows: revenue.with_hierarchy(rows, hierarchy)))
+        totals = lines.map(lambda rows: revenue.sku_totals(rows, size))
+        hierarchy = _hierarchy_of(batch, lines, dimensions)
+        accumulate(batch, table, totals, describe=lambda rows: lookup(rows, hierarchy, ["sku_id"]))
 
     run.consume(_line_entries(run, order_lines), output, summarise)
     return table
@@ -100,3 +103,10 @@ def _revise_order_windows(batch: MicroBatch, size: str, by: Sequence[str] | None
     """The totals of each order in each window that the batch's lines leave or join."""
     lines = _revise_lines(batch, ["order_id", "province_id", "split_total_amount"])
     return accumulate(batch, _ORDER_WINDOWS, lines.map(lambda rows: revenue.order_window_totals(rows, size)), by)
+
+
+def _hierarchy_of(batch: MicroBatch, lines: Revision, dimensions: Dimensions) -> DataFrame:
+    """The hierarchy of just the SKUs that the lines had or have, so that a batch never shuffles a large catalogue."""
+    sku_info, spu_info, *small = (read_dimension(batch.spark, dimensions, name) for name in HIERARCHY_TABLES)
+    sold = dim_scan(sku_info, lines.either().select(F.col("sku_id").alias("id")))
+    return sku_hierarchy(sold, dim_scan(spu_info, sold.select(F.col("spu_id").alias("id"))), *small)

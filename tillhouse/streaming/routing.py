@@ -88,7 +88,8 @@ class RuleFeed:
         rows = table.take(MAX_RULES + 1)
         if len(rows) > MAX_RULES:
             raise ValueError(f"more than {MAX_RULES} {kind} rules are in force")
-        return Routes(table, rows)
+        # A few source tables hold most changes, so the changes must never be shuffled to meet their rules.
+        return Routes(F.broadcast(table), rows)
 
     def waking(self, stream: DataFrame) -> DataFrame:
         """`stream`, with a micro-batch for every rule change too."""

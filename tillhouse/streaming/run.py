@@ -5,8 +5,9 @@ import time
 import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ logger = logging.getLogger(__name__)
 
 FIRST_COMMIT = INITIAL_LOAD + 1
 
+_STOP_CHECK_SECONDS = 1
+
 
 class MicroBatch:
     """The `rows` of one micro-batch, the commit number `id` under which it writes, and room to work in.
@@ -32,6 +35,7 @@ class MicroBatch:
     def __init__(self, rows: DataFrame, commit_id: int, state_folder: Location, cleanup: ExitStack):
         self.rows = rows
         self.id = commit_id
+        self.spark = state_folder.spark
         self.state_folder = state_folder
         self._cleanup = cleanup
 
@@ -41,7 +45,7 @@ class MicroBatch:
 
     @cached_property
     def _scratch(self) -> Scratch:
-        return self._cleanup.enter_context(Scratch(self.state_folder.spark))
+        return self._cleanup.enter_context(Scratch(self.spark))
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, as a written table that lasts until the batch ends."""
@@ -59,12 +63,14 @@ class StreamRun:
 
     interval: start a micro-batch this often, until stopped. Without it, catch up and return.
     max_bytes: about how much of a backlog of files one micro-batch takes, oldest files first.
+    stop: set it from another thread to end the job. A micro-batch that is cut short is repeated next time.
     """
 
     spark: SparkSession
     checkpoint: str
     interval: str | None = None
     max_bytes: int | None = None
+    stop: Event = field(default_factory=Event)
 
     def messages(self, location: str) -> DataFrame:
         """A topic as a stream of `seq`, `subject` and `payload`."""
@@ -98,7 +104,9 @@ class StreamRun:
             .start()
         )
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(_STOP_CHECK_SECONDS):
+                if self.stop.is_set():
+                    break
         finally:
             query.stop()
 

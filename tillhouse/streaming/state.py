@@ -70,6 +70,10 @@ class Revision(NamedTuple):
         """What `plan` makes of the rows before and after."""
         return Revision(None if self.before is None else plan(self.before), plan(self.after))
 
+    def either(self) -> DataFrame:
+        """The rows before and after together."""
+        return self.after if self.before is None else stack(self.before, self.after)
+
 
 def publish(batch: MicroBatch, table: UpsertTable, revision: Revision) -> None:
     """Upsert the rows that changed, and delete those that are gone."""
@@ -94,25 +98,34 @@ def replace(batch: MicroBatch, table: UpsertTable, keys: DataFrame, rows: DataFr
     publish(batch, table, Revision(before, rows))
 
 
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def merge(
-    batch: MicroBatch, table: UpsertTable | State, rows: DataFrame, combine: Plan, by: Sequence[str] | None = None
+    batch: MicroBatch,
+    table: UpsertTable | State,
+    rows: DataFrame,
+    combine: Plan,
+    by: Sequence[str] | None = None,
+    describe: Plan = _as_they_are,
 ) -> Revision:
     """Fold `rows`, which `combine` has already reduced, into a table.
 
     `combine` sees them together with the stored rows that agree with one of them on the key columns
-    `by`: the whole key by default, and none for a small table that is recomputed whole.
+    `by`: the whole key by default, and none for a small table that is recomputed whole. `describe` then
+    adds the table's other columns, such as names from a dimension.
     """
     if isinstance(table, State):
         table = table.table(batch, rows)
     if not table.has_commits(before=batch.id):
-        table.upsert(rows, batch.id)
+        table.upsert(describe(rows), batch.id)
         return Revision.adding(table.rows(before=batch.id + 1))
 
     by = table.layout.key if by is None else by
     rows = batch.stage(rows)
     stored = batch.stage(table.rows(rows.select(*by) if by else None, before=batch.id))
-    combined = batch.stage(conform(combine(stack(stored, rows)), table.schema))
-    revision = Revision(stored, combined)
+    revision = Revision(stored, conform(describe(combine(stack(stored, rows))), table.schema))
     publish(batch, table, revision)
     return revision
 
@@ -127,12 +140,12 @@ def accumulate(
     table: UpsertTable | State,
     totals: Revision,
     by: Sequence[str] | None = None,
-    describe: Plan = lambda rows: rows,
+    describe: Plan = _as_they_are,
 ) -> Revision:
     """Add `totals.after` to a table of sums, and subtract `totals.before`. Each has one row per key.
 
     Every column outside the key is a measure, and a row whose measures all return to zero is deleted.
-    `describe` adds the table's other columns, such as names from a dimension.
+    `by` and `describe` are those of `merge`.
     """
     key = table.key if isinstance(table, State) else table.layout.key
     measures = {column.name: column.dataType for column in totals.after.schema if column.name not in key}
@@ -145,4 +158,4 @@ def accumulate(
     if totals.before is not None:
         retracted = totals.before.withColumns({name: -F.col(name) for name in measures})
         net = add_up(stack(net, retracted))
-    return merge(batch, table, describe(net), lambda rows: describe(add_up(rows)), by)
+    return merge(batch, table, net, add_up, by, describe)

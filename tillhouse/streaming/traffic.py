@@ -1,13 +1,9 @@
 """Visitor summaries. `pages` is the page topic of the log split."""
 
-from pyspark.sql.types import StructType
-
 from tillhouse.operators.windows import WINDOW, WINDOW_COLUMNS
 from tillhouse.plans import traffic
-from tillhouse.sinks.commits import AppendTable
 from tillhouse.sinks.upserts import Layout, UpsertTable
-from tillhouse.sources.logs import page_views, read_page_topic
-from tillhouse.storage import Location
+from tillhouse.sources.logs import read_page_topic
 from tillhouse.streaming.run import MicroBatch, StreamRun
 from tillhouse.streaming.state import Revision, State, accumulate, keep_earliest
 
@@ -19,8 +15,6 @@ TRAFFIC_WINDOW = Layout(
 
 HOME_DETAIL_WINDOW = Layout(f"{WINDOW_COLUMNS}, home_uv_ct bigint, good_detail_uv_ct bigint", key=WINDOW)
 
-CLOSED_PAGE_WINDOW = f"{WINDOW_COLUMNS}, page_id string, pv_ct bigint, device_ct bigint"
-
 
 def traffic_window_job(run: StreamRun, pages: str, output: str, size: str = "10 seconds") -> UpsertTable:
     """Keep visitors, sessions, page views and dwell time per window, version, channel, area and new-visitor flag."""
@@ -49,18 +43,3 @@ def home_detail_uv_window_job(run: StreamRun, pages: str, output: str, size: str
 
     run.consume(read_page_topic(run.messages(pages)).select("seq", "mid", "ts", "page_id"), output, count)
     return table
-
-
-def closed_page_windows_job(
-    run: StreamRun, log: str, output: str, size: str = "10 seconds", delay: str = "3 seconds"
-) -> AppendTable:
-    """Append the views and devices of each window and page once, when the watermark closes the window.
-
-    Unlike the other summaries, this never revises a row and holds state only for open windows. The price
-    is that a view for a closed window is dropped. It reads the raw log or the page topic.
-    """
-    table = AppendTable(Location(run.spark, output), StructType.fromDDL(CLOSED_PAGE_WINDOW), sort_by=["stt"])
-    counts = traffic.page_window_counts(page_views(run.messages(log)), size, delay)
-    # Spark's state advances only as the batch is computed, so stage it even when its commit is already there.
-    run.consume(counts, output, lambda batch: table.append(batch.stage(batch.rows), batch.id))
-    return table

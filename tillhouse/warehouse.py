@@ -1,13 +1,15 @@
 """The standard warehouse: the core jobs wired together over one folder layout.
 
+    ods/          the landed change log, sorted so that each job reads only its own source tables
     dim/          dimension tables and word lists
     dwd/          facts: one row or message per business event
     dws/          summaries: counts and amounts per window
     checkpoints/  each job's progress and state, under the job's name
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
+from threading import Event
 
 from pyspark.sql import SparkSession
 
@@ -17,10 +19,25 @@ from tillhouse.sinks.topics import routed_topic
 from tillhouse.sources.tables import KEYED_DIMENSIONS, TableFolder
 from tillhouse.streaming import carts, changelog, comments, logs, orders, refunds, revenue, routing, traffic, users
 from tillhouse.streaming.dimensions import dim_sync_job
+from tillhouse.streaming.ingest import cdc_ingest_job
 from tillhouse.streaming.run import StreamRun
 from tillhouse.streaming.search import keyword_window_job
 
 
+class Step:
+    """A streaming job with its inputs and options, and the layer that it writes to."""
+
+    def __init__(self, layer: str, job: Callable, *inputs: object, **options: object):
+        self.layer = layer
+        self.name = job.__name__.removesuffix("_job")
+        self._job, self._inputs, self._options = job, inputs, options
+
+    def run(self, spark: SparkSession, root: str, **pace: object) -> None:
+        """Run the job in the warehouse at `root`. `pace` holds the options of its `StreamRun`."""
+        run = StreamRun(spark, f"{root}/checkpoints/{self.name}", **pace)
+        self._job(run, *self._inputs, output=f"{root}/{self.layer}/{self.name}", **self._options)
+
+
 def warehouse_job(
     spark: SparkSession,
     tables: str,
@@ -28,56 +45,70 @@ def warehouse_job(
     database: str = "warehouse",
     max_bytes: int | None = None,
     stored_dimensions: bool = False,
+    horizon_days: int | None = None,
+    interval: str | None = None,
 ) -> None:
     """Bring every dimension, fact and summary up to date with a folder of raw tables.
 
     Each job takes only what has arrived since its last run, so this can be run on a schedule, and again
-    after a failure. Jobs that do not read each other's output run at the same time. Names come from
-    the synced dimensions, or with `stored_dimensions` from the tables as stored, which makes a rebuild repeatable.
+    after a failure. With an `interval`, all jobs then go on following their inputs until one of them fails.
+    Names come from the synced dimensions, or with `stored_dimensions` from the tables as stored, which makes
+    a rebuild repeatable. `horizon_days` limits how far back the trade facts look for an order's other rows.
     """
     raw = TableFolder(spark, tables)
-    changes, log = raw.path("db_changes"), raw.path("app_log")
-    rules = raw.path("routing_rules"), raw.path("rule_changes")
-    seeds = {name: raw.path(name) for name in KEYED_DIMENSIONS}
     dimensions = [tables] if stored_dimensions else [f"{output}/dim/dim_sync", tables]
-    lexicon = f"{output}/dim/lexicon"
-    order_lines = f"{output}/dwd/order_detail_fact"
-    pages = routed_topic(f"{output}/dwd/log_split", "page")
+    waves = _waves(raw, output, dimensions, database, horizon_days)
+    lexicon_load_job(spark, raw.path("word_files"), f"{output}/dim/lexicon")
+    for steps in waves:
+        run_steps(spark, steps, output, max_bytes=max_bytes)
+    if interval:
+        run_steps(spark, [step for steps in waves for step in steps], output, max_bytes=max_bytes, interval=interval)
 
-    def step(layer: str, job: Callable, *inputs: object, **options: object) -> Callable[[], object]:
-        name = job.__name__.removesuffix("_job")
-        run = StreamRun(spark, f"{output}/checkpoints/{name}", max_bytes=max_bytes)
-        return partial(job, run, *inputs, output=f"{output}/{layer}/{name}", **options)
 
-    lookups = [
-        partial(lexicon_load_job, spark, raw.path("word_files"), lexicon),
-        step("dim", dim_sync_job, changes, *rules, seeds=seeds, database=database),
-    ]
+def run_steps(spark: SparkSession, steps: Sequence[Step], root: str, **pace: object) -> None:
+    """Run steps at the same time. When one fails the others are stopped, so that the failure cannot go unnoticed."""
+    stop = Event()
+    run_together(spark, [partial(step.run, spark, root, stop=stop, **pace) for step in steps], on_failure=stop.set)
+
+
+def _waves(
+    raw: TableFolder, root: str, dimensions: Sequence[str], database: str, horizon_days: int | None
+) -> list[list[Step]]:
+    """The steps in groups, each of which reads only the raw tables and what earlier groups write."""
+    rules = raw.path("routing_rules"), raw.path("rule_changes")
+    seeds = {name: raw.path(name) for name in KEYED_DIMENSIONS}
+    changes, lexicon, order_lines = f"{root}/ods/cdc_ingest", f"{root}/dim/lexicon", f"{root}/dwd/order_detail_fact"
+    pages = routed_topic(f"{root}/dwd/log_split", "page")
     from_raw_tables = [
-        step("dwd", logs.log_split_job, log),
-        step("dwd", routing.fact_routing_job, changes, *rules),
-        step("dwd", changelog.change_audit_log_job, changes),
-        step("dwd", carts.cart_add_fact_job, changes),
-        step("dwd", carts.cart_daily_snapshot_job, changes, database=database),
-        step("dwd", orders.order_detail_fact_job, changes),
-        step("dwd", refunds.order_refund_fact_job, changes, dimensions),
-        step("dwd", refunds.refund_payment_fact_job, changes, dimensions),
-        step("dwd", comments.comment_fact_job, changes, dimensions),
-        step("dwd", comments.comment_order_wide_job, changes, dimensions),
-        step("dws", users.payment_user_window_job, changes),
+        Step("ods", cdc_ingest_job, raw.path("db_changes"), start_mode="latest"),
+        Step("dwd", logs.log_split_job, raw.path("app_log")),
+    ]
+    from_changes = [
+        Step("dim", dim_sync_job, changes, *rules, seeds=seeds, database=database),
+        Step("dwd", routing.fact_routing_job, changes, *rules),
+        Step("dwd", changelog.change_audit_log_job, changes),
+        Step("dwd", carts.cart_add_fact_job, changes),
+        Step("dwd", carts.cart_daily_snapshot_job, changes, database=database),
+        Step("dwd", orders.order_detail_fact_job, changes, horizon_days=horizon_days),
+        Step("dws", users.payment_user_window_job, changes),
+    ]
+    with_lookups = [
+        Step("dwd", orders.order_cancel_fact_job, changes, order_lines, horizon_days=horizon_days),
+        Step("dwd", orders.payment_success_fact_job, changes, order_lines, dimensions, horizon_days=horizon_days),
+        Step("dwd", refunds.order_refund_fact_job, changes, dimensions, horizon_days=horizon_days),
+        Step("dwd", refunds.refund_payment_fact_job, changes, dimensions, horizon_days=horizon_days),
+        Step("dwd", comments.comment_fact_job, changes, dimensions),
+        Step("dwd", comments.comment_order_wide_job, changes, dimensions),
     ]
     from_facts = [
-        step("dwd", orders.order_cancel_fact_job, changes, order_lines),
-        step("dwd", orders.payment_success_fact_job, changes, order_lines, dimensions),
-        step("dwd", comments.comment_moderation_job, f"{output}/dwd/comment_order_wide", lexicon),
-        step("dws", traffic.traffic_window_job, pages),
-        step("dws", traffic.home_detail_uv_window_job, pages),
-        step("dws", users.login_window_job, pages),
-        step("dws", keyword_window_job, pages, lexicon),
-        step("dws", carts.cart_add_uu_window_job, f"{output}/dwd/cart_add_fact"),
-        step("dws", revenue.province_order_window_job, order_lines, dimensions),
-        step("dws", revenue.sku_order_window_job, order_lines, dimensions),
-        step("dws", routing.routed_fact_window_job, f"{output}/dwd/fact_routing"),
+        Step("dwd", comments.comment_moderation_job, f"{root}/dwd/comment_order_wide", lexicon),
+        Step("dws", traffic.traffic_window_job, pages),
+        Step("dws", traffic.home_detail_uv_window_job, pages),
+        Step("dws", users.login_window_job, pages),
+        Step("dws", keyword_window_job, pages, lexicon),
+        Step("dws", carts.cart_add_uu_window_job, f"{root}/dwd/cart_add_fact"),
+        Step("dws", revenue.province_order_window_job, order_lines, dimensions),
+        Step("dws", revenue.sku_order_window_job, order_lines, dimensions),
+        Step("dws", routing.routed_fact_window_job, f"{root}/dwd/fact_routing"),
     ]
-    for jobs in (lookups, from_raw_tables, from_facts):
-        run_together(spark, jobs)
+    return [from_raw_tables, from_changes, with_lookups, from_facts]
