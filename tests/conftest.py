@@ -7,6 +7,9 @@ import pytest
 from tests.hostile import write_hostile_tables
 from tillhouse.session import build_session
 
+# The tests run thousands of tiny plans once each, which the JVM's quick compiler and a small nursery serve best.
+_FOR_TINY_PLANS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn600m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,11 +18,7 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny plans once each, which the JVM's quick compiler serves best.
-        "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
-        ),
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.extraJavaOptions": f"{_FOR_TINY_PLANS} -Dderby.system.home={scratch}",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -3,13 +3,17 @@
 import shutil
 import time
 import uuid
+from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 
 from tests.support import MARCH_1, Topic, assert_same_table, frame, rows_of, run_sql
 from tillhouse.batch.reconciliation import reconcile_job
+from tillhouse.batch.reports import sales_reports_job, traffic_reports_job
 from tillhouse.cli import build_parser, find_jobs, main
-from tillhouse.queries.expected import expected_sql
+from tillhouse.queries.directory import QUERIES
+from tillhouse.queries.expected import expected_sql, has_sql
 from tillhouse.sinks.snapshots import read_replaced_table
 from tillhouse.sinks.upserts import UpsertTable
 from tillhouse.sources.topics import read_topic
@@ -50,13 +54,25 @@ def test_a_streaming_command_catches_up_and_ends(spark, tmp_path):
     assert rows_of(read_topic(spark, output), "seq", "payload") == [(2, "b")]
 
 
-@pytest.mark.parametrize("delivery_ct", [1, pytest.param(2, marks=pytest.mark.exhaustive)])
-def test_the_whole_warehouse_matches_sql(spark, hostile_folder, tmp_path, delivery_ct):
-    raw, output, database = tmp_path / "raw", tmp_path / "warehouse", f"db_{uuid.uuid4().hex}"
-    for held_back in (["0002.parquet"], [])[-delivery_ct:]:
+class Warehouse(NamedTuple):
+    raw: Path
+    output: Path
+    database: str
+
+
+@pytest.fixture(scope="module", params=[1, pytest.param(2, marks=pytest.mark.exhaustive)])
+def warehouse(request, spark, hostile_folder, tmp_path_factory) -> Warehouse:
+    """The whole warehouse, built from the hostile tables in one delivery or in two."""
+    folder = tmp_path_factory.mktemp("warehouse")
+    raw, output, database = folder / "raw", folder / "warehouse", f"db_{uuid.uuid4().hex}"
+    for held_back in (["0002.parquet"], [])[-request.param :]:
         shutil.copytree(hostile_folder, raw, ignore=shutil.ignore_patterns(*held_back), dirs_exist_ok=True)
         main(["warehouse", f"--tables={raw}", f"--output={output}", "--database", database, "--stored-dimensions"])
+    return Warehouse(raw, output, database)
 
+
+def test_the_whole_warehouse_matches_sql(spark, warehouse):
+    raw, output, database = warehouse
     results = {"cart_daily_snapshot": spark.table(f"{database}.cart_daily_snapshot").drop("stamps")}
     for layout_file in output.glob("dw?/*/_layout.json"):
         name, table = layout_file.parent.name, UpsertTable.open(spark, str(layout_file.parent))
@@ -66,15 +82,29 @@ def test_the_whole_warehouse_matches_sql(spark, hostile_folder, tmp_path, delive
         assert_same_table(rows.toArrow(), run_sql(raw, expected_sql(name)))
     assert not spark.table(f"{database}.dim_sku_info").isEmpty()
 
-    followers = {
-        ("order_lines", "order_detail_fact"): ["province_order_window", "sku_order_window"],
-        ("cart_adds", "cart_add_fact"): ["cart_add_uu_window"],
-        ("pages", "log_split/topic=page"): ["traffic_window", "home_detail_uv_window", "login_window"],
-    }
-    for (kind, fact), names in followers.items():
-        summaries = {name: f"{output}/dws/{name}" for name in names}
-        report = reconcile_job(spark, kind, f"{output}/dwd/{fact}", summaries, str(tmp_path / kind), strict=True)
-        assert {row.summary for row in report.collect()} == set(names)
+
+def test_reports_from_stored_facts_equal_those_from_raw_tables(spark, warehouse, tmp_path):
+    facts, output = f"{warehouse.output}/dwd", str(tmp_path)
+    reports = sales_reports_job(spark, facts, str(warehouse.raw), output) | traffic_reports_job(spark, facts, output)
+    for name, rows in reports.items():
+        if has_sql(name):
+            assert_same_table(rows.toArrow(), run_sql(warehouse.raw, expected_sql(name)))
+        else:
+            assert rows.count() == QUERIES[name](spark, str(warehouse.raw)).count()
+
+
+@pytest.mark.parametrize(
+    ("kind", "fact", "names"),
+    [
+        ("order_lines", "order_detail_fact", {"province_order_window", "sku_order_window"}),
+        ("cart_adds", "cart_add_fact", {"cart_add_uu_window"}),
+        ("pages", "log_split/topic=page", {"traffic_window", "home_detail_uv_window", "login_window"}),
+    ],
+)
+def test_the_summaries_reconcile_with_their_facts(spark, warehouse, tmp_path, kind, fact, names):
+    summaries = {name: f"{warehouse.output}/dws/{name}" for name in names}
+    report = reconcile_job(spark, kind, f"{warehouse.output}/dwd/{fact}", summaries, str(tmp_path), strict=True)
+    assert {row.summary for row in report.collect()} == names
 
 
 def test_a_summary_that_has_drifted_from_its_fact_is_reported(spark, tmp_path):

@@ -27,6 +27,7 @@ from tillhouse.streaming.logs import log_split_job
 from tillhouse.streaming.routing import fact_routing_job
 from tillhouse.streaming.run import StreamRun
 from tillhouse.streaming.search import keyword_window_job
+from tillhouse.streaming.traffic import traffic_window_job
 from tillhouse.streaming.watermarked import closed_page_windows_job, prompt_comment_orders_job
 
 
@@ -94,6 +95,15 @@ def test_an_output_refuses_a_second_checkpoint(run, next_run, topic, output):
         ingest.topic_replay_job(next_run, topic.path, output)
 
 
+def test_a_checkpoint_refuses_another_window_size_or_time_zone(run, topic, output, configure):
+    traffic_window_job(run, topic.path, output, size="10 seconds")
+    with pytest.raises(ValueError, match="started with size '10 seconds'"):
+        traffic_window_job(run, topic.path, output, size="1 minute")
+    configure({"spark.sql.session.timeZone": "Asia/Shanghai"})
+    with pytest.raises(ValueError, match="started with time_zone 'UTC'"):
+        traffic_window_job(run, topic.path, output, size="10 seconds")
+
+
 def test_each_log_file_is_shipped_once_and_in_order(spark, run, tmp_path, output):
     folder = tmp_path / "watched"
     folder.mkdir()

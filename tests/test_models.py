@@ -115,7 +115,8 @@ def test_users_with_few_candidates_get_them_all(spark, hostile_folder):
     assert any(checked_recommendations(spark, hostile_folder, product_views(hostile_folder)[0]).values())
 
 
-def test_top_lists_equal_scoring_every_user_against_every_sku(spark):
+def test_top_lists_equal_scoring_every_user_against_every_sku(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.models.recommendations._RANKS_PER_ROW", 4)
     maker = random.Random(1)
     seen = {f"u{n}": set(maker.sample("abcdefghijklmnopqrst", maker.choice((1, 1, 2, 18)))) for n in range(PRIOR_USERS)}
     taste = {uid: maker.randrange(12) for uid in seen}

@@ -29,6 +29,7 @@ PRIOR_USERS = 30
 _WHOLE_SHOP = -1
 _VIEWS_PER_BLOCK = 2_000_000
 _VIEWERS_PER_FACTOR = 100_000
+_RANKS_PER_ROW = 1000
 
 
 def sku_recommendations(views: DataFrame, cutoff_ms: int, count: int = 10, seed: int = 1) -> DataFrame:
@@ -75,7 +76,7 @@ def recommend(seen: DataFrame, users: DataFrame, skus: DataFrame, count: int) ->
     best_first = [F.desc("score"), F.asc("sku_id")]
     rankings = with_rank(scores, ["taste"], best_first)
 
-    places = users.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("seen_ct") + count)))
+    places = _ranks_up_to(users.withColumn("last_rank", F.col("seen_ct") + count))
     places = places.select("uid", "rank", F.explode(F.array("taste", F.lit(_WHOLE_SHOP))).alias("taste"))
     unseen = (
         lookup(places, rankings, ["taste", "rank"], "inner")
@@ -84,3 +85,11 @@ def recommend(seen: DataFrame, users: DataFrame, skus: DataFrame, count: int) ->
         .join(seen, ["uid", "sku_id"], "left_anti")
     )
     return top_per_group(unseen, ["uid"], best_first, count).select("uid", "position", "sku_id")
+
+
+def _ranks_up_to(users: DataFrame) -> DataFrame:
+    """One row per user and `rank` from 1 to their `last_rank`. A crawler's long list is shared out among tasks."""
+    first, last = F.col("first_rank"), F.col("last_rank")
+    stretches = users.withColumn("first_rank", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
+    ranks = F.sequence(first, F.least(first + (_RANKS_PER_ROW - 1), last))
+    return stretches.repartition("uid", "first_rank").withColumn("rank", F.explode(ranks))

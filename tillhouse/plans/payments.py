@@ -1,5 +1,7 @@
 """Payments and refunds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,19 +47,20 @@ def paid_versions(
     dictionary: DataFrame,
     pay_within_ms: int = PAY_WITHIN_MS,
     clock_skew_ms: int = CLOCK_SKEW_MS,
+    version_order: Sequence[str] = EVENT_ORDER,
     stage: Stage = storage.stage,
 ) -> DataFrame:
     """Each line paid up to `pay_within_ms` after it was written, or `clock_skew_ms` before, with that `payment`.
 
-    Of all a line's versions and its order's payments, the latest payment in range wins, then the latest
-    version. The best payment for a version is the last one before its range ends, so an as-of join
+    Of all a line's versions and its order's payments, the latest payment in range wins, then the last version
+    in `version_order`. The best payment for a version is the last one before its range ends, so an as-of join
     finds it without pairing every version with every payment. Unknown payment types do not count.
     """
     coded = payments.select("order_id", *EVENT_ORDER, "callback_time", F.col("payment_type").alias("payment_type_code"))
     known = with_code_name(coded, dictionary, "payment_type_code", "payment_type_name")
     range_end, range_ms = F.col("ts_ms") + pay_within_ms, pay_within_ms + clock_skew_ms
     paid = as_of_join(versions, known, ["order_id"], range_end, EVENT_ORDER, "payment", range_ms, stage)
-    return latest(paid.where(F.col("payment").isNotNull()), ["id"], ["payment", *EVENT_ORDER])
+    return latest(paid.where(F.col("payment").isNotNull()), ["id"], ["payment", *version_order])
 
 
 def payment_success_fact(paid: DataFrame) -> DataFrame:

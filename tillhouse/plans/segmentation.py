@@ -14,6 +14,7 @@ from tillhouse.functions.text import HAN, OTHER_LETTER_OR_DIGIT, all_matches, lo
 from tillhouse.functions.values import digest
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.matching import scan, single_units, stretches, word_occurrences
+from tillhouse.operators.windows import tumble
 from tillhouse.storage import Stage
 
 # Measure words that follow a number in product searches: size, weight, volume, power, time, money, count.
@@ -39,17 +40,29 @@ def _half_width(text: Column) -> Column:
 
 
 def segment_keywords(phrases: DataFrame, dictionary: DataFrame, stage: Stage = storage.stage) -> DataFrame:
-    """One row per `keyword` of each lower-cased `phrase`. Each distinct phrase is segmented only once."""
-    searches = stage(phrases.withColumn("phrase", _half_width(F.col("phrase"))))
-    counted = searches.groupBy("phrase").agg(F.count("*").alias("search_ct"))
+    """One row per `keyword` of each lower-cased `phrase`. Each distinct phrase is segmented only once.
+
+    Equal rows are first merged into one with their number in `search_ct`, so a flood of copies is not joined.
+    """
+    normalised = phrases.withColumn("phrase", _half_width(F.col("phrase")))
+    searches = stage(normalised.groupBy(*phrases.columns).agg(F.count("*").alias("search_ct")))
+    counted = searches.groupBy("phrase").agg(F.sum("search_ct").alias("search_ct"))
     units = all_matches("phrase", f"(?s){_UNIT}|.")
     texts = counted.select(digest("phrase").alias("text_id"), units.alias("units"), "search_ct")
     readings = _best_readings(_with_costs(stage(_possible_words(texts, dictionary))))
     segmented = lookup(searches.withColumn("text_id", digest("phrase")), readings, ["text_id"], "inner")
-    tokens = segmented.select(*phrases.columns, F.posexplode("keywords").alias("pos", "keyword"))
+    tokens = segmented.select(*searches.columns, F.posexplode("keywords").alias("pos", "keyword"))
     return tokens.withColumn("pos", F.col("pos") + 1)
 
 
+def segmented_keyword_counts(
+    phrases: DataFrame, dictionary: DataFrame, size: str = "2 seconds", stage: Stage = storage.stage
+) -> DataFrame:
+    """The occurrences per window of each keyword that `segment_keywords` finds."""
+    keywords = segment_keywords(phrases.select("ts", "phrase"), dictionary, stage)
+    return tumble(keywords, "ts", size, ["keyword"], keyword_count=F.sum("search_ct")).drop("edt")
+
+
 def _possible_words(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Every stretch of a phrase that could be a word: one unit, a dictionary word or a quantity."""
     starts = texts.select("*", F.posexplode("units").alias("start", "word"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.batch.tables import lexicon_load_job
 from tillhouse.plans import orders, search
 from tillhouse.plans.lexicon import build_lexicon
-from tillhouse.plans.segmentation import segment_keywords
+from tillhouse.plans.segmentation import segmented_keyword_counts
 from tillhouse.queries.workspace import Workspace
 from tillhouse.session import run_together
 from tillhouse.storage import stage
@@ -42,7 +42,7 @@ def keyword_window(spark: SparkSession, folder: str) -> DataFrame:
 def smart_keyword_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     """Search keywords counted per 2 seconds, with overlapping words resolved and numbers joined to their units."""
     work = Workspace(spark, folder)
-    return search.keyword_counts(segment_keywords(_searches(work), stage(_dictionary(work))))
+    return segmented_keyword_counts(_searches(work), stage(_dictionary(work)))
 
 
 def trending_keywords(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,7 @@ def jdbc_upsert(
     spark, properties = entries.sparkSession, dict(properties or {})
     rows = entries.drop("is_tombstone")
     is_text = {column.name: isinstance(column.dataType, StringType) for column in rows.schema}
+    has_nulls = rows.agg(*(F.bool_or(F.isnull(name)).alias(name) for name in key)).first()
     side_table = f"{table}_{uuid.uuid4().hex[:12]}"
 
     def loaded(name: str) -> str:
@@ -39,7 +40,9 @@ def jdbc_upsert(
 
     def same(name: str) -> str:
         stored = f"{table}.{quoted(spark, url, name)}"
-        return f"({stored} = {loaded(name)} OR {stored} IS NULL AND {loaded(name)} IS NULL)"
+        equal = f"{stored} = {loaded(name)}"
+        # Databases use an index or a hash join only for a plain equality, so match nulls only where there are some.
+        return f"({equal} OR {stored} IS NULL AND {loaded(name)} IS NULL)" if has_nulls[name] else equal
 
     key_types = ", ".join(f"{name} {KEY_TEXT}" for name in key if is_text[name])
     declaration = {"createTableColumnTypes": key_types} if key_types else {}

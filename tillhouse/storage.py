@@ -13,6 +13,8 @@ from tillhouse.session import is_local
 
 Stage = Callable[[DataFrame], DataFrame]
 
+_OBJECT_STORES = ("gs", "oss", "s3", "s3a", "s3n", "wasb", "wasbs")
+
 
 class Location:
     """A file or folder on any file system that Spark can reach, by way of Hadoop's `FileSystem`."""
@@ -45,6 +47,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def renames_atomically(self) -> bool:
+        """False on the object stores that move a folder file by file."""
+        return self.qualified().partition(":")[0] not in _OBJECT_STORES
+
     def create(self) -> Location:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)

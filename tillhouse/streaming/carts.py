@@ -44,6 +44,7 @@ def cart_add_fact_job(run: StreamRun, changes: str, output: str) -> UpsertTable:
 
 def cart_add_uu_window_job(run: StreamRun, cart_adds: str, output: str, size: str = "3 seconds") -> UpsertTable:
     """Count, per window, the users making their first cart add of the day."""
+    run.pin(size=size)
     table = UpsertTable(run.spark, output, CART_ADD_UU_WINDOW)
 
     def count(batch: MicroBatch) -> None:

@@ -115,9 +115,10 @@ def payment_success_fact_job(
     table = UpsertTable(run.spark, output, PAID_LINES)
 
     def write(batch: MicroBatch, entries: DataFrame, paid: DataFrame) -> None:
-        versions = latest(entries, ["id", *EVENT_ORDER], ["revision"])
         dictionary = read_dimension(run.spark, dimensions, "dim_base_dic")
-        in_time = payments.paid_versions(versions, paid, dictionary, pay_within_ms, clock_skew_ms, batch.stage)
+        in_time = payments.paid_versions(
+            entries, paid, dictionary, pay_within_ms, clock_skew_ms, ENTRY_ORDER, batch.stage
+        )
         table.upsert(payments.payment_success_fact(in_time), batch.id)
 
     succeeded = payments.successful_payments(read_writes(run.messages(changes), [payments.PAYMENT_TABLE]))

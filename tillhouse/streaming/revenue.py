@@ -43,6 +43,7 @@ def province_order_window_job(
     run: StreamRun, order_lines: str, dimensions: Dimensions, output: str, size: str = "10 seconds"
 ) -> UpsertTable:
     """Keep distinct orders and revenue per window and province."""
+    run.pin(size=size)
     table = UpsertTable(run.spark, output, PROVINCE_ORDER_WINDOW)
 
     def summarise(batch: MicroBatch) -> None:
@@ -58,6 +59,7 @@ def sku_order_window_job(
     run: StreamRun, order_lines: str, dimensions: Dimensions, output: str, size: str = "1 second"
 ) -> UpsertTable:
     """Keep amounts and reductions per window and SKU, with product, brand and categories."""
+    run.pin(size=size)
     table = UpsertTable(run.spark, output, SKU_ORDER_WINDOW)
 
     def summarise(batch: MicroBatch) -> None:
@@ -75,6 +77,7 @@ def running_daily_revenue_job(run: StreamRun, order_lines: str, output: str, siz
 
     A late or revised line corrects all the later windows of its day.
     """
+    run.pin(size=size)
     table = UpsertTable(run.spark, output, RUNNING_REVENUE)
 
     def summarise(batch: MicroBatch) -> None:

@@ -124,6 +124,7 @@ def fact_routing_job(
 
 def routed_fact_window_job(run: StreamRun, facts: str, output: str, size: str = "10 seconds") -> UpsertTable:
     """Count the messages and the distinct facts of each sink of the fact routing per window."""
+    run.pin(size=size)
     table = UpsertTable(run.spark, output, ROUTED_FACT_WINDOW)
 
     def count(batch: MicroBatch) -> None:

@@ -88,6 +88,7 @@ class StreamRun:
         """Pass each micro-batch of `stream` to `handle`, which writes to `output`."""
         checkpoint = Location(self.spark, self.checkpoint)
         self.claim(output)
+        self.pin(time_zone=self.spark.conf.get("spark.sql.session.timeZone"))
 
         def run_batch(rows: DataFrame, batch_number: int) -> None:
             started, commit_id = time.monotonic(), FIRST_COMMIT + batch_number
@@ -110,6 +111,15 @@ class StreamRun:
         finally:
             query.stop()
 
+    def pin(self, **settings: str) -> None:
+        """Record settings that shape the job's state, or fail if the checkpoint was started with other values.
+
+        After a change of window size, say, a revised row would be taken out of a window that it was never in.
+        """
+        for name, value in settings.items():
+            if (pinned := _first_text(Location(self.spark, self.checkpoint) / f"_{name}", value)) != value:
+                raise ValueError(f"{self.checkpoint} was started with {name} {pinned!r}, not {value!r}")
+
     def claim(self, output: str) -> None:
         """Tie an output folder to this checkpoint, or fail if it belongs to another.
 
@@ -117,15 +127,22 @@ class StreamRun:
         """
         if kafka_topic(output) or output.startswith("jdbc:"):
             return
-        own, claimed = Location(self.spark, self.checkpoint) / "_job", Location(self.spark, output) / "_job"
-        if not own.exists():
-            own.write_text(uuid.uuid4().hex)
-        if not claimed.exists():
-            claimed.write_text(own.read_text())
-        elif claimed.read_text() != own.read_text():
+        folder = Location(self.spark, output)
+        if not folder.renames_atomically():
+            logger.warning("%s copies folders to rename them, so a crash can leave half a commit there", output)
+        job_id = _first_text(Location(self.spark, self.checkpoint) / "_job", uuid.uuid4().hex)
+        if _first_text(folder / "_job", job_id) != job_id:
             raise ValueError(f"{output} was written from another checkpoint than {self.checkpoint}")
 
 
+def _first_text(file: Location, text: str) -> str:
+    """What the file says, which is `text` if it did not exist yet."""
+    if file.exists():
+        return file.read_text()
+    file.write_text(text)
+    return text
+
+
 def side_by_side(**streams: DataFrame) -> DataFrame:
     """Several streams as one, each in a struct column of its own. `one_side` takes them apart again."""
     return stack(*(rows.select(F.struct("*").alias(name)) for name, rows in streams.items()))

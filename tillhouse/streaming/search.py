@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans import search
 from tillhouse.plans.lexicon import LEXICON
-from tillhouse.plans.segmentation import segment_keywords
+from tillhouse.plans.segmentation import segmented_keyword_counts
 from tillhouse.sinks.snapshots import read_replaced_table
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.logs import page_views, read_page_topic
@@ -34,14 +34,16 @@ def keyword_window_job(
     Phrases are cut at the longest dictionary word, or when `smart` by full word segmentation. That settles
     a tie between readings by what else the same micro-batch searches for.
     """
+    run.pin(size=size)
     table = UpsertTable(run.spark, output, KEYWORD_WINDOW)
 
     def count(batch: MicroBatch) -> None:
+        dictionary = _dictionary(run, lexicon)
         if smart:
-            keywords = segment_keywords(batch.rows, _dictionary(run, lexicon), batch.stage)
+            counts = segmented_keyword_counts(batch.rows, dictionary, size, batch.stage)
         else:
-            keywords = search.explode_keywords(batch.rows, _dictionary(run, lexicon))
-        accumulate(batch, table, Revision.adding(search.keyword_counts(keywords, size)))
+            counts = search.keyword_counts(search.explode_keywords(batch.rows, dictionary), size)
+        accumulate(batch, table, Revision.adding(counts))
 
     views = read_page_topic(may_mention(run.messages(pages), ["keyword"]))
     run.consume(search.searches(views), output, count)
@@ -58,6 +60,7 @@ def trending_keywords_job(
     count: int = 10,
 ) -> UpsertTable:
     """Keep the most searched keywords of each sliding window, from the raw log or the page topic."""
+    run.pin(size=size, slide=slide)
     table = UpsertTable(run.spark, output, TRENDING_KEYWORDS)
 
     def rerank(contenders: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ HOME_DETAIL_WINDOW = Layout(f"{WINDOW_COLUMNS}, home_uv_ct bigint, good_detail_u
 
 def traffic_window_job(run: StreamRun, pages: str, output: str, size: str = "10 seconds") -> UpsertTable:
     """Keep visitors, sessions, page views and dwell time per window, version, channel, area and new-visitor flag."""
+    run.pin(size=size)
     table = UpsertTable(run.spark, output, TRAFFIC_WINDOW)
 
     def summarise(batch: MicroBatch) -> None:
@@ -34,6 +35,7 @@ def traffic_window_job(run: StreamRun, pages: str, output: str, size: str = "10
 
 def home_detail_uv_window_job(run: StreamRun, pages: str, output: str, size: str = "3 seconds") -> UpsertTable:
     """Count, per window, the devices on their first visit of the day to the home page and to a product page."""
+    run.pin(size=size)
     table = UpsertTable(run.spark, output, HOME_DETAIL_WINDOW)
     state = State("first_landings", ("day", "mid", "page_id"))
 

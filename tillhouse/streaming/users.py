@@ -41,6 +41,7 @@ def login_window_job(
     return_after_days: int = traffic.RETURN_AFTER_DAYS,
 ) -> UpsertTable:
     """Count, per window, the users logging in for the first time that day, and those back after a long absence."""
+    run.pin(size=size)
     table = UpsertTable(run.spark, output, LOGIN_WINDOW)
 
     def count(batch: MicroBatch) -> None:
@@ -53,6 +54,7 @@ def login_window_job(
 
 def payment_user_window_job(run: StreamRun, changes: str, output: str, size: str = "10 seconds") -> UpsertTable:
     """Count, per window, the users paying for the first time that day, and those paying for the first time ever."""
+    run.pin(size=size)
     table = UpsertTable(run.spark, output, PAYMENT_USER_WINDOW)
     state = State("first_payments", ("user_id", "day"))
 

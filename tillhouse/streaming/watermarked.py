@@ -46,14 +46,15 @@ def prompt_comment_orders_job(
 
     The messages are those of the comment-order-wide job, so moderation can follow either.
     """
-    both_tables = read_changes(run.messages(changes), comments.WIDE_TABLES)
-    sides = comments.comment_events(both_tables), comments.order_events(both_tables)
+    messages = run.messages(changes)
+    written = comments.comment_events(read_changes(messages, [comments.COMMENT_TABLE]))
+    ordered = comments.order_events(read_changes(messages, ["order_info"]))
 
     def send(batch: MicroBatch) -> None:
         dictionary = read_dimension(run.spark, dimensions, "dim_base_dic")
         topic_sink(comments.wide_messages(_advance(batch), dictionary), output, batch.id)
 
-    run.consume(comments.widen_comments(*sides, within_ms, delay), output, send)
+    run.consume(comments.widen_comments(written, ordered, within_ms, delay), output, send)
 
 
 def _advance(batch: MicroBatch) -> DataFrame:
