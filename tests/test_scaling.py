@@ -12,10 +12,12 @@ from tillhouse.operators.ordered import with_previous
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.log_streams import split_log
 from tillhouse.plans.logs import device_first_days, repair_is_new
+from tillhouse.plans.search import searches
 from tillhouse.queries.trade import cart_partition_scan
 from tillhouse.queries.traffic import app_error_rates
+from tillhouse.queries.workspace import Workspace
 from tillhouse.sources.changes import read_changes
-from tillhouse.sources.logs import WHOLE_RECORD, log_lines
+from tillhouse.sources.logs import WHOLE_RECORD, log_lines, read_page_topic
 from tillhouse.sources.topics import read_topic
 from tillhouse.storage import stage
 from tillhouse.streaming.run import StreamRun
@@ -76,6 +78,16 @@ def test_the_log_is_joined_once_for_all_streams_and_only_where_it_claims_to_be_n
     assert re.search(r"PushedFilters: \[EqualNullSafe\(is_new,1\)", plan)
 
 
+def test_readers_of_the_page_topic_scan_typed_columns_that_equal_its_json(spark, plan_of, hostile_folder):
+    messages = read_topic(spark, Workspace(spark, str(hostile_folder)).page_topic())
+    typed, parsed = read_page_topic(messages), read_page_topic(messages.drop("view"))
+    assert rows_of(typed) == rows_of(parsed, *typed.columns)
+
+    plan = plan_of(searches(typed).select("phrase"))
+    assert "EqualTo(view.item_type,keyword)" in plan
+    assert "ReadSchema: struct<view:struct<last_page_id:string,item:string,item_type:string>>" in plan
+
+
 def test_a_day_range_opens_only_its_partitions(spark, plan_of, hostile_folder):
     plan = plan_of(cart_partition_scan(spark, str(hostile_folder), "20250228", "20250301"))
     assert sorted(re.findall(r"/ds=(\d+)", plan)) == ["20250228", "20250301"]

@@ -44,8 +44,8 @@ def traffic_reports_job(spark: SparkSession, facts: str, output: str) -> dict[st
         return UpsertTable.open(spark, f"{facts}/{name}")
 
     cart_adds, paid_lines = stored("cart_add_fact").changelog(), stored("payment_success_fact").read()
+    views = read_page_topic(read_topic(spark, routed_topic(f"{facts}/log_split", "page")))
     with Scratch(spark) as scratch:
-        views = scratch.stage(read_page_topic(read_topic(spark, routed_topic(f"{facts}/log_split", "page"))))
         lines = scratch.stage(stored("order_detail_fact").read())
         reports = {
             "page_flow": journeys.page_flow(views),

@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import named
 from tillhouse.functions.payloads import FIELDS
-from tillhouse.sources.logs import is_page_view
+from tillhouse.sources.logs import is_page_view, typed_fields
 
 QUARANTINE = "dirty"
 STREAMS = (QUARANTINE, "err", "start", "page", "display", "action")
@@ -26,6 +27,8 @@ _LISTS = ("displays", "actions")
 _OWN_PART = f"""struct<
     stream string, err {FIELDS}, lists struct<displays array<string>, actions array<string>>, pos int, element string
 >"""
+_REPAIRED_COMMON = """
+    IF(is_new <=> common.is_new, common, transform_values(common, (name, text) -> IF(name = 'is_new', is_new, text)))"""
 
 
 def split_log(lines: DataFrame, streams: Sequence[str] = STREAMS) -> DataFrame:
@@ -48,7 +51,7 @@ def split_log(lines: DataFrame, streams: Sequence[str] = STREAMS) -> DataFrame:
         "seq",
         "parts",
         "IF(is_record, NULL, payload) AS payload",
-        "IF(is_record, transform_values(common, (name, value) -> IF(name = 'is_new', is_new, value)), NULL) AS common",
+        f"IF(is_record, {_REPAIRED_COMMON}, NULL) AS common",
         *(f"IF(is_record, {name}, NULL) AS {name}" for name in ("page", "start", "ts")),
     )
     own = {
@@ -61,10 +64,11 @@ def split_log(lines: DataFrame, streams: Sequence[str] = STREAMS) -> DataFrame:
 
 
 def as_messages(split: DataFrame) -> DataFrame:
-    """The rows of `split_log` as JSON for the `topic` that is named after their stream."""
-    is_dirty = F.col("stream") == QUARANTINE
-    payload = F.when(is_dirty, F.col("payload")).otherwise(F.to_json(F.struct(*SECTIONS)))
-    return split.select("seq", F.col("stream").alias("topic"), payload.alias("payload"))
+    """The rows of `split_log` as JSON for the `topic` named after their stream. A page also has its typed `view`."""
+    stream = F.col("stream")
+    payload = F.when(stream == QUARANTINE, F.col("payload")).otherwise(F.to_json(F.struct(*SECTIONS)))
+    view = F.when(stream == "page", F.struct("ts", *named(**typed_fields())))
+    return split.select("seq", *named(topic=stream, payload=payload, view=view))
 
 
 def _own_part(stream: str, **filled: Column) -> Column:

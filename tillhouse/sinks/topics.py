@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sinks.commits import commit, commit_each
-from tillhouse.sources.topics import SEQ_HEADER, KafkaTopic, kafka_topic
+from tillhouse.sources.topics import COLUMNS_FILE, SEQ_HEADER, KafkaTopic, kafka_topic
 from tillhouse.storage import Location
 
 
@@ -19,10 +19,16 @@ def json_payload(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns)).alias("payload")
 
 
-def create_topic(spark: SparkSession, location: str) -> None:
-    """Let readers subscribe to a folder topic before its first message. Kafka's topics are left to the broker."""
-    if not kafka_topic(location):
-        Location(spark, location).create()
+def create_topic(spark: SparkSession, location: str, typed_columns: str | None = None) -> None:
+    """Let readers subscribe to a folder topic before its first message. Kafka's topics are left to the broker.
+
+    `typed_columns` declares, as DDL, what every message of a new folder will have beside its payload.
+    """
+    if kafka_topic(location) or Location(spark, location).exists():
+        return
+    folder = Location(spark, location).create()
+    if typed_columns:
+        (folder / COLUMNS_FILE).write_text(typed_columns)
 
 
 def topic_sink(messages: DataFrame, location: str, commit_id: int) -> None:
@@ -33,12 +39,15 @@ def topic_sink(messages: DataFrame, location: str, commit_id: int) -> None:
         commit(_completed(messages).write.format("parquet"), Location(messages.sparkSession, location), commit_id)
 
 
-def routed_sink(messages: DataFrame, location: str, commit_id: int) -> None:
-    """Append each message to the topic under `location` that its `topic` column names, in one pass."""
+def routed_sink(messages: DataFrame, location: str, commit_id: int, typed_columns: Sequence[str] = ()) -> None:
+    """Append each message to the topic under `location` that its `topic` column names, in one pass.
+
+    Folders also get the `typed_columns`; Kafka gets only the payload.
+    """
     if kafka := kafka_topic(location):
         _send(messages.withColumn("topic", F.concat(F.lit(kafka.name), "topic")), kafka)
     else:
-        writer = _completed(messages, "topic").write.format("parquet")
+        writer = _completed(messages, "topic", *typed_columns).write.format("parquet")
         commit_each(writer, "topic", Location(messages.sparkSession, location), commit_id)
 
 

@@ -25,18 +25,25 @@ WHOLE_VIEW = f"common {FIELDS}, page {FIELDS}, start {FIELDS}, ts string"
 # Every field of every section. List elements stay JSON text, so that an odd one spoils no other.
 WHOLE_RECORD = f"{WHOLE_VIEW}, err {FIELDS}, displays array<string>, actions array<string>"
 
+# The known fields of a page view, as the page topic stores them beside its JSON.
+TYPED_VIEW = """view struct<
+    ts bigint, uid string, during_time bigint, mid string, is_new string, vc string, ch string, ar string,
+    page_id string, last_page_id string, item string, item_type string
+>"""
+
+
+def typed_fields() -> dict[str, Column]:
+    """The known fields, from a record's sections. An empty `uid` becomes null: either way, nobody is signed in."""
+    return {
+        "uid": blank_to_null("common.uid"),
+        "during_time": whole_number(F.col("page.during_time")),
+        **{name: F.expr(f"common.{name}") for name in ("mid", "is_new", "vc", "ch", "ar")},
+        **{name: F.expr(f"page.{name}") for name in ("page_id", "last_page_id", "item", "item_type")},
+    }
+
 
 def _with_typed_fields(sections: DataFrame) -> DataFrame:
-    """Add the known fields as columns. An empty `uid` becomes null: either way, nobody is signed in."""
-    return sections.withColumns(
-        {
-            "ts": epoch_millis(F.col("ts")),
-            "uid": blank_to_null("common.uid"),
-            "during_time": whole_number(F.col("page.during_time")),
-            **{name: F.expr(f"common.{name}") for name in ("mid", "is_new", "vc", "ch", "ar")},
-            **{name: F.expr(f"page.{name}") for name in ("page_id", "last_page_id", "item", "item_type")},
-        }
-    )
+    return sections.withColumns({"ts": epoch_millis(F.col("ts")), **typed_fields()})
 
 
 def log_lines(messages: DataFrame, schema: str = KNOWN_FIELDS) -> DataFrame:
@@ -61,5 +68,10 @@ def page_views(messages: DataFrame, schema: str = KNOWN_FIELDS) -> DataFrame:
 
 
 def read_page_topic(messages: DataFrame) -> DataFrame:
-    """The page views in the page topic of the log split, which has checked them and repaired `is_new`."""
+    """The page views in the page topic of the log split, which has checked them and repaired `is_new`.
+
+    From a folder, a reader's filters and choice of columns reach the Parquet scan. From Kafka, the JSON is parsed.
+    """
+    if "view" in messages.columns:
+        return messages.select("seq", "view.*")
     return _with_typed_fields(typed_payloads(messages, PAGE_VIEW, "seq")).drop("common", "page")

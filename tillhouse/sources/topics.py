@@ -7,6 +7,9 @@ seq: the message's position in arrival order.
 key: optional; what a keyed topic is compacted and partitioned by.
 subject: optional; the source table that the message is about, so that readers can skip it unparsed.
 payload: the text; null for a tombstone.
+
+A folder may declare further columns in its `COLUMNS_FILE`. They hold parts of the payload already typed, for readers
+that would rather scan a few columns than parse every message.
 """
 
 from typing import NamedTuple
@@ -19,6 +22,8 @@ from tillhouse.storage import Location
 
 MESSAGE = "seq bigint, arrived_at timestamp, key string, subject string, payload string"
 
+COLUMNS_FILE = "_columns"
+
 SEQ_HEADER = "tillhouse.seq"
 
 _KAFKA_PARTITION_BITS = 16
@@ -81,7 +86,7 @@ def topic_source(spark: SparkSession, location: str, max_bytes: int | None = Non
     """
     if kafka := kafka_topic(location):
         return from_kafka(spark.readStream.format("kafka").options(**kafka.read_options).load())
-    return parquet_stream(spark, location, MESSAGE, max_bytes)
+    return parquet_stream(spark, location, _stored_columns(spark, location), max_bytes)
 
 
 def read_topic(spark: SparkSession, location: str) -> DataFrame:
@@ -89,7 +94,13 @@ def read_topic(spark: SparkSession, location: str) -> DataFrame:
     if kafka := kafka_topic(location):
         options = kafka.read_options | {"startingOffsets": "earliest"}
         return from_kafka(spark.read.format("kafka").options(**options).load())
-    return spark.read.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(location)
+    return spark.read.schema(_stored_columns(spark, location)).option("recursiveFileLookup", "true").parquet(location)
+
+
+def _stored_columns(spark: SparkSession, location: str) -> str:
+    topic = Location(spark, location)
+    declaration = topic / COLUMNS_FILE
+    return MESSAGE if topic.is_file() or not declaration.exists() else f"{MESSAGE}, {declaration.read_text()}"
 
 
 def position_at(messages: DataFrame, instant: str) -> int | None:

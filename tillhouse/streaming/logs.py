@@ -13,7 +13,7 @@ from tillhouse.plans import logs
 from tillhouse.plans.log_streams import QUARANTINE, STREAMS, as_messages, split_log
 from tillhouse.sinks.commits import AppendTable, conform
 from tillhouse.sinks.topics import create_topic, routed_sink, routed_topic
-from tillhouse.sources.logs import WHOLE_RECORD, WHOLE_VIEW, log_lines, log_records
+from tillhouse.sources.logs import TYPED_VIEW, WHOLE_RECORD, WHOLE_VIEW, log_lines, log_records
 from tillhouse.storage import Location
 from tillhouse.streaming.run import MicroBatch, StreamRun
 from tillhouse.streaming.state import State, keep_earliest
@@ -30,12 +30,12 @@ def log_split_job(run: StreamRun, log: str, output: str, topics: Sequence[str] =
         raise ValueError(f"choose one or more of the topics {', '.join(STREAMS)}")
     streams = [name for name in STREAMS if name in topics]
     for name in streams:
-        create_topic(run.spark, routed_topic(output, name))
+        create_topic(run.spark, routed_topic(output, name), TYPED_VIEW if name == "page" else None)
 
     def split(batch: MicroBatch) -> None:
         lines = batch.cache(batch.rows)
         repaired = logs.repair_is_new(lines, _first_days(batch, lines.where("is_record")))
-        routed_sink(as_messages(split_log(repaired, streams)), output, batch.id)
+        routed_sink(as_messages(split_log(repaired, streams)), output, batch.id, typed_columns=["view"])
 
     schema = WHOLE_VIEW if set(topics) <= {QUARANTINE, "page"} else WHOLE_RECORD
     parsed = logs.drop_parsed_payloads(log_lines(run.messages(log), schema))

@@ -73,8 +73,8 @@ class StreamRun:
     stop: Event = field(default_factory=Event)
 
     def messages(self, location: str) -> DataFrame:
-        """A topic as a stream of `seq`, `subject` and `payload`."""
-        return topic_source(self.spark, location, self.max_bytes).select("seq", "subject", "payload")
+        """A topic as a stream of `seq`, `subject`, `payload`, and any typed columns that it declares."""
+        return topic_source(self.spark, location, self.max_bytes).drop("arrived_at", "key")
 
     def entries(self, table: UpsertTable) -> DataFrame:
         """Everything written to another job's table, tombstones included, as a stream with its declared schema."""

@@ -45,8 +45,7 @@ def keyword_window_job(
             counts = search.keyword_counts(search.explode_keywords(batch.rows, dictionary), size)
         accumulate(batch, table, Revision.adding(counts))
 
-    views = read_page_topic(may_mention(run.messages(pages), ["keyword"]))
-    run.consume(search.searches(views), output, count)
+    run.consume(search.searches(read_page_topic(run.messages(pages))).select("ts", "phrase"), output, count)
     return table
 
 

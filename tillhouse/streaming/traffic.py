@@ -4,6 +4,7 @@ from tillhouse.operators.windows import WINDOW, WINDOW_COLUMNS
 from tillhouse.plans import traffic
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.logs import read_page_topic
+from tillhouse.sources.topics import kafka_topic
 from tillhouse.streaming.run import MicroBatch, StreamRun
 from tillhouse.streaming.state import Revision, State, accumulate, keep_earliest
 
@@ -22,7 +23,8 @@ def traffic_window_job(run: StreamRun, pages: str, output: str, size: str = "10
     table = UpsertTable(run.spark, output, TRAFFIC_WINDOW)
 
     def summarise(batch: MicroBatch) -> None:
-        views = batch.cache(batch.rows)
+        # The views are read twice, which is cheap only when they are stored as columns.
+        views = batch.cache(batch.rows) if kafka_topic(pages) else batch.rows
         firsts = keep_earliest(batch, State("first_views", ("day", "mid")), traffic.first_daily_views(views))
         # Views are only ever added, but a visitor moves when an earlier view of the same day turns up.
         visitors_before = firsts.map(lambda rows: traffic.traffic_counts(views.limit(0), rows, size)).before
