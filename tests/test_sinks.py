@@ -65,6 +65,16 @@ def test_compaction_keeps_every_row_in_few_parts(spark, tmp_path, monkeypatch):
     assert rows_of(table.read_before(4)) == [(1,), (2,), (3,)]
 
 
+def test_compaction_leaves_a_large_first_load_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "COMPACT_AT", 2)
+    monkeypatch.setattr(commits, "SMALL_PART_BYTES", 10_000)
+    table = AppendTable(Location(spark, tmp_path), spark.range(0).schema, ["id"])
+    for commit_id, row_ct in enumerate((100_000, 1, 1, 1), start=1):
+        table.append(spark.range(row_ct, numPartitions=1), commit_id)
+    assert [part[:3] for part in table.parts()] == [(1, 1, 0), (2, 3, 1), (4, 4, 0)]
+    assert table.read().count() == 100_003
+
+
 def test_the_last_write_wins_and_deletes_outlast_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(commits, "COMPACT_AT", 2)
     table = UpsertTable(spark, str(tmp_path), Layout(PAIR, key=("key",)))

@@ -19,6 +19,9 @@ INITIAL_LOAD = 0
 # How many folders of about one size are compacted into one.
 COMPACT_AT = 8
 
+# A folder of up to this size is cheap to rewrite, however little is merged into it.
+SMALL_PART_BYTES = 256 * 1024 * 1024
+
 _PREFIX = "commit="
 
 
@@ -89,9 +92,10 @@ class Part(NamedTuple):
 class AppendTable:
     """A Parquet table that grows by one commit per micro-batch, and compacts its small files as it goes.
 
-    Whenever `COMPACT_AT` parts of one level have gathered, they are passed through `reduce`, sorted by
-    `sort_by` and written as one. Readers therefore open few folders however long the job has run, and a
-    row is rewritten only a logarithmic number of times. The commits stay, as the table's changelog.
+    Every file is sorted by `sort_by`, so that lookups can skip most of it. Whenever `COMPACT_AT` parts of one
+    level have gathered, they are passed through `reduce` and written as one. Readers therefore open few folders
+    however long the job has run, and a row is rewritten only a logarithmic number of times. The commits stay,
+    as the table's changelog.
     """
 
     def __init__(
@@ -109,7 +113,8 @@ class AppendTable:
 
     def append(self, rows: DataFrame, commit_id: int) -> None:
         """Add `rows` as one commit. Repeating a commit changes nothing."""
-        commit(rows.select(*self.schema.names).write.format("parquet"), self.folder, commit_id)
+        in_order = rows.select(*self.schema.names).sortWithinPartitions(*self._sort_by)
+        commit(in_order.write.format("parquet"), self.folder, commit_id)
         self.compact(before=commit_id)
 
     def parts(self, before: int | None = None) -> list[Part]:
@@ -139,10 +144,19 @@ class AppendTable:
     def compact(self, before: int) -> None:
         """Compact commits below `before`. The newest stays apart, since its micro-batch may yet be repeated."""
         while True:
-            newest = self.parts(before)[-COMPACT_AT:]
+            newest = self._without_bulk(self.parts(before))[-COMPACT_AT:]
             if len(newest) < COMPACT_AT or newest[0].level > newest[-1].level:
                 return
             rows = self._reduce(self.read(newest))
             rows = rows.repartitionByRange(*self._sort_by).sortWithinPartitions(*self._sort_by)
             name = f"{newest[0].first}-{newest[-1].last}-{newest[-1].level + 1}"
             _publish(rows.write.format("parquet"), self.folder, self._compacted / name)
+
+    def _without_bulk(self, parts: list[Part]) -> list[Part]:
+        """Leave out old parts that outweigh all later ones. Rewriting a first load of years would stall the job."""
+        if len(parts) < COMPACT_AT:
+            return parts
+        sizes = [Location(self.folder.spark, part.path).byte_count() for part in parts]
+        while parts and sizes[0] > max(sum(sizes[1:]), SMALL_PART_BYTES):
+            parts, sizes = parts[1:], sizes[1:]
+        return parts

@@ -47,6 +47,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def byte_count(self) -> int:
+        """The size of the file, or of all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def renames_atomically(self) -> bool:
         """False on the object stores that move a folder file by file."""
         return self.qualified().partition(":")[0] not in _OBJECT_STORES
