@@ -8,7 +8,7 @@ from tests.hostile import write_hostile_tables
 from tillhouse.session import build_session
 
 # The tests run thousands of tiny plans once each, which the JVM's quick compiler and a small nursery serve best.
-_FOR_TINY_PLANS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn600m"
+_FOR_TINY_PLANS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn800m"
 
 
 @pytest.fixture(scope="session")

@@ -17,9 +17,10 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Compressed JSON costs far more CPU per byte than Spark assumes, so spread even a small
-    # micro-batch over all cores.
+    # Compressed JSON costs far more CPU and memory per byte than Spark assumes. So spread even a small
+    # micro-batch over all cores, and give a task less of a large one to sort.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.files.maxPartitionBytes": "64m",
     # Topics are JSON text, which this stores in about half the space of Spark's default.
     "spark.sql.parquet.compression.codec": "zstd",
     # A watermarked job that catches up holds a whole backlog as state, which must not have to fit in the heap.
