@@ -86,11 +86,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.publish_as(self)
