@@ -13,10 +13,19 @@ _HAS_FRACTION = r":\s*+(?:-0|-?\d++[.eE])"
 _UP_TO_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)'
 _FRACTION = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,}\]])"
 
+# An object or array inside a field is read as JSON text, in which its numbers must not gain quotes. So in a message
+# that may have one, they are also marked, by two code points that Unicode reserves for a program's own use.
+_HAS_NESTED_VALUE = r'(?<!\A)\{(?:[^"{}\[]++|"(?:[^"\\]++|\\.)*+")*+[\[{]'
+_MARK = "\ufdd0\ufdd1"
+_MARKED_NUMBER = rf'\\"{_MARK}([^\\]*+)\\"|{_MARK}'
 
-def _numbers_as_written(text: Column) -> Column:
-    quoted = F.regexp_replace(text, _UP_TO_FRACTION + _FRACTION, '$1"$2"')
-    return F.when(text.rlike(_HAS_FRACTION), quoted).otherwise(text)
+_LAST_OF_EACH_NAME = """
+    IF(size(array_distinct(map_keys({0}))) < size({0}), map_from_entries(aggregate(
+        array(0),
+        sort_array(transform(map_entries({0}), (entry, n) -> named_struct('key', entry.key, 'n', n, 'entry', entry))),
+        (sorted, unused) -> sorted,
+        sorted -> filter(sorted, (each, n) -> NOT each.key <=> get(sorted, n + 1).key).entry
+    )), {0})"""
 
 
 def framed_json(text: Column, schema: str) -> Column:
@@ -25,8 +34,24 @@ def framed_json(text: Column, schema: str) -> Column:
     On its own, `from_json` ignores whatever follows the first value. In the frame, the text must fill
     just the first of two places in an array, and the parser must get past that array.
     """
-    framed = F.concat(F.lit('{"items":['), _numbers_as_written(text), F.lit(',null],"closed":true}'))
-    return F.from_json(framed, f"items array<struct<{schema}>>, closed boolean, flawed string", _STRICT_JSON)
+
+    def parse(framed: Column) -> Column:
+        return F.from_json(framed, f"items array<struct<{schema}>>, closed boolean, flawed string", _STRICT_JSON)
+
+    def frame(content: Column) -> Column:
+        return F.concat(F.lit('{"items":['), content, F.lit(',null],"closed":true}'))
+
+    def quoted(mark: str) -> Column:
+        return frame(F.regexp_replace(text, _UP_TO_FRACTION + _FRACTION, f'$1"{mark}$2"'))
+
+    is_nested = text.rlike(_HAS_NESTED_VALUE) & F.json_object_keys(text).isNotNull()
+    flattened = F.regexp_replace(F.to_json(parse(quoted(_MARK))), _MARKED_NUMBER, "$1")
+    return parse(F.when(~text.rlike(_HAS_FRACTION), frame(text)).when(is_nested, flattened).otherwise(quoted("")))
+
+
+def last_of_each_name(fields: str) -> Column:
+    """A parsed field map with only the last value of any repeated name, which is the one that a struct keeps."""
+    return F.expr(_LAST_OF_EACH_NAME.format(fields))
 
 
 def sole_object(frame: Column, text: Column) -> Column:

@@ -6,8 +6,9 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructType
 
-from tillhouse.functions.payloads import framed_json, sole_object
+from tillhouse.functions.payloads import framed_json, last_of_each_name, sole_object
 from tillhouse.operators.keyed import latest
 
 # Searching a payload for more texts than this takes about as long as parsing it.
@@ -38,8 +39,8 @@ def may_be_about(messages: DataFrame, subjects: Sequence[str]) -> DataFrame:
 def json_table(messages: DataFrame, schema: str, strict: bool = False) -> DataFrame:
     """Add `body`: the payload read with `schema`, or null unless it is exactly one JSON object.
 
-    Fields read as text, numbers as written, and a section of the wrong kind is null. When `strict`,
-    a payload that is no JSON object fails the job; tombstones never do.
+    Fields read as text, numbers as written, and a section of the wrong kind is null. Of a repeated name the
+    last value counts. When `strict`, a payload that is no JSON object fails the job; tombstones never do.
     """
     payload = F.col("payload")
     # Filters cannot be pushed through a generator, so each payload is parsed once however many
@@ -49,7 +50,10 @@ def json_table(messages: DataFrame, schema: str, strict: bool = False) -> DataFr
     if strict:
         complaint = F.format_string("message %s is not a JSON object", "seq")
         body = F.when(body.isNull() & payload.isNotNull(), F.raise_error(complaint)).otherwise(body)
-    return framed.select(*messages.columns, F.explode(F.array(body)).alias("body"))
+    parsed = framed.select(*messages.columns, F.explode(F.array(body)).alias("body"))
+    maps = [section.name for section in StructType.fromDDL(schema) if isinstance(section.dataType, MapType)]
+    distinct = reduce(lambda body, name: body.withField(name, last_of_each_name(f"body.{name}")), maps, F.col("body"))
+    return parsed.withColumn("body", F.explode(F.array(distinct))) if maps else parsed
 
 
 def parse_or_quarantine(messages: DataFrame, schema: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
