@@ -88,9 +88,9 @@ def product_views(folder) -> tuple[dict, dict]:
     return before, after
 
 
-def checked_recommendations(spark, folder, seen) -> dict[str, set]:
+def checked_recommendations(spark, folder, seen, **options) -> dict[str, set]:
     lists, catalogue = defaultdict(dict), set().union(*seen.values())
-    for uid, position, sku in rows_of(sku_recommendations(spark, str(folder))):
+    for uid, position, sku in rows_of(sku_recommendations(spark, str(folder), **options)):
         lists[uid][sku] = position
     assert lists.keys() <= seen.keys()
     for uid, own in seen.items():
@@ -108,7 +108,10 @@ def test_recommendations_hit_more_often_than_the_most_popular_skus(spark, data_r
     def hit_ct(lists):
         return sum(bool(skus & later[uid]) for uid, skus in lists.items())
 
-    assert hit_ct(checked_recommendations(spark, data_root / "sf0.1", seen)) > 1.2 * hit_ct(popular)
+    whole = hit_ct(checked_recommendations(spark, data_root / "sf0.1", seen))
+    assert whole > 1.2 * hit_ct(popular)
+    hot_skus_split = checked_recommendations(spark, data_root / "sf0.1", seen, viewers_per_factor=viewers[ranking[10]])
+    assert hit_ct(hot_skus_split) > 0.9 * whole
 
 
 def test_users_with_few_candidates_get_them_all(spark, hostile_folder):

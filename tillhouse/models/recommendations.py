@@ -20,7 +20,6 @@ from tillhouse.operators.ranking import top_per_group, with_rank
 from tillhouse.plans.logs import page_events
 from tillhouse.storage import stage
 
-MAX_TASTE_GROUPS = 2000
 MIN_USERS_PER_GROUP = 10
 
 # In a group's ranking, the whole shop counts for as much as this many of the group's own users.
@@ -28,31 +27,49 @@ PRIOR_USERS = 30
 
 _WHOLE_SHOP = -1
 _VIEWS_PER_BLOCK = 2_000_000
-_VIEWERS_PER_FACTOR = 100_000
 _RANKS_PER_ROW = 1000
 
 
-def sku_recommendations(views: DataFrame, cutoff_ms: int, count: int = 10, seed: int = 1) -> DataFrame:
-    """For each user with a product view before `cutoff_ms`, the best `count` SKUs that only others had viewed."""
+def sku_recommendations(
+    views: DataFrame,
+    cutoff_ms: int,
+    count: int = 10,
+    taste_groups: int | None = None,
+    viewers_per_factor: int = 100_000,
+    seed: int = 1,
+) -> DataFrame:
+    """For each user with a product view before `cutoff_ms`, the best `count` SKUs that only others had viewed.
+
+    `taste_groups` is how many rankings there are, at least two. By default it is four times the root of the number
+    of SKUs, as far as that leaves `MIN_USERS_PER_GROUP` to each. One task solves for each factor, so a SKU's viewers
+    are shared out among factors of at most about `viewers_per_factor`.
+    """
     products = page_events(views, "product_view").where(F.col("ts") < cutoff_ms)
     seen = stage(products.select("uid", F.col("item").alias("sku_id")).dropna().distinct())
     skus = stage(seen.groupBy("sku_id").agg(F.count("*").alias("viewer_ct")))
-    # The factorisation wants users numbered densely.
-    users = with_rank(seen.groupBy("uid").agg(F.count("*").alias("seen_ct")), [], ["uid"])
-    users = stage(users.withColumnRenamed("rank", "user"))
-    return recommend(seen, _with_taste(users, skus, seen, seed), skus, count)
+    sku_ct, view_ct = skus.agg(F.count("*"), F.sum("viewer_ct")).first()
+    if not sku_ct:
+        return seen.select("uid", F.lit(1).alias("position"), "sku_id")
+    users = _numbered(seen.groupBy("uid").agg(F.count("*").alias("seen_ct")), ["uid"], "user")
+    group_ct = max(taste_groups or min(4 * math.isqrt(sku_ct), users.count() // MIN_USERS_PER_GROUP), 2)
+    ratings = _ratings(seen, users, skus, viewers_per_factor)
+    return recommend(seen, _with_taste(users, ratings, view_ct, group_ct, seed), skus, count)
 
 
-def _with_taste(users: DataFrame, skus: DataFrame, seen: DataFrame, seed: int) -> DataFrame:
-    sku_ct, view_ct = skus.agg(F.count("*"), F.sum("viewer_ct")).first()
-    group_ct = min(4 * math.isqrt(sku_ct), users.count() // MIN_USERS_PER_GROUP, MAX_TASTE_GROUPS)
-    if group_ct < 2:
-        return users.withColumn("taste", F.lit(0))
-
-    # One task solves for each factor, so a SKU that everybody views is shared out among several.
-    salt = F.col("user") % F.ceil(F.col("viewer_ct") / _VIEWERS_PER_FACTOR)
-    ratings = lookup(lookup(seen, users, ["uid"]), skus, ["sku_id"])
-    ratings = ratings.select("user", F.hash("sku_id", salt).alias("item"), F.lit(1.0).alias("rating"))
+def _numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """The factorisation wants users and items numbered densely."""
+    return stage(with_rank(rows, [], order).withColumnRenamed("rank", name))
+
+
+def _ratings(seen: DataFrame, users: DataFrame, skus: DataFrame, viewers_per_factor: int) -> DataFrame:
+    share_ct = F.ceil(F.col("viewer_ct") / viewers_per_factor)
+    shares = skus.select("sku_id", F.explode(F.sequence(F.lit(0), share_ct - 1)).alias("share"))
+    views = lookup(lookup(seen, users, ["uid"]), skus, ["sku_id"]).withColumn("share", F.col("user") % share_ct)
+    items = _numbered(shares, shares.columns, "item")
+    return lookup(views, items, shares.columns).select("user", "item", F.lit(1.0).alias("rating"))
+
+
+def _with_taste(users: DataFrame, ratings: DataFrame, view_ct: int, group_ct: int, seed: int) -> DataFrame:
     factorisation = ALS(rank=32, maxIter=6, regParam=0.5, alpha=20.0, implicitPrefs=True, seed=seed)
     factors = stage(factorisation.setNumBlocks(max(4, view_ct // _VIEWS_PER_BLOCK)).fit(ratings).userFactors)
 

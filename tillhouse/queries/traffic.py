@@ -144,6 +144,7 @@ def sku_browse_rank(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.sku_browse_rank(Workspace(spark, folder).views())
 
 
-def sku_recommendations(spark: SparkSession, folder: str, cutoff_ms: int = TRAINING_CUTOFF_MS) -> DataFrame:
-    """Ten unseen SKUs for each user, learnt from the product views before `cutoff_ms`."""
-    return recommendations.sku_recommendations(Workspace(spark, folder).views(mentioning=PRODUCT_PAGE), cutoff_ms)
+def sku_recommendations(spark: SparkSession, folder: str, cutoff_ms: int = TRAINING_CUTOFF_MS, **model) -> DataFrame:
+    """Ten unseen SKUs for each user, learnt from the product views before `cutoff_ms` with the `model` options."""
+    views = Workspace(spark, folder).views(mentioning=PRODUCT_PAGE)
+    return recommendations.sku_recommendations(views, cutoff_ms, **model)
