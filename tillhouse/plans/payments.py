@@ -54,13 +54,17 @@ def paid_versions(
 
     Of all a line's versions and its order's payments, the latest payment in range wins, then the last version
     in `version_order`. The best payment for a version is the last one before its range ends, so an as-of join
-    finds it without pairing every version with every payment. Unknown payment types do not count.
+    finds it without pairing every version with every payment, and only the winners get their other columns.
+    Unknown payment types do not count.
     """
     coded = payments.select("order_id", *EVENT_ORDER, "callback_time", F.col("payment_type").alias("payment_type_code"))
     known = with_code_name(coded, dictionary, "payment_type_code", "payment_type_name")
     range_end, range_ms = F.col("ts_ms") + pay_within_ms, pay_within_ms + clock_skew_ms
-    paid = as_of_join(versions, known, ["order_id"], range_end, EVENT_ORDER, "payment", range_ms, stage)
-    return latest(paid.where(F.col("payment").isNotNull()), ["id"], ["payment", *version_order])
+    outlines = versions.select("id", "order_id", *version_order)
+    paid = as_of_join(outlines, known, ["order_id"], range_end, EVENT_ORDER, "payment", range_ms, stage)
+    winners = latest(paid.where(F.col("payment").isNotNull()), ["id"], ["payment", *version_order])
+    # A version can be given twice, as a new entry and as a stored one.
+    return lookup(versions, winners, outlines.columns, "inner").dropDuplicates(outlines.columns)
 
 
 def payment_success_fact(paid: DataFrame) -> DataFrame:
