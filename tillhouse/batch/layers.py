@@ -73,7 +73,7 @@ def log_layer_job(spark: SparkSession, log: str, output: str) -> DataFrame:
     with Scratch(spark) as scratch:
         lines = scratch.stage(logs.drop_parsed_payloads(log_lines(read_topic(spark, log), WHOLE_RECORD)))
         repaired = logs.repair_is_new(lines, scratch.stage(logs.device_first_days(lines.where("is_record"))))
-        replace_table(split_log(repaired), f"{output}/streams", partition_by=["stream"])
+        replace_table(split_log(repaired).drop("shared_json"), f"{output}/streams", partition_by=["stream"])
         summary = traffic.traffic_daily_summary(repaired.where("is_record"))
         return replace_table(summary, f"{output}/traffic_daily_summary")
 

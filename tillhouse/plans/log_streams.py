@@ -21,7 +21,9 @@ QUARANTINE = "dirty"
 STREAMS = (QUARANTINE, "err", "start", "page", "display", "action")
 
 # What a message can hold, in the order in which its JSON has them.
-SECTIONS = ("common", "page", "start", "err", "displays", "actions", "ts", "pos", "display", "action")
+_SHARED_SECTIONS = ("common", "page", "start")
+_OWN_SECTIONS = ("err", "displays", "actions", "ts", "pos", "display", "action")
+SECTIONS = (*_SHARED_SECTIONS, *_OWN_SECTIONS)
 
 _LISTS = ("displays", "actions")
 _OWN_PART = f"""struct<
@@ -35,6 +37,7 @@ def split_log(lines: DataFrame, streams: Sequence[str] = STREAMS) -> DataFrame:
     """One row per message that repaired lines give to the chosen `streams`, all found in a single pass.
 
     A row has `seq`, `stream`, `payload` and the `SECTIONS`. What its stream does not carry is null.
+    `shared_json` holds the sections that all messages of a line have, serialised once for all of them.
     """
     is_record, lists = F.col("is_record"), F.struct(*_LISTS)
     is_view = is_record & is_page_view()
@@ -59,14 +62,23 @@ def split_log(lines: DataFrame, streams: Sequence[str] = STREAMS) -> DataFrame:
         **{name: f"transform(lists.{name}, text -> from_json(text, '{FIELDS}'))" for name in _LISTS},
         **{name: f"IF(stream = '{name}', from_json(element, '{FIELDS}'), NULL)" for name in ("display", "action")},
     }
+    shared = with_shared_json(shared)
     messages = shared.select("*", F.inline("parts")).withColumns({name: F.expr(sql) for name, sql in own.items()})
-    return messages.select("seq", "stream", "payload", *SECTIONS)
+    return messages.select("seq", "stream", "payload", *SECTIONS, "shared_json")
+
+
+def with_shared_json(rows: DataFrame) -> DataFrame:
+    """Add `shared_json`: the start of a JSON object, to which a message's own sections can be appended."""
+    # Every other value is text, so this number marks the end beyond doubt.
+    whole = F.to_json(F.struct(*_SHARED_SECTIONS, F.lit(0).alias("-")))
+    return rows.withColumn("shared_json", F.substring_index(whole, '"-":0}', 1))
 
 
 def as_messages(split: DataFrame) -> DataFrame:
     """The rows of `split_log` as JSON for the `topic` named after their stream. A page also has its typed `view`."""
     stream = F.col("stream")
-    payload = F.when(stream == QUARANTINE, F.col("payload")).otherwise(F.to_json(F.struct(*SECTIONS)))
+    own_json = F.substr(F.to_json(F.struct(*_OWN_SECTIONS)), F.lit(2))
+    payload = F.when(stream == QUARANTINE, F.col("payload")).otherwise(F.concat("shared_json", own_json))
     view = F.when(stream == "page", F.struct("ts", *named(**typed_fields())))
     return split.select("seq", *named(topic=stream, payload=payload, view=view))
 
