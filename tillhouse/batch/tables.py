@@ -7,14 +7,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans import catalogue, comments
+from tillhouse.plans import catalogue, comments, search
 from tillhouse.plans.lexicon import LEXICON, build_lexicon, word_list_files
 from tillhouse.plans.listings import extract_html_records
+from tillhouse.plans.segmentation import word_frequencies
 from tillhouse.sinks.files import bucket_layout
 from tillhouse.sinks.snapshots import read_replaced_table, replace_table, replace_tables
 from tillhouse.sources.changes import read_changes
 from tillhouse.sources.files import read_word_files
 from tillhouse.sources.jdbc import jdbc_scan
+from tillhouse.sources.logs import page_views
+from tillhouse.sources.messages import may_mention
 from tillhouse.sources.tables import read_table, table_row_counts
 from tillhouse.sources.topics import read_topic
 from tillhouse.storage import Scratch
@@ -41,6 +44,13 @@ def lexicon_load_job(spark: SparkSession, word_files: str, lexicon: str) -> Lexi
     return load
 
 
+def word_frequencies_job(spark: SparkSession, log: str, lexicon: str, output: str) -> DataFrame:
+    """Store how often the log's searches could hold each word, for the smart keyword counts to settle ties by."""
+    phrases = search.searches(page_views(may_mention(read_topic(spark, log), ["keyword"])))
+    dictionary = search.han_dictionary(read_replaced_table(spark, lexicon, LEXICON))
+    return replace_table(word_frequencies(phrases, dictionary), output)
+
+
 def listing_extract_job(spark: SparkSession, pages: str, output: str) -> DataFrame:
     """Extract the table `records`, which is returned, from stored listing pages. Incomplete blocks go to `rejected`."""
     with Scratch(spark) as scratch:

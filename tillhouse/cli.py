@@ -16,7 +16,7 @@ from tillhouse.queries.directory import QUERIES
 from tillhouse.session import build_session
 from tillhouse.sinks.snapshots import replace_table
 from tillhouse.streaming.run import StreamRun
-from tillhouse.warehouse import warehouse_job
+from tillhouse.warehouse import summaries_job, warehouse_job
 
 
 def query_job(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
@@ -36,7 +36,7 @@ def find_jobs() -> dict[str, Callable]:
         for module in pkgutil.iter_modules(package.__path__)
     )
     found = {name: job for module in modules for name, job in vars(module).items() if name.endswith("_job")}
-    jobs = [warehouse_job, query_job, *(found[name] for name in sorted(found))]
+    jobs = [warehouse_job, summaries_job, query_job, *(found[name] for name in sorted(found))]
     return {job.__name__.removesuffix("_job").replace("_", "-"): job for job in jobs}
 
 
@@ -90,6 +90,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--checkpoint", required=True, help="shared folder for the job's progress and state")
             command.add_argument("--interval", help="such as '1 minute'; without it the job catches up and ends")
             command.add_argument("--max-bytes", type=int, help="how much of a backlog of files one micro-batch takes")
+            command.add_argument("--resends", action="store_true", help="the files may repeat a message under its seq")
     return parser
 
 
@@ -102,6 +103,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = build_session(f"tillhouse {given.command}", given.conf, given.time_zone)
-    context = StreamRun(spark, given.checkpoint, given.interval, given.max_bytes) if _is_streaming(given.job) else spark
+    context = spark
+    if _is_streaming(given.job):
+        context = StreamRun(spark, given.checkpoint, given.interval, given.max_bytes, given.resends)
     options = {parameter.name: getattr(given, parameter.name) for parameter in _job_parameters(given.job)}
     given.job(context, **options)

@@ -9,6 +9,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def wide_total(value: Column | str) -> Column:
+    """The `total` of whole numbers from messages, as a decimal that no number of them can overflow."""
+    return total((F.col(value) if isinstance(value, str) else value).cast("decimal(28,0)"))
+
+
 def ratio(part: str, whole: str) -> Column:
     """An unrounded quotient of two columns; null when the divisor is 0."""
     return F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double"))

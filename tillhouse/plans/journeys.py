@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import ratio, total
+from tillhouse.functions.measures import ratio, wide_total
 from tillhouse.functions.times import day_of, day_text
 from tillhouse.operators.graphs import connected_components, page_rank
 from tillhouse.operators.joins import lookup, stack
@@ -32,7 +32,7 @@ def page_sessions(views: DataFrame) -> DataFrame:
         F.min(view).alias("first"),
         F.max(view).alias("last"),
         F.count("*").alias("pv_ct"),
-        total("during_time").alias("dur_sum"),
+        wide_total("during_time").try_cast("bigint").alias("dur_sum"),
     )
     return sessions.select(
         F.col("first.seq").alias("first_seq"),

@@ -6,8 +6,9 @@ good. Whatever its windows, though, a day of it must add up to what the fact giv
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from tillhouse.functions.measures import total
+from tillhouse.functions.measures import total, wide_total
 from tillhouse.functions.times import day_text
 from tillhouse.operators.joins import stack
 from tillhouse.plans.logs import HOME_PAGE, PRODUCT_PAGE, is_event, starts_session
@@ -36,7 +37,7 @@ def daily_view_totals(views: DataFrame) -> DataFrame:
     return views.groupBy(day_text("ts").alias("cur_date")).agg(
         F.count("*").alias("pv_ct"),
         F.count_if(starts_session()).alias("sv_ct"),
-        total("during_time").alias("dur_sum"),
+        wide_total("during_time").alias("dur_sum"),
         F.count_distinct("mid").alias("uv_ct"),
         F.count_distinct(F.when(page == HOME_PAGE, F.col("mid"))).alias("home_uv_ct"),
         F.count_distinct(F.when(page == PRODUCT_PAGE, F.col("mid"))).alias("good_detail_uv_ct"),
@@ -44,6 +45,15 @@ def daily_view_totals(views: DataFrame) -> DataFrame:
     )
 
 
+def summary_totals(name: str, summary: DataFrame) -> DataFrame:
+    """For each day and each numeric `measure` of the summary `name`: the day's `row_ct`, and the measure's `total`."""
+    measures = [column.name for column in summary.schema if isinstance(column.dataType, NumericType)]
+    sums = (total(F.col(measure).cast(_FIGURE)).alias(measure) for measure in measures)
+    days = summary.groupBy("cur_date").agg(F.count("*").alias("row_ct"), *sums)
+    figures = days.unpivot(["cur_date", "row_ct"], measures, "measure", "total")
+    return figures.select(F.lit(name).alias("summary"), "cur_date", "measure", "row_ct", "total")
+
+
 def reconcile(summary: DataFrame, daily_totals: DataFrame) -> DataFrame:
     """For each day and each measure that both have: the summary's sum, the fact's, and whether the two agree.
 

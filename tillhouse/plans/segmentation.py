@@ -6,14 +6,14 @@ with the fewest stray characters, then the one whose words are searched for most
 such as 3.5米 or 500毫升, count as one word.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse import storage
 from tillhouse.functions.text import HAN, OTHER_LETTER_OR_DIGIT, all_matches, longest_term_pattern
 from tillhouse.functions.values import digest
 from tillhouse.operators.joins import lookup, stack
-from tillhouse.operators.matching import scan, single_units, stretches, word_occurrences
+from tillhouse.operators.matching import single_units, stretches, word_occurrences
 from tillhouse.operators.windows import tumble
 from tillhouse.storage import Stage
 
@@ -23,6 +23,8 @@ MEASURE_WORDS = """
     款 代 个 件 只 双 套 台 支 条 张 片 包 袋 盒 瓶 箱 层 人
 """.split()
 
+WORD_FREQUENCIES = "word string, search_ct bigint"
+
 _QUANTITY_LENGTHS = sorted({1 + len(word) for word in MEASURE_WORDS})
 _NUMBER = r"[0-9]+(?:\.[0-9]+)?"
 _QUANTITY = rf"\A{_NUMBER}{longest_term_pattern(MEASURE_WORDS)}\z"
@@ -39,30 +41,49 @@ def _half_width(text: Column) -> Column:
     return F.translate(text, "".join(chr(ord(character) + _FULL_WIDTH_SHIFT) for character in _ASCII), _ASCII)
 
 
-def segment_keywords(phrases: DataFrame, dictionary: DataFrame, stage: Stage = storage.stage) -> DataFrame:
+def word_frequencies(phrases: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each `word` that the phrases could hold, and in `search_ct` how often."""
+    counted = phrases.groupBy(_half_width(F.col("phrase")).alias("phrase")).agg(F.count("*").alias("search_ct"))
+    return _frequencies(_possible_words(_texts(counted), dictionary))
+
+
+def segment_keywords(
+    phrases: DataFrame, dictionary: DataFrame, frequencies: DataFrame | None = None, stage: Stage = storage.stage
+) -> DataFrame:
     """One row per `keyword` of each lower-cased `phrase`. Each distinct phrase is segmented only once.
 
+    `frequencies` settle ties between readings; by default they are the `word_frequencies` of these very phrases.
     Equal rows are first merged into one with their number in `search_ct`, so a flood of copies is not joined.
     """
     normalised = phrases.withColumn("phrase", _half_width(F.col("phrase")))
     searches = stage(normalised.groupBy(*phrases.columns).agg(F.count("*").alias("search_ct")))
     counted = searches.groupBy("phrase").agg(F.sum("search_ct").alias("search_ct"))
-    units = all_matches("phrase", f"(?s){_UNIT}|.")
-    texts = counted.select(digest("phrase").alias("text_id"), units.alias("units"), "search_ct")
-    readings = _best_readings(_with_costs(stage(_possible_words(texts, dictionary))))
+    words = stage(_possible_words(_texts(counted), dictionary))
+    frequencies = _frequencies(words) if frequencies is None else frequencies
+    rarities = frequencies.select("word", (-F.log1p("search_ct")).alias("rarity"))
+    readings = _best_readings(lookup(words, rarities, ["word"]).fillna({"rarity": 0.0}))
     segmented = lookup(searches.withColumn("text_id", digest("phrase")), readings, ["text_id"], "inner")
     tokens = segmented.select(*searches.columns, F.posexplode("keywords").alias("pos", "keyword"))
     return tokens.withColumn("pos", F.col("pos") + 1)
 
 
 def segmented_keyword_counts(
-    phrases: DataFrame, dictionary: DataFrame, size: str = "2 seconds", stage: Stage = storage.stage
+    phrases: DataFrame,
+    dictionary: DataFrame,
+    size: str = "2 seconds",
+    frequencies: DataFrame | None = None,
+    stage: Stage = storage.stage,
 ) -> DataFrame:
     """The occurrences per window of each keyword that `segment_keywords` finds."""
-    keywords = segment_keywords(phrases.select("ts", "phrase"), dictionary, stage)
+    keywords = segment_keywords(phrases.select("ts", "phrase"), dictionary, frequencies, stage)
     return tumble(keywords, "ts", size, ["keyword"], keyword_count=F.sum("search_ct")).drop("edt")
 
 
+def _texts(counted: DataFrame) -> DataFrame:
+    units = all_matches("phrase", f"(?s){_UNIT}|.")
+    return counted.select(digest("phrase").alias("text_id"), units.alias("units"), "search_ct")
+
+
 def _possible_words(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Every stretch of a phrase that could be a word: one unit, a dictionary word or a quantity."""
     starts = texts.select("*", F.posexplode("units").alias("start", "word"))
@@ -73,27 +94,39 @@ def _possible_words(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     return stack(known.withColumn("is_stray", F.lit(False)), units)
 
 
-def _with_costs(words: DataFrame) -> DataFrame:
-    """Add `rarity`, from how many searches could contain the word."""
-    popularity = words.groupBy("word").agg((-F.log1p(F.sum("search_ct"))).alias("rarity"))
-    return lookup(words, popularity, ["word"])
+def _frequencies(words: DataFrame) -> DataFrame:
+    return words.groupBy("word").agg(F.sum("search_ct").alias("search_ct"))
 
 
 def _best_readings(words: DataFrame) -> DataFrame:
-    """The cheapest way through each phrase, found from its end backwards, as the array `keywords`."""
-    option = F.struct("start", "length", "word", F.col("is_stray").cast("int").alias("strays"), "rarity")
-    starts = words.groupBy("text_id", "start").agg(F.collect_list(option).alias("options"))
+    """The cheapest way through each phrase, as the array `keywords`.
+
+    A phrase falls into pieces wherever no word spans the gap, and each piece is solved on its own.
+    """
+    keyword = F.when(F.col("word").rlike(_UNIT), F.col("word")).otherwise("").alias("word")
+    option = F.struct("length", keyword, F.col("is_stray").cast("int").alias("strays"), "rarity")
+    starts = words.groupBy("text_id", "start").agg(F.collect_list(option).alias("options"), F.max("length").alias("reach"))
+    along = Window.partitionBy("text_id").orderBy("start")
+    spanned_to = F.max(F.col("start") + F.col("reach")).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    opened = starts.withColumn("opens", F.coalesce(spanned_to, F.lit(0)) <= F.col("start"))
+    pieces = opened.withColumn("piece", F.count_if("opens").over(along)).groupBy("text_id", "piece")
     backwards = F.sort_array(F.collect_list(F.struct("start", "options")), asc=False)["options"]
-    step_type = "struct<word_ct int, strays int, rarity double, start int, length int, word string>"
+    solved = pieces.agg(backwards.alias("backwards"), F.max("reach").alias("reach")).withColumn("reading", _cheapest())
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "reading")))["reading"]
+    return solved.groupBy("text_id").agg(F.array_remove(F.split(F.array_join(in_order, ""), " "), "").alias("keywords"))
+
+
+def _cheapest() -> Column:
+    """A piece's best words, each followed by a space. Only the best readings within `reach` are carried backwards."""
+    reading_type = "struct<word_ct int, strays int, rarity double, length int, words string>"
 
     def best_from(later: Column, options: Column) -> Column:
         def continued(word: Column) -> Column:
             rest = later[word["length"] - 1]
             cost = rest["word_ct"] + 1, rest["strays"] + word["strays"], rest["rarity"] + word["rarity"]
-            return F.struct(*cost, word["start"], word["length"], word["word"]).cast(step_type)
+            return F.struct(*cost, word["length"], F.concat(word["word"], F.lit(" "), rest["words"])).cast(reading_type)
 
-        return F.array_prepend(later, F.array_min(F.transform(options, continued)))
+        return F.slice(F.array_prepend(later, F.array_min(F.transform(options, continued))), 1, F.col("reach"))
 
-    at_end = F.array(F.struct(*map(F.lit, (0, 0, 0.0, -1, 0, ""))).cast(step_type))
-    reading = scan(F.aggregate(backwards, at_end, best_from))
-    return starts.groupBy("text_id").agg(F.filter(reading, lambda word: word.rlike(_UNIT)).alias("keywords"))
+    at_end = F.array(F.struct(*map(F.lit, (0, 0, 0.0, 0, ""))).cast(reading_type))
+    return F.aggregate("backwards", at_end, best_from)[0]["words"]

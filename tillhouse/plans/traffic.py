@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import ratio, total
+from tillhouse.functions.measures import ratio, total, wide_total
 from tillhouse.functions.times import day_of, day_text
 from tillhouse.operators.joins import stack
 from tillhouse.operators.keyed import daily_first
@@ -39,10 +39,15 @@ def traffic_counts(views: DataFrame, first_views: DataFrame, size: str = "10 sec
         uv_ct=F.count_if("is_visitor"),
         sv_ct=F.count_if("is_start"),
         pv_ct=F.count_if("is_view"),
-        dur_sum=total("during_time"),
+        dur_total=wide_total("during_time"),
     )
 
 
+def with_dwell_time(counts: DataFrame) -> DataFrame:
+    """Add `dur_sum` to `traffic_counts`: their `dur_total`, or null while an absurd message makes that too large."""
+    return counts.withColumn("dur_sum", F.col("dur_total").try_cast("bigint"))
+
+
 def page_window_counts(views: DataFrame, size: str = "10 seconds", delay: str | None = None) -> DataFrame:
     """Views and distinct devices per window and page. On a stream, a window closes `delay` after its end.
 
@@ -104,7 +109,7 @@ def traffic_daily_summary(records: DataFrame) -> DataFrame:
         F.count_distinct(F.when(is_view, F.col("mid"))).alias("device_ct"),
         F.count_if(is_view & starts_session()).alias("sv_ct"),
         F.count_if(is_view).alias("pv_ct"),
-        total(F.when(is_view, F.col("during_time"))).alias("dur_sum"),
+        wide_total(F.when(is_view, F.col("during_time"))).try_cast("bigint").alias("dur_sum"),
         F.count_if(~is_view).alias("start_ct"),
         F.count_if(F.col("err").isNotNull()).alias("err_ct"),
         total(F.when(is_view, F.array_size("displays"))).alias("display_ct"),

@@ -49,10 +49,13 @@ def comment_moderation(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.comment_moderation_job(work.new_run(), wide, lexicon, work.new_output()).read()
 
 
-def approx_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def approx_event_dedup(
+    spark: SparkSession, folder: str, expected_events: int = 1_000_000, error_rate: float = 0.01
+) -> DataFrame:
     """The first row of each widened comment event, as a job that remembers only fingerprints passes them on."""
     work = Workspace(spark, folder)
-    return jobs.approx_event_dedup_job(work.new_run(), _wide_comments(work), work.new_output()).read()
+    locations = _wide_comments(work), work.new_output()
+    return jobs.approx_event_dedup_job(work.new_run(), *locations, expected_events, error_rate).read()
 
 
 def user_blacklist(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tillhouse.batch.tables import bucket_layout_job, listing_extract_job
 from tillhouse.functions.payloads import FIELDS, fields_text
 from tillhouse.operators.joins import stack
 from tillhouse.queries.workspace import Workspace
-from tillhouse.sinks.files import read_day_archive
+from tillhouse.sinks.archive import read_day_archive
 from tillhouse.sources.changes import cdc_row_image, read_changes, read_envelopes, row_key
 from tillhouse.sources.topics import position_at, read_topic
 from tillhouse.streaming import changelog, ingest
@@ -50,6 +50,15 @@ def redelivery_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return changes.select("seq", "source_table", "op", row_key().alias("row_key"), "ts_ms")
 
 
+def change_money_decoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Every money field of every change, with the form in which it came and the amount that was passed on."""
+    work = Workspace(spark, folder)
+    decoded = work.new_output()
+    ingest.change_money_decoding_job(work.new_run(), work.path("db_changes"), decoded)
+    fields = read_topic(spark, decoded).selectExpr("seq", "subject AS source_table", "inline(money)")
+    return fields.select("seq", "side", "field_name", "source_table", "wire_form", "amount")
+
+
 def change_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every change message, read back from the clean table and the quarantine."""
     work = Workspace(spark, folder)

@@ -37,7 +37,7 @@ def cart_daily_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     work = Workspace(spark, folder)
     database = work.new_database()
     carts.cart_daily_snapshot_job(work.new_run(), work.path("db_changes"), work.new_output(), database.name)
-    return database.table(carts.SNAPSHOT_TABLE).drop("stamps")
+    return database.table(carts.SNAPSHOT_TABLE).drop(*carts.SNAPSHOT_HELPERS)
 
 
 def cart_partition_scan(

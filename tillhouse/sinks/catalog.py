@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +24,11 @@ def catalog_name(name: str) -> str:
     return f"t_{re.sub('[^a-z0-9]+', '_', name.lower())[:64]}_{hashlib.sha256(name.encode()).hexdigest()[:16]}"
 
 
+def partition_values(path: str) -> str:
+    """`a/b` for the partition `x=a/y=b`."""
+    return "/".join(level.partition("=")[2] for level in path.split("/"))
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -60,9 +65,9 @@ class Database:
         """Make this session notice the table's new files."""
         self.spark.catalog.refreshTable(self.full_name(table))
 
-    def create_table(self, table: str, schema: StructType, path: str, partition_by: str | None = None) -> None:
+    def create_table(self, table: str, schema: StructType, path: str, partition_by: Sequence[str] = ()) -> None:
         """Register the Parquet files under `path` with a declared schema, unless the table exists."""
-        shape = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else _AT_ANY_DEPTH
+        shape = f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})" if partition_by else _AT_ANY_DEPTH
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({schema.toDDL()}) "
             f"USING parquet {shape} LOCATION {self._location(path)}"
@@ -88,13 +93,14 @@ class Database:
     def drop_view(self, view: str) -> None:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.full_name(view)}")
 
-    def point_partitions(self, table: str, column: str, locations: Mapping[str, str]) -> None:
-        """Make each partition read from its new folder, adding the partitions that are missing."""
+    def point_partitions(self, table: str, columns: Sequence[str], locations: Mapping[str, str]) -> None:
+        """Make each partition, named by its `partition_values`, read from its new folder. Missing ones are added."""
         name = self.full_name(table)
-        known = {row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        known = {partition_values(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
         added = []
         for value, path in locations.items():
-            partition = f"PARTITION ({_identifier(column)} = {_literal(value)})"
+            levels = (f"{_identifier(column)} = {_literal(text)}" for column, text in zip(columns, value.split("/")))
+            partition = f"PARTITION ({', '.join(levels)})"
             if value in known:
                 self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {self._location(path)}")
             else:

@@ -5,23 +5,16 @@ and a job that repeats a commit after a failure finds it there and moves on. Lik
 checkpoints, this needs one writer per folder and a file system that renames atomically.
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from tillhouse.storage import Location, Scratch
+from tillhouse.storage import WITHOUT_SUCCESS_FILE, Location, Scratch
 
 # What a job writes before its first micro-batch, which is commit 1.
 INITIAL_LOAD = 0
 
-# How many folders of about one size are compacted into one.
-COMPACT_AT = 8
-
-# A folder of up to this size is cheap to rewrite, however little is merged into it.
-SMALL_PART_BYTES = 256 * 1024 * 1024
-
 _PREFIX = "commit="
 
 
@@ -39,29 +32,27 @@ def commit(writer: DataFrameWriter, folder: Location, commit_id: int) -> Locatio
     """Publish what `writer` writes as one commit of `folder`, unless that commit is already there."""
     target = commit_folder(folder, commit_id)
     if not target.exists():
-        _publish(writer, folder, target)
+        with Scratch(folder.spark, folder.path) as scratch:
+            draft = scratch / "draft"
+            writer.options(**WITHOUT_SUCCESS_FILE).save(draft.path)
+            draft.publish_as(target)
     return target
 
 
-def commit_each(writer: DataFrameWriter, column: str, folder: Location, commit_id: int) -> None:
-    """Publish one commit in the subfolder `column=VALUE` for each value, from a single Spark job.
+def commit_each(writer: DataFrameWriter, columns: Sequence[str], folder: Location, commit_id: int) -> list[str]:
+    """Publish one commit in each partition `column=VALUE/...`, from a single Spark job, and return those partitions.
 
     Repeating it after a failure publishes just the missing commits.
     """
     with Scratch(folder.spark, folder.path) as scratch:
         draft = scratch / "draft"
-        writer.partitionBy(column).save(draft.path)
-        for part in draft.names():
-            target = commit_folder(folder / part, commit_id)
+        writer.options(**WITHOUT_SUCCESS_FILE).partitionBy(*columns).save(draft.path)
+        partitions = draft.glob("/".join(f"{column}=*" for column in columns))
+        for partition in partitions:
+            target = commit_folder(folder / partition, commit_id)
             if not target.exists():
-                (draft / part).publish_as(target)
-
-
-def _publish(writer: DataFrameWriter, folder: Location, target: Location) -> None:
-    with Scratch(folder.spark, folder.path) as scratch:
-        draft = scratch / "draft"
-        writer.save(draft.path)
-        draft.publish_as(target)
+                (draft / partition).publish_as(target)
+    return partitions
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -78,85 +69,3 @@ def read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str])
     if not paths:
         return spark.range(0).selectExpr(*(_cast("NULL", column) for column in schema))
     return spark.read.schema(schema).parquet(*paths)
-
-
-class Part(NamedTuple):
-    """A folder that stands for the commits `first` to `last`, after `level` compactions."""
-
-    first: int
-    last: int
-    level: int
-    path: str
-
-
-class AppendTable:
-    """A Parquet table that grows by one commit per micro-batch, and compacts its small files as it goes.
-
-    Every file is sorted by `sort_by`, so that lookups can skip most of it. Whenever `COMPACT_AT` parts of one
-    level have gathered, they are passed through `reduce` and written as one. Readers therefore open few folders
-    however long the job has run, and a row is rewritten only a logarithmic number of times. The commits stay,
-    as the table's changelog.
-    """
-
-    def __init__(
-        self,
-        folder: Location,
-        schema: StructType,
-        sort_by: Sequence[str],
-        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ):
-        self.folder = folder
-        self.schema = schema
-        self._sort_by = sort_by
-        self._reduce = reduce
-        self._compacted = folder / "_compacted"
-
-    def append(self, rows: DataFrame, commit_id: int) -> None:
-        """Add `rows` as one commit. Repeating a commit changes nothing."""
-        in_order = rows.select(*self.schema.names).sortWithinPartitions(*self._sort_by)
-        commit(in_order.write.format("parquet"), self.folder, commit_id)
-        self.compact(before=commit_id)
-
-    def parts(self, before: int | None = None) -> list[Part]:
-        """The fewest folders that hold all commits, or all those numbered below `before`."""
-        found = [Part(n, n, 0, commit_folder(self.folder, n).path) for n in commit_ids(self.folder)]
-        found += [Part(*map(int, name.split("-")), (self._compacted / name).path) for name in self._compacted.names()]
-        chosen: list[Part] = []
-        for part in sorted(found, key=lambda part: (part.first, -part.last)):
-            if (before is None or part.last < before) and (not chosen or part.first > chosen[-1].last):
-                chosen.append(part)
-        return chosen
-
-    def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
-        """The rows of the given parts; by default, of the whole table."""
-        parts = self.parts() if parts is None else parts
-        return read_folders(self.folder.spark, self.schema, [part.path for part in parts])
-
-    def read_before(self, commit_id: int) -> DataFrame | None:
-        """The rows of earlier commits; None if there are no such commits."""
-        parts = self.parts(before=commit_id)
-        return self.read(parts) if parts else None
-
-    def read_commit(self, commit_id: int) -> DataFrame:
-        """The rows that one commit added."""
-        return read_folders(self.folder.spark, self.schema, [commit_folder(self.folder, commit_id).path])
-
-    def compact(self, before: int) -> None:
-        """Compact commits below `before`. The newest stays apart, since its micro-batch may yet be repeated."""
-        while True:
-            newest = self._without_bulk(self.parts(before))[-COMPACT_AT:]
-            if len(newest) < COMPACT_AT or newest[0].level > newest[-1].level:
-                return
-            rows = self._reduce(self.read(newest))
-            rows = rows.repartitionByRange(*self._sort_by).sortWithinPartitions(*self._sort_by)
-            name = f"{newest[0].first}-{newest[-1].last}-{newest[-1].level + 1}"
-            _publish(rows.write.format("parquet"), self.folder, self._compacted / name)
-
-    def _without_bulk(self, parts: list[Part]) -> list[Part]:
-        """Leave out old parts that outweigh all later ones. Rewriting a first load of years would stall the job."""
-        if len(parts) < COMPACT_AT:
-            return parts
-        sizes = [Location(self.folder.spark, part.path).byte_count() for part in parts]
-        while parts and sizes[0] > max(sum(sizes[1:]), SMALL_PART_BYTES):
-            parts, sizes = parts[1:], sizes[1:]
-        return parts

@@ -2,6 +2,7 @@
 
 Source tables gain and lose columns, so a dimension is stored as cells: one row per row key and column,
 stamped with the change that wrote it. Writing only ever appends cells, and reading picks the newest.
+Cells are partitioned and sorted by row key, so a lookup reads only the rows that it asks for.
 """
 
 import json
@@ -13,23 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.values import translated
-from tillhouse.operators.keyed import latest
+from tillhouse.operators.key_ranges import key_partition
+from tillhouse.operators.keyed import EVENT_ORDER, latest
+from tillhouse.sinks.appends import PARTITION, AppendTable, sorted_writer
 from tillhouse.sinks.catalog import Database, catalog_name
-from tillhouse.sinks.commits import AppendTable, commit_each, conform, read_folders
+from tillhouse.sinks.commits import commit_each, conform, read_folders
 from tillhouse.storage import Location
 
 CELL = "sink_table string, row_key string, column_name string, cell_value string, ts_ms bigint, seq bigint"
 CELL_KEY = ("sink_table", "row_key", "column_name")
 
 # A cell without a name marks a delete, and hides every older cell of its row. This is SQL so that
-# catalog views and `dim_upsert` share one definition. The window sees one row per column of a row.
+# catalog views and `dim_upsert` share one definition. A commit holds a cell once, so one shuffle by row is enough.
 _CURRENT_CELLS = """
     SELECT sink_table, row_key, column_name, cell.cell_value
     FROM (
         SELECT *, max(IF(column_name IS NULL, cell, NULL)) OVER (PARTITION BY sink_table, row_key) AS deletion
         FROM (
             SELECT sink_table, row_key, column_name, max(struct(ts_ms, seq, cell_value)) AS cell
-            FROM {cells}
+            FROM (SELECT * FROM {cells} DISTRIBUTE BY sink_table, row_key)
             GROUP BY sink_table, row_key, column_name
         )
     )
@@ -90,25 +93,34 @@ class DimensionStore:
         sinks = self.sinks(before=commit_id + 1)
         folders = {name: _folder_name(name, sink) for name, sink in sinks.items()}
         placed = latest(cells, CELL_KEY).withColumn("table", translated(F.col("sink_table"), folders))
-        commit_each(placed.dropna(subset=["table"]).write.format("parquet"), "table", self.folder, commit_id)
+        placed = placed.dropna(subset=["table"]).withColumn(PARTITION, key_partition("row_key"))
+        levels = ["table", PARTITION]
+        written = commit_each(sorted_writer(placed, [*levels, "row_key"]), levels, self.folder, commit_id)
         for name, sink in sinks.items():
-            self._stored(name, sink).compact(before=commit_id)
-
-    def written_cells(self, only: str | None = None, before: int | None = None) -> DataFrame:
-        """The stamped cells of all tables or of one, now or before a commit."""
-        tables = (self._stored(name, sink) for name, sink in self.sinks(before).items() if only in (None, name))
-        paths = [part.path for table in tables for part in table.parts(before)]
-        return read_folders(self.folder.spark, self.schema, paths)
-
-    def cells(self, only: str | None = None) -> DataFrame:
-        """The cells in force in all tables, or in one."""
-        return dim_upsert(self.written_cells(only))
-
-    def table(self, name: str, schema: StructType) -> DataFrame:
-        """One table as plain rows. The first column of `schema` is the row key, and a missing cell is null."""
+            prefix = f"table={folders[name]}/"
+            if partitions := [path.removeprefix(prefix) for path in written if path.startswith(prefix)]:
+                self._stored(name, sink).complete(commit_id, partitions)
+
+    def written_cells(self, name: str, row_keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The stamped cells of one table, or of the rows in the one column of `row_keys`, now or before a commit."""
+        keys = None if row_keys is None else row_keys.toDF("row_key")
+        return self._stored(name, self.sinks(before)[name]).read(keys, before)
+
+    def committed_cells(self, name: str, commit_id: int) -> DataFrame:
+        """The cells that one commit wrote to a table."""
+        return self._stored(name, self.sinks(commit_id + 1)[name]).read_commit(commit_id)
+
+    def cells(self) -> DataFrame:
+        """The cells in force in all tables."""
+        partitions = (paths for table in self.sinks().items() for paths in self._stored(*table).folders().values())
+        return dim_upsert(read_folders(self.folder.spark, self.schema, [path for paths in partitions for path in paths]))
+
+    def table(self, name: str, schema: StructType, row_keys: DataFrame | None = None) -> DataFrame:
+        """One table, or some of its rows, as plain rows. `schema` starts with the row key; a missing cell is null."""
         key, *others = schema.names
         cells = (F.max(F.when(F.col("column_name") == other, F.col("cell_value"))).alias(other) for other in others)
-        return conform(self.cells(name).groupBy(F.col("row_key").alias(key)).agg(*cells), schema)
+        rows = dim_upsert(self.written_cells(name, row_keys)).groupBy("sink_table", F.col("row_key").alias(key))
+        return conform(rows.agg(*cells), schema)
 
     def register(self, database: Database, since: int | None = None) -> None:
         """Offer each table as a view of `row_key` and the map `cells`, unless the database lists it already.
@@ -128,7 +140,7 @@ class DimensionStore:
 
     def _stored(self, name: str, sink: Sink) -> AppendTable:
         folder = self.folder / f"table={_folder_name(name, sink)}"
-        return AppendTable(folder, self.schema, CELL_KEY, lambda cells: latest(cells, CELL_KEY))
+        return AppendTable(folder, self.schema, ["row_key"], CELL_KEY, EVENT_ORDER)
 
 
 def _folder_name(name: str, sink: Sink) -> str:

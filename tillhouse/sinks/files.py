@@ -1,37 +1,12 @@
-"""File layouts for raw data: text by day, and Parquet by hash bucket."""
+"""Parquet tables laid out by hash bucket."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.buckets import bucket_name
-from tillhouse.sinks.commits import commit_each, read_folders
 from tillhouse.sinks.snapshots import replace_table
-from tillhouse.storage import Location
-
-ARCHIVE_FILE_BYTES = 128 * 1024 * 1024
-
-
-def day_partitioned_sink(lines: DataFrame, path: str, commit_id: int, file_bytes: int = ARCHIVE_FILE_BYTES) -> None:
-    """Append `lines` (`seq`, `day`, `payload`) as UTF-8 text under `day=VALUE`, about `file_bytes` to a file.
-
-    Spark limits files by lines, not by bytes. So each day's lines are mixed, which makes any long
-    stretch of them about as wide as the day's average, and the limit is set for the widest day.
-    """
-    widths = lines.groupBy("day").agg(F.avg(F.octet_length("payload") + 1).alias("line_bytes"))
-    widest = widths.agg(F.max("line_bytes")).first()[0] or 1
-    mixed = lines.hint("rebalance", "day").sortWithinPartitions("day", F.xxhash64("seq")).select("day", "payload")
-    writer = mixed.write.format("text").option("maxRecordsPerFile", max(1, int(file_bytes / widest)))
-    commit_each(writer, "day", Location(lines.sparkSession, path), commit_id)
-
-
-def read_day_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archived lines as `day` and `payload`."""
-    if not Location(spark, path).names():
-        return read_folders(spark, StructType.fromDDL("day string, payload string"), [])
-    return spark.read.schema("payload string, day string, commit bigint").text(path).select("day", "payload")
 
 
 def bucket_layout(rows: DataFrame, path: str, key: str, buckets: int = 128, hot_keys: Sequence[str] = ()) -> DataFrame:

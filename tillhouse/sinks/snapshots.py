@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.session import run_together
+from tillhouse.sinks.catalog import partition_values
 from tillhouse.sinks.commits import commit, commit_each, commit_folder, commit_ids, conform, read_folders
 from tillhouse.storage import Location
 
@@ -39,18 +40,23 @@ def read_replaced_table(spark: SparkSession, path: str, schema: str | None = Non
 
 
 class DayTable:
-    """A table with one folder per day, in which a write replaces just the days that it touches."""
+    """A table with one folder per day, in which a write replaces just the days that it touches.
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, day_column: str):
+    Further `partition_by` columns cut each day into parts, which are then replaced one by one. Where the methods
+    take or return days, such a part goes by its values joined with slashes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, *partition_by: str):
         self.folder = Location(spark, path)
         self.schema = StructType.fromDDL(columns)
-        self.day_column = day_column
+        self.partition_by = partition_by
 
     def _day_folder(self, day: str) -> Location:
-        return self.folder / f"{self.day_column}={day}"
+        return self.folder / "/".join(map("=".join, zip(self.partition_by, day.split("/"), strict=True)))
 
     def _days(self) -> list[str]:
-        return [name.partition("=")[2] for name in self.folder.names()]
+        paths = self.folder.glob("/".join(f"{column}=*" for column in self.partition_by))
+        return [partition_values(path) for path in paths]
 
     def next_commit_id(self) -> int:
         """The number under which a batch job writes next."""
@@ -76,7 +82,7 @@ class DayTable:
     def replace_days(self, rows: DataFrame, commit_id: int, days: Iterable[str] = ()) -> None:
         """Replace every day that occurs in `rows`. Those of `days` that do not occur become empty."""
         # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-        writer = conform(rows, self.schema).hint("rebalance", self.day_column).write.format("parquet")
-        commit_each(writer, self.day_column, self.folder, commit_id)
+        writer = conform(rows, self.schema).hint("rebalance", *self.partition_by).write.format("parquet")
+        commit_each(writer, self.partition_by, self.folder, commit_id)
         for day in self.locations(days):
             commit_folder(self._day_folder(day), commit_id).create()

@@ -1,7 +1,7 @@
 """Appending messages to topics.
 
 Folders receive each commit exactly once. Kafka receives it at least once: a micro-batch that is
-repeated after a failure is sent again.
+repeated after a failure is sent again, and the jobs that read it drop the resent messages.
 """
 
 from collections.abc import Sequence
@@ -31,24 +31,25 @@ def create_topic(spark: SparkSession, location: str, typed_columns: str | None =
         (folder / COLUMNS_FILE).write_text(typed_columns)
 
 
-def topic_sink(messages: DataFrame, location: str, commit_id: int) -> None:
-    """Append messages (`seq`, `payload`, and perhaps `key` and `subject`) to one topic."""
+def topic_sink(messages: DataFrame, location: str, commit_id: int, typed_columns: Sequence[str] = ()) -> None:
+    """Append messages (`seq`, `payload`, and perhaps `key` and `subject`) to one topic.
+
+    A folder also gets the `typed_columns`; Kafka gets only the key and the payload.
+    """
     if kafka := kafka_topic(location):
         _send(messages.withColumn("topic", F.lit(kafka.name)), kafka)
     else:
-        commit(_completed(messages).write.format("parquet"), Location(messages.sparkSession, location), commit_id)
+        writer = _completed(messages, *typed_columns).write.format("parquet")
+        commit(writer, Location(messages.sparkSession, location), commit_id)
 
 
 def routed_sink(messages: DataFrame, location: str, commit_id: int, typed_columns: Sequence[str] = ()) -> None:
-    """Append each message to the topic under `location` that its `topic` column names, in one pass.
-
-    Folders also get the `typed_columns`; Kafka gets only the payload.
-    """
+    """Append each message to the topic under `location` that its `topic` column names, in one pass."""
     if kafka := kafka_topic(location):
         _send(messages.withColumn("topic", F.concat(F.lit(kafka.name), "topic")), kafka)
     else:
         writer = _completed(messages, "topic", *typed_columns).write.format("parquet")
-        commit_each(writer, "topic", Location(messages.sparkSession, location), commit_id)
+        commit_each(writer, ["topic"], Location(messages.sparkSession, location), commit_id)
 
 
 def routed_topic(location: str, name: str) -> str:

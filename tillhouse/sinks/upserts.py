@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import fetch
 from tillhouse.operators.keyed import latest
-from tillhouse.sinks.commits import AppendTable, conform
+from tillhouse.sinks.appends import AppendTable
+from tillhouse.sinks.commits import conform
 from tillhouse.storage import Location
 
 _BOOKKEEPING = "commit_id bigint, is_tombstone boolean"
@@ -28,7 +28,7 @@ class Layout:
     """What a keyed table holds.
 
     columns: the schema, as DDL.
-    key: identifies a row, null equalling null. Lookups skip files by its first column.
+    key: identifies a row, null equalling null. The table is partitioned by ranges of its first column.
     version: decides between rows of one key, whenever they were written. Without it the last write wins.
     keeps_versions: superseded versions stay in the changelog, for readers that need them all.
     served: a SQL condition; rows that fail it are remembered, but `read` leaves them out.
@@ -61,7 +61,9 @@ class UpsertTable:
         self.layout = layout
         self.schema = StructType.fromDDL(layout.columns)
         entry_schema = StructType.fromDDL(layout.changelog_columns)
-        self._entries = AppendTable(Location(spark, path), entry_schema, layout.key, self._drop_superseded)
+        self._precedence = (*layout.version, "commit_id")
+        unique = (*layout.key, *layout.version) if layout.keeps_versions else layout.key
+        self._entries = AppendTable(Location(spark, path), entry_schema, layout.key, unique, self._precedence)
         self._layout_file = Location(spark, path) / _LAYOUT_FILE
 
     @classmethod
@@ -93,7 +95,7 @@ class UpsertTable:
 
     def has_commits(self, before: int) -> bool:
         """Whether anything was committed before the given commit."""
-        return bool(self._entries.parts(before))
+        return self._entries.has_commits(before)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows as the table serves them: all, or those that match `keys`."""
@@ -102,26 +104,22 @@ class UpsertTable:
     def rows(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The stored rows, helpers included.
 
-        With `keys`, which holds some of the key columns, only the matching ones. With `before`, as
-        they stood before that commit.
+        With `keys`, which holds the first key column and perhaps others, only the matching ones. With
+        `before`, as they stood before that commit.
         """
-        parts = self._entries.parts(before)
-        entries = self._entries.read(parts)
-        if keys is not None:
-            entries = fetch(entries, keys)
-        if len(parts) > 1 or self.layout.keeps_versions:
-            entries = latest(entries, self.layout.key, (*self.layout.version, "commit_id"))
+        if keys is None:
+            folders = self._entries.folders(before=before)
+            entries, may_repeat = self._entries.scan(folders), any(len(paths) > 1 for paths in folders.values())
+        else:
+            entries, may_repeat = self._entries.read(keys, before), True
+        if may_repeat or self.layout.keeps_versions:
+            entries = latest(entries, self.layout.key, self._precedence)
         return entries.where(~F.col("is_tombstone")).select(*self.schema.names)
 
-    def changelog(self, before: int | None = None) -> DataFrame:
-        """The written rows that readers choose from, superseded ones included. See `written_rows`."""
-        return written_rows(self._entries.read(self._entries.parts(before)))
+    def changelog(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The written rows that `rows` chooses from, superseded ones included. See `written_rows`."""
+        return written_rows(self._entries.read(keys, before))
 
     def committed(self, commit_id: int) -> DataFrame:
         """The rows that one commit wrote. See `written_rows`."""
         return written_rows(self._entries.read_commit(commit_id))
-
-    def _drop_superseded(self, entries: DataFrame) -> DataFrame:
-        if self.layout.keeps_versions:
-            return latest(entries, (*self.layout.key, *self.layout.version), ["commit_id"])
-        return latest(entries, self.layout.key, (*self.layout.version, "commit_id"))

@@ -89,30 +89,36 @@ def validate_changes(messages: DataFrame, envelope: str = WHOLE_ENVELOPE, strict
     return typed.withColumn("verdict", F.expr(_VERDICT)).drop("body")
 
 
-def _valid_changes(messages: DataFrame, tables: Sequence[str] | None, envelope: str, strict: bool) -> DataFrame:
+def _valid_changes(
+    messages: DataFrame, tables: Sequence[str] | None, envelope: str, strict: bool, kept: Sequence[str] = ()
+) -> DataFrame:
     if tables is not None and not strict:
         messages = may_be_about(messages, tables)
-    validated = validate_changes(messages.select("seq", "payload"), envelope, strict)
+    validated = validate_changes(messages.select("seq", "payload", *kept), envelope, strict)
     changes = validated.where("verdict = 'ok'").drop("verdict")
     return changes if tables is None else changes.where(F.col("source_table").isin(*tables))
 
 
 def read_changes(
-    messages: DataFrame, tables: Sequence[str] | None = None, fields: Sequence[str] | None = None, strict: bool = False
+    messages: DataFrame,
+    tables: Sequence[str] | None = None,
+    fields: Sequence[str] | None = None,
+    strict: bool = False,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
-    """The changes among `messages`, of all tables or only of `tables`, each still with its `payload`.
+    """The changes among `messages`, of all tables or only of `tables`, each with its `payload` and the columns `kept`.
 
     The images are maps of text, so that fields nobody declared survive. Given `fields`, they are structs of
     just those and the `KEY_FIELDS`, which cost much less to parse. When `strict`, a message that is no
     JSON object fails the job instead of being skipped.
     """
     image = FIELDS if fields is None else _text_struct([*KEY_FIELDS, *fields])
-    return _valid_changes(messages, tables, _envelope(image, image), strict).withColumn("image", cdc_row_image())
+    return _valid_changes(messages, tables, _envelope(image, image), strict, kept).withColumn("image", cdc_row_image())
 
 
 def read_envelopes(messages: DataFrame) -> DataFrame:
     """The changes with only the keys of their images, for jobs that pass payloads on without looking inside."""
-    return read_changes(messages, fields=())
+    return read_changes(messages, fields=(), kept=["key"])
 
 
 def read_writes(messages: DataFrame, tables: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.joins import stack
 from tillhouse.operators.keyed import partial_update, stamp_fields
 from tillhouse.sinks.dimensions import DimensionStore
-from tillhouse.sources.tables import SCHEMAS, TableFolder
+from tillhouse.sources.tables import SCHEMAS, TableFolder, dim_scan
 from tillhouse.storage import Location
 
 # One folder, or several to try in turn. Each holds stored tables, or is the output of the dimension sync.
@@ -19,8 +19,8 @@ _CATEGORIES = "dim_base_category"
 _CATEGORY_LEVELS = (1, 2, 3)
 
 
-def read_dimension(spark: SparkSession, dimensions: Dimensions, name: str) -> DataFrame:
-    """A dimension as it is now, from the first folder that has it.
+def read_dimension(spark: SparkSession, dimensions: Dimensions, name: str, ids: DataFrame | None = None) -> DataFrame:
+    """A dimension as it is now, from the first folder that has it: all of it, or the rows with an `id` in `ids`.
 
     Streaming jobs call this in every micro-batch, so they see later changes without a restart.
     """
@@ -29,16 +29,21 @@ def read_dimension(spark: SparkSession, dimensions: Dimensions, name: str) -> Da
     for folder in folders:
         stored, synced = TableFolder(spark, folder), DimensionStore(spark, folder)
         if Location(spark, stored.path(name)).exists():
-            return _merge_categories([*synced_levels, stored.table(name)]) if synced_levels else stored.table(name)
+            table = _merge_categories([*synced_levels, stored.table(name)]) if synced_levels else stored.table(name)
+            return _only(table, ids)
         if name in synced.sinks():
-            return synced.table(name, StructType.fromDDL(SCHEMAS[name]))
+            return synced.table(name, StructType.fromDDL(SCHEMAS[name]), ids)
         if name == _CATEGORIES:
             synced_levels += _category_levels(synced)
     if synced_levels:
-        return _merge_categories(synced_levels)
+        return _only(_merge_categories(synced_levels), ids)
     raise FileNotFoundError(f"no dimension {name} in {', '.join(folders)}")
 
 
+def _only(table: DataFrame, ids: DataFrame | None) -> DataFrame:
+    return table if ids is None else dim_scan(table, ids)
+
+
 def _category_levels(synced: DimensionStore) -> list[DataFrame]:
     """The shop keeps a table per category level, and so does the sync. These are their rows as rows of one tree."""
 

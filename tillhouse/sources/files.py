@@ -1,19 +1,27 @@
 """Folders of text files: app logs that keep arriving, and word lists."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.topics import ANY_FILE_AGE
 from tillhouse.storage import Location
 
+logger = logging.getLogger(__name__)
+
 
 def log_file_ingest(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
     """A stream of the lines of each file that appears in `folder`. Files must be complete when they appear.
 
     Besides `file_name` and `payload`, a line has `split`: the stretch of its file that one task reads.
+    A name that starts with `_` or `.` marks a file as still being written.
     """
-    # Collectors can be down for weeks, and by default Spark ignores files a week older than the newest.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    hidden = [name for name in Location(spark, folder).glob("[_.]*") if not name.endswith(("_SUCCESS", ".crc"))]
+    if hidden:
+        logger.warning("%d files in %s are skipped until they are renamed, such as %s", len(hidden), folder, hidden[0])
+    reader = spark.readStream.options(**ANY_FILE_AGE)
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     # Spark reports the name as it stands in a URI, where a plus is not a space.
@@ -35,7 +43,7 @@ def number_lines(lines: DataFrame, first: int) -> DataFrame:
     before = F.sum("line_ct").over(Window.orderBy("file_name", "split")) - F.col("line_ct")
     shifts = splits.select("file_name", "split", (before + first - F.col("first_id")).alias("shift"))
     numbered = lookup(lines, shifts, ["file_name", "split"])
-    return numbered.select((F.col("line_id") + F.col("shift")).alias("seq"), "file_name", "payload")
+    return numbered.withColumn("seq", F.col("line_id") + F.col("shift")).drop("line_id", "shift", "split")
 
 
 def read_word_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,15 +46,18 @@ def _with_typed_fields(sections: DataFrame) -> DataFrame:
     return sections.withColumns({"ts": epoch_millis(F.col("ts")), **typed_fields()})
 
 
-def log_lines(messages: DataFrame, schema: str = KNOWN_FIELDS) -> DataFrame:
-    """Every raw message with its sections, their known fields as typed columns, and the flag `is_record`."""
-    sections = json_table(messages.select("seq", "payload"), schema).select("seq", "payload", "body.*")
+def log_lines(messages: DataFrame, schema: str = KNOWN_FIELDS, *kept: str) -> DataFrame:
+    """Every raw message with its sections, their known fields as typed columns, and the flag `is_record`.
+
+    Of the message's own columns it has `seq`, `payload` and those `kept`.
+    """
+    sections = json_table(messages.select("seq", "payload", *kept), schema).select("seq", "payload", *kept, "body.*")
     return _with_typed_fields(sections).withColumn("is_record", ~is_blank("mid") & F.col("ts").isNotNull())
 
 
-def log_records(messages: DataFrame, schema: str = KNOWN_FIELDS) -> DataFrame:
+def log_records(messages: DataFrame, schema: str = KNOWN_FIELDS, *kept: str) -> DataFrame:
     """The `log_lines` that are records."""
-    return log_lines(messages, schema).where("is_record").drop("is_record")
+    return log_lines(messages, schema, *kept).where("is_record").drop("is_record")
 
 
 def is_page_view() -> Column:
@@ -62,9 +65,9 @@ def is_page_view() -> Column:
     return F.col("start").isNull()
 
 
-def page_views(messages: DataFrame, schema: str = KNOWN_FIELDS) -> DataFrame:
+def page_views(messages: DataFrame, schema: str = KNOWN_FIELDS, *kept: str) -> DataFrame:
     """The `log_records` that are page views."""
-    return log_records(messages, schema).where(is_page_view())
+    return log_records(messages, schema, *kept).where(is_page_view())
 
 
 def read_page_topic(messages: DataFrame) -> DataFrame:

@@ -26,7 +26,13 @@ COLUMNS_FILE = "_columns"
 
 SEQ_HEADER = "tillhouse.seq"
 
-_KAFKA_PARTITION_BITS = 16
+# By default Spark ignores, without a word, any file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+# A Kafka record's position has room for 1,024 partitions, and for times from 2020 to 2054.
+_KAFKA_PARTITIONS = 1 << 10
+_KAFKA_OFFSETS_PER_MS = 1 << 13
+_KAFKA_EPOCH_MS = 1_577_836_800_000
 _KAFKA_READ_OPTIONS = {"startingOffsets": "earliest", "includeHeaders": "true"}
 
 
@@ -52,11 +58,15 @@ def kafka_topic(location: str) -> KafkaTopic | None:
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka records as messages.
 
-    A message that a warehouse job passed on keeps its `seq`, which travels in a header. Any other gets
-    one from its offset, which keeps the order within a partition, and so within a key.
+    A message that a warehouse job passed on keeps its `seq`, which travels in a header. Any other is ordered
+    by the broker's time, and then by offset and partition. The offset is added to the time and never wraps, so
+    the order within a partition is exact. Between partitions, a lead of 8 million offsets counts as one second.
     """
     header = F.get(F.filter("headers", lambda entry: entry["key"] == SEQ_HEADER), 0)
-    position = F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")
+    moment = (F.unix_millis("timestamp") - _KAFKA_EPOCH_MS) * _KAFKA_OFFSETS_PER_MS + F.col("offset")
+    too_many = F.raise_error(f"a topic may have at most {_KAFKA_PARTITIONS} partitions")
+    partition = F.when(F.col("partition") < _KAFKA_PARTITIONS, F.col("partition")).otherwise(too_many)
+    position = moment * _KAFKA_PARTITIONS + partition
     return records.select(
         F.coalesce(header["value"].cast("string").try_cast("bigint"), position).alias("seq"),
         F.col("timestamp").alias("arrived_at"),
@@ -68,7 +78,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 def parquet_stream(spark: SparkSession, path: str, schema: str, max_bytes: int | None = None) -> DataFrame:
     """Follow a Parquet file, or a folder at any depth, taking about `max_bytes` per micro-batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **ANY_FILE_AGE)
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     if Location(spark, path).is_file():
@@ -86,7 +96,7 @@ def topic_source(spark: SparkSession, location: str, max_bytes: int | None = Non
     """
     if kafka := kafka_topic(location):
         return from_kafka(spark.readStream.format("kafka").options(**kafka.read_options).load())
-    return parquet_stream(spark, location, _stored_columns(spark, location), max_bytes)
+    return parquet_stream(spark, location, stored_columns(spark, location), max_bytes)
 
 
 def read_topic(spark: SparkSession, location: str) -> DataFrame:
@@ -94,10 +104,11 @@ def read_topic(spark: SparkSession, location: str) -> DataFrame:
     if kafka := kafka_topic(location):
         options = kafka.read_options | {"startingOffsets": "earliest"}
         return from_kafka(spark.read.format("kafka").options(**options).load())
-    return spark.read.schema(_stored_columns(spark, location)).option("recursiveFileLookup", "true").parquet(location)
+    return spark.read.schema(stored_columns(spark, location)).option("recursiveFileLookup", "true").parquet(location)
 
 
-def _stored_columns(spark: SparkSession, location: str) -> str:
+def stored_columns(spark: SparkSession, location: str) -> str:
+    """The columns of a topic of files, as DDL."""
     topic = Location(spark, location)
     declaration = topic / COLUMNS_FILE
     return MESSAGE if topic.is_file() or not declaration.exists() else f"{MESSAGE}, {declaration.read_text()}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -13,6 +14,9 @@ from tillhouse.session import is_local
 
 Stage = Callable[[DataFrame], DataFrame]
 
+# For folders that are published by a rename, or read only by their writer.
+WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _OBJECT_STORES = ("gs", "oss", "s3", "s3a", "s3n", "wasb", "wasbs")
 
 
@@ -47,10 +51,6 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def byte_count(self) -> int:
-        """The size of the file, or of all files under the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def renames_atomically(self) -> bool:
         """False on the object stores that move a folder file by file."""
         return self.qualified().partition(":")[0] not in _OBJECT_STORES
@@ -64,11 +64,21 @@ class Location:
         """The folder's entries, without those that Spark hides; none if the folder is missing."""
         if not self.exists():
             return []
+        return [name for name in self._relative(self._files.listStatus(self._path)) if not name.startswith(("_", "."))]
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths under the folder that match a Hadoop glob, relative to the folder."""
+        quoted = Location(self.spark, re.sub(r"[][*?{}\\]", r"\\\g<0>", self.path))
+        return self._relative(self._files.globStatus((quoted / pattern)._path))
+
+    def _relative(self, statuses) -> list[str]:
+        if statuses is None:
+            return []
         # The listing is fetched as one text, because a call into the JVM per entry is slow for a long log.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
-        names = (path.rpartition("/")[2] for path in listing.split("\n"))
-        return sorted(name for name in names if name and not name.startswith(("_", ".")))
+        prefix = f"{self.qualified()}/"
+        return sorted(path.removeprefix(prefix) for path in listing.split("\n") if path)
 
     def publish_as(self, target: Location) -> None:
         """Give finished work its final name, in one step where the file system renames atomically."""
@@ -129,7 +139,7 @@ class Scratch(Location):
         from which Spark decides whether it may be broadcast.
         """
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.options(**WITHOUT_SUCCESS_FILE).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,9 +1,9 @@
 """Daily revenue per brand, by dimensions that change while the job runs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fetch, lookup, stack
+from tillhouse.operators.joins import lookup, stack, with_keys
 from tillhouse.operators.keyed import latest
 from tillhouse.plans import revenue
 from tillhouse.plans.orders import ORDER_TABLES
@@ -12,9 +12,11 @@ from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.changes import read_writes
 from tillhouse.sources.tables import TableFolder
 from tillhouse.streaming.dimensions import DimensionSync
+from tillhouse.streaming.history import remember
+from tillhouse.streaming.micro_batch import MicroBatch
 from tillhouse.streaming.orders import ENTRY_ORDER, ORDER_LINES, write_line_versions
 from tillhouse.streaming.routing import RuleFeed
-from tillhouse.streaming.run import MicroBatch, StreamRun
+from tillhouse.streaming.run import StreamRun
 from tillhouse.streaming.state import Revision, State, accumulate, merge
 
 BRAND_REVENUE = Layout(
@@ -57,24 +59,42 @@ def brand_revenue_job(
     return table
 
 
-def _column(sync: DimensionSync, sink: str, name: str, before: int) -> DataFrame:
-    """Row keys and one column of a dimension as it stood before a commit; as stored while it has no rule."""
-    cells = sync.store.written_cells(sink, before) if sink in sync.store.sinks(before) else sync.seed_cells(sink)
-    is_delete = F.col("column_name").isNull()
-    return dim_upsert(cells.where(is_delete | (F.col("column_name") == name))).select("row_key", "cell_value")
+def _concerns(column: str) -> Column:
+    """Whether a cell sets a column, or deletes its row."""
+    return F.col("column_name").isNull() | (F.col("column_name") == column)
 
 
-def _rebrand_lines(batch: MicroBatch, entries: DataFrame, sync: DimensionSync) -> Revision:
-    """Give a brand to the batch's lines, and a new one to the stored lines of every SKU whose brand changed."""
-    brands = _column(sync, _SKUS, "tm_id", before=batch.id + 1).toDF("sku_id", "trademark_id")
+def _column(sync: DimensionSync, sink: str, name: str, before: int, row_keys: DataFrame | None = None) -> DataFrame:
+    """One column of all or some rows of a dimension, as it stood before a commit; as stored while it has no rule."""
+    if sink in sync.store.sinks(before):
+        cells = sync.store.written_cells(sink, row_keys, before)
+    else:
+        cells = sync.seed_cells(sink) if row_keys is None else with_keys(sync.seed_cells(sink), row_keys)
+    return dim_upsert(cells.where(_concerns(name))).select("row_key", "cell_value")
+
 
-    def branded(lines: DataFrame) -> DataFrame:
-        narrow = lines.select("id", *ENTRY_ORDER, "sku_id", "order_id", "date_id", "split_total_amount")
-        return lookup(latest(narrow, ["id"], ENTRY_ORDER), brands, ["sku_id"])
+def _moved_skus(batch: MicroBatch, sync: DimensionSync) -> DataFrame:
+    """The SKUs whose brand this batch changed. Unless their rule changed too, they are among its own cells."""
+    old_sink, new_sink = (sync.store.sinks(before).get(_SKUS) for before in (batch.id, batch.id + 1))
+    touched = None
+    if old_sink == new_sink:
+        written = sync.store.committed_cells(_SKUS, batch.id) if new_sink else sync.seed_cells(_SKUS).limit(0)
+        touched = written.where(_concerns("tm_id")).select("row_key")
+    old, new = (_column(sync, _SKUS, "tm_id", before, touched) for before in (batch.id, batch.id + 1))
+    on_one_side = stack(old, new).groupBy("row_key", "cell_value").count().where(F.col("count") == 1)
+    return batch.stage(on_one_side.select(F.col("row_key").alias("sku_id")))
 
-    state = _BRANDED_LINES.table(batch, branded(entries))
+
+def _rebrand_lines(batch: MicroBatch, entries: DataFrame, sync: DimensionSync) -> Revision:
+    """Give a brand to the batch's lines, and a new one to the stored lines of every SKU whose brand changed."""
+    lines = entries.select("id", *ENTRY_ORDER, "sku_id", "order_id", "date_id", "split_total_amount")
+    branding = {"trademark_id": F.lit(None).cast("string"), "branded_at": F.lit(batch.id).cast("bigint")}
+    state = _BRANDED_LINES.table(batch, lines.withColumns(branding))
+    sold = remember(batch, "lines_by_sku", lines.select("sku_id", "id"), sku_id=F.col("sku_id"))
     if not batch.is_first:
-        old_brands = _column(sync, _SKUS, "tm_id", before=batch.id).toDF(*brands.columns)
-        moved_skus = stack(brands.subtract(old_brands), old_brands.subtract(brands)).select("sku_id")
-        entries = stack(entries, fetch(state.changelog(before=batch.id), batch.stage(moved_skus)))
-    return merge(batch, state, branded(entries), branded)
+        moved = batch.stage(sold.past(_moved_skus(batch, sync)).select("id"))
+        lines = batch.stage(stack(lines, state.rows(moved, before=batch.id).select(*lines.columns)))
+    brands = _column(sync, _SKUS, "tm_id", batch.id + 1, lines.select(F.col("sku_id").alias("row_key")))
+    branded = lookup(latest(lines, ["id"], ENTRY_ORDER), brands.toDF("sku_id", "trademark_id"), ["sku_id"])
+    stamped = branded.withColumn("branded_at", branding["branded_at"])
+    return merge(batch, state, stamped, lambda rows: latest(rows, ["id"], (*ENTRY_ORDER, "branded_at")))

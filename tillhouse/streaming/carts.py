@@ -1,6 +1,7 @@
 """Cart facts, the daily cart snapshot, and cart users per window."""
 
 from tillhouse.operators.joins import stack
+from tillhouse.operators.key_ranges import key_partition
 from tillhouse.operators.keyed import partial_update
 from tillhouse.operators.windows import WINDOW, WINDOW_COLUMNS
 from tillhouse.plans import carts
@@ -8,7 +9,8 @@ from tillhouse.sinks.catalog import Database
 from tillhouse.sinks.snapshots import DayTable
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.changes import read_writes
-from tillhouse.streaming.run import MicroBatch, StreamRun
+from tillhouse.streaming.micro_batch import MicroBatch
+from tillhouse.streaming.run import StreamRun
 from tillhouse.streaming.state import State, accumulate, keep_earliest
 
 CART_ADDS = Layout(
@@ -31,7 +33,8 @@ CART_SNAPSHOT = f"""
         ts_ms {_STAMP}, is_ordered {_STAMP}, sku_num {_STAMP}, create_time {_STAMP},
         user_id {_STAMP}, sku_id {_STAMP}, sku_name {_STAMP}, operate_time {_STAMP}
     >,
-    ds string"""
+    ds string, id_range string"""
+SNAPSHOT_HELPERS = ("stamps", "id_range")
 
 
 def cart_add_fact_job(run: StreamRun, changes: str, output: str) -> UpsertTable:
@@ -58,20 +61,21 @@ def cart_add_uu_window_job(run: StreamRun, cart_adds: str, output: str, size: st
 def cart_daily_snapshot_job(run: StreamRun, changes: str, output: str, database: str) -> DayTable:
     """Keep the day-partitioned table `cart_daily_snapshot`, with one partially updated row per cart line and day.
 
-    A micro-batch rewrites each day that it has changes for, so readers get plain partitions with nothing
-    to merge. That suits an interval of many minutes better than one of seconds.
+    Each day is cut into ranges of a million ids. A micro-batch rewrites the ranges that it has changes for, so
+    readers get plain partitions with nothing to merge.
     """
-    table = DayTable(run.spark, output, CART_SNAPSHOT, "ds")
+    table = DayTable(run.spark, output, CART_SNAPSHOT, "ds", "id_range")
     catalog = Database(run.spark, database)
-    catalog.create_table(SNAPSHOT_TABLE, table.schema, table.folder.create().path, partition_by="ds")
-    catalog.point_partitions(SNAPSHOT_TABLE, "ds", table.locations())
+    catalog.create_table(SNAPSHOT_TABLE, table.schema, table.folder.create().path, table.partition_by)
+    catalog.point_partitions(SNAPSHOT_TABLE, table.partition_by, table.locations())
 
     def merge_days(batch: MicroBatch) -> None:
         updates = batch.stage(batch.rows)
-        days = [row.ds for row in updates.select("ds").distinct().collect()]
-        versions = stack(table.read(days, before=batch.id), carts.stamp_snapshot_rows(updates))
-        table.replace_days(partial_update(versions, carts.SNAPSHOT_KEY), batch.id)
-        catalog.point_partitions(SNAPSHOT_TABLE, "ds", table.locations(days))
+        touched = ["/".join(row) for row in updates.select("ds", key_partition("id")).distinct().collect()]
+        versions = stack(table.read(touched, before=batch.id), carts.stamp_snapshot_rows(updates))
+        merged = partial_update(versions, carts.SNAPSHOT_KEY)
+        table.replace_days(merged.withColumn("id_range", key_partition("id")), batch.id)
+        catalog.point_partitions(SNAPSHOT_TABLE, table.partition_by, table.locations(touched))
 
     run.consume(carts.cart_snapshot_rows(read_writes(run.messages(changes), [carts.CART_TABLE])), output, merge_days)
     return table

@@ -7,7 +7,8 @@ from tillhouse.plans.changelog import cdc_audit_log, last_changes
 from tillhouse.sinks.topics import topic_sink
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.changes import read_changes
-from tillhouse.streaming.run import MicroBatch, StreamRun
+from tillhouse.streaming.micro_batch import MicroBatch
+from tillhouse.streaming.run import StreamRun
 from tillhouse.streaming.state import merge
 
 AUDIT_LOG = Layout(

@@ -1,16 +1,18 @@
 """The comment fact, the stream of comments widened with their orders, and its moderation."""
 
+import logging
 import math
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import HOUR_MS, MINUTE_MS
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import lookup, stack, without_keys
 from tillhouse.operators.keyed import EVENT_ORDER
 from tillhouse.plans import comments
 from tillhouse.plans.lexicon import LEXICON
-from tillhouse.sinks.commits import AppendTable
+from tillhouse.sinks.appends import AppendTable
 from tillhouse.sinks.snapshots import read_replaced_table
 from tillhouse.sinks.topics import topic_sink
 from tillhouse.sinks.upserts import Layout, UpsertTable
@@ -18,10 +20,13 @@ from tillhouse.sources.changes import read_changes, read_writes
 from tillhouse.sources.dimensions import Dimensions, read_dimension
 from tillhouse.sources.messages import typed_payloads
 from tillhouse.storage import Location
-from tillhouse.streaming.history import never_seen, remember
-from tillhouse.streaming.run import MicroBatch, StreamRun
+from tillhouse.streaming.history import remember
+from tillhouse.streaming.micro_batch import MicroBatch
+from tillhouse.streaming.run import StreamRun
 from tillhouse.streaming.state import merge
 
+logger = logging.getLogger(__name__)
+
 COMMENTS = Layout(
     """id string, user_id string, sku_id string, appraise string, appraise_name string, comment_txt string,
     ts_ms bigint, seq bigint""",
@@ -64,14 +69,18 @@ def comment_order_wide_job(
 ) -> None:
     """Append each pair of a comment and a nearby change of its order to a topic, as soon as both have arrived."""
 
+    def minutes_near(rows: DataFrame) -> DataFrame:
+        first, last = (_rounded_down(F.col("ts_ms") + reach, MINUTE_MS) for reach in (-within_ms, within_ms))
+        return rows.select(F.explode(F.sequence(first, last, F.lit(MINUTE_MS))).alias("minute"))
+
     def widen(batch: MicroBatch) -> None:
-        history = remember(batch, batch.rows, ["ts_ms"])
+        history = remember(batch, "history", batch.rows, minute=_rounded_down(F.col("ts_ms"), MINUTE_MS))
         written, ordered = history.map(comments.comment_events), history.map(comments.order_events)
         # Every pair with at least one new half, and none twice.
         sides = [(written.new, ordered.new)]
         if not batch.is_first:
-            sides.append((written.new, ordered.past_around(written.new, within_ms)))
-            sides.append((written.past_around(ordered.new, within_ms), ordered.new))
+            sides.append((written.new, ordered.past(minutes_near(written.new))))
+            sides.append((written.past(minutes_near(ordered.new)), ordered.new))
 
         wide = stack(*(comments.widen_comments(*pair, within_ms) for pair in sides))
         dictionary = read_dimension(run.spark, dimensions, "dim_base_dic")
@@ -100,19 +109,35 @@ def approx_event_dedup_job(
 
     A new event is wrongly dropped when an earlier batch had its fingerprint in the same hour of event
     time. Fingerprints are wide enough to keep that under `error_rate` for `expected_events` per hour.
+    An hour with more is reported in the log, and remembers 64 bits of its further events, so the rate holds.
     """
     if expected_events < 1 or not 0 < error_rate < 1:
         raise ValueError("the expected event count must be positive, and the error rate between 0 and 1")
     table = AppendTable(Location(run.spark, output), StructType.fromDDL(COMMENT_EVENT), sort_by=["ts_ms"])
     fingerprint_ct = min(math.ceil(expected_events / error_rate), 2**62)
-    key = {
-        "hour": F.floor(F.col("ts_ms") / HOUR_MS),
-        "fingerprint": F.pmod(F.xxhash64(*comments.EVENT), F.lit(fingerprint_ct)),
-    }
+    run.pin(fingerprints=str(fingerprint_ct))
+    whole = F.xxhash64(*comments.EVENT)
+    marks = {"hour": _rounded_down(F.col("ts_ms"), HOUR_MS), "short": F.pmod(whole, fingerprint_ct), "whole": whole}
 
     def pass_on(batch: MicroBatch) -> None:
-        firsts = comments.dedup_events(batch.rows).withColumns(key)
-        table.append(never_seen(batch, firsts, list(key)), batch.id)
-
-    run.consume(typed_payloads(run.messages(wide_comments), COMMENT_EVENT), output, pass_on)
+        seen = AppendTable(batch.state_folder / "seen", StructType.fromDDL("hour bigint, fingerprint bigint"), ["hour"])
+        fresh = batch.stage(comments.dedup_events(batch.rows).withColumns(marks))
+        earlier = seen.read(fresh.select("hour"), before=batch.id)
+        for width in ("short", "whole"):
+            fresh = without_keys(fresh, earlier.toDF("hour", width))
+        table.append(fresh, batch.id)
+
+        passed = table.read_commit(batch.id).withColumns(marks)
+        counts = stack(earlier.select("hour"), passed.select("hour")).groupBy("hour").count()
+        overrun = batch.stage(counts.where(F.col("count") > expected_events))
+        if busiest := overrun.agg(F.max("count")).first()[0]:
+            logger.warning("an hour has %d events, more than the %d expected", busiest, expected_events)
+        fingerprint = F.when(F.col("count").isNull(), F.col("short")).otherwise(F.col("whole"))
+        seen.append(lookup(passed, overrun, ["hour"]).withColumn("fingerprint", fingerprint), batch.id)
+
+    run.consume_in_order(wide_comments, lambda messages: typed_payloads(messages, COMMENT_EVENT), output, pass_on)
     return table
+
+
+def _rounded_down(millis: Column, unit_ms: int) -> Column:
+    return millis - F.pmod(millis, unit_ms)

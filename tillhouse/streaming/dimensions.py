@@ -15,7 +15,8 @@ from tillhouse.sources.changes import read_changes, read_envelopes
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.topics import read_topic
 from tillhouse.streaming.routing import RuleFeed
-from tillhouse.streaming.run import MicroBatch, StreamRun
+from tillhouse.streaming.micro_batch import MicroBatch
+from tillhouse.streaming.run import StreamRun
 
 
 @dataclass(frozen=True)

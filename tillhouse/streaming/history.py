@@ -1,7 +1,8 @@
 """Joins between streams whose partners may arrive any time apart, in either order.
 
-Spark's stream-stream joins can neither correct a row that they have emitted nor split a hot key. So a
-job appends its parsed rows to a table, and each micro-batch joins again just what its new rows affect.
+Spark's stream-stream joins can neither correct a row that they have emitted nor split a hot key. So a job
+files its parsed rows under the keys that they are looked up by, and each micro-batch joins again just what
+its new rows affect.
 """
 
 from __future__ import annotations
@@ -9,58 +10,48 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import DAY_MS
-from tillhouse.operators.joins import fetch, stack, with_keys, without_keys
-from tillhouse.sinks.commits import AppendTable
-from tillhouse.streaming.run import MicroBatch
-from tillhouse.streaming.state import Plan
-
-# Sorts the changes of trade tables so that each table's rows of one order lie together.
-BY_ORDER = ("source_table", "image.order_id", "image.id")
+from tillhouse.functions.measures import named
+from tillhouse.functions.values import digest
+from tillhouse.operators.joins import stack, with_keys, without_keys
+from tillhouse.sinks.appends import AppendTable
+from tillhouse.streaming.micro_batch import MicroBatch, Plan
 
 
 class History(NamedTuple):
-    """The rows of this micro-batch, and those of earlier ones if there were any."""
+    """The `new` rows of this micro-batch. `past` fetches the earlier rows that match the first column of some keys."""
 
     new: DataFrame
-    past: DataFrame | None
+    past: Plan
 
     def map(self, plan: Plan) -> History:
         """What a plan that works row by row makes of them, such as one side of a join."""
-        return History(plan(self.new), None if self.past is None else plan(self.past))
+        return History(plan(self.new), lambda keys: plan(self.past(keys)))
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows so far that have one of the non-null `keys`."""
         keys = keys.dropna()
-        new = with_keys(self.new, keys)
-        return new if self.past is None else stack(new, fetch(self.past, keys))
-
-    def past_around(self, rows: DataFrame, within_ms: int) -> DataFrame:
-        """The earlier rows in the stretch of event time that `rows` cover, widened by `within_ms`."""
-        low, high = rows.agg(F.min("ts_ms") - within_ms, F.max("ts_ms") + within_ms).first()
-        return self.past.where(F.col("ts_ms").between(low, high))
+        return with_keys(stack(self.new, self.past(keys)), keys)
 
 
-def remember(batch: MicroBatch, rows: DataFrame, sort_by: Sequence[str]) -> History:
-    """Append `rows` to the job's history. It is kept in the order `sort_by`, so that lookups can skip files."""
-    table = AppendTable(batch.state_folder / "history", rows.schema, sort_by)
-    table.append(rows, batch.id)
-    return History(table.read_commit(batch.id), table.read_before(batch.id))
+def remember(batch: MicroBatch, name: str, rows: DataFrame, **filings: Column) -> History:
+    """Append `rows` to the job's history `name`, once under each of their non-null `filings`.
 
+    A filing is named after the key column by which the rows will be looked up. Rows without any are left out.
+    """
+    places = F.array(*(F.struct(*named(filing=F.lit(by), filed_key=key.cast("string"))) for by, key in filings.items()))
+    copies = F.posexplode(F.filter(places, lambda place: place["filed_key"].isNotNull())).alias("copy", "place")
+    filed = rows.select("*", copies).select(*rows.columns, "copy", "place.*")
+    table = AppendTable(batch.state_folder / name, filed.schema, ["filed_key"])
+    table.append(filed, batch.id)
 
-def within_horizon(days: int | None, *histories: History) -> list[History]:
-    """The histories without what lies more than `days` before the oldest of their new rows. None keeps it all.
+    def past(keys: DataFrame) -> DataFrame:
+        wanted = keys.select(F.col(keys.columns[0]).cast("string").alias("filed_key"))
+        return table.read(wanted, before=batch.id).where(F.col("filing") == keys.columns[0]).select(*rows.columns)
 
-    A horizon bounds what a micro-batch reads however long the job has run. Partners further apart can be missed.
-    """
-    if days is None:
-        return list(histories)
-    oldest = stack(*(history.new.select("ts_ms") for history in histories)).agg(F.min("ts_ms")).first()[0]
-    is_recent = F.col("ts_ms") >= F.lit(oldest) - days * DAY_MS
-    return [History(new, None if past is None else past.where(is_recent)) for new, past in histories]
+    return History(table.read_commit(batch.id).where(F.col("copy") == 0).select(*rows.columns), past)
 
 
 def affected(batch: MicroBatch, main: History, *partners: tuple[History, Sequence[str]]) -> list[DataFrame]:
@@ -70,14 +61,27 @@ def affected(batch: MicroBatch, main: History, *partners: tuple[History, Sequenc
     """
     if batch.is_first:
         return [main.new, *(partner.new for partner, _ in partners)]
-    newly_matched = (main.matching(partner.new.select(*on)) for partner, on in partners)
-    ids = batch.stage(stack(main.new, *newly_matched).select("id").distinct())
+    touched = (partner.new if "id" in on else main.matching(partner.new.select(*on)) for partner, on in partners)
+    ids = batch.stage(stack(*(rows.select("id") for rows in (main.new, *touched))).distinct())
     rows = batch.stage(main.matching(ids))
     return [rows, *(partner.matching(rows.select(*on)) for partner, on in partners)]
 
 
-def never_seen(batch: MicroBatch, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `rows`, one per key, whose key no earlier batch had. Only the keys are remembered."""
+def never_seen(batch: MicroBatch, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows`, one per key, whose key no earlier batch had. Only the keys are remembered, as the table `name`."""
     rows = batch.stage(rows)
-    seen = remember(batch, rows.select(*key), key)
-    return rows if seen.past is None else without_keys(rows, fetch(seen.past, seen.new))
+    keys = rows.select(*key)
+    seen = AppendTable(batch.state_folder / name, keys.schema, key)
+    seen.append(keys, batch.id)
+    return rows if batch.is_first else without_keys(rows, seen.read(keys, before=batch.id))
+
+
+def without_resends(batch: MicroBatch) -> DataFrame:
+    """The batch's rows, less those that a producer sent again after a failure.
+
+    A resend has the same `seq` and content. A message that its source delivered twice has two, and still counts.
+    """
+    key = ["seq", "content_digest"]
+    content = digest(F.to_json(F.struct(*batch.rows.drop("arrived_at").columns)))
+    distinct = batch.rows.withColumn("content_digest", content).dropDuplicates(key)
+    return never_seen(batch, "received", distinct, key).select(*batch.rows.columns)

@@ -3,6 +3,7 @@
 import time
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import SECOND_MS
@@ -11,16 +12,18 @@ from tillhouse.operators.joins import stack
 from tillhouse.operators.keyed import earliest
 from tillhouse.plans.changelog import snapshot_messages
 from tillhouse.plans.logs import archive_lines
+from tillhouse.plans.money import MONEY_FIELDS, decode_money
+from tillhouse.sinks.archive import ARCHIVE_FILE_BYTES, day_partitioned_sink
 from tillhouse.sinks.commits import INITIAL_LOAD
-from tillhouse.sinks.files import ARCHIVE_FILE_BYTES, day_partitioned_sink
-from tillhouse.sinks.topics import topic_sink
-from tillhouse.sources.changes import read_envelopes
+from tillhouse.sinks.topics import create_topic, topic_sink
+from tillhouse.sources.changes import read_changes, read_envelopes
 from tillhouse.sources.files import log_file_ingest, number_lines
 from tillhouse.sources.messages import parse_or_quarantine
 from tillhouse.sources.tables import read_source_table
 from tillhouse.storage import Location
 from tillhouse.streaming.history import never_seen
-from tillhouse.streaming.run import MicroBatch, StreamRun
+from tillhouse.streaming.micro_batch import MicroBatch
+from tillhouse.streaming.run import StreamRun
 from tillhouse.streaming.state import HighWaterMark
 
 START_MODES = ("initial", "latest")
@@ -54,26 +57,27 @@ def cdc_ingest_job(
             topic_sink(stack(*snapshots), output, INITIAL_LOAD)
         started.write_text(start_mode)
 
-    live = read_envelopes(run.messages(changes)).select("seq", F.col("source_table").alias("subject"), "payload")
+    live = read_envelopes(run.messages(changes)).selectExpr("seq", "key", "source_table AS subject", "payload")
     run.consume(live, output, lambda batch: topic_sink(batch.rows.sortWithinPartitions("subject"), output, batch.id))
 
 
 def log_file_shipping_job(run: StreamRun, folder: str, output: str) -> None:
-    """Ship the lines of each new file in a folder, once, to the raw log topic, keyed by the file's name.
+    """Ship the lines of each new file in a folder, once, to the raw log topic.
 
-    Lines that are not one JSON object stay behind.
+    A line's key is its device, so a file spreads over a topic's partitions while each device stays in order.
+    Its subject is the file's name. Lines that are not one JSON object stay behind.
     """
 
     def ship(batch: MicroBatch) -> None:
         lines = batch.stage(batch.rows.withColumn("line_id", F.monotonically_increasing_id()))
         last_seq = HighWaterMark(batch, "last_seq")
         shipped_ct = last_seq.before or 0
-        messages = number_lines(lines, first=shipped_ct + 1).withColumnRenamed("file_name", "key")
+        messages = number_lines(lines, first=shipped_ct + 1).withColumnRenamed("file_name", "subject")
         topic_sink(messages, output, batch.id)
         last_seq.raise_to(shipped_ct + lines.count())
 
-    objects, _ = parse_or_quarantine(log_file_ingest(run.spark, folder, run.max_bytes), "ts string")
-    run.consume(objects.drop("body"), output, ship)
+    objects, _ = parse_or_quarantine(log_file_ingest(run.spark, folder, run.max_bytes), "common struct<mid string>")
+    run.consume(objects.withColumn("key", F.col("body.common.mid")).drop("body"), output, ship)
 
 
 def topic_replay_job(run: StreamRun, source: str, output: str, start_seq: int | None = None) -> None:
@@ -89,13 +93,25 @@ def redelivery_dedup_job(run: StreamRun, changes: str, output: str) -> None:
     # Copies share their event time, so leading with it confines the lookup to the batch's own stretch of time.
     key = ["ts_ms", "content"]
 
+    def parse(messages: DataFrame) -> DataFrame:
+        copied = read_envelopes(messages).selectExpr("seq", "key", "source_table AS subject", "payload", "ts_ms")
+        return copied.withColumn("content", digest("payload"))
+
     def copy_new(batch: MicroBatch) -> None:
-        topic_sink(never_seen(batch, earliest(batch.rows, key), key), output, batch.id)
+        topic_sink(never_seen(batch, "seen", earliest(batch.rows, key), key), output, batch.id)
+
+    run.consume_in_order(changes, parse, output, copy_new)
+
 
-    messages = read_envelopes(run.messages(changes)).select(
-        "seq", "payload", "ts_ms", F.col("source_table").alias("subject"), digest("payload").alias("content")
-    )
-    run.consume(messages, output, copy_new)
+def change_money_decoding_job(run: StreamRun, changes: str, output: str) -> None:
+    """Copy every change with its money as plain decimals, for sources that send doubles or base64 bytes.
+
+    Point the fact jobs at `output`. In a folder, each message also lists its `money` fields and how they came.
+    """
+    create_topic(run.spark, output, MONEY_FIELDS)
+    decoded = decode_money(read_changes(run.messages(changes), kept=["key"]))
+    messages = decoded.selectExpr("seq", "key", "source_table AS subject", "payload", "money")
+    run.consume(messages, output, lambda batch: topic_sink(batch.rows, output, batch.id, typed_columns=["money"]))
 
 
 def log_day_archive_job(run: StreamRun, log: str, output: str, file_bytes: int = ARCHIVE_FILE_BYTES) -> None:

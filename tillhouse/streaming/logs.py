@@ -1,7 +1,7 @@
 """Cleaning and splitting the raw behaviour log.
 
-These jobs append each record once, repaired by what is known when it arrives. They therefore need their
-micro-batches in arrival order, which is how a topic delivers them.
+These jobs append each record once, repaired by what is known when it arrives. They therefore take a
+backlog in arrival order, however its files are ordered.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,13 @@ from pyspark.sql.types import StructType
 
 from tillhouse.plans import logs
 from tillhouse.plans.log_streams import QUARANTINE, STREAMS, as_messages, split_log
-from tillhouse.sinks.commits import AppendTable, conform
+from tillhouse.sinks.appends import AppendTable
+from tillhouse.sinks.commits import conform
 from tillhouse.sinks.topics import create_topic, routed_sink, routed_topic
 from tillhouse.sources.logs import TYPED_VIEW, WHOLE_RECORD, WHOLE_VIEW, log_lines, log_records
 from tillhouse.storage import Location
-from tillhouse.streaming.run import MicroBatch, StreamRun
+from tillhouse.streaming.micro_batch import MicroBatch
+from tillhouse.streaming.run import StreamRun
 from tillhouse.streaming.state import State, keep_earliest
 
 REPAIRS = "seq bigint, mid string, ts bigint, claimed string, first_day string, is_new string"
@@ -32,26 +34,32 @@ def log_split_job(run: StreamRun, log: str, output: str, topics: Sequence[str] =
     for name in streams:
         create_topic(run.spark, routed_topic(output, name), TYPED_VIEW if name == "page" else None)
 
+    schema = WHOLE_VIEW if set(topics) <= {QUARANTINE, "page"} else WHOLE_RECORD
+
+    def parse(messages: DataFrame) -> DataFrame:
+        lines = logs.drop_parsed_payloads(log_lines(messages, schema))
+        return lines.select("seq", "payload", "is_record", "mid", "is_new", *StructType.fromDDL(schema).names)
+
     def split(batch: MicroBatch) -> None:
-        lines = batch.cache(batch.rows)
+        lines = batch.stage(batch.rows)
         repaired = logs.repair_is_new(lines, _first_days(batch, lines.where("is_record")))
         routed_sink(as_messages(split_log(repaired, streams)), output, batch.id, typed_columns=["view"])
 
-    schema = WHOLE_VIEW if set(topics) <= {QUARANTINE, "page"} else WHOLE_RECORD
-    parsed = logs.drop_parsed_payloads(log_lines(run.messages(log), schema))
-    sections = StructType.fromDDL(schema).names
-    run.consume(parsed.select("seq", "payload", "is_record", "mid", "is_new", *sections), output, split)
+    run.consume_in_order(log, parse, output, split)
 
 
 def new_visitor_repair_job(run: StreamRun, log: str, output: str) -> AppendTable:
     """Record, for every log record, the new-visitor flag that it claimed and the one that it should have."""
     table = AppendTable(Location(run.spark, output), StructType.fromDDL(REPAIRS), sort_by=["seq"])
 
+    def parse(messages: DataFrame) -> DataFrame:
+        return log_records(messages).select("seq", "mid", "ts", "is_new")
+
     def repair(batch: MicroBatch) -> None:
-        records = batch.cache(batch.rows)
+        records = batch.stage(batch.rows)
         table.append(conform(logs.check_new_claims(records, _first_days(batch, records)), table.schema), batch.id)
 
-    run.consume(log_records(run.messages(log)).select("seq", "mid", "ts", "is_new"), output, repair)
+    run.consume_in_order(log, parse, output, repair)
     return table
 
 

@@ -9,10 +9,11 @@ from tillhouse.operators.joins import stack
 from tillhouse.operators.keyed import EVENT_ORDER, latest
 from tillhouse.plans import orders, payments
 from tillhouse.sinks.upserts import Layout, UpsertTable
-from tillhouse.sources.changes import read_changes, read_writes
+from tillhouse.sources.changes import field, read_changes, read_writes
 from tillhouse.sources.dimensions import Dimensions, read_dimension
-from tillhouse.streaming.history import BY_ORDER, History, affected, remember, within_horizon
-from tillhouse.streaming.run import MicroBatch, StreamRun, one_side, side_by_side
+from tillhouse.streaming.history import History, affected, remember
+from tillhouse.streaming.micro_batch import MicroBatch
+from tillhouse.streaming.run import StreamRun, one_side, side_by_side
 from tillhouse.streaming.state import HighWaterMark, State, merge, replace
 
 _LINE_IDS = ", ".join(f"{name} string" for name in orders.LINE_IDS)
@@ -55,24 +56,36 @@ ORDER_LIFECYCLE = Layout(
 UNPAID_ALERTS = Layout("order_id string, user_id string, created_ms bigint, deadline_ms bigint", key=("order_id",))
 
 
-def order_detail_fact_job(run: StreamRun, changes: str, output: str, horizon_days: int | None = None) -> UpsertTable:
+def order_detail_fact_job(run: StreamRun, changes: str, output: str) -> UpsertTable:
     """Keep the order-line fact: each line with its buyer, province, activity and coupon.
 
     A line is written once its order's header has arrived, and again when a revision or a promotion follows.
-    Partners match however far apart they are, unless `horizon_days` limits how far back they are looked for.
+    Partners match however far apart they are.
     """
     table = UpsertTable(run.spark, output, ORDER_LINES)
     writes = read_writes(run.messages(changes), orders.ORDER_TABLES)
-    run.consume(writes, output, lambda batch: write_line_versions(batch, batch.rows, table, horizon_days))
+    run.consume(writes, output, lambda batch: write_line_versions(batch, batch.rows, table))
     return table
 
 
-def write_line_versions(
-    batch: MicroBatch, writes: DataFrame, table: UpsertTable, horizon_days: int | None = None
-) -> None:
+def remember_trade(batch: MicroBatch, writes: DataFrame, main_table: str) -> History:
+    """File changes under their order, and those of a fact's `main_table` under their `id` too.
+
+    A promotion is filed only under the id of its line.
+    """
+    table = F.col("source_table")
+    is_promotion = table.isin(*orders.PROMOTION_TABLES)
+    order_id = F.when(table == "order_info", field("id")).when(~is_promotion, field("order_id"))
+    own_id = F.when(table == main_table, field("id"))
+    if main_table == "order_detail":
+        own_id = own_id.when(is_promotion, field("order_detail_id"))
+    return remember(batch, "history", writes, order_id=order_id, id=own_id)
+
+
+def write_line_versions(batch: MicroBatch, writes: DataFrame, table: UpsertTable) -> None:
     """Add a batch's changes to the order-line fact, rewriting the lines whose partners came later."""
     is_needed = (F.col("source_table") == "order_detail") | (F.col("op") == "c")
-    [history] = within_horizon(horizon_days, remember(batch, writes.where(is_needed), BY_ORDER))
+    history = remember_trade(batch, writes.where(is_needed), "order_detail")
     lines, headers, promotions = affected(
         batch,
         history.map(orders.order_lines),
@@ -82,10 +95,8 @@ def write_line_versions(
     table.upsert(orders.join_line_versions(lines, headers, promotions), batch.id)
 
 
-def order_cancel_fact_job(
-    run: StreamRun, changes: str, order_lines: str, output: str, horizon_days: int | None = None
-) -> UpsertTable:
-    """Keep the fact of order lines whose open order was cancelled, at any time or within `horizon_days`."""
+def order_cancel_fact_job(run: StreamRun, changes: str, order_lines: str, output: str) -> UpsertTable:
+    """Keep the fact of order lines whose open order was cancelled, however much later."""
     table = UpsertTable(run.spark, output, CANCELLED_LINES)
 
     def write(batch: MicroBatch, entries: DataFrame, cancelled: DataFrame) -> None:
@@ -94,7 +105,7 @@ def order_cancel_fact_job(
         replace(batch, table, entries.select("id"), lines)
 
     cancellations = orders.cancellations(read_writes(run.messages(changes), ["order_info"]))
-    _follow_lines(run, order_lines, cancellations, output, write, horizon_days)
+    _follow_lines(run, order_lines, cancellations, output, write)
     return table
 
 
@@ -106,12 +117,8 @@ def payment_success_fact_job(
     output: str,
     pay_within_ms: int = orders.PAY_WITHIN_MS,
     clock_skew_ms: int = payments.CLOCK_SKEW_MS,
-    horizon_days: int | None = None,
 ) -> UpsertTable:
-    """Keep the fact of order lines that were paid in time, with the payment type's name.
-
-    `horizon_days` limits how far back earlier lines and payments are looked for.
-    """
+    """Keep the fact of order lines that were paid in time, with the payment type's name."""
     table = UpsertTable(run.spark, output, PAID_LINES)
 
     def write(batch: MicroBatch, entries: DataFrame, paid: DataFrame) -> None:
@@ -122,7 +129,7 @@ def payment_success_fact_job(
         table.upsert(payments.payment_success_fact(in_time), batch.id)
 
     succeeded = payments.successful_payments(read_writes(run.messages(changes), [payments.PAYMENT_TABLE]))
-    _follow_lines(run, order_lines, succeeded, output, write, horizon_days)
+    _follow_lines(run, order_lines, succeeded, output, write)
     return table
 
 
@@ -132,22 +139,24 @@ def _follow_lines(
     events: DataFrame,
     output: str,
     write: Callable[[MicroBatch, DataFrame, DataFrame], None],
-    horizon_days: int | None,
 ) -> None:
     """Follow the order-line fact beside a stream of order events, and `write` the lines and events to join again.
 
-    Earlier lines are looked up in the fact itself, so only the events need a history here.
+    Earlier lines are looked up in the fact itself, so the history holds only events, and which lines an order has.
     """
     fact = UpsertTable(run.spark, order_lines, ORDER_LINES)
 
     def rejoin(batch: MicroBatch) -> None:
-        both = batch.cache(batch.rows)
-        all_lines, all_events = within_horizon(
-            horizon_days,
-            History(one_side(both, "line"), fact.changelog()),
-            remember(batch, one_side(both, "event"), ["order_id"]),
-        )
-        write(batch, *affected(batch, all_lines, (all_events, ["order_id"])))
+        both = batch.stage(batch.rows)
+        outline = F.when(F.col("line").isNotNull(), F.struct("line.id", "line.order_id")).alias("line")
+        order_id = F.coalesce("line.order_id", "event.order_id")
+        history = remember(batch, "history", both.select(outline, "event"), order_id=order_id)
+
+        def earlier_lines(keys: DataFrame) -> DataFrame:
+            return fact.changelog(keys) if keys.columns == ["id"] else one_side(history.past(keys), "line")
+
+        all_events = history.map(lambda rows: one_side(rows, "event"))
+        write(batch, *affected(batch, History(one_side(both, "line"), earlier_lines), (all_events, ["order_id"])))
 
     run.consume(side_by_side(line=run.changelog(fact), event=events), output, rejoin)
 

@@ -1,7 +1,4 @@
-"""The facts of refunds requested and refunds paid out.
-
-Partners match however far apart they are, unless `horizon_days` limits how far back they are looked for.
-"""
+"""The facts of refunds requested and refunds paid out. Partners match however far apart they are."""
 
 from collections.abc import Sequence
 
@@ -12,8 +9,10 @@ from tillhouse.plans import codes, payments
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.changes import field, read_writes
 from tillhouse.sources.dimensions import Dimensions, read_dimension
-from tillhouse.streaming.history import BY_ORDER, affected, remember, within_horizon
-from tillhouse.streaming.run import MicroBatch, StreamRun
+from tillhouse.streaming.history import affected
+from tillhouse.streaming.micro_batch import MicroBatch
+from tillhouse.streaming.orders import remember_trade
+from tillhouse.streaming.run import StreamRun
 
 REFUND_REQUESTS = Layout(
     """id string, user_id string, order_id string, sku_id string, province_id string, date_id string,
@@ -31,14 +30,12 @@ REFUND_PAYMENTS = Layout(
 )
 
 
-def order_refund_fact_job(
-    run: StreamRun, changes: str, dimensions: Dimensions, output: str, horizon_days: int | None = None
-) -> UpsertTable:
+def order_refund_fact_job(run: StreamRun, changes: str, dimensions: Dimensions, output: str) -> UpsertTable:
     """Keep the fact of refund requests, with province, refund type and reason."""
     table = UpsertTable(run.spark, output, REFUND_REQUESTS)
 
     def rejoin(batch: MicroBatch) -> None:
-        [history] = within_horizon(horizon_days, remember(batch, batch.rows, BY_ORDER))
+        history = remember_trade(batch, batch.rows, "order_refund_info")
         requests, orders = affected(
             batch,
             history.map(payments.refund_requests),
@@ -51,14 +48,12 @@ def order_refund_fact_job(
     return table
 
 
-def refund_payment_fact_job(
-    run: StreamRun, changes: str, dimensions: Dimensions, output: str, horizon_days: int | None = None
-) -> UpsertTable:
+def refund_payment_fact_job(run: StreamRun, changes: str, dimensions: Dimensions, output: str) -> UpsertTable:
     """Keep the fact of refunds paid out, matched with the completed request and the refunded order."""
     table = UpsertTable(run.spark, output, REFUND_PAYMENTS)
 
     def rejoin(batch: MicroBatch) -> None:
-        [history] = within_horizon(horizon_days, remember(batch, batch.rows, BY_ORDER))
+        history = remember_trade(batch, batch.rows, "refund_payment")
         payouts, requests, orders = affected(
             batch,
             history.map(payments.refund_payouts),

@@ -1,6 +1,7 @@
 """Revenue summaries that follow the order-line fact. A revised line leaves its old window and joins its new one."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from tillhouse.plans.catalogue import HIERARCHY_TABLES, sku_hierarchy
 from tillhouse.plans.orders import AMOUNTS
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.dimensions import Dimensions, read_dimension
-from tillhouse.sources.tables import dim_scan
 from tillhouse.streaming.orders import ENTRY_ORDER, ORDER_LINES
-from tillhouse.streaming.run import MicroBatch, StreamRun
+from tillhouse.streaming.micro_batch import MicroBatch
+from tillhouse.streaming.run import StreamRun
 from tillhouse.streaming.state import Revision, State, accumulate, merge, publish
 
 PROVINCE_ORDER_WINDOW = Layout(revenue.PROVINCE_SUMMARY, key=(*WINDOW, "province_id"))
@@ -35,8 +36,8 @@ RUNNING_REVENUE = Layout(
 )
 
 _COUNTED_LINES = State("lines", ("id",))
-_ORDER_WINDOWS = State("order_windows", (*WINDOW, "province_id", "order_id"))
-_INCREMENTS = State("increments", (*WINDOW, "province_id"))
+_ORDER_WINDOWS = State("order_windows", ("order_id", *WINDOW, "province_id"))
+_INCREMENTS = State("increments", ("cur_date", "province_id", "stt", "edt"))
 
 
 def province_order_window_job(
@@ -81,7 +82,7 @@ def running_daily_revenue_job(run: StreamRun, order_lines: str, output: str, siz
     table = UpsertTable(run.spark, output, RUNNING_REVENUE)
 
     def summarise(batch: MicroBatch) -> None:
-        added = _revise_order_windows(batch, size, by=["cur_date", "order_id"]).map(revenue.daily_increments)
+        added = _revise_order_windows(batch, size, by=["order_id", "cur_date"]).map(revenue.daily_increments)
         days = accumulate(batch, _INCREMENTS, added, by=["cur_date", "province_id"])
         publish(batch, table, days.map(revenue.running_totals))
 
@@ -109,7 +110,8 @@ def _revise_order_windows(batch: MicroBatch, size: str, by: Sequence[str] | None
 
 
 def _hierarchy_of(batch: MicroBatch, lines: Revision, dimensions: Dimensions) -> DataFrame:
-    """The hierarchy of just the SKUs that the lines had or have, so that a batch never shuffles a large catalogue."""
-    sku_info, spu_info, *small = (read_dimension(batch.spark, dimensions, name) for name in HIERARCHY_TABLES)
-    sold = dim_scan(sku_info, lines.either().select(F.col("sku_id").alias("id")))
-    return sku_hierarchy(sold, dim_scan(spu_info, sold.select(F.col("spu_id").alias("id"))), *small)
+    """The hierarchy of just the SKUs that the lines had or have, so that a batch never joins a large catalogue."""
+    sku_table, spu_table, *small = HIERARCHY_TABLES
+    read = partial(read_dimension, batch.spark, dimensions)
+    sold = read(sku_table, lines.either().select(F.col("sku_id").alias("id")))
+    return sku_hierarchy(sold, read(spu_table, sold.select(F.col("spu_id").alias("id"))), *map(read, small))

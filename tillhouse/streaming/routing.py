@@ -22,7 +22,8 @@ from tillhouse.sources.changes import read_changes
 from tillhouse.sources.messages import typed_payloads
 from tillhouse.sources.tables import read_rules
 from tillhouse.sources.topics import read_topic
-from tillhouse.streaming.run import MicroBatch, StreamRun, woken_by
+from tillhouse.streaming.micro_batch import MicroBatch
+from tillhouse.streaming.run import StreamRun, woken_by
 from tillhouse.streaming.state import Revision, State, accumulate
 
 # Every rule stands for a table or a topic, so more than this many means that the rule tables are corrupt.

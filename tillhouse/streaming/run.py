@@ -1,60 +1,33 @@
 """Running a job as a Structured Streaming query."""
 
+import json
 import logging
 import time
 import uuid
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
+from itertools import pairwise
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import stack
-from tillhouse.sinks.commits import INITIAL_LOAD
+from tillhouse.sinks.commits import read_folders
 from tillhouse.sinks.upserts import UpsertTable, written_rows
-from tillhouse.sources.topics import kafka_topic, parquet_stream, topic_source
-from tillhouse.storage import Location, Scratch
+from tillhouse.sources.backlog import file_positions, slice_starts, topic_files
+from tillhouse.sources.topics import kafka_topic, parquet_stream, stored_columns, topic_source
+from tillhouse.storage import Location
+from tillhouse.streaming.history import without_resends
+from tillhouse.streaming.micro_batch import FIRST_COMMIT, JobState, MicroBatch, Plan
 
 logger = logging.getLogger(__name__)
 
-FIRST_COMMIT = INITIAL_LOAD + 1
+Handler = Callable[[MicroBatch], object]
 
 _STOP_CHECK_SECONDS = 1
-
-
-class MicroBatch:
-    """The `rows` of one micro-batch, the commit number `id` under which it writes, and room to work in.
-
-    After a failure Spark repeats the batch with the same rows and number, and every sink skips what
-    is already committed. That is what lets a job resume without losing or doubling rows.
-    """
-
-    def __init__(self, rows: DataFrame, commit_id: int, state_folder: Location, cleanup: ExitStack):
-        self.rows = rows
-        self.id = commit_id
-        self.spark = state_folder.spark
-        self.state_folder = state_folder
-        self._cleanup = cleanup
-
-    @property
-    def is_first(self) -> bool:
-        return self.id == FIRST_COMMIT
-
-    @cached_property
-    def _scratch(self) -> Scratch:
-        return self._cleanup.enter_context(Scratch(self.spark))
-
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once, as a written table that lasts until the batch ends."""
-        return self._scratch.stage(rows)
-
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep `rows` on the executors until the batch ends. Spark recomputes what a lost executor held."""
-        self._cleanup.callback(rows.unpersist)
-        return rows.persist()
+_SEQ_LIMIT = 2**63
 
 
 @dataclass(frozen=True)
@@ -62,19 +35,24 @@ class StreamRun:
     """Where a job keeps its progress and state, and at what pace it runs.
 
     interval: start a micro-batch this often, until stopped. Without it, catch up and return.
-    max_bytes: about how much of a backlog of files one micro-batch takes, oldest files first.
+    max_bytes: about how much of a backlog of files one micro-batch takes.
+    resends: the input may hold a message twice under one `seq`, to be taken once. Kafka always may.
     stop: set it from another thread to end the job. A micro-batch that is cut short is repeated next time.
+    topics: those that the job has asked for.
     """
 
     spark: SparkSession
     checkpoint: str
     interval: str | None = None
     max_bytes: int | None = None
+    resends: bool = False
     stop: Event = field(default_factory=Event)
+    topics: set[str] = field(default_factory=set)
 
     def messages(self, location: str) -> DataFrame:
-        """A topic as a stream of `seq`, `subject`, `payload`, and any typed columns that it declares."""
-        return topic_source(self.spark, location, self.max_bytes).drop("arrived_at", "key")
+        """A topic as a stream of messages, with any typed columns that it declares."""
+        self.topics.add(location)
+        return topic_source(self.spark, location, self.max_bytes)
 
     def entries(self, table: UpsertTable) -> DataFrame:
         """Everything written to another job's table, tombstones included, as a stream with its declared schema."""
@@ -84,32 +62,87 @@ class StreamRun:
         """The `entries` that are rows, each with its `revision`."""
         return written_rows(self.entries(table))
 
-    def consume(self, stream: DataFrame, output: str, handle: Callable[[MicroBatch], object]) -> None:
-        """Pass each micro-batch of `stream` to `handle`, which writes to `output`."""
+    def consume(self, stream: DataFrame, output: str, handle: Handler) -> None:
+        """Pass each micro-batch of `stream` to `handle`, which writes to `output` and takes them in any order."""
+        self.follow(stream, output, handle, lambda rows, batch_number: [(FIRST_COMMIT + batch_number, rows)])
+
+    def consume_in_order(self, topic: str, parse: Plan, output: str, handle: Handler) -> None:
+        """`consume` a parsed topic, for a job that must not see a message before one that arrived earlier.
+
+        Spark takes the whole backlog at once, and `max_bytes` then cuts it into slices by `seq`, each with a
+        commit of its own.
+        """
+        self.topics.add(topic)
+        is_paced = bool(self.max_bytes) and not kafka_topic(topic)
+
+        def slices(rows: DataFrame, batch_number: int) -> Iterator[tuple[int, DataFrame]]:
+            files = topic_files(rows) if is_paced else []
+            for commit_id, first, last in self._unfinished_slices(batch_number, slice_starts(files, self.max_bytes)):
+                if is_paced:
+                    paths = [file.path for file in files if first <= file.first_seq <= last]
+                    columns = StructType.fromDDL(stored_columns(self.spark, topic))
+                    yield commit_id, parse(read_folders(self.spark, columns, paths))
+                else:
+                    yield commit_id, rows.where(F.col("seq").between(first, last))
+
+        messages = topic_source(self.spark, topic)
+        self.follow(file_positions(messages) if is_paced else parse(messages), output, handle, slices)
+
+    def follow(
+        self,
+        stream: DataFrame,
+        output: str,
+        handle: Handler,
+        commits: Callable[[DataFrame, int], Iterable[tuple[int, DataFrame]]],
+    ) -> None:
+        """Run the query. `commits` turns each of Spark's batches into commit numbers, each with its rows."""
         checkpoint = Location(self.spark, self.checkpoint)
         self.claim(output)
         self.pin(time_zone=self.spark.conf.get("spark.sql.session.timeZone"))
-
-        def run_batch(rows: DataFrame, batch_number: int) -> None:
-            started, commit_id = time.monotonic(), FIRST_COMMIT + batch_number
-            with ExitStack() as cleanup:
-                handle(MicroBatch(rows, commit_id, checkpoint / "state", cleanup))
-            logger.info("%s: commit %d took %.1f s", checkpoint.path, commit_id, time.monotonic() - started)
+        state = JobState(checkpoint / "state")
+        may_resend = self.resends or any(map(kafka_topic, self.topics))
+
+        def run_batch(arrived: DataFrame, batch_number: int) -> None:
+            for commit_id, rows in commits(arrived, batch_number):
+                started = time.monotonic()
+                with MicroBatch(rows, commit_id, state) as batch:
+                    if may_resend and "seq" in rows.columns:
+                        batch.rows = without_resends(batch)
+                    handle(batch)
+                logger.info("%s: commit %d took %.1f s", checkpoint.path, commit_id, time.monotonic() - started)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = (
-            stream.writeStream.queryName(checkpoint.path)
-            .option("checkpointLocation", (checkpoint / "stream").path)
-            .trigger(**trigger)
-            .foreachBatch(run_batch)
-            .start()
-        )
-        try:
-            while not query.awaitTermination(_STOP_CHECK_SECONDS):
-                if self.stop.is_set():
-                    break
-        finally:
-            query.stop()
+        writer = stream.writeStream.queryName(checkpoint.path).trigger(**trigger).foreachBatch(run_batch)
+        with state:
+            query = writer.option("checkpointLocation", (checkpoint / "stream").path).start()
+            try:
+                while not query.awaitTermination(_STOP_CHECK_SECONDS):
+                    if self.stop.is_set():
+                        break
+            finally:
+                query.stop()
+
+    def late_until(self, batch: MicroBatch) -> int:
+        """The event time up to which a watermark drops a batch's rows: the one that Spark logged for the last batch."""
+        if batch.is_first:
+            return 0
+        logged = Location(self.spark, f"{self.checkpoint}/stream/offsets/{batch.id - FIRST_COMMIT - 1}").read_text()
+        return json.loads(logged.splitlines()[1])["batchWatermarkMs"]
+
+    def _unfinished_slices(self, batch_number: int, starts: list[int]) -> Iterator[tuple[int, int, int]]:
+        """Each slice's commit, first and last `seq`. A repeated batch keeps its first cuts, whatever its pace now."""
+        records = Location(self.spark, self.checkpoint) / "slices"
+        earlier = json.loads((records / str(batch_number - 1)).read_text()) if batch_number else None
+        first_commit = earlier["first_commit"] + len(earlier["starts"]) + 1 if earlier else FIRST_COMMIT
+        record = _first_text(records / str(batch_number), json.dumps({"first_commit": first_commit, "starts": starts}))
+        bounds = [-_SEQ_LIMIT, *json.loads(record)["starts"], _SEQ_LIMIT]
+        for commit_id, (start, end) in enumerate(pairwise(bounds), first_commit):
+            finished = records / f"finished-{commit_id}"
+            if end == _SEQ_LIMIT:
+                yield commit_id, start, end - 1
+            elif not finished.exists():
+                yield commit_id, start, end - 1
+                finished.write_text("")
 
     def pin(self, **settings: str) -> None:
         """Record settings that shape the job's state, or fail if the checkpoint was started with other values.

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.plans import search
 from tillhouse.plans.lexicon import LEXICON
-from tillhouse.plans.segmentation import segmented_keyword_counts
+from tillhouse.plans.segmentation import WORD_FREQUENCIES, segmented_keyword_counts
+from tillhouse.sinks.commits import read_folders
 from tillhouse.sinks.snapshots import read_replaced_table
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.logs import page_views, read_page_topic
 from tillhouse.sources.messages import may_mention
-from tillhouse.streaming.run import MicroBatch, StreamRun
+from tillhouse.streaming.micro_batch import MicroBatch
+from tillhouse.streaming.run import StreamRun
 from tillhouse.streaming.state import Revision, State, accumulate, merge
 
 KEYWORD_WINDOW = Layout(
@@ -27,12 +30,19 @@ _SLIDING_COUNTS = State("counts", ("stt", "edt", "keyword"))
 
 
 def keyword_window_job(
-    run: StreamRun, pages: str, lexicon: str, output: str, size: str = "2 seconds", smart: bool = False
+    run: StreamRun,
+    pages: str,
+    lexicon: str,
+    output: str,
+    size: str = "2 seconds",
+    smart: bool = False,
+    word_frequencies: str | None = None,
 ) -> UpsertTable:
     """Count the search keywords in the page topic per window.
 
     Phrases are cut at the longest dictionary word, or when `smart` by full word segmentation. That settles
-    a tie between readings by what else the same micro-batch searches for.
+    a tie between readings by the table that the job `word-frequencies` stored, and without one by the shorter
+    first word. Either way the counts do not depend on how the stream is cut.
     """
     run.pin(size=size)
     table = UpsertTable(run.spark, output, KEYWORD_WINDOW)
@@ -40,12 +50,13 @@ def keyword_window_job(
     def count(batch: MicroBatch) -> None:
         dictionary = _dictionary(run, lexicon)
         if smart:
-            counts = segmented_keyword_counts(batch.rows, dictionary, size, batch.stage)
+            frequencies = _frequencies(run, word_frequencies)
+            counts = segmented_keyword_counts(batch.rows, dictionary, size, frequencies, batch.stage)
         else:
             counts = search.keyword_counts(search.explode_keywords(batch.rows, dictionary), size)
         accumulate(batch, table, Revision.adding(counts))
 
-    run.consume(search.searches(read_page_topic(run.messages(pages))).select("ts", "phrase"), output, count)
+    run.consume(search.searches(read_page_topic(run.messages(pages))).select("seq", "ts", "phrase"), output, count)
     return table
 
 
@@ -80,3 +91,9 @@ def trending_keywords_job(
 
 def _dictionary(run: StreamRun, lexicon: str) -> DataFrame:
     return search.han_dictionary(read_replaced_table(run.spark, lexicon, LEXICON))
+
+
+def _frequencies(run: StreamRun, path: str | None) -> DataFrame:
+    if path:
+        return read_replaced_table(run.spark, path, WORD_FREQUENCIES)
+    return read_folders(run.spark, StructType.fromDDL(WORD_FREQUENCIES), [])

@@ -9,7 +9,8 @@ from tillhouse.operators.joins import stack, without_keys
 from tillhouse.sinks.jdbc import jdbc_upsert
 from tillhouse.sinks.topics import upsert_sink
 from tillhouse.sinks.upserts import UpsertTable
-from tillhouse.streaming.run import MicroBatch, StreamRun
+from tillhouse.streaming.micro_batch import MicroBatch
+from tillhouse.streaming.run import StreamRun
 
 
 def serve_to_database_job(

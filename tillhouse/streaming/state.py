@@ -12,7 +12,7 @@ For example, when a device's view arrives that was sent before the one counted a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,9 +22,7 @@ from tillhouse.operators.joins import stack
 from tillhouse.operators.keyed import earliest
 from tillhouse.sinks.commits import conform
 from tillhouse.sinks.upserts import Layout, UpsertTable
-from tillhouse.streaming.run import MicroBatch
-
-Plan = Callable[[DataFrame], DataFrame]
+from tillhouse.streaming.micro_batch import MicroBatch, Plan
 
 
 class State(NamedTuple):
@@ -130,9 +128,21 @@ def merge(
     return revision
 
 
+def merge_in_store(batch: MicroBatch, state: State, rows: DataFrame, combine: Plan) -> Revision:
+    """`merge` for state per device or user, which lies in Spark's state store. A key may have several rows."""
+    rows = batch.stage(rows)
+    store = batch.store(state.name, rows.schema, state.key)
+    revision = Revision.adding(rows)
+    if not batch.is_first:
+        stored = store.get(rows.select(*state.key), batch.id)
+        revision = Revision(stored, batch.stage(conform(combine(stack(stored, rows)), rows.schema)))
+    batch.meanwhile(lambda: store.put(revision.after, batch.id))
+    return revision
+
+
 def keep_earliest(batch: MicroBatch, state: State, firsts: DataFrame) -> Revision:
     """Remember each key's first row to arrive, given the batch's own `firsts`."""
-    return merge(batch, state, firsts, lambda rows: earliest(rows, state.key))
+    return merge_in_store(batch, state, firsts, lambda rows: earliest(rows, state.key))
 
 
 def accumulate(

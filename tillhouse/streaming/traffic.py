@@ -4,14 +4,15 @@ from tillhouse.operators.windows import WINDOW, WINDOW_COLUMNS
 from tillhouse.plans import traffic
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.logs import read_page_topic
-from tillhouse.sources.topics import kafka_topic
-from tillhouse.streaming.run import MicroBatch, StreamRun
+from tillhouse.streaming.micro_batch import MicroBatch
+from tillhouse.streaming.run import StreamRun
 from tillhouse.streaming.state import Revision, State, accumulate, keep_earliest
 
 TRAFFIC_WINDOW = Layout(
     f"""{WINDOW_COLUMNS}, vc string, ch string, ar string, is_new string,
-    uv_ct bigint, sv_ct bigint, pv_ct bigint, dur_sum bigint""",
+    uv_ct bigint, sv_ct bigint, pv_ct bigint, dur_sum bigint, dur_total decimal(38,0)""",
     key=(*WINDOW, *traffic.AUDIENCE),
+    helpers=("dur_total",),
 )
 
 HOME_DETAIL_WINDOW = Layout(f"{WINDOW_COLUMNS}, home_uv_ct bigint, good_detail_uv_ct bigint", key=WINDOW)
@@ -23,12 +24,12 @@ def traffic_window_job(run: StreamRun, pages: str, output: str, size: str = "10
     table = UpsertTable(run.spark, output, TRAFFIC_WINDOW)
 
     def summarise(batch: MicroBatch) -> None:
-        # The views are read twice, which is cheap only when they are stored as columns.
-        views = batch.cache(batch.rows) if kafka_topic(pages) else batch.rows
+        views = batch.rows
         firsts = keep_earliest(batch, State("first_views", ("day", "mid")), traffic.first_daily_views(views))
         # Views are only ever added, but a visitor moves when an earlier view of the same day turns up.
         visitors_before = firsts.map(lambda rows: traffic.traffic_counts(views.limit(0), rows, size)).before
-        accumulate(batch, table, Revision(visitors_before, traffic.traffic_counts(views, firsts.after, size)))
+        counts = Revision(visitors_before, traffic.traffic_counts(views, firsts.after, size))
+        accumulate(batch, table, counts, describe=traffic.with_dwell_time)
 
     columns = "seq", "mid", "ts", "last_page_id", "during_time", *traffic.AUDIENCE
     run.consume(read_page_topic(run.messages(pages)).select(*columns), output, summarise)

@@ -7,8 +7,9 @@ from tillhouse.plans import payments, traffic
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.changes import read_writes
 from tillhouse.sources.logs import page_views, read_page_topic
-from tillhouse.streaming.run import MicroBatch, StreamRun
-from tillhouse.streaming.state import Revision, State, accumulate, merge
+from tillhouse.streaming.micro_batch import MicroBatch
+from tillhouse.streaming.run import StreamRun
+from tillhouse.streaming.state import Revision, State, accumulate, merge_in_store, publish
 
 DAILY_LOGINS = Layout(
     "uid string, login_date string, seq bigint, ts bigint, gap_days int, is_return int",
@@ -29,7 +30,7 @@ def returning_users_job(
     """Keep each user's first login of every day and the gap since the last, from the raw log or the page topic."""
     table = UpsertTable(run.spark, output, DAILY_LOGINS)
     logins = traffic.logins(page_views(run.messages(log)))
-    run.consume(logins, output, lambda batch: _merge_logins(batch, table, return_after_days))
+    run.consume(logins, output, lambda batch: publish(batch, table, _merge_logins(batch, return_after_days)))
     return table
 
 
@@ -45,7 +46,7 @@ def login_window_job(
     table = UpsertTable(run.spark, output, LOGIN_WINDOW)
 
     def count(batch: MicroBatch) -> None:
-        firsts = _merge_logins(batch, State("logins", DAILY_LOGINS.key), return_after_days)
+        firsts = _merge_logins(batch, return_after_days)
         accumulate(batch, table, firsts.map(lambda rows: traffic.login_counts(rows, size)))
 
     run.consume(traffic.logins(read_page_topic(run.messages(pages))), output, count)
@@ -56,11 +57,11 @@ def payment_user_window_job(run: StreamRun, changes: str, output: str, size: str
     """Count, per window, the users paying for the first time that day, and those paying for the first time ever."""
     run.pin(size=size)
     table = UpsertTable(run.spark, output, PAYMENT_USER_WINDOW)
-    state = State("first_payments", ("user_id", "day"))
+    state = State("first_payments", ("user_id",))
 
     def count(batch: MicroBatch) -> None:
         paid = payments.first_daily_payments(batch.rows)
-        firsts = merge(batch, state, paid, payments.first_daily_payments, by=["user_id"])
+        firsts = merge_in_store(batch, state, paid, payments.first_daily_payments)
         accumulate(batch, table, firsts.map(lambda rows: payments.paying_user_counts(rows, size)))
 
     writes = read_writes(run.messages(changes), [payments.PAYMENT_TABLE])
@@ -68,10 +69,10 @@ def payment_user_window_job(run: StreamRun, changes: str, output: str, size: str
     return table
 
 
-def _merge_logins(batch: MicroBatch, table: UpsertTable | State, return_after_days: int) -> Revision:
+def _merge_logins(batch: MicroBatch, return_after_days: int) -> Revision:
     """Work out the gaps again for all login days of the batch's users, since a late day changes those after it."""
 
     def with_gaps(logins: DataFrame) -> DataFrame:
         return traffic.returning_users(logins, return_after_days)
 
-    return merge(batch, table, with_gaps(batch.rows), with_gaps, by=["uid"])
+    return merge_in_store(batch, State("logins", ("uid",)), with_gaps(batch.rows), with_gaps)

@@ -1,36 +1,54 @@
-"""Jobs that trade completeness for speed, on Spark's own state store.
+"""Jobs that trade completeness for speed, behind a watermark.
 
-They hold state only until a watermark passes it and never revise a row, so a micro-batch costs the same however
-long they have run. The price is that a message more than `delay` behind the newest one can be dropped.
+They hold state only until the watermark passes it and never revise a row. The price is that a message more than
+`delay` behind the newest one can miss the result. A ledger beside the output accounts for every message:
+
+admitted: it went into the job's state.
+late: the watermark had passed it.
+future: its time is more than `max_lead` after its arrival. Admitting it would make everything after it late.
+
+The ledger keeps the payloads of the last two, so that they can be replayed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.measures import named
 from tillhouse.functions.times import MINUTE_MS
-from tillhouse.operators.windows import WINDOW_COLUMNS
+from tillhouse.operators.joins import stack
+from tillhouse.operators.windows import WINDOW_COLUMNS, with_event_time
 from tillhouse.plans import comments, traffic
-from tillhouse.sinks.commits import AppendTable
+from tillhouse.sinks.appends import AppendTable
 from tillhouse.sinks.topics import topic_sink
 from tillhouse.sources.changes import read_changes
 from tillhouse.sources.dimensions import Dimensions, read_dimension
-from tillhouse.sources.logs import page_views
+from tillhouse.sources.logs import KNOWN_FIELDS, page_views
+from tillhouse.sources.topics import kafka_topic
 from tillhouse.storage import Location
-from tillhouse.streaming.run import MicroBatch, StreamRun
+from tillhouse.streaming.micro_batch import MicroBatch
+from tillhouse.streaming.run import Handler, StreamRun, one_side, side_by_side
 
 CLOSED_PAGE_WINDOW = f"{WINDOW_COLUMNS}, page_id string, pv_ct bigint, device_ct bigint"
 
+# `due_ms` is the event time that the watermark must not have reached: the message's own, or its window's end.
+LEDGER = "seq bigint, due_ms bigint, fate string, payload string"
+
 
 def closed_page_windows_job(
-    run: StreamRun, log: str, output: str, size: str = "10 seconds", delay: str = "3 seconds"
+    run: StreamRun, log: str, output: str, size: str = "10 seconds", delay: str = "3 seconds", max_lead: str = "1 minute"
 ) -> AppendTable:
     """Append the views and devices of each window and page once, when the watermark closes the window.
 
-    A view for a closed window is dropped. It reads the raw log or the page topic.
+    It reads the raw log or the page topic. `view_fates` says what became of each view.
     """
-    table = AppendTable(Location(run.spark, output), StructType.fromDDL(CLOSED_PAGE_WINDOW), sort_by=["stt"])
-    counts = traffic.page_window_counts(page_views(run.messages(log)), size, delay)
-    run.consume(counts, output, lambda batch: table.append(_advance(batch), batch.id))
+    table = _closed_windows(run.spark, output)
+    views = page_views(run.messages(log), KNOWN_FIELDS, "arrived_at")
+    is_future = _is_future("ts", max_lead)
+    counts = traffic.page_window_counts(views.where(~is_future), size, delay)
+    windowed = with_event_time(views, "ts").withColumn("window", F.window("event_time", size))
+    arrivals = windowed.select("seq", "payload", *named(due_ms=F.unix_millis("window.end"), is_future=is_future))
+    _consume_with_ledger(run, counts, arrivals, output, lambda batch: table.append(batch.rows, batch.id))
     return table
 
 
@@ -41,22 +59,57 @@ def prompt_comment_orders_job(
     output: str,
     within_ms: int = MINUTE_MS,
     delay: str = "3 seconds",
+    max_lead: str = "1 minute",
 ) -> None:
     """Append the pairs of a comment and a nearby change of its order to a topic, if neither arrives late.
 
     The messages are those of the comment-order-wide job, so moderation can follow either.
     """
-    messages = run.messages(changes)
-    written = comments.comment_events(read_changes(messages, [comments.COMMENT_TABLE]))
-    ordered = comments.order_events(read_changes(messages, ["order_info"]))
+    both = read_changes(run.messages(changes), comments.WIDE_TABLES, kept=["arrived_at"])
+    is_future = _is_future("ts_ms", max_lead)
+    timely = both.where(~is_future)
+    pairs = comments.widen_comments(comments.comment_events(timely), comments.order_events(timely), within_ms, delay)
 
     def send(batch: MicroBatch) -> None:
         dictionary = read_dimension(run.spark, dimensions, "dim_base_dic")
-        topic_sink(comments.wide_messages(_advance(batch), dictionary), output, batch.id)
+        topic_sink(comments.wide_messages(batch.rows, dictionary), output, batch.id)
+
+    arrivals = both.select("seq", "payload", *named(due_ms=F.col("ts_ms"), is_future=is_future))
+    _consume_with_ledger(run, pairs, arrivals, output, send)
+
+
+def ledger(spark: SparkSession, output: str) -> AppendTable:
+    """The `fate` of every message that the watermarked job writing to `output` has taken."""
+    return AppendTable(Location(spark, output) / "_ledger", StructType.fromDDL(LEDGER), sort_by=["seq"])
+
+
+def view_fates(spark: SparkSession, output: str) -> DataFrame:
+    """The ledger of the closed page windows, with each admitted view as 'counted', or as still 'open'."""
+    closed_until = _closed_windows(spark, output).read().agg(F.unix_millis(F.max("edt").cast("timestamp"))).scalar()
+    entries, is_admitted = ledger(spark, output).read(), F.col("fate") == "admitted"
+    progress = F.when(F.col("due_ms") <= closed_until, "counted").otherwise("open")
+    return stack(entries.where(is_admitted).withColumn("fate", progress), entries.where(~is_admitted))
+
+
+def _closed_windows(spark: SparkSession, output: str) -> AppendTable:
+    return AppendTable(Location(spark, output), StructType.fromDDL(CLOSED_PAGE_WINDOW), sort_by=["stt"])
+
+
+def _is_future(millis: str, max_lead: str) -> Column:
+    return F.coalesce(F.expr(f"timestamp_millis({millis}) > arrived_at + INTERVAL {max_lead}"), F.lit(False))
+
 
-    run.consume(comments.widen_comments(written, ordered, within_ms, delay), output, send)
+def _consume_with_ledger(run: StreamRun, results: DataFrame, arrivals: DataFrame, output: str, write: Handler) -> None:
+    """Pass the `results` to `write`, and enter the `arrivals` in the ledger. For Kafka, that is in the checkpoint."""
+    entries = ledger(run.spark, run.checkpoint if kafka_topic(output) else output)
 
+    def account(batch: MicroBatch) -> None:
+        # Spark's state advances only as the rows are computed, which a repeated commit would skip.
+        both = batch.stage(batch.rows)
+        set_aside = F.when(F.col("is_future"), "future").when(F.col("due_ms") <= run.late_until(batch), "late")
+        fates = {"fate": set_aside.otherwise("admitted"), "payload": F.when(set_aside.isNotNull(), F.col("payload"))}
+        entries.append(one_side(both, "arrival").withColumns(fates), batch.id)
+        batch.rows = one_side(both, "result")
+        write(batch)
 
-def _advance(batch: MicroBatch) -> DataFrame:
-    """The batch's rows. Spark's state advances only as they are computed, which a repeated commit would skip."""
-    return batch.stage(batch.rows)
+    run.consume(side_by_side(result=results, arrival=arrivals), output, account)

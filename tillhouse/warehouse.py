@@ -11,17 +11,34 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from threading import Event
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.batch.tables import lexicon_load_job
+from tillhouse.operators.joins import stack
+from tillhouse.plans.reconciliation import summary_totals
 from tillhouse.session import run_together
+from tillhouse.sinks.commits import commit, commit_folder, commit_ids, read_folders
 from tillhouse.sinks.topics import routed_topic
+from tillhouse.sinks.upserts import UpsertTable
 from tillhouse.sources.tables import KEYED_DIMENSIONS, TableFolder
+from tillhouse.storage import Location
 from tillhouse.streaming import carts, changelog, comments, logs, orders, refunds, revenue, routing, traffic, users
 from tillhouse.streaming.dimensions import dim_sync_job
 from tillhouse.streaming.ingest import cdc_ingest_job
 from tillhouse.streaming.run import StreamRun
-from tillhouse.streaming.search import keyword_window_job
+from tillhouse.streaming.search import KEYWORD_WINDOW, keyword_window_job
+
+# The summaries that dashboards read, by their folder in `dws`.
+SERVING_TABLES = {
+    "traffic_window": traffic.TRAFFIC_WINDOW,
+    "home_detail_uv_window": traffic.HOME_DETAIL_WINDOW,
+    "login_window": users.LOGIN_WINDOW,
+    "keyword_window": KEYWORD_WINDOW,
+    "cart_add_uu_window": carts.CART_ADD_UU_WINDOW,
+    "province_order_window": revenue.PROVINCE_ORDER_WINDOW,
+    "sku_order_window": revenue.SKU_ORDER_WINDOW,
+}
 
 
 class Step:
@@ -32,9 +49,9 @@ class Step:
         self.name = job.__name__.removesuffix("_job")
         self._job, self._inputs, self._options = job, inputs, options
 
-    def run(self, spark: SparkSession, root: str, **pace: object) -> None:
+    def run(self, spark: SparkSession, root: str, checkpoints: str | None = None, **pace: object) -> None:
         """Run the job in the warehouse at `root`. `pace` holds the options of its `StreamRun`."""
-        run = StreamRun(spark, f"{root}/checkpoints/{self.name}", **pace)
+        run = StreamRun(spark, f"{checkpoints or f'{root}/checkpoints'}/{self.name}", **pace)
         self._job(run, *self._inputs, output=f"{root}/{self.layer}/{self.name}", **self._options)
 
 
@@ -45,7 +62,6 @@ def warehouse_job(
     database: str = "warehouse",
     max_bytes: int | None = None,
     stored_dimensions: bool = False,
-    horizon_days: int | None = None,
     interval: str | None = None,
 ) -> None:
     """Bring every dimension, fact and summary up to date with a folder of raw tables.
@@ -53,11 +69,11 @@ def warehouse_job(
     Each job takes only what has arrived since its last run, so this can be run on a schedule, and again
     after a failure. With an `interval`, all jobs then go on following their inputs until one of them fails.
     Names come from the synced dimensions, or with `stored_dimensions` from the tables as stored, which makes
-    a rebuild repeatable. `horizon_days` limits how far back the trade facts look for an order's other rows.
+    a rebuild repeatable.
     """
     raw = TableFolder(spark, tables)
     dimensions = [tables] if stored_dimensions else [f"{output}/dim/dim_sync", tables]
-    waves = _waves(raw, output, dimensions, database, horizon_days)
+    waves = _waves(raw, output, dimensions, database)
     lexicon_load_job(spark, raw.path("word_files"), f"{output}/dim/lexicon")
     for steps in waves:
         run_steps(spark, steps, output, max_bytes=max_bytes)
@@ -65,20 +81,50 @@ def warehouse_job(
         run_steps(spark, [step for steps in waves for step in steps], output, max_bytes=max_bytes, interval=interval)
 
 
+def summaries_job(
+    spark: SparkSession,
+    log: str,
+    changes: str,
+    tables: str,
+    output: str,
+    checkpoints: str,
+    max_bytes: int | None = None,
+) -> DataFrame:
+    """Bring just the seven serving tables up to date with the two raw topics, and record their daily totals.
+
+    Each call is one round: it takes what has arrived since the last, through the log split, the cart adds and
+    the order lines, which the summaries share. `tables` is the folder of the word files and dimensions.
+    Returns the totals of all rounds so far. A round that fails records nothing, and the next call completes it.
+    """
+    facts = [
+        Step("dwd", logs.log_split_job, log),
+        Step("dwd", carts.cart_add_fact_job, changes),
+        Step("dwd", orders.order_detail_fact_job, changes),
+    ]
+    lexicon_load_job(spark, TableFolder(spark, tables).path("word_files"), f"{output}/dim/lexicon")
+    for steps in (facts, _summary_steps(output, [tables])):
+        run_steps(spark, steps, output, checkpoints=checkpoints, max_bytes=max_bytes)
+
+    served = {name: UpsertTable(spark, f"{output}/dws/{name}", layout) for name, layout in SERVING_TABLES.items()}
+    rounds = Location(spark, f"{output}/round_totals")
+    round_no = max(commit_ids(rounds), default=0) + 1
+    totals = stack(*(summary_totals(name, table.read()) for name, table in served.items()))
+    totals = totals.select(F.lit(round_no).alias("round_no"), "*")
+    commit(totals.write.format("parquet"), rounds, round_no)
+    return read_folders(spark, totals.schema, [commit_folder(rounds, number).path for number in commit_ids(rounds)])
+
+
 def run_steps(spark: SparkSession, steps: Sequence[Step], root: str, **pace: object) -> None:
     """Run steps at the same time. When one fails the others are stopped, so that the failure cannot go unnoticed."""
     stop = Event()
     run_together(spark, [partial(step.run, spark, root, stop=stop, **pace) for step in steps], on_failure=stop.set)
 
 
-def _waves(
-    raw: TableFolder, root: str, dimensions: Sequence[str], database: str, horizon_days: int | None
-) -> list[list[Step]]:
+def _waves(raw: TableFolder, root: str, dimensions: Sequence[str], database: str) -> list[list[Step]]:
     """The steps in groups, each of which reads only the raw tables and what earlier groups write."""
     rules = raw.path("routing_rules"), raw.path("rule_changes")
     seeds = {name: raw.path(name) for name in KEYED_DIMENSIONS}
     changes, lexicon, order_lines = f"{root}/ods/cdc_ingest", f"{root}/dim/lexicon", f"{root}/dwd/order_detail_fact"
-    pages = routed_topic(f"{root}/dwd/log_split", "page")
     from_raw_tables = [
         Step("ods", cdc_ingest_job, raw.path("db_changes"), start_mode="latest"),
         Step("dwd", logs.log_split_job, raw.path("app_log")),
@@ -89,26 +135,34 @@ def _waves(
         Step("dwd", changelog.change_audit_log_job, changes),
         Step("dwd", carts.cart_add_fact_job, changes),
         Step("dwd", carts.cart_daily_snapshot_job, changes, database=database),
-        Step("dwd", orders.order_detail_fact_job, changes, horizon_days=horizon_days),
+        Step("dwd", orders.order_detail_fact_job, changes),
         Step("dws", users.payment_user_window_job, changes),
     ]
     with_lookups = [
-        Step("dwd", orders.order_cancel_fact_job, changes, order_lines, horizon_days=horizon_days),
-        Step("dwd", orders.payment_success_fact_job, changes, order_lines, dimensions, horizon_days=horizon_days),
-        Step("dwd", refunds.order_refund_fact_job, changes, dimensions, horizon_days=horizon_days),
-        Step("dwd", refunds.refund_payment_fact_job, changes, dimensions, horizon_days=horizon_days),
+        Step("dwd", orders.order_cancel_fact_job, changes, order_lines),
+        Step("dwd", orders.payment_success_fact_job, changes, order_lines, dimensions),
+        Step("dwd", refunds.order_refund_fact_job, changes, dimensions),
+        Step("dwd", refunds.refund_payment_fact_job, changes, dimensions),
         Step("dwd", comments.comment_fact_job, changes, dimensions),
         Step("dwd", comments.comment_order_wide_job, changes, dimensions),
     ]
     from_facts = [
         Step("dwd", comments.comment_moderation_job, f"{root}/dwd/comment_order_wide", lexicon),
+        *_summary_steps(root, dimensions),
+        Step("dws", routing.routed_fact_window_job, f"{root}/dwd/fact_routing"),
+    ]
+    return [from_raw_tables, from_changes, with_lookups, from_facts]
+
+
+def _summary_steps(root: str, dimensions: Sequence[str]) -> list[Step]:
+    """The steps that keep the `SERVING_TABLES`."""
+    pages, order_lines = routed_topic(f"{root}/dwd/log_split", "page"), f"{root}/dwd/order_detail_fact"
+    return [
         Step("dws", traffic.traffic_window_job, pages),
         Step("dws", traffic.home_detail_uv_window_job, pages),
         Step("dws", users.login_window_job, pages),
-        Step("dws", keyword_window_job, pages, lexicon),
+        Step("dws", keyword_window_job, pages, f"{root}/dim/lexicon"),
         Step("dws", carts.cart_add_uu_window_job, f"{root}/dwd/cart_add_fact"),
         Step("dws", revenue.province_order_window_job, order_lines, dimensions),
         Step("dws", revenue.sku_order_window_job, order_lines, dimensions),
-        Step("dws", routing.routed_fact_window_job, f"{root}/dwd/fact_routing"),
     ]
-    return [from_raw_tables, from_changes, with_lookups, from_facts]
