@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.master": "local[*]",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"{_FOR_TINY_PLANS} -Dderby.system.home={scratch}",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -79,8 +79,8 @@ class Topic:
         self.path = str(folder)
         self._seq = 0
 
-    def deliver(self, *payloads) -> None:
-        rows = [(n, FIRST_ARRIVAL + timedelta(seconds=n), text) for n, text in enumerate(payloads, start=self._seq + 1)]
+    def deliver(self, *payloads, arrival: datetime = FIRST_ARRIVAL) -> None:
+        rows = [(n, arrival + timedelta(seconds=n), text) for n, text in enumerate(payloads, start=self._seq + 1)]
         add_file(Path(self.path), "db_changes", rows)
         self._seq += len(payloads)
 

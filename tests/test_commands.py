@@ -17,7 +17,7 @@ from tillhouse.queries.expected import expected_sql, has_sql
 from tillhouse.sinks.snapshots import read_replaced_table
 from tillhouse.sinks.upserts import UpsertTable
 from tillhouse.sources.topics import read_topic
-from tillhouse.streaming.carts import CART_ADD_UU_WINDOW, CART_ADDS
+from tillhouse.streaming.carts import CART_ADD_UU_WINDOW, CART_ADDS, SNAPSHOT_HELPERS
 from tillhouse.streaming.ingest import topic_replay_job
 from tillhouse.warehouse import Step, run_steps
 
@@ -73,7 +73,7 @@ def warehouse(request, spark, hostile_folder, tmp_path_factory) -> Warehouse:
 
 def test_the_whole_warehouse_matches_sql(spark, warehouse):
     raw, output, database = warehouse
-    results = {"cart_daily_snapshot": spark.table(f"{database}.cart_daily_snapshot").drop("stamps")}
+    results = {"cart_daily_snapshot": spark.table(f"{database}.cart_daily_snapshot").drop(*SNAPSHOT_HELPERS)}
     for layout_file in output.glob("dw?/*/_layout.json"):
         name, table = layout_file.parent.name, UpsertTable.open(spark, str(layout_file.parent))
         results[name] = table.changelog().drop("revision") if name == "cart_add_fact" else table.read()

@@ -15,6 +15,7 @@ from tillhouse.functions.payloads import FIELDS, fields_text, with_prefixed_fiel
 from tillhouse.functions.text import single_line, strip
 from tillhouse.functions.times import day_text, partition_day
 from tillhouse.functions.values import epoch_millis, money, whole_number
+from tillhouse.plans.money import decode_money, wire_amount, wire_form
 from tillhouse.sources.changes import read_changes, validate_changes
 from tillhouse.sources.messages import json_table, may_mention, parse_or_quarantine
 
@@ -119,3 +120,41 @@ def test_field_maps_as_text_and_as_further_json_members(spark):
     row = spark.range(1).select(fields_text(fields), with_prefixed_fields(F.lit('{"id":1}'), fields, "x_")).first()
     assert row[0] == 'a=|b=say "hi"'
     assert json.loads(row[1]) == {"id": 1, "x_a": "", "x_b": 'say "hi"'}
+
+
+def test_numbers_inside_nested_values_stay_as_written(spark):
+    nested = {"size": '{"w":1.50,"note":"2.0","parts":[1e3,-0]}', "list": "[0.10]"}
+    payload = f'{{"after":{{"price":19.90,"text":"{{[","size":{nested["size"]},"list":{nested["list"]}}}}}'
+    whole, cut_off = json_table(messages(spark, payload, payload[:-1]), f"after {FIELDS}").orderBy("seq").collect()
+    assert whole.body.after == {"price": "19.90", "text": "{[", **nested}
+    assert cut_off.body is None
+
+
+def test_the_last_value_of_a_repeated_name_counts_for_every_reader(spark):
+    repeated = messages(spark, change("t", "c", id=1, name="a", again=2).replace("again", "id"))
+    assert read_changes(repeated).select("image.id", F.size("image")).collect() == [("2", 2)]
+    assert read_changes(repeated, fields=["name"]).first().image.id == "2"
+
+
+def test_money_is_decoded_exactly_from_every_wire_form(spark):
+    amounts = {
+        "plain": {"1234": "1234", "-0.005": "-0.01", "0.00499999999999999999999": "0", "9" * 14 + ".995": None},
+        "exponent": {"1.23456789E7": "12345678.90", "5e-3": "0.01", "0e999": "0", "1e-9999999999": "0", "1e14": None},
+        "bytes": {"BLk=": "12.09", "/w==": "-0.01", "AA==": "0", "AIA=": "1.28", "/" * 15 + "+": "-0.02", "f" * 12: None},
+        "unreadable": {"": None, " 1": None, "1.": None, "BLk": None, "B===": None, "NaN": None},
+    }
+    expected = {text: (form, value and Decimal(value)) for form, cases in amounts.items() for text, value in cases.items()}
+    assert applied(spark, lambda text: F.struct(wire_form(text), wire_amount(text)), expected) == expected
+
+
+def test_decoding_money_leaves_the_rest_of_a_payload_as_it_came(spark):
+    def payload(old, new, escaped):
+        return (
+            f'{{"before": {{"price" : {old}}}, "source": {{"table": "t", "price": 1e2}}, "op": "u", "ts_ms": {MARCH_1},'
+            f' "after": {{"note": "\\"price\\": 1e2 {{[", "spec": {{"price": 1e2}}, "tags": ["price"], "Price": 1e2,'
+            f' "price": {new}, "total_\\u0061mount":{escaped}, "bad_amount": "?", "weight": 1.50, "no_price": null}}}}'
+        )
+
+    decoded = decode_money(read_changes(messages(spark, payload("1.23456789E7", '"BLk="', '"\\/w=="')))).first()
+    assert decoded.payload == payload('"12345678.90"', '"12.09"', '"-0.01"')
+    assert [entry.field_name for entry in decoded.money] == ["price", "price", "total_amount", "bad_amount"]

@@ -1,7 +1,11 @@
 """What single jobs do as messages arrive over several runs. All messages, broken ones included, are made up."""
 
 import json
+import os
+import time
 import uuid
+from dataclasses import replace
+from datetime import UTC, datetime
 from decimal import Decimal
 
 import pytest
@@ -10,12 +14,12 @@ from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from tests.support import MARCH_1, Topic, change, frame, log_line, rows_of, write_table
 from tillhouse.batch.catalog import dim_table_lifecycle_job
 from tillhouse.batch.layers import change_validation_job, log_layer_job, summary_backfill_job
-from tillhouse.batch.tables import lexicon_load_job
+from tillhouse.batch.tables import lexicon_load_job, word_frequencies_job
 from tillhouse.functions.times import DAY_MS, MINUTE_MS
-from tillhouse.plans.log_streams import STREAMS, as_messages
+from tillhouse.plans.log_streams import STREAMS, as_messages, with_shared_json
 from tillhouse.sinks.catalog import Database
 from tillhouse.sinks.snapshots import read_replaced_table
-from tillhouse.sinks.topics import routed_topic
+from tillhouse.sinks.topics import routed_topic, topic_sink
 from tillhouse.sources.changes import read_changes
 from tillhouse.sources.dimensions import read_dimension
 from tillhouse.sources.jdbc import jdbc_scan
@@ -23,12 +27,14 @@ from tillhouse.sources.tables import SCHEMAS
 from tillhouse.sources.topics import read_topic
 from tillhouse.streaming import brands, carts, changelog, comments, ingest, orders, revenue, serving
 from tillhouse.streaming.dimensions import dim_sync_job
-from tillhouse.streaming.logs import log_split_job
+from tillhouse.streaming.logs import log_split_job, new_visitor_repair_job
 from tillhouse.streaming.routing import fact_routing_job
 from tillhouse.streaming.run import StreamRun
 from tillhouse.streaming.search import keyword_window_job
 from tillhouse.streaming.traffic import traffic_window_job
-from tillhouse.streaming.watermarked import closed_page_windows_job, prompt_comment_orders_job
+from tillhouse.streaming.watermarked import closed_page_windows_job, ledger, prompt_comment_orders_job, view_fates
+
+MARCH_3 = datetime(2025, 3, 3, tzinfo=UTC)
 
 
 @pytest.fixture
@@ -107,20 +113,66 @@ def test_a_checkpoint_refuses_another_window_size_or_time_zone(run, topic, outpu
 def test_each_log_file_is_shipped_once_and_in_order(spark, run, tmp_path, output):
     folder = tmp_path / "watched"
     folder.mkdir()
-    deliveries = [{"b +.log": '{"n":3}\n{"n":3}\n', "a.log": '{"n":1}\n[]\n\n{"n":\n{"n":2}'}, {"c.log": "{}\n"}, {}]
+    deliveries = [{"b +.log": '{"n":3}\n{"n":3}\n', "a.log": '{"n":1}\n[]\n\n{"n":\n{"n":2}'}, {"c.log": log_line("m")}, {}]
     for files in deliveries:
         for name, text in files.items():
             (folder / name).write_text(text)
         ingest.log_file_shipping_job(run, str(folder), output)
-    assert rows_of(read_topic(spark, output), "seq", "key", "payload") == [
-        (1, "a.log", '{"n":1}'),
-        (2, "a.log", '{"n":2}'),
-        (3, "b +.log", '{"n":3}'),
-        (4, "b +.log", '{"n":3}'),
-        (5, "c.log", "{}"),
+    assert rows_of(read_topic(spark, output), "seq", "subject", "key", "payload") == [
+        (1, "a.log", None, '{"n":1}'),
+        (2, "a.log", None, '{"n":2}'),
+        (3, "b +.log", None, '{"n":3}'),
+        (4, "b +.log", None, '{"n":3}'),
+        (5, "c.log", "m", log_line("m")),
     ]
 
 
+def test_a_file_dated_a_month_back_is_read_after_a_restart(spark, run, topic, output):
+    for number, age_days in enumerate((0, 30)):
+        topic.deliver(f"{age_days} days old")
+        os.utime(f"{topic.path}/{number:04}.parquet", (time.time() - age_days * 86_400,) * 2)
+        ingest.topic_replay_job(run, topic.path, output)
+    assert read_topic(spark, output).count() == 2
+
+
+def test_a_backlog_is_paced_in_arrival_order_however_its_files_are_ordered(spark, run, tmp_path, output):
+    def write_files(*files):
+        for positions in files:
+            rows = [(seq, MARCH_3, log_line("m", MARCH_1 + seq * DAY_MS, {"is_new": "1"})) for seq in positions]
+            write_table(tmp_path / "a topic" / f"{positions[0]}.parquet", "db_changes", rows)
+
+    write_files([5, 6], [2, 4], [1, 3])
+    new_visitor_repair_job(replace(run, max_bytes=1), str(tmp_path / "a topic"), output)
+    write_files([8], [7])
+    repairs = new_visitor_repair_job(run, str(tmp_path / "a topic"), output)
+    assert [[seq for (seq,) in rows_of(repairs.read_commit(n), "seq")] for n in (1, 2, 3)] == [[1, 2, 3, 4], [5, 6], [7, 8]]
+    assert rows_of(repairs.read(), "first_day", "is_new") == [*[("2025-03-02", "0")] * 7, ("2025-03-02", "1")]
+
+
+@pytest.mark.parametrize(
+    "job", [ingest.topic_replay_job, ingest.redelivery_dedup_job, ingest.cdc_ingest_job, ingest.change_money_decoding_job]
+)
+def test_a_copied_message_keeps_its_key(spark, run, topic, output, job):
+    keyed = frame(spark, "seq bigint, key string, payload string", [(1, "k", change("t", "c", id=1))])
+    topic_sink(keyed, topic.path, 1)
+    job(run, topic.path, output)
+    assert rows_of(read_topic(spark, output), *keyed.columns) == rows_of(keyed)
+
+
+def test_a_resent_batch_changes_no_count_but_a_redelivery_does(spark, run, topic, output):
+    for commit_id, (positions, view_ct) in enumerate([([1, 1, 2], 2), ([1, 2], 2), ([2, 3], 3)], start=1):
+        views = frame(spark, "seq bigint, payload string", [(seq, log_line("m", page={})) for seq in positions])
+        topic_sink(views, topic.path, commit_id)
+        summary = traffic_window_job(replace(run, resends=True), topic.path, output)
+        assert rows_of(summary.read(), "uv_ct", "pv_ct") == [(1, view_ct)]
+
+
+def test_the_greatest_dwell_time_stops_no_window_and_is_not_lost(run, topic, output):
+    for times, dur_sum in (([2**63 - 1, 5], None), ([-10], 2**63 - 6)):
+        topic.deliver(*(log_line("m", page={"during_time": millis}) for millis in times))
+        assert rows_of(traffic_window_job(run, topic.path, output).read(), "dur_sum") == [(dur_sum,)]
+
+
 def test_each_split_topic_carries_its_own_sections(spark, run, topic, output):
     page, err, start, element = {"page_id": "home"}, {"error_code": "9"}, {"entry": "icon"}, {"item": "1"}
     lists, next_day = {"displays": [element], "actions": [element]}, MARCH_1 + DAY_MS
@@ -146,38 +198,43 @@ def test_the_log_layer_stores_what_the_stream_job_sends(spark, run, hostile_fold
     log_split_job(run, log, f"{output}/topics")
     for _ in range(2):
         log_layer_job(spark, log, f"{output}/layer")
-    stored = as_messages(read_replaced_table(spark, f"{output}/layer/streams"))
+    stored = as_messages(with_shared_json(read_replaced_table(spark, f"{output}/layer/streams")))
     assert rows_of(stored, "seq", "payload") == rows_of(read_topic(spark, f"{output}/topics"), "seq", "payload")
 
 
-def test_a_watermark_closes_windows_and_drops_what_comes_after(run, topic, output):
+def test_a_watermark_closes_windows_and_accounts_for_every_view(spark, run, topic, output):
     def views(*offsets):
         return [log_line(f"m{offset % 2}", MARCH_1 + offset, page={"page_id": "home"}) for offset in offsets]
 
-    for delivery in (views(0, 2, 3, 13_000), views(4, 12_000, 60_000)):
-        topic.deliver(*delivery)
+    for delivery in (views(0, 2, 3, 13_000, 365 * DAY_MS), views(4, 12_000, 60_000)):
+        topic.deliver(*delivery, arrival=MARCH_3)
         windows = closed_page_windows_job(run, topic.path, output)
     expected = [("2025-03-01 00:00:00", 3, 2), ("2025-03-01 00:00:10", 2, 1)]
     assert rows_of(windows.read(), "stt", "pv_ct", "device_ct") == expected
+    _, fates, payloads = zip(*rows_of(view_fates(spark, output), "seq", "fate", "payload"))
+    assert fates == (*["counted"] * 4, "future", "late", "counted", "open")
+    assert list(filter(None, payloads)) == views(365 * DAY_MS, 4)
 
 
-def test_a_watermarked_join_pairs_across_runs_and_forgets_what_has_passed(spark, run, topic, output, dimensions):
+def test_a_watermarked_join_pairs_across_runs_and_lists_what_it_set_aside(spark, run, topic, output, dimensions):
     def comment(order_id, ts_ms):
         return change("comment_info", "c", ts_ms, id=order_id, order_id=order_id)
 
-    later = MARCH_1 + DAY_MS
-    for delivery in ([header(1), header(2, later), comment(9, later)], [comment(1, MARCH_1), comment(2, later)]):
-        topic.deliver(*delivery)
+    later, next_year = MARCH_1 + DAY_MS, MARCH_1 + 365 * DAY_MS
+    first = [header(1), header(2, later), comment(9, later), header(3, next_year), comment(3, next_year)]
+    for delivery in (first, [comment(1, MARCH_1), comment(2, later)]):
+        topic.deliver(*delivery, arrival=MARCH_3)
         prompt_comment_orders_job(run, topic.path, dimensions, output)
     assert [(row["order_id"], row["dic_name"]) for row in json_messages(spark, output)] == [(2, "N/A")]
+    set_aside = ledger(spark, output).read().where("fate != 'admitted'")
+    assert rows_of(set_aside, "seq", "fate") == [(4, "future"), (5, "future"), (6, "late")]
 
 
-@pytest.mark.parametrize(("horizon_days", "line_ct"), [(2, 1), (1, 0)])
-def test_a_horizon_limits_how_far_back_a_header_is_found(run, topic, output, horizon_days, line_ct):
-    for payload in (header(), line("10", MARCH_1 + 2 * DAY_MS)):
+def test_a_header_is_found_however_far_back_it_lies(run, topic, output):
+    for payload in (header(), line("10", MARCH_1 + 900 * DAY_MS)):
         topic.deliver(payload)
-        fact = orders.order_detail_fact_job(run, topic.path, output, horizon_days)
-    assert fact.read().count() == line_ct
+        fact = orders.order_detail_fact_job(run, topic.path, output)
+    assert fact.read().count() == 1
 
 
 def test_a_line_waits_for_its_header_and_leaves_its_window_when_revised(run, next_run, topic, output, dimensions):
@@ -311,6 +368,17 @@ def test_wide_comments_keep_unknown_order_fields_and_pass_on_once(spark, run, ne
     assert rows_of(events.read(), "seq", "info_seq") == [(1, 2)]
 
 
+@pytest.mark.parametrize(("event_ct", "is_overrun"), [(1000, False), (10_000, True)])
+def test_fingerprints_collide_within_the_error_rate_even_when_overrun(
+    spark, run, topic, output, caplog, event_ct, is_overrun
+):
+    for first, end in ((0, 300), (300, 600), (600, 900), (900, event_ct - 50), (0, event_ct)):
+        topic.deliver(*(json.dumps({"order_id": n, "ts_ms": MARCH_1, "seq": end}) for n in range(first, end)))
+    passed = comments.approx_event_dedup_job(replace(run, max_bytes=1), topic.path, output, 1000, error_rate=0.1).read()
+    assert 0.9 * event_ct <= passed.select("order_id").distinct().count() == passed.count() < event_ct
+    assert ("more than the 1000 expected" in caplog.text) == is_overrun
+
+
 def test_validation_keeps_unknown_fields_and_quarantines_unchanged(spark, topic, output):
     topic.deliver(change("t", "c", id=1, surprise="x"), " [cut")
     clean, quarantine = change_validation_job(spark, topic.path, output)
@@ -340,6 +408,19 @@ def test_streamed_searches_can_be_cut_either_way(spark, run, topic, tmp_path, ou
     assert [keyword for (keyword,) in rows_of(counts.read(), "keyword")] == keywords.split()
 
 
+def test_smart_keywords_go_by_stored_frequencies_and_not_by_their_batch(spark, run, topic, tmp_path, output):
+    def searches(*phrases):
+        return [log_line("m", page={"last_page_id": "search", "item_type": "keyword", "item": text}) for text in phrases]
+
+    lexicon, frequencies = f"{output}/lexicon", f"{output}/frequencies"
+    lexicon_load_job(spark, write_table(tmp_path / "words.parquet", "word_files", [("search/a.txt", "台灯,灯罩")]), lexicon)
+    topic.deliver(*searches("台灯", "罩"))
+    word_frequencies_job(spark, topic.path, lexicon, frequencies)
+    topic.deliver(*searches("台灯罩", *["灯罩"] * 3))
+    counts = keyword_window_job(run, topic.path, lexicon, f"{output}/counts", smart=True, word_frequencies=frequencies)
+    assert rows_of(counts.read(), "keyword", "keyword_count") == [("台灯", 2), ("灯罩", 3), ("罩", 2)]
+
+
 def test_a_recreated_dimension_table_starts_empty(spark, rule_topic, tmp_path, output):
     stored_rule = ("t", "dim", None, "dim_t", None, None, "id")
     rules = write_table(tmp_path / "rules.parquet", "routing_rules", [stored_rule])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import MARCH_1, frame, rows_of
 from tillhouse.operators.graphs import connected_components, page_rank
-from tillhouse.operators.joins import fetch, lookup, stack, without_keys
+from tillhouse.operators.joins import lookup, stack, with_keys, without_keys
 from tillhouse.operators.keyed import earliest, latest, partial_update, stamp_fields
 from tillhouse.operators.matching import with_matches
 from tillhouse.operators.ordered import with_next, with_previous, with_running_max
@@ -64,9 +64,9 @@ def test_a_lookup_miss_drops_the_row_or_gives_null_or_a_default(spark):
 def test_key_filters_match_null_with_null(spark):
     stored = frame(spark, "a string, b int", [(None, 1), ("k", None), ("k", 1), ("z", 1)])
     keys = frame(spark, "a string, b int", [(None, 1), ("k", None), ("k", None)])
-    assert rows_of(fetch(stored, keys)) == [(None, 1), ("k", None)]
+    assert rows_of(with_keys(stored, keys)) == [(None, 1), ("k", None)]
     assert rows_of(without_keys(stored, keys)) == [("k", 1), ("z", 1)]
-    assert rows_of(fetch(stored, keys.limit(0))) == []
+    assert rows_of(with_keys(stored, keys.limit(0))) == []
 
 
 def test_neighbours_are_found_across_range_boundaries(spark, many_partitions):
@@ -155,6 +155,13 @@ def test_terms_are_matched_longest_first_from_left_to_right(spark, max_pattern_t
     assert rows_of(matched, "id", "hits") == [(n, scan(text or "")) for n, text in enumerate(texts)]
 
 
+def test_a_word_list_too_long_for_a_pattern_falls_back_alike_where_no_word_starts(spark):
+    rows, words = frame(spark, "text string", [("台灯罩 x20灯+led",)]), frame(spark, "word string", [("台灯",), ("灯罩",)])
+    for max_pattern_terms in (2, 1):
+        matched = with_matches(rows, F.col("text"), words, "hits", r"\p{IsHan}|[a-z0-9]++", max_pattern_terms)
+        assert matched.first().hits == ["台灯", "罩", "x20", "灯", "led"]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(7).sample(range(100, 160), 60)
     edges = [*zip(chain, chain[1:]), *((250, leaf) for leaf in range(200, 240)), (1, 2), (2, 3), (3, 1), (3, 1), (9, 9)]

@@ -17,6 +17,11 @@ CASES = [
     *(pytest.param(name, "sf0.01", marks=pytest.mark.exhaustive) for name in EXACT),
 ]
 
+ALWAYS_EMPTY = "traffic_window payment_success_fact dim_sync cart_daily_snapshot sku_recommendations".split()
+EMPTY_CASES = [
+    pytest.param(name, "empty", marks=() if name in ALWAYS_EMPTY else pytest.mark.exhaustive) for name in QUERIES
+]
+
 
 @pytest.fixture(scope="module")
 def folders(data_root, hostile_folder, tmp_path_factory):
@@ -40,8 +45,7 @@ def test_query_matches_its_sql(request, results, folders, name, tables):
     assert_same_table(results[request.node.nodeid].result(), run_sql(folders[tables], expected_sql(name)))
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize(("name", "tables"), [(name, "empty") for name in QUERIES])
+@pytest.mark.parametrize(("name", "tables"), EMPTY_CASES)
 def test_query_runs_on_empty_tables(request, results, folders, name, tables):
     expected_rows = run_sql(folders[tables], expected_sql(name)).num_rows if has_sql(name) else 0
     assert results[request.node.nodeid].result().num_rows == expected_rows

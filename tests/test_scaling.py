@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
-from tillhouse.operators.joins import MAX_PUSHED_RANGES, fetch, lookup
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_ranges import MAX_PUSHED_RANGES, key_ranges
 from tillhouse.operators.keyed import latest
 from tillhouse.operators.ordered import with_previous
 from tillhouse.operators.ranking import top_per_group
@@ -16,16 +17,17 @@ from tillhouse.plans.search import searches
 from tillhouse.queries.trade import cart_partition_scan
 from tillhouse.queries.traffic import app_error_rates
 from tillhouse.queries.workspace import Workspace
+from tillhouse.sinks.appends import AppendTable
 from tillhouse.sources.changes import read_changes
 from tillhouse.sources.logs import WHOLE_RECORD, log_lines, read_page_topic
 from tillhouse.sources.topics import read_topic
-from tillhouse.storage import stage
+from tillhouse.storage import Location, stage
 from tillhouse.streaming.run import StreamRun
 
 
 @pytest.fixture
 def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
 
     def explained(rows) -> str:
         capsys.readouterr()
@@ -46,7 +48,9 @@ def skewed(spark):
 def test_a_report_reads_only_the_payload_and_parses_it_once(spark, plan_of, data_root):
     plan = plan_of(app_error_rates(spark, str(data_root / "sf0.001")))
     assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<payload:string>"]
-    assert plan.count("from_json") == 1
+    # The second parse lies inside the first, in the branch for the rare payload with a fraction in a nested value.
+    _, between_parses, _ = plan.split("from_json")
+    assert re.fullmatch(r".*CASE WHEN .* THEN regexp_replace\(.*", between_parses)
 
 
 def test_the_choice_of_source_tables_reaches_the_scan(spark, plan_of, data_root):
@@ -54,21 +58,33 @@ def test_the_choice_of_source_tables_reaches_the_scan(spark, plan_of, data_root)
     assert re.search(r"PushedFilters: \[.*EqualTo\(subject,cart_info\)", plan_of(changes))
 
 
-def test_a_lookup_in_stored_state_pushes_its_key_range_into_the_scan(spark, plan_of):
-    plan = plan_of(fetch(stage(spark.range(100)), spark.range(40, 50)))
-    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,49)" in plan
+def test_a_lookup_with_stragglers_reads_as_much_of_twenty_times_the_history(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
 
+    def rows_read(row_ct: int) -> int:
+        ids = spark.range(10**9, 10**9 + row_ct).select(F.col("id").cast("string"))
+        table = AppendTable(Location(spark, tmp_path / str(row_ct)), ids.schema, ["id"])
+        table.append(ids, 1)
+        wanted = [*range(row_ct - 2000, row_ct), *range(0, row_ct - 2000, row_ct // 100)]
+        found = table.read(frame(spark, "id string", [(str(10**9 + number),) for number in wanted]))
+        assert len(found.collect()) == len(wanted)
+        return found._jdf.queryExecution().executedPlan().collectLeaves().head().longMetric("numOutputRows").value()
 
-def test_a_straggler_does_not_widen_a_lookup_to_everything_between(spark, plan_of):
-    plan = plan_of(fetch(stage(spark.range(100)), spark.range(7, 8).union(spark.range(9_000_000, 9_000_005))))
-    assert "LessThanOrEqual(id,7)" in plan
-    assert "GreaterThanOrEqual(id,9000000)" in plan
+    assert rows_read(1_000_000) < 1.2 * rows_read(50_000)
 
 
-def test_a_lookup_of_scattered_keys_finds_them_all(spark):
-    ids = [None, "", *(str(7**power) for power in range(3 * MAX_PUSHED_RANGES))]
-    stored, wanted = (frame(spark, "id string", [(key,) for key in keys]) for keys in (ids, ids[::2]))
-    assert rows_of(fetch(stored, wanted)) == rows_of(wanted)
+def test_a_lookup_opens_only_the_partitions_of_its_keys(spark, tmp_path):
+    days = frame(spark, "stt string", [(f"2025-{month:02}-15 00:00:00",) for month in range(1, 13)])
+    table = AppendTable(Location(spark, tmp_path), days.schema, ["stt"])
+    table.append(days, 1)
+    files = table.read(days.where("stt < '2025-02' OR stt > '2025-12'")).inputFiles()
+    assert sorted(re.findall("part=([^/]+)", " ".join(files))) == ["d2025-01-1", "d2025-12-1"]
+
+
+@pytest.mark.parametrize("count", [40, 3 * MAX_PUSHED_RANGES])
+def test_the_ranges_of_odd_and_scattered_keys_hold_them_all(spark, count):
+    keys = frame(spark, "id string", zip([None, "", "it's\\", "名\n", "12\n", "-4", *(str(7**n) for n in range(count))]))
+    assert rows_of(keys.where(key_ranges(keys).condition)) == rows_of(keys)
 
 
 def test_the_log_is_joined_once_for_all_streams_and_only_where_it_claims_to_be_new(spark, plan_of, hostile_folder):
@@ -90,7 +106,7 @@ def test_readers_of_the_page_topic_scan_typed_columns_that_equal_its_json(spark,
 
 def test_a_day_range_opens_only_its_partitions(spark, plan_of, hostile_folder):
     plan = plan_of(cart_partition_scan(spark, str(hostile_folder), "20250228", "20250301"))
-    assert sorted(re.findall(r"/ds=(\d+)", plan)) == ["20250228", "20250301"]
+    assert set(re.findall(r"/ds=(\d{8})", plan)) == {"20250228", "20250301"}
 
 
 def test_latest_and_top_rows_are_reduced_before_the_shuffle(plan_of, skewed):

@@ -53,6 +53,11 @@ def test_no_reading_has_fewer_words_or_fewer_stray_characters(spark):
         assert cost(reading) == min(map(cost, readings(phrase)))
 
 
+def test_a_very_long_phrase_is_segmented_whole(spark):
+    readings = segmented(spark, ["研究生命" * 15_000, "哈" * 10_000], ["研究", "研究生", "生命", "哈哈"])
+    assert readings == [["研究", "生命"] * 15_000, ["哈哈"] * 5000]
+
+
 def test_keyword_counts_cover_every_chinese_character_searched_for(spark, data_root):
     def character_counts(rows):
         counts = defaultdict(int)

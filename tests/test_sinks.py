@@ -1,6 +1,7 @@
 """Tables, topics, the catalog and databases: what is written can be read back, and a write can be repeated."""
 
 import uuid
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import FIRST_ARRIVAL, frame, messages, rows_of
-from tillhouse.sinks import commits
+from tillhouse.batch.maintenance import log_archive_compaction_job, merge_partitions_job
+from tillhouse.sinks.appends import AppendTable
+from tillhouse.sinks.archive import day_partitioned_sink, read_day_archive
 from tillhouse.sinks.catalog import Database, catalog_name
-from tillhouse.sinks.commits import AppendTable
-from tillhouse.sinks.files import bucket_layout, day_partitioned_sink, read_day_archive
+from tillhouse.sinks.files import bucket_layout
 from tillhouse.sinks.jdbc import jdbc_upsert
 from tillhouse.sinks.snapshots import DayTable, read_replaced_table, replace_table
 from tillhouse.sinks.topics import routed_sink, routed_topic, to_kafka, topic_sink
@@ -21,6 +23,20 @@ from tillhouse.sources.topics import from_kafka, kafka_topic, read_topic
 from tillhouse.storage import Location, Scratch
 
 PAIR = "key string, value int"
+LINE = "seq bigint, day string, payload string"
+
+
+def stop_after_renames(patch, count: int, into: str = "") -> None:
+    """Make the library fail once it has renamed so many things to paths that contain `into`."""
+    publish_as, done = Location.publish_as, []
+
+    def publish_and_count(draft, target):
+        publish_as(draft, target)
+        done.extend([target] if into in target.path else [])
+        if len(done) == count:
+            raise InterruptedError
+
+    patch.setattr(Location, "publish_as", publish_and_count)
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, tmp_path):
@@ -55,31 +71,34 @@ def test_a_failed_replacement_leaves_the_earlier_table_in_force(spark, tmp_path)
     assert read_replaced_table(spark, str(tmp_path)).count() == 5
 
 
-def test_compaction_keeps_every_row_in_few_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "COMPACT_AT", 2)
-    table = AppendTable(Location(spark, tmp_path), spark.range(0).schema, ["id"])
-    for commit_id in range(1, 8):
-        table.append(spark.range(commit_id, commit_id + 1, numPartitions=1), commit_id)
-    assert [part[:3] for part in table.parts()] == [(1, 4, 2), (5, 6, 1), (7, 7, 0)]
-    assert rows_of(table.read()) == [(n,) for n in range(1, 8)]
-    assert rows_of(table.read_before(4)) == [(1,), (2,), (3,)]
+def test_a_commit_shows_only_once_it_is_in_all_its_partitions(spark, tmp_path):
+    rows = spark.range(0, 3_000_000, 1_000_000)
+    table = AppendTable(Location(spark, tmp_path), rows.schema, ["id"])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        stop_after_renames(patch, 2)
+        table.append(rows, 1)
+    assert table.read().isEmpty()
+    table.append(rows, 1)
+    assert rows_of(table.read()) == rows_of(table.read_commit(1)) == rows_of(rows)
 
 
-def test_compaction_leaves_a_large_first_load_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "COMPACT_AT", 2)
-    monkeypatch.setattr(commits, "SMALL_PART_BYTES", 10_000)
-    table = AppendTable(Location(spark, tmp_path), spark.range(0).schema, ["id"])
-    for commit_id, row_ct in enumerate((100_000, 1, 1, 1), start=1):
-        table.append(spark.range(row_ct, numPartitions=1), commit_id)
-    assert [part[:3] for part in table.parts()] == [(1, 1, 0), (2, 3, 1), (4, 4, 0)]
-    assert table.read().count() == 100_003
+def test_merging_rewrites_only_the_partitions_with_many_commits(spark, tmp_path):
+    table = AppendTable(Location(spark, tmp_path / "lake" / "table"), spark.range(0).schema, ["id"])
+    for commit_id, value in enumerate((5_000_000, 2, 3, 4), start=1):
+        table.append(spark.range(value, value + 1), commit_id)
+    for rewritten in (["part=n0"], []):
+        assert merge_partitions_job(spark, str(tmp_path), min_commits=2) == {table.folder.path: rewritten}
+    table.append(spark.range(5, 6), 5)
+    assert {partition: len(paths) for partition, paths in table.folders().items()} == {"part=n0": 2, "part=n5": 1}
+    assert rows_of(table.read()) == [(2,), (3,), (4,), (5,), (5_000_000,)]
+    assert rows_of(table.read(before=4)) == [(2,), (3,), (5_000_000,)]
 
 
-def test_the_last_write_wins_and_deletes_outlast_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "COMPACT_AT", 2)
+def test_the_last_write_wins_and_deletes_outlast_a_merge(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), Layout(PAIR, key=("key",)))
     table.upsert(frame(spark, PAIR, [("a", 1), ("b", 1), (None, 1)]), 1)
     table.upsert(frame(spark, f"{PAIR}, is_tombstone boolean", [(None, 2, False), ("a", None, True)]), 2)
+    merge_partitions_job(spark, str(tmp_path), min_commits=1)
     table.upsert(frame(spark, PAIR, [("c", 3)]), 3)
     assert rows_of(UpsertTable.open(spark, str(tmp_path)).read()) == [(None, 2), ("b", 1), ("c", 3)]
     assert rows_of(table.rows(before=2)) == [(None, 1), ("a", 1), ("b", 1)]
@@ -104,12 +123,50 @@ def test_replacing_days_leaves_the_others_and_can_empty_one(spark, tmp_path):
 
 
 def test_archive_files_stay_near_the_size_limit(spark, tmp_path):
-    lines = frame(spark, "seq bigint, day string, payload string", [(n, "d", "x" * (n % 200)) for n in range(4000)])
+    lines = frame(spark, LINE, [(n, "d", "x" * (n % 200)) for n in range(4000)])
     day_partitioned_sink(lines, str(tmp_path), 1, file_bytes=50_000)
     assert max(path.stat().st_size for path in tmp_path.glob("day=d/*/*.txt")) < 60_000
     assert rows_of(read_day_archive(spark, str(tmp_path))) == rows_of(lines, "day", "payload")
 
 
+def test_merging_an_archive_keeps_every_line_in_few_files_within_the_limit(spark, tmp_path):
+    texts = ["", "", "名" * 700, "y" * 6000, "z" * 11_000, *("x" * (n % 300) for n in range(500))]
+    lines = [(n, day, text) for n, text in enumerate(texts) for day in ("chosen", "other")]
+    for commit_id in range(9, 12):
+        day_partitioned_sink(frame(spark, LINE, lines[commit_id % 3 :: 3]), str(tmp_path), commit_id)
+    untouched = sorted(tmp_path.glob("day=other/*/*"))
+
+    def merged_files():
+        report = log_archive_compaction_job(spark, str(tmp_path), ["chosen"], file_bytes=10_000)
+        files = sorted(tmp_path.glob("day=chosen/commit=*/*.txt"))
+        sizes = [path.stat().st_size for path in files]
+        counts = report.where("day = 'chosen'").select("line_ct", "byte_ct", "file_ct", "max_file_bytes")
+        assert rows_of(counts) == [(len(texts), sum(sizes), len(sizes), 11_001)]
+        assert sorted(sizes)[-2] <= 10_000 and len(sizes) <= sum(sizes) / 5000
+        return files
+
+    assert merged_files() == merged_files()
+    assert sorted(tmp_path.glob("day=other/*/*")) == untouched
+    assert rows_of(spark.read.text(str(tmp_path)), "day", "value") == sorted(line[1:] for line in lines)
+
+
+@pytest.mark.parametrize("stopped_at", ["lines-", "-merged", "_superseded"])
+def test_a_merge_that_was_cut_short_is_completed_with_the_lines_that_came_since(spark, tmp_path, stopped_at):
+    def archive(commit_id):
+        day_partitioned_sink(frame(spark, LINE, [(1, day, str(commit_id)) for day in "ab"]), str(tmp_path), commit_id)
+
+    archive(1)
+    archive(2)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        stop_after_renames(patch, 1, stopped_at)
+        log_archive_compaction_job(spark, str(tmp_path))
+    archive(3)
+    expected = [(day, text) for day in "ab" for text in "123"]
+    assert rows_of(read_day_archive(spark, str(tmp_path))) == expected
+    assert rows_of(log_archive_compaction_job(spark, str(tmp_path)), "line_ct", "file_ct") == [(3, 1)] * 2
+    assert rows_of(spark.read.text(str(tmp_path)), "day", "value") == expected
+
+
 def test_a_bucket_layout_has_one_folder_per_bucket_and_all_columns(spark, tmp_path):
     rows = frame(spark, PAIR, [("15", 1), ("HOT", 2), (None, 3)])
     stored = bucket_layout(rows, str(tmp_path), "key", hot_keys=["hot"])
@@ -134,8 +191,15 @@ def test_messages_keep_their_position_through_kafka_records(spark):
     added_by_broker = {"partition": F.lit(3), "offset": F.lit(1).cast("bigint"), "timestamp": F.lit(FIRST_ARRIVAL)}
     received = sent.withColumns(added_by_broker | {"value": F.col("value").cast("binary")})
     assert rows_of(from_kafka(received), "seq", "payload") == [(1, "名"), (2, None)]
-    foreign = received.withColumn("headers", F.when(F.lit(False), F.col("headers")))
-    assert from_kafka(foreign).first().seq == 2**16 + 3
+
+
+def test_other_kafka_records_are_ordered_by_arrival_across_partitions_and_by_offset_within(spark):
+    in_order = [(0, 7, 900_000), (0, 7, 900_001), (1, 2, 2**14 - 1), (1, 2, 2**14), (1, 3, 2**14), (10 * 86_400, 0, 3)]
+    rows = [(FIRST_ARRIVAL + timedelta(seconds=late), *place, str(n)) for n, (late, *place) in enumerate(in_order)]
+    columns = "timestamp timestamp, partition int, offset bigint, value string, key string"
+    received = from_kafka(frame(spark, f"{columns}, headers array<struct<key string, value binary>>", rows))
+    positions, payloads = zip(*rows_of(received, "seq", "payload"))
+    assert ("".join(payloads), len(set(positions))) == ("012345", 6)
 
 
 def test_names_from_data_become_safe_and_stay_distinct():
