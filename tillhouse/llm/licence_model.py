@@ -1,5 +1,6 @@
 """Training the paragraph classifier that licence scans use: logistic regression over sparse word n-grams."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -36,6 +37,11 @@ class LicenceModel:
     templates: list[list[list[int]]]
     held_out_accuracy: float
 
+    def specificities(self) -> list[float]:
+        """For each n-gram, its number of words over the number of families whose templates have it."""
+        holders = Counter(number for family in self.templates for number in set().union(*family))
+        return [len(ngram.split()) / max(holders[number], 1) for number, ngram in enumerate(self.ngrams)]
+
 
 def words(text: str | Column) -> Column:
     """A text's runs of letters and digits, in lower case, with the British spelling of licence as the American."""

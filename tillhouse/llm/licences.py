@@ -24,9 +24,10 @@ def scan_licences(
     """For each of `docs` (`doc_id`, `text`): `doc_id`, `license`, `licenses` and `notices`.
 
     A paragraph is a notice if its likeliest class is a family with at least `min_probability`, and it has
-    `min_template_share` of the n-grams of one of that family's templates. `licenses` are the notices' families.
-    `license` is that of the likeliest notice, the earliest of equals, and `unknown` for a text without any, as a
-    null one is. `paragraph_break` is a pattern; use `\\n\\s*\\n` for texts whose lines are wrapped.
+    `min_template_share` of one of that family's templates, in which wording that many families use weighs little.
+    `licenses` are the notices' families. `license` is that of the likeliest notice, the earliest of equals, and
+    `unknown` for a text without any, as a null one is. Repeated rows get equal results. `paragraph_break` is a
+    pattern; use `\\n\\s*\\n` for texts whose lines are wrapped.
     """
     key = content_key(utf8("text"), "doc_id").alias("key")
     texts = docs.select(key, or_empty("text").alias("text"))
@@ -61,7 +62,12 @@ def classify_paragraphs(paragraphs: DataFrame, keys: list[str], text: str, model
     scored = scored.withColumn("choice", (F.array_position("logits", F.col("top")) - 1).cast("int"))
     probability = 1 / F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - F.col("top")))
     templates = F.get(literal(model.templates, "array<array<array<int>>>"), "choice")
-    shares = F.transform(templates, lambda template: F.size(F.array_intersect(template, "features")) / F.size(template))
+    specificities = literal(model.specificities(), "array<double>")
+
+    def weight(features: Column) -> Column:
+        return F.aggregate(features, F.lit(0.0), lambda total, feature: total + F.get(specificities, feature))
+
+    shares = F.transform(templates, lambda template: weight(F.array_intersect(template, "features")) / weight(template))
     return scored.select(
         *keys,
         F.get(F.lit(model.families), "choice").alias("family"),
