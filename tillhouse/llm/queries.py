@@ -52,8 +52,12 @@ WITH texts AS (
         list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ),
-windows AS (SELECT n, place, words[place:place + 7] AS run FROM texts, unnest(range(1, len(words) - 6)) AS t(place)),
-repeated AS (SELECT n, place FROM windows QUALIFY count(*) OVER (PARTITION BY n, run) > 1),
+placed AS (SELECT n, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
+windows AS (
+    SELECT n, place, list(word) OVER (PARTITION BY n ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run
+    FROM placed
+),
+repeated AS (SELECT n, place FROM windows WHERE len(run) = 8 QUALIFY count(*) OVER (PARTITION BY n, run) > 1),
 covered AS (SELECT n, count(DISTINCT place + step) AS size FROM repeated, range(8) AS t(step) GROUP BY n)
 SELECT doc_id, len(words) AS n_words,
     length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
