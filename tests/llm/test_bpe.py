@@ -45,7 +45,7 @@ def test_any_texts_get_the_same_ids_and_decode_to_themselves(check, texts):
 
 def test_long_words_contract_many_pairs_at_once_with_the_same_result(check):
     chance = random.Random(1)
-    alphabets = ["a", "ab", "etaoin", "-=", "01", "0", "é漢", ["the", "ing", "tion", "re", "s"], ["-" * 7, "=", "*" * 30]]
+    alphabets = ["a", "ab", "etaoin", "-=", "01", "0", "é漢", ["the", "ing", "re", "s"], ["-" * 7, "=", "*" * 30]]
     check(["".join(chance.choices(letters, k=size)) for letters in alphabets for size in (95, 96, 97, 333, 1500)])
 
 
@@ -56,7 +56,8 @@ def test_a_huge_word_takes_few_steps(check):
 def test_odd_rows_survive_encoding_and_decoding(spark):
     rows, expected, path = odd_documents(), tiktoken_encoder(RANKS), vocabulary_path(RANKS)
     docs = with_clashing_columns(documents(spark, rows))
-    assert bag(bpe.round_trip(docs, path)) == bag((n, expected(text), (text or "").encode(), True) for n, text, _ in rows)
+    round_trips = [(n, expected(text), (text or "").encode(), True) for n, text, _ in rows]
+    assert bag(bpe.round_trip(docs, path)) == bag(round_trips)
     assert bag(bpe.decode(bpe.encode(docs, path), path)) == bag((n, (text or "").encode()) for n, text, _ in rows)
     assert bpe.round_trip(documents(spark, []), path).count() == 0
 

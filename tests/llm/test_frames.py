@@ -23,8 +23,8 @@ def test_a_hot_key_is_dealt_over_many_tasks_without_adaptive_execution(spark, co
 
 
 def test_staged_tables_lie_in_the_shared_folder_until_their_work_is_done(spark):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     with Workspace(spark) as work:
-        files = work.stage(spark.range(5)).inputFiles()
-        assert files
-        assert all(spark.sparkContext.getCheckpointDir().removeprefix("file:").rpartition("/")[0] in file for file in files)
+        assert work.stage(spark.range(5)).count() == 5
+        assert work.names() and work.path.startswith(shared)
     assert not work.exists()

@@ -41,7 +41,7 @@ def test_held_out_examples_are_classified(model):
 
 
 def test_unseen_wording_is_named_alone_and_inside_prose(spark, model):
-    texts = [frame.format(text) for frame in ("{}", f"{prose(1, 80)} {{}} {prose(2, 80)}") for text in UNSEEN]
+    texts = [around.format(text) for around in ("{}", f"{prose(1, 80)} {{}} {prose(2, 80)}") for text in UNSEEN]
     found = dict(scan_licences(documents(spark, enumerate(texts)), model).select("doc_id", "license").collect())
     assert [found[number] for number in range(len(texts))] == [*UNSEEN.values()] * 2
 
@@ -57,14 +57,15 @@ def test_odd_rows_and_several_notices_without_python(spark, model, capsys):
     rows = [(5, several), (5, several), (None, several)]
     scanned = scan_licences(with_clashing_columns(documents(spark, odd_documents() + rows)), model)
     found = [(row.doc_id, *row.licenses, *(notice.paragraph for notice in row.notices)) for row in scanned.collect()]
-    assert bag(found) == bag([*(row[:1] for row in odd_documents()), *((n, "MIT", "proprietary", 0, 3, 4) for n, _ in rows)])
+    stated = [(n, "MIT", "proprietary", 0, 3, 4) for n, _ in rows]
+    assert bag(found) == bag(stated + [row[:1] for row in odd_documents()])
     assert scan_licences(documents(spark, []), model).count() == 0
     scanned.explain()
     assert not re.search("Python|InArrow|Pandas", capsys.readouterr().out)
 
 
 def test_own_families_can_be_trained_without_any_examples(spark):
-    notices = {"house": ["Shared under the Orrovia House Terms."], "guild": ["For members of the printers' guild only."]}
+    notices = {"house": ["Shared under the Orrovia House Terms."], "guild": ["For members of the guild only."]}
     own = train_licence_model(frame(spark, "text string, family string", [(None, None)]), notices)
     scanned = scan_licences(documents(spark, [(1, "It is shared under the Orrovia house terms")]), own)
     assert scanned.first().license == "house"

@@ -86,6 +86,9 @@ def test_the_sample_pages_give_their_articles(spark, data_root):
 def test_the_sample_documents_give_their_licence_lines(spark, data_root):
     signs = {"Apache": "apache", "CC-BY-NC": "by-nc", "GPL": "gnu", "MIT": r"mit\W+license", "proprietary": "reserved"}
     folder = str(data_root / "sf0.01")
-    docs = queries.corpus_table(spark, folder, "documents").collect()
-    expected = [(doc.doc_id, *(name for name, sign in signs.items() if re.search(rf"(?i)\b{sign}\b", doc.text))) for doc in docs]
-    assert bag((row.doc_id, *row.licenses) for row in queries.document_licences(spark, folder).collect()) == bag(expected)
+    texts = dict(queries.corpus_table(spark, folder, "documents").select("doc_id", "text").collect())
+    found = dict(queries.document_licences(spark, folder).select("doc_id", "licenses").collect())
+    assert found == {
+        doc_id: [family for family, sign in signs.items() if re.search(rf"(?i)\b{sign}\b", text)]
+        for doc_id, text in texts.items()
+    }

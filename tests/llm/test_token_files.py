@@ -16,8 +16,8 @@ WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 @pytest.mark.parametrize(("name", "end_id", "by_word"), [(WORD_BPE, 1, True), (BYTE_BPE, 70_000, False)])
 def test_files_hold_each_rows_ids_in_id_order(spark, many_partitions, tmp_path, name, end_id, by_word):
     rows = odd_documents() + [(n, prose(n, n % 50), "d") for n in range(100, 160)]
-    folder = tmp_path / "token files"
-    write_token_files(with_clashing_columns(documents(spark, rows)), str(folder), vocabulary_path(name), end_id, by_word)
+    docs, folder = with_clashing_columns(documents(spark, rows)), tmp_path / "token files"
+    write_token_files(docs, str(folder), vocabulary_path(name), end_id, by_word)
 
     stored = read_token_files(spark, str(folder)).orderBy("start").collect()
     ids = [np.frombuffer(row.ids, "<u4").tolist() for row in stored]

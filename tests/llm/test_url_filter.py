@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, with_clashing_columns
 from tests.support import frame
@@ -16,7 +15,7 @@ RULES = [Rule(ALLOW, "org"), Rule(BLOCK, "example.org", "/es/"), Rule(BLOCK, "co
 
 
 def numbered_urls(spark, count: int):
-    return spark.range(count).select(F.col("id").alias("page_id"), F.format_string("http://a.net/%d", "id").alias("url"))
+    return spark.range(count).selectExpr("id AS page_id", "concat('http://a.net/', id) AS url")
 
 
 def test_the_longest_rule_decides_and_then_the_list(spark):
@@ -40,7 +39,8 @@ def test_the_longest_rule_decides_and_then_the_list(spark):
     listed = ["http://listed.org/a", "http://listed.org?b=/es/", "http://spam.net/x", "http://spam.net/x", "", None]
     pages = with_clashing_columns(frame(spark, URLS, [(n, case[0]) for n, case in rows]))
     judged = judge_urls(pages, frame(spark, "url string", zip(listed)), RULES)
-    assert bag(judged.select("page_id", "url", "host", "path", "rule", "verdict")) == bag((n, *case) for n, case in rows)
+    verdicts = judged.select("page_id", "url", "host", "path", "rule", "verdict")
+    assert bag(verdicts) == bag((n, *case) for n, case in rows)
 
 
 def test_spellings_of_one_page_share_a_canonical_url(spark):

@@ -76,7 +76,8 @@ def test_near_ranges_share_a_read_of_bounded_size():
 
 def test_a_record_that_does_not_match_its_digest_is_refused():
     # The record is damaged on purpose.
-    member = pack_record({"WARC-Type": "response", "WARC-Record-ID": "<a>", "WARC-Payload-Digest": f"sha1:{sha1_base32(b'a')}"}, 1, b"b")
+    fields = {"WARC-Type": "response", "WARC-Record-ID": "<a>", "WARC-Payload-Digest": f"sha1:{sha1_base32(b'a')}"}
+    member = pack_record(fields, 1, b"b")
     with pytest.raises(ValueError, match="digest"):
         unpack_record(member)
 

@@ -47,7 +47,8 @@ def marked_page(seed: int) -> str:
 
 def test_templates_are_learnt_per_host_and_hold_for_unseen_pages(spark, many_partitions):
     def site(numbers):
-        return [(n, f"https://{'Big' if n % 5 else 'small'}.example/{n}", (unmarked_page if n % 5 else marked_page)(n)) for n in numbers]
+        hosts = [("small", marked_page), *[("Big", unmarked_page)] * 4]
+        return [(n, f"https://{hosts[n % 5][0]}.example/{n}", hosts[n % 5][1](n)) for n in numbers]
 
     assert main_text(unmarked_page(1)) != "\n".join(article(1))
     wrappers = induce_wrappers(frame(spark, PAGE, site(range(150))))

@@ -99,7 +99,8 @@ def _apply(wrapper: Wrapper, shape: Shape, blocks: list[Block]) -> list[Block] |
     tags_inside = {block.tag for block in readable if block.address in inside}
     if not tags_inside:
         return None
-    content = [block for block in readable if block.address in inside or (block.tag == "h1" and "h1" not in tags_inside)]
+    wanted_from_outside = {"h1"} - tags_inside
+    content = [block for block in readable if block.address in inside or block.tag in wanted_from_outside]
     varying = [block for block in content if (partners[block.address], _hash(block.text)) not in wrapper.template]
     # A host whose pages are all one article has no varying prose to tell that article from a template.
     return varying or content
