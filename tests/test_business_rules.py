@@ -39,8 +39,8 @@ def test_a_line_is_paid_from_five_seconds_before_it_to_thirty_minutes_after(spar
 
 def test_a_refund_request_needs_known_codes_and_an_order_that_awaits_it(spark, dictionary):
     def request(n, order_id, reason):
-        codes = {"refund_type": "1501", "refund_reason_type": reason}
-        return change("order_refund_info", "c", id=n, order_id=order_id, refund_amount=9.995, create_time=MARCH_1, **codes)
+        fields = {"refund_type": "1501", "refund_reason_type": reason, "refund_amount": 9.995, "create_time": MARCH_1}
+        return change("order_refund_info", "c", id=n, order_id=order_id, **fields)
 
     awaiting = update("order_info", "order_status", "1002", "1005", id=1, province_id=4)
     received = update("order_info", "order_status", "1002", "1004", id=2, province_id=5)
@@ -52,10 +52,11 @@ def test_a_refund_request_needs_known_codes_and_an_order_that_awaits_it(spark, d
 
 def test_a_refund_payout_needs_its_completed_request_and_its_refunded_order(spark, dictionary):
     def payout(n, order_id, sku_id):
-        fields = {"payment_type": "1101", "total_amount": "7.5", "callback_time": MARCH_1 + DAY_MS}
-        return update("refund_payment", "refund_status", "1601", "1602", id=n, order_id=order_id, sku_id=sku_id, **fields)
+        fields = {"sku_id": sku_id, "payment_type": "1101", "total_amount": "7.5", "callback_time": MARCH_1 + DAY_MS}
+        return update("refund_payment", "refund_status", "1601", "1602", id=n, order_id=order_id, **fields)
 
-    done = [update("order_refund_info", "refund_status", "0701", "0705", order_id=n, sku_id=8, refund_num=2) for n in (1, 2)]
+    returned = {"sku_id": 8, "refund_num": 2}
+    done = [update("order_refund_info", "refund_status", "0701", "0705", order_id=n, **returned) for n in (1, 2)]
     refunded = update("order_info", "order_status", "1005", "1006", id=1, user_id=7, province_id=4)
     trade = changes(spark, payout(1, 1, 8), payout(2, 1, 9), payout(3, 2, 8), *done, refunded)
     fact = payments.refund_payment_fact(stage(trade), dictionary)
@@ -81,6 +82,7 @@ def test_a_banned_last_segment_is_the_first_grade_and_a_suspect_word_anywhere_th
 
 
 def test_the_greatest_dwell_time_stops_no_report(spark):
-    views = stage(records(spark, *(log_line("m", page={"last_page_id": "a", "during_time": n}) for n in (2**63 - 1, 1))))
+    lines = (log_line("m", page={"last_page_id": "a", "during_time": millis}) for millis in (2**63 - 1, 1))
+    views = stage(records(spark, *lines))
     assert rows_of(journeys.page_sessions(views), "pv_ct", "dur_sum") == [(2, None)]
     assert rows_of(traffic.traffic_daily_summary(views), "pv_ct", "dur_sum") == [(2, None)]

@@ -140,10 +140,10 @@ def test_money_is_decoded_exactly_from_every_wire_form(spark):
     amounts = {
         "plain": {"1234": "1234", "-0.005": "-0.01", "0.00499999999999999999999": "0", "9" * 14 + ".995": None},
         "exponent": {"1.23456789E7": "12345678.90", "5e-3": "0.01", "0e999": "0", "1e-9999999999": "0", "1e14": None},
-        "bytes": {"BLk=": "12.09", "/w==": "-0.01", "AA==": "0", "AIA=": "1.28", "/" * 15 + "+": "-0.02", "f" * 12: None},
+        "bytes": {"BLk=": "12.09", "/w==": "-0.01", "AA==": 0, "AIA=": "1.28", "///////////+": "-0.02", "f" * 12: None},
         "unreadable": {"": None, " 1": None, "1.": None, "BLk": None, "B===": None, "NaN": None},
     }
-    expected = {text: (form, value and Decimal(value)) for form, cases in amounts.items() for text, value in cases.items()}
+    expected = {text: (form, value and Decimal(value)) for form in amounts for text, value in amounts[form].items()}
     assert applied(spark, lambda text: F.struct(wire_form(text), wire_amount(text)), expected) == expected
 
 

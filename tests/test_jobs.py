@@ -113,8 +113,8 @@ def test_a_checkpoint_refuses_another_window_size_or_time_zone(run, topic, outpu
 def test_each_log_file_is_shipped_once_and_in_order(spark, run, tmp_path, output):
     folder = tmp_path / "watched"
     folder.mkdir()
-    deliveries = [{"b +.log": '{"n":3}\n{"n":3}\n', "a.log": '{"n":1}\n[]\n\n{"n":\n{"n":2}'}, {"c.log": log_line("m")}, {}]
-    for files in deliveries:
+    first = {"b +.log": '{"n":3}\n{"n":3}\n', "a.log": '{"n":1}\n[]\n\n{"n":\n{"n":2}'}
+    for files in (first, {"c.log": log_line("m")}, {}):
         for name, text in files.items():
             (folder / name).write_text(text)
         ingest.log_file_shipping_job(run, str(folder), output)
@@ -145,12 +145,14 @@ def test_a_backlog_is_paced_in_arrival_order_however_its_files_are_ordered(spark
     new_visitor_repair_job(replace(run, max_bytes=1), str(tmp_path / "a topic"), output)
     write_files([8], [7])
     repairs = new_visitor_repair_job(run, str(tmp_path / "a topic"), output)
-    assert [[seq for (seq,) in rows_of(repairs.read_commit(n), "seq")] for n in (1, 2, 3)] == [[1, 2, 3, 4], [5, 6], [7, 8]]
+    commits = [[seq for (seq,) in rows_of(repairs.read_commit(n), "seq")] for n in (1, 2, 3)]
+    assert commits == [[1, 2, 3, 4], [5, 6], [7, 8]]
     assert rows_of(repairs.read(), "first_day", "is_new") == [*[("2025-03-02", "0")] * 7, ("2025-03-02", "1")]
 
 
 @pytest.mark.parametrize(
-    "job", [ingest.topic_replay_job, ingest.redelivery_dedup_job, ingest.cdc_ingest_job, ingest.change_money_decoding_job]
+    "job",
+    [ingest.topic_replay_job, ingest.redelivery_dedup_job, ingest.cdc_ingest_job, ingest.change_money_decoding_job],
 )
 def test_a_copied_message_keeps_its_key(spark, run, topic, output, job):
     keyed = frame(spark, "seq bigint, key string, payload string", [(1, "k", change("t", "c", id=1))])
@@ -410,7 +412,8 @@ def test_streamed_searches_can_be_cut_either_way(spark, run, topic, tmp_path, ou
 
 def test_smart_keywords_go_by_stored_frequencies_and_not_by_their_batch(spark, run, topic, tmp_path, output):
     def searches(*phrases):
-        return [log_line("m", page={"last_page_id": "search", "item_type": "keyword", "item": text}) for text in phrases]
+        results = {"last_page_id": "search", "item_type": "keyword"}
+        return [log_line("m", page=results | {"item": phrase}) for phrase in phrases]
 
     lexicon, frequencies = f"{output}/lexicon", f"{output}/frequencies"
     lexicon_load_job(spark, write_table(tmp_path / "words.parquet", "word_files", [("search/a.txt", "台灯,灯罩")]), lexicon)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse import storage
+from tillhouse.functions.measures import named
 from tillhouse.functions.text import HAN, OTHER_LETTER_OR_DIGIT, all_matches, longest_term_pattern
 from tillhouse.functions.values import digest
 from tillhouse.operators.joins import lookup, stack
@@ -105,7 +106,7 @@ def _best_readings(words: DataFrame) -> DataFrame:
     """
     keyword = F.when(F.col("word").rlike(_UNIT), F.col("word")).otherwise("").alias("word")
     option = F.struct("length", keyword, F.col("is_stray").cast("int").alias("strays"), "rarity")
-    starts = words.groupBy("text_id", "start").agg(F.collect_list(option).alias("options"), F.max("length").alias("reach"))
+    starts = words.groupBy("text_id", "start").agg(*named(options=F.collect_list(option), reach=F.max("length")))
     along = Window.partitionBy("text_id").orderBy("start")
     spanned_to = F.max(F.col("start") + F.col("reach")).over(along.rowsBetween(Window.unboundedPreceding, -1))
     opened = starts.withColumn("opens", F.coalesce(spanned_to, F.lit(0)) <= F.col("start"))

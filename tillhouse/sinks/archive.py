@@ -51,9 +51,10 @@ def read_day_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def archive_inventory(spark: SparkSession, path: str) -> DataFrame:
     """For each day: its lines, their bytes and the sum of their CRC-32, its files and the size of the largest."""
-    sums = named(line_ct=F.count("*"), byte_ct=F.sum(F.octet_length("payload") + 1), line_checksum=F.sum(F.crc32("payload")))
+    per_line = {"line_ct": F.lit(1), "byte_ct": F.octet_length("payload") + 1, "line_checksum": F.crc32("payload")}
+    sums = (F.sum(value).alias(name) for name, value in per_line.items())
     files = _stored_lines(Location(spark, path)).groupBy("day", "file_path", "file_size").agg(*sums)
-    totals = (F.sum(name).alias(name) for name in ("line_ct", "byte_ct", "line_checksum"))
+    totals = (F.sum(name).alias(name) for name in per_line)
     return files.groupBy("day").agg(*totals, *named(file_ct=F.count("*"), max_file_bytes=F.max("file_size")))
 
 

@@ -36,7 +36,12 @@ LEDGER = "seq bigint, due_ms bigint, fate string, payload string"
 
 
 def closed_page_windows_job(
-    run: StreamRun, log: str, output: str, size: str = "10 seconds", delay: str = "3 seconds", max_lead: str = "1 minute"
+    run: StreamRun,
+    log: str,
+    output: str,
+    size: str = "10 seconds",
+    delay: str = "3 seconds",
+    max_lead: str = "1 minute",
 ) -> AppendTable:
     """Append the views and devices of each window and page once, when the watermark closes the window.
 
