@@ -8,15 +8,14 @@ always meet:
    segments, which is the input that a run-length index compresses best.
 3. Each shard is indexed, and its matching statistics mark the long matches.
 
-An anchor with too many bytes for one shard is crowded. Its segments are merged where they are equal, and the
-distinct ones go through the same steps with longer anchors. The last anchors are whole windows, of which equal
-ones merge into one. So no task gets more than a bounded share of any passage, and nothing is left out.
+An anchor with too many bytes for one shard is crowded, and its segments are dealt over many. Each of those marks
+its own repeats and passes on one copy of each distinct window, to go through the same steps with longer anchors.
+The last anchors are whole windows. So no task gets more than a bounded share of a passage, and nothing is missed.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import partial
-from hashlib import sha256
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -36,8 +35,8 @@ MAX_SHARD_BYTES = 320 << 10
 
 # An index streams its segments side by side, so it takes as many steps as the longest has bytes.
 _WINDOWS_PER_SEGMENT = 2048
-_REMEMBERED_SEGMENTS = 100_000
 _SPANS = "array<struct<start: int, end: int>>"
+_MATCH = "key binary, start int, end int"
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
@@ -72,11 +71,9 @@ def _with_spans(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     if not (1 <= window <= MAX_WINDOW_BYTES and 1 <= shard_bytes <= MAX_SHARD_BYTES):
         raise ValueError(f"min_bytes must be from 1 to {MAX_WINDOW_BYTES}, and shard_bytes up to {MAX_SHARD_BYTES}")
     key = content_key(utf8("text"))
-    texts = docs.where(F.octet_length("text") >= window)
-    texts = texts.select(*named(key=key, copies=F.lit(1).cast("long"), content=utf8("text")))
-    anchor_sizes = sorted({max(window // 2, 1), window - window // 8, window})
+    texts = docs.where(F.octet_length("text") >= window).select(*named(key=key, origin=F.lit(0), content=utf8("text")))
     with Workspace(docs.sparkSession) as work:
-        repeated = keep(_repeated(texts, window, anchor_sizes, shard_bytes, work))
+        repeated = keep(_repeated(texts, window, shard_bytes, work))
     return salted_join(boxed(docs, key=key), repeated, ["key"], repeated.select("key", "copies"), "row.doc_id")
 
 
@@ -92,114 +89,102 @@ def _outside_spans(join, kind: str) -> Column:
     return F.udf(outside, kind, useArrow=True)(content, "spans.start", "spans.end")
 
 
-def _repeated(
-    texts: DataFrame, window: int, anchor_sizes: Sequence[int], shard_bytes: int, work: Workspace
-) -> DataFrame:
-    """The `key`, `copies` and `spans` of the distinct `texts` (`key`, `copies`, `content`) that have a repeat."""
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
-    if not anchor_sizes:
-        copied = texts.where(F.col("copies") > 1).withColumn("size", F.length("content"))
-        return copied.select("key", "copies", whole.alias("spans"))
-    sketches = work.stage(_sketches(texts, window, anchor_sizes[0]))
-    segments = work.stage(_segments(texts, _cuts(sketches, shard_bytes, work), window))
-    homed = segments.where(F.col("home").isNotNull()).select("home", "key", "start", "content")
-    shards = homed.repartition("home").sortWithinPartitions("home")
-    matches = map_partitions(shards, partial(_match, window, shard_bytes), "key binary, start int, end int")
-    crowded = segments.where(F.col("home").isNull())
-    if not crowded.isEmpty():
-        pieces = crowded.groupBy(F.col("piece").alias("key"))
-        pieces = work.stage(pieces.agg(*named(copies=F.count("*"), content=F.max("content"))))
-        inner = work.stage(_repeated(pieces, window, anchor_sizes[1:], shard_bytes, work))
-        matches = matches.union(_placed(inner.withColumnRenamed("key", "piece"), crowded))
-    found = matches.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("matches"))
-    copied = sketches.where(F.col("copies") > 1).select("key", "copies", "size")
-    spans = F.when(F.col("copies") > 1, whole).otherwise(_merged(F.col("matches")))
-    return found.join(copied, "key", "full").select("key", *named(copies=F.coalesce("copies", F.lit(1)), spans=spans))
+def _repeated(texts: DataFrame, window: int, shard_bytes: int, work: Workspace) -> DataFrame:
+    """The `key`, `copies` and `spans` of each distinct text that has a repeat.
+
+    A row of `texts` has the `content` that starts at the byte `origin` of the text `key`: at first all of it.
+    """
+    matches, copied = [], None
+    for anchor in sorted({max(window // 2, 1), window - window // 8, window}):
+        sketches = work.stage(_sketches(texts, window, anchor))
+        if copied is None:
+            copied = sketches.where(F.col("copies") > 1)
+            matches.append(copied.selectExpr("key", "origin AS start", "size AS end"))
+        segments = work.stage(_segments(texts, _cuts(sketches, shard_bytes, work), window, anchor))
+        homed, crowded = (segments.where(F.col("is_crowded") == flag).drop("is_crowded") for flag in (False, True))
+        shards = homed.repartition("home").sortWithinPartitions("home")
+        matches.append(work.stage(map_partitions(shards, partial(_match, window, shard_bytes), _MATCH)))
+        if crowded.isEmpty():
+            break
+        if anchor == window:
+            matches.append(_equal_windows(crowded, window, work))
+            break
+        dealt = crowded.repartitionByRange("home", "key", "origin").sortWithinPartitions("home", "content")
+        thinned = work.stage(map_partitions(dealt, partial(_thin, window, shard_bytes), f"{_MATCH}, content binary"))
+        matches.append(thinned.where(F.col("content").isNull()).drop("content"))
+        texts = thinned.where(F.col("content").isNotNull()).selectExpr("key", "start AS origin", "content")
+    spans = _merged(reduce(DataFrame.union, matches))
+    return spans.join(copied.select("key", "copies"), "key", "left").fillna({"copies": 1})
 
 
 def _sketches(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     """Each distinct text's `stretches`, and a number for it that holds once the result is staged."""
 
-    def sketch(keys, copies, contents):
+    def sketch(keys, origins, contents):
         contents = contents.to_pylist()
         found = [anchored_stretches(content, window, anchor) for content in contents]
         flat = np.concatenate(found)
         fields = pa.StructArray.from_arrays([flat[name] for name in STRETCH.names], STRETCH.names)
         stretches = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), fields)
-        return keys, copies, [len(content) for content in contents], stretches
+        return keys, origins, [len(content) for content in contents], stretches
 
     stretches = "array<struct<anchor: long, start: int, end: int, hits: int>>"
-    sketched = map_batches(texts, sketch, f"key binary, copies long, size int, stretches {stretches}")
-    merged = named(copies=F.sum("copies"), size=F.first("size"), stretches=F.first("stretches"))
-    return sketched.groupBy("key").agg(*merged).withColumn("number", F.monotonically_increasing_id())
+    sketched = map_batches(texts, sketch, f"key binary, origin int, size int, stretches {stretches}")
+    merged = named(copies=F.count("*"), size=F.first("size"), stretches=F.first("stretches"))
+    return sketched.groupBy("key", "origin").agg(*merged).withColumn("number", F.monotonically_increasing_id())
 
 
 def _cuts(sketches: DataFrame, shard_bytes: int, work: Workspace) -> DataFrame:
-    """For each `key`, the `cuts`: its stretches whose anchor recurs, each with its `home`, or null if crowded."""
+    """For each text, the `cuts`: its stretches whose anchor recurs, with its `home` and whether it `is_crowded`."""
     stretches = sketches.select("number", F.inline("stretches"))
     load = F.sum(F.col("end") - F.col("start"))
     totals = named(hit_ct=F.sum("hits"), row_ct=F.count("*"), load=load, leader=F.min("number"), place=F.min("start"))
     recurring = stretches.groupBy("anchor").agg(*totals).where(F.col("hit_ct") > 1)
-    fits = F.col("load") <= shard_bytes
+    is_crowded = F.col("load") > shard_bytes
     # A leader's anchors are all in one text, which bounds this window.
     along_leader = Window.partitionBy("leader").orderBy("place", "anchor").rowsBetween(Window.unboundedPreceding, 0)
-    part = F.floor(F.sum(F.when(fits, F.col("load"))).over(along_leader) / shard_bytes)
-    homes = work.stage(recurring.select("anchor", "row_ct", F.when(fits, F.xxhash64("leader", part)).alias("home")))
+    by_load = F.sum(F.when(~is_crowded, F.col("load"))).over(along_leader) / shard_bytes
+    part = F.floor(F.when(is_crowded, F.col("place") / _WINDOWS_PER_SEGMENT).otherwise(by_load))
+    home = named(home=F.xxhash64("leader", is_crowded, part), is_crowded=is_crowded)
+    homes = work.stage(recurring.select("anchor", "row_ct", *home))
     placed = salted_join(stretches, homes, ["anchor"], homes.select("anchor", "row_ct"), "number", "inner")
-    cuts = placed.groupBy("number").agg(F.sort_array(F.collect_list(F.struct("start", "end", "home"))).alias("cuts"))
-    return work.stage(cuts.join(sketches.select("number", "key"), "number").drop("number"))
+    cuts = F.sort_array(F.collect_list(F.struct("start", "end", "home", "is_crowded"))).alias("cuts")
+    return work.stage(placed.groupBy("number").agg(cuts).join(sketches.select("number", "key", "origin"), "number"))
 
 
-def _segments(texts: DataFrame, cuts: DataFrame, window: int) -> DataFrame:
-    wanted = texts.select("key", "content").dropDuplicates(["key"]).join(cuts, "key")
-    rows = wanted.select("key", "content", "cuts.start", "cuts.end", "cuts.home")
-    return map_partitions(rows, partial(_cut, window), "key binary, start int, home long, piece binary, content binary")
+def _segments(texts: DataFrame, cuts: DataFrame, window: int, anchor: int) -> DataFrame:
+    wanted = texts.dropDuplicates(["key", "origin"]).join(cuts, ["key", "origin"])
+    rows = wanted.select("key", "origin", "content", "cuts.start", "cuts.end", "cuts.home", "cuts.is_crowded")
+    schema = "home long, key binary, origin int, content binary, is_crowded boolean"
+    return map_partitions(rows, partial(_cut, window, anchor), schema)
 
 
-def _cut(window: int, texts: Iterator[tuple]) -> Iterator[tuple]:
-    """Cut texts into segments. A crowded one is named by its hash, and a task seldom repeats its bytes."""
-    sent = set()
-    for key, content, starts, ends, homes in texts:
-        for start, end, home in _joined_cuts(starts, ends, homes, window):
-            if home is None:
-                piece = sha256(content[start:end]).digest()[:16]
-                yield key, start, None, piece, None if piece in sent else content[start:end]
-                sent = sent if len(sent) < _REMEMBERED_SEGMENTS else set()
-                sent.add(piece)
-            else:
-                for first in range(start, end - window + 1, _WINDOWS_PER_SEGMENT):
-                    yield key, first, home, None, content[first : min(first + _WINDOWS_PER_SEGMENT + window - 1, end)]
+def _cut(window: int, anchor: int, texts: Iterator[tuple]) -> Iterator[tuple]:
+    for key, origin, content, *cuts in texts:
+        for start, end, home, is_crowded in _joined_cuts(zip(*cuts), window):
+            step = 1 if is_crowded and anchor == window else _WINDOWS_PER_SEGMENT
+            for first in range(start, end - window + 1, step):
+                yield home, key, origin + first, content[first : min(first + step + window - 1, end)], is_crowded
 
 
-def _joined_cuts(starts: list[int], ends: list[int], homes: list[int | None], window: int) -> list[list]:
+def _joined_cuts(cuts: Iterable[tuple], window: int) -> list[list]:
     """Join each cut to the one before if it has the same home and starts with the very next window."""
     joined = []
-    for start, end, home in zip(starts, ends, homes):
-        if home is not None and joined and joined[-1][1:] == [start + window - 1, home]:
+    for start, end, home, is_crowded in cuts:
+        if joined and joined[-1][1:] == [start + window - 1, home, is_crowded]:
             joined[-1][1] = end
         else:
-            joined.append([start, end, home])
+            joined.append([start, end, home, is_crowded])
     return joined
 
 
-def _match(window: int, shard_bytes: int, segments: Iterator[tuple]) -> Iterator[tuple]:
-    for places in _shards(segments, shard_bytes):
-        contents = list(places)
-        spans = {content: [(0, len(content))] if len(places[content]) > 1 else [] for content in contents}
-        for number, start, end in RunIndex(contents).long_matches(window):
-            if len(places[contents[number]]) == 1:
-                spans[contents[number]].append((start, end))
-        for content, found in spans.items():
-            yield from ((key, origin + start, origin + end) for key, origin in places[content] for start, end in found)
-
-
-def _shards(segments: Iterator[tuple], shard_bytes: int) -> Iterator[dict[bytes, list]]:
-    """Gather whole homes into shards: each distinct segment with the keys and offsets that it came from."""
+def _shards(groups: Iterable[Iterable[tuple]], shard_bytes: int) -> Iterator[dict[bytes, list]]:
+    """Gather whole groups of segments into shards: each distinct content with the places that it came from."""
     places, size = defaultdict(list), 0
-    for _, home in groupby(segments, itemgetter(0)):
-        for _, key, start, content in home:
+    for group in groups:
+        for _, key, origin, content in group:
             size += 1 if content in places else len(content)
-            places[content].append((key, start))
+            places[content].append((key, origin))
         if size >= shard_bytes:
             yield places
             places, size = defaultdict(list), 0
@@ -207,16 +192,45 @@ def _shards(segments: Iterator[tuple], shard_bytes: int) -> Iterator[dict[bytes,
         yield places
 
 
-def _placed(repeated_pieces: DataFrame, crowded: DataFrame) -> DataFrame:
-    """The spans of pieces, moved to each place that they were cut from."""
-    counts = repeated_pieces.select("piece", "copies")
-    places = crowded.select("key", "piece", F.col("start").alias("origin"))
-    spans = salted_join(places, repeated_pieces, ["piece"], counts, "key", "inner").select("*", F.inline("spans"))
-    return spans.select("key", *named(start=F.col("origin") + F.col("start"), end=F.col("origin") + F.col("end")))
+def _match(window: int, shard_bytes: int, segments: Iterator[tuple]) -> Iterator[tuple]:
+    """The matches among the segments of each home."""
+    for places in _shards((home for _, home in groupby(segments, itemgetter(0))), shard_bytes):
+        yield from _placed_matches(places, RunIndex(list(places)), window)
 
 
-def _merged(matches: Column) -> Column:
-    """Join the sorted `matches` that overlap or touch. No window is in two, so their ends are sorted as well."""
-    opening = F.filter(matches, lambda match, n: F.coalesce(F.get(matches, n - 1).end < match.start, F.lit(True)))
-    closing = F.filter(matches, lambda match, n: F.coalesce(match.end < F.get(matches, n + 1).start, F.lit(True)))
-    return F.zip_with(opening, closing, lambda first, last: F.struct(*named(start=first.start, end=last.end)))
+def _thin(window: int, shard_bytes: int, segments: Iterator[tuple]) -> Iterator[tuple]:
+    """The matches within each shard, without content; and one copy of each of its windows, with content."""
+    for places in _shards(([segment] for segment in segments), shard_bytes):
+        contents = list(places)
+        index = RunIndex(contents)
+        yield from ((*match, None) for match in _placed_matches(places, index, window))
+        for number, start, end in index.first_copies(window):
+            key, origin = places[contents[number]][0]
+            yield key, origin + start, origin + end, contents[number][start:end]
+
+
+def _placed_matches(places: dict[bytes, list], index: RunIndex, window: int) -> Iterator[tuple]:
+    for content, copies in places.items():
+        if len(copies) > 1:
+            yield from ((key, origin, origin + len(content)) for key, origin in copies)
+    by_number = list(places.values())
+    for number, start, end in index.long_matches(window):
+        if len(by_number[number]) == 1:
+            [(key, origin)] = by_number[number]
+            yield key, origin + start, origin + end
+
+
+def _equal_windows(crowded: DataFrame, window: int, work: Workspace) -> DataFrame:
+    """The matches among segments that are single windows, which needs no index."""
+    counts = work.stage(crowded.groupBy("content").count().where(F.col("count") > 1))
+    repeated = salted_join(crowded, counts, ["content"], counts, "key", "left_semi")
+    return repeated.select("key", *named(start=F.col("origin"), end=F.col("origin") + window))
+
+
+def _merged(matches: DataFrame) -> DataFrame:
+    """Each key's maximal `spans`. With starts and ends sorted apart, a gap is where an end precedes the next start."""
+    bounds = matches.groupBy("key").agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end")))
+    opening = F.filter("start", lambda start, n: F.coalesce(F.get("end", n - 1) < start, F.lit(True)))
+    closing = F.filter("end", lambda end, n: F.coalesce(end < F.get("start", n + 1), F.lit(True)))
+    spans = F.zip_with(opening, closing, lambda start, end: F.struct(*named(start=start, end=end)))
+    return bounds.select("key", spans.alias("spans"))

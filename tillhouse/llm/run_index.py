@@ -8,6 +8,7 @@ References", 2021). The more the texts repeat each other, the fewer runs there a
 """
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 
@@ -69,30 +70,48 @@ class RunIndex:
     def matching_statistics(self) -> np.ndarray:
         """At each position, the length of the longest string from there that also starts anywhere else.
 
-        The texts' statistics follow each other, each closed by a zero. All texts advance together, one
-        byte to the left per step, each knowing its match with the rows above and below its own.
+        The texts' statistics follow each other, each closed by a zero.
+        """
+        return np.maximum(*self._neighbour_matches)
+
+    def long_matches(self, size: int) -> Iterator[tuple[int, int, int]]:
+        """The text, start and end of each stretch of `size`-byte windows that also occur anywhere else."""
+        return self._stretches(self.matching_statistics() >= size, size)
+
+    def first_copies(self, size: int) -> Iterator[tuple[int, int, int]]:
+        """Stretches that together hold each distinct window of `size` bytes exactly once."""
+        return self._stretches((self._neighbour_matches[0] < size) & (self._remaining >= size), size)
+
+    @cached_property
+    def _neighbour_matches(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each position's match with the row above its own, and with the row below.
+
+        All texts are streamed together, one byte to the left per step.
         """
         steps = self._step_table()
         longest_first = np.argsort(-self._sizes, kind="stable")
         rows, places = self._separator_rows[longest_first], self._ends[longest_first]
         above = below = np.zeros(len(rows), np.int32)
-        lengths = np.zeros(len(self._joined), np.int32)
+        all_above, all_below = np.zeros((2, len(self._joined)), np.int32)
         for active in np.searchsorted(-self._sizes[longest_first], -np.arange(self._sizes.max())).tolist():
             rows, places = rows[:active], places[:active] - 1
             start, end, shift, match_above, match_below = steps[self.run_ends.searchsorted(rows)].T
-            above = np.where(rows == start, match_above, above[:active] + 1)
-            below = np.where(rows == end, match_below, below[:active] + 1)
-            lengths[places] = np.maximum(above, below)
+            all_above[places] = above = np.where(rows == start, match_above, above[:active] + 1)
+            all_below[places] = below = np.where(rows == end, match_below, below[:active] + 1)
             rows = rows + shift
-        return lengths
+        return all_above, all_below
+
+    @cached_property
+    def _remaining(self) -> np.ndarray:
+        """How many bytes of its text are left from each position."""
+        return (np.repeat(self._ends, self._sizes + 1) - np.arange(len(self._joined))).astype(np.int32)
 
-    def long_matches(self, min_bytes: int) -> Iterator[tuple[int, int, int]]:
-        """For each stretch of positions that match at least `min_bytes`: its text, and the bytes that this covers."""
-        edges = np.flatnonzero(np.diff(np.r_[False, self.matching_statistics() >= min_bytes]))
+    def _stretches(self, is_chosen: np.ndarray, size: int) -> Iterator[tuple[int, int, int]]:
+        edges = np.flatnonzero(np.diff(np.r_[False, is_chosen]))
         firsts, lasts = edges[::2], edges[1::2] - 1
         texts = self._ends.searchsorted(firsts)
         origins = self._ends[texts] - self._sizes[texts]
-        return zip(texts.tolist(), (firsts - origins).tolist(), (lasts - origins + min_bytes).tolist())
+        return zip(texts.tolist(), (firsts - origins).tolist(), (lasts - origins + size).tolist())
 
     def _step_table(self) -> np.ndarray:
         """Per run: its first and last row, how far LF moves it, and how its ends match their new neighbours.
@@ -111,10 +130,8 @@ class RunIndex:
 
     def _common_extension(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """How many bytes agree from each pair of positions, compared eight at a time up to the end of either text."""
-        size = len(self._joined)
-        octets = np.ndarray(size, "<u8", self._joined + bytes(7), strides=(1,))
-        remaining = (np.repeat(self._ends, self._sizes + 1) - np.arange(size)).astype(np.int32)
-        limits = np.minimum(remaining[first], remaining[second])
+        octets = np.ndarray(len(self._joined), "<u8", self._joined + bytes(7), strides=(1,))
+        limits = np.minimum(self._remaining[first], self._remaining[second])
         agreed = np.zeros(len(first), np.int32)
         going = np.flatnonzero(limits)
         while len(going):
