@@ -5,6 +5,8 @@ columns of `docs`. Ids may be null or repeated, other columns pass through, and
 Null and empty texts go in the first stage, and all but one of a repeated row in the second.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tillhouse.llm.queries import BYTE_RANKS, corpus_table, with_token_digests
 from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.token_ids import vocabulary_path
+from tillhouse.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,15 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokenized documents")
+    given = parser.parse_args()
+    run(build_session("corpus pipeline"), given.tables).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
