@@ -113,7 +113,8 @@ class DimensionStore:
     def cells(self) -> DataFrame:
         """The cells in force in all tables."""
         partitions = (paths for table in self.sinks().items() for paths in self._stored(*table).folders().values())
-        return dim_upsert(read_folders(self.folder.spark, self.schema, [path for paths in partitions for path in paths]))
+        folders = [path for paths in partitions for path in paths]
+        return dim_upsert(read_folders(self.folder.spark, self.schema, folders))
 
     def table(self, name: str, schema: StructType, row_keys: DataFrame | None = None) -> DataFrame:
         """One table, or some of its rows, as plain rows. `schema` starts with the row key; a missing cell is null."""
