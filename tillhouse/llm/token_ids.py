@@ -49,7 +49,7 @@ class WordMemo:
 
     _LONGEST_REMEMBERED = 64
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], capacity: int = 600_000):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], capacity: int = 1_500_000):
         self._encode_words = encode_words
         self._capacity = capacity
         self._known: dict[str, bytes] = {}
