@@ -71,7 +71,9 @@ def _with_spans(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     if not (1 <= window <= MAX_WINDOW_BYTES and 1 <= shard_bytes <= MAX_SHARD_BYTES):
         raise ValueError(f"min_bytes must be from 1 to {MAX_WINDOW_BYTES}, and shard_bytes up to {MAX_SHARD_BYTES}")
     key = content_key(utf8("text"))
-    texts = docs.where(F.octet_length("text") >= window).select(*named(key=key, origin=F.lit(0), content=utf8("text")))
+    # A literal zero would be folded out of a grouping but not out of the join after it, which costs a shuffle.
+    origin = F.least(F.octet_length("text"), F.lit(0))
+    texts = docs.where(F.octet_length("text") >= window).select(*named(key=key, origin=origin, content=utf8("text")))
     with Workspace(docs.sparkSession) as work:
         repeated = keep(_repeated(texts, window, shard_bytes, work))
     return salted_join(boxed(docs, key=key), repeated, ["key"], repeated.select("key", "copies"), "row.doc_id")
