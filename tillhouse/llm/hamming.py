@@ -80,5 +80,6 @@ def _probe(probes: DataFrame, width: int, max_distance: int) -> DataFrame:
 
 def _verify(probes: DataFrame, table: DataFrame, max_distance: int) -> DataFrame:
     asking = probes.select("bucket", F.col("fingerprint").alias("a"))
-    matches = asking.join(table.select("bucket", F.col("fingerprint").alias("b")), "bucket")
+    # Spark does not count what an explode adds to a table, and would take the probes for small enough to broadcast.
+    matches = asking.hint("merge").join(table.select("bucket", F.col("fingerprint").alias("b")), "bucket")
     return matches.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, max_distance)).select("a", "b")
