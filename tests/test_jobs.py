@@ -195,6 +195,14 @@ def test_each_split_topic_carries_its_own_sections(spark, run, topic, output):
     assert rows_of(read_topic(spark, routed_topic(output, "dirty")), "payload") == [('{"cut":',)]
 
 
+def test_a_false_claim_is_repaired_however_it_is_spelt(spark, run, topic, output):
+    claim = log_line("m", MARCH_1 + DAY_MS, {"is_new": "1"})
+    spellings = ['"is_new": "1"', '"is_new"\n:1', '"is_\\u006eew":"1"', '"is_new":"\\u0031"']
+    topic.deliver(log_line("m", common={"is_new": "0"}), *(claim.replace(spellings[0], text) for text in spellings))
+    log_split_job(run, topic.path, output, topics=["page"])
+    assert [view["common"]["is_new"] for view in json_messages(spark, routed_topic(output, "page"))] == ["0"] * 5
+
+
 def test_the_log_layer_stores_what_the_stream_job_sends(spark, run, hostile_folder, output):
     log = str(hostile_folder / "app_log.parquet")
     log_split_job(run, log, f"{output}/topics")
@@ -268,6 +276,14 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_payment(spark,
     assert json_messages(spark, f"{output}/served") == [alert, None]
 
 
+def test_the_fact_jobs_read_decoded_money(run, next_run, topic, rule_topic, output, dimensions):
+    topic.deliver(header(), line("1.23456789E7"), line("BLk=", line_id=2))
+    ingest.change_money_decoding_job(run, topic.path, f"{output}/decoded")
+    rules = f"{dimensions}/routing_rules.parquet", rule_topic.path
+    revenue_by_brand = brands.brand_revenue_job(next_run, f"{output}/decoded", *rules, dimensions, f"{output}/brands")
+    assert rows_of(revenue_by_brand.read(), "order_amount") == [(Decimal("12345690.99"),)]
+
+
 def test_cart_adds_read_as_every_add_and_as_the_latest_per_line(run, topic, output):
     steps = [("c", None, 2), ("u", 2, 5), ("u", 5, 5), ("u", 5, 1), ("r", None, 1), ("d", None, 1)]
     topic.deliver(*(change("cart_info", op, before={"sku_num": old}, id=1, sku_num=new) for op, old, new in steps))

@@ -8,6 +8,7 @@ from tillhouse.functions.times import SECOND_MS, day_of, partition_day
 from tillhouse.functions.values import is_blank, whole_number
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.keyed import earliest
+from tillhouse.sources.logs import log_lines
 from tillhouse.sources.messages import json_table
 
 HOME_PAGE = "home"
@@ -15,6 +16,9 @@ PRODUCT_PAGE = "good_detail"
 
 ERROR_DAY = "error_bucket"
 
+# A claim is spelt so, unless the line escapes an ASCII character.
+_CLAIMS_NEW = r'"is_new"\s*+:\s*+"?1'
+
 # The archive takes a time below the first limit for seconds, and one below the second for milliseconds.
 _SECONDS_LIMIT = 10**10
 _MILLIS_LIMIT = 10**13
@@ -75,6 +79,23 @@ def repair_is_new(lines: DataFrame, first_days: DataFrame) -> DataFrame:
     return stack(checked, lines.where(~claims_new))
 
 
+def false_claims(records: DataFrame, first_days: DataFrame) -> DataFrame:
+    """The `seq` of each record whose claim to be new is overruled."""
+    return check_new_claims(records.where(F.col("is_new") == "1"), first_days).where("is_new = '0'").select("seq")
+
+
+def repaired_lines(messages: DataFrame, overruled: DataFrame, schema: str) -> DataFrame:
+    """The `log_lines` of raw messages, with the `false_claims` corrected.
+
+    Only messages that may claim to be new are joined. Their `seq` is unique, so a hot device makes no hot key.
+    """
+    payload = F.col("payload")
+    may_claim = payload.isNotNull() & (payload.rlike(_CLAIMS_NEW) | payload.contains("\\u00"))
+    checked = messages.where(may_claim).join(overruled.withColumn("is_overruled", F.lit(True)), "seq", "left")
+    lines = log_lines(stack(checked, messages.where(~may_claim)), schema, "is_overruled")
+    return lines.withColumn("is_new", F.expr("IF(is_overruled, '0', is_new)"))
+
+
 def archive_lines(messages: DataFrame) -> DataFrame:
     """Each payload as one line of text, with the `day` of its own time or else `ERROR_DAY`."""
     time = whole_number(F.col("body.ts"))

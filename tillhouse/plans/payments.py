@@ -63,8 +63,7 @@ def paid_versions(
     outlines = versions.select("id", "order_id", *version_order)
     paid = as_of_join(outlines, known, ["order_id"], range_end, EVENT_ORDER, "payment", range_ms, stage)
     winners = latest(paid.where(F.col("payment").isNotNull()), ["id"], ["payment", *version_order])
-    # A version can be given twice, as a new entry and as a stored one.
-    return lookup(versions, winners, outlines.columns, "inner").dropDuplicates(outlines.columns)
+    return versions.join(winners, outlines.columns)
 
 
 def payment_success_fact(paid: DataFrame) -> DataFrame:

@@ -49,8 +49,14 @@ def is_local(spark: SparkSession) -> bool:
 
 def tune(spark: SparkSession, time_zone: str = "UTC") -> SparkSession:
     """Apply `TUNING` wherever the session has no value of its own, and set the zone that days are cut in."""
-    # Spark's default of 200 shuffle partitions suits neither one machine nor a large cluster, which sets its own.
-    on_one_machine = {"spark.sql.shuffle.partitions": str(2 * spark.sparkContext.defaultParallelism)}
+    on_one_machine = {
+        # Spark's default of 200 shuffle partitions suits neither one machine nor a large cluster, which sets its own.
+        "spark.sql.shuffle.partitions": str(2 * spark.sparkContext.defaultParallelism),
+        # Without Hadoop's native library, the default starts several processes to rename one local checkpoint file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
     for setting, value in (TUNING | on_one_machine if is_local(spark) else TUNING).items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.joins import with_keys
 from tillhouse.operators.key_ranges import key_partition, key_ranges
 from tillhouse.operators.keyed import latest
+from tillhouse.operators.windows import WINDOW
 from tillhouse.sinks.commits import commit, commit_each, commit_folder, read_folders
 from tillhouse.storage import Location
 
@@ -24,13 +25,16 @@ PARTITION = "part"
 
 _MERGED = "_merged"
 
-# A lookup reads whole Parquet pages, so this is about what one scattered key costs.
+# A lookup reads whole Parquet pages, so a page is about what one scattered key costs. Small ones are slower to
+# write, though, and the windows of a summary are looked up in runs.
 _PAGE_ROWS = 256
+_WINDOW_PAGE_ROWS = 4096
 
 
 def sorted_writer(rows: DataFrame, order: Sequence[str]) -> DataFrameWriter:
     """Writes Parquet files from which a lookup by `order` can skip nearly everything."""
-    return rows.sortWithinPartitions(*order).write.format("parquet").option("parquet.page.row.count.limit", _PAGE_ROWS)
+    page_rows = _WINDOW_PAGE_ROWS if next(name for name in order if name != PARTITION) in WINDOW else _PAGE_ROWS
+    return rows.sortWithinPartitions(*order).write.format("parquet").option("parquet.page.row.count.limit", page_rows)
 
 
 class AppendTable:

@@ -52,7 +52,7 @@ def log_lines(messages: DataFrame, schema: str = KNOWN_FIELDS, *kept: str) -> Da
     Of the message's own columns it has `seq`, `payload` and those `kept`.
     """
     sections = json_table(messages.select("seq", "payload", *kept), schema).select("seq", "payload", *kept, "body.*")
-    return _with_typed_fields(sections).withColumn("is_record", ~is_blank("mid") & F.col("ts").isNotNull())
+    return _with_typed_fields(sections).withColumn("is_record", _is_record())
 
 
 def log_records(messages: DataFrame, schema: str = KNOWN_FIELDS, *kept: str) -> DataFrame:
@@ -60,6 +60,16 @@ def log_records(messages: DataFrame, schema: str = KNOWN_FIELDS, *kept: str) ->
     return log_lines(messages, schema, *kept).where("is_record").drop("is_record")
 
 
+def visitor_claims(messages: DataFrame) -> DataFrame:
+    """Just the `seq`, `mid`, `ts` and claimed `is_new` of the `log_records`, for which most of a line is skipped."""
+    parsed = json_table(messages.select("seq", "payload"), "common struct<mid string, is_new string>, ts string")
+    return parsed.select("seq", "body.common.*", epoch_millis(F.col("body.ts")).alias("ts")).where(_is_record())
+
+
+def _is_record() -> Column:
+    return ~is_blank("mid") & F.col("ts").isNotNull()
+
+
 def is_page_view() -> Column:
     """Whether a log record is a page view, and not an app start."""
     return F.col("start").isNull()

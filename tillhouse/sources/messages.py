@@ -52,8 +52,10 @@ def json_table(messages: DataFrame, schema: str, strict: bool = False) -> DataFr
         body = F.when(body.isNull() & payload.isNotNull(), F.raise_error(complaint)).otherwise(body)
     parsed = framed.select(*messages.columns, F.explode(F.array(body)).alias("body"))
     maps = [section.name for section in StructType.fromDDL(schema) if isinstance(section.dataType, MapType)]
+    if not maps:
+        return parsed
     distinct = reduce(lambda body, name: body.withField(name, last_of_each_name(f"body.{name}")), maps, F.col("body"))
-    return parsed.withColumn("body", F.explode(F.array(distinct))) if maps else parsed
+    return parsed.withColumn("body", distinct).withColumn("body", F.explode(F.array("body")))
 
 
 def parse_or_quarantine(messages: DataFrame, schema: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:

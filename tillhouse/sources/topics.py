@@ -100,10 +100,11 @@ def topic_source(spark: SparkSession, location: str, max_bytes: int | None = Non
 
 
 def read_topic(spark: SparkSession, location: str) -> DataFrame:
-    """Everything that a topic holds now."""
+    """Everything that a topic holds now. A message that was sent to Kafka twice under one `seq` is there once."""
     if kafka := kafka_topic(location):
         options = kafka.read_options | {"startingOffsets": "earliest"}
-        return from_kafka(spark.read.format("kafka").options(**options).load())
+        messages = from_kafka(spark.read.format("kafka").options(**options).load())
+        return messages.dropDuplicates(["seq", "key", "payload"])
     return spark.read.schema(stored_columns(spark, location)).option("recursiveFileLookup", "true").parquet(location)
 
 

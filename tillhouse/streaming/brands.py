@@ -90,7 +90,7 @@ def _rebrand_lines(batch: MicroBatch, entries: DataFrame, sync: DimensionSync) -
     lines = entries.select("id", *ENTRY_ORDER, "sku_id", "order_id", "date_id", "split_total_amount")
     branding = {"trademark_id": F.lit(None).cast("string"), "branded_at": F.lit(batch.id).cast("bigint")}
     state = _BRANDED_LINES.table(batch, lines.withColumns(branding))
-    sold = remember(batch, "lines_by_sku", lines.select("sku_id", "id"), sku_id=F.col("sku_id"))
+    sold = remember(batch, "lines_by_sku", lines.select("sku_id", "id"), is_staged=True, sku_id=F.col("sku_id"))
     if not batch.is_first:
         moved = batch.stage(sold.past(_moved_skus(batch, sync)).select("id"))
         lines = batch.stage(stack(lines, state.rows(moved, before=batch.id).select(*lines.columns)))

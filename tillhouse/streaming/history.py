@@ -36,21 +36,25 @@ class History(NamedTuple):
         return with_keys(stack(self.new, self.past(keys)), keys)
 
 
-def remember(batch: MicroBatch, name: str, rows: DataFrame, **filings: Column) -> History:
+def remember(batch: MicroBatch, name: str, rows: DataFrame, is_staged: bool = False, **filings: Column) -> History:
     """Append `rows` to the job's history `name`, once under each of their non-null `filings`.
 
     A filing is named after the key column by which the rows will be looked up. Rows without any are left out.
+    The batch goes on with the rows as they were written, unless they are staged and it need not wait for that.
     """
     places = F.array(*(F.struct(*named(filing=F.lit(by), filed_key=key.cast("string"))) for by, key in filings.items()))
     copies = F.posexplode(F.filter(places, lambda place: place["filed_key"].isNotNull())).alias("copy", "place")
     filed = rows.select("*", copies).select(*rows.columns, "copy", "place.*")
     table = AppendTable(batch.state_folder / name, filed.schema, ["filed_key"])
-    table.append(filed, batch.id)
 
     def past(keys: DataFrame) -> DataFrame:
         wanted = keys.select(F.col(keys.columns[0]).cast("string").alias("filed_key"))
         return table.read(wanted, before=batch.id).where(F.col("filing") == keys.columns[0]).select(*rows.columns)
 
+    if is_staged:
+        batch.meanwhile(lambda: table.append(filed, batch.id))
+        return History(rows, past)
+    table.append(filed, batch.id)
     return History(table.read_commit(batch.id).where(F.col("copy") == 0).select(*rows.columns), past)
 
 

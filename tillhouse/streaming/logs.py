@@ -14,7 +14,7 @@ from tillhouse.plans.log_streams import QUARANTINE, STREAMS, as_messages, split_
 from tillhouse.sinks.appends import AppendTable
 from tillhouse.sinks.commits import conform
 from tillhouse.sinks.topics import create_topic, routed_sink, routed_topic
-from tillhouse.sources.logs import TYPED_VIEW, WHOLE_RECORD, WHOLE_VIEW, log_lines, log_records
+from tillhouse.sources.logs import TYPED_VIEW, WHOLE_RECORD, WHOLE_VIEW, visitor_claims
 from tillhouse.storage import Location
 from tillhouse.streaming.micro_batch import MicroBatch
 from tillhouse.streaming.run import StreamRun
@@ -27,6 +27,7 @@ def log_split_job(run: StreamRun, log: str, output: str, topics: Sequence[str] =
     """Split the raw log into the JSON topics err, start, page, display and action, with repaired new-visitor flags.
 
     Lines that are no log record go unchanged to the topic dirty. `topics` chooses which of the six to write.
+    A batch is neither cached nor copied: one quick pass finds its false claims, and a second splits it.
     """
     if not topics or not set(topics) <= set(STREAMS):
         raise ValueError(f"choose one or more of the topics {', '.join(STREAMS)}")
@@ -36,30 +37,24 @@ def log_split_job(run: StreamRun, log: str, output: str, topics: Sequence[str] =
 
     schema = WHOLE_VIEW if set(topics) <= {QUARANTINE, "page"} else WHOLE_RECORD
 
-    def parse(messages: DataFrame) -> DataFrame:
-        lines = logs.drop_parsed_payloads(log_lines(messages, schema))
-        return lines.select("seq", "payload", "is_record", "mid", "is_new", *StructType.fromDDL(schema).names)
-
     def split(batch: MicroBatch) -> None:
-        lines = batch.stage(batch.rows)
-        repaired = logs.repair_is_new(lines, _first_days(batch, lines.where("is_record")))
-        routed_sink(as_messages(split_log(repaired, streams)), output, batch.id, typed_columns=["view"])
+        claims = batch.stage(visitor_claims(batch.rows))
+        overruled = batch.stage(logs.false_claims(claims, _first_days(batch, claims)))
+        lines = logs.repaired_lines(batch.rows, overruled, schema)
+        routed_sink(as_messages(split_log(lines, streams)), output, batch.id, typed_columns=["view"])
 
-    run.consume_in_order(log, parse, output, split)
+    run.consume_in_order(log, lambda messages: messages.select("seq", "payload"), output, split)
 
 
 def new_visitor_repair_job(run: StreamRun, log: str, output: str) -> AppendTable:
     """Record, for every log record, the new-visitor flag that it claimed and the one that it should have."""
     table = AppendTable(Location(run.spark, output), StructType.fromDDL(REPAIRS), sort_by=["seq"])
 
-    def parse(messages: DataFrame) -> DataFrame:
-        return log_records(messages).select("seq", "mid", "ts", "is_new")
-
     def repair(batch: MicroBatch) -> None:
         records = batch.stage(batch.rows)
         table.append(conform(logs.check_new_claims(records, _first_days(batch, records)), table.schema), batch.id)
 
-    run.consume_in_order(log, parse, output, repair)
+    run.consume_in_order(log, visitor_claims, output, repair)
     return table
 
 

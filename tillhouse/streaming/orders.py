@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import stack, without_keys
 from tillhouse.operators.keyed import EVENT_ORDER, latest
 from tillhouse.plans import orders, payments
 from tillhouse.sinks.upserts import Layout, UpsertTable
@@ -150,13 +150,16 @@ def _follow_lines(
         both = batch.stage(batch.rows)
         outline = F.when(F.col("line").isNotNull(), F.struct("line.id", "line.order_id")).alias("line")
         order_id = F.coalesce("line.order_id", "event.order_id")
-        history = remember(batch, "history", both.select(outline, "event"), order_id=order_id)
+        history = remember(batch, "history", both.select(outline, "event"), is_staged=True, order_id=order_id)
+        new_lines = one_side(both, "line")
 
         def earlier_lines(keys: DataFrame) -> DataFrame:
-            return fact.changelog(keys) if keys.columns == ["id"] else one_side(history.past(keys), "line")
+            if keys.columns == ["id"]:
+                return without_keys(fact.changelog(keys), new_lines.select("id", *ENTRY_ORDER))
+            return one_side(history.past(keys), "line")
 
         all_events = history.map(lambda rows: one_side(rows, "event"))
-        write(batch, *affected(batch, History(one_side(both, "line"), earlier_lines), (all_events, ["order_id"])))
+        write(batch, *affected(batch, History(new_lines, earlier_lines), (all_events, ["order_id"])))
 
     run.consume(side_by_side(line=run.changelog(fact), event=events), output, rejoin)
 

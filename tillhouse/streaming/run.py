@@ -188,4 +188,4 @@ def one_side(rows: DataFrame, name: str) -> DataFrame:
 
 def woken_by(stream: DataFrame, alarm: DataFrame) -> DataFrame:
     """`stream`, which also gets a micro-batch, if need be an empty one, whenever `alarm` has new rows."""
-    return stream.unionByName(alarm.where(F.lit(False)))
+    return stack(stream, alarm.where(F.lit(False)))

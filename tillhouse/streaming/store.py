@@ -8,57 +8,40 @@ before. It runs a second, small query beside its own, and sends that one row per
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from tillhouse.sinks.commits import commit_each, read_folders
 from tillhouse.storage import WITHOUT_SUCCESS_FILE, Location
 
+# Up to so much of what was put waits for the next lookup. More is loaded when the job ends, to spare that batch.
+_WAITING_BYTES = 1 << 20
 
-class KeyedStore:
-    """Keeps the few rows of `schema` that each `key` has. Its query runs until the `with` block ends."""
 
-    def __init__(self, folder: Location, schema: StructType, key: Sequence[str]):
-        self._schema, self._key = schema.toNullable(), list(key)
-        self._inbox, self._answers = (folder / "inbox").create(), folder / "answers"
-        request = StructType([self._schema[name] for name in key])
-        request.add("rows", ArrayType(self._schema)).add("commit_id", LongType())
-        reader = folder.spark.readStream.options(cleanSource="archive", sourceArchiveDir=(folder / "done").qualified())
-        requests = reader.schema(request).parquet(self._inbox.path)
-        written_at = F.when(F.col("rows").isNotNull(), F.col("commit_id"))
-        stored = requests.groupBy(*key).agg(
-            F.max_by("rows", written_at).alias("rows"),
-            F.max(written_at).alias("written_at"),
-            F.max("commit_id").alias("asked_at"),
-        )
-        answers = stored.where(F.col("asked_at") > F.col("written_at")).select("asked_at", F.inline("rows"))
-        self._query = (
-            answers.writeStream.queryName(folder.path)
-            .outputMode("update")
-            .option("checkpointLocation", (folder / "stream").path)
-            .trigger(processingTime="100 milliseconds")
-            .foreachBatch(self._publish)
-            .start()
-        )
+class KeyedStore(ExitStack):
+    """Keeps the few rows of `schema` that each `key` has. Its query runs from first need until the `with` ends."""
 
-    def __enter__(self) -> KeyedStore:
-        return self
+    def __init__(self, folder: Location, schema: StructType, key: Sequence[str]):
+        super().__init__()
+        self._folder, self._schema, self._key = folder, schema.toNullable(), list(key)
+        self._inbox, self._answers = folder / "inbox", folder / "answers"
 
-    def __exit__(self, failure, *_) -> None:
+    def __exit__(self, failure, *details) -> None:
         try:
-            if failure is None:
-                self._query.processAllAvailable()
+            if failure is None and self._inbox.exists() and self._inbox.byte_count() > _WAITING_BYTES:
+                self._catch_up()
         finally:
-            self._query.stop()
+            super().__exit__(failure, *details)
 
     def get(self, keys: DataFrame, commit_id: int) -> DataFrame:
         """The rows of `keys` as earlier commits left them. The answer is saved, so a repeated commit gets the same."""
         self._send(keys.distinct(), commit_id)
-        # The first wait can be ended by a look at the folder that began before the request was there.
-        for _ in range(2):
-            self._query.processAllAvailable()
+        self._catch_up()
         answer = self._answers / f"asked_at={commit_id}"
         return read_folders(answer.spark, self._schema, [(answer / name).path for name in answer.names()]).distinct()
 
@@ -71,5 +54,34 @@ class KeyedStore:
         numbered = requests.withColumn("commit_id", F.lit(commit_id).cast("bigint"))
         numbered.write.options(**WITHOUT_SUCCESS_FILE).parquet(self._inbox.path, mode="append")
 
+    def _catch_up(self) -> None:
+        # The first wait can be ended by a look at the folder that began before the last request was there.
+        for _ in range(2):
+            self._query.processAllAvailable()
+
+    @cached_property
+    def _query(self) -> StreamingQuery:
+        request = StructType([self._schema[name] for name in self._key])
+        request.add("rows", ArrayType(self._schema)).add("commit_id", LongType())
+        moving_on = {"cleanSource": "archive", "sourceArchiveDir": (self._folder / "done").qualified()}
+        requests = self._folder.spark.readStream.options(**moving_on).schema(request).parquet(self._inbox.path)
+        written_at = F.when(F.col("rows").isNotNull(), F.col("commit_id"))
+        stored = requests.groupBy(*self._key).agg(
+            F.max_by("rows", written_at).alias("rows"),
+            F.max(written_at).alias("written_at"),
+            F.max("commit_id").alias("asked_at"),
+        )
+        answers = stored.where(F.col("asked_at") > F.col("written_at")).select("asked_at", F.inline("rows"))
+        query = (
+            answers.writeStream.queryName(self._folder.path)
+            .outputMode("update")
+            .option("checkpointLocation", (self._folder / "stream").path)
+            .trigger(processingTime="100 milliseconds")
+            .foreachBatch(self._publish)
+            .start()
+        )
+        self.callback(query.stop)
+        return query
+
     def _publish(self, answers: DataFrame, batch_number: int) -> None:
         commit_each(answers.write.format("parquet"), ["asked_at"], self._answers, batch_number)
