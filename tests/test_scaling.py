@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_join
 from tillhouse.operators.key_ranges import MAX_PUSHED_RANGES, key_ranges
 from tillhouse.operators.keyed import latest
 from tillhouse.operators.ordered import with_previous
@@ -121,6 +121,22 @@ def test_a_hot_key_is_not_sorted_in_one_task(skewed, configure):
     assert max(task.row_ct for task in tasks) < 60_000 / 5
 
 
+def test_a_hot_key_is_dealt_over_many_tasks_without_adaptive_execution(spark, configure):
+    configure(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "20",
+        }
+    )
+    rows = spark.range(30_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 10 THEN id % 5000 END AS key")
+    table = spark.range(4000).selectExpr("id AS key", "-id AS value")
+    joined = salted_join(rows, table, ["key"], rows.groupBy("key").count(), "id")
+    assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("row_ct"), F.max("value")).collect()
+    assert max(task.row_ct for task in tasks) < 30_000 / 10
+
+
 def test_a_hot_key_is_split_when_a_micro_batch_joins_a_large_dimension(spark, plan_of, skewed, configure, tmp_path):
     configure(
         {

@@ -1,4 +1,4 @@
-"""Equality joins. None of them forces a broadcast: Spark decides that from the size of each side."""
+"""Equality joins. None of them forces the broadcast of a side: Spark decides that from its size."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -7,6 +7,10 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# At most this many keys are salted, which bounds their broadcast. Any other key holds under 1/10,000 of the rows.
+MAX_HOT_KEYS = 10_000
+_ROWS_PER_SALT = 32
+
 
 def lookup(
     rows: DataFrame,
@@ -29,6 +33,33 @@ def lookup(
     return joined.withColumns(filled).drop("is_found")
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    counts: DataFrame,
+    spread_by: str,
+    how: str = "left",
+    strategy: str | None = None,
+) -> DataFrame:
+    """Join `rows` to a `table` with one row per key, dealing the rows of each hot key over many tasks.
+
+    `counts` has the keys and then how many of `rows` have each; it may leave rare keys out, and affects
+    only the balance. A hot key's rows are dealt by the hash of their column `spread_by`. `strategy` is a
+    join hint for the table; without one, Spark chooses by its size.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = counts.toDF(*keys, "row_ct").where(F.col("row_ct") >= 2 * _ROWS_PER_SALT)
+    hottest = counts.orderBy(F.desc("row_ct"), *keys).limit(MAX_HOT_KEYS)
+    salt_ct = F.least(F.floor(F.col("row_ct") / _ROWS_PER_SALT), F.lit(4 * partitions))
+    hot = F.broadcast(hottest.select(*keys, salt_ct.alias("salt_ct")))
+    salts = F.coalesce("salt_ct", F.lit(1))
+    dealt = rows.join(hot, list(keys), "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = table.join(hot, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    copied = copied.hint(strategy) if strategy else copied
+    return dealt.drop("salt_ct").join(copied.drop("salt_ct"), [*keys, "salt"], how).drop("salt")
+
+
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     wanted = keys.distinct().toDF(*(f"wanted_{name}" for name in keys.columns))
     same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys.columns))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import ratio, wide_total
 from tillhouse.functions.times import day_of, day_text
 from tillhouse.operators.graphs import connected_components, page_rank
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import salted_join, stack
 from tillhouse.operators.keyed import first_deliveries
 from tillhouse.operators.ordered import with_next, with_previous, with_running_max
 from tillhouse.plans.logs import PRODUCT_PAGE, page_events, starts_session
@@ -122,18 +122,21 @@ def device_user_identity(records: DataFrame) -> DataFrame:
     """Devices and accounts joined into visitors by any chain of sign-ins, each named after its smallest device id.
 
     A user is first folded into their smallest device, which leaves a graph of devices with chains half as long.
+    A shared account, a default device id and the visitor that they form are hot keys, so each join is salted.
     """
     sign_ins = stage(records.select("mid", "uid").distinct())
-    homes = sign_ins.dropna().groupBy("uid").agg(F.min("mid").alias("device"))
-    links = lookup(sign_ins, homes, ["uid"], "inner").select("mid", "device").toDF("a", "b")
-    roots = connected_components(links).withColumnRenamed("node", "device")
+    homes = stage(sign_ins.dropna().groupBy("uid").agg(F.min("mid").alias("device"), F.count("*").alias("device_ct")))
+    links = salted_join(sign_ins.dropna(), homes, ["uid"], homes.select("uid", "device_ct"), "mid", "inner")
+    roots = connected_components(links.select("mid", "device").toDF("a", "b")).withColumnRenamed("node", "device")
 
     devices = sign_ins.select(F.lit("device"), "mid", "mid").toDF("kind", "node_id", "device").distinct()
     users = homes.select(F.lit("user"), "uid", "device").toDF("kind", "node_id", "device")
-    rooted = lookup(stack(devices, users), roots, ["device"])
+    rooted = salted_join(stack(devices, users), roots, ["device"], homes.groupBy("device").count(), "node_id")
     members = stage(rooted.select("kind", "node_id", F.coalesce("root", "device").alias("visitor_id")))
     sizes = members.groupBy("visitor_id").agg(
         F.count_if(F.col("kind") == "device").alias("device_ct"),
         F.count_if(F.col("kind") == "user").alias("user_ct"),
     )
-    return lookup(members, sizes, ["visitor_id"]).select("kind", "node_id", "visitor_id", "device_ct", "user_ct")
+    member_cts = sizes.select("visitor_id", F.col("device_ct") + F.col("user_ct"))
+    sized = salted_join(members, sizes, ["visitor_id"], member_cts, "node_id")
+    return sized.select("kind", "node_id", "visitor_id", "device_ct", "user_ct")
