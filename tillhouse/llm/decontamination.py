@@ -3,7 +3,8 @@
 A window's fingerprint is looked up in eight Hamming blocks, which is certain to find every item whose
 fingerprint lies within the radius. The exact weighted similarity of their shingles then decides.
 
-The benchmark is broadcast in portions of bounded size. Each costs one scan of the corpus and no shuffle of it.
+The benchmark is broadcast in portions of bounded size, and the corpus is searched without a shuffle. It is searched
+once however many portions there are: if several, they read only the texts that pass a screen of all their shingles.
 """
 
 import string
@@ -19,11 +20,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named
-from tillhouse.llm.frames import Workspace, boxed, content_key, keep, salted_join, utf8
+from tillhouse.functions.measures import named, total
+from tillhouse.llm.frames import Workspace, boxed, content_key, keep, utf8
 from tillhouse.llm.hamming import hamming_ball
+from tillhouse.llm.shingle_screen import screen, shingle_filter
 from tillhouse.llm.shingles import Shingle, from_bits, shingle_hashes, shingles, to_bits
 from tillhouse.llm.tasks import map_partitions, map_rows
+from tillhouse.operators.joins import salted_join
 
 _BLOCKS = 8
 _WINDOWS_AT_ONCE = 2048
@@ -94,7 +97,10 @@ def _leaking_texts(docs: DataFrame, benchmark: DataFrame, rules: LeakRules, port
     texts = docs.select(*named(key=content_key(utf8("text")), content=utf8("text")))
     with Workspace(spark) as work:
         items = work.stage(_items(benchmark, rules.shingle_words, work))
-        item_ct, found = items.count(), []
+        item_ct, item_bytes = items.agg(F.count("*"), total(F.length("content"))).first()
+        if item_bytes > portion_bytes:
+            texts = work.stage(_suspects(texts, items, rules))
+        found = []
         stored = (Item(row.item_id, bytes(row.content), row.shared or {}) for row in items.toLocalIterator())
         for portion in _portions(stored, portion_bytes):
             sent = spark.sparkContext.broadcast(_Portion(portion, item_ct, rules))
@@ -105,20 +111,36 @@ def _leaking_texts(docs: DataFrame, benchmark: DataFrame, rules: LeakRules, port
         return keep(reduce(DataFrame.union, found).groupBy("key").agg(*merged))
 
 
+def _suspects(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The texts that could leak any item.
+
+    A shingle that no item has weighs most. So at least `min_similarity` of a leaking window's shingles are an
+    item's, and no text that is left out here could pass the exact check.
+    """
+    shingle_ct, shortest = items.where(F.col("size") > 0).agg(total("size"), F.min("size")).first()
+    words = shingle_filter(items.select(F.explode("hashes").alias("shingle")), shingle_ct)
+    return screen(texts, words, partial(_hashes, rules.shingle_words), shortest or 1, rules.min_similarity)
+
+
+def _hashes(shingle_words: int, content: bytes) -> np.ndarray:
+    return shingle_hashes(shingles(plain_words(content), shingle_words))
+
+
 def _items(benchmark: DataFrame, shingle_words: int, work: Workspace) -> DataFrame:
-    """The distinct items, with the fields of `Item`."""
+    """The distinct items, with the fields of `Item`, their `size` in shingles, and those shingles' `hashes`."""
 
     def with_hashes(key, item_id, content):
-        return key, item_id, content, np.unique(shingle_hashes(shingles(plain_words(content), shingle_words))).tolist()
+        hashes = _hashes(shingle_words, content)
+        return key, item_id, content, len(hashes), np.unique(hashes).tolist()
 
     columns = named(key=content_key(utf8("text"), "item_id"), item_id=F.col("item_id"), content=utf8("text"))
-    schema = "key binary, item_id long, content binary, hashes array<long>"
+    schema = "key binary, item_id long, content binary, size int, hashes array<long>"
     items = work.stage(map_rows(benchmark.select(*columns), with_hashes, schema).dropDuplicates(["key"]))
     held = items.select("key", F.explode("hashes").alias("shingle"))
     shared = work.stage(held.groupBy("shingle").count().where(F.col("count") > 1))
     counted = salted_join(held, shared, ["shingle"], shared, "key", "inner")
     by_item = F.map_from_entries(F.collect_list(F.struct("shingle", "count"))).alias("shared")
-    return items.join(counted.groupBy("key").agg(by_item), "key", "left").select("item_id", "content", "shared")
+    return items.join(counted.groupBy("key").agg(by_item), "key", "left").drop("key")
 
 
 def _portions(items: Iterable[Item], portion_bytes: int) -> Iterator[list[Item]]:
