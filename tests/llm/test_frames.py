@@ -1,25 +1,6 @@
-"""Salted joins and staged tables."""
+"""Staged tables."""
 
-from pyspark.sql import functions as F
-
-from tests.llm.corpus import bag
-from tillhouse.llm.frames import Workspace, salted_join
-
-
-def test_a_hot_key_is_dealt_over_many_tasks_without_adaptive_execution(spark, configure):
-    configure(
-        {
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "20",
-        }
-    )
-    rows = spark.range(30_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 10 THEN id % 5000 END AS key")
-    table = spark.range(4000).selectExpr("id AS key", "-id AS value")
-    joined = salted_join(rows, table, ["key"], rows.groupBy("key").count(), "id")
-    assert bag(joined) == bag(rows.join(table, "key", "left"))
-    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("row_ct"), F.max("value")).collect()
-    assert max(task.row_ct for task in tasks) < 30_000 / 10
+from tillhouse.llm.frames import Workspace
 
 
 def test_staged_tables_lie_in_the_shared_folder_until_their_work_is_done(spark):

@@ -1,4 +1,4 @@
-"""DataFrame building blocks of the corpus operators: content keys, staged tables and joins on hot keys."""
+"""DataFrame building blocks of the corpus operators: content keys, constants and staged tables."""
 
 import json
 from collections.abc import Iterable, Sequence
@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.storage import Scratch
 
-# At most this many keys are salted, which bounds their broadcast. Any other key holds under 1/10,000 of the rows.
-MAX_HOT_KEYS = 10_000
-_ROWS_PER_SALT = 32
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -71,30 +67,3 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], **kinds: str) -
     fields = ", ".join(f"{name}: {kind}" for name, kind in kinds.items())
     constant = literal([dict(zip(kinds, row, strict=True)) for row in rows], f"array<struct<{fields}>>")
     return spark.range(1, numPartitions=1).select(F.inline(constant))
-
-
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    counts: DataFrame,
-    spread_by: str,
-    how: str = "left",
-    strategy: str | None = None,
-) -> DataFrame:
-    """Join `rows` to a `table` with one row per key, dealing the rows of each hot key over many tasks.
-
-    `counts` has the keys and then how many of `rows` have each; it may leave rare keys out, and affects
-    only the balance. A hot key's rows are dealt by the hash of their column `spread_by`. `strategy` is a
-    join hint for the table; without one, Spark chooses by its size.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = counts.toDF(*keys, "row_ct").where(F.col("row_ct") >= 2 * _ROWS_PER_SALT)
-    hottest = counts.orderBy(F.desc("row_ct"), *keys).limit(MAX_HOT_KEYS)
-    salt_ct = F.least(F.floor(F.col("row_ct") / _ROWS_PER_SALT), F.lit(4 * partitions))
-    hot = F.broadcast(hottest.select(*keys, salt_ct.alias("salt_ct")))
-    salts = F.coalesce("salt_ct", F.lit(1))
-    dealt = rows.join(hot, list(keys), "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
-    copied = table.join(hot, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    copied = copied.hint(strategy) if strategy else copied
-    return dealt.drop("salt_ct").join(copied.drop("salt_ct"), [*keys, "salt"], how).drop("salt")

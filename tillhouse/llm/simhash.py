@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import named
-from tillhouse.llm.frames import Workspace, boxed, content_key, keep, nulls_last, salted_join, utf8
+from tillhouse.llm.frames import Workspace, boxed, content_key, keep, nulls_last, utf8
 from tillhouse.llm.hamming import hamming_links
 from tillhouse.llm.shingles import from_bits, shingle_hashes, shingles, to_bits
 from tillhouse.llm.tasks import map_rows
 from tillhouse.operators.graphs import connected_components
+from tillhouse.operators.joins import salted_join
 
 _SHINGLES_AT_ONCE = 50_000
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import named
 from tillhouse.llm.bloom import BlockedBloomFilter
-from tillhouse.llm.frames import keep, literal, salted_join
+from tillhouse.llm.frames import keep, literal
 from tillhouse.llm.urls import canonical_url, url_host, url_path
+from tillhouse.operators.joins import salted_join
 
 ALLOW, BLOCK = "allow", "block"
 

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import named
 from tillhouse.llm import files
-from tillhouse.llm.frames import Workspace, content_key, nulls_last, salted_join, utf8
+from tillhouse.llm.frames import Workspace, content_key, nulls_last, utf8
 from tillhouse.llm.tasks import map_partitions
 from tillhouse.llm.warc_records import REVISIT_PROFILE, Record, header_uri, pack_record, sha1_base32, unpack_record
+from tillhouse.operators.joins import salted_join
 from tillhouse.storage import Location
 
 RESPONSE, REVISIT = "response", "revisit"

@@ -19,10 +19,11 @@ from xxhash import xxh3_64_intdigest
 
 from tillhouse.functions.measures import named
 from tillhouse.llm.dom import TEXT, parse_html
-from tillhouse.llm.frames import Workspace, keep, or_empty, salted_join
+from tillhouse.llm.frames import Workspace, keep, or_empty
 from tillhouse.llm.tasks import map_partitions, map_rows
 from tillhouse.llm.tree_matching import Address, Block, Shape, align, as_shape, nodes, outline
 from tillhouse.llm.urls import url_host
+from tillhouse.operators.joins import salted_join
 
 # The share of a parent's prose that makes one child the content, and the share of a page's that an article needs.
 _DOMINANT_SHARE = 0.7
