@@ -65,3 +65,9 @@ def test_odd_rows_survive_encoding_and_decoding(spark):
 def test_null_and_unknown_ids_decode_to_nothing_and_to_the_replacement_character(spark):
     encoded = frame(spark, "doc_id bigint, ids binary", [(1, None), (2, np.array([64, 99_999], "<u4").tobytes())])
     assert bag(bpe.decode(encoded, vocabulary_path(RANKS))) == bag([(1, b""), (2, "a\ufffd".encode())])
+
+
+def test_texts_of_any_length_decode_side_by_side_and_a_cut_off_id_is_ignored():
+    codec = bpe.Codec(Path(vocabulary_path(RANKS)).read_bytes())
+    letters = [np.arange(64, 64 + size, dtype="<u4").tobytes() + b"\1" * (size % 3) for size in range(27)]
+    assert codec.decode(letters) == [b"abcdefghijklmnopqrstuvwxyz"[:size] for size in range(27)]

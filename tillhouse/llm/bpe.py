@@ -13,7 +13,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +20,11 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import or_empty, utf8
 from tillhouse.llm.tasks import map_batches
 from tillhouse.llm.token_ids import ID, WordMemo, cut_packed
-
-# How the common byte-level vocabularies cut a text into words, which are encoded separately.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from tillhouse.llm.word_splitting import WORD_PATTERN, split_words
 
 _LONG_WORD_BYTES = 96
 _ROWS_PER_QUERY = 250_000
+_IDS_PER_ROW = 8
 
 # Every way to cut a token in two tokens is a merge. `spelling` has one character per byte. A merge is
 # `ascending` if it ranks after its parts, as all do that occur under a trained vocabulary. `reach` is the
@@ -100,10 +98,13 @@ WITH RECURSIVE state(word, place, token, done) AS (
 SELECT word, token FROM state WHERE done ORDER BY place
 """
 
-# An id that the vocabulary lacks is spelt as the three bytes of the replacement character.
-_SPELL_OUT = """
-SELECT text, string_agg(coalesce(spelling, chr(239) || chr(191) || chr(189)), '' ORDER BY place)
-FROM tokens LEFT JOIN vocabulary USING (token) GROUP BY text
+# Sorting is most of what decoding costs, so a row holds several ids, and how many its text has `remaining` from
+# there on. An id that the vocabulary lacks is spelt as the three bytes of the replacement character.
+_SPELLING = "if(remaining > {0}, coalesce(v{0}.spelling, chr(239) || chr(191) || chr(189)), '')"
+_LOOK_UP = "LEFT JOIN vocabulary v{0} ON v{0}.token = id{0}"
+_SPELL_OUT = f"""
+SELECT text, string_agg(concat({", ".join(map(_SPELLING.format, range(_IDS_PER_ROW)))}), '' ORDER BY remaining DESC)
+FROM tokens {" ".join(map(_LOOK_UP.format, range(_IDS_PER_ROW)))} GROUP BY text
 """
 
 
@@ -118,7 +119,10 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = WORD_PATTERN) -> Dat
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Each row's `doc_id` and the bytes `decoded` from its packed `ids`. Null gives none, an unknown id U+FFFD."""
+    """Each row's `doc_id` and the bytes `decoded` from its packed `ids`.
+
+    Null gives none, and an unknown id U+FFFD. Bytes after the last whole id are ignored.
+    """
     ranks = _broadcast_ranks(encoded, ranks_path)
 
     def run(doc_ids, ids):
@@ -157,7 +161,7 @@ class Codec:
         lines = (line.split() for line in rank_file.splitlines() if line)
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self._byte_tokens = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._find_words = regex.compile(pattern).findall
+        self._pattern = pattern
         self._memo = WordMemo(self._encode_words, capacity=400_000)
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         spellings = [token.decode("latin-1") for token in self._ranks]
@@ -167,18 +171,13 @@ class Codec:
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The packed ids of each text."""
-        words = [pa.array([self._find_words(text)], pa.list_(pa.string())) for text in texts]
-        return self._memo.encode(pa.concat_arrays(words)) if words else []
+        return self._memo.encode(split_words(texts, self._pattern)) if texts else []
 
     def decode(self, packed: Sequence[bytes]) -> list[bytes]:
         """The bytes that each of the packed id sequences spells."""
-        ids = np.frombuffer(b"".join(packed), "<i4")
-        owners = np.repeat(np.arange(len(packed), dtype=np.int32), [len(each) // ID.itemsize for each in packed])
-        parts = [[] for _ in packed]
-        for start in range(0, len(ids), _ROWS_PER_QUERY):
-            rows = slice(start, start + _ROWS_PER_QUERY)
-            places = np.arange(len(ids[rows]), dtype=np.int32)
-            self._database.register("tokens", pa.table({"text": owners[rows], "place": places, "token": ids[rows]}))
+        tokens, parts = _id_rows(packed), [[] for _ in packed]
+        for rows in tokens.to_batches(_ROWS_PER_QUERY):
+            self._database.register("tokens", pa.Table.from_batches([rows]))
             for owner, spelling in self._database.execute(_SPELL_OUT).fetchall():
                 parts[owner].append(spelling.encode("latin-1"))
         return [b"".join(each) for each in parts]
@@ -209,6 +208,19 @@ class Codec:
         return cut_packed(merged["token"], np.searchsorted(merged["word"], np.arange(len(words) + 1)))
 
 
+def _id_rows(packed: Sequence[bytes]) -> pa.Table:
+    """The table that `_SPELL_OUT` reads. Each text starts a new row, and its last row is filled up with zeros."""
+    sizes = np.array([len(ids) // ID.itemsize for ids in packed], np.int32)
+    row_cts = -(-sizes // _IDS_PER_ROW)
+    widths = (row_cts * _IDS_PER_ROW * ID.itemsize).tolist()
+    filled = b"".join(ids[:width].ljust(width, b"\0") for ids, width in zip(packed, widths))
+    columns = np.frombuffer(filled, "<i4").reshape(-1, _IDS_PER_ROW).T
+    owners = np.repeat(np.arange(len(packed), dtype=np.int32), row_cts)
+    earlier_rows = np.arange(len(owners)) - (np.cumsum(row_cts) - row_cts)[owners]
+    remaining = (sizes[owners] - _IDS_PER_ROW * earlier_rows).astype(np.int32)
+    return pa.table({"text": owners, "remaining": remaining, **{f"id{n}": ids for n, ids in enumerate(columns)}})
+
+
 @lru_cache(maxsize=1)
 def _codec(rank_file: bytes, pattern: str) -> Codec:
     return Codec(rank_file, pattern)
