@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, documents, edited, odd_documents, prose, with_clashing_columns, with_clashing_values
 from tests.support import frame
@@ -60,6 +61,17 @@ def test_leaks_are_those_of_checking_every_window(spark, rules, portion_bytes):
     assert {row.doc_id: list(map(tuple, row.leaks)) for row in found.collect()} == expected
 
 
+def test_a_benchmark_of_many_portions_reads_the_corpus_no_more_often_than_one_of_a_single_portion(spark):
+    items = [(1, prose("one", 30)), (2, prose("two", 30)), (3, prose("three", 30)), (4, None), (5, "Too short")]
+    rows = [(1, f"{prose(1, 20)} {items[2][1]}"), (2, prose(2, 50)), (3, None), (4, "")]
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    docs = documents(spark, rows).withColumn("text", counted("text"))
+    found = find_leaks(docs, frame(spark, BENCHMARK, items), portion_bytes=250)
+    assert reads.value == len(rows)
+    assert bag(found.where("contaminated").select("doc_id")) == bag([(1,)])
+
+
 def test_odd_rows_and_odd_items(spark):
     item = "What is the longest river of the made-up land Orrovia, and where does it end?"
     benchmark = frame(spark, BENCHMARK, [(1, item), (1, item), (None, prose("x", 20)), (2, None), (3, "One"), (4, "")])
