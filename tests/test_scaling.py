@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import MARCH_1, frame, rows_of
 from tillhouse.operators.joins import lookup, salted_join
 from tillhouse.operators.key_ranges import MAX_PUSHED_RANGES, key_ranges
 from tillhouse.operators.keyed import latest
@@ -22,7 +22,9 @@ from tillhouse.sources.changes import read_changes
 from tillhouse.sources.logs import WHOLE_RECORD, log_lines, read_page_topic
 from tillhouse.sources.topics import read_topic
 from tillhouse.storage import Location, stage
+from tillhouse.streaming.micro_batch import JobState, MicroBatch
 from tillhouse.streaming.run import StreamRun
+from tillhouse.streaming.state import Timers
 
 
 @pytest.fixture
@@ -81,6 +83,20 @@ def test_a_lookup_opens_only_the_partitions_of_its_keys(spark, tmp_path):
     assert sorted(re.findall("part=([^/]+)", " ".join(files))) == ["d2025-01-1", "d2025-12-1"]
 
 
+def test_timers_are_found_by_their_time_without_opening_those_of_other_months(spark, tmp_path):
+    times = [0, 123, MARCH_1 - 10**10, MARCH_1 - 1, MARCH_1, MARCH_1 + 10**9, MARCH_1 + 10**9 + 1]
+    rows = frame(spark, "order_id string, ts_ms bigint", [(str(number), at) for number, at in enumerate(times)])
+    state = JobState(Location(spark, tmp_path))
+    first, second = (Timers(MicroBatch(rows, commit_id, state), "waiting", "order_id") for commit_id in (1, 2))
+    first.set(rows, F.col("ts_ms"))
+
+    due = second.between(MARCH_1, MARCH_1 + 10**9)
+    assert rows_of(due) == [("4",), ("5",)]
+    assert set(re.findall("part=([^/]+)", " ".join(due.inputFiles()))) == {"t1740", "t1741"}
+    assert rows_of(second.between(-5, 123)) == [("0",), ("1",)]
+    assert rows_of(first.between(0, MARCH_1)) == []
+
+
 @pytest.mark.parametrize("count", [40, 3 * MAX_PUSHED_RANGES])
 def test_the_ranges_of_odd_and_scattered_keys_hold_them_all(spark, count):
     keys = frame(spark, "id string", zip([None, "", "it's\\", "名\n", "12\n", "-4", *(str(7**n) for n in range(count))]))

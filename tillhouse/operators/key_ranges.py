@@ -16,6 +16,8 @@ _IDS_PER_PARTITION = 1_000_000
 _ID_PARTITIONS = 4096
 _HASH_PARTITIONS = 4
 _RANGES_PER_GROUP = 16
+_TIME_DIGITS = 13
+_TIME_PARTITION_DIGITS = 4
 
 # Keys are clustered by leaving out this many of their last characters: the fewest that give few enough clusters.
 _CLUSTERINGS = (0, 3, 6)
@@ -36,12 +38,24 @@ def key_partition(key: str) -> Column:
             WHEN {text} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]' THEN concat('d', left({text}, 9))
             WHEN {text} RLIKE r'^[0-9]{{1,12}}\\z'
                 THEN concat('n', CAST({text} AS BIGINT) DIV {_IDS_PER_PARTITION} % {_ID_PARTITIONS})
-            WHEN {text} RLIKE r'^[0-9]{{13}}\\z' THEN concat('t', left({text}, 4))
+            WHEN {text} RLIKE r'^[0-9]{{{_TIME_DIGITS}}}\\z' THEN concat('t', left({text}, {_TIME_PARTITION_DIGITS}))
             ELSE concat('h', pmod(hash({text}), {_HASH_PARTITIONS}))
         END"""
     )
 
 
+def time_key(millis: Column) -> Column:
+    """Epoch milliseconds as a key of fixed width, which `time_range` can look up."""
+    return F.lpad(millis.cast("string"), _TIME_DIGITS, "0")
+
+
+def time_range(key: str, first_ms: int, last_ms: int) -> KeyRanges:
+    """Where the `time_key`s from `first_ms` to `last_ms` lie in the column `key`. This takes no Spark job."""
+    first, last = (str(max(millis, 0)).zfill(_TIME_DIGITS) for millis in (first_ms, last_ms))
+    leads = range(int(first[:_TIME_PARTITION_DIGITS]), int(last[:_TIME_PARTITION_DIGITS]) + 1)
+    return KeyRanges([f"t{lead:0{_TIME_PARTITION_DIGITS}}" for lead in leads], F.col(key).between(first, last))
+
+
 def key_ranges(keys: DataFrame) -> KeyRanges:
     """Where the values in the first column of `keys` lie. Too many scattered ones still name their partitions."""
     first = keys.schema[0]

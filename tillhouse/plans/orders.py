@@ -182,11 +182,20 @@ def unpaid_order_alerts(settlements: DataFrame, now_ms: int | None, patience_ms:
     """The orders whose deadline passed before `now_ms` with neither a payment nor a cancellation."""
     created = F.col("placed.ts_ms")
     deadline = created + patience_ms
-    in_time = F.coalesce(F.col("settled_ms") <= deadline, F.lit(False))
-    overdue = settlements.where(~in_time & (deadline < F.lit(now_ms)))
+    overdue = settlements.where(_is_unsettled_at(deadline) & (deadline < F.lit(now_ms)))
     return overdue.select("order_id", "placed.user_id", created.alias("created_ms"), deadline.alias("deadline_ms"))
 
 
+def waiting_orders(settlements: DataFrame, now_ms: int | None, patience_ms: int = PAY_WITHIN_MS) -> DataFrame:
+    """The orders that have no alert at `now_ms`, but will get one unless they are settled in time."""
+    deadline = F.col("placed.ts_ms") + patience_ms
+    return settlements.where(_is_unsettled_at(deadline) & (deadline >= F.lit(now_ms)))
+
+
+def _is_unsettled_at(deadline: Column) -> Column:
+    return F.coalesce(F.col("settled_ms") > deadline, F.lit(True))
+
+
 def is_header() -> Column:
     """Whether a change is of the order itself, and not of one of its lines or promotions."""
     return F.col("source_table") == "order_info"

@@ -14,7 +14,7 @@ from tillhouse.sources.dimensions import Dimensions, read_dimension
 from tillhouse.streaming.history import History, affected, remember
 from tillhouse.streaming.micro_batch import MicroBatch
 from tillhouse.streaming.run import StreamRun, one_side, side_by_side
-from tillhouse.streaming.state import HighWaterMark, State, merge, replace
+from tillhouse.streaming.state import HighWaterMark, State, Timers, merge, replace
 
 _LINE_IDS = ", ".join(f"{name} string" for name in orders.LINE_IDS)
 _PRICING = """sku_num int, split_original_amount decimal(33,4), split_activity_amount decimal(16,2),
@@ -183,6 +183,7 @@ def unpaid_order_alerts_job(
 
     The clock is the newest event time of any change. An alert is withdrawn if a timely payment turns up late.
     """
+    run.pin(patience_ms=str(patience_ms))
     table = UpsertTable(run.spark, output, UNPAID_ALERTS)
 
     def watch(batch: MicroBatch) -> None:
@@ -192,11 +193,13 @@ def unpaid_order_alerts_job(
 
         news = orders.order_settlements(seen)
         state = State("orders", ("order_id",)).table(batch, news)
+        timers = Timers(batch, "waiting", "order_id")
         if clock.before is not None:
             # Orders without news need a look too, if their deadline has passed since the last batch.
-            came_due = F.col("placed.ts_ms").between(clock.before - patience_ms, now_ms - patience_ms)
-            news = orders.merge_settlements(stack(news, state.changelog(before=batch.id).where(came_due)))
+            came_due = timers.between(clock.before - patience_ms, now_ms - patience_ms)
+            news = orders.merge_settlements(stack(news, came_due))
         checked = merge(batch, state, news, orders.merge_settlements).after
+        timers.set(orders.waiting_orders(checked, now_ms, patience_ms), F.col("placed.ts_ms"))
         replace(batch, table, checked.select("order_id"), orders.unpaid_order_alerts(checked, now_ms, patience_ms))
 
     all_changes = read_changes(run.messages(changes), fields=orders.SETTLEMENT_FIELDS)

@@ -15,11 +15,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import stack
+from tillhouse.operators.key_ranges import time_key, time_range
 from tillhouse.operators.keyed import earliest
+from tillhouse.sinks.appends import AppendTable
 from tillhouse.sinks.commits import conform
 from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.streaming.micro_batch import MicroBatch, Plan
@@ -53,6 +56,25 @@ class HighWaterMark:
         return highest
 
 
+class Timers:
+    """Keys filed under a time, so that a later batch finds those whose time has come without searching its state."""
+
+    def __init__(self, batch: MicroBatch, name: str, key: str):
+        schema = StructType.fromDDL(f"filed_at string, {key} string")
+        self._table = AppendTable(batch.state_folder / name, schema, ["filed_at"])
+        self._commit_id, self._key = batch.id, key
+
+    def set(self, rows: DataFrame, millis: Column) -> None:
+        """File the key of each row under its time. A batch does this at most once."""
+        self._table.append(rows.withColumn("filed_at", time_key(millis)), self._commit_id)
+
+    def between(self, first_ms: int, last_ms: int) -> DataFrame:
+        """The keys that earlier batches filed under these times, both included."""
+        wanted = time_range("filed_at", first_ms, last_ms)
+        filed = self._table.scan(self._table.folders(wanted.partitions, before=self._commit_id))
+        return filed.where(wanted.condition).select(self._key)
+
+
 class Revision(NamedTuple):
     """Some rows before and after a micro-batch. `before` is None when nothing came before."""
 
