@@ -20,6 +20,9 @@ from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.token_ids import vocabulary_path
 from tillhouse.session import build_session
 
+# A repeated passage of over 50 words has to go. That much prose takes about 300 bytes, and hardly ever fewer than this.
+PASSAGE_BYTES = 240
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out each source's boilerplate lines, and drop short, repetitive and depleted documents."""
@@ -32,8 +35,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that occurs twice, and drop the documents that consist of nothing else."""
-    return _recounted(remove_repeats(docs, min_bytes=400))
+    """Cut out every string of `PASSAGE_BYTES` that occurs twice, and drop the documents made of nothing else."""
+    return _recounted(remove_repeats(docs, min_bytes=PASSAGE_BYTES))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

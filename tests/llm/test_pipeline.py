@@ -52,6 +52,14 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tables):
     assert bag(tokenized) == bag(docs.select("doc_id", F.sha2("text", 256), F.lit(True)))
 
 
+def test_a_shared_passage_of_just_over_fifty_short_words_is_cut_and_a_shared_sentence_is_not(spark):
+    passage, sentence = " ".join(f"w{n:03}" for n in range(51)), prose("sentence", 20)
+    texts = {n: f"{prose(n, 80)} {n}{{}}{n} {prose(f'end {n}', 80)}" for n in range(4)}
+    docs = documents(spark, [(n, text.format(passage if n < 2 else sentence)) for n, text in texts.items()])
+    cleaned = corpus_pipeline.substring_dedup(spark, docs, "").select("doc_id", "text")
+    assert bag(cleaned) == bag((n, text.format("" if n < 2 else sentence)) for n, text in texts.items())
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tables):
     assert corpus_pipeline.run(spark, tables([])).count() == 0
 
