@@ -105,10 +105,13 @@ def _leaking_texts(docs: DataFrame, benchmark: DataFrame, rules: LeakRules, port
         for portion in _portions(stored, portion_bytes):
             sent = spark.sparkContext.broadcast(_Portion(portion, item_ct, rules))
             hits = map_partitions(texts, partial(_scan, sent), f"key binary, leaks {_LEAKS}")
-            found.append(work.stage(hits.groupBy("key").agg(*named(copies=F.count("*"), leaks=F.first("leaks")))))
+            distinct = named(copies=F.count("*"), leaks=F.sort_array(F.first("leaks")))
+            found.append(keep(hits.groupBy("key").agg(*distinct)))
             sent.unpersist()
-        merged = named(copies=F.max("copies"), leaks=F.sort_array(F.flatten(F.collect_list("leaks"))))
-        return keep(reduce(DataFrame.union, found).groupBy("key").agg(*merged))
+    if len(found) == 1:
+        return found[0]
+    merged = named(copies=F.max("copies"), leaks=F.sort_array(F.flatten(F.collect_list("leaks"))))
+    return keep(reduce(DataFrame.union, found).groupBy("key").agg(*merged))
 
 
 def _suspects(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
