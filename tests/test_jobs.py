@@ -226,6 +226,18 @@ def test_a_watermark_closes_windows_and_accounts_for_every_view(spark, run, topi
     assert list(filter(None, payloads)) == views(365 * DAY_MS, 4)
 
 
+def test_a_ledger_keeps_positions_that_lie_far_apart_in_few_folders(spark, run, tmp_path, output):
+    positions = [n * step + 1 for step in (10**7, 10**11) for n in range(10, 40)]
+    view = log_line("m", page={"page_id": "home"})
+    log = write_table(tmp_path / "sparse" / "log.parquet", "db_changes", [(seq, MARCH_3, view) for seq in positions])
+    closed_page_windows_job(run, log, output)
+    entries = ledger(spark, output)
+    assert len(entries.folders()) <= 4
+    assert rows_of(entries.read(), "seq", "fate") == [(seq, "admitted") for seq in positions]
+    wanted = [(positions[0],), (positions[-1],)]
+    assert rows_of(entries.read(frame(spark, "seq bigint", wanted)), "seq") == wanted
+
+
 def test_a_watermarked_join_pairs_across_runs_and_lists_what_it_set_aside(spark, run, topic, output, dimensions):
     def comment(order_id, ts_ms):
         return change("comment_info", "c", ts_ms, id=order_id, order_id=order_id)

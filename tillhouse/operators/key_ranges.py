@@ -12,6 +12,9 @@ from pyspark.sql.types import StructField
 
 MAX_PUSHED_RANGES = 256
 
+# A message's position only orders it. Positions may lie any distance apart, so a range of them has no known size.
+_POSITION = "seq"
+
 _IDS_PER_PARTITION = 1_000_000
 _ID_PARTITIONS = 4096
 _HASH_PARTITIONS = 4
@@ -33,13 +36,16 @@ class KeyRanges(NamedTuple):
 def key_partition(key: str) -> Column:
     """A key's partition: ten days of dates or times, a million ids, or else a hash bucket. Their number is bounded."""
     text = f"CAST(`{key}` AS STRING)"
+    bucket = f"concat('h', pmod(hash({text}), {_HASH_PARTITIONS}))"
+    if key == _POSITION:
+        return F.expr(bucket)
     return F.expr(
         f"""CASE
             WHEN {text} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]' THEN concat('d', left({text}, 9))
             WHEN {text} RLIKE r'^[0-9]{{1,12}}\\z'
                 THEN concat('n', CAST({text} AS BIGINT) DIV {_IDS_PER_PARTITION} % {_ID_PARTITIONS})
             WHEN {text} RLIKE r'^[0-9]{{{_TIME_DIGITS}}}\\z' THEN concat('t', left({text}, {_TIME_PARTITION_DIGITS}))
-            ELSE concat('h', pmod(hash({text}), {_HASH_PARTITIONS}))
+            ELSE {bucket}
         END"""
     )
 
@@ -60,6 +66,9 @@ def key_ranges(keys: DataFrame) -> KeyRanges:
     """Where the values in the first column of `keys` lie. Too many scattered ones still name their partitions."""
     first = keys.schema[0]
     partition, text = key_partition(first.name).alias("partition"), F.col(first.name).cast("string")
+    if first.name == _POSITION:
+        # Neighbouring positions lie in every bucket, and older tables hold some in partitions by range.
+        partition = F.lit("*").alias("partition")
     for left_out in _CLUSTERINGS:
         clusters = keys.groupBy(partition, F.left(text, F.length(text) - left_out))
         ends = F.min(first.name).alias("low"), F.max(first.name).alias("high")

@@ -5,6 +5,8 @@ reports either an app start or, without a `start` section, a page view. The read
 and on tables alike.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,6 +82,16 @@ def page_views(messages: DataFrame, schema: str = KNOWN_FIELDS, *kept: str) -> D
     return log_records(messages, schema, *kept).where(is_page_view())
 
 
+def page_visits(messages: DataFrame, page_fields: Sequence[str], *kept: str) -> DataFrame:
+    """The `page_views` with just their `mid`, `ts` and some `page_fields` as text, so most of a line is skipped."""
+    page = ", ".join(f"{name} string" for name in page_fields)
+    schema = f"common struct<mid string>, page struct<{page}>, ts string, start struct<entry string>"
+    own = ["seq", "payload", *kept]
+    parsed = json_table(messages.select(*own), schema).withColumn("ts", epoch_millis(F.col("body.ts")))
+    lines = parsed.select(*own, "ts", "body.common.*", "body.page.*", "body.start")
+    return lines.where(_is_record() & is_page_view()).drop("start")
+
+
 def read_page_topic(messages: DataFrame) -> DataFrame:
     """The page views in the page topic of the log split, which has checked them and repaired `is_new`.
 

@@ -23,7 +23,7 @@ from tillhouse.sinks.appends import AppendTable
 from tillhouse.sinks.topics import topic_sink
 from tillhouse.sources.changes import read_changes
 from tillhouse.sources.dimensions import Dimensions, read_dimension
-from tillhouse.sources.logs import KNOWN_FIELDS, page_views
+from tillhouse.sources.logs import page_visits
 from tillhouse.sources.topics import kafka_topic
 from tillhouse.storage import Location
 from tillhouse.streaming.micro_batch import MicroBatch
@@ -48,7 +48,7 @@ def closed_page_windows_job(
     It reads the raw log or the page topic. `view_fates` says what became of each view.
     """
     table = _closed_windows(run.spark, output)
-    views = page_views(run.messages(log), KNOWN_FIELDS, "arrived_at")
+    views = page_visits(run.messages(log), ["page_id"], "arrived_at")
     is_future = _is_future("ts", max_lead)
     counts = traffic.page_window_counts(views.where(~is_future), size, delay)
     windowed = with_event_time(views, "ts").withColumn("window", F.window("event_time", size))
