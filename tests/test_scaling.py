@@ -11,7 +11,7 @@ from tillhouse.operators.key_ranges import MAX_PUSHED_RANGES, key_ranges
 from tillhouse.operators.keyed import latest
 from tillhouse.operators.ordered import with_previous
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.plans.log_streams import split_log
+from tillhouse.plans.log_streams import STREAMS, split_log
 from tillhouse.plans.logs import device_first_days, repair_is_new
 from tillhouse.plans.search import searches
 from tillhouse.queries.trade import cart_partition_scan
@@ -173,3 +173,14 @@ def test_a_hot_key_is_split_when_a_micro_batch_joins_a_large_dimension(spark, pl
     stream = spark.readStream.schema(skewed.schema).parquet(str(tmp_path / "input"))
     StreamRun(spark, str(tmp_path / "checkpoint")).consume(stream, str(tmp_path / "output"), join)
     assert "skew=true" in plans[0]
+
+
+def test_writing_the_streams_of_the_log_to_their_folders_takes_no_sort(spark, tmp_path):
+    columns = "(seq bigint, stream string) USING parquet PARTITIONED BY (stream)"
+    spark.sql(f"CREATE TABLE split_streams {columns} LOCATION '{tmp_path}'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO split_streams SELECT id, string(id % 6) FROM range(60)").first().plan
+    finally:
+        spark.sql("DROP TABLE split_streams")
+    assert "WriteFiles" in plan and "Sort [" not in plan
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > len(STREAMS)
