@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -150,6 +151,23 @@ def test_merging_an_archive_keeps_every_line_in_few_files_within_the_limit(spark
     assert rows_of(spark.read.text(str(tmp_path)), "day", "value") == sorted(line[1:] for line in lines)
 
 
+@pytest.mark.parametrize("copy_ct", [0, 900])
+def test_a_merge_sorts_lines_only_where_equal_ones_pile_up(spark, tmp_path, monkeypatch, capsys, copy_ct):
+    texts = [*(f"{n:040}" for n in range(3000)), *["x" * 40] * copy_ct]
+    day_partitioned_sink(frame(spark, LINE, [(n, "a", text) for n, text in enumerate(texts)]), str(tmp_path), 1)
+    write_text = DataFrameWriter.text
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write_text(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "text", explain_and_write)
+    report = log_archive_compaction_job(spark, str(tmp_path), file_bytes=30_000).first()
+    assert ("Window" in capsys.readouterr().out) == bool(copy_ct)
+    assert report.max_file_bytes <= 30_000 and report.file_ct <= report.byte_ct / 15_000
+    assert rows_of(read_day_archive(spark, str(tmp_path)), "payload") == [(text,) for text in texts]
+
+
 @pytest.mark.parametrize("stopped_at", ["lines-", "-merged", "_superseded"])
 def test_a_merge_that_was_cut_short_is_completed_with_the_lines_that_came_since(spark, tmp_path, stopped_at):
     def archive(commit_id):

@@ -10,19 +10,25 @@ from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.measures import named, total
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.sinks.commits import commit_each, read_folders
 from tillhouse.storage import Location, Scratch
 
 ARCHIVE_FILE_BYTES = 128 * 1024 * 1024
 
 _MERGED = "-merged"
-_STORED_LINE = "day string, payload string, file_path string, file_size bigint, file_block_start bigint"
+_STORED_LINE = """day string, payload string,
+    file_path string, file_size bigint, file_block_start bigint, file_block_length bigint"""
+
+# A merge fills its files with pieces of the old ones. It cuts a piece only if that exceeds the given share of a file.
+_PIECE = ("day", "file_path", "file_block_start", "piece")
+_PIECES_PER_FILE = 16
+_LARGEST_WHOLE_PIECE = 1 / 8
 
 
 class _Commit(NamedTuple):
@@ -72,8 +78,9 @@ def merge_archive_days(
     if due:
         with Scratch(spark, path) as scratch:
             draft = scratch / "draft"
-            lines = _with_file_numbers(_read(archive, [c for commits in due.values() for c in commits]), file_bytes)
-            lines.repartition("day", "file").write.partitionBy("day", "file").text(draft.path)
+            lines = _in_pieces(_read(archive, [c for commits in due.values() for c in commits]), file_bytes)
+            layout = scratch.stage(_layout(lines, file_bytes))
+            _dealt_to_files(lines, layout, file_bytes).write.partitionBy("day", "file").text(draft.path)
             for written in draft.glob("day=*/file=*/*.txt"):
                 day, number, _ = written.split("/")
                 (draft / written).publish_as(scratch / day / f"lines-{number.removeprefix('file=')}.txt")
@@ -107,24 +114,56 @@ def _read(archive: Location, commits: Sequence[_Commit]) -> DataFrame:
         return read_folders(archive.spark, StructType.fromDDL(_STORED_LINE), [])
     reader = archive.spark.read.schema("payload string, day string, commit string").option("basePath", archive.path)
     lines = reader.text([(archive / commit.path).path for commit in commits])
-    return lines.select("day", "payload", "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start")
+    origin = (f"_metadata.file_{name}" for name in ("path", "size", "block_start", "block_length"))
+    return lines.select("day", "payload", *origin)
+
+
+def _in_pieces(lines: DataFrame, file_bytes: int) -> DataFrame:
+    """Add each line's `size` and `piece`. A small input split is one piece, and a large one is dealt into several."""
+    piece_ct = F.ceil(F.col("file_block_length") * _PIECES_PER_FILE / file_bytes)
+    return lines.withColumns({"size": F.octet_length("payload") + 1, "piece": F.pmod(F.xxhash64("payload"), piece_ct)})
+
+
+def _shared_size(file_bytes: int) -> Column:
+    """A line's size, or null if it is so long that it gets a file of its own."""
+    return F.when(2 * F.col("size") <= file_bytes, F.col("size"))
 
 
-def _with_file_numbers(lines: DataFrame, file_bytes: int) -> DataFrame:
-    """Give each line the `file` in which its first byte falls, if a file leaves room for the day's longest line.
+def _layout(lines: DataFrame, file_bytes: int) -> DataFrame:
+    """For each piece: its `start` in the day, whether it `moves_whole`, and the `room` in each of the day's files.
 
-    A line's offset in its day is that of its input split, plus that within the split. No task sorts a whole day.
+    A file takes all that starts within its room, and so leaves space for the longest piece or line.
     """
-    size = F.octet_length("payload") + 1
-    shared_size = F.when(2 * size <= file_bytes, size)
-    split = ["day", "file_path", "file_block_start"]
-    splits = lines.groupBy(*split).agg(*named(byte_ct=total(shared_size), longest=F.max(shared_size)))
+    shared_size = _shared_size(file_bytes)
+    moves_whole = F.sum("size") <= file_bytes * _LARGEST_WHOLE_PIECE
+    longest = F.when(moves_whole, F.sum("size")).otherwise(F.max(shared_size))
+    pieces = lines.groupBy(*_PIECE).agg(*named(byte_ct=total(shared_size), moves_whole=moves_whole, longest=longest))
     in_day = Window.partitionBy("day")
-    start = F.sum("byte_ct").over(in_day.orderBy(*split)) - F.col("byte_ct")
-    layout = splits.select(*split, *named(start=start, room=file_bytes - F.max("longest").over(in_day)))
-    in_split = Window.partitionBy(*split).orderBy("payload")
-    earlier = F.coalesce(F.sum(shared_size).over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    shared_file = F.floor((F.col("start") + earlier) / F.col("room")).cast("string")
-    own_file = F.concat(F.lit("long-"), F.hex(F.xxhash64(*split, F.row_number().over(in_split))))
-    file = F.when(shared_size.isNull(), own_file).otherwise(shared_file)
-    return lookup(lines, layout, split).select("day", "payload", file.alias("file"))
+    start = F.sum("byte_ct").over(in_day.orderBy(*_PIECE)) - F.col("byte_ct")
+    return pieces.select(*_PIECE, "moves_whole", *named(start=start, room=file_bytes - F.max("longest").over(in_day)))
+
+
+def _dealt_to_files(lines: DataFrame, layout: DataFrame, file_bytes: int) -> DataFrame:
+    """Give each line its `file`, and bring each file's lines together, in about one task per file.
+
+    That is the only shuffle for pieces that move whole. One that equal or long lines have made too large is
+    sorted first, and cut between its lines. No task sorts a whole day.
+    """
+
+    def file_at(offset: Column) -> Column:
+        return F.floor(offset / F.col("room")).cast("string")
+
+    start, shared_size = F.col("start"), _shared_size(file_bytes)
+    file_ct, cut_ct = layout.agg(F.count_distinct("day", file_at(start)), F.count_if(~F.col("moves_whole"))).first()
+    placed = lookup(lines, layout, _PIECE)
+    if cut_ct:
+        in_piece = Window.partitionBy(*_PIECE).orderBy("payload")
+        earlier = F.coalesce(F.sum(shared_size).over(in_piece.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        own_file = F.concat(F.lit("long-"), F.hex(F.xxhash64(*_PIECE, F.row_number().over(in_piece))))
+        file = F.when(shared_size.isNull(), own_file).otherwise(file_at(start + earlier))
+        is_cut = F.col("moves_whole").eqNullSafe(False)
+        cut, whole = placed.where(is_cut), placed.where(~is_cut)
+        filed = stack(cut.withColumn("file", file), whole.withColumn("file", file_at(start)))
+    else:
+        filed = placed.withColumn("file", file_at(start))
+    return filed.select("day", "payload", "file").repartition(max(file_ct + cut_ct, 1), "day", "file")
