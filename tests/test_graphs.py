@@ -1,11 +1,13 @@
 """The two graph queries against single-machine algorithms."""
 
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from tests.support import rows_of, select_rows
+from tests.support import frame, rows_of, select_rows
+from tillhouse.operators import graphs
 from tillhouse.queries.traffic import device_user_identity, sku_browse_rank
 
 
@@ -51,3 +53,18 @@ def test_browse_rank_is_the_stationary_distribution(spark, folder):
     ranked = rows_of(sku_browse_rank(spark, str(folder)))
     assert [row[:3] for row in ranked] == list(zip(skus, weights.sum(axis=0), weights.sum(axis=1)))
     assert [row[3] for row in ranked] == pytest.approx(scores, abs=1e-10)
+
+
+def test_closed_loops_do_not_delay_the_ranking(spark, monkeypatch):
+    edges = [(0, 1, 1), (1, 2, 1), (2, 1, 1), (0, 3, 2), (3, 4, 1), (4, 5, 1), (5, 3, 1)]
+    moves = np.zeros((6, 6))
+    for source, target, weight in edges:
+        moves[source, target] = weight
+    moves /= moves.sum(axis=1, keepdims=True)
+    scores = np.linalg.solve(np.eye(6) - 0.85 * moves.T, np.full(6, 0.15 / 6))
+
+    step = Mock(wraps=graphs._step)
+    monkeypatch.setattr(graphs, "_step", step)
+    ranked = rows_of(graphs.page_rank(frame(spark, "source int, target int, weight bigint", edges)), "node", "score")
+    assert [score for _, score in ranked] == pytest.approx(scores, abs=1e-10)
+    assert step.call_count <= 16

@@ -1,6 +1,10 @@
 """Graph algorithms as repeated joins. Each runs until it has converged, and writes its progress as it goes."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+from operator import itemgetter, mul
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import named, total
@@ -9,6 +13,9 @@ from tillhouse.storage import Scratch, stage
 
 _STEPS_BETWEEN_CHECKS = 8
 
+# The walkers at a node so many steps after the last check.
+_WALKERS = [f"walkers_{step}" for step in range(_STEPS_BETWEEN_CHECKS + 1)]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (`a`, `b`): each `node` with the smallest node of its component as `root`.
@@ -59,13 +66,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         edges = scratch.stage(edges)
         nodes = scratch.stage(_degrees(edges))
         moves = scratch.stage(_moves(edges, nodes, damping))
-        walk = nodes.select("node", *named(visits=F.lit(0.0), earlier=F.lit(0.0), walkers=F.lit(1.0)))
+        walk = nodes.select("node", F.lit(0.0).alias("visits"), F.lit(1.0).alias(_WALKERS[0]))
         while True:
-            for _ in range(_STEPS_BETWEEN_CHECKS):
-                walk = _step(walk, moves)
-            walk = scratch.stage(walk)
-            scores, error = _extrapolate(walk, damping)
-            if error <= tolerance:
+            for here, there in pairwise(_WALKERS):
+                walk = _step(walk, moves, here, there)
+            walk, all_visits, unaccounted = _extrapolate(scratch.stage(walk))
+            if 2 * unaccounted <= tolerance * (1 - damping) * all_visits:
+                scores = walk.select("node", (F.col("visits") / (all_visits or 1.0)).alias("score"))
                 return stage(nodes.join(scores, "node"))
 
 
@@ -82,24 +89,30 @@ def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     return followed.unionByName(nodes.select("node", F.col("node").alias("target")), allowMissingColumns=True)
 
 
-def _step(walk: DataFrame, moves: DataFrame) -> DataFrame:
-    """Move the `walkers` once. `earlier` is where they were, and `visits` sums all steps before that."""
-    is_own = F.col("chance").isNull()
+def _step(walk: DataFrame, moves: DataFrame, here: str, there: str) -> DataFrame:
+    """Move the walkers in the column `here` once, and add the column `there` for where they arrive."""
+    kept = (F.sum(F.when(F.col("chance").isNull(), F.col(name))).alias(name) for name in walk.drop("node").columns)
     arrivals = lookup(moves, walk, ["node"], "inner").groupBy(F.col("target").alias("node"))
-    return arrivals.agg(
-        *named(
-            visits=F.sum(F.when(is_own, F.col("visits") + F.col("earlier"))),
-            earlier=F.sum(F.when(is_own, F.col("walkers"))),
-            walkers=total(F.col("walkers") * F.col("chance")),
-        )
-    )
-
-
-def _extrapolate(walk: DataFrame, damping: float) -> tuple[DataFrame, float]:
-    """Scores if the walkers go on thinning out at their latest rate, and a bound on the scores' total error."""
-    survival = walk.agg(F.try_divide(F.sum("walkers"), F.sum("earlier"))).first()[0] or 0.0
-    visits = F.col("visits") + F.col("earlier") / (1 - survival)
-    residual = F.abs(F.col("walkers") - survival * F.col("earlier")) / (1 - survival)
-    all_visits, all_residuals = walk.agg(F.sum(visits), F.sum(residual)).first()
-    error = 2 * all_residuals / ((1 - damping) * all_visits) if all_visits else 0.0
-    return walk.select("node", (visits / (all_visits or 1.0)).alias("score")), error
+    return arrivals.agg(*kept, total(F.col(here) * F.col("chance")).alias(there))
+
+
+def _extrapolate(walk: DataFrame) -> tuple[DataFrame, float, float]:
+    """A walk to go on from, the sum of its `visits`, and how many walkers those leave unaccounted for.
+
+    Plain counting adds each step's walkers to the visits once. Counting them with any other weights leaves a known
+    remainder of walkers, perhaps negative, to be followed next. This fits the weights that leave the least (reduced
+    rank extrapolation), and keeps to plain counting where that does better. Only sums reach the driver.
+    """
+    walkers = [F.col(name) for name in _WALKERS]
+    drops = [here - there for here, there in pairwise(walkers)]
+    products = walk.agg(*(total(drop * other) for drop in drops for other in (*drops, walkers[0]))).first()
+    equations = np.reshape(products, (len(drops), -1))
+    fitted = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=None)[0].tolist()
+
+    def counted(weights: list[float]) -> tuple[Column, Column]:
+        return F.col("visits") + sum(map(mul, walkers, weights)), walkers[0] - sum(map(mul, drops, weights))
+
+    choices = [counted(fitted), counted([1.0] * len(drops))]
+    sums = walk.agg(*(F.array(total(F.abs(left)), total(visits)) for visits, left in choices)).first()
+    (visits, left), (unaccounted, all_visits) = min(zip(choices, sums), key=itemgetter(1))
+    return walk.select("node", visits.alias("visits"), left.alias(_WALKERS[0])), all_visits, unaccounted

@@ -11,7 +11,7 @@ from tillhouse.plans.log_streams import QUARANTINE
 from tillhouse.plans.logs import PRODUCT_PAGE
 from tillhouse.queries.workspace import TRAINING_CUTOFF_MS, Workspace
 from tillhouse.sinks.topics import routed_topic
-from tillhouse.sources.logs import KNOWN_FIELDS
+from tillhouse.sources.logs import KNOWN_FIELDS, page_visits
 from tillhouse.sources.messages import typed_payloads
 from tillhouse.sources.topics import read_topic
 from tillhouse.streaming import traffic as summaries
@@ -141,7 +141,8 @@ def device_user_identity(spark: SparkSession, folder: str) -> DataFrame:
 
 def sku_browse_rank(spark: SparkSession, folder: str) -> DataFrame:
     """SKUs scored by how much product-to-product browsing flows to them."""
-    return journeys.sku_browse_rank(Workspace(spark, folder).views())
+    log = Workspace(spark, folder).table("app_log")
+    return journeys.sku_browse_rank(page_visits(log, ["page_id", "last_page_id", "item"]))
 
 
 def sku_recommendations(spark: SparkSession, folder: str, cutoff_ms: int = TRAINING_CUTOFF_MS, **model) -> DataFrame:
