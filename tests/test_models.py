@@ -1,6 +1,7 @@
 """The models on held-out data, and on tables with little or nothing to learn from."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import islice
 
@@ -14,6 +15,7 @@ from tillhouse.queries.comments import comment_rating_model
 from tillhouse.queries.sales import order_cancel_model
 from tillhouse.queries.traffic import sku_recommendations
 from tillhouse.queries.workspace import TRAINING_CUTOFF_MS
+from tillhouse.storage import stage
 
 COMMENT = "id string, appraise string, ts_ms bigint, comment_txt string"
 
@@ -138,3 +140,13 @@ def test_top_lists_equal_scoring_every_user_against_every_sku(spark, monkeypatch
         count=3,
     )
     assert rows_of(lists) == sorted((uid, n, sku) for uid in seen for n, sku in enumerate(best(uid), start=1))
+
+
+def test_top_lists_broadcast_nothing_that_grows_with_users_or_skus(spark, capsys):
+    seen = stage(frame(spark, "uid string, sku_id string", [("u1", "a"), ("u2", "b")]))
+    users = stage(frame(spark, "uid string, taste int, seen_ct bigint", [("u1", 0, 1), ("u2", 1, 1)]))
+    skus = stage(frame(spark, "sku_id string, viewer_ct bigint", [("a", 1), ("b", 1)]))
+    lists = recommend(seen, users, skus, count=3)
+    assert rows_of(lists) == [("u1", 1, "b"), ("u2", 1, "a")]
+    lists.explain()
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", capsys.readouterr().out)) == {"range_id"}

@@ -56,6 +56,14 @@ def sku_recommendations(
     return recommend(seen, _with_taste(users, ratings, view_ct, group_ct, seed), skus, count)
 
 
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Have a join with `table` shuffle both sides, so that neither is gathered on the driver for a broadcast.
+
+    Spark judges a side by the compressed files that it comes from, however many rows they are exploded into.
+    """
+    return table.hint("merge")
+
+
 def _numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     """The factorisation wants users and items numbered densely."""
     return stage(with_rank(rows, [], order).withColumnRenamed("rank", name))
@@ -64,9 +72,10 @@ def _numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
 def _ratings(seen: DataFrame, users: DataFrame, skus: DataFrame, viewers_per_factor: int) -> DataFrame:
     share_ct = F.ceil(F.col("viewer_ct") / viewers_per_factor)
     shares = skus.select("sku_id", F.explode(F.sequence(F.lit(0), share_ct - 1)).alias("share"))
-    views = lookup(lookup(seen, users, ["uid"]), skus, ["sku_id"]).withColumn("share", F.col("user") % share_ct)
+    views = lookup(lookup(seen, _shuffled(users), ["uid"]), _shuffled(skus), ["sku_id"])
+    views = views.withColumn("share", F.col("user") % share_ct)
     items = _numbered(shares, shares.columns, "item")
-    return lookup(views, items, shares.columns).select("user", "item", F.lit(1.0).alias("rating"))
+    return lookup(views, _shuffled(items), shares.columns).select("user", "item", F.lit(1.0).alias("rating"))
 
 
 def _with_taste(users: DataFrame, ratings: DataFrame, view_ct: int, group_ct: int, seed: int) -> DataFrame:
@@ -76,7 +85,7 @@ def _with_taste(users: DataFrame, ratings: DataFrame, view_ct: int, group_ct: in
     vectors = factors.select(F.col("id").alias("user"), array_to_vector("features").alias("factors"))
     directions = Normalizer(inputCol="factors", outputCol="features").transform(vectors)
     groups = KMeans(k=group_ct, maxIter=8, initMode="random", predictionCol="taste", seed=seed).fit(directions)
-    return stage(users.join(groups.transform(directions).select("user", "taste"), "user"))
+    return stage(_shuffled(users).join(groups.transform(directions).select("user", "taste"), "user"))
 
 
 def recommend(seen: DataFrame, users: DataFrame, skus: DataFrame, count: int) -> DataFrame:
@@ -87,8 +96,9 @@ def recommend(seen: DataFrame, users: DataFrame, skus: DataFrame, count: int) ->
     viewed, the shop's.
     """
     priors = skus.select("sku_id", (PRIOR_USERS * F.col("viewer_ct") / max(users.count(), 1)).alias("score"))
-    group_views = lookup(seen, users, ["uid"]).groupBy("taste", "sku_id").count()
-    group_scores = lookup(group_views, priors, ["sku_id"]).withColumn("score", F.col("count") + F.col("score"))
+    group_views = lookup(seen, _shuffled(users), ["uid"]).groupBy("taste", "sku_id").count()
+    with_priors = lookup(group_views, _shuffled(priors), ["sku_id"])
+    group_scores = with_priors.withColumn("score", F.col("count") + F.col("score"))
     scores = stack(group_scores.drop("count"), priors.withColumn("taste", F.lit(_WHOLE_SHOP)))
     best_first = [F.desc("score"), F.asc("sku_id")]
     rankings = with_rank(scores, ["taste"], best_first)
@@ -96,10 +106,10 @@ def recommend(seen: DataFrame, users: DataFrame, skus: DataFrame, count: int) ->
     places = _ranks_up_to(users.withColumn("last_rank", F.col("seen_ct") + count))
     places = places.select("uid", "rank", F.explode(F.array("taste", F.lit(_WHOLE_SHOP))).alias("taste"))
     unseen = (
-        lookup(places, rankings, ["taste", "rank"], "inner")
+        lookup(places, _shuffled(rankings), ["taste", "rank"], "inner")
         .groupBy("uid", "sku_id")
         .agg(F.max("score").alias("score"))
-        .join(seen, ["uid", "sku_id"], "left_anti")
+        .join(_shuffled(seen), ["uid", "sku_id"], "left_anti")
     )
     return top_per_group(unseen, ["uid"], best_first, count).select("uid", "position", "sku_id")
 
