@@ -4,6 +4,7 @@ import shutil
 import time
 import uuid
 from pathlib import Path
+from threading import Event
 from typing import NamedTuple
 
 import pytest
@@ -19,7 +20,7 @@ from tillhouse.sinks.upserts import UpsertTable
 from tillhouse.sources.topics import read_topic
 from tillhouse.streaming.carts import CART_ADD_UU_WINDOW, CART_ADDS, SNAPSHOT_HELPERS
 from tillhouse.streaming.ingest import topic_replay_job
-from tillhouse.warehouse import Step, run_steps
+from tillhouse.warehouse import Step, run_chains, run_steps
 
 
 def test_every_command_has_help(capsys):
@@ -134,3 +135,23 @@ def test_running_steps_follow_their_input_and_all_end_when_one_fails(spark, tmp_
         run_steps(spark, steps, str(tmp_path), interval="200 milliseconds")
     assert rows_of(read_topic(spark, str(copy)), "payload") == [("message 1",), ("message 2",)]
     assert not [query for query in spark.streams.active if query.name.startswith(str(tmp_path))]
+
+
+def test_a_chain_does_not_wait_for_another_and_a_failure_starts_no_further_step(spark, tmp_path):
+    slow_has_begun, ended = Event(), []
+
+    def slow_job(run, output):
+        slow_has_begun.set()
+        ended.append("stopped" if run.stop.wait(60) else "never stopped")
+
+    def quick_job(run, output):
+        slow_has_begun.wait(60)
+        ended.append("quick")
+
+    def failing_job(run, output):
+        raise ConnectionError("the source is gone")
+
+    slow, quick, failing = ([Step("dwd", job)] for job in (slow_job, quick_job, failing_job))
+    with pytest.raises(ConnectionError):
+        run_chains(spark, [(slow, quick), (quick, failing)], str(tmp_path))
+    assert ended == ["quick", "stopped"]

@@ -1,12 +1,13 @@
 """What keeps the jobs fast on large data: scans that skip, payloads parsed once, and hot keys that are split."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MARCH_1, frame, rows_of
-from tillhouse.operators.joins import lookup, salted_join
+from tests.support import MARCH_1, frame, log_line, rows_of
+from tillhouse.operators.joins import lookup, salted_join, stack
 from tillhouse.operators.key_ranges import MAX_PUSHED_RANGES, key_ranges
 from tillhouse.operators.keyed import latest
 from tillhouse.operators.ordered import with_previous
@@ -18,13 +19,16 @@ from tillhouse.queries.trade import cart_partition_scan
 from tillhouse.queries.traffic import app_error_rates
 from tillhouse.queries.workspace import Workspace
 from tillhouse.sinks.appends import AppendTable
+from tillhouse.sinks.upserts import Layout, UpsertTable
 from tillhouse.sources.changes import read_changes
 from tillhouse.sources.logs import WHOLE_RECORD, log_lines, read_page_topic
 from tillhouse.sources.topics import read_topic
 from tillhouse.storage import Location, stage
 from tillhouse.streaming.micro_batch import JobState, MicroBatch
 from tillhouse.streaming.run import StreamRun
-from tillhouse.streaming.state import Timers
+from tillhouse.streaming.state import Timers, merge
+
+COUNTS = Layout("id string, row_ct bigint", key=("id",))
 
 
 @pytest.fixture
@@ -184,3 +188,70 @@ def test_writing_the_streams_of_the_log_to_their_folders_takes_no_sort(spark, tm
         spark.sql("DROP TABLE split_streams")
     assert "WriteFiles" in plan and "Sort [" not in plan
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > len(STREAMS)
+
+
+def counts_of(spark, first: int, end: int):
+    return spark.range(10**9 + first, 10**9 + end).selectExpr("string(id) AS id", "1L AS row_ct")
+
+
+def shuffled_rows(rows) -> int:
+    """How many rows go through shuffles when `rows` are collected without adaptive execution."""
+    rows.collect()
+    nodes, written = [rows._jdf.queryExecution().executedPlan()], 0
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            written += node.longMetric("shuffleRecordsWritten").value()
+    return written
+
+
+def test_a_backlog_is_combined_only_where_it_meets_stored_rows(spark, tmp_path):
+    table, state, combined = UpsertTable(spark, str(tmp_path / "out"), COUNTS), JobState(Location(spark, tmp_path)), []
+
+    def add_up(rows):
+        combined.append(rows.count())
+        return rows.groupBy("id").agg(F.sum("row_ct").alias("row_ct"))
+
+    odd = frame(spark, COUNTS.columns, [(None, 1), ("", 1), ("名", 1)])
+    batches = [counts_of(spark, 0, 1000), counts_of(spark, 990, 3000).union(odd), odd]
+    for commit_id, rows in enumerate(batches, start=1):
+        with MicroBatch(rows, commit_id, state) as batch:
+            assert rows_of(merge(batch, table, rows, add_up).after, "id") == rows_of(rows, "id")
+    assert rows_of(table.read()) == rows_of(stack(*batches).groupBy("id").sum())
+    assert combined == [20, 6]
+
+
+def test_reading_a_table_shuffles_only_the_keys_where_its_commits_overlap(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    table = UpsertTable(spark, str(tmp_path), COUNTS)
+    table.upsert(counts_of(spark, 0, 1000), 1)
+    table.upsert(counts_of(spark, 990, 3000), 2)
+    assert rows_of(table.read()) == rows_of(counts_of(spark, 0, 3000))
+    assert shuffled_rows(table.read()) <= 20
+
+
+def test_commits_that_nest_touch_or_lie_apart_are_read_by_their_last_write(spark, tmp_path):
+    table, expected = UpsertTable(spark, str(tmp_path), COUNTS), {}
+    for commit_id, (low, high) in enumerate([(10, 50), (20, 30), (22, 24), (28, 35), (45, 60), (60, 60), (70, 80)], 1):
+        written = dict.fromkeys([None, *map(str, range(low, high + 1))], commit_id)
+        table.upsert(frame(spark, COUNTS.columns, written.items()), commit_id)
+        expected |= written
+    assert Counter(rows_of(table.read())) == Counter(expected.items())
+
+
+def test_a_large_lookup_shuffles_no_keys_beyond_those_that_are_stored(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def hours(first: int, end: int):
+        return spark.range(first, end).selectExpr(f"string(timestamp_millis({MARCH_1} + id * 3600000)) AS stt")
+
+    table = AppendTable(Location(spark, tmp_path), hours(0, 100).schema, ["stt"])
+    table.append(hours(0, 100), 1)
+    keys = hours(90, 4 * MAX_PUSHED_RANGES)
+    assert rows_of(table.read(keys)) == rows_of(hours(90, 100))
+    assert shuffled_rows(table.read(keys)) <= 30
+
+
+def test_the_parts_of_a_log_line_are_built_once(spark, plan_of):
+    lines = stage(log_lines(frame(spark, "seq bigint, payload string", [(1, log_line("phone"))]), WHOLE_RECORD))
+    assert plan_of(split_log(lines)).count("transform(displays#") == 1

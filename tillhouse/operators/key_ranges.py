@@ -4,6 +4,7 @@ Ids and times grow as a shop trades. Tables are therefore partitioned by ranges
 and a lookup names its partitions and pushes the ranges of its keys into the Parquet scan.
 """
 
+from collections import defaultdict
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -27,10 +28,14 @@ _CLUSTERINGS = (0, 3, 6)
 
 
 class KeyRanges(NamedTuple):
-    """The `partitions` that hold some keys, and a `condition` that each of those keys meets."""
+    """The `partitions` that hold some keys, and a `condition` that each of those keys meets.
+
+    It `is_coarse` when the keys are too many for narrow ranges.
+    """
 
     partitions: list[str]
     condition: Column
+    is_coarse: bool = False
 
 
 def key_partition(key: str) -> Column:
@@ -63,19 +68,54 @@ def time_range(key: str, first_ms: int, last_ms: int) -> KeyRanges:
 
 
 def key_ranges(keys: DataFrame) -> KeyRanges:
-    """Where the values in the first column of `keys` lie. Too many scattered ones still name their partitions."""
+    """Where the values in the first column of `keys` lie. Too many scattered ones get one range per partition."""
     first = keys.schema[0]
-    partition, text = key_partition(first.name).alias("partition"), F.col(first.name).cast("string")
-    if first.name == _POSITION:
-        # Neighbouring positions lie in every bucket, and older tables hold some in partitions by range.
-        partition = F.lit("*").alias("partition")
+    text = F.col(first.name).cast("string")
     for left_out in _CLUSTERINGS:
-        clusters = keys.groupBy(partition, F.left(text, F.length(text) - left_out))
-        ends = F.min(first.name).alias("low"), F.max(first.name).alias("high")
-        found = clusters.agg(*ends).take(MAX_PUSHED_RANGES + 1)
+        found = _cluster_ends(keys, F.left(text, F.length(text) - left_out)).take(MAX_PUSHED_RANGES + 1)
         if len(found) <= MAX_PUSHED_RANGES:
-            return KeyRanges(sorted({row.partition for row in found}), F.expr(_in_any(first, found)))
-    return KeyRanges(sorted(row.partition for row in keys.select(partition).distinct().collect()), F.lit(True))
+            is_coarse = left_out == _CLUSTERINGS[-1]
+            return KeyRanges(sorted({row.partition for row in found}), F.expr(_in_any(first, found)), is_coarse)
+    return partition_ranges(keys)
+
+
+def partition_ranges(keys: DataFrame) -> KeyRanges:
+    """From the least to the greatest value in the first column of `keys`, within each of their partitions."""
+    first = keys.schema[0]
+    found = _cluster_ends(keys, F.isnull(first.name)).collect()
+    condition = F.expr(_in_any(first, found)) if len(found) <= MAX_PUSHED_RANGES else F.lit(True)
+    return KeyRanges(sorted({row.partition for row in found}), condition, is_coarse=True)
+
+
+def shared_by_folders(scanned: DataFrame, key: str) -> Column:
+    """A condition that every `key` meets which lies in more than one of the `scanned` folders."""
+    by_folder = defaultdict(list)
+    for path, low, high in scanned.groupBy("_metadata.file_path").agg(F.min(key), F.max(key)).dropna().collect():
+        by_folder[path.rpartition("/")[0]] += low, high
+
+    shared, reach = [], None
+    for low, high in sorted((min(ends), max(ends)) for ends in by_folder.values()):
+        if shared and low <= shared[-1].high:
+            shared[-1] = Row(low=shared[-1].low, high=max(shared[-1].high, min(high, reach)))
+        elif reach is not None and low <= reach:
+            shared.append(Row(low=low, high=min(high, reach)))
+        reach = high if reach is None else max(reach, high)
+    if len(shared) > MAX_PUSHED_RANGES:
+        return F.lit(True)
+    return F.isnull(key) | F.expr(_in_any(scanned.schema[key], shared))
+
+
+def inside_and_outside(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows that meet a condition on their key, and all the others, for which it is false or null."""
+    return rows.where(condition), rows.where(~F.coalesce(condition, F.lit(False)))
+
+
+def _cluster_ends(keys: DataFrame, cluster: Column) -> DataFrame:
+    """The `partition` of each cluster of the first column of `keys`, and its `low` and `high` value."""
+    key = keys.columns[0]
+    # Neighbouring positions lie in every bucket, and older tables hold some in partitions by range.
+    partition = F.lit("*") if key == _POSITION else key_partition(key)
+    return keys.groupBy(partition.alias("partition"), cluster).agg(F.min(key).alias("low"), F.max(key).alias("high"))
 
 
 def _in_any(key: StructField, ranges: list[Row]) -> str:

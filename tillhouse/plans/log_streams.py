@@ -62,8 +62,9 @@ def split_log(lines: DataFrame, streams: Sequence[str] = STREAMS) -> DataFrame:
         **{name: f"transform(lists.{name}, text -> from_json(text, '{FIELDS}'))" for name in _LISTS},
         **{name: f"IF(stream = '{name}', from_json(element, '{FIELDS}'), NULL)" for name in ("display", "action")},
     }
-    shared = with_shared_json(shared)
-    messages = shared.select("*", F.inline("parts")).withColumns({name: F.expr(sql) for name, sql in own.items()})
+    # Ahead of a plain `inline`, Spark builds each line's parts a second time just to see that there are some.
+    exploded = with_shared_json(shared).select("*", F.inline_outer("parts")).where(F.col("stream").isNotNull())
+    messages = exploded.withColumns({name: F.expr(sql) for name, sql in own.items()})
     return messages.select("seq", "stream", "payload", *SECTIONS, "shared_json")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import with_keys
-from tillhouse.operators.key_ranges import key_partition, key_ranges
+from tillhouse.operators.key_ranges import key_partition, key_ranges, partition_ranges
 from tillhouse.operators.keyed import latest
 from tillhouse.operators.windows import WINDOW
 from tillhouse.sinks.commits import commit, commit_each, commit_folder, read_folders
@@ -102,7 +102,11 @@ class AppendTable:
         if keys.columns[0] != self._sort_by[0]:
             raise ValueError(f"{self.folder.path} is looked up by {self._sort_by[0]}, not by {keys.columns[0]}")
         ranges = key_ranges(keys)
-        return with_keys(self.scan(self.folders(ranges.partitions, before)).where(ranges.condition), keys)
+        candidates = self.scan(self.folders(ranges.partitions, before)).where(ranges.condition)
+        if ranges.is_coarse:
+            # Most keys of a backlog lie beyond all that is stored, and need not be shuffled to find nothing.
+            keys = keys.where(partition_ranges(candidates.select(keys.columns[0])).condition)
+        return with_keys(candidates, keys)
 
     def scan(self, folders: dict[str, list[str]]) -> DataFrame:
         """The rows in some of the table's `folders`."""

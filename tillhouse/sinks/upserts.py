@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.joins import stack
+from tillhouse.operators.key_ranges import inside_and_outside, shared_by_folders
 from tillhouse.operators.keyed import latest
 from tillhouse.sinks.appends import AppendTable
 from tillhouse.sinks.commits import conform
@@ -107,13 +109,10 @@ class UpsertTable:
         With `keys`, which holds the first key column and perhaps others, only the matching ones. With
         `before`, as they stood before that commit.
         """
-        if keys is None:
-            folders = self._entries.folders(before=before)
-            entries, may_repeat = self._entries.scan(folders), any(len(paths) > 1 for paths in folders.values())
+        if keys is None and not self.layout.keeps_versions:
+            entries = self._last_entries(before)
         else:
-            entries, may_repeat = self._entries.read(keys, before), True
-        if may_repeat or self.layout.keeps_versions:
-            entries = latest(entries, self.layout.key, self._precedence)
+            entries = latest(self._entries.read(keys, before), self.layout.key, self._precedence)
         return entries.where(~F.col("is_tombstone")).select(*self.schema.names)
 
     def changelog(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
@@ -123,3 +122,12 @@ class UpsertTable:
     def committed(self, commit_id: int) -> DataFrame:
         """The rows that one commit wrote. See `written_rows`."""
         return written_rows(self._entries.read_commit(commit_id))
+
+    def _last_entries(self, before: int | None) -> DataFrame:
+        """Each key's last entry. A folder has a key once, so only the ranges in which folders overlap are shuffled."""
+        folders = self._entries.folders(before=before)
+        entries = self._entries.scan(folders)
+        if all(len(paths) == 1 for paths in folders.values()):
+            return entries
+        rivals, sole = inside_and_outside(entries, shared_by_folders(entries, self.layout.key[0]))
+        return stack(latest(rivals, self.layout.key, self._precedence), sole)

@@ -66,7 +66,7 @@ def sku_order_window_job(
     def summarise(batch: MicroBatch) -> None:
         lines = _revise_lines(batch, ["sku_id", *AMOUNTS])
         totals = lines.map(lambda rows: revenue.sku_totals(rows, size))
-        hierarchy = _hierarchy_of(batch, lines, dimensions)
+        hierarchy = batch.stage(_hierarchy_of(batch, lines, dimensions))
         accumulate(batch, table, totals, describe=lambda rows: lookup(rows, hierarchy, ["sku_id"]))
 
     run.consume(_line_entries(run, order_lines), output, summarise)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import stack
-from tillhouse.operators.key_ranges import time_key, time_range
+from tillhouse.operators.key_ranges import inside_and_outside, partition_ranges, time_key, time_range
 from tillhouse.operators.keyed import earliest
 from tillhouse.sinks.appends import AppendTable
 from tillhouse.sinks.commits import conform
@@ -97,9 +97,10 @@ class Revision(NamedTuple):
 
 def publish(batch: MicroBatch, table: UpsertTable, revision: Revision) -> None:
     """Upsert the rows that changed, and delete those that are gone."""
-    if revision.before is None:
-        table.upsert(revision.after, batch.id)
-        return
+    table.upsert(revision.after if revision.before is None else _changed_entries(table, revision), batch.id)
+
+
+def _changed_entries(table: UpsertTable, revision: Revision) -> DataFrame:
     key, row = table.layout.key, F.struct(*table.schema.names)
     before, after = revision.map(lambda rows: conform(rows, table.schema))
     entries = (
@@ -109,7 +110,7 @@ def publish(batch: MicroBatch, table: UpsertTable, revision: Revision) -> None:
         .where(~F.col("new").eqNullSafe(F.col("old")))
         .select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("is_tombstone"))
     )
-    table.upsert(entries.select("row.*", "is_tombstone"), batch.id)
+    return entries.select("row.*", "is_tombstone")
 
 
 def replace(batch: MicroBatch, table: UpsertTable, keys: DataFrame, rows: DataFrame) -> None:
@@ -134,7 +135,8 @@ def merge(
 
     `combine` sees them together with the stored rows that agree with one of them on the key columns
     `by`: the whole key by default, and none for a small table that is recomputed whole. `describe` then
-    adds the table's other columns, such as names from a dimension.
+    adds the table's other columns, such as names from a dimension. Rows beyond the range of those stored
+    rows, as most of a backlog's are, have nothing to be combined or compared with and skip both shuffles.
     """
     if isinstance(table, State):
         table = table.table(batch, rows)
@@ -145,26 +147,34 @@ def merge(
     by = table.layout.key if by is None else by
     rows = batch.stage(rows)
     stored = batch.stage(table.rows(rows.select(*by) if by else None, before=batch.id))
-    revision = Revision(stored, conform(describe(combine(stack(stored, rows))), table.schema))
-    publish(batch, table, revision)
-    return revision
+    may_be_stored = partition_ranges(stored.select(*by)).condition if by else F.lit(True)
+    revising, new = inside_and_outside(rows, may_be_stored)
+    revised, added = (conform(describe(part), table.schema) for part in (combine(stack(stored, revising)), new))
+    changed = _changed_entries(table, Revision(stored, revised))
+    table.upsert(stack(changed, added.withColumn("is_tombstone", F.lit(False))), batch.id)
+    return Revision(stored, stack(revised, added))
 
 
-def merge_in_store(batch: MicroBatch, state: State, rows: DataFrame, combine: Plan) -> Revision:
-    """`merge` for state per device or user, which lies in Spark's state store. A key may have several rows."""
+def merge_in_store(
+    batch: MicroBatch, state: State, rows: DataFrame, combine: Plan, one_per_key: bool = False
+) -> Revision:
+    """`merge` for state per device or user, which lies in Spark's state store.
+
+    A key may have several rows, unless `combine` leaves only `one_per_key`.
+    """
     rows = batch.stage(rows)
     store = batch.store(state.name, rows.schema, state.key)
     revision = Revision.adding(rows)
     if not batch.is_first:
         stored = store.get(rows.select(*state.key), batch.id)
         revision = Revision(stored, batch.stage(conform(combine(stack(stored, rows)), rows.schema)))
-    batch.meanwhile(lambda: store.put(revision.after, batch.id))
+    batch.meanwhile(lambda: store.put(revision.after, batch.id, one_per_key))
     return revision
 
 
 def keep_earliest(batch: MicroBatch, state: State, firsts: DataFrame) -> Revision:
     """Remember each key's first row to arrive, given the batch's own `firsts`."""
-    return merge_in_store(batch, state, firsts, lambda rows: earliest(rows, state.key))
+    return merge_in_store(batch, state, firsts, lambda rows: earliest(rows, state.key), one_per_key=True)
 
 
 def accumulate(

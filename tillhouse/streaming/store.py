@@ -45,9 +45,13 @@ class KeyedStore(ExitStack):
         answer = self._answers / f"asked_at={commit_id}"
         return read_folders(answer.spark, self._schema, [(answer / name).path for name in answer.names()]).distinct()
 
-    def put(self, rows: DataFrame, commit_id: int) -> None:
-        """Make `rows` all that their keys have."""
-        grouped = rows.groupBy(*self._key).agg(F.collect_list(F.struct(*self._schema.names)).alias("rows"))
+    def put(self, rows: DataFrame, commit_id: int, one_per_key: bool = False) -> None:
+        """Make `rows` all that their keys have. If there is `one_per_key`, they need no shuffle to be grouped."""
+        row = F.struct(*self._schema.names)
+        if one_per_key:
+            grouped = rows.select(*self._key, F.array(row).alias("rows"))
+        else:
+            grouped = rows.groupBy(*self._key).agg(F.collect_list(row).alias("rows"))
         self._send(grouped, commit_id)
 
     def _send(self, requests: DataFrame, commit_id: int) -> None:

@@ -96,19 +96,18 @@ def summaries_job(
     the order lines, which the summaries share. `tables` is the folder of the word files and dimensions.
     Returns the totals of all rounds so far. A round that fails records nothing, and the next call completes it.
     """
-    facts = [
-        Step("dwd", logs.log_split_job, log),
-        Step("dwd", carts.cart_add_fact_job, changes),
-        Step("dwd", orders.order_detail_fact_job, changes),
+    chains = [
+        ([Step("dwd", logs.log_split_job, log)], _page_summaries(output)),
+        ([Step("dwd", carts.cart_add_fact_job, changes)], _cart_summaries(output)),
+        ([Step("dwd", orders.order_detail_fact_job, changes)], _order_summaries(output, [tables])),
     ]
     lexicon_load_job(spark, TableFolder(spark, tables).path("word_files"), f"{output}/dim/lexicon")
-    for steps in (facts, _summary_steps(output, [tables])):
-        run_steps(spark, steps, output, checkpoints=checkpoints, max_bytes=max_bytes)
+    run_chains(spark, chains, output, checkpoints=checkpoints, max_bytes=max_bytes)
 
     served = {name: UpsertTable(spark, f"{output}/dws/{name}", layout) for name, layout in SERVING_TABLES.items()}
     rounds = Location(spark, f"{output}/round_totals")
     round_no = max(commit_ids(rounds), default=0) + 1
-    totals = stack(*(summary_totals(name, table.read()) for name, table in served.items()))
+    totals = stack(*map(summary_totals, served, run_together(spark, [table.read for table in served.values()])))
     totals = totals.select(F.lit(round_no).alias("round_no"), "*")
     commit(totals.write.format("parquet"), rounds, round_no)
     return read_folders(spark, totals.schema, [commit_folder(rounds, number).path for number in commit_ids(rounds)])
@@ -116,8 +115,19 @@ def summaries_job(
 
 def run_steps(spark: SparkSession, steps: Sequence[Step], root: str, **pace: object) -> None:
     """Run steps at the same time. When one fails the others are stopped, so that the failure cannot go unnoticed."""
+    run_chains(spark, [[steps]], root, **pace)
+
+
+def run_chains(spark: SparkSession, chains: Sequence[Sequence[Sequence[Step]]], root: str, **pace: object) -> None:
+    """`run_steps` for each chain's groups of steps in turn. No chain waits for another, but a failure stops all."""
     stop = Event()
-    run_together(spark, [partial(step.run, spark, root, stop=stop, **pace) for step in steps], on_failure=stop.set)
+
+    def run_chain(chain: Sequence[Sequence[Step]]) -> None:
+        for steps in chain:
+            if not stop.is_set():
+                run_together(spark, [partial(step.run, spark, root, stop=stop, **pace) for step in steps], stop.set)
+
+    run_together(spark, [partial(run_chain, chain) for chain in chains], on_failure=stop.set)
 
 
 def _waves(raw: TableFolder, root: str, dimensions: Sequence[str], database: str) -> list[list[Step]]:
@@ -148,21 +158,31 @@ def _waves(raw: TableFolder, root: str, dimensions: Sequence[str], database: str
     ]
     from_facts = [
         Step("dwd", comments.comment_moderation_job, f"{root}/dwd/comment_order_wide", lexicon),
-        *_summary_steps(root, dimensions),
+        *_page_summaries(root),
+        *_cart_summaries(root),
+        *_order_summaries(root, dimensions),
         Step("dws", routing.routed_fact_window_job, f"{root}/dwd/fact_routing"),
     ]
     return [from_raw_tables, from_changes, with_lookups, from_facts]
 
 
-def _summary_steps(root: str, dimensions: Sequence[str]) -> list[Step]:
-    """The steps that keep the `SERVING_TABLES`."""
-    pages, order_lines = routed_topic(f"{root}/dwd/log_split", "page"), f"{root}/dwd/order_detail_fact"
+def _page_summaries(root: str) -> list[Step]:
+    pages = routed_topic(f"{root}/dwd/log_split", "page")
     return [
         Step("dws", traffic.traffic_window_job, pages),
         Step("dws", traffic.home_detail_uv_window_job, pages),
         Step("dws", users.login_window_job, pages),
         Step("dws", keyword_window_job, pages, f"{root}/dim/lexicon"),
-        Step("dws", carts.cart_add_uu_window_job, f"{root}/dwd/cart_add_fact"),
+    ]
+
+
+def _cart_summaries(root: str) -> list[Step]:
+    return [Step("dws", carts.cart_add_uu_window_job, f"{root}/dwd/cart_add_fact")]
+
+
+def _order_summaries(root: str, dimensions: Sequence[str]) -> list[Step]:
+    order_lines = f"{root}/dwd/order_detail_fact"
+    return [
         Step("dws", revenue.province_order_window_job, order_lines, dimensions),
         Step("dws", revenue.sku_order_window_job, order_lines, dimensions),
     ]
