@@ -10,7 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, documents, edited, odd_documents, prose, with_clashing_columns, with_clashing_values
+from tillhouse.llm import bloom
 from tillhouse.llm.anchors import anchored_stretches
+from tillhouse.llm.frames import Workspace, keep
 from tillhouse.llm.repeats import find_repeats, remove_repeats
 from tillhouse.llm.run_index import RunIndex, suffix_array
 
@@ -110,6 +112,47 @@ def test_a_passage_too_common_for_one_shard_is_still_found_exactly(spark, many_p
     assert_repeats(spark, rows, size, shard_bytes=shard_bytes)
 
 
+def shuffled_bytes(rows) -> int:
+    """How many bytes go through shuffles when `rows` are collected without adaptive execution."""
+    rows.collect()
+    nodes, written = [rows._jdf.queryExecution().executedPlan()], 0
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            written += node.longMetric("dataSize").value()
+    return written
+
+
+def few_repeats(unique_ct: int, word_ct: int) -> list[tuple]:
+    """Unique texts, two that share a passage, and two equal ones. Only those four have negative ids."""
+    sharing = [(n, prose(f"start {n}", 30) + prose("passage", word_ct)) for n in (-1, -2)]
+    equal = [(n, prose("copy", word_ct)) for n in (-3, -4)]
+    return [*((n, prose(n, word_ct)) for n in range(unique_ct)), *sharing, *equal]
+
+
+def test_texts_that_repeat_nothing_stay_out_of_the_shuffles(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = few_repeats(200, 600)
+    docs, stage, sizes = keep(documents(spark, rows)), Workspace.stage, []
+    corpus_bytes = sum(len(text.encode()) for _, text in rows)
+
+    def measured_stage(work, table):
+        sizes.append(shuffled_bytes(table))
+        return stage(work, table)
+
+    monkeypatch.setattr(Workspace, "stage", measured_stage)
+    found = find_repeats(docs, min_bytes=3000)
+    assert 0 < sum(sizes) < corpus_bytes / 3
+    assert 0 < shuffled_bytes(found) < corpus_bytes / 20
+    assert bag((row.doc_id, bool(row.spans)) for row in found.collect()) == bag((n, n < 0) for n, _ in rows)
+
+
+def test_an_overfull_filter_of_suspects_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 1)
+    copies = [(1000 + n, prose(f"pair {n // 2}", 90)) for n in range(300)]
+    assert_repeats(spark, [*few_repeats(100, 90), *copies, (None, None), (7, "")], 400)
+
+
 def test_cleaned_texts_stay_valid_and_rows_repeated_whole_go(spark):
     shared = "x" + prose("shared", 20) + "x"
     # The two letters after the passage share their first byte, so the span ends inside them.
