@@ -2,6 +2,7 @@
 
 import html
 import re
+from hashlib import sha256
 
 import duckdb
 import pytest
@@ -60,6 +61,16 @@ def test_a_shared_passage_of_just_over_fifty_short_words_is_cut_and_a_shared_sen
     assert bag(cleaned) == bag((n, text.format("" if n < 2 else sentence)) for n, text in texts.items())
 
 
+def test_reported_passages_count_from_400_bytes_however_many_words_they_have(spark, tables):
+    words = " ".join(f"w{n:03}" for n in range(200))
+    texts = {n: f"{n}{words[:399] if n < 2 else words[-400:]}{n}" for n in range(4)}
+    expected = [
+        *((n, 401, 0, 0, sha256(texts[n].encode()).hexdigest()) for n in (0, 1)),
+        *((n, 402, 400, 1, sha256(f"{n}{n}".encode()).hexdigest()) for n in (2, 3)),
+    ]
+    assert bag(queries.repeated_passages(spark, tables(texts.items()))) == bag(expected)
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tables):
     assert corpus_pipeline.run(spark, tables([])).count() == 0
 
